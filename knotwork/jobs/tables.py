@@ -182,6 +182,12 @@ def current_graph(store: GraphStore, data_dir: str, *type_names: str) -> Propert
     return graph
 
 
+def commit_types(store: GraphStore, graph: PropertyGraph, *type_names: str) -> PropertyGraph:
+    """Commit the named types along with those already stored. Others stay in their source tables."""
+    stored = [name for name in graph.schema.type_names if name in graph.locations]
+    return store.commit(graph.subgraph([*type_names, *stored]))
+
+
 def citations(spark: SparkSession, data_dir: str, **options) -> Topology:
     return Topology.of(source_graph(spark, data_dir, "Cite"), "Cite", **options)
 

@@ -71,12 +71,13 @@ def until_stable(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     shortcut: Callable[[DataFrame], DataFrame] | None = None,
+    saved: SavedState | None = None,
 ) -> DataFrame:
     """Apply `step` until it flags no row as `changed`. Steps past that point must change nothing.
 
     `shortcut` may advance a state that has just been saved, and so may read it more than once.
     """
-    saved = SavedState()
+    saved = saved or SavedState()
     while True:
         for _ in range(STEPS_PER_SAVE):
             state = step(state)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 SCORE_DECIMALS = 9
 
 
-def comparable(score: str) -> Column:
-    """A score at the precision that rankings compare, so that summation order cannot decide a tie."""
-    return F.expr(f"rint(({score}) * 1e{SCORE_DECIMALS})")
+def comparable(score: str) -> str:
+    """SQL for a score at the precision that rankings compare, so that summation order cannot decide a tie."""
+    return f"rint(({score}) * 1e{SCORE_DECIMALS})"
 
 
 def top_ranked(rows: DataFrame, order: Sequence[str | Column], limit: int, rank: str = "rank") -> DataFrame:

@@ -23,6 +23,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(materialize(summary), list(keys), how)
 
 
+def with_group_total(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Like `attach` for one sum, but without a write, for use inside loops.
+
+    Grouping by the key's hash as well gives the totals a shuffle of their own into the join, which is
+    what adaptive execution needs in order to split a hot key.
+    """
+    totals = rows.groupBy(key, F.xxhash64(key)).agg(F.sum(value).alias(name))
+    return rows.join(totals.select(key, name), key)
+
+
 class Lanes:
     """Salting for just those keys of a table that have more than `lane_rows` rows.
 

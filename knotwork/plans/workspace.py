@@ -68,11 +68,14 @@ class SavedState:
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
         saved = write_table(rows, folder.path)
         folder.discard_on_exit()
-        if self._folder:
-            self._folder.discard()
+        self.discard()
         self._folder = folder
         return saved, observation.get if measures else {}
 
+    def discard(self) -> None:
+        if self._folder:
+            self._folder.discard()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""

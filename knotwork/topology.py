@@ -27,16 +27,17 @@ class Topology:
     def of(
         cls,
         graph: PropertyGraph,
-        e_types: str | Sequence[str],
+        e_type: str | Sequence[str],
         weight: str | None = None,
         conditions: Mapping[str, Condition] | None = None,
+        direction: str = "out",
     ) -> "Topology":
-        """The given edge types and the vertex types at their ends, under conditions per type name.
+        """One or more edge types and the vertex types at their ends, under conditions per type name.
 
         Ids are primary ids, or `(v_type, v_id)` structs if several vertex types take part. `weight` names
         an edge attribute; parallel edges become one, with the sum of their weights.
         """
-        e_types, conditions = as_names(e_types), conditions or {}
+        e_types, conditions = as_names(e_type), conditions or {}
         filters = {name: as_filter(where, graph.schema.type(name)) for name, where in conditions.items()}
         graph = graph.with_tables({name: graph.table(name).where(test) for name, test in filters.items()})
         declared = [graph.schema.edge_type(name) for name in e_types]
@@ -47,10 +48,10 @@ class Topology:
             typed = f"struct({prefix}_type AS v_type, CAST({prefix}_id AS {id_type}) AS v_id)"
             return typed if len(v_types) > 1 else f"{prefix}_id"
 
-        def arcs(e_type: str) -> DataFrame:
-            edge = graph.schema.edge_type(e_type)
+        def arcs(name: str) -> DataFrame:
+            edge = graph.schema.edge_type(name)
             carried = [f"`{edge.attribute(weight).name}` AS weight"] if weight else []
-            rows = graph.edges(e_type).selectExpr(f"{vertex('from')} AS src", f"{vertex('to')} AS dst", *carried)
+            rows = graph.edges(name).selectExpr(f"{vertex('from')} AS src", f"{vertex('to')} AS dst", *carried)
             rows = rows.where("src <> dst")
             return rows if edge.directed else both_ways(rows)
 
@@ -61,7 +62,7 @@ class Topology:
         if not filters.keys().isdisjoint(v_types):
             for end in ("src", "dst"):
                 edges = edges.join(vertices.toDF(end), end, "left_semi").select(*edges.columns)
-        return cls(vertices, edges, symmetric=not any(edge.directed for edge in declared))
+        return cls(vertices, edges, symmetric=not any(edge.directed for edge in declared)).along(direction)
 
     def reversed(self) -> "Topology":
         return self if self.symmetric else replace(self, edges=_with_ends(self.edges, "dst", "src"))
