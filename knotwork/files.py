@@ -64,4 +64,5 @@ class TemporaryFolder:
         self._system.deleteOnExit(self._location)
 
     def discard(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

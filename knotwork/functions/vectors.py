@@ -8,7 +8,7 @@ def is_finite(number: str) -> str:
     return f"(abs({number}) < double('inf'))"
 
 
-def is_complete(vector: str, length: int) -> str:
+def is_complete(vector: str, length: int | str) -> str:
     """True if the vector holds exactly `length` finite values, else false."""
     finite = f"forall({vector}, value -> coalesce({is_finite('double(value)')}, false))"
     return f"coalesce(size({vector}) = {length} AND {finite}, false)"

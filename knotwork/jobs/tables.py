@@ -188,6 +188,12 @@ def commit_types(store: GraphStore, graph: PropertyGraph, *type_names: str) -> P
     return store.commit(graph.subgraph([*type_names, *stored]))
 
 
+def citation_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
+    """Papers and their saved citations without self-citations, which teach a model nothing."""
+    graph = source_graph(spark, data_dir, "Cite")
+    return graph.with_tables({"Cite": materialize(graph.table("Cite").where("from_id <> to_id"))})
+
+
 def citations(spark: SparkSession, data_dir: str, **options) -> Topology:
     return Topology.of(source_graph(spark, data_dir, "Cite"), "Cite", **options)
 

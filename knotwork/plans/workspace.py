@@ -7,8 +7,10 @@ when it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from knotwork.files import TemporaryFolder
 
 MAX_CONCURRENT_ACTIONS = 8
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,7 +41,22 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, f"{shared_root(spark)}/knotwork-scratch")
+    folder = TemporaryFolder(spark, f"{shared_root(spark)}/knotwork-scratch")
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the intermediate tables written inside the block, instead of when the application ends."""
+    folders: list[TemporaryFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -94,5 +112,5 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

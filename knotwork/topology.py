@@ -42,11 +42,9 @@ class Topology:
         graph = graph.with_tables({name: graph.table(name).where(test) for name, test in filters.items()})
         declared = [graph.schema.edge_type(name) for name in e_types]
         v_types = end_types(graph, e_types)
-        id_type = graph.schema.id_type(v_types)
 
         def vertex(prefix: str) -> str:
-            typed = f"struct({prefix}_type AS v_type, CAST({prefix}_id AS {id_type}) AS v_id)"
-            return typed if len(v_types) > 1 else f"{prefix}_id"
+            return vertex_key(graph, v_types, f"{prefix}_type", f"{prefix}_id")
 
         def arcs(name: str) -> DataFrame:
             edge = graph.schema.edge_type(name)
@@ -108,6 +106,12 @@ def end_types(graph: PropertyGraph, e_types: str | Sequence[str]) -> list[str]:
     return list(dict.fromkeys(v_type for pair in pairs for v_type in pair))
 
 
+def vertex_key(graph: PropertyGraph, v_types: Sequence[str], v_type: str, v_id: str) -> str:
+    """SQL for a vertex's id in a topology over `v_types`, from SQL for its type and primary id."""
+    typed = f"struct({v_type} AS v_type, CAST({v_id} AS {graph.schema.id_type(v_types)}) AS v_id)"
+    return typed if len(v_types) > 1 else v_id
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge followed by its mirror image, from a single pass over the input."""
     mirrored = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
