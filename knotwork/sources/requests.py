@@ -16,6 +16,10 @@ REQUEST_COLUMNS = (
     " is_atomic boolean, is_permanent boolean, payload string"
 )
 ENTRY_KEY = ["v_type", "v_id", "e_type", "to_type", "to_id"]
+ENTRY_COLUMNS = (
+    "request_id bigint, v_type string, v_id string, e_type string, to_type string, to_id string,"
+    " writes array<struct<attribute: string, op: string, value: string>>"
+)
 
 
 class WriteRequests:
