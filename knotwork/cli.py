@@ -8,6 +8,8 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 
+from pyspark.sql import SparkSession
+
 from knotwork import jobs
 from knotwork.session import build_session
 
@@ -41,7 +43,7 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     available = find_jobs()
     parser = argparse.ArgumentParser(
         prog="python -m knotwork",
@@ -60,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments = job_arguments(job, options.settings)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
-    result = job(build_session(options.master), options.data_dir, **arguments)
+    result = job(spark or build_session(options.master), options.data_dir, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:

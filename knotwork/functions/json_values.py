@@ -89,12 +89,25 @@ def as_type(value: str, data_type: str) -> str:
         return f"try_cast({as_string(value)} AS {data_type})"
     if family == "boolean":
         return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    if family in ("array", "struct", "map"):
+    if family == "map":
+        return _as_map(value, *data_type.removeprefix("map<").removesuffix(">").split(",", 1))
+    if family in ("array", "struct"):
         fits = is_array(value) if family == "array" else is_object(value)
         return f"if({fits}, {from_json_text(as_text(value), data_type)}, NULL)"
     return f"try_cast({value} AS {data_type})"
 
 
+def _as_map(value: str, key_type: str, item_type: str) -> str:
+    """A map written as an object, or as {"keylist": [...], "valuelist": [...]}. Keys must fit and be distinct."""
+    listed = f"from_json(text, 'keylist array<string>, valuelist array<{item_type}>')"
+    plain = f"from_json(text, 'map<string,{item_type}>')"
+    parts = f"if({listed}.keylist IS NULL, struct(map_keys({plain}) AS keylist, map_values({plain}) AS valuelist), {listed})"
+    keys = f"array_distinct(array_compact(try_cast(parts.keylist AS array<{key_type}>)))"
+    sound = f"size({keys}) = size(parts.keylist) AND size(parts.keylist) = size(parts.valuelist)"
+    built = _let(parts, "parts", f"if({sound}, map_from_arrays({keys}, parts.valuelist), NULL)")
+    return f"if({is_object(value)}, {_let(as_text(value), 'text', built)}, NULL)"
+
+
 def to_json_text(column: str, data_type: str) -> str:
     """Ordinary JSON text of a nested column, with times at full precision."""
     options = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"

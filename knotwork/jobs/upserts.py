@@ -64,7 +64,8 @@ def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Apply upserts under their insert-only, update-only and ends-must-exist modes, and report on each."""
     scope = "v_type IN ('Person', 'Movie') AND (e_type IS NULL OR to_type IN ('Person', 'Movie'))"
     store = _apply(spark, data_dir, output_dir, UpsertPolicy(CLIENT_ATTRIBUTES, scope, validate=False))
-    return store.report("requests").select(
+    parsable = store.report("requests").where("outcome <> 'unparsable'")
+    return parsable.select(
         "request_id", "accepted_vertices", "skipped_vertices", "accepted_edges", "skipped_edges", "offenders"
     )
 

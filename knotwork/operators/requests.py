@@ -95,7 +95,6 @@ def typed_writes(
 ) -> DataFrame:
     """The entries of one type as `request_id`, the type's key and one `_effect_<name>` per attribute."""
     element, column_types = schema.type(type_name), schema.column_types(type_name)
-    sources = {"v_id": "v_id", "from_type": "v_type", "from_id": "v_id", "to_type": "to_type", "to_id": "to_id"}
 
     def write(name: str) -> str:
         return f"get(filter(writes, write -> write.attribute = '{name}'), 0)"
@@ -104,10 +103,8 @@ def typed_writes(
         typed = js.as_type(f"{write(name)}.value", column_types[name])
         return f"array_distinct({typed})" if element.attribute(name).is_set else typed
 
-    key = [
-        f"try_cast({sources[name] if name in sources else value(name)} AS {column_types[name]}) AS `{name}`"
-        for name in element.key
-    ]
+    ids = _typed_ids(schema, type_name)
+    key = [f"{ids.get(name) or value(name)} AS `{name}`" for name in element.key]
     written = [name for name in operators if name not in element.key]
     rows = entries.where(_is_entry_of(element)).selectExpr(
         "request_id",
@@ -122,6 +119,13 @@ def typed_writes(
     return conform(rows.dropna(subset=element.key), schema, type_name).selectExpr("request_id", *element.key, *effects)
 
 
+def _typed_ids(schema: GraphSchema, type_name: str) -> dict[str, str]:
+    """SQL for those key columns of a type that an entry's place in its payload gives."""
+    places = {"v_id": "v_id", "from_type": "v_type", "from_id": "v_id", "to_type": "to_type", "to_id": "to_id"}
+    columns = schema.column_types(type_name).items()
+    return {name: f"try_cast({places[name]} AS {data_type})" for name, data_type in columns if name in places}
+
+
 def _is_entry_of(element: ElementType) -> str:
     if not isinstance(element, EdgeType):
         return f"(e_type IS NULL AND v_type = '{element.name}')"
@@ -155,7 +159,9 @@ def _with_faults(schema: GraphSchema, entries: DataFrame, policy: UpsertPolicy)
         )
         fault = f"""CASE WHEN {_operator("write.op")} IS NULL THEN 'unknown operator' {by_attribute}
             ELSE concat('unknown attribute ', write.attribute) END"""
-        by_type.append(f"WHEN {_is_entry_of(element)} THEN array_min(transform(writes, write -> {fault}))")
+        bad_id = " OR ".join(f"{sql} IS NULL" for sql in _typed_ids(schema, name).values())
+        first_fault = f"if({bad_id}, 'bad id', array_min(transform(writes, write -> {fault})))"
+        by_type.append(f"WHEN {_is_entry_of(element)} THEN {first_fault}")
     checked = entries.selectExpr("*", f"CASE {' '.join(by_type)} ELSE 'unknown type' END AS fault")
     undone = F.col("is_atomic") & (F.count("fault").over(Window.partitionBy("request_id")) > 0)
     return checked.withColumn("fault", F.coalesce("fault", F.when(undone, "rolled back")))

@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background, with the arguments of `DataStreamWriter.trigger` if any."""
-        writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self._process)
+        writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -52,7 +52,8 @@ class StreamJob(ABC):
     def add_all(self, increment: int, additions: Mapping[IncrementalTable, DataFrame]) -> None:
         run_together(self.spark, [partial(table.add, increment, rows) for table, rows in additions.items()])
 
-    def _process(self, rows: DataFrame, increment: int) -> None:
+    def process(self, rows: DataFrame, increment: int) -> None:
+        """Handle one increment and drop its intermediate tables, of which a long run would pile up many."""
         with scratch_scope():
             self.update(rows, increment)
 
