@@ -1,72 +1,42 @@
-"""Exact betweenness centrality by Brandes' method, ignoring edge directions.
-
-The work is one search per vertex, and no search leaves its component. The searches of a component whose
-edges fit a task are dealt out to tasks that each hold those edges. Larger components are searched by joins.
-"""
+"""Exact betweenness centrality by Brandes' method, ignoring edge directions."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.components import component_labels
-from knotwork.plans.frames import partition_by, union_all
+from knotwork.algorithms.all_sources import MAX_TASK_EDGES, Component, ComponentSplit, summed_per_vertex
+from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import Adjacency, gather
-from knotwork.plans.workspace import SavedState, materialize, materialize_measured
-from knotwork.topology import Topology
+from knotwork.plans.workspace import SavedState
+from knotwork.topology import Numbering, Topology
 
-MAX_TASK_EDGES = 4_000_000
-EDGE_VISITS_PER_TASK = 20_000_000
-CELLS_PER_MATRIX = 2_000_000
+WORK_PER_TASK = 50_000_000
+CELLS_AT_ONCE = 200_000
 SOURCES_PER_WAVE = 256
 
 
 def betweenness(topology: Topology, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """For each vertex, the sum over unordered pairs of others of the share of their shortest paths through it."""
-    topology = topology.unweighted().undirected().saved()
-    labels = component_labels(topology)
-    edges = materialize(
-        topology.edges.join(labels.selectExpr("id AS src", "label", "number AS tail"), "src")
-        .join(labels.selectExpr("id AS dst", "number AS head"), "dst")
-        .selectExpr("label", "tail AS src", "head AS dst")
-    )
-    sizes, measured = materialize_measured(
-        edges.groupBy("label").count().toDF("label", "edges").join(labels.groupBy("label").count(), "label"),
-        largest=f"max(if(edges > {max_task_edges}, count, NULL))",
-    )
-    shares = [_search_in_tasks(edges, sizes.where(f"edges <= {max_task_edges} AND count > 2"))]
-    if measured["largest"]:
-        large = edges.join(sizes.where(f"edges > {max_task_edges}"), "label", "left_semi").drop("label")
-        shares.append(_search_by_joins(large, waves=-(-measured["largest"] // SOURCES_PER_WAVE)))
-    scores = union_all(shares).groupBy("number").agg(F.expr("sum(dependency) / 2 AS betweenness"))
-    return labels.join(scores, "number", "left").selectExpr("id", "coalesce(betweenness, 0) AS betweenness")
-
-
-def _search_in_tasks(edges: DataFrame, sizes: DataFrame) -> DataFrame:
-    tasks = sizes.selectExpr("label", f"least(count, ceil(count * edges / {EDGE_VISITS_PER_TASK})) AS tasks")
-    copies = edges.join(tasks, "label").selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
-    return (
-        partition_by(copies, "label", "task", "tasks")
-        .groupBy("label", "task", "tasks")
-        .applyInArrow(_dependencies_of_task, "number bigint, dependency double")
-    )
+    numbering = Numbering(topology.unweighted().undirected())
+    split = ComponentSplit(numbering.topology, max_task_edges)
+    shares = [split.search_small(_search_in_task, "dependency double", WORK_PER_TASK)]
+    if split.largest_size:
+        waves = -(-split.largest_size // SOURCES_PER_WAVE)
+        shares.append(_search_by_joins(split.large_members(), split.large_edges(), waves))
+    scores = summed_per_vertex(shares).selectExpr("id", "dependency / 2 AS betweenness")
+    return topology.for_every_vertex(numbering.restore(scores), betweenness="0D")
 
 
-def _dependencies_of_task(key: tuple, edges: pa.Table) -> pa.Table:
-    _, task, tasks = (part.as_py() for part in key)
-    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-    numbers, starts = np.unique(edges["src"].to_numpy(), return_index=True)
-    neighbors = np.searchsorted(numbers, edges["dst"].to_numpy())
-    sources = np.arange(task, len(numbers), tasks)
-    at_once = max(1, CELLS_PER_MATRIX // len(neighbors))
-    total = sum(_dependencies(starts, neighbors, sources[at : at + at_once]) for at in range(0, len(sources), at_once))
-    return pa.table({"number": numbers, "dependency": total})
+def _search_in_task(component: Component, sources: np.ndarray) -> dict:
+    at_once = max(1, CELLS_AT_ONCE // len(component.heads))
+    groups = (sources[start : start + at_once] for start in range(0, len(sources), at_once))
+    return {"dependency": sum(_dependencies(component, group) for group in groups)}
 
 
-def _dependencies(starts: np.ndarray, neighbors: np.ndarray, sources: np.ndarray) -> np.ndarray:
+def _dependencies(component: Component, sources: np.ndarray) -> np.ndarray:
     """Several searches side by side. Cell `search * size + vertex` holds a vertex's state in one search."""
-    size = len(starts)
-    degrees = np.diff(starts, append=len(neighbors))
+    (starts, neighbors), size = component, component.size
+    degrees = np.diff(starts)
     paths = np.zeros(size * len(sources))
     frontier = np.arange(len(sources)) * size + sources
     paths[frontier] = 1
@@ -88,15 +58,13 @@ def _dependencies(starts: np.ndarray, neighbors: np.ndarray, sources: np.ndarray
     return dependency.reshape(-1, size).sum(axis=0)
 
 
-def _search_by_joins(edges: DataFrame, waves: int) -> DataFrame:
-    sources = materialize(edges.selectExpr("src AS id").distinct())
+def _search_by_joins(sources: DataFrame, edges: DataFrame, waves: int) -> DataFrame:
     totals, saved = [], SavedState()
     with Adjacency(edges) as adjacency:
         for wave in range(waves):
             scratch: list[SavedState] = []
             found = _wave_dependencies(adjacency, sources.where(f"pmod(id, {waves}) = {wave}"), scratch)
-            total = union_all([*totals, found]).groupBy("number").agg(F.sum("dependency").alias("dependency"))
-            totals = [saved.save(total)[0]]
+            totals = [saved.save(summed_per_vertex([*totals, found]))[0]]
             for table in scratch:
                 table.discard()
     return totals[0]
@@ -119,4 +87,4 @@ def _wave_dependencies(adjacency: Adjacency, sources: DataFrame, scratch: list[S
         pulled = gather(adjacency.send(done[-1]), "sum((1 + dependency) / paths) AS pull", by=("source",))
         level = level.join(pulled, ["id", "source"], "left")
         done.append(save(level.selectExpr("* EXCEPT (pull)", "paths * coalesce(pull, 0) AS dependency"))[0])
-    return union_all(done).selectExpr("id AS number", "dependency")
+    return union_all(done).select("id", "dependency")

@@ -14,12 +14,12 @@ from knotwork.topology import Topology
 MOVING_SHARE = 0.6
 FIRST_LEVEL_SWEEPS = 6
 LATER_LEVEL_SWEEPS = 4
-MAX_FRUITLESS_LEVELS = 3
+MAX_LEVELS = 32
 
 
 def label_propagation(topology: Topology, iterations: int = 10) -> DataFrame:
     """All vertices at once take their neighbours' most frequent label, ties to the smallest."""
-    topology = topology.unweighted().undirected()
+    topology = topology.unweighted().undirected().saved()
     with Adjacency(topology.edges) as adjacency:
 
         def vote(state: DataFrame) -> DataFrame:
@@ -48,7 +48,9 @@ def core_numbers(topology: Topology) -> DataFrame:
 
         def lower(state: DataFrame) -> DataFrame:
             heard = adjacency.deliver(adjacency.send(state).selectExpr("dst", "core", "id = dst AS own"))
-            histogram = heard.groupBy("dst", "core").agg(F.expr("count_if(NOT own) AS holders"), F.expr("bool_or(own) AS own"))
+            histogram = heard.groupBy("dst", "core").agg(
+                F.expr("count_if(NOT own) AS holders"), F.expr("bool_or(own) AS own")
+            )
             lowered = gather(histogram, f"{h_index} AS core", "max(if(own, core, NULL)) AS before")
             return lowered.selectExpr("id", "core", "core < before AS changed")
 
@@ -56,35 +58,35 @@ def core_numbers(topology: Topology) -> DataFrame:
     return topology.for_every_vertex(cores.selectExpr("id", "int(core) AS core"), core="0")
 
 
-def louvain(topology: Topology, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
+def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> DataFrame:
     """Communities of high modularity: vertices move in parallel sweeps, and communities then become vertices.
 
-    Levels are added while one raises the modularity by `tolerance`. Weights, if any, must be positive.
+    Levels are added until all possible moves together promise less than `tolerance` times the modularity
+    reached. On a weighted topology, only positive weights count.
     """
     topology = topology.undirected()
     weight = "double(weight)" if "weight" in topology.edges.columns else "1D"
     edges = topology.edges.selectExpr("src", "dst", f"{weight} AS weight").where("weight > 0")
     edges, measured = materialize_measured(edges, total="sum(weight)")
     members = topology.vertices.selectExpr("id", "id AS label")
-    level, fruitless, modularity = 0, 0, 0.0
-    while measured["total"] and fruitless < MAX_FRUITLESS_LEVELS:
+    partitions = [] if measured["total"] else [(0.0, members)]
+    for level in range(MAX_LEVELS if measured["total"] else 0):
         sweeps = LATER_LEVEL_SWEEPS if level else FIRST_LEVEL_SWEEPS
-        communities, before, after = _move_vertices(edges, measured["total"], sweeps, seed + level)
-        gain = after["modularity"] - before["modularity"]
-        modularity = max(before["modularity"], after["modularity"])
-        level, fruitless = level + 1, fruitless + (gain < tolerance)
-        if gain > 0:
-            moved = members.join(communities.toDF("label", "community"), "label", "left")
-            members = moved.selectExpr("id", "coalesce(community, label) AS label")
-        if gain < tolerance and (after if gain > 0 else before)["promise"] < tolerance:
+        modularity, communities = _move_vertices(edges, measured["total"], sweeps, tolerance, seed + level)
+        partitions.append((modularity, members))
+        if communities is None:
             break
-        if gain > 0:
-            edges = materialize(_coarsened(edges, communities))
+        edges = materialize(_coarsened(edges, communities))
+        moved = members.join(communities.toDF("label", "community"), "label", "left")
+        members = moved.selectExpr("id", "coalesce(community, label) AS label")
+    modularity, members = max(partitions, key=lambda partition: partition[0])
     return named_by_smallest_member(materialize(members), "community").withColumn("modularity", F.lit(modularity))
 
 
-def _move_vertices(edges: DataFrame, total: float, sweeps: int, seed: int) -> tuple[DataFrame, dict, dict]:
-    """`(id, community)` after some sweeps, and for start and end the modularity and what more moves promise."""
+def _move_vertices(
+    edges: DataFrame, total: float, sweeps: int, tolerance: float, seed: int
+) -> tuple[float, DataFrame | None]:
+    """The modularity with each vertex on its own, and `(id, community)` after the sweeps if they are worth it."""
     state = materialize(
         edges.groupBy(F.col("src").alias("id"))
         .agg(F.expr("sum(weight) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
@@ -93,24 +95,29 @@ def _move_vertices(edges: DataFrame, total: float, sweeps: int, seed: int) -> tu
     between = edges.where("src <> dst").join(state.selectExpr("id AS dst", "strength AS dst_strength"), "dst")
     saved, history = SavedState(), []
     with Adjacency(between, loops_on=state.select("id")) as adjacency:
-        for sweep in range(sweeps + 1):
+        for sweep in range(sweeps):
             choices, measured = saved.save(
                 _best_moves(adjacency, state, total),
                 modularity=f"sum(staying + inside - strength * strength / {total}D) / {total}D",
                 promise=f"2 * sum(greatest(best.value - staying, 0)) / {total}D",
             )
-            history.append(measured)
-            if not measured["promise"]:
-                break
+            history.append(measured["modularity"])
+            if measured["promise"] <= tolerance * abs(measured["modularity"]):
+                return history[0], choices.select("id", "community") if sweep else None
             moves = f"best.value > staying AND {random_fraction(seed, 'id', str(sweep))} < {MOVING_SHARE}"
-            state = choices.selectExpr("id", "strength", "inside", f"if({moves}, best.community, community) AS community")
-    return choices.select("id", "community"), history[0], history[-1]
+            state = choices.withColumn("community", F.expr(f"if({moves}, best.community, community)"))
+    return history[0], state.select("id", "community")
 
 
 def _best_moves(adjacency: Adjacency, state: DataFrame, total: float) -> DataFrame:
     """For each vertex, the value of `staying` in its community, and the `best` neighbouring one with its value."""
     offers = adjacency.send(with_group_total(state, "community", "strength", "volume")).selectExpr(
-        "dst", "community", "volume", "weight", "coalesce(dst_strength, strength) AS strength", "if(id = dst, inside, NULL) AS inside"
+        "dst",
+        "community",
+        "volume",
+        "weight",
+        "coalesce(dst_strength, strength) AS strength",
+        "if(id = dst, inside, NULL) AS inside",
     )
     others = "max(volume) - if(count(inside) > 0, max(strength), 0)"
     values = (

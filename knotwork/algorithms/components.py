@@ -7,60 +7,50 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import Adjacency, gather, until_stable
-from knotwork.plans.ordinals import with_ordinal
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
-from knotwork.topology import Topology
+from knotwork.topology import Numbering, Topology
 
 
-def _randomly_numbered(vertices: DataFrame) -> DataFrame:
-    """`(id, number)` with distinct numbers in random order. The hash is one-to-one on 64-bit integers."""
-    if dict(vertices.dtypes)["id"] in ("int", "bigint"):
-        return vertices.selectExpr("id", "xxhash64(bigint(id)) AS number")
-    return with_ordinal(vertices, [F.xxhash64("id"), "id"], "number")
-
-
-def _smallest_reaching(numbered: DataFrame, edges: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """For each `{column: edge condition}`, the smallest number that reaches a vertex along such edges.
+def _smallest_reaching(vertices: DataFrame, edges: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """For each `{column: edge condition}`, the smallest id that reaches a vertex along such edges.
 
     Between batches of steps, a vertex also adopts the label of the vertex that its label names. Long
     chains then take a logarithmic number of steps rather than one per edge.
     """
     smallest = {name: f"min(if(id = dst OR {along}, {name}, NULL))" for name, along in labels.items()}
     lowered = " OR ".join(f"{sql} < max(if(id = dst, {name}, NULL))" for name, sql in smallest.items())
-    aggregates = [f"{sql} AS {name}" for name, sql in smallest.items()]
-    aggregates += ["max(if(id = dst, number, NULL)) AS number", f"{lowered} AS changed"]
+    aggregates = [*(f"{sql} AS {name}" for name, sql in smallest.items()), f"{lowered} AS changed"]
 
     def jump(state: DataFrame) -> DataFrame:
         jumped = state
         for name in labels:
-            further = state.where(f"{name} < number").selectExpr(f"number AS {name}", f"{name} AS further")
+            further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
             adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
             jumped = jumped.join(further, name, "left").withColumns(adopted).drop("further")
         return jumped
 
-    start = numbered.selectExpr("*", *(f"number AS {name}" for name in labels), "true AS changed")
-    with Adjacency(edges, loops_on=numbered.select("id")) as adjacency:
-        return until_stable(
-            start, lambda state: gather(adjacency.send(state).where("changed OR id = dst"), *aggregates), jump
-        )
+    start = vertices.selectExpr("id", *(f"id AS {name}" for name in labels), "true AS changed")
+    with Adjacency(edges, loops_on=vertices) as adjacency:
+        return until_stable(start, lambda state: gather(adjacency.send_changes(state), *aggregates), jump)
 
 
 def component_labels(topology: Topology) -> DataFrame:
-    """`(id, label, number)`: an integer that is shared within a connected component, and one of its own."""
-    edges = topology.unweighted().undirected().edges
-    return _smallest_reaching(_randomly_numbered(topology.vertices), edges, {"label": "true"})
+    """Saved `(id, label)` rows, where the label is the smallest id in the vertex's connected component."""
+    edges = topology.unweighted().undirected().saved().edges
+    return _smallest_reaching(topology.vertices, edges, {"label": "true"})
 
 
 def named_by_smallest_member(labels: DataFrame, name: str) -> DataFrame:
-    """Turn saved `(id, label)` rows into `(id, <name>, <name>_size)`, naming each group by its smallest id."""
+    """Turn `(id, label)` rows into `(id, <name>, <name>_size)`, naming each group by its smallest id."""
     groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
     return attach(labels, groups, ["label"]).select("id", name, f"{name}_size")
 
 
 def connected_components(topology: Topology) -> DataFrame:
     """Groups of vertices that paths join, whatever the directions of their edges."""
-    return named_by_smallest_member(component_labels(topology), "component")
+    numbering = Numbering(topology.unweighted())
+    return named_by_smallest_member(numbering.restore(component_labels(numbering.topology)), "component")
 
 
 def strongly_connected_components(topology: Topology) -> DataFrame:
@@ -70,22 +60,23 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     component with that number's vertex. Edges between different pairs of labels lie on no cycle and are
     dropped, and the search repeats on what remains.
     """
-    numbered, edges = _randomly_numbered(topology.vertices), topology.unweighted().saved().edges
+    numbering = Numbering(topology.unweighted())
+    vertices, edges = numbering.topology.vertices, numbering.topology.edges
     both_directions = "struct(src, dst, true AS forward), struct(dst AS src, src AS dst, false AS forward)"
     found, edges_left = [], True
     while edges_left:
         arcs = edges.selectExpr(f"inline(array({both_directions}))")
-        labels = _smallest_reaching(numbered, arcs, {"upstream": "forward", "downstream": "NOT forward"})
+        labels = _smallest_reaching(vertices, arcs, {"upstream": "forward", "downstream": "NOT forward"})
         found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS label"))
-        undecided = labels.where("upstream <> downstream").select("id", "upstream", "downstream")
+        undecided = labels.where("upstream <> downstream")
         edges = materialize(
             edges.join(undecided.withColumnRenamed("id", "src"), "src")
             .join(undecided.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
             .select("src", "dst")
         )
         edges, edges_left = materialize_counted(_without_dead_ends(edges))
-        numbered = numbered.join(edges.selectExpr("explode(array(src, dst)) AS id").distinct(), "id", "left_semi")
-    components = named_by_smallest_member(union_all(found), "component")
+        vertices = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
+    components = named_by_smallest_member(numbering.restore(union_all(found)), "component")
     return topology.for_every_vertex(components, component="id", component_size="1L")
 
 

@@ -2,30 +2,41 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from knotwork.functions.draws import random_below
-from knotwork.functions.vectors import by_position, dot, zeros
-from knotwork.plans.iteration import Adjacency, gather
+from knotwork.functions.vectors import zeros
+from knotwork.plans.arrays import sum_vectors
+from knotwork.plans.frames import partition_by
+from knotwork.plans.iteration import Adjacency
 from knotwork.plans.workspace import materialize
 from knotwork.topology import Topology
 
-# Unit vectors are summed as whole multiples of 1 / FIXED_POINT, so the order of the terms cannot matter.
-FIXED_POINT = 2**30
+# Whole numbers up to this size are exact as floats. Sums of them do not depend on the order of the terms.
+FIXED_POINT = 2**24
 
 
 def neighbor_means(topology: Topology, features: DataFrame, length: int, hops: int = 2) -> DataFrame:
     """From `(id, vector)` rows: `degree`, the neighbours' mean vector `hop1`, their mean `hop1` as `hop2`, ..."""
-    mean = by_position(length, lambda position: f"sum(vector[{position}]) / count(*)")
     layer, result = features.toDF("id", "vector"), topology.vertices
-    with Adjacency(topology.unweighted().undirected().edges) as adjacency:
+    with Adjacency(topology.unweighted().undirected().saved().edges) as adjacency:
         for hop in range(1, hops + 1):
-            layer = materialize(gather(adjacency.send(layer), f"{mean} AS vector", "count(*) AS degree"))
+            counted = adjacency.send(layer.selectExpr("id", "vector || array(1D) AS vector")).select("dst", "vector")
+            means = sum_vectors(counted, _divided_by_count, adjacency.has_hubs)
+            layer = materialize(
+                means.selectExpr("id", f"slice(vector, 1, {length}) AS vector", f"bigint(vector[{length}]) AS degree")
+            )
             result = result.drop("degree").join(layer.withColumnRenamed("vector", f"hop{hop}"), "id", "left")
     layers = (f"coalesce(hop{hop}, {zeros(length)}) AS hop{hop}" for hop in range(1, hops + 1))
     return result.selectExpr("id", "coalesce(degree, 0) AS degree", *layers)
 
 
+def _divided_by_count(sums: np.ndarray) -> np.ndarray:
+    counts = sums[:, -1:]
+    return np.hstack([sums[:, :-1] / counts, counts])
+
+
 def random_projection(
     topology: Topology,
     dimensions: int = 128,
@@ -40,21 +51,22 @@ def random_projection(
     sum of the averages, each scaled to length 1.
     """
     topology = topology.unweighted().undirected().saved()
-    sign = f"CASE {random_below(2 * sparsity, seed, 'id', 'position')} WHEN 0 THEN 1 WHEN 1 THEN -1 ELSE 0 END"
+    sign = f"coalesce(get(array(1, -1), int({random_below(2 * sparsity, seed, 'id', 'position')})), 0)"
     layer = (
-        topology.out_degrees()
-        .selectExpr("id", f"bigint(power(degree, {beta}D) * {FIXED_POINT}) AS amount")
-        .selectExpr("id", f"transform(sequence(1, {dimensions}), position -> amount * {sign}) AS vector")
+        partition_by(topology.out_degrees(), "id")
+        .selectExpr("id", f"float(rint(power(degree, {beta}D) * {FIXED_POINT})) AS amount")
+        .selectExpr("id", f"transform(sequence(1, {dimensions}), position -> float(amount * {sign})) AS vector")
     )
-    total = by_position(dimensions, lambda position: f"sum(vector[{position}])")
     result = topology.vertices.selectExpr("id", f"{zeros(dimensions)} AS embedding")
     with Adjacency(topology.edges) as adjacency:
         for weight in iteration_weights:
-            layer = materialize(
-                gather(adjacency.send(layer), f"{total} AS total")
-                .selectExpr("*", f"greatest(sqrt({dot('total', 'total')}), 1) / {FIXED_POINT} AS unit")
-                .selectExpr("id", "transform(total, value -> int(value / unit)) AS vector")
-            )
+            sums = sum_vectors(adjacency.send(layer).select("dst", "vector"), _at_fixed_length, adjacency.has_hubs)
+            layer = materialize(sums.selectExpr("id", "CAST(vector AS array<float>) AS vector"))
             added = f"zip_with(embedding, vector, (sofar, value) -> sofar + value * {weight / FIXED_POINT}D)"
-            result = result.join(layer, "id", "left").selectExpr("id", f"coalesce({added}, embedding) AS embedding")
+            result = result.join(layer.hint("merge"), "id", "left")
+            result = result.selectExpr("id", f"coalesce({added}, embedding) AS embedding")
     return result
+
+
+def _at_fixed_length(sums: np.ndarray) -> np.ndarray:
+    return np.trunc(sums * (FIXED_POINT / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)))

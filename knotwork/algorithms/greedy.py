@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from knotwork.functions.draws import random_bits
 from knotwork.plans.iteration import Adjacency, gather, until_stable
+from knotwork.plans.workspace import materialize
 from knotwork.topology import Topology
 
 
@@ -27,7 +28,7 @@ def _settle(topology: Topology, seed: int | None, column: str, start: str, decis
         return end if seed is None else f"struct({random_bits(seed, end)} AS draw, {end} AS id)"
 
     onward = topology.unweighted().undirected().edges.where(f"{place('src')} < {place('dst')}")
-    with Adjacency(onward, loops_on=topology.vertices) as adjacency:
+    with Adjacency(materialize(onward), loops_on=topology.vertices) as adjacency:
 
         def decide(state: DataFrame) -> DataFrame:
             before = f"max(if(id = dst, {column}, NULL)) AS before"

@@ -73,7 +73,9 @@ def cycle_counts(topology: Topology, max_length: int = 4) -> DataFrame:
 
 def _half_cycles(arcs: DataFrame, longest: int) -> dict[int, DataFrame]:
     """By length, the paths with or against the edges from a `root` to a `tip`, `through` lower standings only."""
-    paths = arcs.where("next < here").selectExpr("forward", "here AS top", "next.id AS tip", "slice(array(next.id), 1, 0) AS through")
+    paths = arcs.where("next < here").selectExpr(
+        "forward", "here AS top", "next.id AS tip", "slice(array(next.id), 1, 0) AS through"
+    )
     halves = {1: paths}
     for length in range(2, longest + 1):
         halves[length] = paths = (
@@ -117,5 +119,7 @@ def _long_cycle_visits(halves: dict[int, DataFrame], length: int) -> DataFrame:
     return (
         there.join(back, ["root", "tip"])
         .where("NOT arrays_overlap(through, back_through)")
-        .selectExpr(f"{length} AS cycle_length", "explode(array(root, tip) || through || back_through) AS id", "1L AS cycles")
+        .selectExpr(
+            f"{length} AS cycle_length", "explode(array(root, tip) || through || back_through) AS id", "1L AS cycles"
+        )
     )

@@ -59,7 +59,7 @@ def _damped_scores(
     very iteration which first met the limit.
     """
     scores, saved = vertices.selectExpr("id", "1D AS score"), SavedState()
-    with Adjacency(shares, loops_on=vertices) as adjacency:
+    with Adjacency(materialize(shares), loops_on=vertices) as adjacency:
         for done in range(0, iterations, STEPS_PER_SAVE):
             steps = range(1, min(STEPS_PER_SAVE, iterations - done) + 1)
             history = scores.toDF("id", "score_0")
@@ -83,7 +83,7 @@ def eigenvector(topology: Topology, iterations: int = 20) -> DataFrame:
     The steps are linear, so scaling once per save gives the same result as scaling after each.
     """
     scores, saved = topology.vertices.selectExpr("id", "1D AS score"), SavedState()
-    with Adjacency(topology.unweighted().edges) as adjacency:
+    with Adjacency(topology.unweighted().saved().edges) as adjacency:
         for done in range(1, iterations + 1):
             scores = gather(adjacency.send(scores), "sum(score) AS score")
             if done % STEPS_PER_SAVE == 0 or done == iterations:

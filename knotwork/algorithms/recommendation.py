@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from knotwork.operators.reads import keep_ids
 from knotwork.plans.frames import partition_by, union_all
-from knotwork.plans.ordinals import with_ordinal
+from knotwork.plans.ordinals import with_group_ordinal, with_ordinal
 from knotwork.plans.ranking import comparable, top_per_group
-from knotwork.plans.workspace import materialize, materialize_counted
+from knotwork.plans.workspace import materialize, materialize_measured
 
 FIRST_DEPTH_PER_PEER = 2
-DEPTH_GROWTH = 4
+MIN_DEPTH_GROWTH = 4
+# A user with more ratings than this is prolific, and is not read in full for everyone whose peer they are.
+PROLIFIC_RATINGS = 512
 
 
 def recommend(entries: DataFrame, source, peers: int = 50, top_k: int = 10) -> DataFrame:
     """`(id, feature, score, raters, rank)`: the best items for the user `source`."""
     own = keep_ids(entries, "id", [source])
     shared = own.join(entries.toDF("peer", "feature", "peer_weight"), "feature")
-    return _best_items(materialize(_closest_peers(shared, peers)), entries, own, top_k)
+    return _best_items(_offers(materialize(_closest_peers(shared, peers)), entries), own, top_k)
 
 
 def recommend_all(entries: DataFrame, peers: int = 50, top_k: int = 10) -> DataFrame:
@@ -30,13 +32,19 @@ def recommend_all(entries: DataFrame, peers: int = 50, top_k: int = 10) -> DataF
 
     Ids are replaced by integers in the same order, since they are hashed and sorted many times over.
     """
-    users = with_ordinal(entries.select("id").distinct(), ["id"], "user_no")
+    sizes, measured = materialize_measured(entries.groupBy("id").count(), most="coalesce(max(count), 0)")
+    users = with_ordinal(sizes, ["id"], "user_no")
     items = with_ordinal(entries.select("feature").distinct(), ["feature"], "item_no")
     numbered = entries.join(users, "id").join(items, "feature")
     ratings = materialize(numbered.selectExpr("user_no AS id", "item_no AS feature", "weight"))
-    best = _best_items(_peers_of_all(ratings, peers), ratings, ratings, top_k)
-    named = best.withColumnsRenamed({"id": "user_no", "feature": "item_no"}).join(users, "user_no").join(items, "item_no")
-    return named.select(*best.columns)
+    chosen = _peers_of_all(ratings, peers)
+    if measured["most"] > PROLIFIC_RATINGS:
+        offers = _offers_sparing_the_prolific(chosen, ratings, users.selectExpr("user_no", "count"), top_k)
+    else:
+        offers = _offers(chosen, ratings)
+    best = _best_items(offers, ratings, top_k)
+    named = best.withColumnsRenamed({"id": "user_no", "feature": "item_no"})
+    return named.join(users, "user_no").join(items, "item_no").select(*best.columns)
 
 
 def _closest_peers(shared: DataFrame, peers: int) -> DataFrame:
@@ -52,15 +60,17 @@ def _peers_of_all(ratings: DataFrame, peers: int) -> DataFrame:
     perfect peers within the horizon, nobody beyond it can enter. The horizon is where the first of the user's
     items has supplied `depth` raters, which bounds the work per rating however popular the item is.
     """
-    found, asking, depth = [], ratings, FIRST_DEPTH_PER_PEER * peers
+    found, asking, depth, budget = [], ratings, FIRST_DEPTH_PER_PEER * peers, None
     while True:
-        first_raters = materialize(top_per_group(ratings, ["feature"], ["id"], depth))
+        raters = ratings.join(asking.select("feature").distinct(), "feature", "left_semi") if found else ratings
+        first_raters = materialize(top_per_group(raters, ["feature"], ["id"], depth))
         last_raters = first_raters.where(f"rank = {depth}").selectExpr("feature", "id AS last_rater")
-        horizons = materialize(
+        horizons, asked = materialize_measured(
             asking.join(last_raters, "feature", "left")
             .groupBy("id")
-            .agg(F.min("last_rater").alias("horizon"), F.expr("bool_or(weight <> 0) AS has_taste"))
-            .where("has_taste")
+            .agg(*map(F.expr, ("min(last_rater) AS horizon", "count(*) AS rated", "bool_or(weight <> 0) AS has_taste")))
+            .where("has_taste"),
+            ratings="coalesce(sum(rated), 0)",
         )
         shared = (
             partition_by(asking.join(horizons, "id"), "id", "feature")
@@ -69,19 +79,49 @@ def _peers_of_all(ratings: DataFrame, peers: int) -> DataFrame:
         )
         closest = materialize(_closest_peers(shared, peers))
         complete = closest.where(f"rank = {peers} AND likeness >= {comparable('1D')}")
-        unsure, unsure_count = materialize_counted(horizons.where("horizon IS NOT NULL").join(complete, "id", "left_anti"))
-        found.append(closest.join(unsure, "id", "left_anti"))
-        if not unsure_count:
+        unsure = horizons.where("horizon IS NOT NULL").join(complete, "id", "left_anti")
+        unsure, left = materialize_measured(unsure, ratings="sum(rated)")
+        found.append(closest.join(unsure, "id", "left_anti").select("id", "peer"))
+        if not left["ratings"]:
             return union_all(found)
-        asking, depth = ratings.join(unsure, "id", "left_semi"), depth * DEPTH_GROWTH
+        # The fewer ratings are left, the deeper the work of the first pass reaches for them.
+        budget = budget or depth * asked["ratings"]
+        asking, depth = ratings.join(unsure, "id", "left_semi"), max(
+            MIN_DEPTH_GROWTH * depth, budget // left["ratings"]
+        )
+
+
+def _offers(peers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """`(id, feature, weight)` for every rating by one of a user's peers."""
+    by_peers = partition_by(peers.select("id", "peer"), "id").join(ratings.withColumnRenamed("id", "peer"), "peer")
+    return by_peers.select("id", "feature", "weight")
 
 
-def _best_items(peers: DataFrame, ratings: DataFrame, seen: DataFrame, top_k: int) -> DataFrame:
-    scores = (
-        partition_by(peers.select("id", "peer"), "id")
-        .join(ratings.withColumnRenamed("id", "peer"), "peer")
-        .groupBy("id", "feature")
-        .agg(F.avg("weight").alias("score"), F.count("*").alias("raters"))
-        .join(seen, ["id", "feature"], "left_anti")
+def _offers_sparing_the_prolific(peers: DataFrame, ratings: DataFrame, sizes: DataFrame, top_k: int) -> DataFrame:
+    """Like `_offers`, less those that cannot matter from a peer who outweighs the user and all other peers.
+
+    Where only that peer rated an item, the rating is the score. So beyond the items that the others or
+    the user rated, the peer's `top_k` best are enough.
+    """
+    sized = materialize(
+        peers.join(sizes.toDF("peer", "peer_rated"), "peer")
+        .join(sizes.toDF("id", "rated"), "id")
+        .selectExpr("*", f"sum(peer_rated) OVER (PARTITION BY id) - peer_rated + rated + {top_k} AS enough")
+        .selectExpr("id", "peer", "enough", f"peer_rated > greatest(2 * enough, {PROLIFIC_RATINGS}) AS dominates")
     )
-    return top_per_group(scores, ["id"], [F.expr(comparable("score")).desc(), "feature"], top_k)
+    dominant, ordinary = sized.where("dominates"), _offers(sized.where("NOT dominates"), ratings)
+    prolific = ratings.withColumnRenamed("id", "peer").join(dominant.select("peer").distinct(), "peer")
+    ranked = materialize(with_group_ordinal(prolific, ["peer"], _best_first("weight"), "place"))
+    leading = partition_by(dominant, "id").selectExpr("id", "peer", "explode(sequence(0, enough - 1)) AS place")
+    also_rated = ordinary.select("id", "feature").distinct().join(dominant, "id").join(ranked, ["peer", "feature"])
+    spared = (leading.join(ranked, ["peer", "place"]), also_rated.where("place >= enough"))
+    return union_all([ordinary, *(offers.select(*ordinary.columns) for offers in spared)])
+
+
+def _best_first(score: str) -> list:
+    return [F.expr(comparable(score)).desc(), "feature"]
+
+
+def _best_items(offers: DataFrame, seen: DataFrame, top_k: int) -> DataFrame:
+    scores = offers.groupBy("id", "feature").agg(F.avg("weight").alias("score"), F.count("*").alias("raters"))
+    return top_per_group(scores.join(seen, ["id", "feature"], "left_anti"), ["id"], _best_first("score"), top_k)

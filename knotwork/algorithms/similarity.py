@@ -153,7 +153,9 @@ def most_similar(
 def _matches(asking: DataFrame, offered: DataFrame) -> DataFrame:
     """Join on the feature. No feature offers more than a bounded list, which travels to the asking rows."""
     holders = offered.groupBy("feature").agg(F.expr("collect_list(struct(other, other_value, other_size)) AS holders"))
-    return attach(partition_by(asking, "id", "feature"), holders, ["feature"]).selectExpr("id", "value", "size", "inline(holders)")
+    return attach(partition_by(asking, "id", "feature"), holders, ["feature"]).selectExpr(
+        "id", "value", "size", "inline(holders)"
+    )
 
 
 def _split_holders(offered: DataFrame, hubs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +213,9 @@ def _majority(voters: DataFrame, keys: list[str]) -> DataFrame:
         voters.groupBy(*keys, "vote")
         .count()
         .groupBy(*keys)
-        .agg(*map(F.expr, ("min(struct(-count, vote)).vote AS predicted", "max(count) AS votes", "sum(count) AS voters")))
+        .agg(
+            *map(F.expr, ("min(struct(-count, vote)).vote AS predicted", "max(count) AS votes", "sum(count) AS voters"))
+        )
     )
 
 
@@ -238,4 +242,6 @@ def knn_accuracy(entries: DataFrame, labels: DataFrame, min_k: int = 1, max_k: i
     )
     every_k = entries.sparkSession.range(min_k, max_k + 1).selectExpr("int(id) AS k")
     is_best = "row_number() OVER (ORDER BY correct DESC, k) = 1 AS is_best"
-    return every_k.join(outcomes, "k", "left").fillna(0).selectExpr("*", "try_divide(correct, tested) AS accuracy", is_best)
+    return every_k.join(outcomes, "k", "left").fillna(0).selectExpr(
+        "*", "try_divide(correct, tested) AS accuracy", is_best
+    )

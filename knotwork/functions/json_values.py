@@ -101,7 +101,8 @@ def _as_map(value: str, key_type: str, item_type: str) -> str:
     """A map written as an object, or as {"keylist": [...], "valuelist": [...]}. Keys must fit and be distinct."""
     listed = f"from_json(text, 'keylist array<string>, valuelist array<{item_type}>')"
     plain = f"from_json(text, 'map<string,{item_type}>')"
-    parts = f"if({listed}.keylist IS NULL, struct(map_keys({plain}) AS keylist, map_values({plain}) AS valuelist), {listed})"
+    unzipped = f"struct(map_keys({plain}) AS keylist, map_values({plain}) AS valuelist)"
+    parts = f"if({listed}.keylist IS NULL, {unzipped}, {listed})"
     keys = f"array_distinct(array_compact(try_cast(parts.keylist AS array<{key_type}>)))"
     sound = f"size({keys}) = size(parts.keylist) AND size(parts.keylist) = size(parts.valuelist)"
     built = _let(parts, "parts", f"if({sound}, map_from_arrays({keys}, parts.valuelist), NULL)")

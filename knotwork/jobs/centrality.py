@@ -12,7 +12,9 @@ def pagerank(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 100, file_path: str | None = None
 ) -> DataFrame:
     """Rank papers by PageRank, and number the top ones."""
-    scores = run_algorithm(spark, data_dir, output_dir, "pagerank", attributes={"score": "pagerank"}, file_path=file_path)
+    scores = run_algorithm(
+        spark, data_dir, output_dir, "pagerank", attributes={"score": "pagerank"}, file_path=file_path
+    )
     leaders = top_ranked(scores, [F.expr(comparable("score")).desc(), "paper_id"], top_k, rank="top_rank")
     return scores.join(leaders.drop("score"), "paper_id", "left")
 
@@ -60,7 +62,9 @@ def closeness_harmonic_centrality(spark: SparkSession, data_dir: str, output_dir
     return run_algorithm(spark, data_dir, output_dir, "closeness", "Friendship")
 
 
-def closeness_approximate(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
+def closeness_approximate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
     """Estimate closeness among papers, whose giant component is too large for all distances."""
     parameters = {"direction": "both", "seed": seed}
     return run_algorithm(spark, data_dir, output_dir, "closeness_estimate", parameters=parameters)

@@ -48,7 +48,11 @@ LIKES_LINES = LineFormat(
         Field("weight", "double", required=True, pattern=r"[0-9]+(\.[0-9]+)?"),
         Field("liked_at", "timestamp_ntz", required=True, pattern=r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"),
     ),
-    (ColumnMapping("Likes", {"from_id": "person_id", "to_id": "movie_id", "weight": "weight", "liked_at": "liked_at"}),),
+    (
+        ColumnMapping(
+            "Likes", {"from_id": "person_id", "to_id": "movie_id", "weight": "weight", "liked_at": "liked_at"}
+        ),
+    ),
     separator="|",
 )
 RATINGS_JOB = LoadingJob({"person": PERSON_LINES, "movie": MOVIE_LINES, "likes": LIKES_LINES})
@@ -226,7 +230,9 @@ FROM load_lines QUALIFY line_no <= 10
 """
 
 SALES_SCHEMA = GraphSchema(
-    tuple(VertexType(name, (Attribute("caption", "string"),), id_type="bigint") for name in ("Customer", "Order", "Part")),
+    tuple(
+        VertexType(name, (Attribute("caption", "string"),), id_type="bigint") for name in ("Customer", "Order", "Part")
+    ),
     (EdgeType("Placed", ends=(("Customer", "Order"),)), EdgeType("Contains", ends=(("Order", "Part"),))),
 )
 SALES_MAPPINGS = {

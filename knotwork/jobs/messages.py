@@ -16,7 +16,10 @@ PLAIN = MessageLayout(
     {"x": "array<bigint>", "y": "bigint", "counts": "map<string,bigint>", "is_target": "boolean"}, {"weight": "double"}
 )
 TYPED = MessageLayout(
-    {"x": "array<bigint>", "is_target": "boolean"}, {}, {"Colleague": ("Person", "Person"), "Work": ("Person", "Company")}
+    {"x": "array<bigint>", "is_target": "boolean"}, {}, {
+        "Colleague": ("Person", "Person"),
+        "Work": ("Person", "Company"),
+    }
 )
 MESSAGE_BATCHES = Batching(size=1024)
 
@@ -33,7 +36,9 @@ def publish_batch_messages(
     """Publish the persons in batches to a folder that acts as a compacted topic: a key's last message stays."""
     batches = vertex_batches(source_graph(spark, data_dir, "Person"), "Person", batching, attributes=attributes)
     columns = "msg_key string, payload string, partition_no int"
-    topic = IncrementalTable(spark, output_folder(spark, output_dir, "topic"), columns, latest_by("msg_key"), ["partition_no"])
+    topic = IncrementalTable(
+        spark, output_folder(spark, output_dir, "topic"), columns, latest_by("msg_key"), ["partition_no"]
+    )
     topic.add(len(topic.increments()), as_messages(batches, "vertex", ["v_id", *attributes], delimiter, partitions))
     return topic.read().select("msg_key", "partition_no", "payload")
 
@@ -52,7 +57,9 @@ def parse_vertex_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: MessageLayout = PLAIN
 ) -> DataFrame:
     """Parse vertex messages into typed rows with list and map attributes, and write the rejected lines."""
-    parsed = ParsedMessages(read_table(spark, data_dir, "batch_messages"), layout, "layout = 'plain' AND half = 'vertex'")
+    parsed = ParsedMessages(
+        read_table(spark, data_dir, "batch_messages"), layout, "layout = 'plain' AND half = 'vertex'"
+    )
     write_table(parsed.rejected_vertex_lines(), f"{output_folder(spark, output_dir, 'messages')}/rejected_lines")
     return parsed.vertices().selectExpr(
         *BATCH, "vid", "local_index", "x", "y", "counts.key AS count_keys", "counts.value AS count_values", "is_target"
@@ -69,7 +76,8 @@ fields AS (
     SELECT topic, batch_no, layout, half, paired, generate_subscripts(lines, 1) AS line_no,
         string_split(unnest(lines), '|') AS f
     FROM (SELECT *, count(*) OVER (PARTITION BY topic, batch_no, layout) = 2 AS paired FROM messages)),
-numbered AS (SELECT *, [if(regexp_full_match(v, '[0-9]{1,18}'), try_cast(v AS BIGINT), NULL) FOR v IN f] AS vids FROM fields),
+numbered AS (
+    SELECT *, [if(regexp_full_match(v, '[0-9]{1,18}'), try_cast(v AS BIGINT), NULL) FOR v IN f] AS vids FROM fields),
 first_lines AS (
     SELECT *, if(layout = 'typed', f[1], 'plain') AS v_type, vids[if(layout = 'typed', 2, 1)] AS vid FROM numbered
     WHERE half = 'vertex' AND vid IS NOT NULL
@@ -110,7 +118,9 @@ def _reindex(
 def reindex_batch_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn paired messages into edge lists over dense indexes per batch, with a self-loop on every vertex."""
     vertices, edges = _reindex(spark, data_dir, output_dir, "plain", PLAIN)
-    return union_all([edges.drop("e_type").withColumn("added", F.lit(False)), self_loops(vertices).withColumn("added", F.lit(True))])
+    return union_all(
+        [edges.drop("e_type").withColumn("added", F.lit(False)), self_loops(vertices).withColumn("added", F.lit(True))]
+    )
 
 
 REINDEXED_EDGES_SQL = f"""{WITH_MESSAGES_SQL}

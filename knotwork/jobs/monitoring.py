@@ -10,7 +10,9 @@ def as_datapoints(events: DataFrame) -> DataFrame:
     return events.withColumnsRenamed({"event_type": "category", "user_id": "host"})
 
 
-def latest_datapoints(spark: SparkSession, data_dir: str, latest: int = 3, only: DatapointFilter = ALL_DATAPOINTS) -> DataFrame:
+def latest_datapoints(
+    spark: SparkSession, data_dir: str, latest: int = 3, only: DatapointFilter = ALL_DATAPOINTS
+) -> DataFrame:
     """List the newest monitoring datapoints of every category and host."""
     newest = newest_datapoints(as_datapoints(read_table(spark, data_dir, "events")), latest, only)
     return newest.select("category", "host", "rank", "event_id", "ts", "value")

@@ -152,7 +152,9 @@ def source_graph(spark: SparkSession, data_dir: str, *type_names: str) -> Proper
     wanted = {SCHEMA.type(name).name for name in type_names or SCHEMA.type_names}
     wanted |= {end for edge in SCHEMA.edge_types if edge.name in wanted for pair in edge.ends for end in pair}
     schema = GraphSchema.of(element for element in SCHEMA.types if element.name in wanted)
-    vertices = {v.name: read_table(spark, data_dir, SOURCE_TABLES[v.name]).toDF(*v.columns) for v in schema.vertex_types}
+    vertices = {
+        v.name: read_table(spark, data_dir, SOURCE_TABLES[v.name]).toDF(*v.columns) for v in schema.vertex_types
+    }
     graph = PropertyGraph(spark, schema, vertices)
     for edge in schema.edge_types:
         graph = with_feed(graph, edge.name, read_feed(spark, data_dir, edge.name), "write_id")

@@ -17,7 +17,9 @@ def temporal_snapshots(
     """Write the persons and live friendships of every tick, and return who is present with which degree."""
     graph = source_graph(spark, data_dir, "Friendship")
     persons = ticks.spans(graph.table("Person"), "joined_at", "left_at")
-    dated = ticks.spans(graph.table("Friendship").where("from_id <> to_id"), "connect_day", "end_day", end_inclusive=True)
+    dated = ticks.spans(
+        graph.table("Friendship").where("from_id <> to_id"), "connect_day", "end_day", end_inclusive=True
+    )
     live = materialize(live_spans(dated, persons, persons))
     tables = {"vertices": vertex_snapshots(persons, live, ticks), "edges": edge_snapshots(live, ticks)}
     written = write_tables(tables, output_folder(spark, output_dir, "snapshots"))

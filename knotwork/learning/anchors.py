@@ -44,12 +44,12 @@ def nearest_anchors(topology: Topology, anchors: DataFrame, count: int = 10, max
     An anchor that misses a vertex's list cannot make any list by way of that vertex, so only list
     entries travel on, and each of them just once.
     """
-    start = anchors.selectExpr("id", "id AS anchor", "0 AS distance", "true AS is_new", "1 AS rank")
-    with Adjacency(topology.unweighted().undirected().edges, loops_on=topology.vertices) as adjacency:
+    start = anchors.selectExpr("id", "id AS anchor", "0 AS distance", "true AS changed", "1 AS rank")
+    with Adjacency(topology.unweighted().undirected().saved().edges, loops_on=topology.vertices) as adjacency:
 
         def spread(state: DataFrame) -> DataFrame:
-            heard = adjacency.deliver(adjacency.send(state).where("is_new OR id = dst"))
-            advance = ("min(distance + int(id <> dst)) AS distance", "NOT bool_or(id = dst) AS is_new")
+            heard = adjacency.deliver(adjacency.send_changes(state))
+            advance = ("min(distance + int(id <> dst)) AS distance", "NOT bool_or(id = dst) AS changed")
             return top_per_group(gather(heard, *advance, by=("anchor",)), ["id"], ["distance", "anchor"], count)
 
         return repeat(start, spread, max_distance).selectExpr("id", "rank - 1 AS slot", "anchor", "distance")

@@ -8,17 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork import files
 from knotwork.functions.draws import random_bits
 from knotwork.graph import PropertyGraph
 from knotwork.learning.features import feature_vector
-from knotwork.plans.frames import partition_by
+from knotwork.plans.frames import partition_by, shuffle_width
 from knotwork.plans.ordinals import number_rows, with_group_ordinal
 from knotwork.plans.workspace import materialize_counted, run_together
 from knotwork.schema import ElementType
 
 # A batch is meant to be handled in one piece, so it has to fit a task.
 MAX_BATCH_ROWS = 1_000_000
-BATCHES_PER_FOLDER = 100_000
+LAYOUT_FILE = "_layout.json"
 EDGE_ORDER = ("greatest(from_id, to_id)", "from_id < to_id", "least(from_id, to_id)")
 
 
@@ -136,23 +137,31 @@ def map_batches(batches: DataFrame, function: Callable[[pa.Table], pa.Table], ad
 def write_batches(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write tables so that `read_batch` touches little else, without making a file for every batch.
 
-    Rows are sorted by batch, so the statistics of Parquet files and pages lead to it within its folder.
+    A hash of its id puts a batch on a *shelf*, a folder with one sorted file, whose statistics lead to it.
     """
+    spark = next(iter(tables.values())).sparkSession
+    shelves = shuffle_width(spark)
 
     def write(rows: DataFrame, path: str) -> DataFrame:
-        shelved = rows.repartitionByRange("batch_id").selectExpr("*", f"batch_id div {BATCHES_PER_FOLDER} AS shelf")
+        shelved = partition_by(rows, "batch_id").selectExpr("*", f"{_shelf('batch_id', shelves)} AS shelf")
         shelved.sortWithinPartitions("shelf", "batch_id").write.partitionBy("shelf").parquet(path)
+        files.publish_json(spark, f"{path}/{LAYOUT_FILE}", {"shelves": shelves, "columns": shelved.schema.toDDL()})
         return spark.read.schema(shelved.schema).parquet(path).drop("shelf")
 
-    spark = next(iter(tables.values())).sparkSession
     writes = [partial(write, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """One batch of a table that `write_batches` wrote."""
-    wanted = f"shelf = {batch_id // BATCHES_PER_FOLDER} AND batch_id = {batch_id}"
-    return spark.read.parquet(path).where(wanted).drop("shelf")
+    layout = files.read_json(spark, f"{path}/{LAYOUT_FILE}")
+    wanted = f"shelf = {_shelf(f'{batch_id}L', layout['shelves'])} AND batch_id = {batch_id}"
+    return spark.read.schema(layout["columns"]).parquet(path).where(wanted).drop("shelf")
+
+
+def _shelf(batch_id: str, shelves: int) -> str:
+    """The same function that Spark partitions by, so each task writes exactly one shelf."""
+    return f"pmod(hash({batch_id}), {shelves})"
 
 
 def worker_share(batches: DataFrame, worker: int, workers: int, column: str = "batch_id") -> DataFrame:

@@ -98,5 +98,10 @@ def inherited_feature(parents: DataFrame, ticks: Ticks, children: str, start: st
         parents.selectExpr("v_id", f"{spans} AS spans")
         .selectExpr("*", f"explode(sequence(0, {ticks.count - 1})) AS number")
         .selectExpr(f"{ticks.time_of('number')} AS tick", "v_id", f"{present} AS present")
-        .selectExpr("tick", "v_id", "size(present) AS children_present", "coalesce(try_element_at(present, -1).value, 0) AS value")
+        .selectExpr(
+            "tick",
+            "v_id",
+            "size(present) AS children_present",
+            "coalesce(try_element_at(present, -1).value, 0) AS value",
+        )
     )

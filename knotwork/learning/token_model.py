@@ -68,11 +68,15 @@ def train_token_classifier(
             fitted, measured = saved_errors.save(fitted, loss="avg(loss)")
             losses.append((step, measured["loss"]))
             errors = batch.join(fitted, "id").groupBy("token").agg(F.expr(mean_error).alias("error"))
-            updated = weights.join(errors, "token", "left").selectExpr("token", f"coalesce({moved}, weights) AS weights")
+            updated = weights.join(errors, "token", "left").selectExpr(
+                "token", f"coalesce({moved}, weights) AS weights"
+            )
             weights, _ = saved_weights.save(updated)
         held_back = _logits(terms.where("NOT is_train"), weights, classes)
         validation = metrics.classification_metrics(metrics.as_one_run(held_back, "logits"))
-        if plan.record_epoch(folder, epoch, literal_rows(terms.sparkSession, losses, "step int, loss double"), validation):
+        if plan.record_epoch(
+            folder, epoch, literal_rows(terms.sparkSession, losses, "step int, loss double"), validation
+        ):
             break
     write_tables({"weights": weights, "vocabulary": vocabulary}, folder)
 

@@ -28,11 +28,10 @@ class _TwoWaySearch:
 
     def __init__(self, topology: Topology):
         self._vertices = topology.vertices
-        self._arcs = topology.unweighted().saved().edges.selectExpr(
-            "inline(array(struct(true AS forward, src AS id, dst AS next),"
-            " struct(false AS forward, dst AS id, src AS next)))"
-        )
-        self._fan_outs = materialize(self._arcs.groupBy("forward", "id").agg(F.count("*").alias("fan_out")))
+        both = "struct(true AS forward, src AS id, dst AS next), struct(false AS forward, dst AS id, src AS next)"
+        arcs = topology.unweighted().saved().edges.selectExpr(f"inline(array({both}))")
+        self._fan_outs = materialize(arcs.groupBy("forward", "id").agg(F.count("*").alias("fan_out")))
+        self._arcs = materialize(arcs.join(self._fan_outs.withColumnRenamed("id", "next"), ["forward", "next"], "left"))
 
     def ends(self, calls: DataFrame) -> DataFrame:
         """The two ends of each distinct call whose source and target are both in the graph."""
@@ -40,15 +39,13 @@ class _TwoWaySearch:
         for end in ("source", "target"):
             calls = calls.join(self._vertices.toDF(end), end, "left_semi")
         both = "array(struct(true AS forward, source AS id), struct(false AS forward, target AS id))"
-        return self.with_fan_out(calls.selectExpr("call_id", f"inline({both})"))
-
-    def with_fan_out(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._fan_outs, ["forward", "id"], "left")
+        return calls.selectExpr("call_id", f"inline({both})").join(self._fan_outs, ["forward", "id"], "left")
 
     def advance(self, frontier: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of each call's dearer side, and those of its cheaper side with each `next` vertex.
 
-        `costs` has `(call_id, ahead, behind)`. A call ends when either side has nowhere to go.
+        The `fan_out` of the latter is that of `next`. `costs` has `(call_id, ahead, behind)`, and
+        a call ends when either side has nowhere to go.
         """
         turns = costs.where("ahead > 0 AND behind > 0").selectExpr("call_id", "ahead <= behind AS turn")
         rows = frontier.join(turns, "call_id")
@@ -78,13 +75,12 @@ def shortest_paths(
             .agg(*map(F.expr, ("sum(ahead) AS ahead", "sum(behind) AS behind", "count(ahead, behind) AS met")))
             .where("met = 0")
         )
-        waiting, moving = search.advance(frontier.drop("is_new"), costs)
+        waiting, moving = search.advance(frontier.drop("is_new", "parent").distinct(), costs)
         found = (
-            moving.selectExpr("call_id", "forward", "next AS id", "depth + 1 AS depth", "id AS parent")
-            .distinct()
+            moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
             .join(union_all(levels), PLACE, "left_anti")
+            .withColumn("is_new", F.lit(True))
         )
-        found = search.with_fan_out(found).withColumn("is_new", F.lit(True))
         frontier, size = materialize_counted(union_all([waiting, found]))
         levels.append(frontier.where("is_new").drop("is_new"))
     return _walk_back(union_all(levels), all_shortest)
@@ -137,10 +133,10 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
             F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
         )
         waiting, moving = search.advance(frontier, costs)
-        longer = moving.where("NOT array_contains(trail, next)").selectExpr(
-            "call_id", "forward", "next AS id", "if(forward, trail || array(next), array(next) || trail) AS trail"
-        )
-        frontier, size = materialize_counted(waiting.unionByName(search.with_fan_out(longer)))
+        extended = "if(forward, trail || array(next), array(next) || trail) AS trail"
+        simple = moving.where("NOT array_contains(trail, next)")
+        longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", extended)
+        frontier, size = materialize_counted(waiting.unionByName(longer))
         levels.append(frontier.withColumn("length", F.lit(length)))
         if not size:
             break
@@ -151,7 +147,9 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
         heads.join(tails, ["call_id", "length", "id"])
         .where("NOT arrays_overlap(head, tail)")
         .selectExpr("call_id", "length", "head || tail AS path")
-        .selectExpr("call_id", "length", "inline(arrays_zip(slice(path, 1, length), slice(path, 2, length))) AS (src, dst)")
+        .selectExpr(
+            "call_id", "length", "inline(arrays_zip(slice(path, 1, length), slice(path, 2, length))) AS (src, dst)"
+        )
         .groupBy("call_id", "src", "dst")
         .agg(F.min("length").alias("min_length"))
     )

@@ -1,7 +1,16 @@
-"""Moving vector columns between Arrow and NumPy inside tasks, without a Python object per row."""
+"""Vector columns as NumPy matrices inside tasks, and a grouped sum of vectors built on that."""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from knotwork.plans.frames import partition_by
+
+Finish = Callable[[np.ndarray], np.ndarray]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -13,3 +22,39 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
+
+
+def sum_vectors(rows: DataFrame, finish: Finish = np.asarray, has_hot_keys: bool = True) -> DataFrame:
+    """Sum `(id, vector)` rows per id, and pass the matrix of sums through `finish`.
+
+    One SQL aggregate per position outgrows what the JVM compiles, so sorted runs are summed in NumPy,
+    a batch at a time. If a key may be hot, each task first sums what it holds.
+    """
+    rows = rows.toDF("id", "vector")
+    columns = f"id {dict(rows.dtypes)['id']}, vector array<double>"
+    if has_hot_keys:
+        rows = rows.sortWithinPartitions("id").mapInArrow(partial(_sum_runs, np.asarray), columns)
+    return partition_by(rows, "id").sortWithinPartitions("id").mapInArrow(partial(_sum_runs, finish), columns)
+
+
+def _sum_runs(finish: Finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last run of a batch may go on in the next, so it is held back."""
+    held_id = held_sum = None
+    for batch in batches:
+        starts = np.flatnonzero(np.append(True, _differs_from_previous(batch["id"])))
+        ids, sums = batch["id"].take(starts), np.add.reduceat(as_matrix(batch["vector"]), starts, dtype=np.float64)
+        if held_id is not None and held_id[0] == ids[0]:
+            sums[:1] += held_sum
+        elif held_id is not None:
+            ids, sums = pa.concat_arrays([held_id, ids]), np.vstack([held_sum, sums])
+        held_id, held_sum = ids[-1:], sums[-1:]
+        if len(ids) > 1:
+            yield pa.record_batch({"id": ids[:-1], "vector": as_vectors(finish(sums[:-1]))})
+    if held_id is not None:
+        yield pa.record_batch({"id": held_id, "vector": as_vectors(finish(held_sum))})
+
+
+def _differs_from_previous(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return np.logical_or.reduce([_differs_from_previous(field) for field in values.flatten()])
+    return pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)

@@ -5,19 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.frames import partition_by, shuffle_width, union_all
-from knotwork.plans.skew import LANE, LANES_PER_PARTITION, Lanes
-from knotwork.plans.workspace import SavedState, materialize_counted
+from knotwork.plans.frames import partition_by, union_all
+from knotwork.plans.skew import LANE, Lanes, lane_count
+from knotwork.plans.workspace import SavedState
 
 STEPS_PER_SAVE = 5
 MIN_LANE_EDGES = 4096
 
 
 class Adjacency:
-    """Edges `(src, dst, ...)` cached by source, so that each step shuffles only the vertex state.
+    """Saved edges `(src, dst, ...)`, cached by source, so that each step shuffles only the vertex state.
 
-    A hub's edges are dealt over several partitions. The cache is backed by a saved table, from which
-    lost partitions are rebuilt. Use it in a `with` block, which releases the cache.
+    A hub's edges are dealt over several partitions. Lost partitions are rebuilt from the saved table.
+    Use it in a `with` block, which releases the cache.
 
     Given `loops_on`, each of these vertices also gets an edge to itself, recognised by `id = dst`.
     A vertex then receives its own state along with its neighbours', so a step reads the state once
@@ -28,11 +28,9 @@ class Adjacency:
         edges = edges.withColumnRenamed("src", "id")
         if loops_on is not None:
             edges = union_all([edges, loops_on.withColumn("dst", F.col("id"))])
-        saved, size = materialize_counted(edges)
-        fair_share = size // (LANES_PER_PARTITION * shuffle_width(edges.sparkSession))
-        self._lanes = Lanes(saved, "id", max(MIN_LANE_EDGES, fair_share))
+        self._lanes = Lanes(edges, "id", MIN_LANE_EDGES, share=1 / lane_count(edges.sparkSession))
         keys = self._lanes.join_keys
-        self._edges = partition_by(self._lanes.deal(saved, "dst"), *keys).sortWithinPartitions(*keys).persist()
+        self._edges = partition_by(self._lanes.deal(edges, "dst"), *keys).sortWithinPartitions(*keys).persist()
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -40,16 +38,24 @@ class Adjacency:
     def __exit__(self, *failure) -> None:
         self._edges.unpersist()
 
+    @property
+    def has_hubs(self) -> bool:
+        return self._lanes.in_use
+
     def send(self, state: DataFrame) -> DataFrame:
         """One row per row of `state` and edge that leaves its `id`, with the columns of both."""
         return self._lanes.copy(state).hint("merge").join(self._edges, self._lanes.join_keys).drop(LANE)
 
+    def send_changes(self, state: DataFrame) -> DataFrame:
+        """Like `send`, but a row that has not `changed` travels along its own loop only."""
+        return self.send(state).where("changed OR id = dst")
+
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Ready the messages of a symmetric graph for two groupings in a row, the last by `dst` alone.
 
         Without hubs, one shuffle by `dst` serves both. With hubs, each grouping combines before its own.
         """
-        return messages if self._lanes.in_use else partition_by(messages, "dst")
+        return messages if self.has_hubs else partition_by(messages, "dst")
 
 
 def gather(messages: DataFrame, *aggregates: str, by: tuple[str, ...] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_by, shuffle_width
@@ -14,6 +14,11 @@ LANES_PER_PARTITION = 4
 FAN_OUT_LANE_ROWS = 512
 
 
+def lane_count(spark: SparkSession) -> int:
+    """Enough lanes for the hottest key to reach all partitions evenly."""
+    return LANES_PER_PARTITION * shuffle_width(spark)
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key aggregates back to their rows.
 
@@ -34,22 +39,20 @@ def with_group_total(rows: DataFrame, key: str, value: str, name: str) -> DataFr
 
 
 class Lanes:
-    """Salting for just those keys of a table that have more than `lane_rows` rows.
+    """Salting for just the hot keys of a table: those with more than `lane_rows` rows and a `share` of all.
 
     The table's rows are dealt over a hot key's lanes, and the other side of a join is copied to each
     lane. Without hot keys, neither side changes.
     """
 
-    def __init__(self, rows: DataFrame, key: str, lane_rows: int):
-        most = LANES_PER_PARTITION * shuffle_width(rows.sparkSession)
-        hot = (
-            rows.groupBy(key)
-            .count()
-            .where(f"count > {lane_rows}")
-            .selectExpr(key, f"int(least(ceil(count / {lane_rows}), {most})) AS _lanes")
-        )
-        self._key = key
-        self._hot = None if hot.isEmpty() else materialize(hot)
+    def __init__(self, rows: DataFrame, key: str, lane_rows: int, share: float = 0.0):
+        counts = rows.groupBy(key).count()
+        largest, total = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        lane_rows = max(lane_rows, int(share * total))
+        lanes = f"int(least(ceil(count / {lane_rows}), {lane_count(rows.sparkSession)})) AS _lanes"
+        self._key, self._hot = key, None
+        if largest > lane_rows:
+            self._hot = materialize(counts.where(f"count > {lane_rows}").selectExpr(key, lanes))
 
     @property
     def in_use(self) -> bool:

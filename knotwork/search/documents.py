@@ -34,14 +34,21 @@ def read_documents(
 
 def cut_into_chunks(documents: DataFrame, size: int, overlap: int) -> DataFrame:
     """Replace each document's `content` by its windows, with `chunk_no`, `chunk_id` and `start_at`."""
-    return documents.selectExpr(
-        "* EXCEPT (content)", f"posexplode({windows('content', size, overlap)}) AS (chunk_no, content)"
-    ).selectExpr("*", "concat(document_id, '_chunk_', chunk_no) AS chunk_id", f"chunk_no * {size - overlap}L AS start_at")
+    pieces = f"posexplode({windows('content', size, overlap)}) AS (chunk_no, content)"
+    return documents.selectExpr("* EXCEPT (content)", pieces).selectExpr(
+        "*", "concat(document_id, '_chunk_', chunk_no) AS chunk_id", f"chunk_no * {size - overlap}L AS start_at"
+    )
 
 
 def with_documents(graph: PropertyGraph, documents: DataFrame) -> PropertyGraph:
     """Add `(document_id, content)` rows with distinct ids as Document vertices, replacing known ones."""
-    return _replacing(graph, document_type(dict(documents.dtypes)["document_id"]), documents.toDF("v_id", "content"), "v_id", documents)
+    return _replacing(
+        graph,
+        document_type(dict(documents.dtypes)["document_id"]),
+        documents.toDF("v_id", "content"),
+        "v_id",
+        documents,
+    )
 
 
 def ingest_documents(graph: PropertyGraph, documents: DataFrame, size: int = 1000, overlap: int = 100) -> PropertyGraph:
@@ -49,7 +56,9 @@ def ingest_documents(graph: PropertyGraph, documents: DataFrame, size: int = 100
     chunk_type = CHUNK.with_attribute(Attribute("document_id", dict(documents.dtypes)["document_id"]))
     chunks = materialize(cut_into_chunks(documents, size, overlap).withColumnRenamed("chunk_id", "v_id"))
     graph = _replacing(with_documents(graph, documents), chunk_type, chunks, "document_id", documents)
-    return _replacing(graph, HAS_CHUNK, chunks.selectExpr("document_id AS from_id", "v_id AS to_id"), "from_id", documents)
+    return _replacing(
+        graph, HAS_CHUNK, chunks.selectExpr("document_id AS from_id", "v_id AS to_id"), "from_id", documents
+    )
 
 
 def _replacing(

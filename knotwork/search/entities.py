@@ -14,7 +14,9 @@ from knotwork.schema import Attribute, EdgeType, VertexType
 from knotwork.search.documents import with_documents
 
 ENTITY = VertexType("Entity", (Attribute("documents", "bigint"),))
-RELATIONSHIP = EdgeType("Relationship", (Attribute("shared_docs", "bigint"),), ends=(("Entity", "Entity"),), directed=False)
+RELATIONSHIP = EdgeType(
+    "Relationship", (Attribute("shared_docs", "bigint"),), ends=(("Entity", "Entity"),), directed=False
+)
 MENTIONS = EdgeType("Mentions", ends=(("Document", "Entity"),))
 PAIRS_PER_LANE = 250_000
 
@@ -38,13 +40,18 @@ DEFAULT_RULES = EntityRules()
 
 def with_entities(graph: PropertyGraph, documents: DataFrame, rules: EntityRules = DEFAULT_RULES) -> PropertyGraph:
     """Add `(document_id, content)` rows, and derive the Entity, Relationship and Mentions types from them."""
-    terms = rf"array_distinct(transform(regexp_extract_all(passage, r'\p{{L}}{{{rules.min_letters},}}', 0), t -> lower(t)))"
+    words = rf"regexp_extract_all(passage, r'(?<!\p{{L}})\p{{L}}{{{rules.min_letters},}}+', 0)"
+    terms = f"array_distinct(transform({words}, word -> lower(word)))"
     passages = rf"array_distinct(transform(split(content, '\n'), passage -> {terms}))"
-    parsed, measured = materialize_measured(documents.selectExpr("document_id", f"{passages} AS passages"), total="count(*)")
+    parsed, measured = materialize_measured(
+        documents.selectExpr("document_id", f"{passages} AS passages"), total="count(*)"
+    )
     mentions = parsed.selectExpr("document_id", "explode(array_distinct(flatten(passages))) AS term")
     most = int(measured["total"] * Fraction(str(rules.max_share)))
     counts = mentions.groupBy("term").agg(F.count("*").alias("documents"))
-    entities = with_ordinal(materialize(counts.where(f"documents BETWEEN {rules.min_documents} AND {most}")), ["term"], "entity")
+    entities = with_ordinal(
+        materialize(counts.where(f"documents BETWEEN {rules.min_documents} AND {most}")), ["term"], "entity"
+    )
     related = (
         _shared_passages(parsed, entities)
         .where(f"shared_docs >= {rules.min_shared}")
@@ -55,7 +62,9 @@ def with_entities(graph: PropertyGraph, documents: DataFrame, rules: EntityRules
         with_documents(graph, documents)
         .with_type(ENTITY, entities.selectExpr("term AS v_id", "documents"))
         .with_type(RELATIONSHIP, related.select(*RELATIONSHIP.columns))
-        .with_type(MENTIONS, mentions.join(entities, "term", "left_semi").selectExpr("document_id AS from_id", "term AS to_id"))
+        .with_type(
+            MENTIONS, mentions.join(entities, "term", "left_semi").selectExpr("document_id AS from_id", "term AS to_id")
+        )
     )
 
 
@@ -86,7 +95,9 @@ def _shared_passages(parsed: DataFrame, entities: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (outline)", "explode(outline) AS members")
         .selectExpr("*", "posexplode(members) AS (place, first)")
         .where("first % lanes = lane")
-        .selectExpr("document_id", "lane", "copies", "first", "explode(slice(members, place + 2, size(members))) AS second")
+        .selectExpr(
+            "document_id", "lane", "copies", "first", "explode(slice(members, place + 2, size(members))) AS second"
+        )
         .distinct()
         .groupBy("first", "second")
         .agg(F.sum("copies").alias("shared_docs"))

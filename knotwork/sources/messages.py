@@ -40,7 +40,8 @@ def write_value(value: str, data_type: str) -> str:
         text = f"array_join(transform({value}, v -> {write_value('v', *_inner_types(data_type))} || ' '), '')"
     elif data_type.startswith("map"):
         key, item = map(write_value, ("e.key", "e.value"), _inner_types(data_type))
-        text = f"'[' || array_join(transform(map_entries({value}), e -> '(' || {key} || ',' || {item} || ') '), '') || ']'"
+        entries = f"transform(map_entries({value}), e -> '(' || {key} || ',' || {item} || ') ')"
+        text = f"'[' || array_join({entries}, '') || ']'"
     else:
         number = {"timestamp_ntz": epoch_seconds(value), "boolean": f"int({value})"}.get(data_type, value)
         text = f"string({number})"
@@ -50,7 +51,8 @@ def write_value(value: str, data_type: str) -> str:
 def read_value(text: str, data_type: str) -> str:
     """SQL for the value of a field, null if it does not fit its form. A map is read as its entries."""
     if data_type.startswith("array"):
-        items = f"transform(split(regexp_replace({text}, ' $', ''), ' '), v -> {read_value('v', *_inner_types(data_type))})"
+        item = read_value("v", *_inner_types(data_type))
+        items = f"transform(split(regexp_replace({text}, ' $', ''), ' '), v -> {item})"
         return f"get(filter(array({items}), items -> forall(items, item -> item IS NOT NULL)), 0)"
     if data_type.startswith("map"):
         entry = r"\(([^,()]*),([^,()]*)\)"
@@ -66,14 +68,18 @@ def read_value(text: str, data_type: str) -> str:
     return f"if({matches(text, VALUE_PATTERNS[data_type])}, {value}, NULL)"
 
 
-def as_messages(batches: DataFrame, half: str, columns: Sequence[str], delimiter: str = "|", partitions: int = 1) -> DataFrame:
+def as_messages(
+    batches: DataFrame, half: str, columns: Sequence[str], delimiter: str = "|", partitions: int = 1
+) -> DataFrame:
     """`(msg_key, partition_no, payload)` for each batch of the "vertex" or "edge" half. Nothing is quoted."""
     fields = ", ".join(write_value(f"`{name}`", dict(batches.dtypes)[name]) for name in columns)
     line = rf"concat_ws({string_literal(delimiter)}, {fields}) || '\n'"
     return (
         batches.groupBy("batch_id")
         .agg(F.expr(f"array_join(sort_array(collect_list(struct(position, {line} AS line))).line, '') AS payload"))
-        .selectExpr(f"'{half}_batch_' || batch_id AS msg_key", f"int(batch_id % {partitions}) AS partition_no", "payload")
+        .selectExpr(
+            f"'{half}_batch_' || batch_id AS msg_key", f"int(batch_id % {partitions}) AS partition_no", "payload"
+        )
     )
 
 
@@ -134,7 +140,9 @@ class ParsedMessages:
 
     def rejected_vertex_lines(self) -> DataFrame:
         rejected = self._lines.where(f"half = 'vertex' AND NOT {self._is_sound_vertex()}")
-        return rejected.selectExpr(*BATCH, "line_no", f"array_join(fields, {string_literal(self._layout.delimiter)}) AS line")
+        return rejected.selectExpr(
+            *BATCH, "line_no", f"array_join(fields, {string_literal(self._layout.delimiter)}) AS line"
+        )
 
     def vertices(self) -> DataFrame:
         """Each batch's distinct vertices from their first sound line, with a `local_index` from 0 per type."""
@@ -154,8 +162,12 @@ class ParsedMessages:
         Ends of different types that fit only the other way about are swapped.
         """
         width = self._typed + 2 + len(self._layout.edge_attributes)
-        ends = ", ".join(f"'{name}', array('{source}', '{target}')" for name, (source, target) in self._edge_ends().items())
-        indexes = vertices.groupBy(*BATCH, "vid").agg(F.expr("map_from_entries(collect_list(struct(v_type, local_index)))"))
+        ends = ", ".join(
+            f"'{name}', array('{source}', '{target}')" for name, (source, target) in self._edge_ends().items()
+        )
+        indexes = vertices.groupBy(*BATCH, "vid").agg(
+            F.expr("map_from_entries(collect_list(struct(v_type, local_index)))")
+        )
         lines = self._lines.where("half = 'edge' AND is_paired").selectExpr(
             *BATCH,
             f"{self._type_name()} AS e_type",

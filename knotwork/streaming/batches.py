@@ -22,17 +22,26 @@ class BatchPairing(StreamJob):
         super().__init__(spark, folder)
         batch = "topic string, batch_no bigint"
         self._paired = self.table("paired", f"{batch}, vertex {MESSAGE}, edge {MESSAGE}", latest_by(*BATCH))
-        self._arrivals = self.table("arrivals", f"{batch}, vertex_message bigint, edge_message bigint", latest_by(*BATCH))
-        self.rejected = self.table("rejected", "message_id bigint, topic string, msg_key string", latest_by("message_id"))
+        self._arrivals = self.table(
+            "arrivals", f"{batch}, vertex_message bigint, edge_message bigint", latest_by(*BATCH)
+        )
+        self.rejected = self.table(
+            "rejected", "message_id bigint, topic string, msg_key string", latest_by("message_id")
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         stray = F.expr("if(half IS NULL, struct(message_id, msg_key), NULL) AS stray")
-        halves = (f"min(if(half = '{half}', struct(message_id, sent_at, payload), NULL)) AS {half}" for half in ("vertex", "edge"))
+        halves = (
+            f"min(if(half = '{half}', struct(message_id, sent_at, payload), NULL)) AS {half}"
+            for half in ("vertex", "edge")
+        )
         return with_batch_keys(stream).groupBy(*BATCH, stray).agg(*map(F.expr, halves))
 
     def update(self, rows: DataFrame, increment: int) -> None:
         rows = materialize(rows)
-        arrivals = rows.where("stray IS NULL").selectExpr(*BATCH, "vertex.message_id AS vertex_message", "edge.message_id AS edge_message")
+        arrivals = rows.where("stray IS NULL").selectExpr(
+            *BATCH, "vertex.message_id AS vertex_message", "edge.message_id AS edge_message"
+        )
         self.add_all(
             increment,
             {

@@ -4,7 +4,6 @@ Their state lives in Spark's state store, and each increment writes only the row
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from knotwork.learning.metrics import BATCH, classified
 from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter, window_summaries
@@ -21,7 +20,9 @@ class DegreeCounts(StreamJob):
         super().__init__(spark, folder)
         self._ends = f"stack(2, '{from_type}', string(from_id), '{to_type}', string(to_id)) AS (v_type, v_id)"
         self._merge = aggregated_by(["v_type", "v_id"], degree="sum(degree)", last_at="max(last_at)")
-        self._degrees = self.table("degrees", "v_type string, v_id string, degree bigint, last_at timestamp_ntz", self._merge)
+        self._degrees = self.table(
+            "degrees", "v_type string, v_id string, degree bigint, last_at timestamp_ntz", self._merge
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         writes = stream.where("from_id IS NOT NULL AND to_id IS NOT NULL")
@@ -42,10 +43,14 @@ class RunningAccuracy(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._merge = aggregated_by(BATCH, examples="sum(examples)", correct="sum(correct)")
-        self._steps = self.table("steps", "run_id bigint, batch_no bigint, examples bigint, correct bigint", self._merge)
+        self._steps = self.table(
+            "steps", "run_id bigint, batch_no bigint, examples bigint, correct bigint", self._merge
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        outcomes = classified(stream).selectExpr("prediction_id", *BATCH, "1 AS examples", "int(actual = predicted) AS correct")
+        outcomes = classified(stream).selectExpr(
+            "prediction_id", *BATCH, "1 AS examples", "int(actual = predicted) AS correct"
+        )
         return outcomes.dropDuplicates(["prediction_id"])
 
     def update(self, rows: DataFrame, increment: int) -> None:

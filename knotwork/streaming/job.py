@@ -70,4 +70,5 @@ def replay(table: DataFrame, path: str, folder: str, order: str, increments: int
             table.repartitionByRange(increments, order).write.parquet(f"{folder}/{copy}")
             files.publish_json(spark, f"{folder}/replay.json", copy)
         path, file_count = f"{folder}/{files.read_json(spark, f'{folder}/replay.json')}", increments
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", -(-file_count // increments)).parquet(path)
+    files_per_increment = -(-file_count // increments)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(path)

@@ -30,14 +30,18 @@ class SnapshotStream(StreamJob):
     def __init__(self, folder: str, vertex_spans: DataFrame, ticks: Ticks):
         super().__init__(vertex_spans.sparkSession, folder)
         self._ticks = ticks
-        self._present = materialize(vertex_spans.where("first_tick <= last_tick").select("v_id", "first_tick", "last_tick"))
+        self._present = materialize(
+            vertex_spans.where("first_tick <= last_tick").select("v_id", "first_tick", "last_tick")
+        )
         id_type = dict(vertex_spans.dtypes)["v_id"]
         edge_columns = f"from_id {id_type}, to_id {id_type}, write_id bigint, first_tick bigint, last_tick bigint"
         self._merge_degrees = aggregated_by(["v_id", "number"], change="sum(change)")
         self._merge_totals = aggregated_by(["number"], **{name: f"sum({name})" for name in TOTALS})
         self._edges = self.table("edges", edge_columns, latest_by(*PAIR))
         self._degrees = self.table("degrees", f"v_id {id_type}, number bigint, change bigint", self._merge_degrees)
-        self._totals = self.table("totals", ", ".join(f"{name} bigint" for name in ("number", *TOTALS)), self._merge_totals)
+        self._totals = self.table(
+            "totals", ", ".join(f"{name} bigint" for name in ("number", *TOTALS)), self._merge_totals
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         spans = self._ticks.spans(stream.where("from_id <> to_id"), "valid_from", "valid_to", end_inclusive=True)
@@ -47,10 +51,13 @@ class SnapshotStream(StreamJob):
     def update(self, rows: DataFrame, increment: int) -> None:
         dating = ("write_id", "first_tick", "last_tick")
         latest = materialize(rows.groupBy(*PAIR).agg(*(F.max_by(name, "write_id").alias(name) for name in dating)))
-        stored = self._edges.read(before=increment, among=latest.select(*PAIR)).select(*PAIR, F.struct(*dating).alias("old"))
+        stored = self._edges.read(before=increment, among=latest.select(*PAIR)).select(
+            *PAIR, F.struct(*dating).alias("old")
+        )
         redated = materialize(latest.join(stored, PAIR, "left").where("old IS NULL OR write_id > old.write_id"))
         signed = redated.selectExpr(
-            *PAIR, "stack(2, first_tick, last_tick, 1, old.first_tick, old.last_tick, -1) AS (first_tick, last_tick, sign)"
+            *PAIR,
+            "stack(2, first_tick, last_tick, 1, old.first_tick, old.last_tick, -1) AS (first_tick, last_tick, sign)",
         )
         live = live_spans(signed.where("first_tick <= last_tick"), self._present, self._present)
         ends = live.selectExpr("*", "explode(array(from_id, to_id)) AS v_id")
@@ -72,11 +79,16 @@ class SnapshotStream(StreamJob):
         return (
             union_all([before.withColumnRenamed("change", "old"), degree_changes.withColumnRenamed("change", "new")])
             .withColumn("gained", F.signum(degree_before + difference) - F.signum(degree_before))
-            .select("number", (F.col("gained") - F.lag("gained", 1, 0).over(timeline)).cast("bigint").alias("connected_vertices"))
+            .select(
+                "number",
+                (F.col("gained") - F.lag("gained", 1, 0).over(timeline)).cast("bigint").alias("connected_vertices"),
+            )
         )
 
     def result(self) -> DataFrame:
         """One row per tick, so this last window is as small as the calendar."""
         numbers = self.spark.range(self._ticks.count).toDF("number")
         running = (f"coalesce(sum({name}) OVER (ORDER BY number), 0) AS {name}" for name in TOTALS)
-        return numbers.join(self._totals.read(), "number", "left").selectExpr(f"{self._ticks.time_of('number')} AS tick", *running)
+        return numbers.join(self._totals.read(), "number", "left").selectExpr(
+            f"{self._ticks.time_of('number')} AS tick", *running
+        )

@@ -41,7 +41,9 @@ class IncrementalTable:
     A part counts once its commit file exists. A repeated increment finds that file and changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, merge: Merge = appended, folder_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, merge: Merge = appended, folder_by: Sequence[str] = ()
+    ):
         self._spark, self._path, self._columns = spark, path, columns
         self._merge, self._folder_by = merge, folder_by
 
@@ -50,13 +52,11 @@ class IncrementalTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table, or what it was `before` an increment. `among` keeps just the rows with those key values."""
-        parts = [
-            self._spark.read.schema(self._columns).parquet(f"{self._path}/{part}").withColumn(INCREMENT, F.lit(position))
-            for position, part in enumerate(self._parts(before))
-        ]
+        reader = self._spark.read.schema(self._columns)
+        parts = [reader.parquet(f"{self._path}/{part}") for part in self._parts(before)]
         if not parts:
             return literal_rows(self._spark, [], self._columns)
-        rows = union_all(parts)
+        rows = union_all(part.withColumn(INCREMENT, F.lit(position)) for position, part in enumerate(parts))
         return self._merge(rows if among is None else rows.join(among, among.columns, "left_semi"))
 
     def add(self, increment: int, rows: DataFrame) -> None:

@@ -34,13 +34,19 @@ class VertexStream(StreamJob):
         flags = "is_present boolean, is_original boolean, is_barred boolean"
         self._log = self.table("log", f"{no_writes.schema.toNullable().toDDL()}, is_permanent boolean")
         self._changed = self.table(v_type, f"v_id {self._vertex.id_type}, {values}, {flags}", latest_by("v_id"))
-        self.unparsable = self.table("unparsable", "request_id bigint, sent_at timestamp_ntz, verb string, payload string", latest_by("request_id"))
+        self.unparsable = self.table(
+            "unparsable",
+            "request_id bigint, sent_at timestamp_ntz, verb string, payload string",
+            latest_by("request_id"),
+        )
 
     def update(self, rows: DataFrame, increment: int) -> None:
         requests, v_type = WriteRequests(rows), self._vertex.name
         writes = typed_writes(self._graph.schema, v_type, requests.entries(), self._operators)
         deletions = ids_by_type(self._graph, requests.deletions())[v_type].drop("v_type")
-        events = materialize(without_vertices(self._graph, v_type, union_all([writes, deletions]), barred_vertices(self._graph)))
+        events = materialize(
+            without_vertices(self._graph, v_type, union_all([writes, deletions]), barred_vertices(self._graph))
+        )
         history, measured = materialize_measured(
             self._log.read(before=increment, among=events.select("v_id").distinct())
             .unionByName(events)

@@ -22,6 +22,7 @@ class Topology:
     vertices: DataFrame
     edges: DataFrame
     symmetric: bool = False
+    is_saved: bool = False
 
     @classmethod
     def of(
@@ -84,7 +85,7 @@ class Topology:
 
     def saved(self) -> "Topology":
         """The same topology with its edges computed once."""
-        return replace(self, edges=materialize(self.edges))
+        return self if self.is_saved else replace(self, edges=materialize(self.edges), is_saved=True)
 
     def out_degrees(self) -> DataFrame:
         """`(id, degree)` of the vertices that have outgoing edges."""
@@ -96,6 +97,31 @@ class Topology:
         return self.vertices.join(values, "id", "left").withColumns(filled)
 
 
+class Numbering:
+    """A saved copy of a topology whose ids are distinct integers in random order, and the way back.
+
+    Integers are cheap to compare in every step of a loop, and a random order has no bad cases.
+    """
+
+    def __init__(self, topology: Topology):
+        edges = topology.edges
+        if dict(topology.vertices.dtypes)["id"] == "bigint":
+            # This hash is one-to-one on 64-bit integers, so no join is needed.
+            self._numbers = topology.vertices.withColumn("number", F.xxhash64("id"))
+            edges = edges.withColumns({end: F.xxhash64(end) for end in ("src", "dst")})
+        else:
+            serial = materialize(topology.vertices.withColumn("serial", F.monotonically_increasing_id()))
+            self._numbers = serial.select("id", F.xxhash64("serial").alias("number"))
+            for end in ("src", "dst"):
+                edges = edges.join(self._numbers.toDF(end, "number"), end).withColumn(end, F.col("number"))
+                edges = edges.select(*topology.edges.columns)
+        self.topology = Topology(self._numbers.selectExpr("number AS id"), edges, topology.symmetric).saved()
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Put the original ids back into the `id` column."""
+        return rows.withColumnRenamed("id", "number").join(self._numbers, "number").select(*rows.columns)
+
+
 def as_names(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 

@@ -22,7 +22,16 @@ ALWAYS_FILLED = {
     "predictions": {"run_id", "task", "batch_no", "logged_at"},
     "doc_nodes": {"node_kind", "updated_at"},
 }
-MAY_REPEAT = {"likes", "friendships", "cites", "write_requests", "batch_messages", "query_calls", "predictions", "events"}
+MAY_REPEAT = {
+    "likes",
+    "friendships",
+    "cites",
+    "write_requests",
+    "batch_messages",
+    "query_calls",
+    "predictions",
+    "events",
+}
 PAPER_IDS = {"papers": ["paper_id"], "cites": ["from_id", "to_id"], "query_calls": ["source_id", "target_id"]}
 
 
@@ -85,7 +94,10 @@ def adjacency(vertices, pairs, directed=False) -> dict:
 
 def topology_of(spark, neighbors: dict) -> Topology:
     edges = [(a, b) for a, others in neighbors.items() for b in others]
-    return Topology(literal_rows(spark, [(v,) for v in neighbors], "id bigint"), literal_rows(spark, edges, "src bigint, dst bigint"))
+    return Topology(
+        literal_rows(spark, [(v,) for v in neighbors], "id bigint"),
+        literal_rows(spark, edges, "src bigint, dst bigint"),
+    )
 
 
 def write_roughened(source: str, target: str) -> Tables:
@@ -145,7 +157,8 @@ def _close(found, wanted) -> bool:
 def assert_same_rows(frame, expected) -> None:
     """Equal as bags of rows, allowing for the order in which floats were summed."""
     found, wanted = (
-        sorted(map(tuple, rows), key=lambda row: (repr(_exact_part(row)), repr(row))) for rows in (rows_of(frame), expected)
+        sorted(map(tuple, rows), key=lambda row: (repr(_exact_part(row)), repr(row)))
+        for rows in (rows_of(frame), expected)
     )
     differences = [pair for pair in zip_longest(found, wanted) if not _close(*pair)]
     assert not differences, f"Found {len(found)} rows and wanted {len(wanted)}; the first to differ: {differences[0]}"

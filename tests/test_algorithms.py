@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -32,7 +31,9 @@ def test_weighted_pagerank(spark, odd):
     weights = {pair: row["weight"] for pair, row in odd.citations.items() if (row["weight"] or 0) > 0}
     leaving = grouped((source, weight) for (source, _), weight in weights.items())
     shares = {pair: weight / sum(leaving[pair[0]]) for pair, weight in weights.items()}
-    assert_same_rows(centrality.pagerank_weighted(spark, odd.folder), brute_force.damped_scores(odd.cited, shares).items())
+    assert_same_rows(
+        centrality.pagerank_weighted(spark, odd.folder), brute_force.damped_scores(odd.cited, shares).items()
+    )
 
 
 def test_article_rank(spark, odd):
@@ -72,7 +73,9 @@ def test_distances_form_a_tree(spark, odd):
 
 
 def test_strongly_connected_components(spark, odd):
-    assert_same_rows(structure.strongly_connected_components(spark, odd.folder), brute_force.strong_components(odd.cited))
+    assert_same_rows(
+        structure.strongly_connected_components(spark, odd.folder), brute_force.strong_components(odd.cited)
+    )
 
 
 def test_connected_components(spark, odd):
@@ -89,8 +92,13 @@ def test_label_propagation(spark, odd):
 
 def test_louvain_comes_close_to_the_sequential_method(spark, odd):
     rows = structure.louvain_communities(spark, odd.folder).collect()
-    found, members = {row.paper_id: row.community for row in rows}, grouped((row.community, row.paper_id) for row in rows)
-    assert all((row.community, row.community_size) == (min(members[row.community]), len(members[row.community])) for row in rows)
+    found, members = {row.paper_id: row.community for row in rows}, grouped(
+        (row.community, row.paper_id) for row in rows
+    )
+    assert all(
+        (row.community, row.community_size) == (min(members[row.community]), len(members[row.community]))
+        for row in rows
+    )
     assert all(set(group) <= brute_force.distances(odd.linked, name).keys() for name, group in members.items())
     assert rows[0].modularity == pytest.approx(brute_force.modularity(odd.linked, found))
     assert rows[0].modularity >= 0.95 * brute_force.modularity(odd.linked, brute_force.sequential_louvain(odd.linked))
@@ -125,7 +133,13 @@ def test_feature_table(spark, odd):
     friends, ranks = odd.friends, brute_force.pagerank(odd.friends)
     ages = {v: math.nan if row["age"] is None else row["age"] for v, row in odd.by_id("persons").items()}
     expected = [
-        (v, len(others), sum(b in friends[a] for a, b in combinations(others, 2)), ranks[v], sum(ages[o] > ages[v] for o in others))
+        (
+            v,
+            len(others),
+            sum(b in friends[a] for a, b in combinations(others, 2)),
+            ranks[v],
+            sum(ages[o] > ages[v] for o in others),
+        )
         for v, others in friends.items()
     ]
     assert_same_rows(algorithms.vertex_feature_table(spark, odd.folder), expected)
@@ -134,7 +148,11 @@ def test_feature_table(spark, odd):
 def test_the_catalogue_checks_names_and_parameters():
     catalog = AlgorithmCatalog()
     assert "pagerank" in catalog.names("centrality")
-    assert catalog["pagerank"].parameters.items() >= {"e_type": MANDATORY, "damping": 0.85, "maximum_iteration": 25}.items()
+    assert catalog["pagerank"].parameters.items() >= {
+        "e_type": MANDATORY,
+        "damping": 0.85,
+        "maximum_iteration": 25,
+    }.items()
     for name, parameters, message in [
         ("page_rank", {}, "Unknown algorithm"),
         ("pagerank", {}, "Missing mandatory"),
@@ -169,15 +187,17 @@ def test_splitting_a_hub_changes_no_result(spark, awkward):
 
 def test_betweenness_of_a_component_too_large_for_a_task(spark, awkward, monkeypatch):
     monkeypatch.setattr(betweenness, "SOURCES_PER_WAVE", 64)
-    monkeypatch.setattr(betweenness, "EDGE_VISITS_PER_TASK", 100)
+    monkeypatch.setattr(betweenness, "WORK_PER_TASK", 100)
     scores = betweenness.betweenness(topology_of(spark, awkward), max_task_edges=100)
     assert_same_rows(scores, brute_force.betweenness(both_ways(awkward)).items())
 
 
-def test_closeness_follows_directions_over_several_waves(spark, monkeypatch):
+@pytest.mark.parametrize("max_task_edges", [0, 1000], ids=["joins", "tasks"])
+def test_closeness_follows_directions_over_several_waves(spark, monkeypatch, max_task_edges):
+    monkeypatch.setattr(distances, "WORK_PER_TASK", 50_000)
     monkeypatch.setattr(distances, "ROWS_PER_WAVE", 1)
     tree = adjacency(range(300), [(n // 20, n) for n in range(300)], directed=True)
-    assert_same_rows(distances.closeness(topology_of(spark, tree)), brute_force.closeness(tree))
+    assert_same_rows(distances.closeness(topology_of(spark, tree), max_task_edges), brute_force.closeness(tree))
 
 
 def test_a_long_chain_needs_few_steps(spark):

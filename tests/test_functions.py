@@ -17,7 +17,9 @@ THING = VertexType("Thing", tuple(Attribute(*column) for column in THING_COLUMNS
 
 
 def evaluate(spark, expression, values, data_type="string"):
-    return [row[0] for row in rows_of(literal_rows(spark, [(v,) for v in values], f"v {data_type}").selectExpr(expression))]
+    return [
+        row[0] for row in rows_of(literal_rows(spark, [(v,) for v in values], f"v {data_type}").selectExpr(expression))
+    ]
 
 
 @pytest.mark.parametrize(

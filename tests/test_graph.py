@@ -60,7 +60,8 @@ def totals(counts) -> dict:
 
 
 def test_select_sort_and_limit(graph):
-    assert rows_of(reads.select_vertices(graph, "Shop", "amount", "amount>1,amount<5", "-amount", 2)) == [(1, 3, 4), (2, 2, 3)]
+    selected = reads.select_vertices(graph, "Shop", "amount", "amount>1,amount<5", "-amount", 2)
+    assert rows_of(selected) == [(1, 3, 4), (2, 2, 3)]
     assert reads.select_vertices(graph, "Shop", limit=0).isEmpty()
     for faulty in ({"v_type": "Mall"}, {"v_type": "Shop", "select": "size"}, {"v_type": "Shop", "sort": "-v_id"}):
         with pytest.raises(ValueError):
@@ -76,13 +77,22 @@ def test_lookup_by_short_and_long_id_lists(graph):
 
 def test_edges_are_seen_from_either_end(graph):
     seen = reads.select_edges(graph, EdgeLookup("Depot", [0])).select("e_type", "to_type", "to_id")
-    assert_same_rows(seen, [("Road", "Shop", "0"), ("Supplies", "Shop", "2"), ("Supplies", "Shop", "0"), ("Near", "Town", "Ulm")])
+    assert_same_rows(
+        seen, [("Road", "Shop", "0"), ("Supplies", "Shop", "2"), ("Supplies", "Shop", "0"), ("Near", "Town", "Ulm")]
+    )
     assert_same_rows(reads.select_edges(graph, EdgeLookup("Shop", [0], "Rival")).select("to_id"), [(0,), (1,)])
 
 
 def test_one_edge_as_json(graph):
     edges = reads.select_edges(graph, EdgeLookup("Shop", [0], "Road", "Depot", 0))
-    expected = {"e_type": "Road", "from_type": "Shop", "from_id": "0", "to_type": "Depot", "to_id": "0", "attributes": {"amount": 1}}
+    expected = {
+        "e_type": "Road",
+        "from_type": "Shop",
+        "from_id": "0",
+        "to_type": "Depot",
+        "to_id": "0",
+        "attributes": {"amount": 1},
+    }
     assert json.loads(edges.select(reads.as_json(edges)).first()[0]) == expected
 
 
@@ -94,14 +104,18 @@ def test_a_lookup_cannot_skip_a_step(narrowing):
 
 def test_counts_cover_empty_types_and_single_sources(graph):
     assert totals(statistics.type_counts(graph)) == {name: len(ROWS.get(name, ())) for name in SCHEMA.type_names}
-    at_shop = statistics.type_counts(graph, ["Road", "Orders", "Rival", "Near"], {"Road": "amount=2"}, Vertex("Shop", 0))
+    at_shop = statistics.type_counts(
+        graph, ["Road", "Orders", "Rival", "Near"], {"Road": "amount=2"}, Vertex("Shop", 0)
+    )
     assert totals(at_shop) == {"Road": 2, "Orders": 1, "Rival": 2, "Near": 2}
     with pytest.raises(ValueError, match="Unknown type"):
         statistics.type_counts(graph, ["Mall"])
 
 
 def test_statistics_skip_types_without_numbers(graph):
-    assert rows_of(statistics.attribute_statistics(graph, ["Shop", "Depot"])) == [("Shop", "amount", 5, 1.0, 5.0, 3.0, None)]
+    assert rows_of(statistics.attribute_statistics(graph, ["Shop", "Depot"])) == [
+        ("Shop", "amount", 5, 1.0, 5.0, 3.0, None)
+    ]
 
 
 def test_deleting_a_vertex_spares_namesakes_of_other_types(spark, graph):
@@ -115,7 +129,9 @@ def test_deleting_a_vertex_spares_namesakes_of_other_types(spark, graph):
 
 def test_permanently_deleted_vertices_never_return(spark, graph, folder):
     store = GraphStore(spark, folder)
-    store.commit(*deletes.delete_vertices(graph.subgraph(["Shop", "Rival"]), {"Shop": ids(spark, 1, 9)}, permanent=True))
+    store.commit(
+        *deletes.delete_vertices(graph.subgraph(["Shop", "Rival"]), {"Shop": ids(spark, 1, 9)}, permanent=True)
+    )
     edges = literal_rows(spark, [(1, 3), (9, 3), (8, 3)], "from_id bigint, to_id bigint")
     later = upsert_frame(upsert_frame(store.load(), "Shop", ids(spark, 1, 7)).graph, "Rival", edges).graph
     assert sorted(row.v_id for row in later.table("Shop").collect()) == [0, 2, 3, 4, 7, 8]

@@ -29,7 +29,9 @@ def test_vertex_split_has_the_wanted_shares_whatever_the_input_order(spark, medi
 
 def test_edge_split_leaves_the_rest_unassigned(spark, odd):
     rows = rows_of(batching.edge_split(spark, odd.folder))
-    assert sorted(row[:2] for row in rows if row[0] != row[1]) == sorted((a, b) for a in odd.friends for b in odd.friends[a] if a < b)
+    assert sorted(row[:2] for row in rows if row[0] != row[1]) == sorted(
+        (a, b) for a in odd.friends for b in odd.friends[a] if a < b
+    )
     shares = {flags: count / len(rows) for flags, count in Counter(row[2:] for row in rows).items()}
     assert shares == pytest.approx({(True, False): 0.6, (False, True): 0.3, (False, False): 0.1}, abs=0.03)
 
@@ -69,7 +71,9 @@ def check_draws(draws: list[tuple], seeds, neighbors: dict, budget) -> int:
         assert drawn.keys() <= frontier
         for vertex in frontier:
             assert set(drawn[vertex]) <= neighbors[vertex]
-            assert Counter(map(budget, drawn[vertex])) == {most: min(most, n) for most, n in Counter(map(budget, neighbors[vertex])).items()}
+            assert Counter(map(budget, drawn[vertex])) == {
+                most: min(most, n) for most, n in Counter(map(budget, neighbors[vertex])).items()
+            }
         frontier = {other for others in drawn.values() for other in others}
     return sum(hop == 1 for hop, _, _ in draws)
 
@@ -80,12 +84,15 @@ def ten(_vertex) -> int:
 
 def test_neighbor_batches(spark, odd, folder):
     rows = sorted(sampling.neighbor_batches(spark, odd.folder, folder).collect())
-    assert [tuple(row.seed_ids) for row in rows] == list(batched((p["paper_id"] for p in odd.rows("papers") if p["train_mask"]), 16))
+    assert [tuple(row.seed_ids) for row in rows] == list(
+        batched((p["paper_id"] for p in odd.rows("papers") if p["train_mask"]), 16)
+    )
     for row in rows:
         assert row.first_hop_draws == check_draws(row.draws, row.seed_ids, odd.linked, ten)
         assert row.vertex_ids == sorted({*row.seed_ids, *(draw.neighbor_id for draw in row.draws)})
     hub = max(odd.linked, key=lambda vertex: len(odd.linked[vertex]))
-    assert len({draw.neighbor_id for row in rows for draw in row.draws if draw.paper_id == hub}) > 0.7 * len(odd.linked[hub])
+    drawn_by_hub = {draw.neighbor_id for row in rows for draw in row.draws if draw.paper_id == hub}
+    assert len(drawn_by_hub) > 0.7 * len(odd.linked[hub])
 
     third = rows[3]
     vertices = read_batch(spark, f"{folder}/Paper", 3).select("v_id", "is_seed")
@@ -95,11 +102,15 @@ def test_neighbor_batches(spark, odd, folder):
 
 
 def test_edge_neighbor_batches(spark, odd, folder):
-    edges = sorted((pair for pair, row in odd.citations.items() if row["is_val"]), key=lambda e: (max(e), e[0] < e[1], min(e)))
+    edges = sorted(
+        (pair for pair, row in odd.citations.items() if row["is_val"]), key=lambda e: (max(e), e[0] < e[1], min(e))
+    )
     rows = sorted(sampling.edge_neighbor_batches(spark, odd.folder, folder).collect())
     assert [tuple(row.seed_edges) for row in rows] == list(batched(edges, 64))
     for row in rows:
-        assert row.first_hop_draws == check_draws(row.draws, (end for edge in row.seed_edges for end in edge), odd.linked, ten)
+        assert row.first_hop_draws == check_draws(
+            row.draws, (end for edge in row.seed_edges for end in edge), odd.linked, ten
+        )
     assert_same_rows(spark.read.parquet(f"{folder}/Cite").where("is_seed").select("from_id", "to_id"), edges)
 
 
@@ -108,10 +119,14 @@ def test_typed_neighbor_batches(spark, odd):
     pairs += [(("Person", person), ("Movie", movie)) for person, movie in odd.likes]
     neighbors = adjacency([("Person", v) for v in odd.friends] + [("Movie", v) for v in odd.by_id("movies")], pairs)
     rows = sorted(sampling.typed_neighbor_batches(spark, odd.folder).collect())
-    assert [tuple(row.seed_ids) for row in rows] == list(batched((p["person_id"] for p in odd.rows("persons") if p["verified"]), 16))
+    assert [tuple(row.seed_ids) for row in rows] == list(
+        batched((p["person_id"] for p in odd.rows("persons") if p["verified"]), 16)
+    )
     for row in rows:
         draws, seeds = [(d[0], d[1:3], d[3:]) for d in row.draws], [("Person", v) for v in row.seed_ids]
-        assert row.first_hop_draws == check_draws(draws, seeds, neighbors, lambda vertex: sampling.SOCIAL_BUDGETS[vertex[0]])
+        assert row.first_hop_draws == check_draws(
+            draws, seeds, neighbors, lambda vertex: sampling.SOCIAL_BUDGETS[vertex[0]]
+        )
     with pytest.raises(ValueError):
         Sampler(source_graph(spark, odd.folder, "Likes"), ["Likes"], {"Alien": 1})
 
@@ -125,14 +140,21 @@ def test_fetched_neighborhoods(spark, odd, folder):
 
 
 def test_negative_pairs_come_from_their_batch(spark, odd, folder):
-    x = {v: p["x"] if len(p["x"] or ()) == 32 and None not in p["x"] else [0] * 32 for v, p in odd.by_id("papers").items()}
+    x = {
+        v: p["x"] if len(p["x"] or ()) == 32 and None not in p["x"] else [0] * 32
+        for v, p in odd.by_id("papers").items()
+    }
     rows = sorted(batching.link_training_pairs(spark, odd.folder, folder).collect())
     assert [row[:2] for row in rows] == sorted(pair for pair, row in odd.citations.items() if row["is_train"])
-    assert all(r.pos_score == np.dot(x[r.from_id], x[r.to_id]) and r.neg_score == np.dot(x[r.neg_from], x[r.neg_to]) for r in rows)
+    assert all(
+        r.pos_score == np.dot(x[r.from_id], x[r.to_id]) and r.neg_score == np.dot(x[r.neg_from], x[r.neg_to])
+        for r in rows
+    )
     for number, batch in enumerate(batched(rows, 1024)):
         ends, drawn = {end for r in batch for end in r[:2]}, {end for r in batch for end in (r.neg_from, r.neg_to)}
         assert {r.batch_id for r in batch} == {number} and drawn <= ends and len(drawn) >= len(ends) / 2
-    assert dict(spark.read.parquet(f"{folder}/examples").groupBy("label").count().collect()) == {0: len(rows), 1: len(rows)}
+    labels = spark.read.parquet(f"{folder}/examples").groupBy("label").count()
+    assert dict(labels.collect()) == {0: len(rows), 1: len(rows)}
 
 
 def test_token_batches_also_from_a_saved_vocabulary(spark, odd, folder):
@@ -149,7 +171,9 @@ def test_token_batches_also_from_a_saved_vocabulary(spark, odd, folder):
         edges = Counter({10: len(odd.cited[paper]), 11: incoming[paper]})
         used = context[: edges.total()]
         assert context == (sorted(used) + [0] * 10)[:10] and Counter(used) <= edges
-    assert_same_rows(features.anchor_token_batches(spark, odd.folder, vocabulary_path=f"{folder}/vocabulary"), rows_of(result))
+    assert_same_rows(
+        features.anchor_token_batches(spark, odd.folder, vocabulary_path=f"{folder}/vocabulary"), rows_of(result)
+    )
 
 
 def test_the_anchor_cache_is_reused_until_cleared(spark, medium, folder):
@@ -162,34 +186,56 @@ def test_the_anchor_cache_is_reused_until_cleared(spark, medium, folder):
 def test_spans_at_the_very_edges_of_ticks(spark):
     start, hour, instant = datetime(2024, 3, 10), timedelta(hours=1), timedelta(microseconds=1)
     ticks = Ticks(start, start + 5 * hour, hour)
-    times = [(start + hour, start + 3 * hour), (start + hour + instant, start + 3 * hour + instant), (start - 9 * hour, None), (None, None)]
+    times = [
+        (start + hour, start + 3 * hour),
+        (start + hour + instant, start + 3 * hour + instant),
+        (start - 9 * hour, None),
+        (None, None),
+    ]
     rows = literal_rows(spark, times, "since timestamp_ntz, until timestamp_ntz")
     assert [row[2:] for row in rows_of(ticks.spans(rows, "since", "until"))] == [(1, 2), (2, 3), (0, 4), (5, 4)]
     assert [row[3] for row in rows_of(ticks.spans(rows, "since", "until", end_inclusive=True))] == [3, 3, 4, 4]
 
 
 def predictions(spark, *batches):
-    rows = [(len(batch) * 10 + n, 0, number, scores, float(y)) for number, batch in enumerate(batches) for n, (scores, y) in enumerate(batch)]
-    return literal_rows(spark, rows, "prediction_id bigint, run_id bigint, batch_no bigint, scores array<double>, y double")
+    rows = [
+        (len(batch) * 10 + n, 0, number, scores, float(y))
+        for number, batch in enumerate(batches)
+        for n, (scores, y) in enumerate(batch)
+    ]
+    return literal_rows(
+        spark, rows, "prediction_id bigint, run_id bigint, batch_no bigint, scores array<double>, y double"
+    )
 
 
 def test_metrics_worked_out_by_hand(spark):
     no, yes = [1.0, 0.0], [0.0, 1.0]
-    row = metrics.classification_metrics(predictions(spark, [(yes, 1), (yes, 0)], [(yes, 1), (no, 1), (yes, 0), (no, -1)])).first()
+    row = metrics.classification_metrics(
+        predictions(spark, [(yes, 1), (yes, 0)], [(yes, 1), (no, 1), (yes, 0), (no, -1)])
+    ).first()
     assert (row.examples, row.accuracy, row.binary_precision, row.binary_recall) == pytest.approx((5, 0.4, 0.5, 2 / 3))
-    row = metrics.regression_metrics(predictions(spark, [([1.0], 1), ([0.5], 0)], [([1.0], 1), ([0.0], 0.5), ([0.5], 0)])).first()
+    row = metrics.regression_metrics(
+        predictions(spark, [([1.0], 1), ([0.5], 0)], [([1.0], 1), ([0.0], 0.5), ([0.5], 0)])
+    ).first()
     assert (row.mse, row.mae, row.loss) == pytest.approx((0.15, 0.3, (0.125 + 0.5 / 3) / 2))
-    row = metrics.link_metrics(predictions(spark, [([0.2], 1), ([0.5], 0)], [([0.7], 1), ([0.1], 1), ([0.5], 0)]), k=1).first()
+    row = metrics.link_metrics(
+        predictions(spark, [([0.2], 1), ([0.5], 0)], [([0.7], 1), ([0.1], 1), ([0.5], 0)]), k=1
+    ).first()
     assert (row.hits_at_k, row.recall_at_k) == pytest.approx((0.5, 1 / 3))
 
 
 def test_latency_percentiles(spark, odd):
-    groups = grouped(((c["endpoint"], c["called_at"].replace(second=0, microsecond=0)), c["latency_ms"]) for c in odd.rows("query_calls"))
+    groups = grouped(
+        ((c["endpoint"], c["called_at"].replace(second=0, microsecond=0)), c["latency_ms"])
+        for c in odd.rows("query_calls")
+    )
     rows = monitoring.latency_statistics(spark, odd.folder).collect()
     assert {row[:2]: row.calls for row in rows} == {key: len(values) for key, values in groups.items()}
     for row in rows:
         timed = sorted(value for value in groups[row[:2]] if value is not None and np.isfinite(value))
-        assert row[3:7] == pytest.approx((len(timed), timed[0], timed[-1], np.mean(timed)) if timed else (0, None, None, None))
+        assert row[3:7] == pytest.approx(
+            (len(timed), timed[0], timed[-1], np.mean(timed)) if timed else (0, None, None, None)
+        )
         for percent, value in zip(range(10, 101, 10), row.percentiles or (), strict=bool(timed)):
             assert value in timed[((percent - 1) * len(timed) - 1) // 100 : ((percent + 1) * len(timed) + 99) // 100]
     with pytest.raises(ValueError):

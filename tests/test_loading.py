@@ -26,7 +26,9 @@ def source(folder: Path, name: str, content: str, tag: str, **options) -> Source
 def test_a_dataset_of_plain_files_loads_in_order_and_only_once(spark, tmp_path, folder):
     # These people and the damaged lines are made up for the test.
     sources = [
-        source(tmp_path, "z.csv", "id,full_name,age,home_state\na,Ann,30,X\nb,Bo,1,Y\nb,Bob,,\nc,Cy,1000,Z\n", "person"),
+        source(
+            tmp_path, "z.csv", "id,full_name,age,home_state\na,Ann,30,X\nb,Bo,1,Y\nb,Bob,,\nc,Cy,1000,Z\n", "person"
+        ),
         source(tmp_path, "a.csv", "a::Ann, Jr.::31::X;d::Di::5", "person", separator="::", line_end=";"),
         source(tmp_path, "likes", "n|m|7.5|2024-02-29 00:00:00\nn|k|7|2023-02-29 00:00:00\n", "likes"),
     ]
@@ -54,7 +56,10 @@ def test_json_lines_overwrite_only_with_strings(spark):
 
 
 def test_nothing_loads_from_an_aborted_file(spark, tmp_path):
-    sources = [source(tmp_path, "fair", "a,,,\nb,,,\nc,,,\nbad\n", "person"), source(tmp_path, "poor", "d,,,\nbad\n", "person")]
+    sources = [
+        source(tmp_path, "fair", "a,,,\nb,,,\nc,,,\nbad\n", "person"),
+        source(tmp_path, "poor", "d,,,\nbad\n", "person"),
+    ]
     graph, reports = RATINGS_JOB.run(PropertyGraph(spark, SCHEMA), read_lines(spark, sources), ErrorLimits(percent=25))
     assert sorted(row.v_id for row in graph.table("Person").collect()) == ["a", "b", "c"]
     assert_same_rows(reports["files"].select("bad_percent", "aborted"), [(25.0, False), (50.0, True)])
@@ -84,16 +89,30 @@ def awkward(spark) -> PropertyGraph:
         "m": "map<bigint,timestamp_ntz>",
         "r": "struct<a:boolean,b:string>",
     }
-    vertex = VertexType("Odd", tuple(Attribute(*column) for column in columns.items()), id_type="struct<k:bigint,j:string>")
+    vertex = VertexType(
+        "Odd", tuple(Attribute(*column) for column in columns.items()), id_type="struct<k:bigint,j:string>"
+    )
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     texts = ["", " ", "%NULL", "%2C%", 'a,"b"|\\', "one\r\ntwo\n", "﻿😀§", "\0"]
     rows = [
-        ({"k": n, "j": s}, s, 1 / 3, moment, s.encode(), [s, None, ""], [0.1, math.inf], [(-n, moment)], {"a": None, "b": s})
+        (
+            {"k": n, "j": s},
+            s,
+            1 / 3,
+            moment,
+            s.encode(),
+            [s, None, ""],
+            [0.1, math.inf],
+            [(-n, moment)],
+            {"a": None, "b": s},
+        )
         for n, s in enumerate(texts)
     ]
     rows += [({"k": 90, "j": ""}, *[None] * 8), ({"k": 91, "j": ""}, "x", math.nan, None, b"", [], [math.nan], [], {})]
     schema = GraphSchema((vertex,))
-    return PropertyGraph(spark, schema, {"Odd": literal_rows(spark, rows, ", ".join(map(" ".join, schema.column_types("Odd").items())))})
+    return PropertyGraph(
+        spark, schema, {"Odd": literal_rows(spark, rows, ", ".join(map(" ".join, schema.column_types("Odd").items())))}
+    )
 
 
 @pytest.mark.parametrize(("separator", "line_end"), [(",", "\n"), ("|§", "\r\n"), (" ", ";")])

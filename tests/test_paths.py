@@ -46,7 +46,10 @@ def test_all_shortest_paths(spark, calls, max_length):
 
 def test_all_paths_never_repeat_a_vertex(spark, calls):
     lengths = grouped(
-        ((call, *edge), len(path) - 1) for call, paths in paths_by_call(6).items() for path in paths for edge in pairwise(path)
+        ((call, *edge), len(path) - 1)
+        for call, paths in paths_by_call(6).items()
+        for path in paths
+        for edge in pairwise(path)
     )
     found = all_paths(topology_of(spark, ROADS), calls, 6)
     assert_same_rows(found.edges, [(*key, min(values)) for key, values in lengths.items()])
@@ -54,7 +57,10 @@ def test_all_paths_never_repeat_a_vertex(spark, calls):
 
 
 def test_one_shortest_path_per_call(spark, odd):
-    found = grouped((row.call_id, (row.step, row.paper_id, row.path_length)) for row in traversal.shortest_path(spark, odd.folder).collect())
+    found = grouped(
+        (row.call_id, (row.step, row.paper_id, row.path_length))
+        for row in traversal.shortest_path(spark, odd.folder).collect()
+    )
     answered = 0
     for call in (c for c in odd.rows("query_calls") if c["endpoint"] == "shortestpath" and c["source_id"] in odd.cited):
         length = brute_force.distances(odd.cited, call["source_id"]).get(call["target_id"], 99)

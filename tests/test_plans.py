@@ -45,7 +45,9 @@ def test_ordinals_run_on_across_partitions(spark):
 
 def test_running_totals_carry_over_blocks(spark):
     steps = [-(2**40), -1, 0, 5, 70_000, 70_001, 2**50]
-    rows = literal_rows(spark, [(g, step, n) for g in (1, 2) for n, step in enumerate(steps)], "g int, step bigint, n bigint")
+    rows = literal_rows(
+        spark, [(g, step, n) for g in (1, 2) for n, step in enumerate(steps)], "g int, step bigint, n bigint"
+    )
     totals = with_running_totals(rows, ["g"], "step", {"total": "n"}).select("step", "total")
     assert_same_rows(totals, 2 * list(zip(steps, accumulate(range(7)), strict=True)))
 
@@ -66,7 +68,9 @@ def test_a_hot_key_fans_out_over_all_tasks(spark):
 
 @pytest.mark.parametrize("lazy", [False, True])
 def test_group_totals_join_back_with_skew_splitting(spark, capsys, lazy):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id < 57000, 0, id) AS k", "xxhash64(id) AS noise", "1 AS n")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id < 57000, 0, id) AS k", "xxhash64(id) AS noise", "1 AS n"
+    )
     small = {"adaptive_skewJoin_skewedPartitionThresholdInBytes": "10k", "adaptive_advisoryPartitionSizeInBytes": "10k"}
     with settings(spark, autoBroadcastJoinThreshold="-1", **small):
         joined = with_group_total(rows, "k", "n", "count") if lazy else attach(rows, rows.groupBy("k").count(), ["k"])
@@ -103,4 +107,6 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    assert shared_root(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    ) == "hdfs:///work"

@@ -16,7 +16,7 @@ from knotwork.jobs import reads, streams, upserts
 from knotwork.operators.requests import apply_upserts
 from knotwork.plans.frames import literal_rows
 from knotwork.sources.requests import REQUEST_COLUMNS
-from tests.support import Tables, assert_same_rows, grouped, rows_of
+from tests.support import Tables, assert_same_rows, grouped
 
 OPERATORS = {
     None: lambda _, new: new,
@@ -34,7 +34,15 @@ RULES = {
     "home_state": ({str}, (None,)),
     "weight": ({int, float}, (None, "+", "max")),
 }
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    dict: "object",
+    list: "array",
+    type(None): "null",
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,18 +50,36 @@ def contested(odd, tmp_path_factory) -> Tables:
     """The odd tables with made-up requests that fight over a few ids, at request ids that lie far apart."""
     folder, draw = tmp_path_factory.mktemp("contested"), random.Random(3)
     shutil.copytree(odd.folder, folder, dirs_exist_ok=True)
-    persons, movies = list(odd.by_id("persons"))[:25] + [f"new{n}" for n in range(25)], [*list(odd.by_id("movies"))[:2], "new0"]
-    values = {"points": [3, -8, 40, 0, 2.5, "7", None], "verified": [True, False, 1], "home_state": ["", "é", 3], "weight": [1, 2.5, "9"]}
+    persons, movies = list(odd.by_id("persons"))[:25] + [f"new{n}" for n in range(25)], [
+        *list(odd.by_id("movies"))[:2],
+        "new0",
+    ]
+    values = {
+        "points": [3, -8, 40, 0, 2.5, "7", None],
+        "verified": [True, False, 1],
+        "home_state": ["", "é", 3],
+        "weight": [1, 2.5, "9"],
+    }
 
     def entry(*names):
         writes = {name: {"value": draw.choice(values[name]), "op": draw.choice([*OPERATORS, "MAX"])} for name in names}
-        return {name: {k: v for k, v in write.items() if v is not None} for name, write in writes.items() if draw.random() < 0.8}
+        return {
+            name: {k: v for k, v in write.items() if v is not None}
+            for name, write in writes.items()
+            if draw.random() < 0.8
+        }
 
     def request(request_id):
         verb, person = "delete" if draw.random() < 0.03 else "upsert", draw.choice(persons)
         payload = {
             "vertices": {draw.choice(["Person"] * 9 + ["Alien"]): {person: entry("points", "verified", "home_state")}},
-            "edges": {"Person": {draw.choice(persons): {draw.choice(["Likes"] * 9 + ["Hates"]): {"Movie": {draw.choice(movies): entry("weight")}}}}},
+            "edges": {
+                "Person": {
+                    draw.choice(persons): {
+                        draw.choice(["Likes"] * 9 + ["Hates"]): {"Movie": {draw.choice(movies): entry("weight")}}
+                    }
+                }
+            },
         }
         return {
             "request_id": request_id,
@@ -67,7 +93,9 @@ def contested(odd, tmp_path_factory) -> Tables:
 
     table = pq.read_table(folder / "write_requests.parquet")
     added = [request(number) for number in {10_000 + draw.getrandbits(draw.choice([12, 18, 40])) for _ in range(1200)}]
-    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)]), folder / "write_requests.parquet")
+    pq.write_table(
+        pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)]), folder / "write_requests.parquet"
+    )
     return Tables(str(folder))
 
 
@@ -113,7 +141,17 @@ def test_flat_rows(spark, contested, folder):
             for name, write in entry.items():
                 value, kind = write.get("value"), KINDS[type(write.get("value"))]
                 text = {"string": value, "boolean": json.dumps(value)}.get(kind)
-                expected.append((request["request_id"], *key, name, write.get("op"), kind, text, float(value) if kind == "number" else None))
+                expected.append(
+                    (
+                        request["request_id"],
+                        *key,
+                        name,
+                        write.get("op"),
+                        kind,
+                        text,
+                        float(value) if kind == "number" else None,
+                    )
+                )
     assert_same_rows(upserts.upsert_documents_flatten(spark, contested.folder, folder), expected)
     unparsable = [r for r in contested.rows("write_requests") if r["verb"] == "upsert" and parsed(r["payload"]) is None]
     assert spark.read.parquet(f"{folder}/unparsable").count() == len(unparsable)
@@ -130,7 +168,9 @@ def test_vertex_operators_apply_in_order_and_only_once(spark, contested, folder)
     assert_same_rows(upserts.upsert_vertex_operators(spark, contested.folder, folder), expected)
     reasons = {row.reason for row in GraphStore(spark, folder).report("skipped_attributes").collect()}
     assert reasons == {"bad value", "unknown operator", "operator not allowed", "not writable"}
-    assert_same_rows(upserts.upsert_vertex_operators(spark, contested.folder, folder), [(*row[:-1], 0) for row in expected])
+    assert_same_rows(
+        upserts.upsert_vertex_operators(spark, contested.folder, folder), [(*row[:-1], 0) for row in expected]
+    )
 
 
 def test_guarded_edges(spark, contested):
@@ -182,7 +222,8 @@ def test_atomic_requests(spark, contested):
     def is_valid(key, entry):
         attributes = declared.get((key[0], key[2], key[3]))
         return attributes and all(
-            type(write.get("value")) in attributes.get(name, ()) and write.get("op") in OPERATORS for name, write in entry.items()
+            type(write.get("value")) in attributes.get(name, ()) and write.get("op") in OPERATORS
+            for name, write in entry.items()
         )
 
     expected = []
@@ -190,7 +231,15 @@ def test_atomic_requests(spark, contested):
         total, invalid = len(entries(request)), sum(not is_valid(*entry) for entry in entries(request))
         outcome = "applied" if not invalid else "rolled_back" if request["is_atomic"] else "partial"
         applied = 0 if outcome == "rolled_back" else total - invalid
-        expected.append((request["request_id"], total, invalid, applied, "unparsable" if parsed(request["payload"]) is None else outcome))
+        expected.append(
+            (
+                request["request_id"],
+                total,
+                invalid,
+                applied,
+                "unparsable" if parsed(request["payload"]) is None else outcome,
+            )
+        )
     assert_same_rows(upserts.upsert_atomic_requests(spark, contested.folder), expected)
 
 
@@ -207,31 +256,54 @@ def test_requests_may_stream_in_any_order(spark, contested, tmp_path):
             persons.pop(v_id, None)
             barred |= {v_id} if request["is_permanent"] else set()
     shutil.copy(f"{contested.folder}/persons.parquet", tmp_path)
-    spark.read.parquet(f"{contested.folder}/write_requests.parquet").repartition(3).write.parquet(f"{tmp_path}/write_requests.parquet")
-    assert_same_rows(streams.stream_upserts_and_deletes(spark, str(tmp_path)), [(v_id, *state) for v_id, state in persons.items()])
+    spark.read.parquet(f"{contested.folder}/write_requests.parquet").repartition(3).write.parquet(
+        f"{tmp_path}/write_requests.parquet"
+    )
+    assert_same_rows(
+        streams.stream_upserts_and_deletes(spark, str(tmp_path)), [(v_id, *state) for v_id, state in persons.items()]
+    )
 
 
 def test_a_rolled_back_request_leaves_no_trace_and_nested_values_load(spark):
-    attributes = (Attribute("tags", "array<string>", is_set=True), Attribute("seen", "timestamp_ntz"), Attribute("stock", "map<bigint,string>"))
-    calls = EdgeType("Calls", (Attribute("line", "bigint"), Attribute("secs", "bigint")), ends=(("Site", "Site"),), discriminators=("line",))
+    attributes = (
+        Attribute("tags", "array<string>", is_set=True),
+        Attribute("seen", "timestamp_ntz"),
+        Attribute("stock", "map<bigint,string>"),
+    )
+    calls = EdgeType(
+        "Calls",
+        (Attribute("line", "bigint"), Attribute("secs", "bigint")),
+        ends=(("Site", "Site"),),
+        discriminators=("line",),
+    )
     graph = PropertyGraph(spark, GraphSchema((VertexType("Site", attributes, id_type="bigint"),), (calls,)))
 
     def site(v_id, op=None, **values):
         return {"vertices": {"Site": {v_id: {name: {"value": value, "op": op} for name, value in values.items()}}}}
 
     def call(line, secs):
-        return {"edges": {"Site": {"0": {"Calls": {"Site": {"0": {"line": {"value": line}, "secs": {"value": secs, "op": "+"}}}}}}}}
+        return {
+            "edges": {
+                "Site": {"0": {"Calls": {"Site": {"0": {"line": {"value": line}, "secs": {"value": secs, "op": "+"}}}}}}
+            }
+        }
 
     payloads = [
-        site("0", tags=["a", "b", "a"], seen="2024-05-02 00:00:00", stock={"keylist": [1], "valuelist": ["x"]}) | call(1, 100),
+        site("0", tags=["a", "b", "a"], seen="2024-05-02 00:00:00", stock={"keylist": [1], "valuelist": ["x"]})
+        | call(1, 100),
         site("0", "max", seen="2024-05-01 00:00:00") | call(1, 11),
         site("1", stock={"2": "y"}) | call(2, 5),
         site("5") | call(3, "long"),
         site("no number") | call(4, 1),
     ]
-    rows = [(n, datetime(2024, 5, 1), "upsert", None, True, False, json.dumps(payload)) for n, payload in enumerate(payloads)]
+    rows = [
+        (n, datetime(2024, 5, 1), "upsert", None, True, False, json.dumps(payload))
+        for n, payload in enumerate(payloads)
+    ]
     changed = apply_upserts(graph, literal_rows(spark, rows, REQUEST_COLUMNS)).graph
-    assert_same_rows(changed.table("Site"), [(0, ["a", "b"], datetime(2024, 5, 2), [(1, "x")]), (1, None, None, [(2, "y")])])
+    assert_same_rows(
+        changed.table("Site"), [(0, ["a", "b"], datetime(2024, 5, 2), [(1, "x")]), (1, None, None, [(2, "y")])]
+    )
     assert_same_rows(changed.table("Calls"), [(0, 0, 1, 111), (0, 0, 2, 5)])
 
 
@@ -242,10 +314,14 @@ def test_query_output_merges_repeated_elements(spark, odd, folder):
         for label, item in ((label, item) for label, value in labelled if isinstance(value, list) for item in value):
             if isinstance(item, dict) and ("v_type" in item or "e_type" in item):
                 element_id = item.get("v_id") or "{from_type}({from_id})->{to_type}({to_id})".format(**item)
-                appearances.append(((call["call_id"], item.get("v_type") or item["e_type"], element_id), (label, item["attributes"])))
+                appearances.append(
+                    ((call["call_id"], item.get("v_type") or item["e_type"], element_id), (label, item["attributes"]))
+                )
     expected = []
     for key, seen in grouped(appearances).items():
         merged = {name: value for _, attributes in seen for name, value in attributes.items()}
-        expected.append((*key, len(seen), [label for label, _ in seen], sorted(merged), merged.get("age"), merged.get("weight")))
+        expected.append(
+            (*key, len(seen), [label for label, _ in seen], sorted(merged), merged.get("age"), merged.get("weight"))
+        )
     assert_same_rows(reads.parse_query_output(spark, odd.folder, folder), expected)
     assert not spark.read.parquet(f"{folder}/other_values").where("label = '@@total'").isEmpty()

@@ -33,7 +33,11 @@ def test_exact_search(spark, monkeypatch, measure, max_broadcast_bytes):
         "inner_product": queries @ items.T,
     }[measure]
     order = np.argsort(scores.round(9) * (1 if measure == "euclidean" else -1), axis=1, kind="stable")[:, :3].tolist()
-    expected = [(q, item, float(scores[q, item]), rank) for q, best in enumerate(order) for rank, item in enumerate(best, start=1)]
+    expected = [
+        (q, item, float(scores[q, item]), rank)
+        for q, best in enumerate(order)
+        for rank, item in enumerate(best, start=1)
+    ]
     search = ExactSearch(vector_rows(spark, queries), 4, measure, max_broadcast_bytes)
     assert_same_rows(search.among(vector_rows(spark, items), 3), expected)
 
@@ -52,7 +56,11 @@ def test_approximate_neighbors_of_unclustered_vectors_with_many_copies(spark, si
 
 
 def test_nearest_movies(spark, odd):
-    complete = {v: np.array(m["embedding"], dtype=float) for v, m in odd.by_id("movies").items() if len(m["embedding"] or ()) == 24}
+    complete = {
+        v: np.array(m["embedding"], dtype=float)
+        for v, m in odd.by_id("movies").items()
+        if len(m["embedding"] or ()) == 24
+    }
     usable = {v: x for v, x in complete.items() if np.isfinite(x).all() and x.any()}
     matrix = units(np.array(list(usable.values())))
     tenth = dict(zip(usable, np.sort(matrix @ matrix.T, axis=1)[:, -11], strict=True))
@@ -91,7 +99,9 @@ def test_a_second_update_changes_nothing(spark, odd, folder):
 
 def test_answers_quote_relevant_chunks(spark, medium):
     nodes, rows = medium.by_id("doc_nodes"), documents.answer_questions(spark, medium.folder).collect()
-    assert sorted(row.call_id for row in rows) == [c["call_id"] for c in medium.rows("query_calls") if c["endpoint"] == "search"]
+    assert sorted(row.call_id for row in rows) == [
+        c["call_id"] for c in medium.rows("query_calls") if c["endpoint"] == "search"
+    ]
     answered = [row for row in rows if row.answer]
     assert len(answered) > 0.7 * len(rows) and np.median([row.relevance for row in answered]) > 0.5
     for row in answered:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from knotwork.algorithms.recommendation import recommend_all
+from knotwork.algorithms import recommendation
 from knotwork.algorithms.similarity import knn_labels, most_similar
 from knotwork.plans.frames import literal_rows
 from tests.support import assert_same_rows, grouped, rows_of
@@ -44,29 +44,38 @@ def best(scores: dict, count: int) -> list:
 def test_most_similar_is_exact_with_hubs(spark, measure):
     vectors, expected = crowded_vectors(1), []
     for v_id, vector in vectors.items():
-        scores = {other: score for other in vectors.keys() - {v_id} if (score := measure(vector, vectors[other]) or 0) > 0}
+        scores = {
+            other: score for other in vectors.keys() - {v_id} if (score := measure(vector, vectors[other]) or 0) > 0
+        }
         expected += [(v_id, other, scores[other], rank) for rank, other in enumerate(best(scores, 2), start=1)]
     found = most_similar(entries_of(spark, vectors), measure.__name__, top_k=2, hub_holders=10)
     assert_same_rows(found.drop("overlap"), expected)
 
 
-def test_recommendations_are_exact_with_popular_items(spark):
-    ratings, expected = crowded_vectors(2), []
+def test_recommendations_are_exact_with_popular_items_and_a_prolific_user(spark, monkeypatch):
+    monkeypatch.setattr(recommendation, "PROLIFIC_RATINGS", 10)
+    ratings, expected = crowded_vectors(2) | {-1: {item: 1 + item * 7 % 11 / 4 for item in range(200)}}, []
     for user, own in ratings.items():
         likeness = {}
         for other in ratings.keys() - {user}:
             shared = own.keys() & ratings[other].keys()
-            likeness[other] = cosine({item: own[item] for item in shared}, {item: ratings[other][item] for item in shared})
+            likeness[other] = cosine(
+                {item: own[item] for item in shared}, {item: ratings[other][item] for item in shared}
+            )
         peers = best({other: value for other, value in likeness.items() if value is not None}, 5)
         offers = grouped(entry for peer in peers for entry in ratings[peer].items() if entry[0] not in own)
         means = {item: sum(weights) / len(weights) for item, weights in offers.items()}
-        expected += [(user, item, means[item], len(offers[item]), rank) for rank, item in enumerate(best(means, 3), start=1)]
-    assert_same_rows(recommend_all(entries_of(spark, ratings), peers=5, top_k=3), expected)
+        expected += [
+            (user, item, means[item], len(offers[item]), rank) for rank, item in enumerate(best(means, 3), start=1)
+        ]
+    assert_same_rows(recommendation.recommend_all(entries_of(spark, ratings), peers=5, top_k=3), expected)
 
 
 def test_one_source_gets_the_same_label_as_in_bulk(spark):
     vectors = crowded_vectors(3)
     entries = entries_of(spark, vectors)
-    labels = literal_rows(spark, [(v_id, [None, "a", "b", "c"][v_id % 4]) for v_id in vectors], "id bigint, label string")
+    labels = literal_rows(
+        spark, [(v_id, [None, "a", "b", "c"][v_id % 4]) for v_id in vectors], "id bigint, label string"
+    )
     in_bulk = max(rows_of(knn_labels(entries, labels)), key=lambda row: row[-1])
     assert rows_of(knn_labels(entries, labels, source=in_bulk[0])) == [in_bulk]

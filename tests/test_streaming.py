@@ -72,15 +72,22 @@ def test_messages_wait_for_their_companions(spark, tmp_path, folder):
 def test_published_messages_parse_back(spark):
     attributes = {"x": "array<double>", "at": "timestamp_ntz", "counts": "map<string,bigint>", "flag": "boolean"}
     columns = ", ".join(["batch_id bigint, position int, vid bigint", *map(" ".join, attributes.items())])
-    rows = [(0, 0, 99, [1.5, -2.0], datetime(1960, 1, 1), [("tv", 2), ("a b", -1)], True), (0, 1, 8, None, None, [], None)]
+    rows = [
+        (0, 0, 99, [1.5, -2.0], datetime(1960, 1, 1), [("tv", 2), ("a b", -1)], True),
+        (0, 1, 8, None, None, [], None),
+    ]
     sent = as_messages(literal_rows(spark, rows, columns), "vertex", ["vid", *attributes], delimiter="|$")
     received = sent.selectExpr("*", "1 AS message_id", "'t' AS topic")
     parsed = ParsedMessages(received, MessageLayout(attributes, {}, delimiter="|$")).vertices()
-    assert_same_rows(parsed.selectExpr("batch_no", "local_index", "vid", "x", "at", "map_from_entries(counts)", "flag"), rows)
+    assert_same_rows(
+        parsed.selectExpr("batch_no", "local_index", "vid", "x", "at", "map_from_entries(counts)", "flag"), rows
+    )
 
 
 def test_publishing_again_leaves_one_message_per_key(spark, medium, folder):
     messages.publish_batch_messages(spark, medium.folder, folder)
     rows = messages.publish_batch_messages(spark, medium.folder, folder, delimiter=";").collect()
     assert len(rows) == 3 and all(";" in row.payload for row in rows)
-    assert {path.name for path in Path(folder).glob("parts/*/partition_no=*")} == {f"partition_no={n}" for n in range(3)}
+    assert {path.name for path in Path(folder).glob("parts/*/partition_no=*")} == {
+        f"partition_no={n}" for n in range(3)
+    }

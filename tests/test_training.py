@@ -21,15 +21,21 @@ def test_gradients_match_finite_differences(loss, outputs):
         value, by_output = loss(results, labels, np.random.default_rng(1))
         return value, network.gradient(at, features, hidden, by_output)
 
-    slopes = [(evaluate(weights + nudge)[0] - evaluate(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
+    slopes = [
+        (evaluate(weights + nudge)[0] - evaluate(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))
+    ]
     assert evaluate(weights)[1] == pytest.approx(slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize(("job", "least"), [(training.train_vertex_classifier, 0.75), (training.train_anchor_token_classifier, 0.55)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(training.train_vertex_classifier, 0.75), (training.train_anchor_token_classifier, 0.55)]
+)
 def test_paper_classifiers(spark, odd, folder, job, least):
     rows = {row.paper_id: row for row in job(spark, odd.folder, folder).collect()}
     assert rows.keys() == odd.linked.keys()
-    assert all(sum(r.probabilities) == pytest.approx(1) and r.predicted == np.argmax(r.probabilities) for r in rows.values())
+    assert all(
+        sum(r.probabilities) == pytest.approx(1) and r.predicted == np.argmax(r.probabilities) for r in rows.values()
+    )
     tested = [paper for paper in odd.rows("papers") if paper["test_mask"] and paper["y"] is not None]
     assert np.mean([rows[paper["paper_id"]].predicted == paper["y"] for paper in tested]) >= least
     losses = [row[1] for row in sorted(spark.read.parquet(f"{folder}/steps").groupBy("epoch").avg("loss").collect())]
@@ -38,7 +44,9 @@ def test_paper_classifiers(spark, odd, folder, job, least):
 
 def test_regressor(spark, odd):
     predicted = dict(rows_of(training.train_vertex_regressor(spark, odd.folder)))
-    truth = {p["paper_id"]: p["impact"] for p in odd.rows("papers") if p["test_mask"] and 0 < (p["impact"] or 0) < np.inf}
+    truth = {
+        p["paper_id"]: p["impact"] for p in odd.rows("papers") if p["test_mask"] and 0 < (p["impact"] or 0) < np.inf
+    }
     assert np.isfinite(list(predicted.values())).all() and predicted.keys() == odd.linked.keys()
     assert np.sqrt(np.mean([(predicted[v] - y) ** 2 for v, y in truth.items()])) <= 0.7 * np.std(list(truth.values()))
 
