@@ -3,125 +3,186 @@
 Ratings are entries `(id, feature, weight)`: a user, an item and a rating. Two users are as alike as the
 cosine of their ratings over the items that they share. A user's peers are the most alike, and each item
 that a peer rated and the user did not is scored by the peers' mean rating. Ties go to the smaller id.
+
+For all users at once, the audience of a popular item must not be paired off. No cosine exceeds 1, and most
+users who share a single item reach 1. So a user is only compared with those up to some id, the *horizon*:
+once there is a full list of perfect peers within it, nobody beyond it can enter. The horizon is where the
+first of the user's items has supplied `depth` raters, and it widens only for the few users left unsure.
 """
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators.reads import keep_ids
+from knotwork.plans.arrays import top_keys
 from knotwork.plans.frames import partition_by, union_all
 from knotwork.plans.ordinals import with_group_ordinal, with_ordinal
 from knotwork.plans.ranking import comparable, top_per_group
-from knotwork.plans.workspace import materialize, materialize_measured
+from knotwork.plans.workspace import materialize, materialize_counted, materialize_measured
 
 FIRST_DEPTH_PER_PEER = 2
-MIN_DEPTH_GROWTH = 4
-# A user with more ratings than this is prolific, and is not read in full for everyone whose peer they are.
+DEPTH_GROWTH = 8
+# Up to this many ratings, a user's lists are short enough to be ranked in one piece. Beyond, joins do it.
 PROLIFIC_RATINGS = 512
+# One such value leaves a key without a score. It keeps users off their own lists, and what they have seen.
+RULED_OUT = "double('NaN')"
 
 
 def recommend(entries: DataFrame, source, peers: int = 50, top_k: int = 10) -> DataFrame:
     """`(id, feature, score, raters, rank)`: the best items for the user `source`."""
     own = keep_ids(entries, "id", [source])
-    shared = own.join(entries.toDF("peer", "feature", "peer_weight"), "feature")
-    return _best_items(_offers(materialize(_closest_peers(shared, peers)), entries), own, top_k)
+    closest = materialize(_closest_peers(own.join(_as_peers(entries), "feature"), peers))
+    return _best_items(_offers(closest, entries), own, top_k)
 
 
 def recommend_all(entries: DataFrame, peers: int = 50, top_k: int = 10) -> DataFrame:
-    """Exactly what `recommend` gives for each user, without pairing off the audience of a popular item.
-
-    Ids are replaced by integers in the same order, since they are hashed and sorted many times over.
-    """
-    sizes, measured = materialize_measured(entries.groupBy("id").count(), most="coalesce(max(count), 0)")
+    """Exactly what `recommend` gives for each user. Ids are replaced by integers in the same order meanwhile."""
+    sizes = entries.groupBy("id").agg(F.count("*").alias("rated"))
+    sizes, measured = materialize_measured(sizes, most="coalesce(max(rated), 0)")
     users = with_ordinal(sizes, ["id"], "user_no")
     items = with_ordinal(entries.select("feature").distinct(), ["feature"], "item_no")
     numbered = entries.join(users, "id").join(items, "feature")
-    ratings = materialize(numbered.selectExpr("user_no AS id", "item_no AS feature", "weight"))
-    chosen = _peers_of_all(ratings, peers)
+    ratings = materialize(numbered.selectExpr("user_no AS id", "item_no AS feature", "weight", "rated"))
+
+    chosen, parts = _peers_of_all(ratings, peers), []
     if measured["most"] > PROLIFIC_RATINGS:
-        offers = _offers_sparing_the_prolific(chosen, ratings, users.selectExpr("user_no", "count"), top_k)
-    else:
-        offers = _offers(chosen, ratings)
-    best = _best_items(offers, ratings, top_k)
+        sized = _with_sizes(chosen, users.select("user_no", "rated"))
+        chosen, by_joins = sized.where("NOT meets_prolific"), sized.where("meets_prolific")
+        parts.append(_best_items(_offers_sparing_the_dominant(by_joins, ratings, top_k), ratings, top_k))
+    best = union_all([_best_items_from_lists(chosen, ratings, top_k), *parts])
     named = best.withColumnsRenamed({"id": "user_no", "feature": "item_no"})
     return named.join(users, "user_no").join(items, "item_no").select(*best.columns)
 
 
+def _as_peers(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr("id AS peer", "feature", "weight AS peer_weight")
+
+
+def _best_first(score: str, tie: str) -> list:
+    return [F.expr(comparable(score)).desc(), tie]
+
+
 def _closest_peers(shared: DataFrame, peers: int) -> DataFrame:
-    cosine = "try_divide(sum(weight * peer_weight), sqrt(sum(weight * weight)) * sqrt(sum(peer_weight * peer_weight)))"
-    likeness = shared.where("id <> peer").groupBy("id", "peer").agg(F.expr(comparable(cosine)).alias("likeness"))
-    return top_per_group(likeness.where("likeness IS NOT NULL"), ["id"], [F.desc("likeness"), "peer"], peers)
+    norms = "sqrt(sum(weight * weight)) * sqrt(sum(peer_weight * peer_weight))"
+    cosine = F.expr(f"try_divide(sum(weight * peer_weight), {norms}) AS score")
+    likeness = shared.where("id <> peer").groupBy("id", "peer").agg(cosine).where("score IS NOT NULL")
+    return top_per_group(likeness, ["id"], _best_first("score", "peer"), peers)
 
 
 def _peers_of_all(ratings: DataFrame, peers: int) -> DataFrame:
-    """Compare each user with the users up to some id, a *horizon*, and widen it only where that matters.
-
-    No cosine exceeds 1, and most users who share a single item reach 1. So once a user has a full list of
-    perfect peers within the horizon, nobody beyond it can enter. The horizon is where the first of the user's
-    items has supplied `depth` raters, which bounds the work per rating however popular the item is.
-    """
-    found, asking, depth, budget = [], ratings, FIRST_DEPTH_PER_PEER * peers, None
+    depth = FIRST_DEPTH_PER_PEER * peers
+    first_raters, horizons = _horizons(ratings, ratings, depth)
+    closest, found = _peers_from_lists(ratings, first_raters, horizons, peers), []
     while True:
-        raters = ratings.join(asking.select("feature").distinct(), "feature", "left_semi") if found else ratings
-        first_raters = materialize(top_per_group(raters, ["feature"], ["id"], depth))
-        last_raters = first_raters.where(f"rank = {depth}").selectExpr("feature", "id AS last_rater")
-        horizons, asked = materialize_measured(
-            asking.join(last_raters, "feature", "left")
-            .groupBy("id")
-            .agg(*map(F.expr, ("min(last_rater) AS horizon", "count(*) AS rated", "bool_or(weight <> 0) AS has_taste")))
-            .where("has_taste"),
-            ratings="coalesce(sum(rated), 0)",
-        )
-        shared = (
-            partition_by(asking.join(horizons, "id"), "id", "feature")
-            .join(first_raters.selectExpr("id AS peer", "feature", "weight AS peer_weight"), "feature")
-            .where("horizon IS NULL OR peer <= horizon")
-        )
-        closest = materialize(_closest_peers(shared, peers))
-        complete = closest.where(f"rank = {peers} AND likeness >= {comparable('1D')}")
-        unsure = horizons.where("horizon IS NOT NULL").join(complete, "id", "left_anti")
-        unsure, left = materialize_measured(unsure, ratings="sum(rated)")
+        complete = closest.where(f"rank = {peers} AND {comparable('score')} >= {comparable('1D')}")
+        untried = "false" if found else f"rated > {PROLIFIC_RATINGS}"
+        unsure = horizons.where(f"horizon IS NOT NULL OR {untried}").join(complete, "id", "left_anti")
+        unsure, unsure_count = materialize_counted(unsure.select("id"))
         found.append(closest.join(unsure, "id", "left_anti").select("id", "peer"))
-        if not left["ratings"]:
+        if not unsure_count:
             return union_all(found)
-        # The fewer ratings are left, the deeper the work of the first pass reaches for them.
-        budget = budget or depth * asked["ratings"]
-        asking, depth = ratings.join(unsure, "id", "left_semi"), max(
-            MIN_DEPTH_GROWTH * depth, budget // left["ratings"]
+        asking, depth = materialize(ratings.join(unsure, "id")), depth * DEPTH_GROWTH
+        telling = asking.where("weight <> 0")
+        first_raters, horizons = _horizons(telling, keep_ids(ratings, "feature", telling.select("feature")), depth)
+        closest = materialize(_closest_peers(_shared_within(horizons, asking, first_raters, ratings), peers))
+
+
+def _horizons(asking: DataFrame, ratings: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's first `depth` ratings, and each asking user's horizon, which is null if they cover all."""
+    first_raters = materialize(top_per_group(ratings.drop("rated"), ["feature"], ["id"], depth))
+    last_raters = first_raters.where(f"rank = {depth}").selectExpr("feature", "id AS last_rater")
+    reach = asking.join(last_raters, "feature", "left").groupBy("id", "rated")
+    return first_raters, materialize(reach.agg(F.min("last_rater").alias("horizon")))
+
+
+def _as_lists(rows: DataFrame, group: str, key: str, value: str) -> DataFrame:
+    """One saved row per group, with its keys in order and their values as two arrays."""
+    entries = F.expr(f"sort_array(collect_list(struct({key}, {value}))) AS entries")
+    return materialize(rows.groupBy(group).agg(entries).select(group, f"entries.{key}", f"entries.{value}"))
+
+
+def _peers_from_lists(ratings: DataFrame, first_raters: DataFrame, horizons: DataFrame, peers: int) -> DataFrame:
+    audiences = _as_lists(_as_peers(first_raters), "feature", "peer", "peer_weight")
+    near = "if(horizon < element_at(peer, -1), size(filter(peer, other -> other <= horizon)), size(peer)) AS near"
+    lists = (
+        ratings.where(f"rated <= {PROLIFIC_RATINGS}")
+        .join(horizons.drop("rated"), "id")
+        .transform(partition_by, "id")
+        .join(audiences, "feature")
+        .selectExpr("*", near)
+        .selectExpr(
+            "id",
+            "slice(peer, 1, near) || array(id) AS peer",
+            f"slice(peer_weight, 1, near) || array({RULED_OUT}) AS peer_weight",
+            "array_repeat(weight, near + 1) AS weight",
         )
+    )
+    return materialize(top_keys(lists, _cosines, peers).selectExpr("id", "key AS peer", "score", "rank"))
+
+
+def _cosines(total: Callable, theirs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return total(own * theirs) / (np.sqrt(total(own * own)) * np.sqrt(total(theirs * theirs)))
+
+
+def _shared_within(horizons: DataFrame, asking: DataFrame, first_raters: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The shared ratings within the horizon. A zero rating makes no peer, so it is only looked up for those found."""
+    telling = partition_by(asking.where("weight <> 0").join(horizons.drop("rated"), "id"), "id", "feature")
+    shared = telling.join(_as_peers(first_raters), "feature").where("horizon IS NULL OR peer <= horizon")
+    zeros = shared.select("id", "peer").distinct().join(asking.where("weight = 0"), "id")
+    return union_all([shared, zeros.join(_as_peers(ratings), ["peer", "feature"])])
+
+
+def _best_items_from_lists(peers: DataFrame, ratings: DataFrame, top_k: int) -> DataFrame:
+    tastes = _as_lists(_as_peers(ratings.where(f"rated <= {PROLIFIC_RATINGS}")), "peer", "feature", "peer_weight")
+    with_self = peers.select("id", "peer").union(tastes.selectExpr("peer AS id", "peer"))
+    weights = f"if(peer = id, array_repeat({RULED_OUT}, size(feature)), peer_weight) AS weight"
+    lists = partition_by(with_self, "id").join(tastes, "peer").selectExpr("id", "feature", weights)
+    return top_keys(lists, _means, top_k).toDF("id", "feature", "score", "raters", "rank")
+
+
+def _means(total: Callable, weights: np.ndarray) -> np.ndarray:
+    return total(weights) / total(np.ones_like(weights))
 
 
 def _offers(peers: DataFrame, ratings: DataFrame) -> DataFrame:
-    """`(id, feature, weight)` for every rating by one of a user's peers."""
-    by_peers = partition_by(peers.select("id", "peer"), "id").join(ratings.withColumnRenamed("id", "peer"), "peer")
-    return by_peers.select("id", "feature", "weight")
+    """`(id, feature, peer_weight)` for every rating by one of a user's peers."""
+    return partition_by(peers.select("id", "peer"), "id").join(_as_peers(ratings), "peer").drop("peer")
+
+
+def _best_items(offers: DataFrame, seen: DataFrame, top_k: int) -> DataFrame:
+    scores = offers.groupBy("id", "feature").agg(F.avg("peer_weight").alias("score"), F.count("*").alias("raters"))
+    unseen = scores.join(seen, ["id", "feature"], "left_anti")
+    return top_per_group(unseen, ["id"], _best_first("score", "feature"), top_k)
 
 
-def _offers_sparing_the_prolific(peers: DataFrame, ratings: DataFrame, sizes: DataFrame, top_k: int) -> DataFrame:
+def _with_sizes(peers: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add each peer's number of ratings, that of the user and the other peers, and whether any is prolific."""
+    return materialize(
+        peers.join(sizes.toDF("peer", "peer_rated"), "peer")
+        .join(sizes.toDF("id", "rated"), "id")
+        .selectExpr(
+            "* EXCEPT (rated)",
+            "sum(peer_rated) OVER (PARTITION BY id) - peer_rated + rated AS others_rated",
+            f"max(greatest(rated, peer_rated)) OVER (PARTITION BY id) > {PROLIFIC_RATINGS} AS meets_prolific",
+        )
+    )
+
+
+def _offers_sparing_the_dominant(sized: DataFrame, ratings: DataFrame, top_k: int) -> DataFrame:
     """Like `_offers`, less those that cannot matter from a peer who outweighs the user and all other peers.
 
     Where only that peer rated an item, the rating is the score. So beyond the items that the others or
     the user rated, the peer's `top_k` best are enough.
     """
-    sized = materialize(
-        peers.join(sizes.toDF("peer", "peer_rated"), "peer")
-        .join(sizes.toDF("id", "rated"), "id")
-        .selectExpr("*", f"sum(peer_rated) OVER (PARTITION BY id) - peer_rated + rated + {top_k} AS enough")
-        .selectExpr("id", "peer", "enough", f"peer_rated > greatest(2 * enough, {PROLIFIC_RATINGS}) AS dominates")
-    )
-    dominant, ordinary = sized.where("dominates"), _offers(sized.where("NOT dominates"), ratings)
-    prolific = ratings.withColumnRenamed("id", "peer").join(dominant.select("peer").distinct(), "peer")
-    ranked = materialize(with_group_ordinal(prolific, ["peer"], _best_first("weight"), "place"))
+    sized = sized.selectExpr("*", f"others_rated + {top_k} AS enough")
+    dominant = sized.where("peer_rated > 2 * enough")
+    ordinary = _offers(sized.where("peer_rated <= 2 * enough"), ratings)
+    theirs = keep_ids(_as_peers(ratings), "peer", dominant.select("peer"))
+    ranked = materialize(with_group_ordinal(theirs, ["peer"], _best_first("peer_weight", "feature"), "place"))
     leading = partition_by(dominant, "id").selectExpr("id", "peer", "explode(sequence(0, enough - 1)) AS place")
     also_rated = ordinary.select("id", "feature").distinct().join(dominant, "id").join(ranked, ["peer", "feature"])
     spared = (leading.join(ranked, ["peer", "place"]), also_rated.where("place >= enough"))
     return union_all([ordinary, *(offers.select(*ordinary.columns) for offers in spared)])
-
-
-def _best_first(score: str) -> list:
-    return [F.expr(comparable(score)).desc(), "feature"]
-
-
-def _best_items(offers: DataFrame, seen: DataFrame, top_k: int) -> DataFrame:
-    scores = offers.groupBy("id", "feature").agg(F.avg("weight").alias("score"), F.count("*").alias("raters"))
-    return top_per_group(scores.join(seen, ["id", "feature"], "left_anti"), ["id"], _best_first("score"), top_k)

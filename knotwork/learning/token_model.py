@@ -5,15 +5,17 @@ There is a token for every anchor, so the model grows with the graph. It therefo
 weighted sum of its tokens' weights, in which an anchor counts half as much for each step further away.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.draws import random_below
 from knotwork.functions.vectors import by_position, first_largest, log_sum_exp, softmax, zeros
 from knotwork.learning import metrics
-from knotwork.learning.training import TrainingPlan
+from knotwork.learning.training import TrainingLog, TrainingPlan
 from knotwork.plans.frames import literal_rows
-from knotwork.plans.workspace import SavedState, materialize, write_tables
+from knotwork.plans.workspace import materialize, materialize_measured, write_tables
 
 # A vertex's anchors weigh 1 together; each distance and context token weighs this much.
 MINOR_TOKEN_AMOUNT = 0.01
@@ -55,30 +57,36 @@ def train_token_classifier(
     examples = encoded.join(labels.where(f"label >= 0 AND label < {classes}"), "id")
     terms = materialize(_terms(examples))
     weights = vocabulary.selectExpr("token", f"CAST({zeros(classes)} AS array<float>) AS weights")
-    saved_errors, saved_weights = SavedState(), SavedState()
-    mean_error = by_position(classes, lambda c: f"sum(amount * (shares[{c}] - int(label = {c}))) / (sum(amount) + 1)")
-    moved = f"zip_with(weights, error, (weight, slope) -> float(weight - {plan.learning_rate}D * slope))"
+    log = TrainingLog(folder, plan)
+
+    def validate(state: DataFrame) -> DataFrame:
+        held_back = _logits(terms.where("NOT is_train"), state, classes)
+        return metrics.classification_metrics(metrics.as_one_run(held_back, "logits"))
+
     for epoch in range(1, plan.epochs + 1):
         losses = []
         for step in range(batches):
             batch = terms.where(f"is_train AND {random_below(batches, plan.seed, 'id', str(epoch))} = {step}")
-            fitted = _logits(batch, weights, classes).selectExpr(
-                "id", f"{softmax('logits')} AS shares", f"{log_sum_exp('logits')} - logits[int(label)] AS loss"
-            )
-            fitted, measured = saved_errors.save(fitted, loss="avg(loss)")
-            losses.append((step, measured["loss"]))
-            errors = batch.join(fitted, "id").groupBy("token").agg(F.expr(mean_error).alias("error"))
-            updated = weights.join(errors, "token", "left").selectExpr(
-                "token", f"coalesce({moved}, weights) AS weights"
-            )
-            weights, _ = saved_weights.save(updated)
-        held_back = _logits(terms.where("NOT is_train"), weights, classes)
-        validation = metrics.classification_metrics(metrics.as_one_run(held_back, "logits"))
-        if plan.record_epoch(
-            folder, epoch, literal_rows(terms.sparkSession, losses, "step int, loss double"), validation
-        ):
+            weights, loss = _descend(batch, weights, classes, plan.learning_rate)
+            losses.append((step, loss))
+        steps = literal_rows(terms.sparkSession, losses, "step int, loss double")
+        if log.record(epoch, steps, partial(validate, weights)):
             break
     write_tables({"weights": weights, "vocabulary": vocabulary}, folder)
+    log.close(terms.sparkSession)
+
+
+def _descend(batch: DataFrame, weights: DataFrame, classes: int, rate: float) -> tuple[DataFrame, float | None]:
+    """The weights after one step on a batch of terms, and the batch's loss before it."""
+    fitted = _logits(batch, weights, classes).selectExpr(
+        "id", f"{softmax('logits')} AS shares", f"{log_sum_exp('logits')} - logits[int(label)] AS loss"
+    )
+    fitted, measured = materialize_measured(fitted, loss="avg(loss)")
+    mean_error = by_position(classes, lambda c: f"sum(amount * (shares[{c}] - int(label = {c}))) / (sum(amount) + 1)")
+    errors = batch.join(fitted, "id").groupBy("token").agg(F.expr(mean_error).alias("error"))
+    moved = f"zip_with(weights, error, (weight, slope) -> float(weight - {rate}D * slope))"
+    updated = weights.join(errors, "token", "left").selectExpr("token", f"coalesce({moved}, weights) AS weights")
+    return materialize(updated), measured["loss"]
 
 
 def classify_by_tokens(encoded: DataFrame, folder: str) -> DataFrame:

@@ -47,21 +47,24 @@ def feed_violations(graph: PropertyGraph, e_type: str, feed: DataFrame, order: s
     """
     edge = graph.schema.edge_type(e_type)
     own_rules = [("null_end", "from_id IS NULL OR to_id IS NULL"), *_attribute_rules(edge)]
-    writes = conform(feed, graph.schema, e_type).selectExpr(order, *edge.key, f"{_broken(own_rules)} AS broken")
-    # A struct compares equal even where its fields are null, so rows with a null end find their pair.
-    writes = writes.withColumn("pair", F.struct(*edge.key))
-    pairs = writes.groupBy(*edge.key).agg(F.max(order).alias("last_write"))
+    feed = conform(feed, graph.schema, e_type)
+    writes = feed.selectExpr(order, *edge.key, f"{_broken(own_rules)} AS broken")
+    writes = writes.groupBy(*writes.columns).count()
+    rewritten = (
+        feed.groupBy(*edge.key)
+        .agg(F.min(order).alias("first_write"), F.max(order).alias("last_write"))
+        .where("first_write < last_write")
+    )
+    writes = attach(writes, rewritten, edge.key, "left")
     for end in ENDS:
         keys = [column for column in (f"{end}_type", f"{end}_id") if column in edge.key]
         known = graph.vertex_ids(edge.end_types(end)).toDF(f"{end}_type", f"{end}_id")
-        pairs = pairs.join(known.selectExpr(*keys, f"true AS {end}_known"), keys, "left")
-    dangling = " OR ".join(f"({end}_id IS NOT NULL AND {end}_known IS NULL)" for end in ENDS)
-    pairs = pairs.select(F.struct(*edge.key).alias("pair"), "last_write", F.expr(dangling).alias("dangling"))
+        named = feed.select(*keys).distinct()
+        unknown = named.join(known, keys, "left_anti").withColumn(f"{end}_unknown", F.lit(True))
+        writes = attach(writes, unknown, keys, "left")
     shared_rules = [
-        ("dangling_end", "dangling"),
-        ("superseded", f"from_id IS NOT NULL AND to_id IS NOT NULL AND {order} < last_write"),
+        ("dangling_end", "from_unknown OR to_unknown"),
+        ("superseded", f"{order} < last_write"),
         ("repeated_row", "count > 1"),
     ]
-    return attach(writes.groupBy(*writes.columns).count(), pairs, ["pair"]).selectExpr(
-        f"string({order}) AS row_id", f"explode(concat(broken, {_broken(shared_rules)})) AS rule"
-    )
+    return writes.selectExpr(f"string({order}) AS row_id", f"explode(broken || {_broken(shared_rules)}) AS rule")

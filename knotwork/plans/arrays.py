@@ -1,4 +1,4 @@
-"""Vector columns as NumPy matrices inside tasks, and a grouped sum of vectors built on that."""
+"""Array columns as NumPy arrays inside tasks, and two grouped reductions built on that."""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_by
+from knotwork.plans.ranking import SCORE_DECIMALS
 
+IDS_AT_ONCE = 64
 Finish = Callable[[np.ndarray], np.ndarray]
 
 
@@ -58,3 +61,37 @@ def _differs_from_previous(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return np.logical_or.reduce([_differs_from_previous(field) for field in values.flatten()])
     return pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+
+
+def top_keys(lists: DataFrame, score: Callable[..., np.ndarray], limit: int) -> DataFrame:
+    """`(id, key, score, count, rank)` for each id's best keys, from rows `(id, keys, values...)` of parallel arrays.
+
+    `score(total, *values)` gives each key's score, where `total` sums per key; NaN leaves the key out. Ids
+    and keys are dense integers, and ties go to the smaller key. The caller must bound how long an id's arrays
+    are together. In return, their elements are never shuffled or hashed one by one.
+    """
+    merged = (F.flatten(F.col("parts")[name]).alias(name) for name in lists.columns[1:])
+    grouped = partition_by(lists, "id").groupBy("id").agg(F.collect_list(F.struct(*lists.columns[1:])).alias("parts"))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = (batch.slice(start, IDS_AT_ONCE) for start in range(0, len(batch), IDS_AT_ONCE))
+            yield pa.concat_batches([_top_keys(piece, score, limit) for piece in pieces])
+
+    return grouped.select("id", *merged).mapInArrow(rank, "id bigint, key bigint, score double, count bigint, rank int")
+
+
+def _top_keys(batch: pa.RecordBatch, score: Callable[..., np.ndarray], limit: int) -> pa.RecordBatch:
+    keys, *values = (column.flatten().to_numpy() for column in batch.columns[1:])
+    span = keys.max(initial=0) + 1
+    cells = np.repeat(np.arange(len(batch)), batch[1].value_lengths()) * span + keys
+    cells, cell_of, counts = np.unique(cells, return_inverse=True, return_counts=True)
+    with np.errstate(invalid="ignore"):
+        scores = score(lambda terms: np.bincount(cell_of, terms), *values)
+    rows = (cells // span).astype(np.int16)
+    order = np.lexsort((-np.rint(scores * 10**SCORE_DECIMALS), rows))
+    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(batch)))[rows]
+    kept = (ranks <= limit) & ~np.isnan(scores[order])
+    best = order[kept]
+    columns = (batch["id"].take(rows[best]), cells[best] % span, scores[best], counts[best], np.int32(ranks[kept]))
+    return pa.record_batch(list(columns), names=["id", "key", "score", "count", "rank"])

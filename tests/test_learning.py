@@ -114,11 +114,11 @@ def test_edge_neighbor_batches(spark, odd, folder):
     assert_same_rows(spark.read.parquet(f"{folder}/Cite").where("is_seed").select("from_id", "to_id"), edges)
 
 
-def test_typed_neighbor_batches(spark, odd):
+def test_typed_neighbor_batches(spark, odd, folder):
     pairs = [(("Person", a), ("Person", b)) for a in odd.friends for b in odd.friends[a]]
     pairs += [(("Person", person), ("Movie", movie)) for person, movie in odd.likes]
     neighbors = adjacency([("Person", v) for v in odd.friends] + [("Movie", v) for v in odd.by_id("movies")], pairs)
-    rows = sorted(sampling.typed_neighbor_batches(spark, odd.folder).collect())
+    rows = sorted(sampling.typed_neighbor_batches(spark, odd.folder, folder).collect())
     assert [tuple(row.seed_ids) for row in rows] == list(
         batched((p["person_id"] for p in odd.rows("persons") if p["verified"]), 16)
     )
@@ -127,6 +127,10 @@ def test_typed_neighbor_batches(spark, odd):
         assert row.first_hop_draws == check_draws(
             draws, seeds, neighbors, lambda vertex: sampling.SOCIAL_BUDGETS[vertex[0]]
         )
+    likes = {(d.v_id, d.neighbor_id) for d in rows[0].draws if d.neighbor_type == "Movie"}
+    likes |= {(d.neighbor_id, d.v_id) for d in rows[0].draws if d.v_type == "Movie"}
+    assert_same_rows(read_batch(spark, f"{folder}/Likes", 0).select("from_id", "to_id"), likes)
+    assert_same_rows(read_batch(spark, f"{folder}/Movie", 0).select("v_id", "is_seed"), {(m, False) for _, m in likes})
     with pytest.raises(ValueError):
         Sampler(source_graph(spark, odd.folder, "Likes"), ["Likes"], {"Alien": 1})
 
