@@ -98,7 +98,7 @@ def _move_vertices(
         for sweep in range(sweeps):
             choices, measured = saved.save(
                 _best_moves(adjacency, state, total),
-                modularity=f"sum(staying + inside - strength * strength / {total}D) / {total}D",
+                modularity=f"round(sum(staying + inside - strength * strength / {total}D) / {total}D, 12)",
                 promise=f"2 * sum(greatest(best.value - staying, 0)) / {total}D",
             )
             history.append(measured["modularity"])

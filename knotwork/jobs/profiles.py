@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import Vertex
 from knotwork.jobs.tables import SCHEMA, SOURCE_TABLES, WITH_EDGES_SQL, read_feed, source_graph
 from knotwork.operators import statistics
+from knotwork.operators.reads import EdgeLookup
 from knotwork.operators.validation import feed_violations, vertex_violations
 from knotwork.plans.frames import union_all
 from knotwork.plans.workspace import output_folder, run_together, write_table
@@ -47,6 +48,19 @@ UNION ALL SELECT 'Cite', 'Paper', 'Paper', count(*), count(*) FILTER (is_train)
 """
 
 
+def edge_counts_per_vertex(spark: SparkSession, data_dir: str, v_type: str = "Person") -> DataFrame:
+    """Count the edges that leave each vertex of a type, per edge type, to find hubs and to size samples."""
+    counts = statistics.edge_counts_by_type(source_graph(spark, data_dir), EdgeLookup(v_type))
+    return counts.withColumnRenamed("from_id", SCHEMA.vertex_type(v_type).id_name)
+
+
+PERSON_EDGE_COUNTS_SQL = f"""{WITH_EDGES_SQL}
+SELECT person_id, 'Likes' AS e_type, 'Movie' AS to_type, count(*) AS edges FROM like_edges GROUP BY ALL
+UNION ALL SELECT person_id, 'Friendship', 'Person', count(*)
+FROM (SELECT unnest(list_distinct([a, b])) AS person_id FROM friend_edges) GROUP BY ALL
+"""
+
+
 def attribute_statistics(
     spark: SparkSession, data_dir: str, types: Sequence[str] = ("Person", "Paper", "Likes", "Cite")
 ) -> DataFrame:

@@ -51,9 +51,11 @@ def stream_upserts_and_deletes(spark: SparkSession, data_dir: str, output_dir: s
     return job.catch_up(_stream_of(job, data_dir, "write_requests")).withColumnRenamed("v_id", "person_id")
 
 
-def stream_pair_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, worker: int = 0, workers: int = 1
+) -> DataFrame:
     """Deliver each training batch once its vertex and edge messages have both arrived."""
-    job = BatchPairing(spark, output_folder(spark, output_dir, "stream"))
+    job = BatchPairing(spark, output_folder(spark, output_dir, "stream"), worker, workers)
     return job.catch_up(_stream_of(job, data_dir, "batch_messages")).selectExpr(
         "topic",
         "batch_no",

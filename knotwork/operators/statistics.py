@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.conditions import Condition, as_filter
 from knotwork.functions.vectors import is_finite
 from knotwork.graph import PropertyGraph, Vertex, swap_ends
-from knotwork.operators.reads import keep_ids, stack_edges
+from knotwork.operators.reads import EdgeLookup, keep_ids, stack_edges
 from knotwork.plans.frames import union_all
 from knotwork.schema import Attribute, EdgeType
 
@@ -61,6 +61,12 @@ def _counted_rows(graph: PropertyGraph, type_name: str, ends: tuple, source: Ver
     return stack_edges(leaving) if leaving else rows.limit(0)
 
 
+def edge_counts_by_type(graph: PropertyGraph, lookup: EdgeLookup) -> DataFrame:
+    """`(from_id, e_type, to_type, edges)`: how many edges of a lookup each source vertex has."""
+    edges = stack_edges([rows for _, rows in lookup.edge_sets(graph)])
+    return edges.groupBy("from_id", "e_type", "to_type").agg(F.count("*").alias("edges"))
+
+
 def edge_counts_by_vertex(graph: PropertyGraph, e_types: Sequence[str]) -> DataFrame:
     """`(v_type, v_id, out_edges, in_edges, edges)` of the vertices that have edges; in `edges` a loop counts once."""
     ends = []

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.frames import partition_by, union_all
+from knotwork.plans.frames import partition_by, shuffle_width, union_all
 from knotwork.plans.skew import LANE, Lanes, lane_count
 from knotwork.plans.workspace import SavedState
 
 STEPS_PER_SAVE = 5
 MIN_LANE_EDGES = 4096
+# With fewer edges than this per shuffle partition, adaptive execution is left to size the tasks.
+MIN_PARTITION_EDGES = 5000
 
 
 class Adjacency:
@@ -29,8 +31,10 @@ class Adjacency:
         if loops_on is not None:
             edges = union_all([edges, loops_on.withColumn("dst", F.col("id"))])
         self._lanes = Lanes(edges, "id", MIN_LANE_EDGES, share=1 / lane_count(edges.sparkSession))
-        keys = self._lanes.join_keys
-        self._edges = partition_by(self._lanes.deal(edges, "dst"), *keys).sortWithinPartitions(*keys).persist()
+        self._edges, keys = self._lanes.deal(edges, "dst"), self._lanes.join_keys
+        self._is_pinned = self._lanes.total_rows >= MIN_PARTITION_EDGES * shuffle_width(edges.sparkSession)
+        if self._is_pinned:
+            self._edges = partition_by(self._edges, *keys).sortWithinPartitions(*keys).persist()
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -44,7 +48,9 @@ class Adjacency:
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per row of `state` and edge that leaves its `id`, with the columns of both."""
-        return self._lanes.copy(state).hint("merge").join(self._edges, self._lanes.join_keys).drop(LANE)
+        senders = self._lanes.copy(state)
+        senders = senders.hint("merge") if self._is_pinned else senders
+        return senders.join(self._edges, self._lanes.join_keys).drop(LANE)
 
     def send_changes(self, state: DataFrame) -> DataFrame:
         """Like `send`, but a row that has not `changed` travels along its own loop only."""
@@ -55,7 +61,9 @@ class Adjacency:
 
         Without hubs, one shuffle by `dst` serves both. With hubs, each grouping combines before its own.
         """
-        return messages if self.has_hubs else partition_by(messages, "dst")
+        if self.has_hubs:
+            return messages
+        return partition_by(messages, "dst") if self._is_pinned else messages.repartition("dst")
 
 
 def gather(messages: DataFrame, *aggregates: str, by: tuple[str, ...] = ()) -> DataFrame:

@@ -47,8 +47,8 @@ class Lanes:
 
     def __init__(self, rows: DataFrame, key: str, lane_rows: int, share: float = 0.0):
         counts = rows.groupBy(key).count()
-        largest, total = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        lane_rows = max(lane_rows, int(share * total))
+        largest, self.total_rows = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        lane_rows = max(lane_rows, int(share * self.total_rows))
         lanes = f"int(least(ceil(count / {lane_rows}), {lane_count(rows.sparkSession)})) AS _lanes"
         self._key, self._hot = key, None
         if largest > lane_rows:

@@ -19,6 +19,7 @@ from knotwork.plans.workspace import materialize
 KEY_PATTERN = r"\A(vertex|edge)_batch_(0|[1-9][0-9]*)\z"
 VID_PATTERN = "[0-9]{1,18}"
 BATCH = ["topic", "batch_no"]
+MAX_TOPIC_PARTITIONS = 2**16
 # The written form of each type of value.
 VALUE_PATTERNS = {
     "int": INTEGER,
@@ -83,6 +84,22 @@ def as_messages(
     )
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Published messages in the columns of Spark's Kafka sink."""
+    return messages.selectExpr("msg_key AS key", "payload AS value", "partition_no AS partition")
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages. A key stays in one partition, whose offsets order it."""
+    return records.selectExpr(
+        f"offset * {MAX_TOPIC_PARTITIONS} + partition AS message_id",
+        "topic",
+        "string(key) AS msg_key",
+        "string(value) AS payload",
+        f"{seconds_after(EPOCH, 'unix_millis(timestamp) / 1000BD')} AS sent_at",
+    )
+
+
 def with_batch_keys(messages: DataFrame) -> DataFrame:
     """Add `half`, vertex or edge, and `batch_no`. Both are null for a key of any other form."""
     number = f"try_cast(regexp_extract(msg_key, r'{KEY_PATTERN}', 2) AS bigint)"

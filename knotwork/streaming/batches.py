@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.learning.batches import worker_share
 from knotwork.plans.workspace import materialize
 from knotwork.sources.messages import BATCH, with_batch_keys
 from knotwork.streaming.job import StreamJob
@@ -16,10 +17,13 @@ class BatchPairing(StreamJob):
 
     A message waits in Spark's state store. Of several with the same key, the smallest `message_id` counts,
     even if it arrives last. Messages with other keys go to the table `rejected`.
+
+    A group of `workers`, each with its own folder, divides a topic's batches among itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, worker: int = 0, workers: int = 1):
         super().__init__(spark, folder)
+        self._worker, self._workers = worker, workers
         batch = "topic string, batch_no bigint"
         self._paired = self.table("paired", f"{batch}, vertex {MESSAGE}, edge {MESSAGE}", latest_by(*BATCH))
         self._arrivals = self.table(
@@ -35,7 +39,8 @@ class BatchPairing(StreamJob):
             f"min(if(half = '{half}', struct(message_id, sent_at, payload), NULL)) AS {half}"
             for half in ("vertex", "edge")
         )
-        return with_batch_keys(stream).groupBy(*BATCH, stray).agg(*map(F.expr, halves))
+        share = worker_share(with_batch_keys(stream), self._worker, self._workers, "coalesce(batch_no, message_id)")
+        return share.groupBy(*BATCH, stray).agg(*map(F.expr, halves))
 
     def update(self, rows: DataFrame, increment: int) -> None:
         rows = materialize(rows)

@@ -73,6 +73,8 @@ class IncrementalTable:
         return f"{self._path}/commits/{increment:012d}.json"
 
     def _parts(self, before: int | None) -> list[str]:
+        if before and files.exists(self._spark, self._commit_file(before - 1)):
+            return files.read_json(self._spark, self._commit_file(before - 1))
         earlier = [number for number in self.increments() if before is None or number < before]
         return files.read_json(self._spark, self._commit_file(earlier[-1])) if earlier else []
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import zip_longest
 
@@ -129,6 +130,19 @@ def _far_out(number: int) -> int:
     return {1: 2**63 - number, 2: number - 2**63}.get(number % 11, number)
 
 
+@contextmanager
+def settings(spark, **values):
+    """Change spark.sql settings for a while; underscores stand for dots."""
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+
+
 def rows_of(frame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 

@@ -10,12 +10,13 @@ import pytest
 from knotwork import GraphStore
 from knotwork.algorithms import betweenness, communities, components, distances, motifs, ranking
 from knotwork.algorithms.catalog import MANDATORY, AlgorithmCatalog
+from knotwork.algorithms.embeddings import neighbor_means
 from knotwork.algorithms.link_prediction import link_scores
 from knotwork.jobs import algorithms, centrality, features, structure, traversal
 from knotwork.plans import iteration
 from knotwork.plans.frames import literal_rows
 from tests import brute_force
-from tests.support import adjacency, assert_same_rows, grouped, rows_of, topology_of
+from tests.support import adjacency, assert_same_rows, grouped, rows_of, settings, topology_of
 
 
 def test_pagerank_is_stored_exported_and_ranked(spark, odd, folder):
@@ -166,6 +167,7 @@ def test_the_catalogue_checks_names_and_parameters():
 def awkward(monkeypatch) -> dict:
     """A directed graph with a hub that is dealt over lanes, a long ring, chained cycles and lone vertices."""
     monkeypatch.setattr(iteration, "MIN_LANE_EDGES", 8)
+    monkeypatch.setattr(iteration, "MIN_PARTITION_EDGES", 20)
     draw = random.Random(5)
     pairs = [(0, n) for n in range(1, 120)] + [(n, 0) for n in range(1, 120, 7)]
     pairs += [(draw.randrange(40), draw.randrange(40)) for _ in range(60)]
@@ -185,6 +187,13 @@ def test_splitting_a_hub_changes_no_result(spark, awkward):
     assert_same_rows(communities.core_numbers(topology), brute_force.core_numbers(both_ways(awkward)).items())
 
 
+def test_neighbor_means_around_a_hub_and_across_arrow_batches(spark, awkward):
+    topology = topology_of(spark, awkward)
+    with settings(spark, execution_arrow_maxRecordsPerBatch="7"):
+        means = neighbor_means(topology, topology.vertices.selectExpr("id", "array(double(id))"), length=1, hops=1)
+    assert_same_rows(means, [(v, len(near), [sum(near) / max(len(near), 1)]) for v, near in both_ways(awkward).items()])
+
+
 def test_betweenness_of_a_component_too_large_for_a_task(spark, awkward, monkeypatch):
     monkeypatch.setattr(betweenness, "SOURCES_PER_WAVE", 64)
     monkeypatch.setattr(betweenness, "WORK_PER_TASK", 100)

@@ -1,4 +1,3 @@
-from contextlib import contextmanager
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -12,19 +11,7 @@ from knotwork.plans.ordinals import number_rows, with_group_ordinal, with_runnin
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.skew import attach, fan_out_join, with_group_total
 from knotwork.plans.workspace import SavedState, materialize, scratch_scope, shared_root
-from tests.support import assert_same_rows
-
-
-@contextmanager
-def settings(spark, **values):
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in names:
-            spark.conf.unset(name)
+from tests.support import assert_same_rows, settings
 
 
 def plan_of(frame, capsys) -> str:

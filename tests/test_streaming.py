@@ -9,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from knotwork.jobs import messages, streams
 from knotwork.jobs.tables import COLUMNS
-from knotwork.learning.batches import worker_share
 from knotwork.plans.frames import literal_rows
-from knotwork.sources.messages import MessageLayout, ParsedMessages, as_messages
+from knotwork.sources.messages import MessageLayout, ParsedMessages, as_messages, from_kafka_records, to_kafka_records
 from knotwork.streaming import tables
 from knotwork.streaming.batches import BatchPairing
 from knotwork.streaming.job import StreamJob
@@ -64,11 +63,16 @@ def test_messages_wait_for_their_companions(spark, tmp_path, folder):
     assert deliver((5, "edge_batch_1"), (6, "vertex_batch_01"), (7, None), (8, "vertex_batch_2")).isEmpty()
     paired = deliver((9, "vertex_batch_1"), (3, "edge_batch_1"), (7, None))
     assert rows_of(paired.select("batch_no", "vertex.payload", "edge.message_id")) == [(1, "payload 9", 3)]
-    assert [worker_share(paired, worker, 2, "batch_no").count() for worker in (0, 1)] == [0, 1]
     assert rows_of(job.unpaired()) == [("t", 2, 8, None)]
     assert_same_rows(job.rejected.read(), [(6, "t", "vertex_batch_01"), (7, "t", None)])
 
 
+def test_workers_divide_the_batches(spark, odd):
+    first, second = (streams.stream_pair_batches(spark, odd.folder, worker=worker, workers=2) for worker in (0, 1))
+    assert not first.isEmpty() and not second.isEmpty()
+    assert_same_rows(first.union(second), odd.database.sql(streams.PAIRED_BATCHES_SQL).fetchall())
+
+
 def test_published_messages_parse_back(spark):
     attributes = {"x": "array<double>", "at": "timestamp_ntz", "counts": "map<string,bigint>", "flag": "boolean"}
     columns = ", ".join(["batch_id bigint, position int, vid bigint", *map(" ".join, attributes.items())])
@@ -77,7 +81,9 @@ def test_published_messages_parse_back(spark):
         (0, 1, 8, None, None, [], None),
     ]
     sent = as_messages(literal_rows(spark, rows, columns), "vertex", ["vid", *attributes], delimiter="|$")
-    received = sent.selectExpr("*", "1 AS message_id", "'t' AS topic")
+    stamped = ("'t' AS topic", "0L AS offset", "timestamp_millis(1500) AS timestamp")
+    received = from_kafka_records(to_kafka_records(sent).selectExpr("*", *stamped))
+    assert received.first().sent_at == datetime(1970, 1, 1, 0, 0, 1, 500_000)
     parsed = ParsedMessages(received, MessageLayout(attributes, {}, delimiter="|$")).vertices()
     assert_same_rows(
         parsed.selectExpr("batch_no", "local_index", "vid", "x", "at", "map_from_entries(counts)", "flag"), rows
