@@ -18,6 +18,7 @@ from knotwork.plans.workspace import materialize, materialize_measured
 from knotwork.topology import Topology
 
 MAX_TASK_EDGES = 2_000_000
+MAX_COPIES = 256
 
 
 class Component(NamedTuple):
@@ -63,7 +64,8 @@ class ComponentSplit:
             for batch in batches:
                 yield pa.concat_batches([_search_share(search, *row) for row in zip(*batch.columns, strict=True)])
 
-        tasks = self._small.selectExpr("label", f"least(size, ceil(size * edges / {task_work})) AS tasks")
+        wanted = f"ceil(size * edges / {task_work})"
+        tasks = self._small.selectExpr("label", f"least({wanted}, size, {MAX_COPIES}) AS tasks")
         return (
             self._edges.join(tasks, "label")
             .groupBy("label", "tasks")

@@ -108,9 +108,8 @@ class AlgorithmCatalog:
         def given_for(function: Callable) -> dict:
             return {key: value for key, value in parameters.items() if key in _options(function)}
 
-        return algorithm.function(
-            algorithm.prepare(graph, **given_for(algorithm.prepare)), **given_for(algorithm.function)
-        )
+        subject = algorithm.prepare(graph, **given_for(algorithm.prepare))
+        return algorithm.function(subject, **given_for(algorithm.function))
 
 
 def with_vertex_results(graph: PropertyGraph, e_types: str | list[str], results: DataFrame) -> PropertyGraph:

@@ -9,7 +9,7 @@ from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import Adjacency, gather, until_stable
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
-from knotwork.topology import Numbering, Topology
+from knotwork.topology import Numbering, Topology, with_and_against
 
 
 def _smallest_reaching(vertices: DataFrame, edges: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -62,10 +62,9 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     """
     numbering = Numbering(topology.unweighted())
     vertices, edges = numbering.topology.vertices, numbering.topology.edges
-    both_directions = "struct(src, dst, true AS forward), struct(dst AS src, src AS dst, false AS forward)"
     found, edges_left = [], True
     while edges_left:
-        arcs = edges.selectExpr(f"inline(array({both_directions}))")
+        arcs = with_and_against(edges)
         labels = _smallest_reaching(vertices, arcs, {"upstream": "forward", "downstream": "NOT forward"})
         found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = labels.where("upstream <> downstream")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from knotwork.plans.frames import partition_by, union_all
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize
-from knotwork.topology import Topology
+from knotwork.topology import Topology, with_and_against
 
 LONGEST_COUNTED_CYCLE = 4
 
@@ -54,10 +54,8 @@ def cycle_counts(topology: Topology, max_length: int = 4) -> DataFrame:
         raise ValueError("A cycle has at least 2 edges.")
     edges = topology.unweighted().saved().edges
     degrees = edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count().toDF("id", "degree")
-    arcs = materialize(_with_standings(edges, materialize(degrees)).select("src_standing", "dst_standing")).selectExpr(
-        "inline(array(struct(true AS forward, src_standing AS here, dst_standing AS next),"
-        " struct(false AS forward, dst_standing AS here, src_standing AS next)))"
-    )
+    ranked = materialize(_with_standings(edges, materialize(degrees)).select("src_standing", "dst_standing"))
+    arcs = with_and_against(ranked.toDF("src", "dst")).toDF("forward", "here", "next")
     halves = _half_cycles(arcs, max(2, (max_length + 1) // 2))
     visits = [_short_cycle_visits(halves[1].union(halves[2]))]
     visits += [_long_cycle_visits(halves, length) for length in range(LONGEST_COUNTED_CYCLE + 1, max_length + 1)]

@@ -153,9 +153,8 @@ def most_similar(
 def _matches(asking: DataFrame, offered: DataFrame) -> DataFrame:
     """Join on the feature. No feature offers more than a bounded list, which travels to the asking rows."""
     holders = offered.groupBy("feature").agg(F.expr("collect_list(struct(other, other_value, other_size)) AS holders"))
-    return attach(partition_by(asking, "id", "feature"), holders, ["feature"]).selectExpr(
-        "id", "value", "size", "inline(holders)"
-    )
+    joined = attach(partition_by(asking, "id", "feature"), holders, ["feature"])
+    return joined.selectExpr("id", "value", "size", "inline(holders)")
 
 
 def _split_holders(offered: DataFrame, hubs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
@@ -214,7 +213,9 @@ def _majority(voters: DataFrame, keys: list[str]) -> DataFrame:
         .count()
         .groupBy(*keys)
         .agg(
-            *map(F.expr, ("min(struct(-count, vote)).vote AS predicted", "max(count) AS votes", "sum(count) AS voters"))
+            F.expr("min(struct(-count, vote)).vote AS predicted"),
+            F.expr("max(count) AS votes"),
+            F.expr("sum(count) AS voters"),
         )
     )
 

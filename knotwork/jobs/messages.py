@@ -118,9 +118,8 @@ def _reindex(
 def reindex_batch_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn paired messages into edge lists over dense indexes per batch, with a self-loop on every vertex."""
     vertices, edges = _reindex(spark, data_dir, output_dir, "plain", PLAIN)
-    return union_all(
-        [edges.drop("e_type").withColumn("added", F.lit(False)), self_loops(vertices).withColumn("added", F.lit(True))]
-    )
+    given, loops = edges.drop("e_type"), self_loops(vertices)
+    return union_all([given.withColumn("added", F.lit(False)), loops.withColumn("added", F.lit(True))])
 
 
 REINDEXED_EDGES_SQL = f"""{WITH_MESSAGES_SQL}

@@ -4,11 +4,13 @@ People rate movies (Likes) and befriend each other (Friendship); papers cite eac
 arrive as feeds of writes: an edge's last write counts, provided that both of its ends exist.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import PropertyGraph
+from knotwork.operators.schema_changes import AddType
 from knotwork.plans.workspace import materialize, output_folder, run_together
 from knotwork.schema import Attribute, EdgeType, GraphSchema, VertexType
 from knotwork.sources.feeds import with_feed
@@ -147,20 +149,25 @@ def read_feed(spark: SparkSession, data_dir: str, e_type: str) -> DataFrame:
     return as_feed(read_table(spark, data_dir, SOURCE_TABLES[e_type]), e_type)
 
 
-def source_graph(spark: SparkSession, data_dir: str, *type_names: str) -> PropertyGraph:
-    """The named types and the vertex types at their ends, straight from the source tables; by default all."""
-    wanted = {SCHEMA.type(name).name for name in type_names or SCHEMA.type_names}
+def _with_source_types(graph: PropertyGraph, data_dir: str, type_names: Sequence[str]) -> PropertyGraph:
+    """Add from the source tables those of the named types, and of the types at their ends, that the graph lacks."""
+    wanted = {SCHEMA.type(name).name for name in type_names}
     wanted |= {end for edge in SCHEMA.edge_types if edge.name in wanted for pair in edge.ends for end in pair}
-    schema = GraphSchema.of(element for element in SCHEMA.types if element.name in wanted)
-    vertices = {
-        v.name: read_table(spark, data_dir, SOURCE_TABLES[v.name]).toDF(*v.columns) for v in schema.vertex_types
-    }
-    graph = PropertyGraph(spark, schema, vertices)
-    for edge in schema.edge_types:
-        graph = with_feed(graph, edge.name, read_feed(spark, data_dir, edge.name), "write_id")
+    wanted -= set(graph.schema.type_names)
+    for element in (element for element in SCHEMA.types if element.name in wanted):
+        rows = read_table(graph.spark, data_dir, SOURCE_TABLES[element.name])
+        if isinstance(element, VertexType):
+            graph = graph.with_type(element, rows.toDF(*element.columns))
+        else:
+            graph = with_feed(AddType(element).apply(graph), element.name, as_feed(rows, element.name), "write_id")
     return graph
 
 
+def source_graph(spark: SparkSession, data_dir: str, *type_names: str) -> PropertyGraph:
+    """The named types and the vertex types at their ends, straight from the source tables; by default all."""
+    return _with_source_types(PropertyGraph(spark, GraphSchema()), data_dir, type_names or SCHEMA.type_names)
+
+
 def with_saved_edges(graph: PropertyGraph, *e_types: str) -> PropertyGraph:
     """Resolve feeds once, for a job that reads their edges several times. Stored tables stay as they are."""
     unsaved = [name for name in e_types if name not in graph.locations]
@@ -174,14 +181,8 @@ def graph_store(spark: SparkSession, output_dir: str | None) -> GraphStore:
 
 def current_graph(store: GraphStore, data_dir: str, *type_names: str) -> PropertyGraph:
     """The store's latest graph. Those of the named types that it lacks come from the source tables."""
-    source = source_graph(store.spark, data_dir, *type_names)
-    if not store.exists():
-        return source
-    graph = store.load()
-    for element in source.schema.types:
-        if element.name not in graph.schema.type_names:
-            graph = graph.with_type(element, source.table(element.name))
-    return graph
+    graph = store.load() if store.exists() else PropertyGraph(store.spark, GraphSchema())
+    return _with_source_types(graph, data_dir, type_names)
 
 
 def commit_types(store: GraphStore, graph: PropertyGraph, *type_names: str) -> PropertyGraph:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.graph import PropertyGraph
-from knotwork.jobs.tables import LIKES, current_graph, graph_store, read_feed, read_table
+from knotwork.jobs.tables import LIKES, SCHEMA, current_graph, graph_store, read_feed, read_table
 from knotwork.operators.effects import KEEP, NAMED_OPERATORS, OVERWRITE
 from knotwork.operators.merging import WRITES
 from knotwork.operators.requests import VERTEX_MUST_EXIST, UpsertPolicy, apply_upserts
+from knotwork.operators.schema_changes import AddType, apply_edits
 from knotwork.operators.upserts import upsert_frame
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, output_folder, write_tables
@@ -26,11 +27,12 @@ CLIENT_ATTRIBUTES = {
 }
 
 
-def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, policy: UpsertPolicy) -> GraphStore:
-    store = graph_store(spark, output_dir)
-    graph = current_graph(store, data_dir, *policy.writable)
-    store.commit(*apply_upserts(graph, read_table(spark, data_dir, "write_requests"), policy))
-    return store
+def _apply(store: GraphStore, data_dir: str, policy: UpsertPolicy, *seeded: str) -> PropertyGraph:
+    """Apply the requests to the store. A type that it lacks starts from its source table if `seeded`, else empty."""
+    graph = current_graph(store, data_dir, *seeded)
+    missing = [AddType(SCHEMA.type(name)) for name in policy.writable if name not in graph.schema.type_names]
+    graph, _ = apply_edits(graph, missing)
+    return store.commit(*apply_upserts(graph, read_table(store.spark, data_dir, "write_requests"), policy))
 
 
 def upsert_documents_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def upsert_vertex_operators(spark: SparkSession, data_dir: str, output_dir: str
     """Merge ordered upserts into Person, with operators such as add, maximum and logical or."""
     writable = {"points": POINTS_OPERATORS, "verified": (OVERWRITE, "and", "or"), "home_state": (OVERWRITE,)}
     policy = UpsertPolicy({"Person": writable}, "e_type IS NULL AND v_type = 'Person'", modes=(), validate=False)
-    persons = _apply(spark, data_dir, output_dir, policy).load().audited_table("Person")
+    persons = _apply(graph_store(spark, output_dir), data_dir, policy, "Person").audited_table("Person")
     return persons.selectExpr("v_id AS person_id", *writable, f"{WRITES} AS writes")
 
 
@@ -56,14 +58,15 @@ def upsert_edges_guarded(spark: SparkSession, data_dir: str, output_dir: str | N
         modes=(VERTEX_MUST_EXIST,),
         validate=False,
     )
-    likes = _apply(spark, data_dir, output_dir, policy).load().audited_table("Likes")
+    likes = _apply(graph_store(spark, output_dir), data_dir, policy, "Likes").audited_table("Likes")
     return likes.selectExpr("from_id AS person_id", "to_id AS movie_id", "weight", f"{WRITES} AS writes")
 
 
 def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply upserts under their insert-only, update-only and ends-must-exist modes, and report on each."""
     scope = "v_type IN ('Person', 'Movie') AND (e_type IS NULL OR to_type IN ('Person', 'Movie'))"
-    store = _apply(spark, data_dir, output_dir, UpsertPolicy(CLIENT_ATTRIBUTES, scope, validate=False))
+    store = graph_store(spark, output_dir)
+    _apply(store, data_dir, UpsertPolicy(CLIENT_ATTRIBUTES, scope, validate=False), "Person", "Movie")
     parsable = store.report("requests").where("outcome <> 'unparsable'")
     return parsable.select(
         "request_id", "accepted_vertices", "skipped_vertices", "accepted_edges", "skipped_edges", "offenders"
@@ -72,7 +75,8 @@ def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def upsert_atomic_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate upserts against the schema and commit the sound ones; an atomic request is all or nothing."""
-    store = _apply(spark, data_dir, output_dir, UpsertPolicy(CLIENT_ATTRIBUTES, modes=()))
+    store = graph_store(spark, output_dir)
+    _apply(store, data_dir, UpsertPolicy(CLIENT_ATTRIBUTES, modes=()))
     return store.report("requests").select("request_id", "entries", "invalid", "applied", "outcome")
 
 

@@ -112,9 +112,8 @@ def subgraph_batches(
         batch_id = f"pmod({random_bits(batching.seed, 'from_id', 'to_id')}, {count})"
     edges = rows.selectExpr("*", f"{batch_id} AS batch_id")
     ends = edges.selectExpr("batch_id", "explode(array(from_id, to_id)) AS v_id").distinct()
-    vertices = with_group_ordinal(ends, ["batch_id"], ["v_id"], "index").join(
-        graph.table(vertex.name).selectExpr(*batch_columns(vertex, features, labels)), "v_id"
-    )
+    described = graph.table(vertex.name).selectExpr(*batch_columns(vertex, features, labels))
+    vertices = with_group_ordinal(ends, ["batch_id"], ["v_id"], "index").join(described, "v_id")
     for end in ("from", "to"):
         sided = vertices.selectExpr("batch_id", f"v_id AS {end}_id", *(f"{n} AS {end}_{n}" for n in ["index", *labels]))
         edges = edges.join(sided, ["batch_id", f"{end}_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.workspace import materialize, materialize_counted, materialize_measured
-from knotwork.topology import Topology
+from knotwork.topology import Topology, with_and_against
 
 PLACE = ["call_id", "forward", "id"]
 
@@ -24,18 +24,22 @@ class PathSubgraph(NamedTuple):
 
 
 class _TwoWaySearch:
-    """Frontier rows are `(call_id, forward, id, fan_out, ...)`, where `forward` tells the source's side."""
+    """Frontier rows are `(call_id, forward, id, fan_out, ...)`, where `forward` tells the source's side.
 
-    def __init__(self, topology: Topology):
+    Calls with the same two ends share one search, which goes by the smallest of their ids.
+    """
+
+    def __init__(self, topology: Topology, calls: DataFrame):
         self._vertices = topology.vertices
-        both = "struct(true AS forward, src AS id, dst AS next), struct(false AS forward, dst AS id, src AS next)"
-        arcs = topology.unweighted().saved().edges.selectExpr(f"inline(array({both}))")
+        self._calls = calls.select("call_id", "source", "target").distinct()
+        self._searches = materialize(calls.groupBy("source", "target").agg(F.min("call_id").alias("call_id")))
+        arcs = with_and_against(topology.unweighted().saved().edges).toDF("forward", "id", "next")
         self._fan_outs = materialize(arcs.groupBy("forward", "id").agg(F.count("*").alias("fan_out")))
         self._arcs = materialize(arcs.join(self._fan_outs.withColumnRenamed("id", "next"), ["forward", "next"], "left"))
 
-    def ends(self, calls: DataFrame) -> DataFrame:
-        """The two ends of each distinct call whose source and target are both in the graph."""
-        calls = calls.select("call_id", "source", "target").distinct()
+    def ends(self) -> DataFrame:
+        """The two ends of each search whose source and target are both in the graph."""
+        calls = self._searches
         for end in ("source", "target"):
             calls = calls.join(self._vertices.toDF(end), end, "left_semi")
         both = "array(struct(true AS forward, source AS id), struct(false AS forward, target AS id))"
@@ -52,6 +56,14 @@ class _TwoWaySearch:
         moving = rows.where("forward = turn").drop("turn", "fan_out")
         return rows.where("forward <> turn").drop("turn"), moving.join(self._arcs, ["forward", "id"])
 
+    def for_all_calls(self, found: PathSubgraph) -> PathSubgraph:
+        sharing = self._calls.join(self._searches.withColumnRenamed("call_id", "search"), ["source", "target"])
+
+        def copied(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("call_id", "search").join(sharing, "search").select(*rows.columns)
+
+        return PathSubgraph(copied(found.vertices), copied(found.edges))
+
 
 def shortest_paths(
     topology: Topology, calls: DataFrame, max_length: int = 6, all_shortest: bool = False
@@ -61,8 +73,8 @@ def shortest_paths(
     Vertices are `(call_id, id, step, path_length)` and edges `(call_id, src, dst, step, path_length)`,
     where `step` is the distance of `id` or `dst` from the source.
     """
-    search = _TwoWaySearch(topology)
-    frontier, size = materialize_counted(search.ends(calls).selectExpr("*", "0 AS depth", "id AS parent"))
+    search = _TwoWaySearch(topology, calls)
+    frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
     levels = [frontier]
     while size and len(levels) <= max_length:
         costs = (
@@ -83,7 +95,7 @@ def shortest_paths(
         )
         frontier, size = materialize_counted(union_all([waiting, found]))
         levels.append(frontier.where("is_new").drop("is_new"))
-    return _walk_back(union_all(levels), all_shortest)
+    return search.for_all_calls(_walk_back(union_all(levels), all_shortest))
 
 
 def _walk_back(reached: DataFrame, all_shortest: bool) -> PathSubgraph:
@@ -125,8 +137,8 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1.")
-    search = _TwoWaySearch(topology)
-    frontier = materialize(search.ends(calls.where("source <> target")).selectExpr("*", "array(id) AS trail"))
+    search = _TwoWaySearch(topology, calls.where("source <> target"))
+    frontier = materialize(search.ends().selectExpr("*", "array(id) AS trail"))
     levels = []
     for length in range(1, max_length + 1):
         costs = frontier.groupBy("call_id").agg(
@@ -140,19 +152,20 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
         levels.append(frontier.withColumn("length", F.lit(length)))
         if not size:
             break
-    halves = union_all(levels)
+    return search.for_all_calls(_join_halves(union_all(levels)))
+
+
+def _join_halves(halves: DataFrame) -> PathSubgraph:
     heads = halves.where("forward").selectExpr("call_id", "length", "id", "trail AS head")
     tails = halves.where("NOT forward").selectExpr("call_id", "length", "id", "slice(trail, 2, length) AS tail")
-    edges = (
+    steps = "inline(arrays_zip(slice(path, 1, length), slice(path, 2, length))) AS (src, dst)"
+    edges = materialize(
         heads.join(tails, ["call_id", "length", "id"])
         .where("NOT arrays_overlap(head, tail)")
         .selectExpr("call_id", "length", "head || tail AS path")
-        .selectExpr(
-            "call_id", "length", "inline(arrays_zip(slice(path, 1, length), slice(path, 2, length))) AS (src, dst)"
-        )
+        .selectExpr("call_id", "length", steps)
         .groupBy("call_id", "src", "dst")
         .agg(F.min("length").alias("min_length"))
     )
-    edges = materialize(edges)
     ends = edges.selectExpr("call_id", "explode(array(src, dst)) AS id", "min_length")
     return PathSubgraph(ends.groupBy("call_id", "id").agg(F.min("min_length").alias("min_length")), edges)

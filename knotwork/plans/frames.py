@@ -34,7 +34,6 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than cores before costly per-row work. Larger scans stay in place."""
+    """Spread what comes from no more files than there are cores, before costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    return rows.repartition(max(cores, shuffle_width(rows.sparkSession))) if 0 < files < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) <= cores else rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import PropertyGraph
 from knotwork.plans.frames import partition_by
 from knotwork.plans.ordinals import with_ordinal
-from knotwork.plans.workspace import materialize, materialize_measured
+from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.schema import Attribute, EdgeType, VertexType
 from knotwork.search.documents import with_documents
 
@@ -43,15 +43,13 @@ def with_entities(graph: PropertyGraph, documents: DataFrame, rules: EntityRules
     words = rf"regexp_extract_all(passage, r'(?<!\p{{L}})\p{{L}}{{{rules.min_letters},}}+', 0)"
     terms = f"array_distinct(transform({words}, word -> lower(word)))"
     passages = rf"array_distinct(transform(split(content, '\n'), passage -> {terms}))"
-    parsed, measured = materialize_measured(
-        documents.selectExpr("document_id", f"{passages} AS passages"), total="count(*)"
-    )
+    parsed = documents.selectExpr("document_id", f"{passages} AS passages")
+    parsed, total = materialize_counted(parsed)
     mentions = parsed.selectExpr("document_id", "explode(array_distinct(flatten(passages))) AS term")
-    most = int(measured["total"] * Fraction(str(rules.max_share)))
+    most = int(total * Fraction(str(rules.max_share)))
     counts = mentions.groupBy("term").agg(F.count("*").alias("documents"))
-    entities = with_ordinal(
-        materialize(counts.where(f"documents BETWEEN {rules.min_documents} AND {most}")), ["term"], "entity"
-    )
+    qualified = materialize(counts.where(f"documents BETWEEN {rules.min_documents} AND {most}"))
+    entities = with_ordinal(qualified, ["term"], "entity")
     related = (
         _shared_passages(parsed, entities)
         .where(f"shared_docs >= {rules.min_shared}")
@@ -62,9 +60,7 @@ def with_entities(graph: PropertyGraph, documents: DataFrame, rules: EntityRules
         with_documents(graph, documents)
         .with_type(ENTITY, entities.selectExpr("term AS v_id", "documents"))
         .with_type(RELATIONSHIP, related.select(*RELATIONSHIP.columns))
-        .with_type(
-            MENTIONS, mentions.join(entities, "term", "left_semi").selectExpr("document_id AS from_id", "term AS to_id")
-        )
+        .with_type(MENTIONS, mentions.join(entities, "term").selectExpr("document_id AS from_id", "term AS to_id"))
     )
 
 

@@ -8,7 +8,7 @@
 from pyspark.sql import DataFrame
 
 from knotwork.functions import json_values as js
-from knotwork.plans.frames import partition_by
+from knotwork.plans.frames import use_all_cores
 from knotwork.plans.workspace import materialize_measured
 
 REQUEST_COLUMNS = (
@@ -23,10 +23,10 @@ ENTRY_COLUMNS = (
 
 
 class WriteRequests:
-    """Distinct requests, parsed once. `request_id` is the order in which they apply."""
+    """Distinct requests, parsed once. `request_id` is the order in which they apply; a retry is an exact copy."""
 
     def __init__(self, requests: DataFrame):
-        distinct = partition_by(requests, "request_id").dropDuplicates(["request_id"])
+        distinct = use_all_cores(requests.distinct())
         parsed = distinct.selectExpr("*", f"{js.document('payload')} AS document").selectExpr(
             "* EXCEPT (payload)",
             f"{js.is_object('document')} AS parsable",

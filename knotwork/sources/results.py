@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions import json_values as js
-from knotwork.plans.frames import partition_by
+from knotwork.plans.frames import use_all_cores
 from knotwork.plans.workspace import materialize
 from knotwork.schema import KEY_COLUMNS
 
 
 def _documents(responses: DataFrame) -> DataFrame:
-    distinct = partition_by(responses.select("call_id", "response"), "call_id").dropDuplicates(["call_id"])
+    distinct = use_all_cores(responses.select("call_id", "response").distinct())
     return distinct.selectExpr("*", f"{js.document('response')} AS document")
 
 

@@ -12,6 +12,8 @@ from knotwork import files
 from knotwork.plans.workspace import run_together, scratch_scope
 from knotwork.streaming.tables import IncrementalTable, Merge, appended
 
+ROWS_PER_REPLAY_FILE = 250_000
+
 
 class StreamJob(ABC):
     """Keeps tables in `folder` current from a stream.
@@ -67,8 +69,10 @@ def replay(table: DataFrame, path: str, folder: str, order: str, increments: int
     if file_count < max(increments, 2):
         if not files.exists(spark, f"{folder}/replay.json"):
             copy = f"replay-{uuid.uuid4().hex[:8]}"
-            table.repartitionByRange(increments, order).write.parquet(f"{folder}/{copy}")
-            files.publish_json(spark, f"{folder}/replay.json", copy)
-        path, file_count = f"{folder}/{files.read_json(spark, f'{folder}/replay.json')}", increments
+            pieces = increments * (1 + table.count() // (increments * ROWS_PER_REPLAY_FILE))
+            table.repartitionByRange(pieces, order).write.parquet(f"{folder}/{copy}")
+            files.publish_json(spark, f"{folder}/replay.json", {"path": copy, "files": pieces})
+        copied = files.read_json(spark, f"{folder}/replay.json")
+        path, file_count = f"{folder}/{copied['path']}", copied["files"]
     files_per_increment = -(-file_count // increments)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(path)

@@ -36,9 +36,8 @@ class LoadingStream(StreamJob):
     def update(self, rows: DataFrame, increment: int) -> None:
         checked = self._job.check(rows)
         mapped = (f"{sql} AS `{name}`" for name, sql in self._target.columns.items())
-        writes = self._job.records(checked, self._tag).where(self._target.where).selectExpr(
-            *mapped, "line_id", "1L AS writes"
-        )
+        records = self._job.records(checked, self._tag).where(self._target.where)
+        writes = records.selectExpr(*mapped, "line_id", "1L AS writes")
         counts = checked.selectExpr(f"{increment}L AS increment", "count(fields) AS valid", "count(reason) AS rejected")
         self.add_all(
             increment,

@@ -51,9 +51,8 @@ class SnapshotStream(StreamJob):
     def update(self, rows: DataFrame, increment: int) -> None:
         dating = ("write_id", "first_tick", "last_tick")
         latest = materialize(rows.groupBy(*PAIR).agg(*(F.max_by(name, "write_id").alias(name) for name in dating)))
-        stored = self._edges.read(before=increment, among=latest.select(*PAIR)).select(
-            *PAIR, F.struct(*dating).alias("old")
-        )
+        stored = self._edges.read(before=increment, among=latest.select(*PAIR))
+        stored = stored.select(*PAIR, F.struct(*dating).alias("old"))
         redated = materialize(latest.join(stored, PAIR, "left").where("old IS NULL OR write_id > old.write_id"))
         signed = redated.selectExpr(
             *PAIR,
@@ -65,10 +64,9 @@ class SnapshotStream(StreamJob):
         changes = [
             degree_changes.groupBy("number").agg(F.expr("sum(change) div 2 AS live_edges")),
             self._connection_changes(degree_changes, increment),
+            _steps(self._present.where(F.lit(increment == 0)), "1", "present_vertices"),
         ]
-        if increment == 0:
-            changes.append(_steps(self._present, "1", "present_vertices"))
-        totals = self._merge_totals(union_all([self._totals.read(before=0), *changes]))
+        totals = self._merge_totals(union_all(changes))
         self.add_all(increment, {self._edges: redated.drop("old"), self._degrees: degree_changes, self._totals: totals})
 
     def _connection_changes(self, degree_changes: DataFrame, increment: int) -> DataFrame:

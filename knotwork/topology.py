@@ -144,6 +144,12 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(mirrored, *_carried(edges))
 
 
+def with_and_against(edges: DataFrame) -> DataFrame:
+    """`(forward, src, dst)`: each edge as it is, and turned about with `forward` false."""
+    both = "struct(true AS forward, src, dst), struct(false AS forward, dst AS src, src AS dst)"
+    return edges.selectExpr(f"inline(array({both}))")
+
+
 def _carried(edges: DataFrame) -> list[str]:
     return [name for name in edges.columns if name not in ("src", "dst")]
 
