@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.components import named_by_smallest_member
+from knotwork.algorithms.components import named_by_smallest_member, regrouped
 from knotwork.functions.draws import random_fraction
 from knotwork.plans.iteration import Adjacency, gather, repeat, until_stable
 from knotwork.plans.skew import attach, with_group_total
 from knotwork.plans.workspace import SavedState, materialize, materialize_measured
-from knotwork.topology import Topology
+from knotwork.topology import Topology, between_groups
 
 # Only this share of the vertices that want to move do so at once; else neighbours would swap for ever.
 MOVING_SHARE = 0.6
@@ -76,9 +76,7 @@ def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> Data
         partitions.append((modularity, members))
         if communities is None:
             break
-        edges = materialize(_coarsened(edges, communities))
-        moved = members.join(communities.toDF("label", "community"), "label", "left")
-        members = moved.selectExpr("id", "coalesce(community, label) AS label")
+        edges, members = materialize(between_groups(edges, communities)), regrouped(members, communities)
     modularity, members = max(partitions, key=lambda partition: partition[0])
     return named_by_smallest_member(materialize(members), "community").withColumn("modularity", F.lit(modularity))
 
@@ -137,13 +135,3 @@ def _best_moves(adjacency: Adjacency, state: DataFrame, total: float) -> DataFra
         "max(if(inside IS NULL, NULL, value)) AS staying",
         "max(if(inside IS NULL, struct(value, community), NULL)) AS best",
     )
-
-
-def _coarsened(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    return (
-        edges.join(communities.toDF("src", "from_community"), "src")
-        .join(communities.toDF("dst", "to_community"), "dst")
-        .groupBy("from_community", "to_community")
-        .agg(F.sum("weight"))
-        .toDF("src", "dst", "weight")
-    )

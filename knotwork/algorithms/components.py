@@ -1,44 +1,50 @@
 """Weakly and strongly connected components, by spreading the smallest of random vertex numbers."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
-from knotwork.plans.iteration import Adjacency, gather, until_stable
+from knotwork.plans.iteration import Adjacency, gather, repeat, until_stable
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
-from knotwork.topology import Numbering, Topology, with_and_against
+from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
+STEPS_PER_LEVEL = 4
 
-def _smallest_reaching(vertices: DataFrame, edges: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """For each `{column: edge condition}`, the smallest id that reaches a vertex along such edges.
 
-    Between batches of steps, a vertex also adopts the label of the vertex that its label names. Long
-    chains then take a logarithmic number of steps rather than one per edge.
-    """
+def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: DataFrame) -> DataFrame:
+    """One step in which each `{column: edge condition}` takes the smallest value that such edges bring."""
     smallest = {name: f"min(if(id = dst OR {along}, {name}, NULL))" for name, along in labels.items()}
     lowered = " OR ".join(f"{sql} < max(if(id = dst, {name}, NULL))" for name, sql in smallest.items())
-    aggregates = [*(f"{sql} AS {name}" for name, sql in smallest.items()), f"{lowered} AS changed"]
+    columns = (f"{sql} AS {name}" for name, sql in smallest.items())
+    return gather(adjacency.send_changes(state), *columns, f"{lowered} AS changed")
 
-    def jump(state: DataFrame) -> DataFrame:
-        jumped = state
-        for name in labels:
-            further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
-            adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
-            jumped = jumped.join(further, name, "left").withColumns(adopted).drop("further")
-        return jumped
 
-    start = vertices.selectExpr("id", *(f"id AS {name}" for name in labels), "true AS changed")
-    with Adjacency(edges, loops_on=vertices) as adjacency:
-        return until_stable(start, lambda state: gather(adjacency.send_changes(state), *aggregates), jump)
+def component_labels(topology: Topology) -> DataFrame:
+    """Saved `(id, label)` rows, where the label is the smallest id in the vertex's connected component.
 
+    After a few steps, the vertices that share a label become one, and the search goes on in that much
+    smaller graph. With ids in random order, as in a `Numbering`, even long chains need few such levels.
+    """
+    vertices, edges = topology.vertices, topology.unweighted().undirected().saved().edges
+    levels, edges_left = [], True
+    while edges_left:
+        start = vertices.selectExpr("id", "id AS label", "true AS changed")
+        with Adjacency(edges, loops_on=vertices) as adjacency:
+            labels = repeat(start, partial(_spread_smallest, adjacency, {"label": "true"}), STEPS_PER_LEVEL)
+        levels.append(labels.drop("changed"))
+        edges, edges_left = materialize_counted(between_groups(edges, levels[-1]).where("src <> dst"))
+        vertices = edges.selectExpr("src AS id").distinct()
+    return materialize(reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels)))
 
-def component_labels(topology: Topology) -> DataFrame:
-    """Saved `(id, label)` rows, where the label is the smallest id in the vertex's connected component."""
-    edges = topology.unweighted().undirected().saved().edges
-    return _smallest_reaching(topology.vertices, edges, {"label": "true"})
+
+def regrouped(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """`(id, label)` members after some of their groups got the new labels in `(group, label)` rows."""
+    moved = members.join(merged.toDF("label", "new_label"), "label", "left")
+    return moved.selectExpr("id", "coalesce(new_label, label) AS label")
 
 
 def named_by_smallest_member(labels: DataFrame, name: str) -> DataFrame:
@@ -64,8 +70,7 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     vertices, edges = numbering.topology.vertices, numbering.topology.edges
     found, edges_left = [], True
     while edges_left:
-        arcs = with_and_against(edges)
-        labels = _smallest_reaching(vertices, arcs, {"upstream": "forward", "downstream": "NOT forward"})
+        labels = _smallest_either_way(vertices, edges)
         found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = labels.where("upstream <> downstream")
         edges = materialize(
@@ -79,6 +84,24 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     return topology.for_every_vertex(components, component="id", component_size="1L")
 
 
+def _smallest_either_way(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """`(id, upstream, downstream)`: the smallest id that reaches a vertex, and the smallest that it reaches."""
+    labels = {"upstream": "forward", "downstream": "NOT forward"}
+
+    def jump(state: DataFrame) -> DataFrame:
+        """Adopt the label of the vertex that the own label names, which cuts long chains short."""
+        jumped = state
+        for name in labels:
+            further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
+            adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
+            jumped = jumped.join(further, name, "left").withColumns(adopted).drop("further")
+        return jumped
+
+    start = vertices.selectExpr("id", "id AS upstream", "id AS downstream", "true AS changed")
+    with Adjacency(with_and_against(edges), loops_on=vertices) as adjacency:
+        return until_stable(start, partial(_spread_smallest, adjacency, labels), jump)
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges that no edge leads into or on from."""
     entered, left = (edges.selectExpr(end).distinct() for end in ("dst AS src", "src AS dst"))

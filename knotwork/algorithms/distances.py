@@ -52,11 +52,11 @@ def closeness(topology: Topology, max_task_edges: int = MAX_TASK_EDGES) -> DataF
 
 def closeness_estimate(topology: Topology, landmarks: int = SEARCHES_PER_ROW, seed: int = 42) -> DataFrame:
     """Closeness from the distances to random landmarks in each component; exact in smaller components."""
-    topology = topology.unweighted().saved()
+    numbering = Numbering(topology.unweighted())
     order = [F.expr(random_bits(seed, "id")), "id"]
-    chosen = top_per_group(component_labels(topology), ["label"], order, landmarks)
-    sums = _search_by_joins(topology, chosen.selectExpr("id", "rank - 1 AS slot"), landmarks)
-    return _centralities(topology, sums).select("id", "closeness")
+    chosen = top_per_group(component_labels(numbering.topology), ["label"], order, landmarks)
+    sums = _search_by_joins(numbering.topology, chosen.selectExpr("id", "rank - 1 AS slot"), landmarks)
+    return _centralities(topology, numbering.restore(sums)).select("id", "closeness")
 
 
 def _centralities(topology: Topology, sums: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that `DataFrame.inputFiles` names."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in sorted order; none if the folder is missing."""
     system, location = _locate(spark, folder)

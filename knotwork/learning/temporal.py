@@ -105,3 +105,25 @@ def inherited_feature(parents: DataFrame, ticks: Ticks, children: str, start: st
             "coalesce(try_element_at(present, -1).value, 0) AS value",
         )
     )
+
+
+def feature_from_children(parents: DataFrame, live: DataFrame, ticks: Ticks, feature: str) -> DataFrame:
+    """The same for children that are vertices, from their live edges to the parent, which carry the feature.
+
+    Here the last child is that with the greatest id.
+    """
+    given = (
+        live.selectExpr("to_id AS v_id", "from_id", feature, "explode(sequence(first_tick, last_tick)) AS number")
+        .groupBy("v_id", "number")
+        .agg(F.count("*").alias("children_present"), F.max_by(feature, "from_id").alias("value"))
+    )
+    return (
+        parents.selectExpr("v_id", f"explode(sequence(0L, {ticks.count - 1})) AS number")
+        .join(given, ["v_id", "number"], "left")
+        .selectExpr(
+            f"{ticks.time_of('number')} AS tick",
+            "v_id",
+            "coalesce(children_present, 0) AS children_present",
+            "coalesce(value, 0) AS value",
+        )
+    )

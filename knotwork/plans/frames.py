@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from knotwork import files
+
+SMALL_FILE_BYTES = 256 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -34,6 +38,8 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread what comes from no more files than there are cores, before costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) <= cores else rows
+    """Spread what comes from a few small files before costly per-row work. Larger inputs stay in place."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = 0 < len(paths) <= cores and all(files.size_of(spark, path) <= SMALL_FILE_BYTES for path in paths)
+    return rows.repartition(cores) if is_narrow else rows

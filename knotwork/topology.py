@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.conditions import Condition, as_filter
 from knotwork.graph import PropertyGraph
 from knotwork.plans.frames import union_all
+from knotwork.plans.ordinals import with_ordinal
 from knotwork.plans.workspace import materialize
 
 
@@ -110,7 +111,7 @@ class Numbering:
             self._numbers = topology.vertices.withColumn("number", F.xxhash64("id"))
             edges = edges.withColumns({end: F.xxhash64(end) for end in ("src", "dst")})
         else:
-            serial = materialize(topology.vertices.withColumn("serial", F.monotonically_increasing_id()))
+            serial = with_ordinal(topology.vertices, ["id"], "serial")
             self._numbers = serial.select("id", F.xxhash64("serial").alias("number"))
             for end in ("src", "dst"):
                 edges = edges.join(self._numbers.toDF(end, "number"), end).withColumn(end, F.col("number"))
@@ -150,6 +151,12 @@ def with_and_against(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"inline(array({both}))")
 
 
+def between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges after each `(id, group)` vertex is replaced by its group. Those within a group become a loop."""
+    grouped = edges.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
+    return _merge_parallel(grouped.selectExpr("src_group AS src", "dst_group AS dst", *_carried(edges)))
+
+
 def _carried(edges: DataFrame) -> list[str]:
     return [name for name in edges.columns if name not in ("src", "dst")]
 

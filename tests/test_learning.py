@@ -14,7 +14,7 @@ from knotwork.learning.batches import Batching, read_batch, vertex_batches, work
 from knotwork.learning.features import feature_vector
 from knotwork.learning.sampling import Sampler
 from knotwork.learning.splits import random_split
-from knotwork.learning.temporal import Ticks
+from knotwork.learning.temporal import Ticks, feature_from_children, live_spans
 from knotwork.plans.frames import literal_rows
 from tests import brute_force
 from tests.support import adjacency, assert_same_rows, grouped, rows_of
@@ -201,6 +201,19 @@ def test_spans_at_the_very_edges_of_ticks(spark):
     assert [row[3] for row in rows_of(ticks.spans(rows, "since", "until", end_inclusive=True))] == [3, 3, 4, 4]
 
 
+def test_a_feature_passes_from_child_vertices_to_their_parent(spark):
+    ticks = Ticks(datetime(2024, 1, 1), datetime(2024, 1, 6))
+    spans = "v_id string, first_tick bigint, last_tick bigint"
+    items, offers = literal_rows(spark, [("lamp", 1, 4)], spans), literal_rows(spark, [("a", 0, 2), ("b", 2, 3)], spans)
+    links = literal_rows(
+        spark,
+        [("a", "lamp", 2.5, 0, 4), ("b", "lamp", 6.0, 0, 4), ("gone", "lamp", 9.0, 0, 4)],
+        "from_id string, to_id string, price double, first_tick bigint, last_tick bigint",
+    )
+    prices = feature_from_children(items, live_spans(links, offers, items), ticks, "price").orderBy("tick")
+    assert [row[2:] for row in rows_of(prices)] == [(0, 0.0), (1, 2.5), (2, 6.0), (1, 6.0), (0, 0.0)]
+
+
 def predictions(spark, *batches):
     rows = [
         (len(batch) * 10 + n, 0, number, scores, float(y))
