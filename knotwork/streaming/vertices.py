@@ -10,7 +10,7 @@ from knotwork.operators.effects import reduce_effects
 from knotwork.operators.integrity import barred_vertices, ids_by_type, without_vertices
 from knotwork.operators.merging import WRITES
 from knotwork.operators.requests import typed_writes
-from knotwork.plans.frames import literal_rows, union_all
+from knotwork.plans.frames import literal_rows, partition_by, union_all
 from knotwork.plans.workspace import materialize, materialize_measured
 from knotwork.sources.requests import ENTRY_COLUMNS, WriteRequests
 from knotwork.streaming.job import StreamJob
@@ -41,7 +41,7 @@ class VertexStream(StreamJob):
         )
 
     def update(self, rows: DataFrame, increment: int) -> None:
-        requests, v_type = WriteRequests(rows), self._vertex.name
+        requests, v_type = WriteRequests(partition_by(rows, "request_id")), self._vertex.name
         writes = typed_writes(self._graph.schema, v_type, requests.entries(), self._operators)
         deletions = ids_by_type(self._graph, requests.deletions())[v_type].drop("v_type")
         events = materialize(
