@@ -45,16 +45,20 @@ class _TwoWaySearch:
         both = "array(struct(true AS forward, source AS id), struct(false AS forward, target AS id))"
         return calls.selectExpr("call_id", f"inline({both})").join(self._fan_outs, ["forward", "id"], "left")
 
-    def advance(self, frontier: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def advance(self, frontier: DataFrame, costs: DataFrame, is_last: bool) -> tuple[DataFrame, DataFrame]:
         """The rows of each call's dearer side, and those of its cheaper side with each `next` vertex.
 
-        The `fan_out` of the latter is that of `next`. `costs` has `(call_id, ahead, behind)`, and
-        a call ends when either side has nowhere to go.
+        The `fan_out` of the latter is that of `next`. `costs` has `(call_id, ahead, behind)`, and a call
+        ends when either side has nowhere to go. The last and widest step keeps only what meets the other side.
         """
         turns = costs.where("ahead > 0 AND behind > 0").selectExpr("call_id", "ahead <= behind AS turn")
         rows = frontier.join(turns, "call_id")
-        moving = rows.where("forward = turn").drop("turn", "fan_out")
-        return rows.where("forward <> turn").drop("turn"), moving.join(self._arcs, ["forward", "id"])
+        waiting = rows.where("forward <> turn").drop("turn")
+        moving = rows.where("forward = turn").drop("turn", "fan_out").join(self._arcs, ["forward", "id"])
+        if is_last:
+            opposite = frontier.selectExpr("call_id", "NOT forward AS forward", "id AS next")
+            moving = moving.join(opposite, opposite.columns, "left_semi")
+        return waiting, moving
 
     def for_all_calls(self, found: PathSubgraph) -> PathSubgraph:
         sharing = self._calls.join(self._searches.withColumnRenamed("call_id", "search"), ["source", "target"])
@@ -75,6 +79,7 @@ def shortest_paths(
     """
     search = _TwoWaySearch(topology, calls)
     frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
+    # Where the searches start, a vertex is its own parent.
     levels = [frontier]
     while size and len(levels) <= max_length:
         costs = (
@@ -87,7 +92,8 @@ def shortest_paths(
             .agg(*map(F.expr, ("sum(ahead) AS ahead", "sum(behind) AS behind", "count(ahead, behind) AS met")))
             .where("met = 0")
         )
-        waiting, moving = search.advance(frontier.drop("is_new", "parent").distinct(), costs)
+        places = frontier.drop("is_new", "parent").distinct()
+        waiting, moving = search.advance(places, costs, is_last=len(levels) == max_length)
         found = (
             moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
             .join(union_all(levels), PLACE, "left_anti")
@@ -144,7 +150,7 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
         costs = frontier.groupBy("call_id").agg(
             F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
         )
-        waiting, moving = search.advance(frontier, costs)
+        waiting, moving = search.advance(frontier, costs, is_last=length == max_length)
         extended = "if(forward, trail || array(next), array(next) || trail) AS trail"
         simple = moving.where("NOT array_contains(trail, next)")
         longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", extended)

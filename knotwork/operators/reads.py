@@ -163,7 +163,7 @@ def _with_end_attributes(graph: PropertyGraph, e_type: str, wanted: Mapping[str,
             graph.table(v_type).selectExpr(
                 f"'{v_type}' AS {end}_type",
                 f"CAST(v_id AS {id_type}) AS {end}_id",
-                *(f"`{by_type[v_type]}` AS {end}_{label}" for label, by_type in wanted.items()),
+                *(f"{by_type.get(v_type, 'string(NULL)')} AS {end}_{label}" for label, by_type in wanted.items()),
             )
             for v_type in edge.end_types(end)
         )

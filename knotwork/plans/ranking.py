@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.plans.frames import shuffle_width
+
 SCORE_DECIMALS = 9
 
 
@@ -31,9 +33,9 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return frame.withColumn(rank, position).where(f"{rank} <= {limit}")
 
-    settings = rows.sparkSession.conf
-    if limit >= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        salt = F.pmod(F.xxhash64(*hashable), F.lit(shuffle_width(rows.sparkSession)))
         rows = keep_first(rows, [*keys, salt]).drop(rank)
     return keep_first(rows, keys)
 
