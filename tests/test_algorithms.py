@@ -146,7 +146,7 @@ def test_feature_table(spark, odd):
     assert_same_rows(algorithms.vertex_feature_table(spark, odd.folder), expected)
 
 
-def test_the_catalogue_checks_names_and_parameters():
+def test_the_catalogue_refuses_unknown_names_and_parameters():
     catalog = AlgorithmCatalog()
     assert "pagerank" in catalog.names("centrality")
     assert catalog["pagerank"].parameters.items() >= {
