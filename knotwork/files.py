@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and in full, so that it means the same to every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The bytes of a file that `DataFrame.inputFiles` names."""
     system, location = _locate(spark, unquote(uri))

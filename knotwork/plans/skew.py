@@ -12,6 +12,7 @@ LANE = "_lane"
 LANES_PER_PARTITION = 4
 # Rows per lane in many-to-many joins, where the work of a key grows with the square of its rows.
 FAN_OUT_LANE_ROWS = 512
+MIN_LANE_ROWS = 256
 
 
 def lane_count(spark: SparkSession) -> int:
@@ -74,6 +75,12 @@ class Lanes:
         return rows.join(self._hot, self._key, "left").withColumn(LANE, F.expr(lane)).drop("_lanes")
 
 
+def attach_salted(rows: DataFrame, summary: DataFrame, key: str, deal_by: str) -> DataFrame:
+    """Left-join one summary row per key to saved rows, dealing a hot key's rows over lanes by another column."""
+    lanes = Lanes(rows, key, MIN_LANE_ROWS, share=1 / lane_count(rows.sparkSession))
+    return lanes.deal(rows, deal_by).join(lanes.copy(materialize(summary)), lanes.join_keys, "left").drop(LANE)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, deal_by: str) -> DataFrame:
     """A many-to-many inner join in which the matches of a hot key are produced by many tasks."""
     lanes = Lanes(right, key, FAN_OUT_LANE_ROWS)
