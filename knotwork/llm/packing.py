@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.texts import text_function
+from knotwork.llm.texts import bounded_slices
 from knotwork.llm.tokens import ID_TYPE, Encoder, id_bytes
 from knotwork.plans.ordinals import with_ordinal
 from knotwork.plans.workspace import materialize
@@ -33,20 +33,23 @@ def cut_pieces(
     A null or empty text is one piece of just `end_id`. Repeated rows and null ids are documents like any
     other, and other columns are ignored.
     """
-    cut = text_function(
-        partial(_pieces_of, encoder, capacity, id_bytes([end_id])),
-        "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>",
-    )
-    return documents.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.inline("pieces"))
-
-
-def _pieces_of(encoder: Encoder, capacity: int, ending: bytes, texts: pa.Array) -> list[list[tuple]]:
-    def pieces(ids: bytes) -> list[tuple]:
-        width = ID_TYPE.itemsize
-        bounds = pairwise([0, *reversed(range(len(ids) // width, 0, -capacity))])
-        return [(at, start, end - start, ids[start * width : end * width]) for at, (start, end) in enumerate(bounds)]
-
-    return [pieces(ids + ending) for ids in encoder.encode(texts)]
+    columns = f"doc_id {dict(documents.dtypes)['doc_id']}, piece int, start bigint, length bigint, ids binary"
+    return documents.select("doc_id", "text").mapInArrow(partial(_pieces, encoder, capacity, end_id), columns)
+
+
+def _pieces(
+    encoder: Encoder, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Ids are larger than their text, so each slice's pieces leave the task before the next is tokenized."""
+    ending, width = id_bytes([end_id]), ID_TYPE.itemsize
+    for documents in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
+        pieces = []
+        for row, ids in enumerate(ids + ending for ids in encoder.encode(documents["text"].fill_null(""))):
+            bounds = pairwise([0, *reversed(range(len(ids) // width, 0, -capacity))])
+            pieces += [(row, at, a, b - a, ids[a * width : b * width]) for at, (a, b) in enumerate(bounds)]
+        rows, numbers, *others = map(pa.array, zip(*pieces, strict=True))
+        columns = [documents["doc_id"].take(rows), numbers.cast(pa.int32()), *others]
+        yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
 def fullest_subset(available: Mapping[int, int], room: int) -> list[int]:

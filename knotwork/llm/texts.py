@@ -14,6 +14,12 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 4 * 2**20
 
 
+def bounded_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive ranges of rows, each with at most `slice_bytes` of text plus one text."""
+    slice_of = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64) // slice_bytes
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(slice_of, prepend=-1)), len(texts)])]
+
+
 def text_function(
     compute: Callable[[pa.Array], Iterable], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[str | Column], Column]:
@@ -26,9 +32,8 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        slice_of = np.cumsum(pc.binary_length(texts), dtype=np.int64) // slice_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(texts)]
-        return pa.concat_arrays([pa.array(compute(texts[start:end]), arrow_type) for start, end in pairwise(cuts)])
+        results = [pa.array(compute(texts[rows]), arrow_type) for rows in bounded_slices(texts, slice_bytes)]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Without this mark the optimizer copies the call into every filter on its result.
     return F.arrow_udf(over_texts, data_type).asNondeterministic()

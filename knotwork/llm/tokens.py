@@ -2,22 +2,30 @@
 
 import json
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from knotwork.llm.texts import cut_bytes, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_CACHE_BYTES = 96 * 2**20
-CACHE_ENTRY_BYTES = 160
+MAX_CACHE_BYTES = 32 * 2**20
 WORDS_PER_CALL = 8192
+WORDS_PER_STRING = 16
+# A byte-level tokenizer never merges one of these with a letter before it, or a space with any other non-space.
+PUNCTUATION, SPACES = ".,;:!?", " \n"
 # The bytes in which the UTF-8 form of a white-space character can end.
-ENDS_A_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+SPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+# Per byte, as bits: whether it is a space or punctuation, and which of the two may be cut off after it.
+BEGINS = bytes((chr(code) in SPACES) + 2 * (chr(code) in PUNCTUATION) for code in range(256))
+ALLOWS = bytes((code not in SPACE_ENDINGS) + 2 * (chr(code) in string.ascii_letters) for code in range(256))
 
 
 def id_bytes(ids) -> bytes:
@@ -34,17 +42,20 @@ class Encoder:
     def __init__(self, path: str | None = None, specials_as_text: bool = False):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         self._specials_as_text = specials_as_text
-        self.is_byte_level = _is_plain_byte_level(json.loads(self._definition))
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        definition = json.loads(self._definition)
+        self.is_byte_level = _is_plain_byte_level(definition)
+        self._token_bytes = _token_bytes(definition) if self.is_byte_level else None
+        self._cache: pa.Table | None = None
 
     def __getstate__(self) -> dict:
-        state = self.__dict__ | {"_cache": {}, "_cache_bytes": 0}
+        state = self.__dict__ | {"_cache": None}
         state.pop("tokenizer", None)
         return state
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # A task has one core. More threads would only compete with other tasks, each with memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -54,42 +65,68 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, exactly as the tokenizer gives them for the whole text.
 
-        A byte-level tokenizer never merges a word with the white space after it. Texts are cut there, and each
-        distinct word is tokenized once.
+        Texts are cut into words wherever no token can span the cut, and each distinct word is tokenized once.
         """
         data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.is_byte_level:
-            spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-            is_cut[spaces[~ENDS_A_SPACE[data[spaces]]] + 1] = True
+        is_cut = self._safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        ids, word_bounds = flat_bytes(distinct.take(words.indices))
+        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return cut_bytes(ids, word_bounds[np.searchsorted(cuts, text_bounds)]).to_pylist()
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        cache = self._cache
-        unknown = [word for word in words if word not in cache]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[start : start + WORDS_PER_CALL]
-            ids = [id_bytes(found.ids) for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            cache.update(zip(some, ids, strict=True))
-            self._cache_bytes += sum(map(len, some)) + sum(map(len, ids)) + CACHE_ENTRY_BYTES * len(some)
-        return pa.array(list(map(cache.get, words)), pa.large_binary())
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position from 0 to the end, whether the two sides can be tokenized apart to the same effect."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        if self.is_byte_level:
+            allows, begins = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in (ALLOWS, BEGINS))
+            is_safe[1:-1] = allows[:-1] & begins[1:]
+        return is_safe
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._cache is None or self._cache.nbytes > MAX_CACHE_BYTES:
+            self._cache = pa.table({"word": words[:0], "ids": words[:0]})
+        places = pc.index_in(self._cache["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = words.filter(rows < 0)
+        rows[rows < 0] = len(self._cache) + np.arange(len(unknown))
+        portions = (unknown[start : start + WORDS_PER_CALL] for start in range(0, len(unknown), WORDS_PER_CALL))
+        added = (pa.table({"word": some, "ids": self._tokenized(some)}) for some in portions)
+        self._cache = pa.concat_tables([self._cache, *added]).combine_chunks()
+        return self._cache["ids"].take(rows).combine_chunks()
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        """Each string costs the tokenizer as much as a word does, so words go in together where that is safe."""
+        data, bounds = flat_bytes(words)
+        is_joined = self._safe_cuts(data)[bounds] & (np.arange(len(bounds)) % WORDS_PER_STRING > 0)
+        strings = cut_bytes(data, bounds[~is_joined]).cast(pa.large_string()).to_pylist()
+        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in found], pa.large_list(pa.uint32()))
+        ids, starts = lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy()
+        if is_joined.any():
+            starts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return cut_bytes(ids, starts * ID_TYPE.itemsize)
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    sizes = {token_id: len(token) for token, token_id in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    spaced = (
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    spans_a_cut = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(PUNCTUATION + SPACES)
         for token in definition["added_tokens"]
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or any(spaced))
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not (splitter["add_prefix_space"] or definition["normalizer"] or any(spans_a_cut))
     )

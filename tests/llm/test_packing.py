@@ -45,6 +45,7 @@ def count_gapless_sequences(packed, capacity: int) -> int:
 def test_word_by_word_encoding_equals_that_of_whole_texts(file):
     encoder, draw = Encoder(f"{os.environ['TOKENIZER_DIR']}/{file}"), random.Random(1)
     parts = ["the", "é", "'s", "1", "!", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "😀", "<|endoftext|>"]
+    parts += [".", ",", "'"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
     assert encoder.encode(pa.array(["skipped", *texts])[1:]) == [id_bytes(plain_ids(encoder, text)) for text in texts]
 
@@ -61,7 +62,7 @@ def test_the_subset_is_as_full_as_any():
 def test_the_plan_leaves_no_slack_and_does_not_grow_with_the_counts():
     n = 10**12
     plan = list(plan_sequences({5: 4 * n, 4: 8 * n, 3: 4 * n, 2: 8 * n}, 10))
-    assert plan == [({5: 2}, 2 * n), ({4: 1, 3: 2}, 2 * n), ({4: 2, 2: 1}, 3 * n), ({4: 1, 2: 3}, n)]
+    assert plan == [({5: 2}, 2 * n), ({4: 1, 3: 2}, 2 * n), ({4: 2, 2: 1}, 3 * n), ({2: 5}, n)]
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark, encoder):
