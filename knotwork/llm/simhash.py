@@ -78,9 +78,10 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, that with the smallest id, with all its columns."""
-    firsts = near_duplicate_groups(documents, settings).where("key = first_key").select("key")
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    # Spark thins the repeats of a row in each task before the shuffle, which then serves the join as well.
+    firsts = materialize(near_duplicate_groups(documents, settings).where("key = first_key").select("key"))
+    # Spark thins the repeats of a row in each task before the shuffle. If the two keys have the very same type,
+    # that shuffle serves the join as well.
+    rows = documents.select(document_key().cast(firsts.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     position = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     once = rows.withColumn("position", position).where("position = 1")
-    return once.join(materialize(firsts), "key", "left_semi").select("row.*")
+    return once.join(firsts, "key", "left_semi").select("row.*")
