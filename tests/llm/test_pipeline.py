@@ -1,3 +1,5 @@
+from importlib import resources
+
 import numpy as np
 
 import corpus_pipeline
@@ -45,3 +47,14 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, tmp_path, f
 def test_every_stage_takes_an_empty_table(spark, medium):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents_of(spark, []), medium.folder).count() == 0
+
+
+def test_the_example_of_the_guide_runs(spark):
+    guide = resources.files("knotwork.llm").joinpath("README.md").read_text(encoding="utf-8")
+    names = {
+        "documents": documents_of(spark, [(1, "a clean text"), (2, "a test question")]),
+        "benchmark": literal_rows(spark, [(1, "Test question?")], "item_id bigint, text string"),
+        "tokenizer_path": None,
+    }
+    exec(guide.split("```python")[1].split("```")[0], names)
+    assert rows_of(names["sequences"].select("n_tokens", "doc_ids")) == [(4, [1])]
