@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -116,3 +117,12 @@ def test_random_positions_are_distinct_and_uniform(spark):
     subsets = Counter(frozenset(sample) for sample in samples)
     assert len(subsets) == 10
     assert all(len(subset) == 2 and 500 < count < 700 for subset, count in subsets.items())
+
+
+def test_a_repeated_member_of_a_huge_object_is_resolved_quickly(spark):
+    text = "{" + "".join(f'"m{n}": {n}, ' for n in range(100_000)) + '"m1": -1}'
+    members = js.members(js.document("text"))
+    parsed = literal_rows(spark, [(text,)], "text string").selectExpr(f"inline({members})")
+    started, rows = time.monotonic(), rows_of(parsed)
+    assert time.monotonic() - started < 60
+    assert len(rows) == 100_000 and rows[:3] == [("m0", "0"), ("m1", "-1"), ("m2", "2")]
