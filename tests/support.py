@@ -10,6 +10,7 @@ from itertools import zip_longest
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from knotwork.jobs.tables import COLUMNS
 from knotwork.plans.frames import literal_rows
@@ -27,6 +28,7 @@ MAY_REPEAT = {
     "likes",
     "friendships",
     "cites",
+    "referrals",
     "write_requests",
     "batch_messages",
     "query_calls",
@@ -125,6 +127,15 @@ def write_roughened(source: str, target: str) -> Tables:
     return Tables(target)
 
 
+def write_tables(spark, folder, **rows: list[tuple]) -> str:
+    """Write all source tables, empty but for the given rows. A row may stop short; its other columns are null."""
+    for name, columns in COLUMNS.items():
+        schema = to_arrow_schema(literal_rows(spark, [], columns).schema)
+        records = [dict(zip(schema.names, row, strict=False)) for row in rows.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def _far_out(number: int) -> int:
     """Move some ids to either end of the 64-bit range."""
     return {1: 2**63 - number, 2: number - 2**63}.get(number % 11, number)
@@ -134,13 +145,14 @@ def _far_out(number: int) -> int:
 def settings(spark, **values):
     """Change spark.sql settings for a while; underscores stand for dots."""
     names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in names}
     for name, value in names.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in names:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def rows_of(frame) -> list[tuple]:

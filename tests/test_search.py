@@ -8,7 +8,7 @@ from knotwork.jobs import documents
 from knotwork.plans.frames import literal_rows
 from knotwork.search import cells, entities
 from knotwork.search.nearest import ExactSearch, approximate_neighbors
-from tests.support import assert_same_rows, grouped, rows_of
+from tests.support import assert_same_rows, grouped, rows_of, settings
 
 
 def vector_rows(spark, matrix):
@@ -39,7 +39,8 @@ def test_exact_search(spark, monkeypatch, measure, max_broadcast_bytes):
         for rank, item in enumerate(best, start=1)
     ]
     search = ExactSearch(vector_rows(spark, queries), 4, measure, max_broadcast_bytes)
-    assert_same_rows(search.among(vector_rows(spark, items), 3), expected)
+    with settings(spark, execution_arrow_maxRecordsPerBatch="10"):
+        assert_same_rows(search.among(vector_rows(spark, items), 3), expected)
 
 
 @pytest.mark.parametrize("size", [6, 900])
