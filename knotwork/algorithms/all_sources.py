@@ -1,89 +1,50 @@
 """Dividing up a search from every vertex, as exact closeness and betweenness need.
 
-No search leaves its connected component. A component whose edges fit a task is copied to as many tasks as
-its work calls for, and each runs a share of the searches in NumPy. Larger ones are searched by joins.
+No search leaves its connected component, so all components are searched side by side. A source is known by its
+*slot*, its number within its component. Searches run in waves of as many slots as a budget of state allows.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import component_labels
-from knotwork.plans.frames import partition_by, union_all
-from knotwork.plans.workspace import materialize, materialize_measured
+from knotwork.plans.frames import shuffle_width, union_all
+from knotwork.plans.ordinals import with_group_ordinal
+from knotwork.plans.workspace import SavedState, materialize, scratch_scope
 from knotwork.topology import Topology
 
-MAX_TASK_EDGES = 2_000_000
-MAX_COPIES = 256
-
-
-class Component(NamedTuple):
-    """Edges over vertices counted from 0: those of vertex v lead to `heads[starts[v]:starts[v + 1]]`."""
-
-    starts: np.ndarray
-    heads: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.starts) - 1
-
-
-class ComponentSplit:
-    """The components of a numbered topology, as those that fit a task and those that do not."""
-
-    def __init__(self, topology: Topology, max_task_edges: int):
-        self._labels = component_labels(topology)
-        self._edges = materialize(topology.edges.join(self._labels.toDF("src", "label"), "src"))
-        sizes, measured = materialize_measured(
-            self._edges.groupBy("label")
-            .agg(F.count("*").alias("edges"))
-            .join(self._labels.groupBy("label").agg(F.count("*").alias("size")), "label"),
-            largest=f"coalesce(max(if(edges > {max_task_edges}, size, NULL)), 0)",
-        )
-        self._small, self._large = sizes.where(f"edges <= {max_task_edges}"), sizes.where(f"edges > {max_task_edges}")
-        self.largest_size = measured["largest"]
-
-    def large_members(self) -> DataFrame:
-        """`(id, label)` of the vertices in components that do not fit. The largest has `largest_size` of them."""
-        return self._labels.join(self._large, "label", "left_semi").select("id", "label")
-
-    def large_edges(self) -> DataFrame:
-        return materialize(self._edges.join(self._large, "label", "left_semi").drop("label"))
-
-    def search_small(self, search: Callable[[Component, np.ndarray], dict], columns: str, task_work: int) -> DataFrame:
-        """`id` and the `columns` that `search` gives per vertex for a share of the sources, to be summed.
-
-        `task_work` is how many pairs of a source and an edge make one task.
-        """
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.concat_batches([_search_share(search, *row) for row in zip(*batch.columns, strict=True)])
-
-        wanted = f"ceil(size * edges / {task_work})"
-        tasks = self._small.selectExpr("label", f"least({wanted}, size, {MAX_COPIES}) AS tasks")
-        return (
-            self._edges.join(tasks, "label")
-            .groupBy("label", "tasks")
-            .agg(F.expr("collect_list(struct(src, dst)) AS edges"))
-            .selectExpr("label", "edges.src", "edges.dst", "explode(sequence(0, tasks - 1)) AS task", "tasks")
-            .transform(partition_by, "label", "task")
-            .drop("label")
-            .mapInArrow(run, f"id bigint, {columns}")
-        )
-
-
-def summed_per_vertex(shares: list[DataFrame]) -> DataFrame:
-    rows = union_all(shares)
-    return rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in rows.drop("id").columns))
-
-
-def _search_share(search: Callable, src: pa.Scalar, dst: pa.Scalar, task: pa.Scalar, tasks: pa.Scalar):
-    ids, (tails, heads) = np.unique([src.values.to_numpy(), dst.values.to_numpy()], return_inverse=True)
-    order = np.lexsort((heads, tails))
-    component = Component(np.searchsorted(tails[order], np.arange(len(ids) + 1)), heads[order])
-    return pa.record_batch({"id": ids, **search(component, np.arange(task.as_py(), len(ids), tasks.as_py()))})
+STATE_ROWS_PER_PARTITION = 4_000_000
+
+
+def all_slots(topology: Topology) -> DataFrame:
+    """Saved `(id, label, slot)` rows for all vertices of a numbered topology."""
+    return materialize(with_group_ordinal(component_labels(topology), ["label"], ["id"], "slot"))
+
+
+def summed_over_waves(
+    members: DataFrame,
+    search: Callable[[DataFrame], DataFrame],
+    searches_per_row: int = 1,
+    state_rows: int | None = None,
+) -> DataFrame:
+    """Per vertex, the sums of the `(id, ...)` rows that `search` gives for each wave of `(id, slot)` sources.
+
+    A vertex holds a row of state for every `searches_per_row` sources of its component. A wave makes at most
+    `state_rows` such rows, or one per vertex. The default budget grows with the number of shuffle partitions.
+    """
+    state_rows = state_rows or STATE_ROWS_PER_PARTITION * shuffle_width(members.sparkSession)
+    sizes = materialize(members.groupBy("label").count())
+    totals, saved, done = [], SavedState(), 0
+    while True:
+        unfinished = sizes.where(f"count > {done}").selectExpr("coalesce(sum(count), 0)").first()[0]
+        if totals and not unfinished:
+            return totals[0]
+        width = searches_per_row * max(state_rows // max(unfinished, 1), 1)
+        with scratch_scope():
+            sources = members.where(f"slot >= {done} AND slot < {done + width}").select("id", "slot")
+            rows = union_all([*totals, search(sources)])
+            sums = (F.sum(name).alias(name) for name in rows.drop("id").columns)
+            totals = [saved.save(rows.groupBy("id").agg(*sums))[0]]
+        done += width

@@ -1,90 +1,46 @@
 """Exact betweenness centrality by Brandes' method, ignoring edge directions."""
 
-import numpy as np
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.all_sources import MAX_TASK_EDGES, Component, ComponentSplit, summed_per_vertex
+from knotwork.algorithms.all_sources import all_slots, summed_over_waves
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import Adjacency, gather
-from knotwork.plans.workspace import SavedState
+from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology
 
-WORK_PER_TASK = 50_000_000
-CELLS_AT_ONCE = 200_000
-SOURCES_PER_WAVE = 256
 
+def betweenness(topology: Topology, state_rows: int | None = None) -> DataFrame:
+    """For each vertex, the sum over unordered pairs of others of the share of their shortest paths through it.
 
-def betweenness(topology: Topology, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """For each vertex, the sum over unordered pairs of others of the share of their shortest paths through it."""
+    `state_rows` bounds how many pairs of a source and a vertex are in the works at once.
+    """
     numbering = Numbering(topology.unweighted().undirected())
-    split = ComponentSplit(numbering.topology, max_task_edges)
-    shares = [split.search_small(_search_in_task, "dependency double", WORK_PER_TASK)]
-    if split.largest_size:
-        waves = -(-split.largest_size // SOURCES_PER_WAVE)
-        shares.append(_search_by_joins(split.large_members(), split.large_edges(), waves))
-    scores = summed_per_vertex(shares).selectExpr("id", "dependency / 2 AS betweenness")
+    members = all_slots(numbering.topology)
+    with Adjacency(numbering.topology.edges) as adjacency:
+        sums = summed_over_waves(members, partial(_dependencies, adjacency), state_rows=state_rows)
+    scores = sums.selectExpr("id", "dependency / 2 AS betweenness")
     return topology.for_every_vertex(numbering.restore(scores), betweenness="0D")
 
 
-def _search_in_task(component: Component, sources: np.ndarray) -> dict:
-    at_once = max(1, CELLS_AT_ONCE // len(component.heads))
-    groups = (sources[start : start + at_once] for start in range(0, len(sources), at_once))
-    return {"dependency": sum(_dependencies(component, group) for group in groups)}
-
-
-def _dependencies(component: Component, sources: np.ndarray) -> np.ndarray:
-    """Several searches side by side. Cell `search * size + vertex` holds a vertex's state in one search."""
-    (starts, neighbors), size = component, component.size
-    degrees = np.diff(starts)
-    paths = np.zeros(size * len(sources))
-    frontier = np.arange(len(sources)) * size + sources
-    paths[frontier] = 1
-    levels = []
-    while len(frontier):
-        vertices = frontier % size
-        fan_out = degrees[vertices]
-        positions = np.arange(fan_out.sum()) + np.repeat(starts[vertices] - fan_out.cumsum() + fan_out, fan_out)
-        children = np.repeat(frontier - vertices, fan_out) + neighbors[positions]
-        is_new = paths[children] == 0
-        parents, children = np.repeat(frontier, fan_out)[is_new], children[is_new]
-        arriving = np.bincount(children, paths[parents], len(paths))
-        paths += arriving
-        frontier = np.flatnonzero(arriving)
-        levels.append((parents, children))
-    dependency = np.zeros_like(paths)
-    for parents, children in reversed(levels[1:]):
-        np.add.at(dependency, parents, paths[parents] / paths[children] * (1 + dependency[children]))
-    return dependency.reshape(-1, size).sum(axis=0)
-
-
-def _search_by_joins(sources: DataFrame, edges: DataFrame, waves: int) -> DataFrame:
-    totals, saved = [], SavedState()
-    with Adjacency(edges) as adjacency:
-        for wave in range(waves):
-            scratch: list[SavedState] = []
-            found = _wave_dependencies(adjacency, sources.where(f"pmod(id, {waves}) = {wave}"), scratch)
-            totals = [saved.save(summed_per_vertex([*totals, found]))[0]]
-            for table in scratch:
-                table.discard()
-    return totals[0]
-
-
-def _wave_dependencies(adjacency: Adjacency, sources: DataFrame, scratch: list[SavedState]) -> DataFrame:
-    def save(rows: DataFrame) -> tuple[DataFrame, dict]:
-        scratch.append(SavedState())
-        return scratch[-1].save(rows, size="count(*)")
+def _dependencies(adjacency: Adjacency, sources: DataFrame) -> DataFrame:
+    """Count shortest paths outwards level by level, and pass each level's dependencies back to the one before.
 
-    levels = [sources.selectExpr("id", "id AS source", "1D AS paths")]
-    while True:
-        reached = gather(adjacency.send(levels[-1]), "sum(paths) AS paths", by=("source",))
-        level, measured = save(reached.join(union_all(levels[-2:]), ["id", "source"], "left_anti"))
-        if not measured["size"]:
-            break
-        levels.append(level)
+    A level meets its messages in their own grouping, so each step is a single shuffle of them.
+    """
+    levels, size = [sources.selectExpr("id", "slot", "1D AS paths")], 1
+    while size:
+        known = (level.selectExpr("id AS dst", "slot") for level in levels[-2:])
+        heard = union_all([adjacency.send(levels[-1]).drop("id"), *known])
+        reached = gather(heard, "if(count(paths) = count(*), sum(paths), NULL) AS paths", by=("slot",))
+        level, size = materialize_counted(reached.dropna())
+        levels += [level] if size else []
     done = [levels[-1].withColumn("dependency", F.lit(0.0))]
     for level in reversed(levels[1:-1]):
-        pulled = gather(adjacency.send(done[-1]), "sum((1 + dependency) / paths) AS pull", by=("source",))
-        level = level.join(pulled, ["id", "source"], "left")
-        done.append(save(level.selectExpr("* EXCEPT (pull)", "paths * coalesce(pull, 0) AS dependency"))[0])
+        pulls = adjacency.send(done[-1].selectExpr("id", "slot", "(1 + dependency) / paths AS pull")).drop("id")
+        heard = union_all([pulls, level.withColumnRenamed("id", "dst")])
+        pulled = gather(heard, "max(paths) AS paths", "max(paths) * coalesce(sum(pull), 0) AS dependency", by=("slot",))
+        done.append(materialize(pulled.dropna()))
     return union_all(done).select("id", "dependency")

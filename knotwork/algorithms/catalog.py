@@ -3,6 +3,8 @@
 import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from enum import Enum
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,11 +14,13 @@ from knotwork.algorithms.betweenness import betweenness
 from knotwork.algorithms.embeddings import neighbor_means, random_projection
 from knotwork.algorithms.link_prediction import link_scores
 from knotwork.algorithms.recommendation import recommend, recommend_all
-from knotwork.graph import PropertyGraph
+from knotwork.graph import PropertyGraph, conform
 from knotwork.schema import Attribute, EdgeType
 from knotwork.topology import Topology, end_types
 
 MANDATORY = inspect.Parameter.empty
+# The note in which a graph lists the edge types that hold results. Only those may be replaced by new results.
+RESULT_EDGE_TYPES = "result_edge_types"
 
 ON_TOPOLOGY = {
     "centrality": (
@@ -48,6 +52,29 @@ ON_NEIGHBOR_ENTRIES = {
 }
 
 
+class Shape(Enum):
+    """What a row of an algorithm's result describes. Its first columns name that vertex or pair."""
+
+    VERTEX = "a vertex"
+    PAIR = "two vertices of the same kind"
+    LINK = "a vertex and a possible neighbour"
+    GLOBAL = "the whole graph"
+
+
+# The built-in algorithms whose results are not per vertex.
+SHAPES = {
+    link_scores: Shape.PAIR,
+    similarity.similar_to: Shape.PAIR,
+    similarity.most_similar: Shape.PAIR,
+    recommend: Shape.LINK,
+    recommend_all: Shape.LINK,
+    motifs.cycle_counts: Shape.GLOBAL,
+    similarity.knn_accuracy: Shape.GLOBAL,
+}
+# Result columns that only explain the others, and are never stored.
+INCIDENTAL = {motifs.local_clustering: ("degree",), neighbor_means: ("degree",)}
+
+
 def _options(function: Callable) -> dict[str, Any]:
     """A function's parameters after the first, with their defaults."""
     return {name: option.default for name, option in list(inspect.signature(function).parameters.items())[1:]}
@@ -64,12 +91,29 @@ class Algorithm:
     category: str
     function: Callable[..., DataFrame]
     prepare: Callable
+    shape: Shape = Shape.VERTEX
+    incidental: tuple[str, ...] = ()
 
     @property
     def parameters(self) -> dict[str, Any]:
         """Each parameter with its default, or MANDATORY."""
         return _options(self.prepare) | _options(self.function)
 
+    def vertex_types(self, graph: PropertyGraph, e_type: str) -> list[str]:
+        """The types of the vertices that a run on an edge type describes."""
+        on_entries = self.prepare is similarity.neighbor_entries
+        return [graph.edge_sets(e_type)[0][0]] if on_entries else end_types(graph, e_type)
+
+    def stored_in(self, graph: PropertyGraph, e_type: str, results: DataFrame, edge_name: str) -> PropertyGraph:
+        """The graph with results per vertex as attributes, or results per pair as the edge type `edge_name`."""
+        v_types, results = self.vertex_types(graph, e_type), results.drop(*self.incidental)
+        if self.shape is Shape.VERTEX:
+            return _with_attributes(graph, v_types, results)
+        if self.shape is Shape.GLOBAL:
+            return graph
+        ends = [graph.edge_sets(e_type)[0][:2]] if self.shape is Shape.LINK else product(v_types, repeat=2)
+        return with_result_edges(graph, edge_name, tuple(ends), results)
+
 
 class AlgorithmCatalog:
     """The built-in algorithms and any that the user registers."""
@@ -79,15 +123,21 @@ class AlgorithmCatalog:
         for prepare, listing in ((Topology.of, ON_TOPOLOGY), (similarity.neighbor_entries, ON_NEIGHBOR_ENTRIES)):
             for category, functions in listing.items():
                 for function in functions:
-                    self.register(function.__name__, function, category, prepare)
+                    traits = SHAPES.get(function, Shape.VERTEX), INCIDENTAL.get(function, ())
+                    self._algorithms[function.__name__] = Algorithm(category, function, prepare, *traits)
 
     def register(
-        self, name: str, function: Callable[..., DataFrame], category: str = "custom", prepare: Callable = _whole_graph
+        self,
+        name: str,
+        function: Callable[..., DataFrame],
+        category: str = "custom",
+        prepare: Callable = _whole_graph,
+        shape: Shape = Shape.VERTEX,
     ) -> None:
         """Add an algorithm. By default it gets the whole graph; results per vertex have an `id` column."""
         if name in self._algorithms:
             raise ValueError(f"There is already an algorithm named {name}.")
-        self._algorithms[name] = Algorithm(category, function, prepare)
+        self._algorithms[name] = Algorithm(category, function, prepare, shape)
 
     def names(self, category: str | None = None) -> list[str]:
         return [name for name, entry in self._algorithms.items() if category in (None, entry.category)]
@@ -114,7 +164,10 @@ class AlgorithmCatalog:
 
 def with_vertex_results(graph: PropertyGraph, e_types: str | list[str], results: DataFrame) -> PropertyGraph:
     """Set `(id, ...)` results of an algorithm on `e_types` as attributes of the vertex types at their ends."""
-    v_types = end_types(graph, e_types)
+    return _with_attributes(graph, end_types(graph, e_types), results)
+
+
+def _with_attributes(graph: PropertyGraph, v_types: list[str], results: DataFrame) -> PropertyGraph:
     for v_type in v_types:
         values = results.withColumnRenamed("id", "v_id")
         if len(v_types) > 1:
@@ -124,8 +177,17 @@ def with_vertex_results(graph: PropertyGraph, e_types: str | list[str], results:
     return graph
 
 
-def with_similarity_edges(graph: PropertyGraph, e_type: str, v_type: str, pairs: DataFrame) -> PropertyGraph:
-    """Add `(id, other, ...)` pairs as a directed edge type, whose attributes are the further columns."""
-    edges = pairs.withColumnsRenamed({"id": "from_id", "other": "to_id"})
-    attributes = tuple(Attribute(*column) for column in edges.drop("from_id", "to_id").dtypes)
-    return graph.with_type(EdgeType(e_type, attributes, ends=((v_type, v_type),)), edges)
+def with_result_edges(
+    graph: PropertyGraph, e_type: str, ends: tuple[tuple[str, str], ...], pairs: DataFrame
+) -> PropertyGraph:
+    """Store pairs, named by their first two columns, as a directed edge type with the further columns as attributes."""
+    holding_results = graph.notes.get(RESULT_EDGE_TYPES, [])
+    if e_type in graph.schema.type_names and e_type not in holding_results:
+        raise ValueError(f"{e_type} holds data of its own, which results must not replace.")
+    edges = pairs.toDF("from_id", "to_id", *pairs.columns[2:])
+    element = EdgeType(e_type, tuple(Attribute(*column) for column in edges.dtypes[2:]), ends=ends)
+    if element.has_mixed_ends:
+        parts = product(("from", "to"), ("type", "id"))
+        edges = edges.withColumns({f"{end}_{part}": edges[f"{end}_id"][f"v_{part}"] for end, part in parts})
+    edges = conform(edges, graph.schema.with_type(element), e_type)
+    return graph.with_type(element, edges).with_note(RESULT_EDGE_TYPES, sorted({*holding_results, e_type}))

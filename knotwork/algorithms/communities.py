@@ -1,5 +1,7 @@
 """Communities and cores. All of these ignore edge directions."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,8 @@ from knotwork.topology import Numbering, Topology, between_groups
 
 # Only this share of the vertices that want to move do so at once; else neighbours would swap for ever.
 MOVING_SHARE = 0.6
-FIRST_LEVEL_SWEEPS = 6
-LATER_LEVEL_SWEEPS = 4
-MAX_LEVELS = 32
+# A gain in modularity below this may be no more than rounding.
+ROUNDING = 1e-9
 
 
 def label_propagation(topology: Topology, iterations: int = 10) -> DataFrame:
@@ -71,50 +72,59 @@ def _h_index_of_histogram(heard: DataFrame) -> DataFrame:
 def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> DataFrame:
     """Communities of high modularity: vertices move in parallel sweeps, and communities then become vertices.
 
-    Levels are added until all possible moves together promise less than `tolerance` times the modularity
-    reached. On a weighted topology, only positive weights count.
+    A level ends when a sweep gains less than `tolerance` times the modularity reached, and the search when all
+    possible moves together promise less than that. On a weighted topology, only positive weights count.
     """
     topology = topology.undirected()
     weight = "double(weight)" if "weight" in topology.edges.columns else "1D"
     edges = topology.edges.selectExpr("src", "dst", f"{weight} AS weight").where("weight > 0")
     edges, measured = materialize_measured(edges, total="sum(weight)")
     members = topology.vertices.selectExpr("id", "id AS label")
-    partitions = [] if measured["total"] else [(0.0, members)]
-    for level in range(MAX_LEVELS if measured["total"] else 0):
-        sweeps = LATER_LEVEL_SWEEPS if level else FIRST_LEVEL_SWEEPS
-        modularity, communities = _move_vertices(edges, measured["total"], sweeps, tolerance, seed + level)
-        partitions.append((modularity, members))
+    modularity = 0.0
+    for level in itertools.count() if measured["total"] else ():
+        modularity, communities = _move_vertices(edges, measured["total"], tolerance, seed + level)
         if communities is None:
             break
         edges, members = materialize(between_groups(edges, communities)), regrouped(members, communities)
-    modularity, members = max(partitions, key=lambda partition: partition[0])
     return named_by_smallest_member(materialize(members), "community").withColumn("modularity", F.lit(modularity))
 
 
-def _move_vertices(
-    edges: DataFrame, total: float, sweeps: int, tolerance: float, seed: int
-) -> tuple[float, DataFrame | None]:
-    """The modularity with each vertex on its own, and `(id, community)` after the sweeps if they are worth it."""
+def _move_vertices(edges: DataFrame, total: float, tolerance: float, seed: int) -> tuple[float, DataFrame | None]:
+    """The modularity that sweeps reach, and their `(id, community)` rows unless no sweep is worth making.
+
+    Simultaneous moves may get in each other's way. A sweep that gains nothing is taken back, and if it was the
+    level's first, it is drawn again with fewer movers.
+    """
     state = materialize(
         edges.groupBy(F.col("src").alias("id"))
         .agg(F.expr("sum(weight) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
         .withColumn("community", F.col("id"))
     )
     between = edges.where("src <> dst").join(state.selectExpr("id AS dst", "strength AS dst_strength"), "dst")
-    saved, history = SavedState(), []
+    measures = {
+        "modularity": f"round(sum(staying + inside - strength * strength / {total}D) / {total}D, 12)",
+        "promise": f"2 * sum(greatest(best.value - staying, 0)) / {total}D",
+    }
+    kept, tried = SavedState(), SavedState()
+    communities, share = None, MOVING_SHARE
     with Adjacency(between, loops_on=state.select("id")) as adjacency:
-        for sweep in range(sweeps):
-            choices, measured = saved.save(
-                _best_moves(adjacency, state, total),
-                modularity=f"round(sum(staying + inside - strength * strength / {total}D) / {total}D, 12)",
-                promise=f"2 * sum(greatest(best.value - staying, 0)) / {total}D",
-            )
-            history.append(measured["modularity"])
-            if measured["promise"] <= tolerance * abs(measured["modularity"]):
-                return history[0], choices.select("id", "community") if sweep else None
-            moves = f"best.value > staying AND {random_fraction(seed, 'id', str(sweep))} < {MOVING_SHARE}"
+        choices, reached = kept.save(_best_moves(adjacency, state, total), **measures)
+        for sweep in itertools.count():
+            negligible = max(tolerance * abs(reached["modularity"]), ROUNDING)
+            if reached["promise"] <= negligible:
+                break
+            moves = f"best.value > staying AND {random_fraction(seed, 'id', str(sweep))} < {share}"
             state = choices.withColumn("community", F.expr(f"if({moves}, best.community, community)"))
-    return history[0], state.select("id", "community")
+            moved, measured = tried.save(_best_moves(adjacency, state, total), **measures)
+            gain = measured["modularity"] - reached["modularity"]
+            if gain > 0:
+                choices, reached, communities = moved, measured, moved.select("id", "community")
+                kept, tried = tried, kept
+            else:
+                share = share / 2 if gain else MOVING_SHARE
+            if gain <= negligible and communities is not None:
+                break
+    return reached["modularity"], communities
 
 
 def _best_moves(adjacency: Adjacency, state: DataFrame, total: float) -> DataFrame:

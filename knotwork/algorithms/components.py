@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
-from knotwork.plans.iteration import Adjacency, gather, repeat, until_stable
+from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat, until_stable
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
@@ -23,6 +23,11 @@ def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: Dat
     return gather(adjacency.send_changes(state), *columns, f"{lowered} AS changed")
 
 
+def _smallest_around(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """In a search's first steps nearly every label changes, so all are sent."""
+    return gather(adjacency.send(state), "min(label) AS label")
+
+
 def component_labels(topology: Topology) -> DataFrame:
     """Saved `(id, label)` rows, where the label is the smallest id in the vertex's connected component.
 
@@ -32,10 +37,9 @@ def component_labels(topology: Topology) -> DataFrame:
     vertices, edges = topology.vertices, topology.unweighted().undirected().saved().edges
     levels, edges_left = [], True
     while edges_left:
-        start = vertices.selectExpr("id", "id AS label", "true AS changed")
+        start = vertices.selectExpr("id", "id AS label")
         with Adjacency(edges, loops_on=vertices) as adjacency:
-            labels = repeat(start, partial(_spread_smallest, adjacency, {"label": "true"}), STEPS_PER_LEVEL)
-        levels.append(labels.drop("changed"))
+            levels.append(repeat(start, partial(_smallest_around, adjacency), STEPS_PER_LEVEL))
         edges, edges_left = materialize_counted(between_groups(edges, levels[-1]).where("src <> dst"))
         vertices = edges.selectExpr("src AS id").distinct()
     return materialize(reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels)))
@@ -64,13 +68,13 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
 
     Each vertex learns the smallest number upstream and downstream of it. Where the two agree, it shares a
     component with that number's vertex. Edges between different pairs of labels lie on no cycle and are
-    dropped, and the search repeats on what remains.
+    dropped, and the search repeats on what remains. Dead ends are trimmed before every search.
     """
     numbering = Numbering(topology.unweighted())
-    vertices, edges = numbering.topology.vertices, numbering.topology.edges
-    found, edges_left = [], True
+    edges, edges_left = materialize_counted(_without_dead_ends(numbering.topology.edges))
+    found = [edges.toDF("id", "label").limit(0)]
     while edges_left:
-        labels = _smallest_either_way(vertices, edges)
+        labels = _smallest_either_way(edges.selectExpr("explode(array(src, dst)) AS id").distinct(), edges)
         found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = labels.where("upstream <> downstream")
         edges = materialize(
@@ -79,7 +83,6 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
             .select("src", "dst")
         )
         edges, edges_left = materialize_counted(_without_dead_ends(edges))
-        vertices = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
     components = named_by_smallest_member(numbering.restore(union_all(found)), "component")
     return topology.for_every_vertex(components, component="id", component_size="1L")
 
@@ -98,8 +101,8 @@ def _smallest_either_way(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         return jumped
 
     start = vertices.selectExpr("id", "id AS upstream", "id AS downstream", "true AS changed")
-    with Adjacency(with_and_against(edges), loops_on=vertices) as adjacency:
-        return until_stable(start, partial(_spread_smallest, adjacency, labels), jump)
+    with Adjacency(with_and_against(edges)) as adjacency:
+        return until_stable(start, partial(_spread_smallest, adjacency, labels), jump, FRONTIER_STEPS_PER_SAVE)
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

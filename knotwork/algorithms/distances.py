@@ -1,27 +1,23 @@
 """Breadth-first distances, and the centralities that sum them."""
 
-import itertools
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.all_sources import MAX_TASK_EDGES, Component, ComponentSplit, summed_per_vertex
+from knotwork.algorithms.all_sources import all_slots, summed_over_waves
 from knotwork.algorithms.components import component_labels
 from knotwork.functions.draws import random_bits
 from knotwork.operators.reads import keep_ids
-from knotwork.plans.iteration import Adjacency, gather, until_stable
-from knotwork.plans.ordinals import with_group_ordinal
+from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, until_stable
 from knotwork.plans.ranking import top_per_group
-from knotwork.plans.workspace import SavedState, materialize
+from knotwork.plans.workspace import materialize
 from knotwork.topology import Numbering, Topology
 
 WORD_BITS = 64
 WORDS_PER_ROW = 4
 SEARCHES_PER_ROW = WORD_BITS * WORDS_PER_ROW
-# How many rows of state a vertex holds at a time.
-ROWS_PER_WAVE = 32
-WORK_PER_TASK = 500_000_000
+SUMS = ("reached", "distances", "harmonic")
 
 
 def shortest_distances(topology: Topology, source) -> DataFrame:
@@ -33,21 +29,25 @@ def shortest_distances(topology: Topology, source) -> DataFrame:
     )
     start = keep_ids(topology.vertices, "id", [source])
     start = start.selectExpr("id", "0 AS distance", "if(false, id, NULL) AS parent_id", "true AS changed")
-    with Adjacency(topology.unweighted().edges, loops_on=topology.vertices) as adjacency:
-        tree = until_stable(start, lambda state: gather(adjacency.send_changes(state), *advance))
+    with Adjacency(topology.unweighted().saved().edges) as adjacency:
+
+        def step(state: DataFrame) -> DataFrame:
+            return gather(adjacency.send_changes(state), *advance)
+
+        tree = until_stable(start, step, steps_per_save=FRONTIER_STEPS_PER_SAVE)
     return topology.for_every_vertex(tree)
 
 
-def closeness(topology: Topology, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Exact `closeness` and `harmonic` centrality over the `reached` vertices that each vertex has a path to."""
+def closeness(topology: Topology, state_rows: int | None = None) -> DataFrame:
+    """Exact `closeness` and `harmonic` centrality over the `reached` vertices that each vertex has a path to.
+
+    `state_rows` bounds how many rows of searches are in the works at once.
+    """
     numbering = Numbering(topology.unweighted())
-    split = ComponentSplit(numbering.topology, max_task_edges)
-    shares = [split.search_small(_search_in_task, "reached bigint, distances bigint, harmonic double", WORK_PER_TASK)]
-    if split.largest_size:
-        targets = materialize(with_group_ordinal(split.large_members(), ["label"], ["id"], "slot"))
-        large = Topology(targets.select("id"), split.large_edges())
-        shares.append(_search_by_joins(large, targets, split.largest_size))
-    return _centralities(topology, numbering.restore(summed_per_vertex(shares)))
+    members = all_slots(numbering.topology)
+    with Adjacency(numbering.topology.reversed().edges) as adjacency:
+        sums = summed_over_waves(members, partial(_distance_sums, adjacency), SEARCHES_PER_ROW, state_rows)
+    return _centralities(topology, numbering.restore(sums))
 
 
 def closeness_estimate(topology: Topology, landmarks: int = SEARCHES_PER_ROW, seed: int = 42) -> DataFrame:
@@ -55,7 +55,9 @@ def closeness_estimate(topology: Topology, landmarks: int = SEARCHES_PER_ROW, se
     numbering = Numbering(topology.unweighted())
     order = [F.expr(random_bits(seed, "id")), "id"]
     chosen = top_per_group(component_labels(numbering.topology), ["label"], order, landmarks)
-    sums = _search_by_joins(numbering.topology, chosen.selectExpr("id", "rank - 1 AS slot"), landmarks)
+    with Adjacency(numbering.topology.reversed().edges) as adjacency:
+        found = _distance_sums(adjacency, materialize(chosen.selectExpr("id", "rank - 1 AS slot")))
+    sums = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in SUMS))
     return _centralities(topology, numbering.restore(sums)).select("id", "closeness")
 
 
@@ -64,42 +66,12 @@ def _centralities(topology: Topology, sums: DataFrame) -> DataFrame:
     return topology.for_every_vertex(scores, reached="0L", closeness="0D", harmonic="0D")
 
 
-def _search_in_task(component: Component, targets: np.ndarray) -> dict:
-    """Each vertex's sums over its distances to the targets. A search is one bit of a word per vertex."""
-    reached, distances, harmonic = (np.zeros(component.size, dtype) for dtype in (np.int64, np.int64, np.float64))
-    tails = np.flatnonzero(np.diff(component.starts))
-    for group in np.split(targets, range(WORD_BITS, len(targets), WORD_BITS)):
-        seen = np.zeros(component.size, np.uint64)
-        seen[group] = np.uint64(1) << np.arange(len(group), dtype=np.uint64)
-        for depth in itertools.count(1):
-            new = np.bitwise_or.reduceat(seen[component.heads], component.starts[tails]) & ~seen[tails]
-            if not new.any():
-                break
-            seen[tails] |= new
-            arrived = np.bitwise_count(new).astype(np.int64)
-            reached[tails] += arrived
-            distances[tails] += arrived * depth
-            harmonic[tails] += arrived / depth
-    return {"reached": reached, "distances": distances, "harmonic": harmonic}
-
-
-def _search_by_joins(topology: Topology, targets: DataFrame, slots: int) -> DataFrame:
-    """The same sums for `(id, slot)` targets, whose slots count from 0 in each component.
-
-    A single row carries hundreds of searches across an edge. Components never meet and therefore share
-    bits. Searches run in waves, which bounds the state whatever the size of a component.
-    """
-    wave_size = SEARCHES_PER_ROW * ROWS_PER_WAVE
-    totals, saved_totals, saved_wave = [], SavedState(), SavedState()
-    with Adjacency(topology.reversed().edges, loops_on=topology.vertices) as adjacency:
-        for wave in range(-(-slots // wave_size)):
-            sums = _search_wave(adjacency, targets.where(f"slot div {wave_size} = {wave}"), saved_wave)
-            totals = [saved_totals.save(summed_per_vertex([*totals, sums]))[0]]
-    saved_wave.discard()
-    return totals[0]
-
+def _distance_sums(adjacency: Adjacency, targets: DataFrame) -> DataFrame:
+    """Parts of each vertex's `SUMS` over its distances to `(id, slot)` targets.
 
-def _search_wave(adjacency: Adjacency, targets: DataFrame, saved: SavedState) -> DataFrame:
+    A search is one bit, so a single row carries hundreds of them across an edge. Components never meet and
+    therefore share bits.
+    """
     words = [f"seen_{word}" for word in range(WORDS_PER_ROW)]
     start = targets.selectExpr(
         "id",
@@ -127,4 +99,4 @@ def _search_wave(adjacency: Adjacency, targets: DataFrame, saved: SavedState) ->
     def step(state: DataFrame) -> DataFrame:
         return gather(adjacency.send_changes(state), *advance, by=("block",))
 
-    return until_stable(start, step, saved=saved).select("id", "reached", "distances", "harmonic")
+    return until_stable(start, step, steps_per_save=FRONTIER_STEPS_PER_SAVE).select("id", *SUMS)

@@ -19,10 +19,12 @@ def _with_standings(edges: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def triangles(topology: Topology) -> DataFrame:
-    """Each vertex's `degree` and number of `triangles`, ignoring edge directions.
+    """Each vertex's number of `triangles`, ignoring edge directions."""
+    return _degrees_and_triangles(topology).drop("degree")
 
-    A vertex lists only its neighbours of higher standing, of which it has at most sqrt(2 * edges).
-    """
+
+def _degrees_and_triangles(topology: Topology) -> DataFrame:
+    """A vertex lists only its neighbours of higher standing, of which it has at most sqrt(2 * edges)."""
     topology = topology.unweighted().undirected().saved()
     degrees = materialize(topology.out_degrees())
     upward = _with_standings(topology.edges, degrees).where("src_standing < dst_standing")
@@ -45,7 +47,7 @@ def triangles(topology: Topology) -> DataFrame:
 def local_clustering(topology: Topology) -> DataFrame:
     """The share of the pairs of a vertex's neighbours that are neighbours themselves; 0 below two neighbours."""
     coefficient = "if(degree < 2, 0D, 2D * triangles / (degree * (degree - 1D))) AS coefficient"
-    return triangles(topology).selectExpr("id", "degree", coefficient)
+    return _degrees_and_triangles(topology).selectExpr("id", "degree", coefficient)
 
 
 def cycle_counts(topology: Topology, max_length: int = 4) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import is_finite
 from knotwork.plans.iteration import STEPS_PER_SAVE, Adjacency, gather
-from knotwork.plans.skew import attach
 from knotwork.plans.workspace import SavedState, materialize, materialize_counted
 from knotwork.topology import Topology
 
@@ -34,47 +33,44 @@ def pagerank(
     weight = "double(weight)" if "weight" in topology.edges.columns else "1D"
     edges = topology.edges.selectExpr("src", "dst", f"{weight} AS weight")
     edges = materialize(edges.where(f"weight > 0 AND {is_finite('weight')}"))
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = attach(edges, totals, ["src"]).selectExpr("src", "dst", "weight / total AS share")
-    return _damped_scores(topology.vertices, shares, damping, max_change, maximum_iteration)
+    return _damped_scores(topology.vertices, edges, 0, damping, max_change, maximum_iteration)
 
 
 def article_rank(
     topology: Topology, damping: float = 0.85, max_change: float = 0.001, maximum_iteration: int = 25
 ) -> DataFrame:
     """PageRank in which the mean out-degree is added to every out-degree, so short lists weigh less."""
-    edges, size = materialize_counted(topology.unweighted().edges)
+    edges, size = materialize_counted(topology.edges.selectExpr("src", "dst", "1D AS weight"))
     mean_degree = size / max(topology.vertices.count(), 1)
-    shares = attach(edges, edges.groupBy("src").count(), ["src"])
-    shares = shares.selectExpr("src", "dst", f"1 / (count + {mean_degree}D) AS share")
-    return _damped_scores(topology.vertices, shares, damping, max_change, maximum_iteration)
+    return _damped_scores(topology.vertices, edges, mean_degree, damping, max_change, maximum_iteration)
 
 
 def _damped_scores(
-    vertices: DataFrame, shares: DataFrame, damping: float, max_change: float, iterations: int
+    vertices: DataFrame, edges: DataFrame, padding: float, damping: float, max_change: float, iterations: int
 ) -> DataFrame:
-    """Iterate until no score moves by `max_change`.
+    """Iterate until no score moves by `max_change`. A score is divided by its vertex's out-weight plus `padding`.
 
     Several iterations run as one plan. Each keeps its scores as a column, so the result is that of the
     very iteration which first met the limit.
     """
-    scores, saved = vertices.selectExpr("id", "1D AS score"), SavedState()
-    with Adjacency(materialize(shares), loops_on=vertices) as adjacency:
+    divisors = edges.groupBy(F.col("src").alias("id")).agg((F.sum("weight") + padding).alias("divisor"))
+    scores, saved = vertices.join(divisors, "id", "left").withColumn("score", F.lit(1.0)), SavedState()
+    with Adjacency(edges, loops_on=vertices) as adjacency:
         for done in range(0, iterations, STEPS_PER_SAVE):
             steps = range(1, min(STEPS_PER_SAVE, iterations - done) + 1)
-            history = scores.toDF("id", "score_0")
+            history = scores.withColumnRenamed("score", "score_0")
             for step in steps:
-                kept = (f"max(if(id = dst, score_{past}, NULL)) AS score_{past}" for past in range(step))
-                inflow = f"coalesce(sum(share * score_{step - 1}), 0)"
+                kept = (f"max(if(id = dst, {name}, NULL)) AS {name}" for name in history.columns[1:])
+                inflow = f"coalesce(sum(weight / divisor * score_{step - 1}), 0)"
                 new = f"double(1 - {damping}BD) + {damping}D * {inflow} AS score_{step}"
                 history = gather(adjacency.send(history), *kept, new)
             changes = {f"score_{step}": f"coalesce(max(abs(score_{step} - score_{step - 1})), 0)" for step in steps}
             history, measured = saved.save(history, **changes)
             for column in changes:
-                scores = history.selectExpr("id", f"{column} AS score")
+                scores = history.selectExpr("id", "divisor", f"{column} AS score")
                 if measured[column] < max_change:
-                    return scores
-    return scores
+                    return scores.drop("divisor")
+    return scores.drop("divisor")
 
 
 def eigenvector(topology: Topology, iterations: int = 20) -> DataFrame:

@@ -13,6 +13,7 @@ from knotwork.functions.vectors import is_finite
 from knotwork.graph import PropertyGraph
 from knotwork.operators.reads import keep_ids
 from knotwork.plans.frames import partition_by, union_all
+from knotwork.plans.ordinals import with_ordinal
 from knotwork.plans.ranking import comparable, top_per_group, top_ranked
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
@@ -79,9 +80,12 @@ def _measure(name: str) -> Measure:
     return MEASURES[name]
 
 
-def _valued(entries: DataFrame, measure: Measure) -> DataFrame:
-    sizes = entries.groupBy("id").agg(F.expr(measure.size).alias("size"))
-    valued = attach(entries, sizes, ["id"]).selectExpr("id", "feature", f"{measure.value} AS value", "size")
+def _sizes(entries: DataFrame, measure: Measure) -> DataFrame:
+    return entries.groupBy("id").agg(F.expr(measure.size).alias("size"))
+
+
+def _valued(entries: DataFrame, sizes: DataFrame, measure: Measure, named_by: str = "id") -> DataFrame:
+    valued = entries.join(sizes, "id").selectExpr(f"{named_by} AS id", "feature", f"{measure.value} AS value", "size")
     return valued.where("value <> 0")
 
 
@@ -109,7 +113,7 @@ def similar_to(
 ) -> DataFrame:
     """`(id, other, overlap, score, rank)` for the vertices most like `source`, among `partners` if given."""
     chosen = _measure(measure)
-    valued = _valued(entries, chosen)
+    valued = _valued(entries, materialize(_sizes(entries, chosen)), chosen)
     matches = keep_ids(valued, "id", [source]).join(_as_partners(_among(valued, partners)), "feature")
     return top_ranked(*_scored(_overlaps(matches), chosen), top_k)
 
@@ -127,12 +131,21 @@ def most_similar(
     Ordinary features are joined in full. Of a hub, only the strongest holders are tried, and a bound on
     the others tells whether any of them could still enter a vertex's list. The few vertices for which one
     could are tried again with more holders, until none is left (Fagin's threshold algorithm).
+    Ids are replaced by integers in the same order meanwhile.
     """
     chosen = _measure(measure)
-    valued = materialize(_valued(entries, chosen))
-    asking = _among(valued, queries)
-    offered = _as_partners(_among(valued, partners)).withColumn("strength", F.expr(chosen.strength))
-    lists, depth = [], FIRST_DEPTH_PER_RESULT * top_k
+    sizes = with_ordinal(_sizes(entries, chosen), ["id"], "number")
+    asking, offered = (_valued(entries, _among(sizes, ids), chosen, "number") for ids in (queries, partners))
+    offered = _as_partners(offered).withColumn("strength", F.expr(chosen.strength))
+    lists = _best_partners(asking, offered, chosen, top_k, hub_holders)
+    for end in ("id", "other"):
+        named = lists.withColumnRenamed(end, "number").join(sizes.selectExpr("number", f"id AS {end}"), "number")
+        lists = named.select(*lists.columns)
+    return lists
+
+
+def _best_partners(valued: DataFrame, offered: DataFrame, chosen: Measure, top_k: int, hub_holders: int) -> DataFrame:
+    lists, asking, depth = [], valued, FIRST_DEPTH_PER_RESULT * top_k
     while True:
         crowded = offered.groupBy("feature").count().where(f"count > {max(hub_holders, depth)}")
         hubs, hub_count = materialize_counted(crowded.select("feature"))

@@ -29,6 +29,12 @@ def size_of(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in sorted order; none if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -65,7 +71,8 @@ class TemporaryFolder:
     """A fresh, uniquely named folder that lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
 
     def discard_on_exit(self) -> None:

@@ -1,7 +1,8 @@
 """A property graph: a schema and one DataFrame per vertex and edge type."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from knotwork.plans.frames import union_all
 from knotwork.schema import Attribute, EdgeType, ElementType, GraphSchema
 
 SWAPPED_ENDS = {"from_type": "to_type", "from_id": "to_id", "to_type": "from_type", "to_id": "from_id"}
+# What a merge records on each row, for `PropertyGraph.audited_table`.
+EXISTED = "_existed"
+WRITES = "_writes"
+# Marks the rows of a patch that take their key out of the table.
+REMOVED = "_removed"
 
 
 class Vertex(NamedTuple):
@@ -23,14 +29,21 @@ class PropertyGraph:
     """An immutable, lazy graph. Changes return a new graph, which a `GraphStore` can commit.
 
     `ledgers` are bookkeeping tables that are versioned with the data, such as the requests applied so
-    far. `locations` tells where unchanged tables are stored, so that a commit need not write them again.
+    far, and `notes` are small JSON values of the same sort. `dropped_types` remembers what was removed.
+
+    `origin` is the store and version that the graph was loaded from. `locations` tells where its unchanged
+    tables are stored and `patches` holds the changed rows of others, so that a commit writes little else.
     """
 
     spark: SparkSession
     schema: GraphSchema
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     ledgers: Mapping[str, DataFrame] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    dropped_types: frozenset[str] = frozenset()
+    origin: tuple[str, int] | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
+    patches: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def audited_table(self, name: str) -> DataFrame:
         """A type's table, along with any columns in which the last merge recorded what it did."""
@@ -81,9 +94,22 @@ class PropertyGraph:
                 sets.append((target, source, swap_ends(backward)))
         return sets
 
-    def with_tables(self, tables: Mapping[str, DataFrame]) -> "PropertyGraph":
+    def with_tables(
+        self, tables: Mapping[str, DataFrame], patches: Mapping[str, DataFrame] | None = None
+    ) -> "PropertyGraph":
+        """Replace tables. `patches` may give, for the same names, just the rows in which they differ."""
         unchanged = {name: path for name, path in self.locations.items() if name not in tables}
-        return replace(self, tables={**self.tables, **tables}, locations=unchanged)
+        pending = {name: rows for name, rows in self.patches.items() if name not in tables}
+        pending |= {name: rows for name, rows in (patches or {}).items() if name in self.locations}
+        return replace(self, tables={**self.tables, **tables}, locations=unchanged, patches=pending)
+
+    def with_patches(self, patches: Mapping[str, DataFrame]) -> "PropertyGraph":
+        """Put rows in the place of those with their keys, or take these out where `_removed` is true."""
+        tables = {name: patched(self.table(name), [rows], self.schema.type(name).key) for name, rows in patches.items()}
+        return self.with_tables(tables, patches)
+
+    def with_note(self, name: str, value: Any) -> "PropertyGraph":
+        return replace(self, notes={**self.notes, name: value})
 
     def with_type(self, element: ElementType, table: DataFrame) -> "PropertyGraph":
         """Add a type with its rows, or redefine an existing one."""
@@ -104,7 +130,9 @@ class PropertyGraph:
         return self.with_type(element, table)
 
     def with_ledger_entries(self, name: str, entries: DataFrame) -> "PropertyGraph":
-        ledger = self.ledgers[name].unionByName(entries) if name in self.ledgers else entries
+        return self.with_ledger(name, self.ledgers[name].unionByName(entries) if name in self.ledgers else entries)
+
+    def with_ledger(self, name: str, ledger: DataFrame) -> "PropertyGraph":
         unchanged = {known: path for known, path in self.locations.items() if known != name}
         return replace(self, ledgers={**self.ledgers, name: ledger}, locations=unchanged)
 
@@ -132,6 +160,17 @@ class PropertyGraph:
         return conform(kept, schema, edge.name).select(*edge.columns)
 
 
+def patched(table: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """A table under patches, oldest first. Only the rows of the last one count as just written."""
+
+    def overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+        untouched = older.join(newer.select(*key), list(key), "left_anti")
+        return union_all([untouched.withColumns({EXISTED: F.lit(True), WRITES: F.expr("0L")}), newer])
+
+    rows = overlaid(table, reduce(overlaid, patches))
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+
+
 def swap_ends(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(*(f"`{SWAPPED_ENDS.get(name, name)}` AS `{name}`" for name in edges.columns))
 

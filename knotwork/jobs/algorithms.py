@@ -1,4 +1,4 @@
-"""The job that runs any vertex algorithm by name, and the one that gathers several into a feature table."""
+"""The job that runs any algorithm by name, and the one that gathers several into a feature table."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -7,13 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.catalog import AlgorithmCatalog, with_vertex_results
+from knotwork.algorithms.catalog import AlgorithmCatalog, Shape, with_vertex_results
 from knotwork.graph import PropertyGraph
 from knotwork.jobs.tables import commit_types, current_graph, graph_store, with_saved_edges
-from knotwork.plans.workspace import run_together
-from knotwork.topology import Topology, end_types
+from knotwork.plans.workspace import materialize, run_together, tidy
+from knotwork.topology import Topology, end_types, vertex_key
 
 
+@tidy
 def run_algorithm(
     spark: SparkSession,
     data_dir: str,
@@ -23,25 +24,36 @@ def run_algorithm(
     parameters: Mapping[str, Any] | None = None,
     attributes: Mapping[str, str] | None = None,
     file_path: str | None = None,
+    edge_name: str | None = None,
 ) -> DataFrame:
-    """Run an algorithm of the catalogue on an edge type, and store its results as vertex attributes.
+    """Run an algorithm of the catalogue on an edge type, and store its results in the way that suits their shape.
 
-    `attributes` gives other attribute names for result columns. `file_path` also gets the results as CSV.
-    Returned are the stored results of the vertex type that the edges leave.
+    Results per vertex become attributes, under other names where `attributes` gives any; returned are those of the
+    first vertex type. Results per pair become the edge type `edge_name`, by default named after the algorithm.
+    Results on the whole graph are only returned. `file_path` also gets the returned rows as CSV.
     """
-    store, attributes = graph_store(spark, output_dir), attributes or {}
-    graph = current_graph(store, data_dir, e_type)
-    results = AlgorithmCatalog().run(graph, name, {"e_type": e_type, **(parameters or {})})
-    v_types = end_types(graph, e_type)
-    graph = commit_types(store, with_vertex_results(graph, e_type, results.withColumnsRenamed(attributes)), *v_types)
-    stored = graph.table(v_types[0]).select(
-        F.col("v_id").alias(graph.schema.vertex_type(v_types[0]).id_name),
-        *(F.col(attributes.get(column, column)).alias(column) for column in results.columns if column != "id"),
-    )
+    catalog, store, attributes = AlgorithmCatalog(), graph_store(spark, output_dir), attributes or {}
+    algorithm, graph, edge_name = catalog[name], current_graph(store, data_dir, e_type), edge_name or name
+    results = catalog.run(graph, name, {"e_type": e_type, **(parameters or {})})
+    results = materialize(results) if algorithm.incidental else results
+    v_types = algorithm.vertex_types(graph, e_type)
+    graph = algorithm.stored_in(graph, e_type, results.withColumnsRenamed(attributes), edge_name)
+    if algorithm.shape is Shape.VERTEX:
+        rows = commit_types(store, graph, *v_types).table(v_types[0])
+        if algorithm.incidental:
+            key = vertex_key(graph, v_types, f"'{v_types[0]}'", "v_id")
+            explaining = results.select(F.col("id").alias("_id"), *algorithm.incidental)
+            rows = rows.drop(*algorithm.incidental).join(explaining, F.expr(f"{key} = _id"), "left")
+        results = rows.select(
+            F.col("v_id").alias(graph.schema.vertex_type(v_types[0]).id_name),
+            *(F.col(attributes.get(column, column)).alias(column) for column in results.columns if column != "id"),
+        )
+    elif algorithm.shape is not Shape.GLOBAL:
+        results = commit_types(store, graph, edge_name, *end_types(graph, edge_name)).table(edge_name)
     if file_path:
-        nested = {column: F.to_json(column) for column, data_type in stored.dtypes if "<" in data_type}
-        stored.withColumns(nested).write.csv(file_path, header=True)
-    return stored
+        nested = {column: F.to_json(column) for column, data_type in results.dtypes if "<" in data_type}
+        results.withColumns(nested).write.csv(file_path, header=True)
+    return results
 
 
 def older_friends(graph: PropertyGraph, e_type: str) -> DataFrame:
@@ -61,6 +73,7 @@ FRIENDSHIP_FEATURES = {
 }
 
 
+@tidy
 def vertex_feature_table(
     spark: SparkSession,
     data_dir: str,

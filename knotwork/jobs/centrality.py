@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from knotwork.jobs.algorithms import run_algorithm
 from knotwork.jobs.tables import WITH_EDGES_SQL
 from knotwork.plans.ranking import comparable, top_ranked
+from knotwork.plans.workspace import tidy
 
 
+@tidy
 def pagerank(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 100, file_path: str | None = None
 ) -> DataFrame:
@@ -19,22 +21,26 @@ def pagerank(
     return scores.join(leaders.drop("score"), "paper_id", "left")
 
 
+@tidy
 def pagerank_weighted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank papers by PageRank in which a paper's score flows in proportion to its mentions."""
     attributes = {"score": "weighted_pagerank"}
     return run_algorithm(spark, data_dir, output_dir, "pagerank", "Cite", {"weight": "weight"}, attributes)
 
 
+@tidy
 def article_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank papers by ArticleRank, which damps the influence of papers that cite few others."""
     return run_algorithm(spark, data_dir, output_dir, "article_rank", attributes={"score": "article_rank"})
 
 
+@tidy
 def eigenvector_centrality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score papers by the scores of the papers that cite them."""
     return run_algorithm(spark, data_dir, output_dir, "eigenvector", attributes={"score": "eigenvector"})
 
 
+@tidy
 def degree_centrality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count every paper's incoming and outgoing citations, plain and weighted by mentions."""
     return run_algorithm(spark, data_dir, output_dir, "degree", parameters={"weight": "weight"})
@@ -52,16 +58,19 @@ FROM papers
 """
 
 
+@tidy
 def betweenness_centrality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each person by how many shortest friendship paths run through them."""
     return run_algorithm(spark, data_dir, output_dir, "betweenness", "Friendship")
 
 
+@tidy
 def closeness_harmonic_centrality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute every person's exact closeness and harmonic centrality within their circle."""
     return run_algorithm(spark, data_dir, output_dir, "closeness", "Friendship")
 
 
+@tidy
 def closeness_approximate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs.tables import read_table
 from knotwork.learning import metrics
+from knotwork.plans.workspace import tidy
 
 CLASSIFIED_TARGETS = "task = 'classification' AND is_target"
 
@@ -13,6 +14,7 @@ def _predictions(spark: SparkSession, data_dir: str, condition: str) -> DataFram
     return rows.select("prediction_id", "run_id", "batch_no", "scores", "y").distinct()
 
 
+@tidy
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each classification run's loss and accuracy, and for two classes precision and recall."""
     return metrics.classification_metrics(_predictions(spark, data_dir, CLASSIFIED_TARGETS))
@@ -40,6 +42,7 @@ FROM classified JOIN losses USING (run_id) GROUP BY run_id
 """
 
 
+@tidy
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each classification run's confusion matrix, with precision and recall per class."""
     return metrics.confusion_matrix(_predictions(spark, data_dir, CLASSIFIED_TARGETS))
@@ -57,6 +60,7 @@ FROM cells LEFT JOIN classified USING (run_id, actual, predicted) GROUP BY run_i
 """
 
 
+@tidy
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each regression run's squared and absolute error."""
     return metrics.regression_metrics(_predictions(spark, data_dir, "task = 'regression' AND is_target"))
@@ -73,6 +77,7 @@ FROM errors GROUP BY run_id
 """
 
 
+@tidy
 def link_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Report each link-prediction run's hits and recall among the best scores of its batches."""
     return metrics.link_metrics(_predictions(spark, data_dir, "task = 'link'"), k)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph import PropertyGraph
+from knotwork.graph import EXISTED, WRITES, PropertyGraph
 from knotwork.jobs.tables import (
     LIKES,
     MOVIE,
@@ -13,14 +13,13 @@ from knotwork.jobs.tables import (
     WITH_EDGES_SQL,
     current_graph,
     graph_store,
+    open_graph,
     read_table,
-    source_graph,
 )
-from knotwork.operators.merging import EXISTED, WRITES
 from knotwork.operators.statistics import edge_counts_by_vertex, type_counts
 from knotwork.operators.upserts import ColumnMapping, upsert_frames
 from knotwork.plans.frames import union_all, use_all_cores
-from knotwork.plans.workspace import output_folder, scratch_folder, write_tables
+from knotwork.plans.workspace import output_folder, scratch_folder, tidy, write_tables
 from knotwork.schema import Attribute, EdgeType, GraphSchema, VertexType
 from knotwork.sources.datasets import ingest, write_dataset
 from knotwork.sources.export import export_graph, import_graph
@@ -79,6 +78,7 @@ movie_lines AS (
 """
 
 
+@tidy
 def ingest_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a new graph from a dataset of person, movie and likes files, and report what each type got."""
     folder = output_folder(spark, output_dir, "ingest")
@@ -124,6 +124,7 @@ def _load_tag(
     return loaded
 
 
+@tidy
 def load_vertex_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = ",", line_end: str = "\n"
 ) -> DataFrame:
@@ -142,6 +143,7 @@ SELECT person_id, full_name, age, home_state, points, 'kept' FROM persons ANTI J
 """
 
 
+@tidy
 def load_edge_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = "|", line_end: str = "\n"
 ) -> DataFrame:
@@ -169,6 +171,7 @@ SELECT person_id, movie_id, weight, liked_at, 'kept', 0 FROM like_edges ANTI JOI
 """
 
 
+@tidy
 def load_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert JSON lines into Movie. An attribute that a line leaves out keeps its value."""
     movies = _load_tag(spark, data_dir, output_dir, "movie", None, "\n").audited_table("Movie")
@@ -185,6 +188,7 @@ FROM movies m FULL JOIN loaded l USING (movie_id)
 """
 
 
+@tidy
 def load_error_limits(
     spark: SparkSession,
     data_dir: str,
@@ -216,6 +220,7 @@ FROM judged GROUP BY file_name, file_tag
 """
 
 
+@tidy
 def preview_source_files(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Show the first lines of every source file, cut into fields."""
     return preview_lines(read_table(spark, data_dir, "load_lines"), RATINGS_JOB.separators, size)
@@ -246,13 +251,14 @@ SALES_MAPPINGS = {
 }
 
 
+@tidy
 def load_frames_as_graph(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     mappings: Mapping[str, Sequence[ColumnMapping]] = SALES_MAPPINGS,
 ) -> DataFrame:
-    """Turn the sales tables into a graph of customers, orders and parts, and list its vertices."""
+    """Turn the sales tables into a new graph of customers, orders and parts, and list its vertices."""
     tables = {name: read_table(spark, data_dir, name) for name in mappings}
     sources = [(tables[name], mapping) for name, targets in mappings.items() for mapping in targets]
     graph = graph_store(spark, output_dir).commit(*upsert_frames(PropertyGraph(spark, SALES_SCHEMA), sources))
@@ -283,11 +289,17 @@ FROM given FULL JOIN ends USING (v_type, v_id) GROUP BY ALL
 """
 
 
+@tidy
 def export_import_graph(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = ",", line_end: str = "\n"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    line_end: str = "\n",
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole graph as delimited text, import it again, and list the persons that came back."""
-    folder, graph = output_folder(spark, output_dir, "export"), source_graph(spark, data_dir)
+    folder, graph = output_folder(spark, output_dir, "export"), open_graph(spark, data_dir, graph_dir)
     export_graph(graph, folder, separator, line_end)
     imported = import_graph(spark, folder)
     if imported.schema != graph.schema:
@@ -299,6 +311,9 @@ def export_import_graph(
 def with_edge_counts(persons: DataFrame, graph: PropertyGraph, **e_types: str) -> DataFrame:
     """Rename `v_id` to `person_id`, and add one column per edge type: how many such edges touch the person."""
     for column, e_type in e_types.items():
+        if e_type not in graph.schema.type_names:
+            persons = persons.selectExpr("*", f"0L AS {column}")
+            continue
         counts = edge_counts_by_vertex(graph, [e_type]).where("v_type = 'Person'")
         persons = persons.join(counts.selectExpr("v_id", f"edges AS {column}"), "v_id", "left")
     return persons.withColumnRenamed("v_id", "person_id").fillna(0, list(e_types))

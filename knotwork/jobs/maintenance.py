@@ -5,25 +5,17 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.graph import PropertyGraph
 from knotwork.jobs.loading import with_edge_counts
-from knotwork.jobs.tables import (
-    SCHEMA,
-    WITH_EDGES_SQL,
-    current_graph,
-    graph_store,
-    read_table,
-    source_graph,
-    with_saved_edges,
-)
+from knotwork.jobs.tables import SCHEMA, WITH_EDGES_SQL, current_graph, graph_store, open_graph, with_saved_edges
+from knotwork.jobs.upkeep import carry_out_deletes
 from knotwork.operators.deletes import choose_vertices, delete_edges, delete_vertices, drop_types
-from knotwork.operators.integrity import ids_by_type
 from knotwork.operators.reads import EdgeLookup
 from knotwork.operators.schema_changes import AddAttribute, DropAttribute, Edit, apply_edits
 from knotwork.operators.statistics import attribute_fill
 from knotwork.plans.frames import union_all
-from knotwork.plans.workspace import materialize
+from knotwork.plans.workspace import tidy
 from knotwork.schema import Attribute
-from knotwork.sources.requests import WriteRequests
 
 PERSON_EDGES = ("Likes", "Friendship")
 PERSON_DELETIONS = (
@@ -32,12 +24,18 @@ PERSON_DELETIONS = (
 )
 
 
+def _person_edges(graph: PropertyGraph) -> list[str]:
+    return [name for name in PERSON_EDGES if name in graph.schema.type_names]
+
+
+@tidy
 def delete_vertices_where(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calls: Sequence[Mapping] = PERSON_DELETIONS
 ) -> DataFrame:
     """Delete persons by a series of `where`, `sort` and `limit` calls, and list who went with how many edges."""
     store = graph_store(spark, output_dir)
-    graph = with_saved_edges(current_graph(store, data_dir, *PERSON_EDGES), *PERSON_EDGES)
+    graph = current_graph(store, data_dir, "Person", *PERSON_EDGES)
+    graph = with_saved_edges(graph, *_person_edges(graph))
     remaining, chosen, counts = graph, [], []
     for call_no, call in enumerate(calls, start=1):
         ids = choose_vertices(remaining, "Person", **call)
@@ -61,14 +59,13 @@ FROM (FROM first_call UNION ALL FROM second_call) p
 """
 
 
+@tidy
 def delete_vertices_by_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out a backlog of delete requests, bar the permanently deleted ids, and list the edges left."""
     store = graph_store(spark, output_dir)
     graph = current_graph(store, data_dir, *PERSON_EDGES)
-    requests = WriteRequests(read_table(spark, data_dir, "write_requests").where("verb = 'delete'"))
-    remaining, reports = delete_vertices(graph, ids_by_type(graph, materialize(requests.deletions())))
-    stored = store.commit(remaining, {**reports, "unparsable": requests.unparsable()})
-    return union_all(stored.edges(name).select("e_type", "from_id", "to_id") for name in PERSON_EDGES)
+    stored = store.commit(*carry_out_deletes(graph, data_dir))
+    return union_all(stored.edges(name).select("e_type", "from_id", "to_id") for name in _person_edges(graph))
 
 
 EDGES_AFTER_DELETE_REQUESTS_SQL = f"""{WITH_EDGES_SQL},
@@ -86,6 +83,7 @@ WHERE NOT EXISTS (FROM deleted WHERE v_type = 'Person' AND v_id = from_id)
 POOR_RATINGS = EdgeLookup("Person", e_type="Likes", where="weight<5")
 
 
+@tidy
 def delete_edges_where(
     spark: SparkSession,
     data_dir: str,
@@ -110,15 +108,20 @@ SELECT person_id, movie_id, weight, liked_at FROM like_edges ANTI JOIN poorest U
 """
 
 
+@tidy
 def drop_vertex_type(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     drop: Collection[str] = ("Movie",),
     keep: Collection[str] | None = None,
+    graph_dir: str | None = None,
 ) -> DataFrame:
-    """Write the graph without some of its types as a new graph, and list the vertices and edges in it."""
-    graph = graph_store(spark, output_dir).commit(*drop_types(source_graph(spark, data_dir), drop, keep))
+    """Write the graph without some of its types as a new graph, and list the vertices and edges in it.
+
+    A folder that holds a graph already is refused.
+    """
+    graph = graph_store(spark, output_dir).commit(*drop_types(open_graph(spark, data_dir, graph_dir), drop, keep))
     return union_all(
         graph.table(element.name).selectExpr(
             f"'{element.name}' AS type_name",
@@ -145,6 +148,7 @@ VERTEX_EDITS = (
 )
 
 
+@tidy
 def schema_change_job(
     spark: SparkSession,
     data_dir: str,

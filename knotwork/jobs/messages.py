@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.tables import read_table, source_graph
+from knotwork.jobs.tables import open_graph, read_table
 from knotwork.learning.batches import Batching, vertex_batches
 from knotwork.plans.frames import union_all
-from knotwork.plans.workspace import materialize, output_folder, write_table
+from knotwork.plans.workspace import materialize, output_folder, tidy, write_table
 from knotwork.sources.messages import BATCH, MessageLayout, ParsedMessages, as_messages, self_loops
 from knotwork.streaming.tables import IncrementalTable, latest_by
 
@@ -24,6 +24,7 @@ TYPED = MessageLayout(
 MESSAGE_BATCHES = Batching(size=1024)
 
 
+@tidy
 def publish_batch_messages(
     spark: SparkSession,
     data_dir: str,
@@ -32,9 +33,11 @@ def publish_batch_messages(
     delimiter: str = "|",
     partitions: int = 4,
     batching: Batching = MESSAGE_BATCHES,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Publish the persons in batches to a folder that acts as a compacted topic: a key's last message stays."""
-    batches = vertex_batches(source_graph(spark, data_dir, "Person"), "Person", batching, attributes=attributes)
+    graph = open_graph(spark, data_dir, graph_dir, "Person")
+    batches = vertex_batches(graph, "Person", batching, attributes=attributes)
     columns = "msg_key string, payload string, partition_no int"
     topic = IncrementalTable(
         spark, output_folder(spark, output_dir, "topic"), columns, latest_by("msg_key"), ["partition_no"]
@@ -53,6 +56,7 @@ FROM lines GROUP BY n
 """
 
 
+@tidy
 def parse_vertex_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: MessageLayout = PLAIN
 ) -> DataFrame:
@@ -115,6 +119,7 @@ def _reindex(
     return vertices, lines.where("source_index IS NOT NULL")
 
 
+@tidy
 def reindex_batch_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn paired messages into edge lists over dense indexes per batch, with a self-loop on every vertex."""
     vertices, edges = _reindex(spark, data_dir, output_dir, "plain", PLAIN)
@@ -131,6 +136,7 @@ UNION ALL SELECT topic, batch_no, local_index, local_index, NULL, true FROM inde
 """
 
 
+@tidy
 def reindex_typed_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index batches of persons and companies per type, turning edges that arrive target first."""
     return _reindex(spark, data_dir, output_dir, "typed", TYPED)[1]

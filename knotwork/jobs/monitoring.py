@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs.tables import read_table
 from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter, latency_summaries, newest_datapoints
+from knotwork.plans.workspace import tidy
 
 
 def as_datapoints(events: DataFrame) -> DataFrame:
     return events.withColumnsRenamed({"event_type": "category", "user_id": "host"})
 
 
+@tidy
 def latest_datapoints(
     spark: SparkSession, data_dir: str, latest: int = 3, only: DatapointFilter = ALL_DATAPOINTS
 ) -> DataFrame:
@@ -26,6 +28,7 @@ FROM events WHERE ts IS NOT NULL QUALIFY rank <= 3
 """
 
 
+@tidy
 def latency_statistics(spark: SparkSession, data_dir: str, seconds: int = 60, segments: int = 10) -> DataFrame:
     """Report call counts and latency percentiles per endpoint and period."""
     return latency_summaries(read_table(spark, data_dir, "query_calls"), seconds, segments)

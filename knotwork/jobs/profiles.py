@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.graph import Vertex
-from knotwork.jobs.tables import SCHEMA, SOURCE_TABLES, WITH_EDGES_SQL, read_feed, source_graph
+from knotwork.jobs.tables import SCHEMA, SOURCE_TABLES, WITH_EDGES_SQL, open_graph, read_feed
 from knotwork.operators import statistics
 from knotwork.operators.reads import EdgeLookup
 from knotwork.operators.validation import feed_violations, vertex_violations
 from knotwork.plans.frames import union_all
-from knotwork.plans.workspace import output_folder, run_together, write_table
+from knotwork.plans.workspace import output_folder, run_together, tidy, write_table
 
 COUNT_CONDITIONS = {
     "Person": "age>=30",
@@ -24,15 +24,17 @@ COUNT_CONDITIONS = {
 }
 
 
+@tidy
 def graph_counts(
     spark: SparkSession,
     data_dir: str,
     types: Sequence[str] | None = None,
     conditions: Mapping[str, str] = COUNT_CONDITIONS,
     source: Sequence | None = None,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Count each type's vertices or edges, in all and under a condition; or only those at a (type, id) source."""
-    return statistics.type_counts(source_graph(spark, data_dir), types, conditions, source and Vertex(*source))
+    return statistics.type_counts(open_graph(spark, data_dir, graph_dir), types, conditions, source and Vertex(*source))
 
 
 TYPE_COUNTS_SQL = f"""{WITH_EDGES_SQL}
@@ -48,9 +50,12 @@ UNION ALL SELECT 'Cite', 'Paper', 'Paper', count(*), count(*) FILTER (is_train)
 """
 
 
-def edge_counts_per_vertex(spark: SparkSession, data_dir: str, v_type: str = "Person") -> DataFrame:
+@tidy
+def edge_counts_per_vertex(
+    spark: SparkSession, data_dir: str, v_type: str = "Person", graph_dir: str | None = None
+) -> DataFrame:
     """Count the edges that leave each vertex of a type, per edge type, to find hubs and to size samples."""
-    counts = statistics.edge_counts_by_type(source_graph(spark, data_dir), EdgeLookup(v_type))
+    counts = statistics.edge_counts_by_type(open_graph(spark, data_dir, graph_dir), EdgeLookup(v_type))
     return counts.withColumnRenamed("from_id", SCHEMA.vertex_type(v_type).id_name)
 
 
@@ -61,11 +66,15 @@ FROM (SELECT unnest(list_distinct([a, b])) AS person_id FROM friend_edges) GROUP
 """
 
 
+@tidy
 def attribute_statistics(
-    spark: SparkSession, data_dir: str, types: Sequence[str] = ("Person", "Paper", "Likes", "Cite")
+    spark: SparkSession,
+    data_dir: str,
+    types: Sequence[str] = ("Person", "Paper", "Likes", "Cite"),
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Report the range and mean of numeric attributes, and how often boolean ones are true."""
-    return statistics.attribute_statistics(source_graph(spark, data_dir, *types), types)
+    return statistics.attribute_statistics(open_graph(spark, data_dir, graph_dir, *types), types)
 
 
 ATTRIBUTE_STATISTICS_SQL = f"""{WITH_EDGES_SQL},
@@ -87,17 +96,22 @@ SELECT type_name, attribute, count(v), NULL, NULL, NULL, count(*) FILTER (v) FRO
 """
 
 
+@tidy
 def attribute_profile(
-    spark: SparkSession, data_dir: str, types: Sequence[str] = ("Person", "Movie", "Paper")
+    spark: SparkSession,
+    data_dir: str,
+    types: Sequence[str] = ("Person", "Movie", "Paper"),
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Profile every attribute: its kind, how often it is filled, and about how many values it has."""
-    return statistics.attribute_profile(source_graph(spark, data_dir, *types), types)
+    return statistics.attribute_profile(open_graph(spark, data_dir, graph_dir, *types), types)
 
 
 # The attribute that might tell repeated writes of a pair apart, for each feed.
 CANDIDATE_DISCRIMINATORS = {"Likes": "liked_at", "Friendship": "connect_day", "Cite": "cite_year"}
 
 
+@tidy
 def edge_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each edge feed, to decide whether its type should be directed or allow parallel edges."""
     return union_all(
@@ -127,9 +141,12 @@ LEFT JOIN pairs q ON q.e_type = p.e_type AND q.a = p.b AND q.b = p.a GROUP BY AL
 """
 
 
-def validate_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@tidy
+def validate_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, graph_dir: str | None = None
+) -> DataFrame:
     """List every source row that breaks a rule of the schema, and write the list with counts per rule."""
-    graph, folder = source_graph(spark, data_dir), output_folder(spark, output_dir, "validation")
+    graph, folder = open_graph(spark, data_dir, graph_dir), output_folder(spark, output_dir, "validation")
 
     def check(type_name: str) -> DataFrame:
         if SCHEMA.type(type_name) in SCHEMA.vertex_types:

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.jobs.tables import SCHEMA, WITH_EDGES_SQL, read_table, source_graph, with_saved_edges
+from knotwork.jobs.tables import SCHEMA, WITH_EDGES_SQL, open_graph, read_table, with_saved_edges
 from knotwork.operators import reads
 from knotwork.operators.reads import EdgeLookup
 from knotwork.plans.frames import union_all
 from knotwork.plans.ranking import most_frequent
-from knotwork.plans.workspace import output_folder, write_tables
+from knotwork.plans.workspace import output_folder, tidy, write_tables
 from knotwork.sources.results import QueryOutput, result_set_rows
 
 
+@tidy
 def select_vertices(
     spark: SparkSession,
     data_dir: str,
@@ -21,9 +22,10 @@ def select_vertices(
     where: str | None = 'age>=30,age<60,gender="female",verified!=0',
     sort: str | None = "-points,full_name",
     limit: int | None = 100,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Read vertices of one type with a selection, conditions, a sort order and a limit."""
-    rows = reads.select_vertices(source_graph(spark, data_dir, v_type), v_type, select, where, sort, limit)
+    rows = reads.select_vertices(open_graph(spark, data_dir, graph_dir, v_type), v_type, select, where, sort, limit)
     return rows.withColumnRenamed("v_id", SCHEMA.vertex_type(v_type).id_name)
 
 
@@ -34,10 +36,12 @@ FROM persons WHERE age >= 30 AND age < 60 AND gender = 'female' AND verified QUA
 """
 
 
-def vertices_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def vertices_by_id(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Look up every paper that a logged call names, as a row and as JSON."""
     ids = read_table(spark, data_dir, "query_calls").selectExpr("explode(array(source_id, target_id))")
-    papers = reads.vertices_by_id(source_graph(spark, data_dir, "Paper"), "Paper", ids, "y,pub_year,train_mask")
+    graph = open_graph(spark, data_dir, graph_dir, "Paper")
+    papers = reads.vertices_by_id(graph, "Paper", ids, "y,pub_year,train_mask")
     return papers.withColumn("as_json", reads.as_json(papers, "Paper")).selectExpr(
         "v_id AS paper_id", "y", "pub_year", "as_json"
     )
@@ -51,9 +55,10 @@ FROM papers WHERE paper_id IN (SELECT unnest([source_id, target_id]) FROM query_
 """
 
 
-def edges_of_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def edges_of_vertex(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Read all edges of the most active person, and the hundred best ratings of the most liked movie."""
-    graph = source_graph(spark, data_dir, "Likes", "Friendship")
+    graph = open_graph(spark, data_dir, graph_dir, "Likes", "Friendship")
     graph = with_saved_edges(graph, "Likes")
     person, movie = (most_frequent(graph.table("Likes"), end) for end in ("from_id", "to_id"))
     fans = EdgeLookup("Movie", [movie], "reverse_Likes", "Person", where="weight>=7")
@@ -81,11 +86,16 @@ UNION ALL (
 """
 
 
+@tidy
 def edges_by_type(
-    spark: SparkSession, data_dir: str, e_types: Sequence[str] = ("Likes", "reverse_Likes"), limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    e_types: Sequence[str] = ("Likes", "reverse_Likes"),
+    limit: int | None = None,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Read all edges of some types, reverse types included, with the names of both ends."""
-    graph = source_graph(spark, data_dir, *(SCHEMA.edge_type(name).name for name in e_types))
+    graph = open_graph(spark, data_dir, graph_dir, *(SCHEMA.edge_type(name).name for name in e_types))
     edges = reads.edges_by_type(graph, e_types, {"name": {"Person": "full_name", "Movie": "title"}}, limit)
     weight = ["weight"] if "weight" in edges.columns else []
     return edges.select(*reads.EDGE_COLUMNS, *weight, "from_name", "to_name")
@@ -99,6 +109,7 @@ UNION ALL SELECT 'reverse_Likes', 'Movie', movie_id, 'Person', person_id, weight
 """
 
 
+@tidy
 def result_sets_to_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged JSON vertex sets and edge sets into flat, typed rows."""
     calls = read_table(spark, data_dir, "query_calls").where("endpoint IN ('vertices', 'edges')")
@@ -126,6 +137,7 @@ FROM items
 """
 
 
+@tidy
 def parse_query_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boil mixed query responses down to distinct vertices and edges; other values are written aside."""
     output = QueryOutput(read_table(spark, data_dir, "query_calls").where("startswith(endpoint, 'query/')"))

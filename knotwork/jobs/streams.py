@@ -1,4 +1,7 @@
-"""Streaming jobs. Each replays its source table in increments, and resumes if `output_dir` holds a checkpoint."""
+"""Streaming jobs. Each replays its source table in increments, and resumes if `output_dir` holds a checkpoint.
+
+A resumed job also takes up the source files that have arrived since. `increment_bytes` bounds an increment.
+"""
 
 from datetime import datetime
 
@@ -9,15 +12,16 @@ from knotwork.jobs.evaluation import CLASSIFIED_TARGETS, WITH_CLASSIFIED_SQL
 from knotwork.jobs.loading import RATINGS_JOB, WITH_VALID_LINES_SQL
 from knotwork.jobs.messages import WITH_MESSAGES_SQL
 from knotwork.jobs.monitoring import as_datapoints
-from knotwork.jobs.tables import SCHEMA, as_feed, read_table, source_graph, table_path
+from knotwork.jobs.tables import COLUMNS, SCHEMA, as_feed, open_graph, table_path
 from knotwork.jobs.temporal import with_snapshots_sql
-from knotwork.jobs.upserts import POINTS_OPERATORS
+from knotwork.jobs.upserts import POINTS_OPERATORS, WEIGHT_OPERATORS
 from knotwork.learning.temporal import Ticks
 from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter
-from knotwork.plans.workspace import output_folder
+from knotwork.plans.workspace import output_folder, tidy
 from knotwork.streaming.batches import BatchPairing
-from knotwork.streaming.counters import DatapointWindows, DegreeCounts, RunningAccuracy
-from knotwork.streaming.job import StreamJob, replay
+from knotwork.streaming.counters import DatapointWindows, DegreeCounts, RunningAccuracy, RunningEvaluation
+from knotwork.streaming.edges import EdgeStream
+from knotwork.streaming.job import INCREMENT_BYTES, StreamJob, replay
 from knotwork.streaming.loading import LoadingStream
 from knotwork.streaming.snapshots import SnapshotStream
 from knotwork.streaming.vertices import VertexStream
@@ -25,15 +29,17 @@ from knotwork.streaming.vertices import VertexStream
 JANUARY_TO_APRIL = Ticks(datetime(2024, 1, 1), datetime(2024, 5, 1))
 
 
-def _stream_of(job: StreamJob, data_dir: str, name: str) -> DataFrame:
-    table = read_table(job.spark, data_dir, name)
-    return replay(table, table_path(data_dir, name), job.folder, order=table.columns[0])
+def _stream_of(job: StreamJob, data_dir: str, name: str, increment_bytes: int) -> DataFrame:
+    return replay(job.spark, table_path(data_dir, name), COLUMNS[name], job.folder, increment_bytes)
 
 
-def stream_loading_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@tidy
+def stream_loading_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Load likes lines continuously into a Likes table, keeping rejected lines and a job status."""
     job = LoadingStream(spark, output_folder(spark, output_dir, "stream"), SCHEMA, RATINGS_JOB, "likes")
-    likes = job.catch_up(_stream_of(job, data_dir, "load_lines"))
+    likes = job.catch_up(_stream_of(job, data_dir, "load_lines", increment_bytes))
     return likes.withColumnsRenamed({"from_id": "person_id", "to_id": "movie_id"})
 
 
@@ -44,19 +50,48 @@ FROM like_lines GROUP BY person_id, movie_id
 """
 
 
-def stream_upserts_and_deletes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@tidy
+def stream_upserts_and_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    graph_dir: str | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
+) -> DataFrame:
     """Keep persons and their points current from upserts and deletes. Permanently deleted ids never return."""
-    graph = source_graph(spark, data_dir, "Person")
+    graph = open_graph(spark, data_dir, graph_dir, "Person")
     job = VertexStream(output_folder(spark, output_dir, "stream"), graph, "Person", {"points": POINTS_OPERATORS})
-    return job.catch_up(_stream_of(job, data_dir, "write_requests")).withColumnRenamed("v_id", "person_id")
+    persons = job.catch_up(_stream_of(job, data_dir, "write_requests", increment_bytes))
+    return persons.withColumnRenamed("v_id", "person_id")
+
+
+@tidy
+def stream_edge_upserts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    graph_dir: str | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
+) -> DataFrame:
+    """Keep Likes current from edge upserts and vertex deletes, as a stored graph in the subfolder `graph`."""
+    graph = open_graph(spark, data_dir, graph_dir, "Likes")
+    job = EdgeStream(output_folder(spark, output_dir, "stream"), graph, "Likes", {"weight": WEIGHT_OPERATORS})
+    likes = job.catch_up(_stream_of(job, data_dir, "write_requests", increment_bytes))
+    return likes.selectExpr("from_id AS person_id", "to_id AS movie_id", "weight", "writes")
 
 
+@tidy
 def stream_pair_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, worker: int = 0, workers: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    worker: int = 0,
+    workers: int = 1,
+    increment_bytes: int = INCREMENT_BYTES,
 ) -> DataFrame:
     """Deliver each training batch once its vertex and edge messages have both arrived."""
     job = BatchPairing(spark, output_folder(spark, output_dir, "stream"), worker, workers)
-    return job.catch_up(_stream_of(job, data_dir, "batch_messages")).selectExpr(
+    return job.catch_up(_stream_of(job, data_dir, "batch_messages", increment_bytes)).selectExpr(
         "topic",
         "batch_no",
         "vertex.message_id AS vertex_message",
@@ -74,10 +109,13 @@ FROM messages v JOIN messages e USING (topic, batch_no) WHERE v.half = 'vertex'
 """
 
 
-def stream_running_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@tidy
+def stream_running_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Keep the accuracy of every classification run current, step by step."""
     job = RunningAccuracy(spark, output_folder(spark, output_dir, "stream"))
-    return job.catch_up(_stream_of(job, data_dir, "predictions").where(CLASSIFIED_TARGETS))
+    return job.catch_up(_stream_of(job, data_dir, "predictions", increment_bytes).where(CLASSIFIED_TARGETS))
 
 
 RUNNING_ACCURACY_SQL = f"""{WITH_CLASSIFIED_SQL}
@@ -88,10 +126,45 @@ FROM classified GROUP BY run_id, batch_no WINDOW so_far AS (PARTITION BY run_id
 """
 
 
-def stream_degree_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@tidy
+def stream_evaluation_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
+    """Keep every run's loss, confusion matrix and regression errors current, and precision and recall per class."""
+    job = RunningEvaluation(spark, output_folder(spark, output_dir, "stream"))
+    return job.catch_up(_stream_of(job, data_dir, "predictions", increment_bytes).where("is_target"))
+
+
+RUNNING_EVALUATION_SQL = f"""{WITH_CLASSIFIED_SQL},
+outcomes AS (
+    SELECT run_id, 'classification' AS task, batch_no, loss, NULL AS error FROM classified
+    UNION ALL SELECT run_id, task, batch_no, (scores[1] - y) ** 2, scores[1] - y
+    FROM (SELECT DISTINCT * FROM predictions)
+    WHERE task = 'regression' AND is_target AND len(scores) = 1 AND isfinite(scores[1]) AND isfinite(y)),
+steps AS (
+    SELECT run_id, task, batch_no, (sum(count(*)) OVER so_far)::BIGINT AS examples, avg(avg(loss)) OVER so_far AS loss,
+        sum(sum(error * error)) OVER so_far / examples AS mse, sum(sum(abs(error))) OVER so_far / examples AS mae
+    FROM outcomes GROUP BY run_id, task, batch_no WINDOW so_far AS (PARTITION BY run_id, task ORDER BY batch_no)),
+cells AS (
+    SELECT run_id, task, s.batch_no, actual, predicted, count(*) AS n
+    FROM steps s JOIN classified c USING (run_id) WHERE task = 'classification' AND c.batch_no <= s.batch_no
+    GROUP BY ALL),
+matrices AS (
+    SELECT run_id, task, batch_no,
+        list(struct_pack(actual, predicted, examples := n) ORDER BY actual, predicted) AS confusion
+    FROM cells GROUP BY ALL)
+SELECT run_id, task, batch_no, examples, loss, confusion, mse, sqrt(mse) AS rmse, mae
+FROM steps LEFT JOIN matrices USING (run_id, task, batch_no)
+"""
+
+
+@tidy
+def stream_degree_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Keep every person's and movie's number of distinct partners current from the likes feed."""
     job = DegreeCounts(spark, output_folder(spark, output_dir, "stream"), "Person", "Movie")
-    writes = as_feed(_stream_of(job, data_dir, "likes"), "Likes").withColumnRenamed("liked_at", "at")
+    writes = as_feed(_stream_of(job, data_dir, "likes", increment_bytes), "Likes").withColumnRenamed("liked_at", "at")
     return job.catch_up(writes).withColumnRenamed("last_at", "last_liked_at")
 
 
@@ -104,13 +177,20 @@ FROM ends WHERE v_id IS NOT NULL AND partner IS NOT NULL GROUP BY ALL
 """
 
 
+@tidy
 def stream_temporal_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ticks: Ticks = JANUARY_TO_APRIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ticks: Ticks = JANUARY_TO_APRIL,
+    graph_dir: str | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
 ) -> DataFrame:
     """Keep daily totals of the friendship graph current, correcting past days when late writes arrive."""
-    persons = ticks.spans(source_graph(spark, data_dir, "Person").table("Person"), "joined_at", "left_at")
+    persons = ticks.spans(open_graph(spark, data_dir, graph_dir, "Person").table("Person"), "joined_at", "left_at")
     job = SnapshotStream(output_folder(spark, output_dir, "stream"), persons, ticks)
-    writes = _stream_of(job, data_dir, "friendships").toDF("write_id", "from_id", "to_id", "valid_from", "valid_to")
+    feed = _stream_of(job, data_dir, "friendships", increment_bytes)
+    writes = feed.toDF("write_id", "from_id", "to_id", "valid_from", "valid_to")
     return job.catch_up(writes).toDF("tick", "present_persons", "live_edges", "connected_persons")
 
 
@@ -121,12 +201,17 @@ FROM (SELECT unnest((FROM days)) AS tick) d LEFT JOIN live USING (tick) GROUP BY
 """
 
 
+@tidy
 def stream_system_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, only: DatapointFilter = ALL_DATAPOINTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    only: DatapointFilter = ALL_DATAPOINTS,
+    increment_bytes: int = INCREMENT_BYTES,
 ) -> DataFrame:
     """Summarise monitoring datapoints per hour, category and host as they arrive."""
     job = DatapointWindows(spark, output_folder(spark, output_dir, "stream"), only=only)
-    return job.catch_up(as_datapoints(_stream_of(job, data_dir, "events")))
+    return job.catch_up(as_datapoints(_stream_of(job, data_dir, "events", increment_bytes)))
 
 
 HOURLY_DATAPOINTS_SQL = """

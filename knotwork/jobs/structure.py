@@ -6,33 +6,40 @@ from knotwork.algorithms.greedy import independent_set
 from knotwork.algorithms.motifs import cycle_counts
 from knotwork.jobs.algorithms import run_algorithm
 from knotwork.jobs.tables import WITH_EDGES_SQL, citations, friendships
+from knotwork.plans.workspace import tidy
 
 
+@tidy
 def connected_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the separate circles of the friendship graph, whose sizes set the cost of exact centralities."""
     return run_algorithm(spark, data_dir, output_dir, "connected_components", "Friendship")
 
 
+@tidy
 def strongly_connected_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the papers that can reach each other along citations."""
     return run_algorithm(spark, data_dir, output_dir, "strongly_connected_components")
 
 
+@tidy
 def k_core_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the densest core of the friendship graph that each person belongs to."""
     return run_algorithm(spark, data_dir, output_dir, "core_numbers", "Friendship")
 
 
+@tidy
 def label_propagation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find friendship communities by letting everyone adopt their friends' most frequent label."""
     return run_algorithm(spark, data_dir, output_dir, "label_propagation", "Friendship")
 
 
+@tidy
 def louvain_communities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Partition the citation graph into communities of high modularity."""
     return run_algorithm(spark, data_dir, output_dir, "louvain")
 
 
+@tidy
 def local_clustering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how closely each person's friends are befriended with each other."""
     return run_algorithm(spark, data_dir, output_dir, "local_clustering", "Friendship")
@@ -48,9 +55,10 @@ FROM persons LEFT JOIN degrees USING (person_id) LEFT JOIN closed USING (person_
 """
 
 
+@tidy
 def triangle_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the citation triangles of each paper and of the whole graph."""
-    counts = run_algorithm(spark, data_dir, output_dir, "triangles").drop("degree")
+    counts = run_algorithm(spark, data_dir, output_dir, "triangles")
     return counts.withColumn("total_triangles", counts.selectExpr("sum(triangles) div 3").scalar())
 
 
@@ -63,9 +71,10 @@ FROM papers LEFT JOIN closed USING (paper_id)
 """
 
 
-def cycle_count(spark: SparkSession, data_dir: str, max_length: int = 4) -> DataFrame:
+@tidy
+def cycle_count(spark: SparkSession, data_dir: str, max_length: int = 4, graph_dir: str | None = None) -> DataFrame:
     """Count short citation cycles, such as rings of papers that cite each other."""
-    return cycle_counts(citations(spark, data_dir), max_length).withColumnRenamed("vertices", "papers")
+    return cycle_counts(citations(spark, data_dir, graph_dir), max_length).withColumnRenamed("vertices", "papers")
 
 
 SHORT_CYCLES_SQL = f"""{WITH_EDGES_SQL},
@@ -81,16 +90,21 @@ FROM (VALUES (2), (3), (4)) lengths(cycle_length) LEFT JOIN visits USING (cycle_
 """
 
 
+@tidy
 def graph_coloring(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Colour persons greedily, so that no two friends share a colour."""
     return run_algorithm(spark, data_dir, output_dir, "coloring", "Friendship", {"seed": seed})
 
 
-def independent_set_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def independent_set_ordered(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Pick, in id order, a maximal set of persons of whom no two are friends."""
-    return independent_set(friendships(spark, data_dir)).toDF("person_id", "in_set")
+    return independent_set(friendships(spark, data_dir, graph_dir)).toDF("person_id", "in_set")
 
 
-def independent_set_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+@tidy
+def independent_set_random(
+    spark: SparkSession, data_dir: str, seed: int = 42, graph_dir: str | None = None
+) -> DataFrame:
     """Pick, at random, a maximal set of papers with no citation between any two."""
-    return independent_set(citations(spark, data_dir), seed).toDF("paper_id", "in_set")
+    return independent_set(citations(spark, data_dir, graph_dir), seed).toDF("paper_id", "in_set")

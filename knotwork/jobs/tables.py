@@ -90,6 +90,12 @@ CITE = EdgeType(
     ends=(("Paper", "Paper"),),
     reverse_name="reverse_Cite",
 )
+REFERS = EdgeType(
+    "Refers",
+    (Attribute("channel", "string"), Attribute("clicks", "bigint"), Attribute("stay", "bigint")),
+    ends=(("Person", "Person"), ("Person", "Movie"), ("Movie", "Movie")),
+    discriminators=("channel",),
+)
 SCHEMA = GraphSchema((PERSON, MOVIE, PAPER), (LIKES, FRIENDSHIP, CITE))
 
 SOURCE_TABLES = {
@@ -113,6 +119,8 @@ COLUMNS = {
     "likes": _columns("like_id bigint, person_id string, movie_id string", LIKES),
     "friendships": _columns("friendship_id bigint, from_id string, to_id string", FRIENDSHIP),
     "cites": _columns("cite_id bigint, from_id bigint, to_id bigint", CITE),
+    "referrals": """referral_id bigint, from_type string, from_id string, to_type string, to_id string,
+        channel string, clicks bigint, clicks_op string, stay bigint, stay_op string""",
     "load_lines": LINE_COLUMNS,
     "write_requests": REQUEST_COLUMNS,
     "batch_messages": """message_id bigint, topic string, layout string, msg_key string, payload string,
@@ -150,10 +158,17 @@ def read_feed(spark: SparkSession, data_dir: str, e_type: str) -> DataFrame:
 
 
 def _with_source_types(graph: PropertyGraph, data_dir: str, type_names: Sequence[str]) -> PropertyGraph:
-    """Add from the source tables those of the named types, and of the types at their ends, that the graph lacks."""
-    wanted = {SCHEMA.type(name).name for name in type_names}
-    wanted |= {end for edge in SCHEMA.edge_types if edge.name in wanted for pair in edge.ends for end in pair}
-    wanted -= set(graph.schema.type_names)
+    """Add from the source tables those of the named types, and of the types at their ends, that the graph lacks.
+
+    A type that was dropped stays away, and so do the edge types that need it.
+    """
+    known = {*graph.schema.type_names, *graph.schema.reverse_names, *graph.dropped_types}
+    lacking = (name for name in type_names if name not in known)
+    wanted = {(SCHEMA.edge_type(name) if name in SCHEMA.reverse_names else SCHEMA.type(name)).name for name in lacking}
+    for edge in [edge for edge in SCHEMA.edge_types if edge.name in wanted]:
+        ends = {end for pair in edge.ends for end in pair}
+        wanted = wanted | ends if ends.isdisjoint(graph.dropped_types) else wanted - {edge.name}
+    wanted -= known
     for element in (element for element in SCHEMA.types if element.name in wanted):
         rows = read_table(graph.spark, data_dir, SOURCE_TABLES[element.name])
         if isinstance(element, VertexType):
@@ -168,6 +183,11 @@ def source_graph(spark: SparkSession, data_dir: str, *type_names: str) -> Proper
     return _with_source_types(PropertyGraph(spark, GraphSchema()), data_dir, type_names or SCHEMA.type_names)
 
 
+def open_graph(spark: SparkSession, data_dir: str, graph_dir: str | None, *type_names: str) -> PropertyGraph:
+    """What a reading job works on: the latest version stored in `graph_dir` if that is given, else `source_graph`."""
+    return GraphStore(spark, graph_dir).load() if graph_dir else source_graph(spark, data_dir, *type_names)
+
+
 def with_saved_edges(graph: PropertyGraph, *e_types: str) -> PropertyGraph:
     """Resolve feeds once, for a job that reads their edges several times. Stored tables stay as they are."""
     unsaved = [name for name in e_types if name not in graph.locations]
@@ -180,29 +200,32 @@ def graph_store(spark: SparkSession, output_dir: str | None) -> GraphStore:
 
 
 def current_graph(store: GraphStore, data_dir: str, *type_names: str) -> PropertyGraph:
-    """The store's latest graph. Those of the named types that it lacks come from the source tables."""
+    """The store's latest graph. Those of the named types that it never had come from the source tables."""
     graph = store.load() if store.exists() else PropertyGraph(store.spark, GraphSchema())
     return _with_source_types(graph, data_dir, type_names)
 
 
 def commit_types(store: GraphStore, graph: PropertyGraph, *type_names: str) -> PropertyGraph:
     """Commit the named types along with those already stored. Others stay in their source tables."""
-    stored = [name for name in graph.schema.type_names if name in graph.locations]
+    stored = store.load().schema.type_names if store.exists() else []
     return store.commit(graph.subgraph([*type_names, *stored]))
 
 
-def citation_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    """Papers and their saved citations without self-citations, which teach a model nothing."""
-    graph = source_graph(spark, data_dir, "Cite")
+def without_self_citations(graph: PropertyGraph) -> PropertyGraph:
+    """The graph with its citations saved, less the self-citations, which teach a model nothing."""
     return graph.with_tables({"Cite": materialize(graph.table("Cite").where("from_id <> to_id"))})
 
 
-def citations(spark: SparkSession, data_dir: str, **options) -> Topology:
-    return Topology.of(source_graph(spark, data_dir, "Cite"), "Cite", **options)
+def citation_graph(spark: SparkSession, data_dir: str, graph_dir: str | None) -> PropertyGraph:
+    return without_self_citations(open_graph(spark, data_dir, graph_dir, "Cite"))
+
+
+def citations(spark: SparkSession, data_dir: str, graph_dir: str | None, **options) -> Topology:
+    return Topology.of(open_graph(spark, data_dir, graph_dir, "Cite"), "Cite", **options)
 
 
-def friendships(spark: SparkSession, data_dir: str) -> Topology:
-    return Topology.of(source_graph(spark, data_dir, "Friendship"), "Friendship")
+def friendships(spark: SparkSession, data_dir: str, graph_dir: str | None) -> Topology:
+    return Topology.of(open_graph(spark, data_dir, graph_dir, "Friendship"), "Friendship")
 
 
 # The edge sets above as common table expressions, which the SQL statements of the jobs start from.

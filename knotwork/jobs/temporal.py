@@ -4,18 +4,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.jobs.tables import WITH_EDGES_SQL, source_graph
+from knotwork.jobs.tables import WITH_EDGES_SQL, open_graph
 from knotwork.learning.temporal import Ticks, edge_snapshots, inherited_feature, live_spans, vertex_snapshots
-from knotwork.plans.workspace import materialize, output_folder, write_tables
+from knotwork.plans.workspace import materialize, output_folder, tidy, write_tables
 
 TWO_WEEKS_OF_MARCH = Ticks(datetime(2024, 3, 1), datetime(2024, 3, 15))
 
 
+@tidy
 def temporal_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ticks: Ticks = TWO_WEEKS_OF_MARCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ticks: Ticks = TWO_WEEKS_OF_MARCH,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Write the persons and live friendships of every tick, and return who is present with which degree."""
-    graph = source_graph(spark, data_dir, "Friendship")
+    graph = open_graph(spark, data_dir, graph_dir, "Friendship")
     persons = ticks.spans(graph.table("Person"), "joined_at", "left_at")
     dated = ticks.spans(
         graph.table("Friendship").where("from_id <> to_id"), "connect_day", "end_day", end_inclusive=True
@@ -46,9 +51,12 @@ FROM presence LEFT JOIN live USING (tick, person_id) GROUP BY ALL
 """
 
 
-def temporal_feature_transfer(spark: SparkSession, data_dir: str, ticks: Ticks = TWO_WEEKS_OF_MARCH) -> DataFrame:
+@tidy
+def temporal_feature_transfer(
+    spark: SparkSession, data_dir: str, ticks: Ticks = TWO_WEEKS_OF_MARCH, graph_dir: str | None = None
+) -> DataFrame:
     """Give each movie, at every tick, the price of its current edition."""
-    movies = source_graph(spark, data_dir, "Movie").table("Movie")
+    movies = open_graph(spark, data_dir, graph_dir, "Movie").table("Movie")
     prices = inherited_feature(movies, ticks, "editions", "valid_from", "valid_to", "price")
     return prices.toDF("tick", "movie_id", "present_editions", "edition_price")
 

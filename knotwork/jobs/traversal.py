@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 
 from knotwork.graph import Vertex
 from knotwork.jobs.algorithms import run_algorithm
-from knotwork.jobs.tables import WITH_EDGES_SQL, citations, read_table, source_graph, with_saved_edges
+from knotwork.jobs.tables import (
+    WITH_EDGES_SQL,
+    citations,
+    current_graph,
+    graph_store,
+    open_graph,
+    read_table,
+    with_saved_edges,
+)
 from knotwork.operators import paths
 from knotwork.operators.reads import EdgeLookup, keep_ids
 from knotwork.operators.traversal import Largest, Scalar, SetOf, SumByKey, accumulate, neighborhoods
 from knotwork.operators.user_queries import run_query
 from knotwork.plans.ranking import most_frequent
-from knotwork.plans.workspace import output_folder, write_tables
+from knotwork.plans.workspace import output_folder, tidy, write_tables
 from knotwork.topology import Topology
 
-PATH_COLUMN_NAMES = {"id": "paper_id", "src": "from_id", "dst": "to_id"}
+PATH_COLUMN_NAMES = {"id": "paper_id", "src": "from_id", "dst": "to_id", "request": "request_no"}
+CALLS_PER_REQUEST = 100
 RECENT_AND_MENTIONED = {"Paper": "pub_year>=1996", "Cite": "weight>=1"}
 
 
@@ -34,21 +44,26 @@ def _write_subgraph(spark: SparkSession, output_dir: str | None, subgraph: paths
     return write_tables(tables, output_folder(spark, output_dir, "paths"))["edges"]
 
 
-def shortest_path(spark: SparkSession, data_dir: str, max_length: int = 6) -> DataFrame:
+@tidy
+def shortest_path(spark: SparkSession, data_dir: str, max_length: int = 6, graph_dir: str | None = None) -> DataFrame:
     """Answer a backlog of path calls with one shortest citation path each."""
-    found = paths.shortest_paths(citations(spark, data_dir), _path_calls(spark, data_dir, "shortestpath"), max_length)
+    calls = _path_calls(spark, data_dir, "shortestpath")
+    found = paths.shortest_paths(citations(spark, data_dir, graph_dir), calls, max_length)
     return found.vertices.selectExpr("call_id", "step", "id AS paper_id", "path_length")
 
 
+@tidy
 def all_shortest_paths_filtered(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     conditions: Mapping[str, str] = RECENT_AND_MENTIONED,
     max_length: int = 6,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Find the subgraph of each call's shortest paths, among the papers and citations that meet conditions."""
-    topology, calls = citations(spark, data_dir, conditions=conditions), _path_calls(spark, data_dir, "shortestpath")
+    topology = citations(spark, data_dir, graph_dir, conditions=conditions)
+    calls = _path_calls(spark, data_dir, "shortestpath")
     return _write_subgraph(spark, output_dir, paths.shortest_paths(topology, calls, max_length, all_shortest=True))
 
 
@@ -69,15 +84,56 @@ FROM back WHERE to_id IS NOT NULL
 """
 
 
+@tidy
+def shortest_paths_between_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    conditions: Mapping[str, str] | None = None,
+    max_length: int = 6,
+    all_shortest: bool = True,
+    graph_dir: str | None = None,
+) -> DataFrame:
+    """Find the subgraph of the shortest paths from any source to any target of each block of a hundred call ids."""
+    request = f"(CAST(call_id AS decimal(20)) - pmod(call_id, {CALLS_PER_REQUEST})) DIV {CALLS_PER_REQUEST}"
+    calls = _path_calls(spark, data_dir, "shortestpath")
+    topology = citations(spark, data_dir, graph_dir, conditions=conditions)
+    find = partial(paths.shortest_paths, topology, max_length=max_length, all_shortest=all_shortest)
+    found = paths.between_sets(find, calls.selectExpr(request, "source"), calls.selectExpr(request, "target"))
+    return _write_subgraph(spark, output_dir, found)
+
+
+SET_PATH_EDGES_SQL = f"""{WITH_EDGES_SQL},
+calls AS (
+    SELECT floor(call_id / 100)::BIGINT AS request_no, source_id, target_id
+    FROM query_calls WHERE endpoint = 'shortestpath'),
+walks(source_id, id, step) AS (
+    SELECT DISTINCT source_id, source_id, 0 FROM calls
+    UNION SELECT source_id, to_id, step + 1 FROM walks JOIN citations ON from_id = id WHERE step < 6),
+levels AS (SELECT source_id, id, min(step) AS step FROM walks GROUP BY ALL),
+back(request_no, source_id, target_id, from_id, to_id, step, length) AS (
+    SELECT DISTINCT request_no, l.source_id, id, id, NULL::BIGINT, step, step
+    FROM calls s JOIN calls t USING (request_no) JOIN levels l ON l.source_id = s.source_id AND id = t.target_id
+    UNION SELECT request_no, b.source_id, target_id, e.from_id, e.to_id, l.step, length
+    FROM back b JOIN citations e ON e.to_id = b.from_id
+    JOIN levels l ON l.source_id = b.source_id AND l.id = e.from_id AND l.step = b.step - 1)
+SELECT request_no, from_id, to_id, count(*) AS pairs, min(length) AS min_length
+FROM back WHERE to_id IS NOT NULL GROUP BY ALL
+"""
+
+
+@tidy
 def all_paths(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     conditions: Mapping[str, str] | None = None,
     max_length: int = 5,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Find the subgraph of all citation paths of bounded length between each call's source and target."""
-    topology, calls = citations(spark, data_dir, conditions=conditions), _path_calls(spark, data_dir, "allpaths")
+    topology = citations(spark, data_dir, graph_dir, conditions=conditions)
+    calls = _path_calls(spark, data_dir, "allpaths")
     return _write_subgraph(spark, output_dir, paths.all_paths(topology, calls, max_length))
 
 
@@ -93,14 +149,18 @@ SELECT call_id, from_id, to_id, min(length)::INT AS min_length FROM steps GROUP
 """
 
 
+@tidy
 def single_source_distances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: int | None = None
 ) -> DataFrame:
     """Store every paper's distance from one source, by default the paper that cites most, and its parent."""
-    source = most_frequent(citations(spark, data_dir).edges, "src") if source is None else source
+    if source is None:
+        graph = current_graph(graph_store(spark, output_dir), data_dir, "Cite")
+        source = most_frequent(Topology.of(graph, "Cite").edges, "src")
     return run_algorithm(spark, data_dir, output_dir, "shortest_distances", parameters={"source": source})
 
 
+@tidy
 def k_hop_neighborhood(
     spark: SparkSession,
     data_dir: str,
@@ -108,9 +168,10 @@ def k_hop_neighborhood(
     e_types: Sequence[str] = ("Friendship",),
     direction: str = "both",
     hops: int = 2,
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """List everyone within a few hops of each person, or of the given seeds."""
-    topology = Topology.of(source_graph(spark, data_dir, *e_types), e_types, direction=direction)
+    topology = Topology.of(open_graph(spark, data_dir, graph_dir, *e_types), e_types, direction=direction)
     chosen = None if seeds is None else keep_ids(topology.vertices, "id", seeds)
     return neighborhoods(topology, hops, chosen).toDF("person_id", "reached_id", "hops")
 
@@ -132,9 +193,10 @@ FRIEND_ACCUMULATORS = {
 }
 
 
-def neighbor_accumulators(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def neighbor_accumulators(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Accumulate sums, means, minima, flags, sets, maps and top lists over each person's friends."""
-    graph = source_graph(spark, data_dir, "Friendship")
+    graph = open_graph(spark, data_dir, graph_dir, "Friendship")
     friends = EdgeLookup("Person", e_type="Friendship", target_type="Person")
     return (
         accumulate(graph, friends, FRIEND_ACCUMULATORS)
@@ -180,9 +242,10 @@ def plus_three(numbers: pa.Array) -> pa.Array:
     return pc.add_checked(numbers, 3)
 
 
-def parameterized_query(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def parameterized_query(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Run a user's query with bound parameters and a function: the top movie's fans, and people by tag."""
-    graph = with_saved_edges(source_graph(spark, data_dir, "Likes"), "Likes")
+    graph = with_saved_edges(open_graph(spark, data_dir, graph_dir, "Likes"), "Likes")
     parameters = {
         "movie": Vertex("Movie", most_frequent(graph.table("Likes"), "to_id") or ""),
         "min_weight": 7.5,

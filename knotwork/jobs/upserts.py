@@ -1,22 +1,24 @@
 """Jobs that apply upsert requests and feeds to a stored graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph import PropertyGraph
-from knotwork.jobs.tables import LIKES, SCHEMA, current_graph, graph_store, read_feed, read_table
+from knotwork.graph import WRITES, PropertyGraph
+from knotwork.jobs.tables import LIKES, REFERS, SCHEMA, current_graph, graph_store, read_feed, read_table
 from knotwork.operators.effects import KEEP, NAMED_OPERATORS, OVERWRITE
-from knotwork.operators.merging import WRITES
 from knotwork.operators.requests import VERTEX_MUST_EXIST, UpsertPolicy, apply_upserts
 from knotwork.operators.schema_changes import AddType, apply_edits
-from knotwork.operators.upserts import upsert_frame
+from knotwork.operators.upserts import upsert_frame, upsert_with_operators
 from knotwork.plans.skew import attach
-from knotwork.plans.workspace import materialize, output_folder, write_tables
+from knotwork.plans.workspace import materialize, output_folder, tidy, write_tables
 from knotwork.schema import EdgeType, GraphSchema, VertexType
 from knotwork.sources.requests import WriteRequests
 from knotwork.sources.store import GraphStore
 
 POINTS_OPERATORS = (OVERWRITE, "+", "-", "max", "min", KEEP)
+WEIGHT_OPERATORS = (OVERWRITE, "+", "max")
 ANY_OPERATOR = (OVERWRITE, *NAMED_OPERATORS)
 # The attributes that clients may write.
 CLIENT_ATTRIBUTES = {
@@ -28,13 +30,22 @@ CLIENT_ATTRIBUTES = {
 
 
 def _apply(store: GraphStore, data_dir: str, policy: UpsertPolicy, *seeded: str) -> PropertyGraph:
-    """Apply the requests to the store. A type that it lacks starts from its source table if `seeded`, else empty."""
+    """Apply the requests to the store. A type that it never had starts from its source table if `seeded`, else empty.
+
+    Types that were dropped are not written.
+    """
     graph = current_graph(store, data_dir, *seeded)
+    lasting = PropertyGraph(store.spark, SCHEMA).subgraph(set(SCHEMA.type_names) - graph.dropped_types).schema
+    writable = {name: allowed for name, allowed in policy.writable.items() if name in lasting.type_names}
+    if not writable:
+        raise ValueError(f"{list(policy.writable)} cannot be written since {sorted(graph.dropped_types)} were dropped.")
+    policy = replace(policy, writable=writable)
     missing = [AddType(SCHEMA.type(name)) for name in policy.writable if name not in graph.schema.type_names]
     graph, _ = apply_edits(graph, missing)
     return store.commit(*apply_upserts(graph, read_table(store.spark, data_dir, "write_requests"), policy))
 
 
+@tidy
 def upsert_documents_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read nested upsert payloads as one row per written attribute, and set the unparsable ones aside."""
     requests = WriteRequests(read_table(spark, data_dir, "write_requests").where("verb = 'upsert'"))
@@ -42,6 +53,7 @@ def upsert_documents_flatten(spark: SparkSession, data_dir: str, output_dir: str
     return requests.attribute_writes()
 
 
+@tidy
 def upsert_vertex_operators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge ordered upserts into Person, with operators such as add, maximum and logical or."""
     writable = {"points": POINTS_OPERATORS, "verified": (OVERWRITE, "and", "or"), "home_state": (OVERWRITE,)}
@@ -50,10 +62,11 @@ def upsert_vertex_operators(spark: SparkSession, data_dir: str, output_dir: str
     return persons.selectExpr("v_id AS person_id", *writable, f"{WRITES} AS writes")
 
 
+@tidy
 def upsert_edges_guarded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge ordered upserts into Likes. Missing ends are created, unless a request demands that they exist."""
     policy = UpsertPolicy(
-        {"Likes": {"weight": (OVERWRITE, "+", "max")}},
+        {"Likes": {"weight": WEIGHT_OPERATORS}},
         scope="v_type = 'Person' AND e_type = 'Likes' AND to_type = 'Movie'",
         modes=(VERTEX_MUST_EXIST,),
         validate=False,
@@ -62,6 +75,7 @@ def upsert_edges_guarded(spark: SparkSession, data_dir: str, output_dir: str | N
     return likes.selectExpr("from_id AS person_id", "to_id AS movie_id", "weight", f"{WRITES} AS writes")
 
 
+@tidy
 def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply upserts under their insert-only, update-only and ends-must-exist modes, and report on each."""
     scope = "v_type IN ('Person', 'Movie') AND (e_type IS NULL OR to_type IN ('Person', 'Movie'))"
@@ -73,6 +87,7 @@ def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+@tidy
 def upsert_atomic_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate upserts against the schema and commit the sound ones; an atomic request is all or nothing."""
     store = graph_store(spark, output_dir)
@@ -86,8 +101,9 @@ VIEWINGS_SCHEMA = GraphSchema(
 )
 
 
+@tidy
 def upsert_multi_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the likes feed into an edge type that keeps one edge per pair and time, not just per pair."""
+    """Load the likes feed into a new graph whose edge type keeps one edge per pair and time, not just per pair."""
     writes = read_feed(spark, data_dir, "Likes").distinct()
     outcome = upsert_frame(PropertyGraph(spark, VIEWINGS_SCHEMA), "Likes", materialize(writes), order="write_id")
     edges = (
@@ -106,3 +122,16 @@ SELECT person_id, movie_id, liked_at, first(weight ORDER BY like_id DESC) AS wei
 FROM likes WHERE person_id IS NOT NULL AND movie_id IS NOT NULL AND liked_at IS NOT NULL
 GROUP BY person_id, movie_id, liked_at
 """
+
+
+@tidy
+def upsert_typed_parallel_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the referrals feed, with its operators, into an edge type of several end types and one edge per channel."""
+    store = graph_store(spark, output_dir)
+    graph = current_graph(store, data_dir, "Person", "Movie")
+    if REFERS.name not in {*graph.schema.type_names, *graph.dropped_types}:
+        graph = AddType(REFERS).apply(graph)
+    writes, operators = read_table(spark, data_dir, "referrals"), {"clicks": "clicks_op", "stay": "stay_op"}
+    outcome = upsert_with_operators(graph, REFERS.name, writes, "referral_id", operators, vertex_must_exist=True)
+    edges = store.commit(*outcome).audited_table(REFERS.name)
+    return edges.selectExpr("from_type", "from_id", "to_type", "to_id", *REFERS.attribute_names, f"{WRITES} AS writes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.draws import random_positions
 from knotwork.graph import PropertyGraph
 from knotwork.plans.frames import literal_rows, union_all
-from knotwork.plans.iteration import Adjacency, gather, repeat
+from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat
 from knotwork.plans.ordinals import with_ordinal
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.workspace import materialize
@@ -45,14 +45,15 @@ def nearest_anchors(topology: Topology, anchors: DataFrame, count: int = 10, max
     entries travel on, and each of them just once.
     """
     start = anchors.selectExpr("id", "id AS anchor", "0 AS distance", "true AS changed", "1 AS rank")
-    with Adjacency(topology.unweighted().undirected().saved().edges, loops_on=topology.vertices) as adjacency:
+    with Adjacency(topology.unweighted().undirected().saved().edges) as adjacency:
 
         def spread(state: DataFrame) -> DataFrame:
             heard = adjacency.deliver(adjacency.send_changes(state))
             advance = ("min(distance + int(id <> dst)) AS distance", "NOT bool_or(id = dst) AS changed")
             return top_per_group(gather(heard, *advance, by=("anchor",)), ["id"], ["distance", "anchor"], count)
 
-        return repeat(start, spread, max_distance).selectExpr("id", "rank - 1 AS slot", "anchor", "distance")
+        lists = repeat(start, spread, max_distance, FRONTIER_STEPS_PER_SAVE)
+    return lists.selectExpr("id", "rank - 1 AS slot", "anchor", "distance")
 
 
 def as_anchor_maps(nearest: DataFrame, name: str) -> DataFrame:

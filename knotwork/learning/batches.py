@@ -17,7 +17,7 @@ from knotwork.plans.ordinals import number_rows, with_group_ordinal
 from knotwork.plans.workspace import materialize_counted, run_together
 from knotwork.schema import ElementType
 
-# A batch is meant to be handled in one piece, so it has to fit a task.
+# A function on batches gets each in one piece, so it has to fit a task.
 MAX_BATCH_ROWS = 1_000_000
 LAYOUT_FILE = "_layout.json"
 EDGE_ORDER = ("greatest(from_id, to_id)", "from_id < to_id", "least(from_id, to_id)")
@@ -43,17 +43,18 @@ class Batching:
         return F.col(self.filter_by) if self.filter_by else F.lit(True)
 
     def size_for(self, rows: int) -> int:
-        size = self.size or max(1, -(-rows // self.count))
-        if min(size, rows) > MAX_BATCH_ROWS:
-            raise ValueError(f"Batches of {size} rows are too large; the limit is {MAX_BATCH_ROWS}.")
-        return size
+        return self.size or max(1, -(-rows // self.count))
+
+    def count_for(self, rows: int) -> int:
+        return self.count or max(1, -(-rows // self.size))
 
     def cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add `batch_id` and `position`, both from 0, along a total order given as SQL."""
         order = [random_bits(self.seed, *order), *order] if self.shuffle else order
         numbered, total = number_rows(rows, [F.expr(sql) for sql in order], "_row")
         size = self.size_for(total)
-        return numbered.selectExpr("* EXCEPT (_row)", f"_row div {size} AS batch_id", f"int(_row % {size}) AS position")
+        position = f"CAST(_row % {size} AS {'int' if size <= 2**31 else 'bigint'}) AS position"
+        return numbered.selectExpr("* EXCEPT (_row)", f"_row div {size} AS batch_id", position)
 
 
 def batch_columns(element: ElementType, features: Sequence[str], attributes: Sequence[str]) -> list[str]:
@@ -101,13 +102,13 @@ def subgraph_batches(
     """
     edge = graph.schema.edge_type(e_type)
     if len({end for pair in edge.ends for end in pair}) > 1:
-        raise ValueError(f"{e_type} joins different vertex types; sample typed neighbourhoods instead.")
+        raise ValueError(f"{e_type} joins different vertex types; use typed_subgraph_batches.")
     vertex = graph.schema.vertex_type(edge.ends[0][0])
     rows = graph.table(e_type).where(batching.eligible(edge)).selectExpr(*batch_columns(edge, (), edge_attributes))
     rows, total = materialize_counted(rows)
-    count = batching.count or max(1, -(-total // batching.size_for(total)))
+    count = batching.count_for(total)
     if vertex.id_type == "bigint" and not batching.shuffle:
-        batch_id = _cantor_remainder("from_id", "to_id", count)
+        batch_id = cantor_remainder(count, "from_id", "to_id")
     else:
         batch_id = f"pmod({random_bits(batching.seed, 'from_id', 'to_id')}, {count})"
     edges = rows.selectExpr("*", f"{batch_id} AS batch_id")
@@ -120,7 +121,7 @@ def subgraph_batches(
     return {"vertices": vertices, "edges": edges}
 
 
-def _cantor_remainder(first: str, second: str, modulus: int) -> str:
+def cantor_remainder(modulus: int, first: str, second: str) -> str:
     """Cantor's pairing of two integers modulo `modulus`. It has period 2 * modulus, so nothing overflows."""
     period = 2 * modulus
     total = f"CAST(pmod({first}, {period}) + pmod({second}, {period}) AS decimal(18, 0))"
@@ -130,6 +131,8 @@ def _cantor_remainder(first: str, second: str, modulus: int) -> str:
 def map_batches(batches: DataFrame, function: Callable[[pa.Table], pa.Table], added_columns: str) -> DataFrame:
     """Call a user's function on each batch. It returns its input with `added_columns` appended."""
     schema = f"{batches.schema.toNullable().toDDL()}, {added_columns}"
+    fits = F.assert_true(F.col("position") < MAX_BATCH_ROWS, f"A batch of over {MAX_BATCH_ROWS} rows fits no task.")
+    batches = batches.where(fits.isNull()) if "position" in batches.columns else batches
     return partition_by(batches, "batch_id").groupBy("batch_id").applyInArrow(function, schema)
 
 

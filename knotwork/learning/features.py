@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from knotwork.algorithms.embeddings import neighbor_means
-from knotwork.functions.vectors import complete_or_zeros, zeros
+from knotwork.functions.vectors import by_position, complete_or_zeros, zeros
 from knotwork.graph import PropertyGraph
 from knotwork.plans.frames import union_all
 from knotwork.plans.workspace import materialize
@@ -14,6 +15,8 @@ from knotwork.schema import ElementType
 from knotwork.topology import Topology, vertex_key
 
 NUMERIC_LISTS = tuple(f"array<{name}>" for name in ("tinyint", "smallint", "int", "bigint", "float", "double"))
+# A share of walks below this is what rounding leaves of none.
+NEGLIGIBLE_SHARE = 1e-9
 
 
 class Features(NamedTuple):
@@ -63,3 +66,40 @@ def with_neighborhoods(topology: Topology, features: Features, hops: int = 2, ke
     joined = ", ".join(["vector", *(f"hop{hop}" for hop in range(1, hops + 1))])
     rows = features.rows.join(means, "id").selectExpr("id", f"CAST(concat({joined}) AS array<float>) AS vector")
     return Features(materialize(rows.where(keep)), features.length * (hops + 1))
+
+
+def extended(features: Features, more: Features) -> Features:
+    """Each vector followed by its vertex's vector in `more`, or by zeros where that has none."""
+    rows = features.rows.join(more.rows.toDF("id", "more"), "id", "left")
+    vector = f"CAST(vector || coalesce(more, {zeros(more.length)}) AS array<float>) AS vector"
+    return Features(rows.selectExpr("id", vector), features.length + more.length)
+
+
+def degree_features(topology: Topology) -> Features:
+    """The logarithm of the number of neighbours, which their means do not tell."""
+    return Features(topology.unweighted().undirected().out_degrees().selectExpr("id", "array(log1p(degree))"), 1)
+
+
+def category_features(values: DataFrame, width: int = 32) -> Features:
+    """Vectors for `(id, category)` rows of any number of categories: the bits of a hash, and zeros for null."""
+    signs = by_position(width, lambda bit: f"2D * getbit(xxhash64(category), {bit}) - 1")
+    return Features(values.toDF("id", "category").dropna().selectExpr("id", signs), width)
+
+
+def labels_two_hops_away(topology: Topology, known: Features) -> Features:
+    """The mean of the `known` labels that a random walk of two steps meets at other vertices than its start.
+
+    A vertex's own label is taken out of its mean, or a model would learn to read it there.
+    """
+    topology, length = topology.unweighted().undirected().saved(), known.length
+    counted = known.rows.toDF("id", "label").selectExpr("id", "CAST(label AS array<double>) || array(1D) AS own")
+    own = materialize(topology.for_every_vertex(counted, own=zeros(length + 1)))
+    returns = topology.edges.join(topology.out_degrees().toDF("dst", "degree"), "dst").groupBy(F.col("src").alias("id"))
+    others = (
+        neighbor_means(topology, own, length + 1)
+        .join(own, "id")
+        .join(returns.agg(F.expr("avg(1 / degree) AS chance_to_return")), "id")
+        .selectExpr("id", "explode(array(zip_with(hop2, own, (met, mine) -> met - mine * chance_to_return))) AS sums")
+        .where(f"sums[{length}] > {NEGLIGIBLE_SHARE}")
+    )
+    return Features(others.selectExpr("id", by_position(length, lambda at: f"sums[{at}] / sums[{length}]")), length)

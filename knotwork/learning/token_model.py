@@ -48,14 +48,15 @@ def train_token_classifier(
     classes: int,
     plan: TrainingPlan,
     folder: str,
-    batches: int = 2,
 ) -> None:
     """Learn `(id, label, is_train)` classes by cross-entropy, and save weights and vocabulary in `folder`.
 
-    Each of an epoch's `batches` is one Spark job, which moves every token against its mean error.
+    Batches have at most `plan.batch_size` vertices on average. Each is one Spark job, which moves every token
+    against its mean error, so they should be large.
     """
-    examples = encoded.join(labels.where(f"label >= 0 AND label < {classes}"), "id")
-    terms = materialize(_terms(examples))
+    labels = labels.where(f"label >= 0 AND label < {classes}")
+    batches = max(1, -(-labels.where("is_train").count() // plan.batch_size))
+    terms = materialize(_terms(encoded.join(labels, "id")))
     weights = vocabulary.selectExpr("token", f"CAST({zeros(classes)} AS array<float>) AS weights")
     log = TrainingLog(folder, plan)
 

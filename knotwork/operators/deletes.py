@@ -1,6 +1,7 @@
 """Deleting vertices, edges and whole types. A vertex always takes its edges with it."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,4 +99,5 @@ def drop_types(graph: PropertyGraph, drop: Collection[str] = (), keep: Collectio
         if element.name in remaining.schema.type_names and element not in remaining.schema.types:
             lost = lost.where(f"NOT {remaining.schema.edge_type(element.name).has_declared_ends_sql}")
         counts.append(lost.selectExpr(f"'{element.name}' AS type_name", "count(*) AS deleted"))
-    return Outcome(remaining, {"deleted": union_all(counts)})
+    gone = set(graph.schema.type_names) - set(remaining.schema.type_names)
+    return Outcome(replace(remaining, dropped_types=graph.dropped_types | gone), {"deleted": union_all(counts)})

@@ -7,14 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import PropertyGraph
+from knotwork.graph import EXISTED, WRITES, PropertyGraph
 from knotwork.operators.integrity import ENDS, barred_vertices, without_vertices
 from knotwork.plans.frames import union_all
 
-# What a merge records on each row, for `PropertyGraph.audited_table`.
-EXISTED = "_existed"
-WRITES = "_writes"
-
 
 class Outcome(NamedTuple):
     """A changed graph and the reports on that change, ready for `GraphStore.commit(*outcome)`."""
@@ -49,7 +45,10 @@ def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> Prope
             changes[v_type] = replace(changes[v_type], rows=changes[v_type].rows.join(ends, "v_id", "full"))
         else:
             changes[v_type] = Changes(ends.selectExpr("v_id", f"0L AS {WRITES}"))
-    return graph.with_tables({name: _merged(graph, name, change) for name, change in changes.items()})
+    return graph.with_tables(
+        {name: _merged(graph, name, change, "full") for name, change in changes.items()},
+        patches={name: _merged(graph, name, change, "right") for name, change in changes.items()},
+    )
 
 
 def _edge_ends(graph: PropertyGraph, changes: Mapping[str, Changes]) -> dict[str, DataFrame]:
@@ -63,10 +62,10 @@ def _edge_ends(graph: PropertyGraph, changes: Mapping[str, Changes]) -> dict[str
     return {v_type: union_all(frames).distinct() for v_type, frames in ends.items()}
 
 
-def _merged(graph: PropertyGraph, type_name: str, changes: Changes) -> DataFrame:
+def _merged(graph: PropertyGraph, type_name: str, changes: Changes, how: str) -> DataFrame:
     element = graph.schema.type(type_name)
     stored = graph.table(type_name).withColumn(EXISTED, F.lit(True))
-    return stored.join(changes.rows, element.key, "full").selectExpr(
+    return stored.join(changes.rows, element.key, how).selectExpr(
         *(f"{changes.values.get(name, f'`{name}`')} AS `{name}`" for name in element.columns),
         f"coalesce({EXISTED}, false) AS {EXISTED}",
         f"coalesce({WRITES}, 0) AS {WRITES}",

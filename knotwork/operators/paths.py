@@ -4,16 +4,22 @@ Every call searches from both of its ends and, at each step, grows the side whos
 to follow. That keeps searches near the square root of a one-sided one, and away from hubs.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
+from knotwork.plans.iteration import Adjacency
+from knotwork.plans.skew import fan_out_join
 from knotwork.plans.workspace import materialize, materialize_counted, materialize_measured
 from knotwork.topology import Topology, with_and_against
 
 PLACE = ["call_id", "forward", "id"]
+# Coming back to a vertex never changes where two searches first meet, but it can keep a hopeless one going.
+# Earlier levels are therefore taken out of the frontier only once in this many steps.
+STEPS_PER_PRUNING = 8
 
 
 class PathSubgraph(NamedTuple):
@@ -26,16 +32,18 @@ class PathSubgraph(NamedTuple):
 class _TwoWaySearch:
     """Frontier rows are `(call_id, forward, id, fan_out, ...)`, where `forward` tells the source's side.
 
-    Calls with the same two ends share one search, which goes by the smallest of their ids.
+    Calls with the same two ends share one search, which goes by the smallest of their ids. `arcs` are partitioned
+    once for all steps, with a hub's dealt over several partitions; take the steps in a `with` block on them.
     """
 
     def __init__(self, topology: Topology, calls: DataFrame):
         self._vertices = topology.vertices
         self._calls = calls.select("call_id", "source", "target").distinct()
         self._searches = materialize(calls.groupBy("source", "target").agg(F.min("call_id").alias("call_id")))
-        arcs = with_and_against(topology.unweighted().saved().edges).toDF("forward", "id", "next")
-        self._fan_outs = materialize(arcs.groupBy("forward", "id").agg(F.count("*").alias("fan_out")))
-        self._arcs = materialize(arcs.join(self._fan_outs.withColumnRenamed("id", "next"), ["forward", "next"], "left"))
+        arcs = with_and_against(topology.unweighted().saved().edges)
+        self._fan_outs = materialize(arcs.groupBy("forward", "src").count().toDF("forward", "id", "fan_out"))
+        arcs = arcs.join(self._fan_outs.withColumnRenamed("id", "dst"), ["forward", "dst"], "left")
+        self.arcs = Adjacency(arcs, by=["forward"])
 
     def ends(self) -> DataFrame:
         """The two ends of each search whose source and target are both in the graph."""
@@ -54,7 +62,7 @@ class _TwoWaySearch:
         turns = costs.where("ahead > 0 AND behind > 0").selectExpr("call_id", "ahead <= behind AS turn")
         rows = frontier.join(turns, "call_id")
         waiting = rows.where("forward <> turn").drop("turn")
-        moving = rows.where("forward = turn").drop("turn", "fan_out").join(self._arcs, ["forward", "id"])
+        moving = self.arcs.send(rows.where("forward = turn").drop("turn", "fan_out")).withColumnRenamed("dst", "next")
         if is_last:
             opposite = frontier.selectExpr("call_id", "NOT forward AS forward", "id AS next")
             moving = moving.join(opposite, opposite.columns, "left_semi")
@@ -78,8 +86,14 @@ def shortest_paths(
     where `step` is the distance of `id` or `dst` from the source.
     """
     search = _TwoWaySearch(topology, calls)
+    with search.arcs:
+        reached = _levels_until_met(search, max_length, all_shortest)
+    return search.for_all_calls(_walk_back(reached, all_shortest))
+
+
+def _levels_until_met(search: _TwoWaySearch, max_length: int, all_parents: bool) -> DataFrame:
+    """Every place reached, with its `depth` and one or all of its parents. A search's start is its own parent."""
     frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
-    # Where the searches start, a vertex is its own parent.
     levels = [frontier]
     while size and len(levels) <= max_length:
         costs = (
@@ -92,37 +106,39 @@ def shortest_paths(
             .agg(*map(F.expr, ("sum(ahead) AS ahead", "sum(behind) AS behind", "count(ahead, behind) AS met")))
             .where("met = 0")
         )
-        places = frontier.drop("is_new", "parent").distinct()
-        waiting, moving = search.advance(places, costs, is_last=len(levels) == max_length)
-        found = (
-            moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
-            .join(union_all(levels), PLACE, "left_anti")
-            .withColumn("is_new", F.lit(True))
-        )
-        frontier, size = materialize_counted(union_all([waiting, found]))
+        places = frontier.drop("is_new", "parent")
+        waiting, moving = search.advance(places.distinct() if all_parents else places, costs, len(levels) == max_length)
+        found = moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
+        if not all_parents:
+            found = found.groupBy(*PLACE).agg(*(F.min(name).alias(name) for name in ("fan_out", "depth", "parent")))
+        if len(levels) % STEPS_PER_PRUNING == 0:
+            found = found.join(union_all(levels), PLACE, "left_anti")
+        frontier, size = materialize_counted(union_all([waiting, found.withColumn("is_new", F.lit(True))]))
         levels.append(frontier.where("is_new").drop("is_new"))
-    return search.for_all_calls(_walk_back(union_all(levels), all_shortest))
+    return union_all(levels)
 
 
 def _walk_back(reached: DataFrame, all_shortest: bool) -> PathSubgraph:
     """Follow parents outwards from the vertices at which a call's two searches met."""
     meetings = (
         reached.groupBy("call_id", "id")
-        .agg(F.expr("max(if(forward, depth, NULL)) + max(if(forward, NULL, depth)) AS path_length"))
-        .where("path_length IS NOT NULL")
+        .agg(F.expr("min(if(forward, depth, NULL)) AS ahead"), F.expr("min(if(forward, NULL, depth)) AS behind"))
+        .dropna()
     )
     if not all_shortest:
-        meetings = meetings.groupBy("call_id", "path_length").agg(F.min("id").alias("id"))
-    wanted = meetings.selectExpr("call_id", "id", "path_length", "explode(array(true, false)) AS forward")
+        first = (F.min_by(name, "id").alias(name) for name in ("id", "ahead", "behind"))
+        meetings = meetings.groupBy("call_id").agg(*first)
+    sides = "stack(2, true, ahead, false, behind) AS (forward, depth)"
+    wanted = meetings.selectExpr("call_id", "id", "ahead + behind AS path_length", sides)
     walked, deepest = [], 2
     while deepest > 1:
-        links = reached.join(wanted, PLACE).drop("fan_out")
-        if not all_shortest:
-            links = links.groupBy(*PLACE, "path_length", "depth").agg(F.min("parent").alias("parent"))
+        links = reached.join(wanted, [*PLACE, "depth"]).drop("fan_out")
         links, measured = materialize_measured(links, deepest="coalesce(max(depth), 0)")
         walked.append(links)
         deepest = measured["deepest"]
-        wanted = links.where("depth > 1").selectExpr("call_id", "forward", "parent AS id", "path_length").distinct()
+        reached = reached.where(f"depth < {deepest}")
+        parents = links.selectExpr("call_id", "forward", "parent AS id", "depth - 1 AS depth", "path_length")
+        wanted = parents.where("depth > 0").distinct() if all_shortest else parents.where("depth > 0")
     links = union_all(walked).selectExpr(
         "call_id",
         "if(forward, parent, id) AS src",
@@ -146,18 +162,19 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
     search = _TwoWaySearch(topology, calls.where("source <> target"))
     frontier = materialize(search.ends().selectExpr("*", "array(id) AS trail"))
     levels = []
-    for length in range(1, max_length + 1):
-        costs = frontier.groupBy("call_id").agg(
-            F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
-        )
-        waiting, moving = search.advance(frontier, costs, is_last=length == max_length)
-        extended = "if(forward, trail || array(next), array(next) || trail) AS trail"
-        simple = moving.where("NOT array_contains(trail, next)")
-        longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", extended)
-        frontier, size = materialize_counted(waiting.unionByName(longer))
-        levels.append(frontier.withColumn("length", F.lit(length)))
-        if not size:
-            break
+    with search.arcs:
+        for length in range(1, max_length + 1):
+            costs = frontier.groupBy("call_id").agg(
+                F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
+            )
+            waiting, moving = search.advance(frontier, costs, is_last=length == max_length)
+            extended = "if(forward, trail || array(next), array(next) || trail) AS trail"
+            simple = moving.where("NOT array_contains(trail, next)")
+            longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", extended)
+            frontier, size = materialize_counted(waiting.unionByName(longer))
+            levels.append(frontier.withColumn("length", F.lit(length)))
+            if not size:
+                break
     return search.for_all_calls(_join_halves(union_all(levels)))
 
 
@@ -175,3 +192,23 @@ def _join_halves(halves: DataFrame) -> PathSubgraph:
     )
     ends = edges.selectExpr("call_id", "explode(array(src, dst)) AS id", "min_length")
     return PathSubgraph(ends.groupBy("call_id", "id").agg(F.min("min_length").alias("min_length")), edges)
+
+
+def between_sets(find: Callable[[DataFrame], PathSubgraph], sources: DataFrame, targets: DataFrame) -> PathSubgraph:
+    """Per request, the union of the paths from each of its `(request, id)` sources to each of its other targets.
+
+    `find` answers calls, as `shortest_paths` and `all_paths` do once they are given their other arguments.
+    Vertices are `(request, id, pairs, min_length)` and edges `(request, src, dst, pairs, min_length)`, with the
+    number of pairs of ends whose paths run through them, and the length of the shortest of those paths.
+    """
+    sources = materialize(sources.toDF("request", "source").dropna().distinct())
+    targets = materialize(targets.toDF("request", "target").dropna().distinct())
+    pairs = fan_out_join(sources, targets, "request", deal_by="target").where("source <> target")
+    calls = materialize(pairs.withColumn("call_id", F.monotonically_increasing_id()))
+
+    def united(rows: DataFrame, *element: str) -> DataFrame:
+        rows = rows.withColumnRenamed("path_length", "min_length").join(calls.select("call_id", "request"), "call_id")
+        return rows.groupBy("request", *element).agg(F.count("*").alias("pairs"), F.expr("min(min_length) min_length"))
+
+    found = find(calls)
+    return PathSubgraph(united(found.vertices, "id"), united(found.edges, "src", "dst"))

@@ -1,5 +1,7 @@
 """Applying a backlog of upsert requests as if one after the other, without a sequential pass."""
 
+import hashlib
+import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -16,7 +18,10 @@ from knotwork.plans.workspace import materialize
 from knotwork.schema import Attribute, EdgeType, ElementType, GraphSchema
 from knotwork.sources.requests import ENTRY_KEY, WriteRequests
 
-APPLIED_REQUESTS = "applied_requests"
+# Ledgers: the attributes that each entry has written under any policy, and the requests that one policy has read.
+APPLIED_WRITES = "applied_writes"
+SEEN_REQUESTS = "seen_requests"
+ENTRY = f"struct({', '.join(ENTRY_KEY)}) AS entry"
 NEW_VERTEX_ONLY = "new_vertex_only"
 UPDATE_VERTEX_ONLY = "update_vertex_only"
 VERTEX_MUST_EXIST = "vertex_must_exist"
@@ -56,25 +61,34 @@ class UpsertPolicy:
         writable = {e.name: {a.name: operators_for(a) for a in e.attributes} for e in schema.types}
         return cls(writable, **options)
 
+    @property
+    def ledger(self) -> str:
+        """The name of the ledger of requests that were read under this policy or an equal one."""
+        writable = {name: {a: sorted(ops) for a, ops in allowed.items()} for name, allowed in self.writable.items()}
+        terms = json.dumps([writable, self.scope, sorted(self.modes), self.validate], sort_keys=True)
+        return f"{SEEN_REQUESTS}-{hashlib.sha256(terms.encode()).hexdigest()[:16]}"
+
 
 def apply_upserts(graph: PropertyGraph, requests: DataFrame, policy: UpsertPolicy | None = None) -> Outcome:
-    """Apply the upsert requests that the graph has not seen yet, in `request_id` order.
+    """Apply the upsert requests that the graph has not yet seen under this policy, in `request_id` order.
 
+    What another policy has written of a request is not written again, and what it left out still is.
     Reports `requests` (what became of each), `unparsable`, `skipped_entries` and `skipped_attributes`.
     """
     policy = policy or UpsertPolicy.for_schema(graph.schema)
     requests = requests.where("verb = 'upsert'")
-    if APPLIED_REQUESTS in graph.ledgers:
-        requests = requests.join(graph.ledgers[APPLIED_REQUESTS], "request_id", "left_anti")
+    if policy.ledger in graph.ledgers:
+        requests = requests.join(graph.ledgers[policy.ledger], "request_id", "left_anti")
     backlog = WriteRequests(requests)
-    entries = materialize(_with_faults(graph.schema, backlog.entries().where(policy.scope), policy))
-    entries = _with_offenders(graph, entries, policy.modes)
+    entries = _with_faults(graph.schema, backlog.entries().where(policy.scope), policy)
+    entries = _with_offenders(graph, materialize(_less_applied_writes(graph, entries, policy)), policy.modes)
     accepted = entries.where("fault IS NULL AND size(offenders) = 0")
+    pending = accepted.where("is_pending")
 
     changes, skipped_attributes = {}, []
     for name, operators in policy.writable.items():
         element = graph.schema.type(name)
-        writes = typed_writes(graph.schema, name, accepted, operators)
+        writes = typed_writes(graph.schema, name, pending, operators)
         attributes = [element.attribute(attribute) for attribute in operators if attribute not in element.key]
         changes[name] = reduce_effects(writes, element.key, attributes, "request_id", backlog.id_span)
         skipped_attributes.append(_skipped_attributes(element, accepted, operators))
@@ -86,8 +100,41 @@ def apply_upserts(graph: PropertyGraph, requests: DataFrame, policy: UpsertPolic
         ),
         "skipped_attributes": union_all(skipped_attributes),
     }
-    merged = merge_changes(graph, changes)
-    return Outcome(merged.with_ledger_entries(APPLIED_REQUESTS, backlog.parsed.select("request_id")), reports)
+    merged = (
+        merge_changes(graph, changes)
+        .with_ledger_entries(policy.ledger, backlog.parsed.select("request_id"))
+        .with_ledger_entries(APPLIED_WRITES, pending.selectExpr("request_id", ENTRY, "written").dropna())
+    )
+    return Outcome(merged, reports)
+
+
+def _less_applied_writes(graph: PropertyGraph, entries: DataFrame, policy: UpsertPolicy) -> DataFrame:
+    """Take the writes that were applied before out of the entries.
+
+    Adds `written`, the attributes that the policy would write, or null if it does not write the entry's type, and
+    `is_pending`, which is false where an applied entry has nothing more to give. Such an entry has passed its mode.
+    """
+    by_type = []
+    for element, operators in zip(map(graph.schema.type, policy.writable), policy.writable.values(), strict=True):
+        attributes = {name: allowed for name, allowed in operators.items() if name not in element.key}
+        usable = f"filter(writes, write -> {_skip_reason(element, attributes)} IS NULL).attribute"
+        by_type.append(f"WHEN {_is_entry_of(element)} THEN {usable}")
+    written = F.expr(f"CASE {' '.join(by_type)} END")
+    if APPLIED_WRITES not in graph.ledgers:
+        return entries.withColumns({"written": written, "is_pending": F.lit(True)})
+    applied = graph.ledgers[APPLIED_WRITES].groupBy("request_id", "entry")
+    undone = {
+        "writes": F.expr("filter(writes, write -> array_contains(done, write.attribute) IS NOT TRUE)"),
+        "upsert_mode": F.expr("if(done IS NULL, upsert_mode, NULL)"),
+    }
+    return (
+        entries.selectExpr("*", ENTRY)
+        .join(applied.agg(F.expr("flatten(collect_list(written)) AS done")), ["request_id", "entry"], "left")
+        .withColumns(undone)
+        .withColumn("written", written)
+        .withColumn("is_pending", F.expr("done IS NULL OR coalesce(size(written), 0) > 0"))
+        .drop("entry", "done")
+    )
 
 
 def typed_writes(
@@ -179,7 +226,7 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
         return entries.selectExpr("*", "CAST(array() AS array<string>) AS offenders")
     needs_existing = f"""coalesce(upsert_mode = '{UPDATE_VERTEX_ONLY}'
         OR (upsert_mode = '{VERTEX_MUST_EXIST}' AND e_type IS NOT NULL), false)"""
-    mentions = entries.where(f"fault IS NULL AND NOT {needs_existing}").selectExpr(
+    mentions = entries.where(f"fault IS NULL AND is_pending AND NOT {needs_existing}").selectExpr(
         "inline(array(struct(v_type, v_id), struct(to_type AS v_type, to_id AS v_id)))", "request_id"
     )
     facts = [mentions.where("v_id IS NOT NULL").selectExpr("*", "false AS stored", "false AS barred")]
@@ -206,22 +253,27 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
     )
 
 
-def _skipped_attributes(
-    element: ElementType, entries: DataFrame, operators: Mapping[str, Collection[str]]
-) -> DataFrame:
-    cases = [f"WHEN {_operator('op')} IS NULL THEN 'unknown operator'"]
+def _skip_reason(element: ElementType, operators: Mapping[str, Collection[str]]) -> str:
+    """SQL for why the attribute write named `write` has no effect; NULL if it has one."""
+    cases = [f"WHEN {_operator('write.op')} IS NULL THEN 'unknown operator'"]
     for name, allowed in operators.items():
         attribute = element.attribute(name)
         usable = ", ".join(f"'{op}'" for op in operators_for(attribute) if op in allowed) or "''"
         cases.append(
-            f"""WHEN attribute = '{name}' THEN CASE
-                WHEN {js.as_type("value", attribute.data_type)} IS NULL THEN 'bad value'
-                WHEN {_operator("op")} NOT IN ({usable}) THEN 'operator not allowed' END"""
+            f"""WHEN write.attribute = '{name}' THEN CASE
+                WHEN {js.as_type("write.value", attribute.data_type)} IS NULL THEN 'bad value'
+                WHEN {_operator("write.op")} NOT IN ({usable}) THEN 'operator not allowed' END"""
         )
+    return f"CASE {' '.join(cases)} ELSE 'not writable' END"
+
+
+def _skipped_attributes(
+    element: ElementType, entries: DataFrame, operators: Mapping[str, Collection[str]]
+) -> DataFrame:
     return (
         entries.where(_is_entry_of(element))
-        .selectExpr("request_id", *ENTRY_KEY, "inline(writes)")
-        .selectExpr("request_id", *ENTRY_KEY, "attribute", f"CASE {' '.join(cases)} ELSE 'not writable' END AS reason")
+        .selectExpr("request_id", *ENTRY_KEY, "explode(writes) AS write")
+        .selectExpr("request_id", *ENTRY_KEY, "write.attribute", f"{_skip_reason(element, operators)} AS reason")
         .where("reason IS NOT NULL")
     )
 

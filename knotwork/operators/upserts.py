@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import PropertyGraph, conform
-from knotwork.operators.integrity import with_existing_ends
-from knotwork.operators.merging import WRITES, Changes, Outcome, merge_changes
+from knotwork.graph import WRITES, PropertyGraph, conform
+from knotwork.operators.effects import NAMED_OPERATORS, OVERWRITE, effect_of, reduce_effects
+from knotwork.operators.integrity import ENDS
+from knotwork.operators.merging import Changes, Outcome, merge_changes
 from knotwork.plans.frames import union_all
-from knotwork.plans.skew import attach
+from knotwork.plans.workspace import materialize_measured
 from knotwork.schema import EdgeType, ElementType
 
 
@@ -65,6 +66,46 @@ def upsert_frame(graph: PropertyGraph, type_name: str, rows: DataFrame, **option
     return upsert_frames(graph, [(rows, ColumnMapping(type_name, columns))], **options)
 
 
+def upsert_with_operators(
+    graph: PropertyGraph,
+    type_name: str,
+    writes: DataFrame,
+    order: str,
+    operator_columns: Mapping[str, str],
+    vertex_must_exist: bool = False,
+) -> Outcome:
+    """Apply a feed of writes to one type, in the order of an integer column and each just once, also across runs.
+
+    Rows have the type's key, and for each attribute in `operator_columns` a value and a column with its operator.
+    A null operator overwrites. A null value or an unknown operator leaves the attribute as it is. Reports
+    `accepted`, the number of writes per pair of end types, and `rejected_rows` with a `reason`.
+    """
+    element, ledger = graph.schema.type(type_name), f"applied-{type_name}-{order}"
+    writes = writes.select(order, *element.key, *operator_columns, *operator_columns.values())
+    if ledger in graph.ledgers:
+        writes = writes.join(graph.ledgers[ledger], order, "left_anti")
+    writes, measured = materialize_measured(
+        _with_rejection_reason(graph, element, conform(writes.distinct(), graph.schema, type_name), vertex_must_exist),
+        first=f"coalesce(min(`{order}`), 0)",
+        last=f"coalesce(max(`{order}`), 0)",
+    )
+    accepted, attributes = writes.where("_reason IS NULL"), list(map(element.attribute, operator_columns))
+    effects = {}
+    for attribute, column in zip(attributes, operator_columns.values(), strict=True):
+        operator = f"if(`{column}` IS NULL, '{OVERWRITE}', nullif(`{column}`, '{OVERWRITE}'))"
+        effect = effect_of(attribute, operator, f"`{attribute.name}`", (OVERWRITE, *NAMED_OPERATORS))
+        effects[f"_effect_{attribute.name}"] = F.expr(effect)
+    span = measured["last"] - measured["first"]
+    changes = reduce_effects(accepted.withColumns(effects), element.key, attributes, order, span)
+    end_types = [name for name in ("from_type", "to_type") if name in element.key]
+    reports = {
+        "accepted": accepted.groupBy(*end_types).agg(F.count("*").alias("accepted")),
+        "rejected_rows": writes.where("_reason IS NOT NULL").withColumnRenamed("_reason", "reason"),
+    }
+    merged = merge_changes(graph, {type_name: changes})
+    return Outcome(merged.with_ledger_entries(ledger, writes.select(order)), reports)
+
+
 def _mapped(
     graph: PropertyGraph, rows: DataFrame, mapping: ColumnMapping, order: str | None, position: int
 ) -> DataFrame:
@@ -90,11 +131,13 @@ def _with_rejection_reason(
     if isinstance(element, EdgeType) and element.has_mixed_ends:
         reasons["undeclared end types"] = f"NOT {element.has_declared_ends_sql}"
     if isinstance(element, EdgeType) and vertex_must_exist:
-        sound = with_existing_ends(graph, element.name, writes.select(*element.key).distinct())
-        writes = attach(writes, sound.withColumn("_sound", F.lit(True)), element.key, "left")
-        reasons["missing end"] = "_sound IS NULL"
+        for end in ENDS:
+            known = graph.vertex_ids(element.end_types(end)).toDF(f"{end}_type", f"{end}_id")
+            key = [name for name in known.columns if name in element.key]
+            writes = writes.join(known.selectExpr(*key, f"true AS _has_{end}"), key, "left")
+        reasons["missing end"] = "_has_from IS NULL OR _has_to IS NULL"
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
-    return writes.withColumn("_reason", F.expr(f"CASE {cases} END"))
+    return writes.withColumn("_reason", F.expr(f"CASE {cases} END")).drop("_has_from", "_has_to")
 
 
 def _last_writes(element: ElementType, writes: DataFrame) -> Changes:

@@ -1,6 +1,7 @@
 """What iterative graph algorithms share: edges that are partitioned once, and a loop that saves its state."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from knotwork.plans.skew import LANE, Lanes, lane_count
 from knotwork.plans.workspace import SavedState
 
 STEPS_PER_SAVE = 5
+# A step that sends only changes reads its state twice, so the plan of a chain of them doubles with each.
+FRONTIER_STEPS_PER_SAVE = 2
 MIN_LANE_EDGES = 4096
 # With fewer edges than this per shuffle partition, adaptive execution is left to size the tasks.
 MIN_PARTITION_EDGES = 5000
@@ -23,14 +26,15 @@ class Adjacency:
 
     Given `loops_on`, each of these vertices also gets an edge to itself, recognised by `id = dst`.
     A vertex then receives its own state along with its neighbours', so a step reads the state once
-    and several steps chain into one plan.
+    and several steps chain into one plan. With `by`, a row of state takes only the edges that agree with it
+    on these further columns.
     """
 
-    def __init__(self, edges: DataFrame, loops_on: DataFrame | None = None):
+    def __init__(self, edges: DataFrame, loops_on: DataFrame | None = None, by: Sequence[str] = ()):
         edges = edges.withColumnRenamed("src", "id")
         if loops_on is not None:
             edges = union_all([edges, loops_on.withColumn("dst", F.col("id"))])
-        self._lanes = Lanes(edges, "id", MIN_LANE_EDGES, share=1 / lane_count(edges.sparkSession))
+        self._lanes = Lanes(edges, ["id", *by], MIN_LANE_EDGES, share=1 / lane_count(edges.sparkSession))
         self._edges, keys = self._lanes.deal(edges, "dst"), self._lanes.join_keys
         self._is_pinned = self._lanes.total_rows >= MIN_PARTITION_EDGES * shuffle_width(edges.sparkSession)
         if self._is_pinned:
@@ -53,8 +57,10 @@ class Adjacency:
         return senders.join(self._edges, self._lanes.join_keys).drop(LANE)
 
     def send_changes(self, state: DataFrame) -> DataFrame:
-        """Like `send`, but a row that has not `changed` travels along its own loop only."""
-        return self.send(state).where("changed OR id = dst")
+        """Like `send` for the rows that have `changed`. Every row also reaches its own vertex, without any loops."""
+        # Filters do not sink below an observation, so both readers see the same plan and share its shuffles.
+        state = state.observe(f"frontier-{uuid.uuid4().hex}", F.count_if("changed"))
+        return union_all([self.send(state.where("changed")), state.withColumn("dst", F.col("id"))])
 
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Ready the messages of a symmetric graph for two groupings in a row, the last by `dst` alone.
@@ -71,12 +77,14 @@ def gather(messages: DataFrame, *aggregates: str, by: tuple[str, ...] = ()) -> D
     return messages.groupBy("dst", *by).agg(*map(F.expr, aggregates)).withColumnRenamed("dst", "id")
 
 
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+def repeat(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, steps_per_save: int = STEPS_PER_SAVE
+) -> DataFrame:
     """Apply `step` a fixed number of times and return the saved result."""
     saved = SavedState()
     for done in range(1, times + 1):
         state = step(state)
-        if done % STEPS_PER_SAVE == 0 or done == times:
+        if done % steps_per_save == 0 or done == times:
             state, _ = saved.save(state)
     return state
 
@@ -85,15 +93,15 @@ def until_stable(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     shortcut: Callable[[DataFrame], DataFrame] | None = None,
-    saved: SavedState | None = None,
+    steps_per_save: int = STEPS_PER_SAVE,
 ) -> DataFrame:
     """Apply `step` until it flags no row as `changed`. Steps past that point must change nothing.
 
     `shortcut` may advance a state that has just been saved, and so may read it more than once.
     """
-    saved = saved or SavedState()
+    saved = SavedState()
     while True:
-        for _ in range(STEPS_PER_SAVE):
+        for _ in range(steps_per_save):
             state = step(state)
         state, measured = saved.save(state, changed="count_if(changed)")
         if not measured["changed"]:

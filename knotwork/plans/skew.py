@@ -46,14 +46,14 @@ class Lanes:
     lane. Without hot keys, neither side changes.
     """
 
-    def __init__(self, rows: DataFrame, key: str, lane_rows: int, share: float = 0.0):
-        counts = rows.groupBy(key).count()
+    def __init__(self, rows: DataFrame, keys: Sequence[str], lane_rows: int, share: float = 0.0):
+        counts = rows.groupBy(*keys).count()
         largest, self.total_rows = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
         lane_rows = max(lane_rows, int(share * self.total_rows))
         lanes = f"int(least(ceil(count / {lane_rows}), {lane_count(rows.sparkSession)})) AS _lanes"
-        self._key, self._hot = key, None
+        self._keys, self._hot = list(keys), None
         if largest > lane_rows:
-            self._hot = materialize(counts.where(f"count > {lane_rows}").selectExpr(key, lanes))
+            self._hot = materialize(counts.where(f"count > {lane_rows}").selectExpr(*keys, lanes))
 
     @property
     def in_use(self) -> bool:
@@ -61,7 +61,7 @@ class Lanes:
 
     @property
     def join_keys(self) -> list[str]:
-        return [self._key, LANE] if self.in_use else [self._key]
+        return [*self._keys, LANE] if self.in_use else self._keys
 
     def deal(self, rows: DataFrame, by: str) -> DataFrame:
         return self._with_lane(rows, f"int(pmod(xxhash64({by}), coalesce(_lanes, 1)))")
@@ -72,18 +72,18 @@ class Lanes:
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         if not self.in_use:
             return rows
-        return rows.join(self._hot, self._key, "left").withColumn(LANE, F.expr(lane)).drop("_lanes")
+        return rows.join(self._hot, self._keys, "left").withColumn(LANE, F.expr(lane)).drop("_lanes")
 
 
 def attach_salted(rows: DataFrame, summary: DataFrame, key: str, deal_by: str) -> DataFrame:
     """Left-join one summary row per key to saved rows, dealing a hot key's rows over lanes by another column."""
-    lanes = Lanes(rows, key, MIN_LANE_ROWS, share=1 / lane_count(rows.sparkSession))
+    lanes = Lanes(rows, [key], MIN_LANE_ROWS, share=1 / lane_count(rows.sparkSession))
     return lanes.deal(rows, deal_by).join(lanes.copy(materialize(summary)), lanes.join_keys, "left").drop(LANE)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, deal_by: str) -> DataFrame:
     """A many-to-many inner join in which the matches of a hot key are produced by many tasks."""
-    lanes = Lanes(right, key, FAN_OUT_LANE_ROWS)
+    lanes = Lanes(right, [key], FAN_OUT_LANE_ROWS)
     copies = partition_by(lanes.copy(left), *lanes.join_keys)
     dealt = partition_by(lanes.deal(right, deal_by), *lanes.join_keys)
     return copies.hint("merge").join(dealt, lanes.join_keys).drop(LANE)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,25 +40,41 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_root(spark)}/knotwork-output/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+def scratch_folder(spark: SparkSession, scope: list[TemporaryFolder] | None = None) -> TemporaryFolder:
     folder = TemporaryFolder(spark, f"{shared_root(spark)}/knotwork-scratch")
-    _SCOPE.get([]).append(folder)
+    (_SCOPE.get([]) if scope is None else scope).append(folder)
     return folder
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
     """Discard the intermediate tables written inside the block, instead of when the application ends."""
     folders: list[TemporaryFolder] = []
     token = _SCOPE.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _SCOPE.reset(token)
         for folder in folders:
             folder.discard()
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job discard its intermediate tables when it returns or fails, but for those that its result scans."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as folders:
+            result = job(*arguments, **options)
+            scanned = {name for path in (result.inputFiles() if folders else ()) for name in path.split("/")}
+            needed = [folder for folder in folders if folder.name in scanned]
+            folders[:] = [folder for folder in folders if folder.name not in scanned]
+        _SCOPE.get([]).extend(needed)
+        return result
+
+    return run
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it."""
     rows.write.parquet(path)
@@ -73,14 +89,18 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 class SavedState:
-    """The state of a loop. Saving a new state drops the table of the previous one."""
+    """The state of a loop. Saving a new state drops the table of the previous one.
+
+    Its tables belong to the scratch scope in which it was created, so they outlast the scopes of single steps.
+    """
 
     def __init__(self):
         self._folder: TemporaryFolder | None = None
+        self._scope = _SCOPE.get([])
 
     def save(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Write `rows`, and evaluate the SQL aggregates in `measures` in the same pass."""
-        folder = scratch_folder(rows.sparkSession)
+        folder = scratch_folder(rows.sparkSession, self._scope)
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))

@@ -15,6 +15,7 @@ REQUEST_COLUMNS = (
     "request_id bigint, sent_at timestamp_ntz, verb string, upsert_mode string,"
     " is_atomic boolean, is_permanent boolean, payload string"
 )
+UNPARSABLE_COLUMNS = "request_id bigint, sent_at timestamp_ntz, verb string, payload string"
 ENTRY_KEY = ["v_type", "v_id", "e_type", "to_type", "to_id"]
 ENTRY_COLUMNS = (
     "request_id bigint, v_type string, v_id string, e_type string, to_type string, to_id string,"

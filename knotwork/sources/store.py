@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from knotwork import files
-from knotwork.graph import PropertyGraph
+from knotwork.graph import PropertyGraph, patched
 from knotwork.plans.workspace import run_together
 from knotwork.schema import GraphSchema
 
+# A table with this many patches is written whole by the next commit that changes it.
+MAX_PATCHES = 4
+
+
+class VersionConflict(FileExistsError):
+    """A commit would replace data that the committed graph does not build on."""
+
 
 class GraphStore:
     """Versions of one graph, for one writer at a time and any number of readers.
 
-    A commit writes its changed tables to new folders and then publishes a manifest that names them.
-    Until then readers see the previous version, and a commit that stops half-way leaves no trace in it.
+    A commit writes its changed tables, or just their changed rows, to new folders and then publishes a manifest
+    that names them. Until then readers see the previous version, and a commit that stops half-way leaves no
+    trace in it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,27 +47,40 @@ class GraphStore:
         return self._read(self._manifest(version)["reports"][name])
 
     def commit(self, graph: PropertyGraph, reports: Mapping[str, DataFrame] | None = None) -> PropertyGraph:
-        """Store `graph` and the reports on how it came about as one new version, and return it as stored."""
-        version = max(self.versions(), default=0) + 1
-        folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        sections = {
-            "tables": {name: graph.audited_table(name) for name in graph.schema.type_names},
-            "ledgers": graph.ledgers,
-            "reports": reports or {},
-        }
-        manifest = {"schema": graph.schema.to_json()} | {section: {} for section in sections}
+        """Store `graph` and the reports on how it came about as one new version, and return it as stored.
+
+        Unless the store is empty, the graph must stem from its latest version.
+        """
+        latest = max(self.versions(), default=0)
+        if latest and graph.origin != (self.path, latest):
+            raise VersionConflict(f"{self.path} holds a graph at version {latest}, which this one does not stem from.")
+        parent = self._manifest(latest) if latest else None
+        folder = f"data/{latest + 1:08d}-{uuid.uuid4().hex[:8]}"
         writes = []
-        for section, tables in sections.items():
-            for name, table in tables.items():
-                location = "" if section == "reports" else graph.locations.get(name, "")
-                if not location.startswith(f"{self.path}/data/"):
-                    location = f"{self.path}/{folder}/{section}/{name}"
-                    writes.append(partial(table.write.parquet, location))
-                path = location.removeprefix(f"{self.path}/")
-                manifest[section][name] = {"path": path, "columns": table.schema.jsonValue()}
+
+        def written(section: str, name: str, rows: DataFrame) -> dict:
+            writes.append(partial(rows.write.parquet, f"{self.path}/{folder}/{section}/{name}"))
+            return {"path": f"{folder}/{section}/{name}", "columns": rows.schema.jsonValue()}
+
+        def entry(section: str, name: str, rows: DataFrame) -> dict:
+            stored = parent and parent[section].get(name)
+            if stored and name in graph.locations:
+                return stored
+            if stored and name in graph.patches and len(stored.get("patches", ())) < MAX_PATCHES:
+                return stored | {"patches": [*stored.get("patches", ()), written(section, name, graph.patches[name])]}
+            return written(section, name, rows)
+
+        manifest = {
+            "schema": graph.schema.to_json(),
+            "dropped_types": sorted(graph.dropped_types.difference(graph.schema.type_names)),
+            "notes": dict(graph.notes),
+            "tables": {name: entry("tables", name, graph.audited_table(name)) for name in graph.schema.type_names},
+            "ledgers": {name: entry("ledgers", name, rows) for name, rows in graph.ledgers.items()},
+            "reports": {name: written("reports", name, rows) for name, rows in (reports or {}).items()},
+        }
         run_together(self.spark, writes)
-        files.publish_json(self.spark, self._manifest_path(version), manifest)
-        return self._graph(manifest)
+        files.publish_json(self.spark, self._manifest_path(latest + 1), manifest)
+        return self.load(latest + 1)
 
     def new_dry_run_folder(self) -> str:
         """A place for the reports of a change that is only tried out and belongs to no version."""
@@ -72,17 +93,27 @@ class GraphStore:
         versions = self.versions()
         if not versions or version not in (None, *versions):
             raise FileNotFoundError(f"{self.path} holds no such version of a graph; it has {versions}.")
-        return files.read_json(self.spark, self._manifest_path(version or versions[-1]))
+        version = version or versions[-1]
+        return files.read_json(self.spark, self._manifest_path(version)) | {"version": version}
 
     def _read(self, entry: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(entry["columns"])).parquet(f"{self.path}/{entry['path']}")
 
     def _graph(self, manifest: dict) -> PropertyGraph:
-        tables, ledgers = manifest["tables"], manifest["ledgers"]
+        schema, tables, ledgers = GraphSchema.from_json(manifest["schema"]), manifest["tables"], manifest["ledgers"]
+
+        def table(name: str, entry: dict) -> DataFrame:
+            patches = [self._read(patch) for patch in entry.get("patches", ())]
+            return patched(self._read(entry), patches, schema.type(name).key) if patches else self._read(entry)
+
+        newest = {name: entry.get("patches", [entry])[-1] for name, entry in (tables | ledgers).items()}
         return PropertyGraph(
             self.spark,
-            GraphSchema.from_json(manifest["schema"]),
-            tables={name: self._read(entry) for name, entry in tables.items()},
+            schema,
+            tables={name: table(name, entry) for name, entry in tables.items()},
             ledgers={name: self._read(entry) for name, entry in ledgers.items()},
-            locations={name: f"{self.path}/{entry['path']}" for name, entry in (tables | ledgers).items()},
+            notes=manifest.get("notes", {}),
+            dropped_types=frozenset(manifest.get("dropped_types", ())),
+            origin=(self.path, manifest["version"]),
+            locations={name: f"{self.path}/{entry['path']}" for name, entry in newest.items()},
         )

@@ -10,13 +10,18 @@ from knotwork.streaming.job import StreamJob
 from knotwork.streaming.tables import latest_by
 
 MESSAGE = "struct<message_id: bigint, sent_at: timestamp_ntz, payload: string>"
+HALVES = ("vertex", "edge")
 
 
 class BatchPairing(StreamJob):
     """Delivers `(topic, batch_no, vertex, edge)` once both messages of a batch are there, however far apart.
 
-    A message waits in Spark's state store. Of several with the same key, the smallest `message_id` counts,
-    even if it arrives last. Messages with other keys go to the table `rejected`.
+    Of several messages with the same key, the smallest `message_id` counts, even if it arrives last. Only then is
+    a batch written again; a message that is delivered twice writes nothing. Messages with other keys go to the
+    table `rejected`.
+
+    Payloads wait in a table of their own. An increment looks up only ids, and then reads the payloads of just those
+    earlier increments that hold a companion.
 
     A group of `workers`, each with its own folder, divides a topic's batches among itself.
     """
@@ -25,40 +30,45 @@ class BatchPairing(StreamJob):
         super().__init__(spark, folder)
         self._worker, self._workers = worker, workers
         batch = "topic string, batch_no bigint"
+        arrival = f"{batch}, half string, arrived_in bigint"
         self._paired = self.table("paired", f"{batch}, vertex {MESSAGE}, edge {MESSAGE}", latest_by(*BATCH))
-        self._arrivals = self.table(
-            "arrivals", f"{batch}, vertex_message bigint, edge_message bigint", latest_by(*BATCH)
-        )
+        self._arrivals = self.table("arrivals", f"{arrival}, message_id bigint", latest_by(*BATCH, "half"), BATCH)
+        self._payloads = self.table("payloads", f"{arrival}, message {MESSAGE}")
         self.rejected = self.table(
             "rejected", "message_id bigint, topic string, msg_key string", latest_by("message_id")
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        stray = F.expr("if(half IS NULL, struct(message_id, msg_key), NULL) AS stray")
-        halves = (
-            f"min(if(half = '{half}', struct(message_id, sent_at, payload), NULL)) AS {half}"
-            for half in ("vertex", "edge")
-        )
-        share = worker_share(with_batch_keys(stream), self._worker, self._workers, "coalesce(batch_no, message_id)")
-        return share.groupBy(*BATCH, stray).agg(*map(F.expr, halves))
+        return worker_share(with_batch_keys(stream), self._worker, self._workers, "coalesce(batch_no, message_id)")
 
     def update(self, rows: DataFrame, increment: int) -> None:
-        rows = materialize(rows)
-        arrivals = rows.where("stray IS NULL").selectExpr(
-            *BATCH, "vertex.message_id AS vertex_message", "edge.message_id AS edge_message"
+        keyed, key = rows.where("half IS NOT NULL"), [*BATCH, "half"]
+        known = materialize(self._arrivals.read(before=increment, among=keyed.select(*BATCH)))
+        winners = materialize(
+            keyed.groupBy(*key)
+            .agg(F.expr("min(struct(message_id, sent_at, payload)) AS message"))
+            .join(known, key, "left")
+            .where("message_id IS NULL OR message.message_id < message_id")
+            .selectExpr(*key, f"{increment}L AS arrived_in", "message")
         )
+        waiting = known.join(winners, BATCH, "left_semi").join(winners, key, "left_anti").drop("message_id")
+        companions = self._payloads.read(before=increment, among=waiting)
+        companions = companions.where(F.col("arrived_in").isin(waiting.agg(F.collect_set("arrived_in")).first()[0]))
+        halves = (F.expr(f"min(if(half = '{half}', message, NULL)) AS {half}") for half in HALVES)
         self.add_all(
             increment,
             {
-                self._paired: rows.where("vertex IS NOT NULL AND edge IS NOT NULL").drop("stray"),
-                self._arrivals: arrivals,
-                self.rejected: rows.where("stray IS NOT NULL").select("topic", "stray.*"),
+                self._paired: winners.unionByName(companions).groupBy(*BATCH).agg(*halves).dropna(),
+                self._arrivals: winners.select(*key, "arrived_in", "message.message_id"),
+                self._payloads: winners,
+                self.rejected: rows.where("half IS NULL").select("message_id", "topic", "msg_key"),
             },
         )
 
     def unpaired(self) -> DataFrame:
         """The batches that still wait for one of their messages."""
-        return self._arrivals.read().where("vertex_message IS NULL OR edge_message IS NULL")
+        ids = (F.expr(f"min(if(half = '{half}', message_id, NULL)) AS {half}_message") for half in HALVES)
+        return self._arrivals.read().groupBy(*BATCH).agg(*ids).where("vertex_message IS NULL OR edge_message IS NULL")
 
     def result(self) -> DataFrame:
         return self._paired.read()

@@ -1,18 +1,37 @@
-"""Streaming aggregates: degrees, running accuracy and windows of datapoints.
+"""Streaming aggregates: degrees, running metrics and windows of datapoints.
 
 Their state lives in Spark's state store, and each increment writes only the rows that changed.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from knotwork.learning.metrics import BATCH, classified
+from knotwork.learning.metrics import BATCH, classified, regressed
 from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter, window_summaries
+from knotwork.plans.frames import union_all
 from knotwork.plans.ordinals import with_running_totals
+from knotwork.plans.skew import fan_out_join
 from knotwork.plans.workspace import materialize
 from knotwork.streaming.job import StreamJob
 from knotwork.streaming.tables import aggregated_by, latest_by
 
 
+def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of each key, where rows of equal key are copies.
+
+    Spark sends all of a key's rows to the task that has its state, so each task first thins out its own copies.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(key))
+
+
 class DegreeCounts(StreamJob):
     """Each vertex's distinct partners and latest activity, from writes `(from_id, to_id, at)` between two types."""
 
@@ -26,9 +45,9 @@ class DegreeCounts(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         writes = stream.where("from_id IS NOT NULL AND to_id IS NOT NULL")
-        first_sightings = writes.select("from_id", "to_id").distinct().selectExpr("*", "1L AS degree")
+        new_pairs = first_sightings(writes.select("from_id", "to_id"), "from_id", "to_id")
         activity = writes.selectExpr("from_id", "to_id", "0L AS degree", "at AS last_at")
-        return first_sightings.unionByName(activity, allowMissingColumns=True)
+        return union_all([new_pairs.selectExpr("*", "1L AS degree"), activity])
 
     def update(self, rows: DataFrame, increment: int) -> None:
         self._degrees.add(increment, self._merge(rows.selectExpr(self._ends, "degree", "last_at")))
@@ -51,7 +70,7 @@ class RunningAccuracy(StreamJob):
         outcomes = classified(stream).selectExpr(
             "prediction_id", *BATCH, "1 AS examples", "int(actual = predicted) AS correct"
         )
-        return outcomes.dropDuplicates(["prediction_id"])
+        return first_sightings(outcomes, "prediction_id")
 
     def update(self, rows: DataFrame, increment: int) -> None:
         self._steps.add(increment, self._merge(rows))
@@ -63,6 +82,79 @@ class RunningAccuracy(StreamJob):
         )
 
 
+class RunningEvaluation(StreamJob):
+    """Loss, confusion matrix and regression errors of each run up to each batch, from predictions with a `task`.
+
+    Predictions may come twice or late. The table `classes` has each class's current precision and recall.
+    """
+
+    RUN = ("run_id", "task")
+    CELL = ("actual", "predicted")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        sums = {name: f"sum({name})" for name in ("examples", "loss", "absolute")}
+        self._merge_cells = aggregated_by([*self.RUN, "batch_no", *self.CELL], **sums)
+        cell_columns = """run_id bigint, task string, batch_no bigint, actual int, predicted int, examples bigint,
+            loss double, absolute double"""
+        self._cells = self.table("cells", cell_columns, self._merge_cells)
+        self._merge_classes = aggregated_by(
+            ["run_id", "class"],
+            **{name: f"sum({name})" for name in ("members", "claimed", "correct")},
+            class_precision="try_divide(sum(correct), sum(claimed))",
+            class_recall="try_divide(sum(correct), sum(members))",
+        )
+        class_columns = """run_id bigint, class int, members bigint, claimed bigint, correct bigint,
+            class_precision double, class_recall double"""
+        self.classes = self.table("classes", class_columns, self._merge_classes)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        kept = ("prediction_id", *self.RUN, "batch_no", "loss")
+        outcomes = [
+            classified(stream.where("task = 'classification'")).select(*kept, *self.CELL),
+            regressed(stream.where("task = 'regression'")).selectExpr(*kept, "abs(error) AS absolute"),
+        ]
+        return first_sightings(union_all(outcomes), "prediction_id")
+
+    def update(self, rows: DataFrame, increment: int) -> None:
+        cells = materialize(self._merge_cells(rows.withColumn("examples", F.lit(1))))
+        sides = "stack(2, actual, examples, 0L, if(actual = predicted, examples, 0), predicted, 0L, examples, 0L)"
+        counts = cells.dropna(subset="actual").selectExpr("run_id", f"{sides} AS (class, members, claimed, correct)")
+        self.add_all(increment, {self._cells: cells, self.classes: self._merge_classes(counts)})
+
+    def result(self) -> DataFrame:
+        cells, step = materialize(self._cells.read()), [*self.RUN, "batch_no"]
+        sums = {
+            "examples": "sum(examples)",
+            "squared": "sum(loss)",
+            "absolute": "sum(absolute)",
+            "mean_losses": "sum(loss) / sum(examples)",
+            "batches": "1L",
+        }
+        steps = cells.groupBy(*step).agg(*(F.expr(sql).alias(f"own_{name}") for name, sql in sums.items()))
+        so_far = with_running_totals(steps, self.RUN, "batch_no", {name: f"own_{name}" for name in sums})
+        mse = "if(task = 'regression', squared / examples, NULL)"
+        return so_far.join(self._matrices(cells.dropna(subset="actual")), step, "left").selectExpr(
+            *step,
+            "examples",
+            "mean_losses / batches AS loss",
+            "confusion",
+            f"{mse} AS mse",
+            f"sqrt({mse}) AS rmse",
+            "absolute / examples AS mae",
+        )
+
+    def _matrices(self, cells: DataFrame) -> DataFrame:
+        """Each batch's matrix so far. Every cell of a run gets a count in every batch, to carry its total along."""
+        step = [*self.RUN, "batch_no"]
+        used = cells.select("run_id", *self.CELL).distinct()
+        blank = fan_out_join(used, cells.select(*step).distinct(), "run_id", deal_by="batch_no")
+        counts = materialize(blank.join(cells, [*step, *self.CELL], "left").drop("loss", "absolute").fillna(0))
+        totals = with_running_totals(counts, [*self.RUN, *self.CELL], "batch_no", {"total": "examples"})
+        matrix = F.expr("sort_array(collect_list(struct(actual, predicted, total AS examples))) AS confusion")
+        return totals.where("total > 0").groupBy(*step).agg(matrix)
+
+
 class DatapointWindows(StreamJob):
     """`window_summaries` over a stream of datapoints. A late datapoint corrects its window."""
 

@@ -1,8 +1,8 @@
 """What all streaming jobs share: a source of increments, a checkpoint, and tables to keep current."""
 
-import uuid
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,12 @@ from knotwork import files
 from knotwork.plans.workspace import run_together, scratch_scope
 from knotwork.streaming.tables import IncrementalTable, Merge, appended
 
-ROWS_PER_REPLAY_FILE = 250_000
+INCREMENT_BYTES = 2**30
+# A replayed backlog that would fit one increment is still delivered in this many.
+REPLAY_STEPS = 3
+MAX_PIECE_ROWS = 1_000_000
+# Spark skips files that are much older than the newest that it has seen, but a late file must count.
+ANY_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -48,8 +53,8 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, columns: str, merge: Merge = appended) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", columns, merge)
+    def table(self, name: str, columns: str, merge: Merge = appended, lookup: Sequence[str] = ()) -> IncrementalTable:
+        return IncrementalTable(self.spark, f"{self.folder}/{name}", columns, merge, lookup=lookup)
 
     def add_all(self, increment: int, additions: Mapping[IncrementalTable, DataFrame]) -> None:
         run_together(self.spark, [partial(table.add, increment, rows) for table, rows in additions.items()])
@@ -60,19 +65,30 @@ class StreamJob(ABC):
             self.update(rows, increment)
 
 
-def replay(table: DataFrame, path: str, folder: str, order: str, increments: int = 3) -> DataFrame:
-    """The Parquet table at `path` as a stream that delivers it in about that many increments.
+def file_stream(spark: SparkSession, path: str, columns: str, increment_bytes: int = INCREMENT_BYTES) -> DataFrame:
+    """The Parquet files that are or will be at `path`, in increments of one file or up to `increment_bytes`."""
+    reader = spark.readStream.schema(columns).option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", increment_bytes).parquet(path)
 
-    A table of too few files is first copied into `folder` as more files, along its `order` column.
+
+def replay(
+    spark: SparkSession, path: str, columns: str, folder: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
+    """A Parquet table, be it one file or a growing folder, as a stream whose increments may be smaller than its files.
+
+    Every call copies the files that earlier calls have not seen into `folder`, cut into pieces, and the stream
+    reads those pieces. A source that arrives in small files needs no such copy; read it with `file_stream`.
     """
-    spark, file_count = table.sparkSession, len(table.inputFiles())
-    if file_count < max(increments, 2):
-        if not files.exists(spark, f"{folder}/replay.json"):
-            copy = f"replay-{uuid.uuid4().hex[:8]}"
-            pieces = increments * (1 + table.count() // (increments * ROWS_PER_REPLAY_FILE))
-            table.repartitionByRange(pieces, order).write.parquet(f"{folder}/{copy}")
-            files.publish_json(spark, f"{folder}/replay.json", {"path": copy, "files": pieces})
-        copied = files.read_json(spark, f"{folder}/replay.json")
-        path, file_count = f"{folder}/{copied['path']}", copied["files"]
-    files_per_increment = -(-file_count // increments)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(path)
+    rows = spark.read.schema(columns).parquet(path).count()
+    # A stream reads a plain path only if it is a folder, but a pattern whatever it matches.
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/")) + "{,}"
+    (
+        file_stream(spark, pattern, columns, increment_bytes)
+        .writeStream.option("checkpointLocation", f"{folder}/inbox-checkpoint")
+        .option("maxRecordsPerFile", min(rows // REPLAY_STEPS + 1, MAX_PIECE_ROWS))
+        .trigger(availableNow=True)
+        .start(f"{folder}/inbox", "parquet")
+        .awaitTermination()
+    )
+    step_bytes = files.total_size(spark, f"{folder}/inbox") // REPLAY_STEPS + 1
+    return file_stream(spark, f"{folder}/inbox", columns, min(increment_bytes, step_bytes))

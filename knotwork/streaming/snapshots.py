@@ -37,8 +37,9 @@ class SnapshotStream(StreamJob):
         edge_columns = f"from_id {id_type}, to_id {id_type}, write_id bigint, first_tick bigint, last_tick bigint"
         self._merge_degrees = aggregated_by(["v_id", "number"], change="sum(change)")
         self._merge_totals = aggregated_by(["number"], **{name: f"sum({name})" for name in TOTALS})
-        self._edges = self.table("edges", edge_columns, latest_by(*PAIR))
-        self._degrees = self.table("degrees", f"v_id {id_type}, number bigint, change bigint", self._merge_degrees)
+        self._edges = self.table("edges", edge_columns, latest_by(*PAIR), lookup=PAIR)
+        degree_columns = f"v_id {id_type}, number bigint, change bigint"
+        self._degrees = self.table("degrees", degree_columns, self._merge_degrees, lookup=["v_id"])
         self._totals = self.table(
             "totals", ", ".join(f"{name} bigint" for name in ("number", *TOTALS)), self._merge_totals
         )

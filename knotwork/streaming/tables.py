@@ -2,15 +2,20 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork import files
-from knotwork.plans.frames import literal_rows, union_all
+from knotwork.plans.frames import literal_rows, shuffle_width, union_all
 
 INCREMENT = "_increment"
+BUCKET = "bucket_no"
+# Compaction starts when this many small parts follow each other. A part of full size is never written again.
 MAX_PARTS = 16
+FULL_PART_BYTES = 2**32
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -35,50 +40,88 @@ def aggregated_by(key: Sequence[str], **aggregates: str) -> Merge:
     return lambda parts: parts.groupBy(*key).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
 
 
+class Part(NamedTuple):
+    path: str
+    size: int
+    buckets: int
+
+
 class IncrementalTable:
-    """An increment writes only its own rows, and readers merge the parts. Now and then they are compacted.
+    """An increment writes only its own rows, and readers merge the parts. Small parts are compacted now and then.
 
     A part counts once its commit file exists. A repeated increment finds that file and changes nothing.
+    With `lookup` columns, parts are divided by the hash of these, and a lookup reads only the buckets of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, merge: Merge = appended, folder_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        merge: Merge = appended,
+        folder_by: Sequence[str] = (),
+        lookup: Sequence[str] = (),
     ):
         self._spark, self._path, self._columns = spark, path, columns
-        self._merge, self._folder_by = merge, folder_by
+        self._merge, self._folder_by, self._lookup = merge, folder_by, lookup
 
     def increments(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in files.list_names(self._spark, f"{self._path}/commits")]
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table, or what it was `before` an increment. `among` keeps just the rows with those key values."""
-        reader = self._spark.read.schema(self._columns)
-        parts = [reader.parquet(f"{self._path}/{part}") for part in self._parts(before)]
-        if not parts:
-            return literal_rows(self._spark, [], self._columns)
-        rows = union_all(part.withColumn(INCREMENT, F.lit(position)) for position, part in enumerate(parts))
-        return self._merge(rows if among is None else rows.join(among, among.columns, "left_semi"))
+        return self._merged(self._parts(before), among)
 
     def add(self, increment: int, rows: DataFrame) -> None:
         if files.exists(self._spark, self._commit_file(increment)):
             # A stateful stream saves its state only if all of its output is read.
             rows.write.format("noop").mode("append").save()
             return
-        parts = self._parts(before=increment)
-        if len(parts) >= MAX_PARTS:
-            parts = [self._write(self.read(before=increment))]
-        files.publish_json(self._spark, self._commit_file(increment), [*parts, self._write(rows)])
+        parts = self._compacted(self._parts(before=increment))
+        buckets = parts[0].buckets if parts else shuffle_width(self._spark)
+        files.publish_json(self._spark, self._commit_file(increment), [*parts, self._write(rows, buckets)])
+
+    def _compacted(self, parts: list[Part]) -> list[Part]:
+        """Merge the newest parts up to one that outweighs them, so that a row is rewritten only a few times."""
+        small = list(takewhile(lambda part: part.size < FULL_PART_BYTES, reversed(parts)))
+        if len(small) < MAX_PARTS:
+            return parts
+        count = 2
+        while count < len(small) and small[count].size <= sum(part.size for part in small[:count]):
+            count += 1
+        return [*parts[:-count], self._write(self._merged(parts[-count:]), parts[0].buckets)]
+
+    def _merged(self, parts: list[Part], among: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return literal_rows(self._spark, [], self._columns)
+        reader = self._spark.read.schema(f"{self._columns}, {BUCKET} int" if self._lookup else self._columns)
+        frames = (reader.parquet(f"{self._path}/{part.path}") for part in parts)
+        rows = union_all(frame.withColumn(INCREMENT, F.lit(position)) for position, frame in enumerate(frames))
+        if among is not None:
+            if self._lookup and set(self._lookup) <= set(among.columns):
+                wanted = among.agg(F.collect_set(self._bucket(parts[0].buckets))).first()[0]
+                rows = rows.where(F.col(BUCKET).isin(wanted))
+            rows = rows.join(among, among.columns, "left_semi")
+        return self._merge(rows.drop(BUCKET))
+
+    def _bucket(self, buckets: int) -> Column:
+        """The same function that Spark partitions by, so each task writes exactly one bucket."""
+        return F.pmod(F.hash(*self._lookup), F.lit(buckets))
 
     def _commit_file(self, increment: int) -> str:
         return f"{self._path}/commits/{increment:012d}.json"
 
-    def _parts(self, before: int | None) -> list[str]:
+    def _parts(self, before: int | None) -> list[Part]:
         if before and files.exists(self._spark, self._commit_file(before - 1)):
-            return files.read_json(self._spark, self._commit_file(before - 1))
-        earlier = [number for number in self.increments() if before is None or number < before]
-        return files.read_json(self._spark, self._commit_file(earlier[-1])) if earlier else []
-
-    def _write(self, rows: DataFrame) -> str:
-        part = f"parts/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._folder_by).parquet(f"{self._path}/{part}")
-        return part
+            earlier = [before - 1]
+        else:
+            earlier = [number for number in self.increments() if before is None or number < before]
+        return [Part(*part) for part in files.read_json(self._spark, self._commit_file(earlier[-1]))] if earlier else []
+
+    def _write(self, rows: DataFrame, buckets: int) -> Part:
+        path, folders = f"parts/{uuid.uuid4().hex}", list(self._folder_by)
+        if self._lookup:
+            rows = rows.repartition(buckets, *self._lookup).withColumn(BUCKET, self._bucket(buckets))
+            folders.append(BUCKET)
+        rows.write.partitionBy(*folders).parquet(f"{self._path}/{path}")
+        return Part(path, files.total_size(self._spark, f"{self._path}/{path}"), buckets)

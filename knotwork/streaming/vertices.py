@@ -5,14 +5,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import PropertyGraph
+from knotwork.graph import WRITES, PropertyGraph
 from knotwork.operators.effects import reduce_effects
 from knotwork.operators.integrity import barred_vertices, ids_by_type, without_vertices
-from knotwork.operators.merging import WRITES
 from knotwork.operators.requests import typed_writes
 from knotwork.plans.frames import literal_rows, partition_by, union_all
 from knotwork.plans.workspace import materialize, materialize_measured
-from knotwork.sources.requests import ENTRY_COLUMNS, WriteRequests
+from knotwork.sources.requests import ENTRY_COLUMNS, UNPARSABLE_COLUMNS, WriteRequests
 from knotwork.streaming.job import StreamJob
 from knotwork.streaming.tables import latest_by
 
@@ -32,13 +31,9 @@ class VertexStream(StreamJob):
         no_writes = typed_writes(graph.schema, v_type, literal_rows(self.spark, [], ENTRY_COLUMNS), operators)
         values = ", ".join(f"`{attribute.name}` {attribute.data_type}" for attribute in self._attributes)
         flags = "is_present boolean, is_original boolean, is_barred boolean"
-        self._log = self.table("log", f"{no_writes.schema.toNullable().toDDL()}, is_permanent boolean")
+        self._log = self.table("log", f"{no_writes.schema.toNullable().toDDL()}, is_permanent boolean", lookup=["v_id"])
         self._changed = self.table(v_type, f"v_id {self._vertex.id_type}, {values}, {flags}", latest_by("v_id"))
-        self.unparsable = self.table(
-            "unparsable",
-            "request_id bigint, sent_at timestamp_ntz, verb string, payload string",
-            latest_by("request_id"),
-        )
+        self.unparsable = self.table("unparsable", UNPARSABLE_COLUMNS, latest_by("request_id"))
 
     def update(self, rows: DataFrame, increment: int) -> None:
         requests, v_type = WriteRequests(partition_by(rows, "request_id")), self._vertex.name

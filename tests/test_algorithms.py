@@ -194,19 +194,22 @@ def test_neighbor_means_around_a_hub_and_across_arrow_batches(spark, awkward):
     assert_same_rows(means, [(v, len(near), [sum(near) / max(len(near), 1)]) for v, near in both_ways(awkward).items()])
 
 
-def test_betweenness_of_a_component_too_large_for_a_task(spark, awkward, monkeypatch):
-    monkeypatch.setattr(betweenness, "SOURCES_PER_WAVE", 64)
-    monkeypatch.setattr(betweenness, "WORK_PER_TASK", 100)
-    scores = betweenness.betweenness(topology_of(spark, awkward), max_task_edges=100)
+def test_betweenness_over_several_waves(spark, awkward):
+    scores = betweenness.betweenness(topology_of(spark, awkward), state_rows=10_000)
     assert_same_rows(scores, brute_force.betweenness(both_ways(awkward)).items())
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 1000], ids=["joins", "tasks"])
-def test_closeness_follows_directions_over_several_waves(spark, monkeypatch, max_task_edges):
-    monkeypatch.setattr(distances, "WORK_PER_TASK", 50_000)
-    monkeypatch.setattr(distances, "ROWS_PER_WAVE", 1)
+@pytest.mark.parametrize("state_rows", [1, 1000], ids=["two waves", "one wave"])
+def test_closeness_follows_directions_whatever_the_budget(spark, state_rows):
     tree = adjacency(range(300), [(n // 20, n) for n in range(300)], directed=True)
-    assert_same_rows(distances.closeness(topology_of(spark, tree), max_task_edges), brute_force.closeness(tree))
+    assert_same_rows(distances.closeness(topology_of(spark, tree), state_rows), brute_force.closeness(tree))
+
+
+def test_louvain_goes_on_until_no_move_is_worth_its_tolerance(spark):
+    cliques = [pair for first in range(0, 24, 4) for pair in combinations(range(first, first + 4), 2)]
+    ring = adjacency(range(24), [*cliques, *((n, (n + 1) % 24) for n in range(3, 24, 4))], directed=True)
+    found = communities.louvain(topology_of(spark, ring), tolerance=0).select("id", "community")
+    assert_same_rows(found, [(n, n - n % 4) for n in range(24)])
 
 
 def test_a_long_chain_needs_few_steps(spark):

@@ -6,18 +6,21 @@ from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
+from knotwork import GraphStore
 from knotwork.jobs import batching, features, monitoring, profiles, sampling
 from knotwork.jobs.tables import PERSON, SOURCE_TABLES, source_graph
 from knotwork.learning import metrics
-from knotwork.learning.batches import Batching, read_batch, vertex_batches, worker_share
+from knotwork.learning.batches import Batching, map_batches, read_batch, vertex_batches, worker_share
 from knotwork.learning.features import feature_vector
 from knotwork.learning.sampling import Sampler
 from knotwork.learning.splits import random_split
 from knotwork.learning.temporal import Ticks, feature_from_children, live_spans
+from knotwork.learning.typed_batches import Selection, mixed_batches, typed_subgraph_batches
 from knotwork.plans.frames import literal_rows
 from tests import brute_force
-from tests.support import adjacency, assert_same_rows, grouped, rows_of
+from tests.support import adjacency, assert_same_rows, grouped, rows_of, write_tables
 
 
 def test_vertex_split_has_the_wanted_shares_whatever_the_input_order(spark, medium, odd):
@@ -161,30 +164,86 @@ def test_negative_pairs_come_from_their_batch(spark, odd, folder):
     assert dict(labels.collect()) == {0: len(rows), 1: len(rows)}
 
 
-def test_token_batches_also_from_a_saved_vocabulary(spark, odd, folder):
-    by_score = sorted(odd.linked, key=lambda v: (-((v * 1664525 + 1013904223 + 1664525 * 42) % 2147483647 % 100000), v))
-    reach = [brute_force.distances(odd.linked, anchor) for anchor in sorted(by_score[: len(by_score) // 100])]
-    incoming = Counter(target for _, target in odd.citations)
-    result = features.anchor_token_batches(spark, odd.folder, folder)
-    rows = sorted(result.collect())
-    assert [row.paper_id for row in rows] == [p["paper_id"] for p in odd.rows("papers") if p["train_mask"]]
-    for place, (paper, batch_id, anchors, distances, context, _) in enumerate(rows):
+def check_tokens(tables, encoded: dict) -> None:
+    """Assert that `{paper: (anchors, distances, context)}` holds the right tokens."""
+    by_score = sorted(tables.linked, key=lambda v: (-(((v + 42) * 1664525 + 1013904223) % 2147483647 % 100000), v))
+    reach = [brute_force.distances(tables.linked, anchor) for anchor in sorted(by_score[: len(by_score) // 100])]
+    incoming = Counter(target for _, target in tables.citations)
+    for paper, (anchors, distances, context) in encoded.items():
         near = sorted((4 + found[paper], 12 + n) for n, found in enumerate(reach) if found.get(paper, 6) <= 5)
-        assert batch_id == place // 16
         assert list(zip(distances, anchors, strict=True)) == (near + [(0, 0)] * 10)[:10]
-        edges = Counter({10: len(odd.cited[paper]), 11: incoming[paper]})
+        edges = Counter({10: len(tables.cited[paper]), 11: incoming[paper]})
         used = context[: edges.total()]
         assert context == (sorted(used) + [0] * 10)[:10] and Counter(used) <= edges
+
+
+def test_token_batches_also_from_a_saved_vocabulary(spark, odd, folder):
+    result = features.anchor_token_batches(spark, odd.folder, folder)
+    rows = sorted(result.collect())
+    assert [row.paper_id for row in rows] == [p["paper_id"] for p in odd.rows("papers") if p["train_mask"]]
+    assert [row.batch_id for row in rows] == [place // 16 for place in range(len(rows))]
+    check_tokens(odd, {row.paper_id: row[2:5] for row in rows})
     assert_same_rows(
         features.anchor_token_batches(spark, odd.folder, vocabulary_path=f"{folder}/vocabulary"), rows_of(result)
     )
 
 
-def test_the_anchor_cache_is_reused_until_cleared(spark, medium, folder):
-    def farthest(**options):
-        return features.nearest_anchors(spark, medium.folder, folder, **options).selectExpr("max(distance)").first()[0]
+def test_tokens_are_fetched_from_a_cache_made_with_the_same_parameters(spark, odd, folder):
+    store, papers = GraphStore(spark, folder), odd.by_id("papers")
+    assert max(row.distance for row in features.nearest_anchors(spark, odd.folder, folder, 0.01, 10, 1).collect()) == 1
+    rows = features.fetch_anchor_tokens(spark, odd.folder, folder).collect()
+    calls = {call["call_id"]: call["source_id"] for call in odd.rows("query_calls") if call["endpoint"] == "fetch"}
+    assert sorted(row[:2] for row in rows) == [call for call in calls.items() if call[1] in papers]
+    assert spark.read.parquet(f"{folder}/unanswered_calls").count() == len(calls) - len(rows)
+    check_tokens(odd, {row.source_id: row[2:5] for row in rows})
+    for row, paper in ((row, papers[row.source_id]) for row in rows):
+        known = np.nan_to_num([paper["pub_year"] or 0, paper["impact"] or 0], posinf=0)
+        assert (row.features, row.y) == (known.tolist(), paper["y"])
+
+    features.nearest_anchors(spark, odd.folder, folder)
+    assert store.versions() == [1, 2]
+    features.nearest_anchors(spark, odd.folder, folder, clear_cache=True)
+    assert store.versions() == [1, 2, 3]
+
+
+def test_several_types_are_shuffled_into_the_same_batches(spark, odd, folder):
+    rows = batching.typed_shuffled_batches(spark, odd.folder, folder).collect()
+    by_type = grouped((row.type_name, row) for row in rows)
+    assert {row.from_id: row.features for row in by_type["Person"]} == {
+        v_id: [person["age"] or 0, person["points"] or 0] for v_id, person in odd.by_id("persons").items()
+    }
+    assert sorted(row[1:3] for row in by_type["Likes"]) == sorted(odd.likes)
+    assert 2 * len(by_type["Friendship"]) == sum(map(len, odd.friends.values()))
+    for types, size in ((("Person", "Movie"), 20), (("Likes", "Friendship"), 1024)):
+        places = [[row.batch_id * size + row.position for row in by_type[name]] for name in types]
+        total = sum(map(len, places))
+        assert sorted(places[0] + places[1]) == list(range(total))
+        assert all(np.mean(np.array(some) < total / 2) == pytest.approx(0.5, abs=0.05) for some in places)
+    third = [(row.from_id, row.to_id) for row in by_type["Likes"] if row.batch_id == 3]
+    assert_same_rows(read_batch(spark, f"{folder}/Likes", 3).select("from_id", "to_id"), third)
+
+
+def test_typed_subgraphs_describe_their_vertices_and_refuse_unknown_names(spark, tmp_path):
+    persons, likes = [("al", None, 30), ("bo", None, 40), ("cy",)], [(1, "bo", "m"), (2, "al", "m")]
+    graph = source_graph(spark, write_tables(spark, tmp_path, persons=persons, movies=[("m", "Up")], likes=likes))
+    edges, one = {"Likes": Selection()}, Batching(count=1)
+    described = {"Person": Selection(["age"]), "Movie": Selection(attributes=["title"])}
+    tables = typed_subgraph_batches(graph, edges, described, one)
+    assert_same_rows(tables["Person"], [("al", 0, 0, [30.0]), ("bo", 0, 1, [40.0])])
+    assert_same_rows(tables["Movie"], [("m", 0, 0, "Up")])
+    for vertices in ({"Paper": Selection()}, {"Person": Selection(["shoe_size"])}):
+        with pytest.raises(ValueError):
+            typed_subgraph_batches(graph, edges, vertices, one)
+    with pytest.raises(ValueError):
+        mixed_batches(graph, {"Alien": Selection()}, one)
+
 
-    assert [farthest(max_distance=1), farthest(max_distance=2), farthest(max_distance=2, clear_cache=True)] == [1, 1, 2]
+def test_batches_may_be_of_any_size_until_a_task_must_hold_one(spark, monkeypatch):
+    monkeypatch.setattr("knotwork.learning.batches.MAX_BATCH_ROWS", 10)
+    halves = Batching(count=2).cut(spark.range(100), ["id"])
+    assert_same_rows(halves.groupBy("batch_id").count(), [(0, 50), (1, 50)])
+    with pytest.raises(PySparkException, match="fits no task"):
+        map_batches(halves, lambda batch: batch.append_column("same", batch["id"]), "same bigint").collect()
 
 
 def test_spans_at_the_very_edges_of_ticks(spark):

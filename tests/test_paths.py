@@ -1,12 +1,15 @@
+from functools import partial
 from itertools import pairwise, product
 
 import pytest
 
 from knotwork.jobs import traversal
-from knotwork.operators.paths import all_paths, shortest_paths
+from knotwork.operators import paths as path_search
+from knotwork.operators.paths import all_paths, between_sets, shortest_paths
+from knotwork.plans import iteration
 from knotwork.plans.frames import literal_rows
 from tests import brute_force
-from tests.support import adjacency, assert_same_rows, grouped, topology_of
+from tests.support import adjacency, assert_same_rows, grouped, settings, topology_of
 
 # Two equally short routes from 1 to 5, detours, a cycle that walks could repeat, and a lone vertex.
 ROADS = adjacency(
@@ -32,7 +35,7 @@ def paths_by_call(max_length: int) -> dict:
     )
 
 
-@pytest.mark.parametrize("max_length", [3, 6])
+@pytest.mark.parametrize("max_length", [3, 6, 1000])
 def test_all_shortest_paths(spark, calls, max_length):
     vertices, edges = set(), set()
     for call, paths in paths_by_call(max_length).items():
@@ -56,6 +59,38 @@ def test_all_paths_never_repeat_a_vertex(spark, calls):
     assert_same_rows(found.vertices.drop("min_length"), {(call, end) for call, *edge in lengths for end in edge})
 
 
+def test_hubs_are_split_and_arcs_are_not_shuffled_again(spark, monkeypatch, capsys):
+    monkeypatch.setattr(iteration, "MIN_LANE_EDGES", 1)
+    monkeypatch.setattr(iteration, "MIN_PARTITION_EDGES", 1)
+    save, plans = path_search.materialize_counted, []
+
+    def explain_and_save(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out.partition("InMemoryRelation")[0].splitlines())
+        return save(rows)
+
+    monkeypatch.setattr(path_search, "materialize_counted", explain_and_save)
+    calls = literal_rows(spark, [(0, 6, 5)], "call_id bigint, source bigint, target bigint")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        found = shortest_paths(topology_of(spark, ROADS), calls, 3)
+    assert_same_rows(found.vertices.select("step", "id"), enumerate([6, 7, 4, 5]))
+    # The planner learns how the cache is partitioned only once the first step has filled it.
+    assert len(plans) == 4
+    for plan in plans[2:]:
+        above_the_cache = "".join(plan[-4:])
+        assert "InMemoryTableScan" in above_the_cache and "_lane" in above_the_cache
+        assert "Exchange" not in above_the_cache
+
+
+def test_all_paths_between_sets_count_their_pairs(spark):
+    columns = "request int, id bigint"
+    sources = literal_rows(spark, [(1, 6), (1, 6), (1, 8), (1, None), (2, 9)], columns)
+    targets = literal_rows(spark, [(1, 4), (1, 8), (1, 99), (2, 1)], columns)
+    found = between_sets(partial(all_paths, topology_of(spark, ROADS), max_length=2), sources, targets)
+    assert_same_rows(found.edges, [(1, 6, 7, 2, 2), (1, 7, 4, 1, 2), (1, 7, 8, 1, 2), (1, 8, 4, 1, 1)])
+    assert_same_rows(found.vertices, [(1, 6, 2, 2), (1, 7, 2, 2), (1, 4, 2, 1), (1, 8, 2, 1)])
+
+
 def test_one_shortest_path_per_call(spark, odd):
     found = grouped(
         (row.call_id, (row.step, row.paper_id, row.path_length))

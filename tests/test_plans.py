@@ -1,3 +1,4 @@
+import re
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 from knotwork import files
 from knotwork.jobs import monitoring, profiles, reads
 from knotwork.plans.frames import literal_rows
+from knotwork.plans.iteration import Adjacency
 from knotwork.plans.ordinals import number_rows, with_group_ordinal, with_running_totals
 from knotwork.plans.ranking import top_per_group
-from knotwork.plans.skew import attach, fan_out_join, with_group_total
-from knotwork.plans.workspace import SavedState, materialize, scratch_scope, shared_root
+from knotwork.plans.skew import attach, attach_salted, fan_out_join, with_group_total
+from knotwork.plans.workspace import SavedState, materialize, scratch_scope, shared_root, tidy
 from tests.support import assert_same_rows, settings
 
 
@@ -89,6 +91,38 @@ def test_intermediate_tables_are_dropped_when_done(spark):
     assert not files.exists(spark, first) and not files.exists(spark, scoped)
 
 
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, folder, monkeypatch):
+    monkeypatch.setattr("knotwork.plans.workspace.shared_root", lambda _: folder)
+
+    @tidy
+    def inner():
+        return materialize(materialize(spark.range(3)))
+
+    @tidy
+    def outer():
+        return materialize(inner()).union(inner())
+
+    assert outer().count() == 6 and len(files.list_names(spark, f"{folder}/knotwork-scratch")) == 2
+
+
+def test_only_changed_rows_are_joined_to_the_edges(spark, capsys):
+    state = materialize(spark.range(3).selectExpr("id", "id = 1 AS changed"))
+    with Adjacency(materialize(spark.range(3).selectExpr("id AS src", "id + 1 AS dst"))) as adjacency:
+        messages = adjacency.send_changes(state)
+        plan = plan_of(messages, capsys)
+        assert_same_rows(messages.select("id", "dst"), [(0, 0), (1, 1), (2, 2), (1, 2)])
+    assert "Join condition: None" in plan
+    assert re.search(r"Condition : .*changed", plan.partition("Join condition")[0])
+
+
+def test_a_salted_join_spreads_a_hot_key(spark):
+    rows = materialize(spark.range(9000).selectExpr("if(id < 8000, 0, id) AS k", "id"))
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        joined = attach_salted(rows, rows.groupBy("k").count(), "k", deal_by="id")
+        shares = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
+    assert sum(row[2] for row in shares) == 8000**2 + 1000 and max(row[1] for row in shares) < 7000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 import json
 import operator
 import random
+import re
 import shutil
 from collections import Counter
 from datetime import datetime
@@ -12,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from knotwork import Attribute, EdgeType, GraphSchema, GraphStore, PropertyGraph, VertexType
-from knotwork.jobs import reads, streams, upserts
+from knotwork.jobs import reads, streams, upkeep, upserts
 from knotwork.operators.requests import apply_upserts
 from knotwork.plans.frames import literal_rows
 from knotwork.sources.requests import REQUEST_COLUMNS
+from knotwork.streaming.tables import IncrementalTable
 from tests.support import Tables, assert_same_rows, grouped
 
 OPERATORS = {
@@ -81,6 +83,7 @@ def contested(odd, tmp_path_factory) -> Tables:
                 }
             },
         }
+        v_type, doomed = ("Movie", movies[request_id % 3]) if request_id % 8 == 0 else ("Person", person)
         return {
             "request_id": request_id,
             "sent_at": datetime(2024, 5, 1),
@@ -88,7 +91,7 @@ def contested(odd, tmp_path_factory) -> Tables:
             "upsert_mode": draw.choice([None, "new_vertex_only", "update_vertex_only", "vertex_must_exist"]),
             "is_atomic": draw.random() < 0.5,
             "is_permanent": draw.random() < 0.2,
-            "payload": json.dumps(payload if verb == "upsert" else {"v_type": "Person", "ids": [person, person]}),
+            "payload": json.dumps(payload if verb == "upsert" else {"v_type": v_type, "ids": [doomed, doomed]}),
         }
 
     table = pq.read_table(folder / "write_requests.parquet")
@@ -264,6 +267,96 @@ def test_requests_may_stream_in_any_order(spark, contested, tmp_path):
     )
 
 
+def deleted_vertices(request) -> set:
+    document = (request["verb"] == "delete" and parsed(request["payload"])) or {}
+    return {(document["v_type"], v_id) for v_id in document.get("ids", ())}
+
+
+def like_entries(request):
+    for (v_type, person, e_type, to_type, movie), entry in entries(request):
+        if (v_type, e_type, to_type) == ("Person", "Likes", "Movie"):
+            yield (person, movie), entry
+
+
+def ends_of(pair: tuple) -> set:
+    return {("Person", pair[0]), ("Movie", pair[1])}
+
+
+def test_edge_upserts_and_deletes_may_stream_in_any_order(spark, contested, tmp_path, folder):
+    vertices, barred = stored_vertices(contested), set()
+    likes = {pair: (row["weight"], 0) for pair, row in contested.likes.items()}
+    for request in contested.rows("write_requests"):
+        for pair, entry in like_entries(request):
+            if not ends_of(pair) & barred:
+                weight, writes = likes.get(pair, (None, 0))
+                likes[pair] = (written(weight, entry, "weight"), writes + 1)
+                vertices |= ends_of(pair)
+        if doomed := deleted_vertices(request):
+            likes = {pair: state for pair, state in likes.items() if not ends_of(pair) & doomed}
+            vertices, barred = vertices - doomed, barred | (doomed if request["is_permanent"] else set())
+
+    for name in ("persons", "movies", "likes"):
+        shutil.copy(f"{contested.folder}/{name}.parquet", tmp_path)
+    (tmp_path / "write_requests.parquet").mkdir()
+    requests = pq.read_table(f"{contested.folder}/write_requests.parquet")
+    for half in (0, 1):
+        pq.write_table(requests[half::2], tmp_path / f"write_requests.parquet/{half}.parquet")
+        result = streams.stream_edge_upserts(spark, str(tmp_path), folder)
+    assert_same_rows(result, [(*pair, w if w is None else float(w), writes) for pair, (w, writes) in likes.items()])
+    graph = GraphStore(spark, f"{folder}/graph").load()
+    assert_same_rows(graph.vertex_ids(["Person", "Movie"]), vertices)
+    assert_same_rows(graph.ledgers["barred_ids-Person"], [(v_id,) for v_type, v_id in barred if v_type == "Person"])
+
+
+def test_a_stored_graph_is_maintained_and_a_stopped_run_goes_on(spark, contested, folder, monkeypatch):
+    persons = {v_id: (row["age"], row["home_state"]) for v_id, row in contested.by_id("persons").items()}
+    for line in (line for line in contested.rows("load_lines") if line["file_tag"] == "person"):
+        if fields := re.fullmatch("([^,]+),[^,]*,([0-9]{0,3}),([^,]*)", line["line_text"] or ""):
+            persons[fields[1]] = (int(fields[2]) if fields[2] else None, fields[3] or None)
+    requests = contested.rows("write_requests")
+    doomed = set().union(*map(deleted_vertices, requests))
+    barred = set().union(*(deleted_vertices(request) for request in requests if request["is_permanent"]))
+    persons = {v_id: state for v_id, state in persons.items() if ("Person", v_id) not in doomed}
+    likes = {pair for pair in contested.likes if not ends_of(pair) & doomed}
+    for (v_type, v_id, e_type, *_), entry in (entry for request in requests for entry in entries(request)):
+        if v_type == "Person" and not e_type and (v_type, v_id) not in barred:
+            age, state = persons.get(v_id, (None, None))
+            persons[v_id] = (age, written(state, entry, "home_state"))
+    likes |= {pair for request in requests for pair, _ in like_entries(request) if not ends_of(pair) & barred}
+    degrees = Counter(person for person, _ in likes)
+    expected = [(v_id, *persons.get(v_id, (None, None)), degrees[v_id]) for v_id in {*persons, *degrees}]
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setitem(upkeep.STEPS, "upsert_edges", None)
+        upkeep.maintain_stored_graph(spark, contested.folder, folder)
+    assert_same_rows(upkeep.maintain_stored_graph(spark, contested.folder, folder), expected)
+    store = GraphStore(spark, folder)
+    assert store.versions() == [1, 2, 3, 4, 5]
+    assert {row.reason for row in store.report("skipped_entries").collect()} == {"deleted for good"}
+    counts = IncrementalTable(spark, f"{folder}/counts", upkeep.COUNT_COLUMNS).read()
+    totals = counts.where("type_name = 'Likes' AND version IN (1, 5)").select("step", "total")
+    assert_same_rows(totals, [("store", len(contested.likes)), ("upsert_edges", len(likes))])
+
+
+def test_parallel_edges_take_their_writes_in_order_and_only_once(spark, odd, folder):
+    vertices, edges, rejected = stored_vertices(odd), {}, []
+    for write in odd.rows("referrals"):
+        key = tuple(write[name] for name in ("from_type", "from_id", "to_type", "to_id", "channel"))
+        if key[-1] is None or not {key[:2], key[2:4]} <= vertices or (key[0], key[2]) == ("Movie", "Person"):
+            rejected.append((write["referral_id"],))
+            continue
+        *values, writes = edges.get(key, (None, None, 0))
+        given = ({"points": {"value": write[name], "op": write[f"{name}_op"]}} for name in ("clicks", "stay"))
+        edges[key] = (*(written(old, entry, "points") for old, entry in zip(values, given, strict=True)), writes + 1)
+    expected = [(*key, *state) for key, state in edges.items()]
+    assert_same_rows(upserts.upsert_typed_parallel_edges(spark, odd.folder, folder), expected)
+    store, accepted = GraphStore(spark, folder), grouped(((row[0], row[2]), row[-1]) for row in expected)
+    assert_same_rows(store.report("rejected_rows").where("reason IS NOT NULL").select("referral_id"), rejected)
+    assert_same_rows(store.report("accepted"), [(*types, sum(counts)) for types, counts in accepted.items()])
+    again = upserts.upsert_typed_parallel_edges(spark, odd.folder, folder)
+    assert_same_rows(again, [(*row[:-1], 0) for row in expected])
+
+
 def test_a_rolled_back_request_leaves_no_trace_and_nested_values_load(spark):
     attributes = (
         Attribute("tags", "array<string>", is_set=True),

@@ -1,9 +1,11 @@
 """Streams must not care about arrival order, pauses or increments that are delivered twice."""
 
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,36 +15,68 @@ from knotwork.plans.frames import literal_rows
 from knotwork.sources.messages import MessageLayout, ParsedMessages, as_messages, from_kafka_records, to_kafka_records
 from knotwork.streaming import tables
 from knotwork.streaming.batches import BatchPairing
-from knotwork.streaming.job import StreamJob
+from knotwork.streaming.job import StreamJob, replay
 from tests.support import assert_same_rows, rows_of
 
 STREAMS = [
     (streams.stream_loading_job, "load_lines", streams.STREAMED_LIKES_SQL),
     (streams.stream_pair_batches, "batch_messages", streams.PAIRED_BATCHES_SQL),
     (streams.stream_running_metrics, "predictions", streams.RUNNING_ACCURACY_SQL),
+    (streams.stream_evaluation_metrics, "predictions", streams.RUNNING_EVALUATION_SQL),
     (streams.stream_degree_counts, "likes", streams.PARTNER_COUNTS_SQL),
     (streams.stream_temporal_snapshots, "friendships", streams.DAILY_TOTALS_SQL),
     (streams.stream_system_metrics, "events", streams.HOURLY_DATAPOINTS_SQL),
 ]
 
 
-@pytest.mark.parametrize(("job", "source", "statement"), STREAMS, ids=[source for _, source, _ in STREAMS])
-def test_shuffled_arrival_and_a_crash_after_writing(spark, odd, tmp_path, folder, monkeypatch, job, source, statement):
+@pytest.mark.parametrize(("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
+def test_a_growing_source_and_a_crash_after_writing(spark, odd, tmp_path, folder, monkeypatch, job, source, statement):
     shutil.copy(f"{odd.folder}/persons.parquet", tmp_path)
-    spark.read.parquet(f"{odd.folder}/{source}.parquet").repartition(3).write.parquet(f"{tmp_path}/{source}.parquet")
-    process = StreamJob.process
+    shuffled, process = pq.read_table(f"{odd.folder}/{source}.parquet"), StreamJob.process
+    (tmp_path / f"{source}.parquet").mkdir()
+
+    def arrive(*numbers):
+        for n in numbers:
+            pq.write_table(shuffled[n::4], tmp_path / f"{source}.parquet/{n}.parquet")
 
     def crash_in_second_increment(self, rows, increment):
         process(self, rows, increment)
         if increment == 1:
             raise OSError("This failure is made up for the test.")
 
+    monkeypatch.setattr("knotwork.streaming.job.REPLAY_STEPS", 1)
+    arrive(0)
+    job(spark, str(tmp_path), folder)
+    arrive(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StreamJob, "process", crash_in_second_increment)
         job(spark, str(tmp_path), folder)
+    arrive(2, 3)
     assert_same_rows(job(spark, str(tmp_path), folder), odd.database.sql(statement).fetchall())
 
 
+def test_increments_are_bounded_by_bytes(spark, tmp_path, folder):
+    source, sizes = str(tmp_path / "numbers"), []
+    spark.range(0, 8000, numPartitions=8).selectExpr("xxhash64(id) AS id").write.parquet(source)
+    writer = replay(spark, source, "id bigint", folder, increment_bytes=12_000).writeStream.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).start().awaitTermination()
+    assert sizes == [1000] * 8
+
+
+def test_a_lookup_reads_one_bucket_and_compaction_spares_large_parts(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = tables.IncrementalTable(spark, folder, "id bigint", lookup=["id"])
+    table.add(0, spark.range(5, 100_000))
+    large = set(table.read().inputFiles())
+    for increment in range(1, 5):
+        table.add(increment, spark.range(increment, increment + 1))
+    assert large < set(table.read().inputFiles()) and table.read().count() == 99_999
+    found = table.read(among=spark.range(3, 4))
+    found.explain("formatted")
+    assert rows_of(found) == [(3,)] and re.search(r"PartitionFilters: .*bucket_no#\d+ = \d", capsys.readouterr().out)
+
+
 def test_compaction_keeps_every_increment_once(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table = tables.IncrementalTable(spark, folder, "k bigint, v bigint", tables.latest_by("k"))
@@ -66,6 +100,14 @@ def test_messages_wait_for_their_companions(spark, tmp_path, folder):
     assert rows_of(job.unpaired()) == [("t", 2, 8, None)]
     assert_same_rows(job.rejected.read(), [(6, "t", "vertex_batch_01"), (7, "t", None)])
 
+    def written() -> int:
+        return spark.read.parquet(f"{folder}/paired/parts/*").count()
+
+    deliver((9, "vertex_batch_1"), (4, "edge_batch_1"))
+    assert written() == 1
+    corrected = deliver((2, "edge_batch_1")).selectExpr("vertex.payload", "edge.payload AS edge_payload")
+    assert written() == 2 and rows_of(corrected) == [("payload 9", "payload 2")]
+
 
 def test_workers_divide_the_batches(spark, odd):
     first, second = (streams.stream_pair_batches(spark, odd.folder, worker=worker, workers=2) for worker in (0, 1))

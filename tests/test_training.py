@@ -5,13 +5,16 @@ import pytest
 
 from knotwork.jobs import training
 from knotwork.learning import models
-from knotwork.learning.features import Features
-from knotwork.learning.network import Network, cross_entropy, link_loss, squared_error
-from knotwork.learning.training import TrainingPlan
-from tests.support import rows_of
+from knotwork.learning.features import Features, labels_two_hops_away
+from knotwork.learning.network import Network, cross_entropy, link_loss, squared_error, triple_loss
+from knotwork.learning.training import Model, TrainingPlan
+from knotwork.plans.frames import literal_rows
+from tests.support import adjacency, assert_same_rows, rows_of, settings, topology_of
 
 
-@pytest.mark.parametrize(("loss", "outputs"), [(cross_entropy, 3), (squared_error, 1), (link_loss, 3)])
+@pytest.mark.parametrize(
+    ("loss", "outputs"), [(cross_entropy, 3), (squared_error, 1), (link_loss, 3), (triple_loss, 3)]
+)
 def test_gradients_match_finite_differences(loss, outputs):
     network, random = Network(4, 5, outputs), np.random.default_rng(0)
     weights, features, labels = network.initial_weights(0).astype(float), random.normal(size=(6, 4)), np.arange(6) % 3
@@ -70,7 +73,58 @@ def test_link_predictor(spark, odd, folder):
 def test_a_callback_can_stop_the_training(spark, folder):
     features = Features(spark.range(400).selectExpr("id", "array(float(id % 2), 5F) AS vector"), 2)
     labels = spark.range(400).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS label", "id < 300 AS is_train")
-    plan = TrainingPlan(epochs=50, batch_size=8, callbacks=[lambda _, metrics: metrics["accuracy"] == 1])
+    plan = TrainingPlan(epochs=50, batch_size=8, shards=1, callbacks=[lambda _, metrics: metrics["accuracy"] == 1])
     models.train_classifier(features, labels, models.observed_classes(labels), plan, folder)
     assert spark.read.parquet(f"{folder}/validation").count() == 1
     assert models.classify(features, folder).join(labels, "id").where("predicted <> label").isEmpty()
+
+
+def test_a_model_does_not_depend_on_partitions_or_arrow_batches(spark, folder):
+    rows = spark.range(3000).selectExpr("id", "array(float(id % 7), float(id % 5)) AS vector", "id % 3 AS label")
+    labels, weights = rows.selectExpr("id", "label", "id > 9 AS is_train"), []
+    for width in ("1", "8"):
+        with settings(spark, shuffle_partitions=width, execution_arrow_maxRecordsPerBatch=f"{width}1"):
+            features = Features(rows.drop("label").repartition(int(width)), 2)
+            models.train_classifier(features, labels, range(3), TrainingPlan(epochs=2), f"{folder}/{width}")
+        weights.append(Model.load(spark, f"{folder}/{width}").weights)
+    assert weights[0] == pytest.approx(weights[1], abs=1e-5)
+
+
+def test_new_papers_are_classified_by_a_model_that_never_saw_them(spark, odd, folder):
+    new = {v_id: paper["y"] for v_id, paper in odd.by_id("papers").items() if (paper["pub_year"] or 0) >= 2019}
+    predicted = dict(rows_of(training.predict_new_vertices(spark, odd.folder, folder).drop("probabilities")))
+    accuracy = np.mean([predicted[v_id] == y for v_id, y in new.items() if y is not None])
+    assert predicted.keys() == new.keys() and accuracy >= 0.75
+    assert spark.read.parquet(f"{folder}/metrics").first().accuracy == pytest.approx(accuracy)
+    old = [p for v_id, p in odd.by_id("papers").items() if v_id not in new and p["y"] is not None]
+    validated = sum(bool(paper["val_mask"] and not paper["train_mask"]) for paper in old)
+    assert spark.read.parquet(f"{folder}/model/validation").first().examples == validated
+
+
+def test_a_vertex_never_meets_its_own_label(spark):
+    topology = topology_of(spark, adjacency(range(6), [(0, 1), (1, 2), (1, 3), (4, 5)], directed=True))
+    known = literal_rows(spark, [(0, [2.0]), (2, [8.0]), (4, [1.0])], "id bigint, label array<double>")
+    assert_same_rows(labels_two_hops_away(topology, Features(known, 1)).rows, [(0, [8.0]), (2, [2.0]), (3, [5.0])])
+
+
+def test_vector_regressor(spark, odd):
+    vectors = {v_id: np.array(movie["embedding"] or (), float) for v_id, movie in odd.by_id("movies").items()}
+    usable = {v_id: x for v_id, x in vectors.items() if len(x) == 24 and np.isfinite(x).all() and x.any()}
+    rows = training.train_typed_vertex_regressor(spark, odd.folder).collect()
+    held_out = {row.movie_id: row.predicted for row in rows if row.held_out}
+    assert len(rows) == len(vectors) and sorted(held_out) == list(usable)[4::5]
+    assert np.isfinite([row.predicted for row in rows]).all()
+    mean = np.mean([x for v_id, x in usable.items() if v_id not in held_out], axis=0)
+    truth = np.array([usable[v_id] for v_id in held_out])
+    assert np.linalg.norm(truth - list(held_out.values())) <= 0.8 * np.linalg.norm(truth - mean)
+
+
+def test_link_predictor_between_two_types(spark, odd, folder):
+    rows = rows_of(training.train_typed_link_predictor(spark, odd.folder, folder))
+    persons, movies = ({v_id: np.array(x) for v_type, v_id, x in rows if v_type == t} for t in ("Person", "Movie"))
+    assert persons.keys() == odd.by_id("persons").keys() and movies.keys() == odd.by_id("movies").keys()
+    first_writes = {(row["person_id"], row["movie_id"]): row["like_id"] for row in reversed(odd.rows("likes"))}
+    held_out, everything = [pair for pair in odd.likes if first_writes[pair] % 10 == 0], np.array([*movies.values()])
+    assert np.mean([np.mean(persons[a] @ movies[b] > everything @ persons[a]) for a, b in held_out]) >= 0.75
+    assert spark.read.parquet(f"{folder}/validation").selectExpr("min(hits_at_k)").first()[0] > 0.5
+    assert spark.read.parquet(f"{folder}/vectors/Movie").count() == len(movies)
