@@ -20,6 +20,7 @@ PLACE = ["call_id", "forward", "id"]
 # Coming back to a vertex never changes where two searches first meet, but it can keep a hopeless one going.
 # Earlier levels are therefore taken out of the frontier only once in this many steps.
 STEPS_PER_PRUNING = 8
+EXTENDED_TRAIL = "if(forward, trail || array(next), array(next) || trail)"
 
 
 class PathSubgraph(NamedTuple):
@@ -87,49 +88,68 @@ def shortest_paths(
     """
     search = _TwoWaySearch(topology, calls)
     with search.arcs:
-        reached = _levels_until_met(search, max_length, all_shortest)
-    return search.for_all_calls(_walk_back(reached, all_shortest))
+        found = (_all_shortest if all_shortest else _one_shortest)(search, max_length)
+    return search.for_all_calls(found)
 
 
-def _levels_until_met(search: _TwoWaySearch, max_length: int, all_parents: bool) -> DataFrame:
-    """Every place reached, with its `depth` and one or all of its parents. A search's start is its own parent."""
-    frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
+def _costs(frontier: DataFrame) -> DataFrame:
+    """Per call, the edges `ahead` of and `behind` its two sides, and the smallest `meeting` vertex of both if any."""
+    return (
+        frontier.groupBy("call_id", "id")
+        .agg(
+            F.expr("max(if(forward, coalesce(fan_out, 0), NULL)) AS ahead"),
+            F.expr("max(if(forward, NULL, coalesce(fan_out, 0))) AS behind"),
+        )
+        .withColumn("meeting", F.expr("if(ahead + behind IS NULL, NULL, id)"))
+        .groupBy("call_id")
+        .agg(*map(F.expr, ("sum(ahead) AS ahead", "sum(behind) AS behind", "min(meeting) AS meeting")))
+    )
+
+
+def _pruned(found: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    return found if len(levels) % STEPS_PER_PRUNING else found.join(union_all(levels), PLACE, "left_anti")
+
+
+def _one_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
+    """Each place keeps a single trail from its end, so a call's path is complete as soon as its sides meet."""
+    frontier, size = materialize_counted(search.ends().selectExpr("*", "array(id) AS trail"))
     levels = [frontier]
     while size and len(levels) <= max_length:
-        costs = (
-            frontier.groupBy("call_id", "id")
-            .agg(
-                F.expr("max(if(forward, coalesce(fan_out, 0), NULL)) AS ahead"),
-                F.expr("max(if(forward, NULL, coalesce(fan_out, 0))) AS behind"),
-            )
-            .groupBy("call_id")
-            .agg(*map(F.expr, ("sum(ahead) AS ahead", "sum(behind) AS behind", "count(ahead, behind) AS met")))
-            .where("met = 0")
+        waiting, moving = search.advance(frontier, _costs(frontier).where("meeting IS NULL"), len(levels) == max_length)
+        found = moving.groupBy("call_id", "forward", F.col("next").alias("id")).agg(
+            F.min("fan_out").alias("fan_out"), F.expr(f"min({EXTENDED_TRAIL}) AS trail")
         )
-        places = frontier.drop("is_new", "parent")
-        waiting, moving = search.advance(places.distinct() if all_parents else places, costs, len(levels) == max_length)
+        frontier, size = materialize_counted(waiting.unionByName(_pruned(found, levels)))
+        levels.append(frontier)
+    paths = _joined_halves(levels).groupBy("call_id").agg(F.min("path").alias("path"))
+    steps = paths.selectExpr("call_id", "path", "posexplode(path) AS (step, id)", "size(path) - 1 AS path_length")
+    edges = steps.where("step > 0").selectExpr("call_id", "path[step - 1] AS src", "id AS dst", "step", "path_length")
+    return PathSubgraph(steps.select("call_id", "id", "step", "path_length"), edges)
+
+
+def _all_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
+    """Each place keeps all its parents. Where a search starts, a vertex is its own parent."""
+    frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
+    levels = [frontier]
+    while size and len(levels) <= max_length:
+        places = frontier.drop("is_new", "parent").distinct()
+        waiting, moving = search.advance(places, _costs(frontier).where("meeting IS NULL"), len(levels) == max_length)
         found = moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
-        if not all_parents:
-            found = found.groupBy(*PLACE).agg(*(F.min(name).alias(name) for name in ("fan_out", "depth", "parent")))
-        if len(levels) % STEPS_PER_PRUNING == 0:
-            found = found.join(union_all(levels), PLACE, "left_anti")
-        frontier, size = materialize_counted(union_all([waiting, found.withColumn("is_new", F.lit(True))]))
+        found = _pruned(found, levels).withColumn("is_new", F.lit(True))
+        frontier, size = materialize_counted(union_all([waiting, found]))
         levels.append(frontier.where("is_new").drop("is_new"))
-    return union_all(levels)
+    return _walk_back(union_all(levels))
 
 
-def _walk_back(reached: DataFrame, all_shortest: bool) -> PathSubgraph:
+def _walk_back(reached: DataFrame) -> PathSubgraph:
     """Follow parents outwards from the vertices at which a call's two searches met."""
-    meetings = (
+    sides = "stack(2, true, ahead, false, behind) AS (forward, depth)"
+    wanted = (
         reached.groupBy("call_id", "id")
         .agg(F.expr("min(if(forward, depth, NULL)) AS ahead"), F.expr("min(if(forward, NULL, depth)) AS behind"))
         .dropna()
+        .selectExpr("call_id", "id", "ahead + behind AS path_length", sides)
     )
-    if not all_shortest:
-        first = (F.min_by(name, "id").alias(name) for name in ("id", "ahead", "behind"))
-        meetings = meetings.groupBy("call_id").agg(*first)
-    sides = "stack(2, true, ahead, false, behind) AS (forward, depth)"
-    wanted = meetings.selectExpr("call_id", "id", "ahead + behind AS path_length", sides)
     walked, deepest = [], 2
     while deepest > 1:
         links = reached.join(wanted, [*PLACE, "depth"]).drop("fan_out")
@@ -138,7 +158,7 @@ def _walk_back(reached: DataFrame, all_shortest: bool) -> PathSubgraph:
         deepest = measured["deepest"]
         reached = reached.where(f"depth < {deepest}")
         parents = links.selectExpr("call_id", "forward", "parent AS id", "depth - 1 AS depth", "path_length")
-        wanted = parents.where("depth > 0").distinct() if all_shortest else parents.where("depth > 0")
+        wanted = parents.where("depth > 0").distinct()
     links = union_all(walked).selectExpr(
         "call_id",
         "if(forward, parent, id) AS src",
@@ -161,32 +181,35 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
         raise ValueError("max_length must be at least 1.")
     search = _TwoWaySearch(topology, calls.where("source <> target"))
     frontier = materialize(search.ends().selectExpr("*", "array(id) AS trail"))
-    levels = []
+    levels = [frontier]
     with search.arcs:
         for length in range(1, max_length + 1):
             costs = frontier.groupBy("call_id").agg(
                 F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
             )
             waiting, moving = search.advance(frontier, costs, is_last=length == max_length)
-            extended = "if(forward, trail || array(next), array(next) || trail) AS trail"
             simple = moving.where("NOT array_contains(trail, next)")
-            longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", extended)
+            longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", f"{EXTENDED_TRAIL} AS trail")
             frontier, size = materialize_counted(waiting.unionByName(longer))
-            levels.append(frontier.withColumn("length", F.lit(length)))
+            levels.append(frontier)
             if not size:
                 break
-    return search.for_all_calls(_join_halves(union_all(levels)))
+    return search.for_all_calls(_subgraph_of(_joined_halves(levels)))
 
 
-def _join_halves(halves: DataFrame) -> PathSubgraph:
+def _joined_halves(levels: list[DataFrame]) -> DataFrame:
+    """`(call_id, length, path)` for the trails of the two sides that touch after the same number of steps."""
+    halves = union_all(level.withColumn("length", F.lit(length)) for length, level in enumerate(levels))
     heads = halves.where("forward").selectExpr("call_id", "length", "id", "trail AS head")
     tails = halves.where("NOT forward").selectExpr("call_id", "length", "id", "slice(trail, 2, length) AS tail")
+    touching = heads.join(tails, ["call_id", "length", "id"]).where("NOT arrays_overlap(head, tail)")
+    return touching.selectExpr("call_id", "length", "head || tail AS path")
+
+
+def _subgraph_of(paths: DataFrame) -> PathSubgraph:
     steps = "inline(arrays_zip(slice(path, 1, length), slice(path, 2, length))) AS (src, dst)"
     edges = materialize(
-        heads.join(tails, ["call_id", "length", "id"])
-        .where("NOT arrays_overlap(head, tail)")
-        .selectExpr("call_id", "length", "head || tail AS path")
-        .selectExpr("call_id", "length", steps)
+        paths.selectExpr("call_id", "length", steps)
         .groupBy("call_id", "src", "dst")
         .agg(F.min("length").alias("min_length"))
     )
