@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs come back to the same generated code many times.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # They also scan their cached edges at every step, and have their plans described anew after every stage.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A class loader per session makes tasks ask over the network for every class that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
