@@ -92,8 +92,8 @@ def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> Data
 def _move_vertices(edges: DataFrame, total: float, tolerance: float, seed: int) -> tuple[float, DataFrame | None]:
     """The modularity that sweeps reach, and their `(id, community)` rows unless no sweep is worth making.
 
-    Simultaneous moves may get in each other's way. A sweep that gains nothing is taken back, and if it was the
-    level's first, it is drawn again with fewer movers.
+    Simultaneous moves may get in each other's way. A sweep that gains nothing is taken back and drawn again, with
+    fewer movers if it did harm.
     """
     state = materialize(
         edges.groupBy(F.col("src").alias("id"))
@@ -117,12 +117,12 @@ def _move_vertices(edges: DataFrame, total: float, tolerance: float, seed: int)
             state = choices.withColumn("community", F.expr(f"if({moves}, best.community, community)"))
             moved, measured = tried.save(_best_moves(adjacency, state, total), **measures)
             gain = measured["modularity"] - reached["modularity"]
-            if gain > 0:
-                choices, reached, communities = moved, measured, moved.select("id", "community")
-                kept, tried = tried, kept
-            else:
+            if gain <= 0:
                 share = share / 2 if gain else MOVING_SHARE
-            if gain <= negligible and communities is not None:
+                continue
+            choices, reached, communities = moved, measured, moved.select("id", "community")
+            kept, tried = tried, kept
+            if gain <= negligible:
                 break
     return reached["modularity"], communities
 
