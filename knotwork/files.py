@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,15 @@ def publish_json(spark: SparkSession, path: str, content) -> None:
         raise FileExistsError(path)
 
 
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a hidden folder, which then appears at `path`. An existing folder is never replaced."""
+    system, location = _locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write(draft)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 class TemporaryFolder:
     """A fresh, uniquely named folder that lasts until it is discarded or the application ends."""
 
