@@ -20,8 +20,9 @@ from knotwork.plans.workspace import output_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled ones among the documents, rejects. Without labels, all stay."""
-    return filter_by_score(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a classifier, trained on the labelled documents of the corpus, rejects. Without labels, all stay."""
+    model = quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return filter_by_score(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+        if not files.exists(spark, f"{folder}/{name}"):
             with scratch_scope():
-                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+                files.publish_folder(spark, f"{folder}/{name}", stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
