@@ -31,7 +31,7 @@ class Training:
     """The model's size and schedule, and the bounds of the sample that it is fitted on.
 
     The sample takes labelled texts in a seeded random order, up to `max_examples` texts and `max_sample_bytes` in
-    all. A text of over `max_example_bytes` is passed over rather than cut.
+    all. An id with over `max_example_bytes` of text is passed over rather than cut.
     """
 
     bucket_bits: int = 18
@@ -121,20 +121,21 @@ def _scores(bucket_logits: np.ndarray, bias: np.ndarray, texts: pa.Array) -> lis
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """`(text, label)` rows within the bounds of `training`. Ids are chosen first, so no text is shuffled."""
+    """`(text, label)` rows within the bounds of `training`. Ids and sizes decide, so no other text leaves its task."""
     draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
+    texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text")
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-    chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(training.max_examples)
-    examples = (
-        documents.selectExpr("doc_id", "coalesce(text, '') AS text")
-        .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= training.max_example_bytes)
-        .orderBy(*draw, "text")
-        .limit(training.max_examples)
+    drawn = known.join(texts, "doc_id", "left_semi").orderBy(*draw).limit(training.max_examples)
+    so_far = Window.orderBy(*draw)
+    chosen = (
+        texts.join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.count("*").alias("n_texts"), F.sum(F.octet_length("text")).alias("n_bytes"))
+        .where((F.col("n_bytes") <= training.max_example_bytes) & (F.col("n_texts") <= training.max_examples))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("n_texts", "n_bytes")})
+        .where((F.col("n_bytes") <= training.max_sample_bytes) & (F.col("n_texts") <= training.max_examples))
     )
-    so_far = Window.orderBy(*draw, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = examples.withColumn("total_bytes", F.sum(F.octet_length("text")).over(so_far))
-    return sized.where(F.col("total_bytes") <= training.max_sample_bytes).select("text", "label")
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def train_classifier(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
@@ -144,6 +145,7 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     text is an empty one, whose score comes from the bias alone. Without examples, every text scores 0.5.
     """
     sample = training_sample(documents, labels, training).toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     return SubwordModel.fit(utf8_texts(sample["text"]), sample["label"].to_pylist(), training)
 
 

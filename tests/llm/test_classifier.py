@@ -38,11 +38,11 @@ def test_unseen_and_odd_texts_are_scored_from_all_their_words(spark):
 def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     rows, labels = labelled(spark, 80)
     documents = documents_of(spark, rows * 2)
-    assert training_sample(documents, labels, Training(max_examples=9)).count() == 9
-    small = Training(max_sample_bytes=4000, max_example_bytes=450)
+    assert training_sample(documents, labels, Training(max_examples=10)).count() == 10
+    small = Training(max_sample_bytes=4000, max_example_bytes=900)
     sample = rows_of(training_sample(documents, labels, small))
-    assert sample == rows_of(training_sample(documents.repartition(2), labels, small))
-    assert 3550 < sum(len(text.encode()) for text, _ in sample) <= 4000 and {label for _, label in sample} == {1}
+    assert sorted(sample) == sorted(rows_of(training_sample(documents.repartition(2), labels, small)))
+    assert 3100 < sum(len(text.encode()) for text, _ in sample) <= 4000 and {label for _, label in sample} == {1}
 
 
 def test_without_examples_all_texts_score_alike(spark):
