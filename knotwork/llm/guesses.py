@@ -5,6 +5,7 @@ Costs are in bits, the binary logarithm of a number of guesses, so the costs of
 
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -69,23 +70,25 @@ class Guesser:
         ending_at = defaultdict(list)
         for segment in self.patterns(value):
             ending_at[segment.end].append(segment)
-        # Per prefix, its least cost and last segment; and the best brute-force span that ends there.
-        least, last = [0.0], [None]
-        forced_start, forced_bits = 0, inf
+        # Per prefix, its least cost and where its last segment starts. That segment is brute force unless it is
+        # in `matched`. The best brute-force span that ends at a place is carried along.
+        least, starts, matched = array("d", [0]), array("q", [0]), {}
+        forced_start, forced_cost = 0, inf
         for end, character in enumerate(value, 1):
-            if least[end - 1] < least[forced_start] + forced_bits:
-                forced_start, forced_bits = end - 1, 0.0
-            forced_bits += CHARACTER_BITS.get(character, OTHER_CHARACTER_BITS)
-            best = Segment("brute_force", forced_start, end, forced_bits)
+            if least[end - 1] < forced_cost:
+                forced_start, forced_cost = end - 1, least[end - 1]
+            forced_cost += CHARACTER_BITS.get(character, OTHER_CHARACTER_BITS)
+            start, cost = forced_start, forced_cost
             for segment in ending_at.pop(end, ()):
-                if least[segment.start] + segment.bits < least[best.start] + best.bits:
-                    best = segment
-            least.append(least[best.start] + SEGMENT_BITS + best.bits)
-            last.append(best)
+                if least[segment.start] + segment.bits < cost:
+                    start, cost, matched[end] = segment.start, least[segment.start] + segment.bits, segment
+            least.append(cost + SEGMENT_BITS)
+            starts.append(start)
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            forced = Segment("brute_force", starts[end], end, least[end] - least[starts[end]] - SEGMENT_BITS)
+            segments.append(matched.get(end, forced))
+            end = starts[end]
         return segments[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
