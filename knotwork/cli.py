@@ -7,6 +7,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +15,10 @@ from knotwork import jobs
 from knotwork.session import build_session
 
 
-def find_jobs() -> dict[str, Callable]:
-    """The public functions of the job modules that take a session and a folder of tables."""
-    names = (module.name for module in pkgutil.iter_modules(jobs.__path__) if module.name != "tables")
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that take a session and a folder of tables."""
     return {
         name: function
-        for module in (importlib.import_module(f"{jobs.__name__}.{name}") for name in names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -27,6 +26,13 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
+def find_jobs() -> dict[str, Callable]:
+    """All graph jobs by name."""
+    names = (module.name for module in pkgutil.iter_modules(jobs.__path__) if module.name != "tables")
+    modules = (importlib.import_module(f"{jobs.__name__}.{name}") for name in names)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
 def job_arguments(job: Callable, settings: Sequence[str]) -> dict:
     """Read NAME=VALUE settings. A value is JSON or plain text; a JSON object amends a default settings object."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
@@ -43,10 +49,11 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    available = find_jobs()
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, of: ModuleType | None = None) -> None:
+    """Run one of the graph jobs, or one of the jobs `of` another module."""
+    available = jobs_in(of) if of else find_jobs()
     parser = argparse.ArgumentParser(
-        prog="python -m knotwork",
+        prog=f"python -m {of.__package__ if of else __package__}",
         description=__doc__,
         epilog="jobs:\n" + "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in available.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
