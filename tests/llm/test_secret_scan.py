@@ -8,6 +8,7 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
+from knotwork.cli import main
 from knotwork.llm import jobs
 from knotwork.llm.guesses import CHARACTER_BITS, SEGMENT_BITS, Guesser, total_bits
 from knotwork.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
@@ -93,12 +94,12 @@ def test_odd_rows_are_scanned_to_their_end_and_redacted(spark):
     assert find_secrets(documents_of(spark, [])).count() == 0
 
 
-def test_the_job_digests_the_fixed_patterns(spark, medium):
+def test_the_job_runs_from_the_command_line_and_digests_the_fixed_patterns(spark, medium, folder):
     def expected(row: dict) -> tuple:
         spans = plain_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    findings = jobs.secret_findings(spark, medium.folder).drop("max_guess_bits")
-    assert_same_rows(findings, map(expected, medium.rows("documents")))
+    main(["secret_findings", medium.folder, "--result", folder], spark, of=jobs)
+    assert_same_rows(spark.read.parquet(folder).drop("max_guess_bits"), map(expected, medium.rows("documents")))
