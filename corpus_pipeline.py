@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from knotwork import files
 from knotwork.llm.classifier import filter_by_score
 from knotwork.llm.decontamination import drop_contaminated
-from knotwork.llm.jobs import quality_model, read_table
+from knotwork.llm.jobs import quality_model
 from knotwork.llm.packing import cut_pieces, pack_pieces
 from knotwork.llm.secret_scan import redact_secrets
 from knotwork.llm.simhash import drop_near_duplicates
+from knotwork.llm.tables import read_table
 from knotwork.llm.tokens import Encoder
 from knotwork.plans.workspace import output_folder, scratch_scope
 
