@@ -9,6 +9,8 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,13 @@ class Contamination:
     block_bytes: int = 16 * 2**20
 
 
+class Match(NamedTuple):
+    item_id: Any
+    length: int
+    doc_start: int
+    item_start: int
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The folded words of all texts end to end, and the position at which each text's words begin or end."""
     data, text_bounds = flat_bytes(texts)
@@ -75,15 +84,26 @@ class BenchmarkBlock:
         shortest[item_starts] = np.clip(np.diff(self._bounds), 1, self._window_words)
 
         matched_words = np.zeros(len(index.tokens), np.int64)
+
+        @cache
+        def beginnings(low: int, high: int, length: int, word_before: int) -> list[tuple[int, int]]:
+            """Mark a window's occurrences, and list `(row, position)` of those that continue no earlier match."""
+            positions = np.sort(index.order[low:high])
+            matched_words[positions] = np.maximum(matched_words[positions], length)
+            positions = positions[index.tokens[positions - 1] != word_before]
+            rows = np.searchsorted(text_starts, positions, side="right") - 1
+            return list(zip(rows.tolist(), positions.tolist(), strict=True))
+
+        lows, highs = index.ranges(query, shortest)
         longest = defaultdict(dict)
-        for start, length, positions in index.matches(query, shortest):
-            matched_words[positions] = length
+        for start in np.flatnonzero(lows < highs).tolist():
             item = np.searchsorted(item_starts, start, side="right") - 1
-            item_id, item_start = self._item_ids[item], start - item_starts[item]
-            rows, firsts = np.unique(np.searchsorted(text_starts, positions, side="right") - 1, return_index=True)
-            for row, doc_start in zip(rows.tolist(), (positions[firsts] - text_starts[rows]).tolist(), strict=True):
-                if item_id not in longest[row] or longest[row][item_id][1] < length:
-                    longest[row][item_id] = (item_id, length, doc_start, item_start)
+            item_id, suffix = self._item_ids[item], query[start:]
+            for row, position in beginnings(lows[start], highs[start], shortest[start], query[start - 1]):
+                best = longest[row].get(item_id)
+                if length := index.longer_match(position, suffix, best.length if best else 0):
+                    places = position - text_starts[row], start - item_starts[item]
+                    longest[row][item_id] = Match(item_id, length, *places)
 
         def findings(row: int, n_words: int) -> tuple:
             if row not in longest:
@@ -94,7 +114,7 @@ class BenchmarkBlock:
 
 
 def _covered(matched_words: np.ndarray) -> list[tuple[int, int]]:
-    """The maximal spans that matches cover, given the length of the match that starts at each word."""
+    """The maximal spans that matches cover, given the length of the window that starts at each word."""
     positions = np.arange(len(matched_words))
     is_hit = np.maximum.accumulate(positions + matched_words) > positions
     edges = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).tolist()

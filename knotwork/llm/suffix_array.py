@@ -1,9 +1,9 @@
 """The suffix array of one shard of token sequences, searched for many suffixes at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
+FIRST_COMPARISON_TOKENS = 64
+
 
 class SuffixArray:
     """Sorted suffixes of `tokens`: integers from 0 to below their number, of which the last occurs only once."""
@@ -12,26 +12,28 @@ class SuffixArray:
         self.tokens = tokens.astype(np.int64)
         self.order = _sorted_suffixes(self.tokens)
 
-    def matches(self, query: np.ndarray, shortest: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """`(start, length, positions)`: where the query's suffix at `start` matches for exactly `length` tokens.
+    def ranges(self, query: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix of `query`, the range of `order` whose suffixes share its first `lengths` tokens.
 
-        Matches come in order of length, from `shortest[start]` on. The query must end in a token that the shard
-        lacks. Each suffix keeps the range of the array that it has matched so far, and two binary searches
-        narrow that range by its next token.
+        The query must end in a token that the shard lacks. Two binary searches narrow each range token by token.
         """
-        starts = np.arange(len(query))
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        length = 0
-        while len(starts):
-            wanted = query[starts + length]
-            first = self._first_reaching(wanted, length, low, high)
-            beyond = self._first_reaching(wanted + 1, length, first, high)
-            for at in np.flatnonzero((shortest[starts] <= length) & (beyond - first < high - low)):
-                ended = np.concatenate([self.order[low[at] : first[at]], self.order[beyond[at] : high[at]]])
-                yield int(starts[at]), length, np.sort(ended)
-            goes_on = first < beyond
-            starts, low, high = starts[goes_on], first[goes_on], beyond[goes_on]
-            length += 1
+        low, high = np.zeros(len(query), np.int64), np.full(len(query), len(self.order))
+        for depth in range(lengths.max(initial=0)):
+            starts = np.flatnonzero((depth < lengths) & (low < high))
+            wanted = query[starts + depth]
+            low[starts] = self._first_reaching(wanted, depth, low[starts], high[starts])
+            high[starts] = self._first_reaching(wanted + 1, depth, low[starts], high[starts])
+        return low, high
+
+    def longer_match(self, position: int, suffix: np.ndarray, to_beat: int) -> int | None:
+        """How many tokens from `position` on agree with a suffix of the query, if that is more than `to_beat`."""
+        most = min(len(self.tokens) - position, len(suffix))
+        if to_beat >= most or self.tokens[position + to_beat] != suffix[to_beat]:
+            return None
+        own, suffix, compared = self.tokens[position : position + most], suffix[:most], FIRST_COMPARISON_TOKENS
+        while not (differs := own[:compared] != suffix[:compared]).any():
+            compared *= 4
+        return length if (length := int(differs.argmax())) > to_beat else None
 
     def _first_reaching(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In each range, the first suffix whose token at `depth` is not below the wanted one."""

@@ -1,11 +1,19 @@
 import hashlib
 import random
 import re
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 
 from knotwork.llm import jobs
-from knotwork.llm.decontamination import Contamination, drop_contaminated, find_contamination, leaked_items
+from knotwork.llm.decontamination import (
+    BenchmarkBlock,
+    Contamination,
+    drop_contaminated,
+    find_contamination,
+    leaked_items,
+)
 from knotwork.llm.suffix_array import SuffixArray
 from knotwork.plans.frames import literal_rows
 from tests.llm.corpus import documents_of, odd_rows, prose
@@ -41,6 +49,25 @@ def test_suffixes_are_fully_sorted():
         assert SuffixArray(np.array(tokens)).order.tolist() == sorted(range(301), key=lambda start: tokens[start:])
 
 
+def test_each_match_is_the_earliest_of_the_longest():
+    draw = random.Random(3)
+    for _ in range(300):
+        item, text = (draw.choices("ab", k=draw.randint(3, 40)) for _ in range(2))
+        starts = ((a, b) for a in range(len(item)) for b in range(len(text)))
+        length, a, b = max((len(commonprefix([item[a:], text[b:]])), -a, -b) for a, b in starts)
+        [(_, _, matches)] = BenchmarkBlock([(1, " ".join(item))], 3).search(pa.array([" ".join(text)]))
+        assert matches == [(1, length, -b, -a)] * (length >= 3)
+
+
+def test_very_long_and_repetitive_items_match_at_their_full_length():
+    essay = prose("essay", 100_000)
+    block = BenchmarkBlock([(1, essay), (2, "la " * 50_000)], 13)
+    assert block.search(pa.array([f"1 2 {essay}", "la " * 200_000])) == [
+        (100_002, [(2, 100_002)], [(1, 100_000, 2, 0)]),
+        (200_000, [(0, 200_000)], [(2, 50_000, 0, 0)]),
+    ]
+
+
 def test_results_do_not_depend_on_shards_or_blocks(spark):
     draw = random.Random(2)
 
