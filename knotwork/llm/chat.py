@@ -9,7 +9,8 @@ import hashlib
 import re
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, islice, pairwise
+from math import inf
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -17,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from knotwork.llm.texts import SLICE_BYTES, bounded_groups
+from knotwork.llm.texts import SLICE_BYTES, bounded_groups, bounded_ranges
 from knotwork.llm.tokens import ID_TYPE, Encoder, id_bytes
+from knotwork.plans.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The segments of a turn, in order.
@@ -27,6 +30,20 @@ START, HEADER, CONTENT, END, LINE_BREAK = SEGMENTS = range(5)
 TURNS_PER_BLOCK = 1024
 MAX_PART_CHARS = 2**20
 ROWS_PER_BATCH = 1024
+IDS_AT_ONCE = 2**19
+# The role and text of a row that tells the first block of a conversation that there are others.
+CONTINUED = (None, None)
+FORMATTED_SCHEMA = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "block": pa.int64(),
+        "part": pa.int64(),
+        "is_whole": pa.bool_(),
+        "text": pa.string(),
+        "input_ids": pa.list_(pa.int32()),
+        "loss_mask": pa.list_(pa.bool_()),
+    }
+)
 
 
 def escape(text: str) -> str:
@@ -78,11 +95,16 @@ class ChatTemplate:
 
     def turns(self, ids: np.ndarray, mask: np.ndarray) -> Iterator[tuple[str, str, str]]:
         """`(role, text, text under the mask)` of each turn, from the ids and the mask alone."""
-        decode = partial(self._encoder.tokenizer.decode, skip_special_tokens=False)
-        for start, end in zip(np.flatnonzero(ids == self.start_id), np.flatnonzero(ids == self.end_id), strict=True):
-            turn = ids[start + 1 : end]
-            role, _, text = decode(turn.tolist()).partition("\n")
-            yield unquote(role), unescape(text), unescape(decode(turn[mask[start + 1 : end]].tolist()))
+        ends = np.flatnonzero(ids == self.end_id)
+        in_turn = (np.cumsum(ids == self.start_id) > np.cumsum(ids == self.end_id)) & (ids != self.start_id)
+
+        def per_turn(is_read: np.ndarray) -> list[str]:
+            places = np.flatnonzero(is_read)
+            return self._encoder.decode(ids[places], np.append(0, np.searchsorted(places, ends)))
+
+        for turn, trained in zip(per_turn(in_turn), per_turn(in_turn & mask), strict=True):
+            role, _, text = turn.partition("\n")
+            yield unquote(role), unescape(text), unescape(trained)
 
 
 def _header(role: str) -> str:
@@ -95,11 +117,11 @@ def format_conversations(
     turns_per_block: int = TURNS_PER_BLOCK,
     max_part_chars: int = MAX_PART_CHARS,
 ) -> DataFrame:
-    """`(conv_id, block, part, text, input_ids, loss_mask)` from `(conv_id, turn, role, text)` rows, in one shuffle.
+    """Rows of `FORMATTED_SCHEMA` from `(conv_id, turn, role, text)` rows, whose texts are shuffled once.
 
-    An ordinary conversation is one row. A huge one is spread over tasks in blocks of `turns_per_block` turn
-    numbers, and a block is cut between turns into parts of about `max_part_chars`. In the order of
-    `(block, part)`, the rows make up the whole conversation.
+    An ordinary conversation is one row in block 0, marked `is_whole`. A huge one is spread over tasks in blocks of
+    `turns_per_block` turn numbers, and a block is cut between turns into parts of about `max_part_chars`. In the
+    order of `(block, part)`, the rows make up the whole conversation.
 
     A null role or text is empty. Turns without a number come last. Ties go by role and text, and repeated rows
     are repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored, and an empty
@@ -111,9 +133,11 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    continued = rows.where("block <> 0").selectExpr("conv_id", "0L AS block").distinct()
+    rows = rows.unionByName(continued, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
-    columns = "conv_id bigint, block bigint, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
-    return ordered.drop("turn").mapInArrow(partial(_format_parts, template, max_part_chars), columns)
+    format_parts = partial(_format_parts, template, max_part_chars)
+    return ordered.drop("turn").mapInArrow(format_parts, from_arrow_schema(FORMATTED_SCHEMA))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -121,33 +145,46 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _turn_chars(turn: tuple[str, str]) -> int:
-    return len(TURN_START) + len(TURN_END) + sum(map(len, turn))
+def _turn_chars(turn: tuple) -> float:
+    """The size of a turn. The mark of a continued conversation shares a part with no turn."""
+    return inf if turn == CONTINUED else len(TURN_START) + len(TURN_END) + sum(map(len, turn))
+
+
+def _parts(rows: Iterator[tuple], max_part_chars: int) -> Iterator[tuple[tuple, list[tuple[str, str]]]]:
+    """`(conv_id, block, part, is_whole)` and the turns of each part."""
+    for (conv_id, block), found in groupby(rows, key=itemgetter(0, 1)):
+        groups = bounded_groups(map(itemgetter(2, 3), found), _turn_chars, max_part_chars)
+        for part, (turns, following) in enumerate(pairwise(chain(groups, [None]))):
+            if turns != [CONTINUED]:
+                yield (conv_id, block, part, block == part == 0 and not following), turns
 
 
 def _format_parts(
     template: ChatTemplate, max_part_chars: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (
-        ((*block, part), turns)
-        for block, rows in groupby(_rows(batches), key=itemgetter(0, 1))
-        for part, turns in enumerate(bounded_groups(map(itemgetter(2, 3), rows), _turn_chars, max_part_chars))
-    )
+    parts = _parts(_rows(batches), max_part_chars)
     for group in bounded_groups(parts, lambda part: sum(map(_turn_chars, part[1])), SLICE_BYTES):
         keys, chats = zip(*group, strict=True)
-        columns = [pa.array(key, pa.int64()) for key in zip(*keys, strict=True)]
-        columns += map(pa.array, zip(*template.assemble(chats), strict=True))
-        yield pa.record_batch(columns, names=["conv_id", "block", "part", "text", "input_ids", "loss_mask"])
+        texts, ids, masks = zip(*template.assemble(chats), strict=True)
+        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = (pa.ListArray.from_arrays(bounds, np.concatenate(values)) for values in (ids, masks))
+        yield pa.record_batch([*zip(*keys, strict=True), texts, *lists], FORMATTED_SCHEMA)
 
 
 def read_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add to formatted rows the `turns` that their ids hold, as `(role, text, loss_text)` structs."""
+    turns_type = pa.list_(pa.struct(dict.fromkeys(["role", "text", "loss_text"], pa.string())))
+
+    def read_slice(id_lists: pa.Array, masks: pa.Array) -> pa.Array:
+        ids, mask = (lists.flatten().to_numpy(zero_copy_only=False) for lists in (id_lists, masks))
+        so_far = np.searchsorted(np.flatnonzero(ids == template.end_id), np.cumsum(id_lists.value_lengths()))
+        found = template.turns(ids, mask)
+        return pa.array([list(islice(found, count)) for count in np.diff(so_far, prepend=0)], turns_type)
 
     @F.arrow_udf("array<struct<role: string, text: string, loss_text: string>>")
     def turns(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        rows = zip(ids.to_numpy(zero_copy_only=False), masks.to_numpy(zero_copy_only=False), strict=True)
-        turn = pa.struct(dict.fromkeys(["role", "text", "loss_text"], pa.string()))
-        return pa.array([list(template.turns(*row)) for row in rows], pa.list_(turn))
+        slices = [read_slice(ids[rows], masks[rows]) for rows in bounded_ranges(ids.value_lengths(), IDS_AT_ONCE)]
+        return pa.chunked_array(slices, turns_type).combine_chunks()
 
     return formatted.withColumn("turns", turns("input_ids", "loss_mask"))
 
@@ -155,16 +192,31 @@ def read_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     r"""Per conversation, digests of what a trainer will see, to hold against the source.
 
-    `turns_sha256` covers `role\ntext\n` of every turn, and `loss_sha256` all text under the mask. A digest is
-    sequential by nature, so a conversation's parts stream through one task, which holds none but the current.
+    `turns_sha256` covers `role\ntext\n` of every turn, and `loss_sha256` all text under the mask. A whole
+    conversation is digested where it is. A digest is sequential by nature, so the parts of any other stream
+    through one task, which holds none but the current.
     """
-    parts = read_turns(formatted, template).select("conv_id", "block", "part", F.length("text").alias("chars"), "turns")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").drop("block", "part")
-    columns = (
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-        "formatted_chars bigint"
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    trained = "array_join(turns.loss_text, '')"
+    digests = f"""struct(
+        bigint(size(turns)) AS n_turns,
+        sha2({said}, 256) AS turns_sha256,
+        bigint(length({trained})) AS loss_chars,
+        sha2({trained}, 256) AS loss_sha256)"""
+    parts = materialize(
+        read_turns(formatted, template).selectExpr(
+            "conv_id",
+            "block",
+            "part",
+            "bigint(length(text)) AS formatted_chars",
+            f"if(is_whole, {digests}, NULL) AS digests",
+            "if(is_whole, NULL, turns) AS turns",
+        )
     )
-    return ordered.mapInArrow(_digest_conversations, columns)
+    whole = parts.where("digests IS NOT NULL").select("conv_id", "digests.*", "formatted_chars")
+    ordered = parts.where("digests IS NULL").repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+    streamed = ordered.select("conv_id", "formatted_chars", "turns").mapInArrow(_digest_conversations, whole.schema)
+    return whole.union(streamed)
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

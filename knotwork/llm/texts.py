@@ -14,10 +14,15 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 4 * 2**20
 
 
+def bounded_ranges(sizes: pa.Array, limit: int) -> list[slice]:
+    """Consecutive ranges of rows, each with at most `limit` in total size plus one row."""
+    range_of = np.cumsum(sizes.fill_null(0), dtype=np.int64) // limit
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(range_of, prepend=-1)), len(sizes)])]
+
+
 def bounded_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows, each with at most `slice_bytes` of text plus one text."""
-    slice_of = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64) // slice_bytes
-    return [slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(slice_of, prepend=-1)), len(texts)])]
+    return bounded_ranges(pc.binary_length(texts), slice_bytes)
 
 
 def text_function(

@@ -44,7 +44,7 @@ class Encoder:
         self._specials_as_text = specials_as_text
         definition = json.loads(self._definition)
         self.is_byte_level = _is_plain_byte_level(definition)
-        self._token_bytes = _token_bytes(definition) if self.is_byte_level else None
+        self._spellings = _spellings(definition) if self.is_byte_level else None
         self._cache: pa.Table | None = None
 
     def __getstate__(self) -> dict:
@@ -75,6 +75,11 @@ class Encoder:
         ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return cut_bytes(ids, word_bounds[np.searchsorted(cuts, text_bounds)]).to_pylist()
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of the ids between each bound and the next. Only a byte-level tokenizer gives texts back."""
+        data, offsets = flat_bytes(self._spellings.take(ids))
+        return [text.decode(errors="replace") for text in cut_bytes(data, offsets[bounds]).to_pylist()]
+
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each position from 0 to the end, whether the two sides can be tokenized apart to the same effect."""
         is_safe = np.zeros(len(data) + 1, bool)
@@ -105,15 +110,21 @@ class Encoder:
         lists = pa.array([encoding.ids for encoding in found], pa.large_list(pa.uint32()))
         ids, starts = lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy()
         if is_joined.any():
-            starts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+            sizes = pc.binary_length(self._spellings).to_numpy()
+            starts = np.searchsorted(np.cumsum(sizes[ids]), bounds, side="right")
         return cut_bytes(ids, starts * ID_TYPE.itemsize)
 
 
-def _token_bytes(definition: dict) -> np.ndarray:
-    """How many bytes of text each id of a byte-level tokenizer stands for."""
-    sizes = {token_id: len(token) for token, token_id in definition["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
-    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
+def _spellings(definition: dict) -> pa.Array:
+    """The bytes of text that each id of a byte-level tokenizer stands for.
+
+    Its vocabulary writes a printable byte as that code point, and the other bytes in order from code point 256 on.
+    """
+    unprintable = dict(enumerate(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), 256))
+    vocabulary = definition["model"]["vocab"].items()
+    spelled = {token_id: token.translate(unprintable).encode("latin-1", "replace") for token, token_id in vocabulary}
+    spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)], pa.large_binary())
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

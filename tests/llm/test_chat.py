@@ -10,6 +10,7 @@ import pytest
 
 from knotwork.llm import jobs
 from knotwork.llm.chat import ChatTemplate, audit_conversations, escape, format_conversations, unescape
+from knotwork.llm.tokens import Encoder
 from knotwork.plans.frames import literal_rows
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, grouped, rows_of
@@ -73,6 +74,24 @@ def test_odd_and_huge_conversations_are_read_back_whole(spark, template):
     assert jobs.audited_chats(turns.limit(0)).count() == 0
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark, template):
+    rows = [(1, 0, "short"), (1, 1, "short"), (2, 0, "two"), (2, 4, "blocks"), (3, 0, "long " * 40), (3, 1, "cut")]
+    rows += [(4, 9, "late"), (None, 0, "no id"), (None, None, "no number")]
+    turns = literal_rows(spark, [(conv_id, turn, "user", text) for conv_id, turn, text in rows], TURN_COLUMNS)
+    formatted = format_conversations(turns, template, turns_per_block=4, max_part_chars=100)
+    cut = [(2, 0, 0), (2, 1, 0), (3, 0, 0), (3, 0, 1), (4, 2, 0), (None, 0, 0), (None, 2**63 - 1, 0)]
+    expected = [(1, 0, 0, True), *((*part, False) for part in cut)]
+    assert_same_rows(formatted.select("conv_id", "block", "part", "is_whole"), expected)
+
+
+def test_every_id_is_decoded_as_the_tokenizer_does():
+    encoder = Encoder()
+    ids = np.random.default_rng(1).permutation(encoder.tokenizer.get_vocab_size())
+    bounds = np.append(np.arange(0, len(ids), 7), len(ids))
+    runs = [run.tolist() for run in np.split(ids, bounds[1:-1])]
+    assert encoder.decode(ids, bounds) == encoder.tokenizer.decode_batch(runs, skip_special_tokens=False)
+
+
 def test_the_job_formats_every_conversation(spark, medium, template):
     rows = sorted(tuple(row.values()) for row in pq.read_table(f"{medium.folder}/conversations.parquet").to_pylist())
     chats = grouped((row[0], row[2:]) for row in rows)
