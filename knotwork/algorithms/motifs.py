@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_by, union_all
-from knotwork.plans.skew import attach
+from knotwork.plans.skew import attach, lanes_for
 from knotwork.plans.workspace import materialize
 from knotwork.topology import Topology, with_and_against
 
 LONGEST_COUNTED_CYCLE = 4
+LISTS_PER_LANE = 1024
 
 
 def _with_standings(edges: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -24,19 +25,25 @@ def triangles(topology: Topology) -> DataFrame:
 
 
 def _degrees_and_triangles(topology: Topology) -> DataFrame:
-    """A vertex lists only its neighbours of higher standing, of which it has at most sqrt(2 * edges)."""
+    """A vertex lists only its neighbours of higher standing, of which it has at most sqrt(2 * edges).
+
+    The lists of nearly all its neighbours travel to a hub, so they are dealt over as many lanes as its degree needs.
+    """
     topology = topology.unweighted().undirected().saved()
     degrees = materialize(topology.out_degrees())
     upward = _with_standings(topology.edges, degrees).where("src_standing < dst_standing")
-    lists = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")))
+    lists = materialize(upward.groupBy("src", "src_standing.degree").agg(F.expr("collect_list(dst_standing) AS above")))
+    lanes = lanes_for(lists.sparkSession, "degree", LISTS_PER_LANE)
+    copies = lists.selectExpr("src AS dst", "above.id AS above_dst", f"explode(sequence(0, {lanes} - 1)) AS lane")
     corners = """concat(
         array(struct(src AS id, size(thirds) AS found), struct(dst AS id, size(thirds) AS found)),
         transform(thirds, third -> struct(third AS id, 1 AS found)))"""
     counts = (
         partition_by(lists, "src")
-        .selectExpr("src", "above", "explode(above) AS dst")
-        .join(lists.toDF("dst", "above_dst"), "dst")
-        .selectExpr("src", "dst", "array_intersect(above, above_dst) AS thirds")
+        .selectExpr("src", "above.id AS above_src", "inline(above) AS (degree, dst)")
+        .selectExpr("src", "above_src", "dst", f"int(pmod(xxhash64(src), {lanes})) AS lane")
+        .join(copies, ["dst", "lane"])
+        .selectExpr("src", "dst", "array_intersect(above_src, above_dst) AS thirds")
         .selectExpr(f"inline(if(size(thirds) = 0, NULL, {corners}))")
         .groupBy("id")
         .agg(F.sum("found").alias("triangles"))

@@ -20,6 +20,11 @@ def lane_count(spark: SparkSession) -> int:
     return LANES_PER_PARTITION * shuffle_width(spark)
 
 
+def lanes_for(spark: SparkSession, count: str, lane_rows: int) -> str:
+    """SQL for the number of lanes of a key, from SQL for the number of its rows."""
+    return f"int(least(ceil({count} / {lane_rows}), {lane_count(spark)}))"
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key aggregates back to their rows.
 
@@ -50,7 +55,7 @@ class Lanes:
         counts = rows.groupBy(*keys).count()
         largest, self.total_rows = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
         lane_rows = max(lane_rows, int(share * self.total_rows))
-        lanes = f"int(least(ceil(count / {lane_rows}), {lane_count(rows.sparkSession)})) AS _lanes"
+        lanes = f"{lanes_for(rows.sparkSession, 'count', lane_rows)} AS _lanes"
         self._keys, self._hot = list(keys), None
         if largest > lane_rows:
             self._hot = materialize(counts.where(f"count > {lane_rows}").selectExpr(*keys, lanes))

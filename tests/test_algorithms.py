@@ -187,6 +187,13 @@ def test_splitting_a_hub_changes_no_result(spark, awkward):
     assert_same_rows(communities.core_numbers(topology), brute_force.core_numbers(both_ways(awkward)).items())
 
 
+def test_triangles_at_hubs_are_counted_once_over_all_lanes(spark, awkward, monkeypatch):
+    monkeypatch.setattr(motifs, "LISTS_PER_LANE", 2)
+    around = both_ways(awkward)
+    expected = [(v, sum(b in around[a] for a, b in combinations(others, 2))) for v, others in around.items()]
+    assert_same_rows(motifs.triangles(topology_of(spark, awkward)), expected)
+
+
 def test_neighbor_means_around_a_hub_and_across_arrow_batches(spark, awkward):
     topology = topology_of(spark, awkward)
     with settings(spark, execution_arrow_maxRecordsPerBatch="7"):
