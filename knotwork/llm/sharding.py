@@ -19,6 +19,9 @@ MAX_SHARD_BYTES = 32 * 2**20
 HASH_BITS = 64
 # How many more bits one pass over the sizes looks ahead.
 BITS_PER_PASS = 4
+# A prefix that names a partition must fit a signed 32-bit integer.
+MAX_ROOT_BITS = 31
+MAX_WRITE_TASKS = 2**17
 
 
 @dataclass(frozen=True)
@@ -112,23 +115,24 @@ def _placed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """`(shard, hash, record)` with each shard in one partition.
 
     Rows and directory meet on the shortest prefix that any bucket has, under which an even hash leaves just a few
-    buckets. That one shuffle serves both the lookup and the write.
+    buckets. That one shuffle serves both the lookup and the write. The prefix itself names the partition, so tasks
+    get equal shares, and their number follows the size of the corpus.
     """
     root_depth, overflowing = directory.selectExpr("coalesce(min(depth), 0)", "count(page_rows)").first()
-    entries = directory.withColumn("root", F.expr(f"shiftrightunsigned(prefix, depth - {root_depth})"))
+    root_depth = min(root_depth, MAX_ROOT_BITS)
+    tasks = min(2**root_depth, MAX_WRITE_TASKS)
+    rows = rows.withColumn("root", _prefix(F.col("hash"), root_depth).cast("int"))
+    entries = directory.withColumn("root", F.expr(f"int(shiftrightunsigned(prefix, depth - {root_depth}))"))
+    in_bucket = _prefix(F.col("hash"), F.col("depth")) == F.col("prefix")
     found = (
-        partition_by(rows.withColumn("root", _prefix(F.col("hash"), root_depth)), "root")
-        .join(entries.where("page_rows IS NULL").hint("shuffle_hash"), "root")
-        .where(_prefix(F.col("hash"), F.col("depth")) == F.col("prefix"))
+        rows.repartitionById(tasks, "root")
+        .join(entries.where("page_rows IS NULL").repartitionById(tasks, "root").hint("shuffle_hash"), "root")
+        .where(in_bucket)
         .selectExpr("bucket AS shard", "hash", "record")
     )
     if not overflowing:
         return found
-    crowded = (
-        rows.withColumn("root", _prefix(F.col("hash"), root_depth))
-        .join(entries.where("page_rows IS NOT NULL"), "root")
-        .where(_prefix(F.col("hash"), F.col("depth")) == F.col("prefix"))
-    )
+    crowded = rows.join(entries.where("page_rows IS NOT NULL"), "root").where(in_bucket)
     paged = with_group_ordinal(crowded, ["bucket"], [F.xxhash64("record.text")], "position")
     paged = paged.selectExpr("concat(bucket, '-', position DIV page_rows) AS shard", "hash", "record")
     return found.union(partition_by(paged, "shard"))

@@ -3,8 +3,9 @@ from collections import Counter
 from pathlib import Path
 
 from knotwork.llm import jobs
-from knotwork.llm.sharding import build_directory, record_bytes, write_shards
+from knotwork.llm.sharding import _placed, build_directory, record_bytes, write_shards
 from knotwork.plans.frames import literal_rows
+from knotwork.plans.workspace import materialize
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.support import assert_same_rows, grouped, rows_of
 
@@ -38,6 +39,15 @@ def test_odd_rows_survive_in_shards_that_fit(spark, folder):
     assert [shards.find(doc_id).count() for doc_id in (3, 7, 4242)] == [1, 301, 0]
 
 
+def test_each_shard_of_an_even_corpus_has_a_task_of_its_own_after_one_shuffle(spark, capsys):
+    rows = spark.range(6400).selectExpr("xxhash64(id) AS hash", "1L AS n_bytes", "struct(id) AS record")
+    placed = _placed(rows, materialize(build_directory(rows.drop("record"), 600)))
+    tasks = placed.selectExpr("shard", "spark_partition_id()")
+    assert set(map(tuple, tasks.collect())) == {(f"b{task:04b}", task) for task in range(16)}
+    placed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_shards(spark, folder):
     shards = write_shards(documents_of(spark, []), folder)
     assert shards.documents.count() == shards.directory.count() == 0
