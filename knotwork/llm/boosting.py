@@ -7,9 +7,12 @@ whole columns and one lookup per tree, which NumPy does quickly. Inputs have one
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BINS = 24
 LEAF_PENALTY = 1.0
+QUESTION_TYPE = pa.struct({"feature": pa.int64(), "threshold": pa.float64()})
+TREE_SCHEMA = pa.schema({"tree": pa.int64(), "questions": pa.list_(QUESTION_TYPE), "values": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,16 @@ class BoostedTrees:
             trees.append((questions, values))
         return cls(trees)
 
+    def table(self) -> pa.Table:
+        """One row of `TREE_SCHEMA` per tree."""
+        rows = [(number, questions, values) for number, (questions, values) in enumerate(self.trees)]
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(TREE_SCHEMA)))
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "BoostedTrees":
+        rows = table.sort_by("tree").to_pylist()
+        return cls([([tuple(asked.values()) for asked in row["questions"]], np.array(row["values"])) for row in rows])
+
     def logits(self, features: np.ndarray) -> np.ndarray:
         total = np.zeros(features.shape[1])
         for questions, values in self.trees:

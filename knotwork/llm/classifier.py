@@ -81,6 +81,8 @@ class SubwordModel:
         embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
         output = random.normal(0, training.dimensions**-0.5, (CLASSES, training.dimensions)).astype(np.float32)
         bias = np.zeros(CLASSES, np.float32)
+        # Seen as single items, whole rows are put back several times faster than number by number.
+        rows = embeddings.view(np.dtype((np.void, embeddings[0].nbytes))).ravel()
         bags = [_bag(text, training.bucket_bits) for text in texts]
         order = np.concatenate([random.permutation(len(bags)) for _ in range(training.epochs)])
         for step, example in enumerate(order):
@@ -92,11 +94,21 @@ class SubwordModel:
             error[labels[example]] -= 1
             # Dividing by the squared shares moves the mean of a long text as far as that of a short one.
             vectors -= np.dot((shares / (shares @ shares or 1))[:, None], (rate * error @ output)[None, :])
-            embeddings[buckets] = vectors
+            rows.put(buckets, vectors.view(rows.dtype))
             output -= rate * np.outer(error, mean) / (1 + mean @ mean)
             bias -= rate * error / training.dimensions
         return cls(embeddings, output, bias)
 
+    def table(self) -> pa.Table:
+        """The weights as one row, each matrix flattened."""
+        return pa.table({name: [weights.ravel()] for name, weights in vars(self).items()})
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "SubwordModel":
+        embeddings, output, bias = (table[name][0].values.to_numpy() for name in ("embeddings", "output", "bias"))
+        dimensions = len(output) // CLASSES
+        return cls(embeddings.reshape(-1, dimensions), output.reshape(-1, dimensions), bias)
+
     def score(self, text: str | Column) -> Column:
         """The probability of label 1. The mean and the output layer commute, so tasks get only their product."""
         return text_function(partial(_scores, self.output @ self.embeddings.T, self.bias), "double")(text)
