@@ -1,6 +1,6 @@
 """Weakly and strongly connected components, by spreading the smallest of random vertex numbers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat, until_stable
-from knotwork.plans.skew import attach
+from knotwork.plans.skew import LANE, attach, lane_count
 from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
 STEPS_PER_LEVEL = 4
+# Copying the smallest labels to all lanes adds this share to the rows that a jump looks up.
+COPIED_SHARE = 1 / 8
 
 
 def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: DataFrame) -> DataFrame:
@@ -90,19 +92,29 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
 def _smallest_either_way(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """`(id, upstream, downstream)`: the smallest id that reaches a vertex, and the smallest that it reaches."""
     labels = {"upstream": "forward", "downstream": "NOT forward"}
-
-    def jump(state: DataFrame) -> DataFrame:
-        """Adopt the label of the vertex that the own label names, which cuts long chains short."""
-        jumped = state
-        for name in labels:
-            further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
-            adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
-            jumped = jumped.join(further, name, "left").withColumns(adopted).drop("further")
-        return jumped
-
     start = vertices.selectExpr("id", "id AS upstream", "id AS downstream", "true AS changed")
     with Adjacency(with_and_against(edges)) as adjacency:
-        return until_stable(start, partial(_spread_smallest, adjacency, labels), jump, FRONTIER_STEPS_PER_SAVE)
+        step = partial(_spread_smallest, adjacency, labels)
+        return until_stable(start, step, partial(jump_labels, labels), FRONTIER_STEPS_PER_SAVE)
+
+
+def jump_labels(labels: Iterable[str], state: DataFrame) -> DataFrame:
+    """Adopt the label of the vertex that the own label names, which cuts long chains short.
+
+    All of a giant component asks for one label. As the least of many random numbers, that lies at the very bottom
+    of their range, so those who ask for such labels are dealt over lanes without having to be counted.
+    """
+    width = lane_count(state.sparkSession)
+    bottom = -(2**63) + int(2**64 * COPIED_SHARE / width)
+    jumped = state
+    for name in labels:
+        lanes = f"if({name} < {bottom}L, {width}, 1)"
+        further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
+        copies = further.withColumn(LANE, F.expr(f"explode(sequence(0, {lanes} - 1))"))
+        dealt = jumped.withColumn(LANE, F.expr(f"int(pmod(id, {lanes}))"))
+        adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
+        jumped = dealt.join(copies, [name, LANE], "left").withColumns(adopted).drop("further", LANE)
+    return jumped
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

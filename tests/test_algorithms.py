@@ -194,6 +194,16 @@ def test_triangles_at_hubs_are_counted_once_over_all_lanes(spark, awkward, monke
     assert_same_rows(motifs.triangles(topology_of(spark, awkward)), expected)
 
 
+def test_the_label_of_a_giant_component_is_looked_up_by_all_tasks(spark):
+    numbers = spark.range(6000).selectExpr("xxhash64(id) AS id")
+    least, second = (row.id for row in numbers.orderBy("id").take(2))
+    state = numbers.selectExpr("id", f"if(id <= {second}L, {least}L, {second}L) AS label", "false AS changed")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        jumped = components.jump_labels(["label"], state).selectExpr("spark_partition_id()", "label")
+        tasks = grouped(map(tuple, jumped.collect()))
+    assert sum(tasks.values(), []) == [least] * 6000 and max(map(len, tasks.values())) < 4500
+
+
 def test_neighbor_means_around_a_hub_and_across_arrow_batches(spark, awkward):
     topology = topology_of(spark, awkward)
     with settings(spark, execution_arrow_maxRecordsPerBatch="7"):
