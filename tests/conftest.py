@@ -11,8 +11,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # On tables this small, the optimizing compiler costs more time than its code ever saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and a half-hour offset, so that any reliance on UTC shows.
         "spark.sql.session.timeZone": "America/St_Johns",
