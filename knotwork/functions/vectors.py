@@ -2,6 +2,9 @@
 
 from collections.abc import Callable
 
+# Longer sums outgrow the methods that the JVM compiles.
+MAX_SPELT_OUT = 32
+
 
 def is_finite(number: str) -> str:
     """Spark orders NaN above infinity, so one comparison rules out both."""
@@ -32,7 +35,10 @@ def by_position(length: int, element: Callable[[int], str]) -> str:
     return f"array({', '.join(map(element, range(length)))})"
 
 
-def dot(left: str, right: str) -> str:
+def dot(left: str, right: str, length: int | None = None) -> str:
+    """Given the `length` of short vectors, the sum is spelt out, which compiles to straight code."""
+    if length and length <= MAX_SPELT_OUT:
+        return f"({' + '.join(f'double({left}[{at}]) * {right}[{at}]' for at in range(length))})"
     return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
 
 

@@ -13,6 +13,7 @@ from knotwork.graph import PropertyGraph
 from knotwork.operators.schema_changes import AddType
 from knotwork.plans.workspace import materialize, output_folder, run_together
 from knotwork.schema import Attribute, EdgeType, GraphSchema, VertexType
+from knotwork.search.nodes import NODE
 from knotwork.sources.feeds import with_feed
 from knotwork.sources.lines import LINE_COLUMNS
 from knotwork.sources.requests import REQUEST_COLUMNS
@@ -148,6 +149,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(COLUMNS[name]).parquet(table_path(data_dir, name))
 
 
+def document_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "doc_nodes").toDF(*NODE.columns)
+
+
+def search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`(call_id, question_vector)` of the distinct calls to the search endpoint."""
+    calls = read_table(spark, data_dir, "query_calls").where("endpoint = 'search'")
+    return calls.select("call_id", "question_vector").distinct()
+
+
 def as_feed(rows: DataFrame, e_type: str) -> DataFrame:
     """The source rows of an edge type as `(write_id, from_id, to_id, attributes...)`."""
     return rows.toDF("write_id", *SCHEMA.edge_type(e_type).columns)
