@@ -1,5 +1,7 @@
 """Documents as a graph of Document vertices, overlapping chunks and the edges between them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.functions.text import windows
@@ -14,6 +16,8 @@ CHUNK = VertexType(
 HAS_CHUNK = EdgeType("HasChunk", ends=(("Document", "DocumentChunk"),))
 READ_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"'}}
 
+Chunker = Callable[[DataFrame, int, int], DataFrame]
+
 
 def document_type(id_type: str) -> VertexType:
     return VertexType("Document", (Attribute("content", "string"),), id_type=id_type)
@@ -51,11 +55,13 @@ def with_documents(graph: PropertyGraph, documents: DataFrame) -> PropertyGraph:
     )
 
 
-def ingest_documents(graph: PropertyGraph, documents: DataFrame, size: int = 1000, overlap: int = 100) -> PropertyGraph:
-    """Add documents with their chunks. A document that is ingested again loses its old chunks."""
-    chunk_type = CHUNK.with_attribute(Attribute("document_id", dict(documents.dtypes)["document_id"]))
-    chunks = materialize(cut_into_chunks(documents, size, overlap).withColumnRenamed("chunk_id", "v_id"))
-    graph = _replacing(with_documents(graph, documents), chunk_type, chunks, "document_id", documents)
+def ingest_documents(
+    graph: PropertyGraph, documents: DataFrame, size: int = 1000, overlap: int = 100, cut: Chunker = cut_into_chunks
+) -> PropertyGraph:
+    """Add documents with the chunks that `cut` makes. A document that is ingested again loses its old chunks."""
+    chunks = materialize(cut(documents, size, overlap).withColumnRenamed("chunk_id", "v_id"))
+    graph = _replacing(with_documents(graph, documents), CHUNK, chunks, "document_id", documents)
+    graph = graph.with_columns(CHUNK.name, graph.tables[CHUNK.name])
     return _replacing(
         graph, HAS_CHUNK, chunks.selectExpr("document_id AS from_id", "v_id AS to_id"), "from_id", documents
     )
