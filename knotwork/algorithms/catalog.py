@@ -1,9 +1,10 @@
 """Running algorithms by name, and keeping their results in the graph."""
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 from itertools import product
 from typing import Any
 
@@ -13,8 +14,11 @@ from knotwork.algorithms import communities, components, distances, greedy, moti
 from knotwork.algorithms.betweenness import betweenness
 from knotwork.algorithms.embeddings import neighbor_means, random_projection
 from knotwork.algorithms.link_prediction import link_scores
+from knotwork.algorithms.minhash import most_similar_estimate
 from knotwork.algorithms.recommendation import recommend, recommend_all
+from knotwork.algorithms.sampled_betweenness import betweenness_estimate
 from knotwork.graph import PropertyGraph, conform
+from knotwork.plans.workspace import run_together
 from knotwork.schema import Attribute, EdgeType
 from knotwork.topology import Topology, end_types
 
@@ -31,6 +35,7 @@ ON_TOPOLOGY = {
         distances.closeness,
         distances.closeness_estimate,
         betweenness,
+        betweenness_estimate,
     ),
     "community": (
         components.connected_components,
@@ -48,7 +53,7 @@ ON_TOPOLOGY = {
 }
 ON_NEIGHBOR_ENTRIES = {
     "classification": (similarity.knn_labels, similarity.knn_accuracy),
-    "similarity": (similarity.similar_to, similarity.most_similar, recommend, recommend_all),
+    "similarity": (similarity.similar_to, similarity.most_similar, most_similar_estimate, recommend, recommend_all),
 }
 
 
@@ -66,6 +71,7 @@ SHAPES = {
     link_scores: Shape.PAIR,
     similarity.similar_to: Shape.PAIR,
     similarity.most_similar: Shape.PAIR,
+    most_similar_estimate: Shape.PAIR,
     recommend: Shape.LINK,
     recommend_all: Shape.LINK,
     motifs.cycle_counts: Shape.GLOBAL,
@@ -161,6 +167,13 @@ class AlgorithmCatalog:
         subject = algorithm.prepare(graph, **given_for(algorithm.prepare))
         return algorithm.function(subject, **given_for(algorithm.function))
 
+    def with_features(self, graph: PropertyGraph, e_type: str, features: Mapping[str, Sequence[str]]) -> PropertyGraph:
+        """Run algorithms side by side, and set each `{attribute: (algorithm, result column)}` on the vertices."""
+        runs = [partial(self.run, graph, name, {"e_type": e_type}) for name, _ in features.values()]
+        for (attribute, (_, column)), results in zip(features.items(), run_together(graph.spark, runs), strict=True):
+            graph = with_vertex_results(graph, e_type, results.select("id", column).toDF("id", attribute))
+        return graph
+
 
 def with_vertex_results(graph: PropertyGraph, e_types: str | list[str], results: DataFrame) -> PropertyGraph:
     """Set `(id, ...)` results of an algorithm on `e_types` as attributes of the vertex types at their ends."""

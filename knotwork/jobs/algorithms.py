@@ -1,16 +1,15 @@
 """The job that runs any algorithm by name, and the one that gathers several into a feature table."""
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.catalog import AlgorithmCatalog, Shape, with_vertex_results
+from knotwork.algorithms.catalog import AlgorithmCatalog, Shape
 from knotwork.graph import PropertyGraph
 from knotwork.jobs.tables import commit_types, current_graph, graph_store, with_saved_edges
-from knotwork.plans.workspace import materialize, run_together, tidy
+from knotwork.plans.workspace import materialize, tidy
 from knotwork.topology import Topology, end_types, vertex_key
 
 
@@ -84,7 +83,5 @@ def vertex_feature_table(
     catalog, store = AlgorithmCatalog(), graph_store(spark, output_dir)
     catalog.register("older_friends", older_friends)
     graph = with_saved_edges(current_graph(store, data_dir, "Friendship"), "Friendship")
-    runs = [partial(catalog.run, graph, name, {"e_type": "Friendship"}) for name, _ in features.values()]
-    for (attribute, (_, column)), results in zip(features.items(), run_together(spark, runs), strict=True):
-        graph = with_vertex_results(graph, "Friendship", results.select("id", F.col(column).alias(attribute)))
+    graph = catalog.with_features(graph, "Friendship", features)
     return commit_types(store, graph, "Person").table("Person").selectExpr("v_id AS person_id", *features)

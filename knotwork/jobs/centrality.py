@@ -77,3 +77,17 @@ def closeness_approximate(
     """Estimate closeness among papers, whose giant component is too large for all distances."""
     parameters = {"direction": "both", "seed": seed}
     return run_algorithm(spark, data_dir, output_dir, "closeness_estimate", parameters=parameters)
+
+
+@tidy
+def betweenness_approximate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    relative_error: float = 0.1,
+    absolute_error: float = 0.005,
+    seed: int = 42,
+) -> DataFrame:
+    """Estimate betweenness among papers, to within a share of the true value plus a share of all pairs."""
+    parameters = {"relative_error": relative_error, "absolute_error": absolute_error, "seed": seed}
+    return run_algorithm(spark, data_dir, output_dir, "betweenness_estimate", parameters=parameters)

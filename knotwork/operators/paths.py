@@ -62,6 +62,7 @@ class _TwoWaySearch:
         """
         turns = costs.where("ahead > 0 AND behind > 0").selectExpr("call_id", "ahead <= behind AS turn")
         rows = frontier.join(turns, "call_id")
+        rows = rows.drop("parent").distinct() if "parent" in rows.columns else rows
         waiting = rows.where("forward <> turn").drop("turn")
         moving = self.arcs.send(rows.where("forward = turn").drop("turn", "fan_out")).withColumnRenamed("dst", "next")
         if is_last:
@@ -132,7 +133,7 @@ def _all_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
     frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
     levels = [frontier]
     while size and len(levels) <= max_length:
-        places = frontier.drop("is_new", "parent").distinct()
+        places = frontier.drop("is_new")
         waiting, moving = search.advance(places, _costs(frontier).where("meeting IS NULL"), len(levels) == max_length)
         found = moving.selectExpr("call_id", "forward", "next AS id", "fan_out", "depth + 1 AS depth", "id AS parent")
         found = _pruned(found, levels).withColumn("is_new", F.lit(True))

@@ -21,12 +21,22 @@ def spark():
     session.stop()
 
 
+def given_tables(scale: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Tables(f"{os.environ['TEST_DATA_DIR']}/{scale}")
+
+
+@pytest.fixture(scope="session")
+def small() -> Tables:
+    """Tables small enough for quadratic algorithms in plain Python."""
+    return given_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def medium() -> Tables:
     """Tables large enough for statistics and for models to learn."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
