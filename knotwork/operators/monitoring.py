@@ -44,7 +44,7 @@ def _extremes_and_mean(column: str, suffix: str) -> list:
 
 
 def window_summaries(datapoints: DataFrame, seconds: int = 3600, only: DatapointFilter = ALL_DATAPOINTS) -> DataFrame:
-    """Counts, and extremes and means of the finite values, per window, category and host. Also for streams."""
+    """Counts, and extremes and means of the finite values, per window, category and host."""
     return (
         only.apply(datapoints)
         .groupBy(F.expr(period_start("ts", seconds)).alias("window_start"), "category", "host")

@@ -1,12 +1,17 @@
 """Running a user's Spark SQL over a graph, with bound parameters and the user's own functions."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from knotwork.functions.times import time_literal
 from knotwork.graph import PropertyGraph, Vertex
@@ -14,21 +19,58 @@ from knotwork.graph import PropertyGraph, Vertex
 ID_CLASSES = {"string": str, "bigint": int, "int": int, "timestamp_ntz": datetime}
 
 
+@dataclass(frozen=True)
+class TableFunction:
+    """A function from one group of rows to any number of rows with the given `columns`, both as Arrow tables.
+
+    Query text calls it as `name(TABLE(rows) PARTITION BY batch_id ORDER BY position)`. It gets each group whole and
+    in that order, so a group has to fit a task; one of more than `max_rows` fails the query.
+    """
+
+    function: Callable[[pa.Table], pa.Table | None]
+    columns: str
+    max_rows: int = 1_000_000
+
+    def as_udtf(self) -> UserDefinedTableFunction:
+        function, max_rows, returned = self.function, self.max_rows, StructType.fromDDL(self.columns)
+        schema = to_arrow_schema(returned)
+
+        class WholeGroups:
+            def __init__(self):
+                self._batches, self._rows = [], 0
+
+            def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+                self._batches.append(batch)
+                self._rows += len(batch)
+                if self._rows > max_rows:
+                    raise ValueError(f"A group has over {max_rows} rows; partition more finely or raise max_rows.")
+                return iter(())
+
+            def terminate(self) -> Iterator[pa.Table]:
+                if self._rows and (result := function(pa.Table.from_batches(self._batches))):
+                    yield result.select(schema.names).cast(schema)
+
+        return F.arrow_udtf(WholeGroups, returnType=returned)
+
+
 def run_query(
     graph: PropertyGraph,
     text: str,
     parameters: Mapping[str, Any] | None = None,
-    functions: Mapping[str, Callable] | None = None,
+    functions: Mapping[str, Callable | TableFunction] | None = None,
 ) -> DataFrame:
     """Run `text`, in which `{Name}` stands for a vertex, edge or reverse type and `:name` for a parameter.
 
     Parameters are bound as values and never spliced into the text: primitives, datetimes, lists and sets
     (as arrays), dicts (as maps) and `Vertex` values (as structs of `v_type` and `v_id`). A DataFrame, such
-    as a large vertex set, is named like a type. `functions` are Spark UDFs to be callable by name.
+    as a large vertex set, is named like a type. `functions`, Spark UDFs or `TableFunction`s, are callable by name.
     """
     parameters = parameters or {}
     for name, function in (functions or {}).items():
-        graph.spark.udf.register(name, function)
+        if isinstance(function, TableFunction):
+            graph.spark.udtf.register(name, function.as_udtf())
+        else:
+            graph.spark.udf.register(name, function)
     tables = {name: value for name, value in parameters.items() if isinstance(value, DataFrame)}
     values = {name: _bound(graph, value) for name, value in parameters.items() if name not in tables}
     vertex_types = {vertex.name for vertex in graph.schema.vertex_types}
