@@ -54,6 +54,13 @@ def members(value: str) -> str:
     return f"if({is_object(value)}, {_let(parsed, 'found', distinct)}, array())"
 
 
+def members_as_written(text: str) -> str:
+    """The members of the text of a well-formed object, with strings decoded and numbers just as they are written."""
+    next_number = rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)([0-9-][0-9.eE+-]*+)'
+    quoted = f"""regexp_replace(substring({text}, instr({text}, '{{')), r'{next_number}', '$1"$2"')"""
+    return _let(quoted, "quoted", members("quoted"))
+
+
 def record(value: str, *names: str) -> str:
     """A struct with the named members of an object; NULL for any other value."""
     fields = ", ".join(f"`{name}` string" for name in names)

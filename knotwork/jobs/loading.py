@@ -19,10 +19,11 @@ from knotwork.jobs.tables import (
 from knotwork.operators.statistics import edge_counts_by_vertex, type_counts
 from knotwork.operators.upserts import ColumnMapping, upsert_frames
 from knotwork.plans.frames import union_all, use_all_cores
-from knotwork.plans.workspace import output_folder, scratch_folder, tidy, write_tables
+from knotwork.plans.workspace import output_folder, scratch_folder, tidy, write_table, write_tables
 from knotwork.schema import Attribute, EdgeType, GraphSchema, VertexType
 from knotwork.sources.datasets import ingest, write_dataset
 from knotwork.sources.export import export_graph, import_graph
+from knotwork.sources.inference import file_formats, infer_columns, profile_lines
 from knotwork.sources.lines import preview_lines, read_lines, write_line_files
 from knotwork.sources.loading import ErrorLimits, Field, LineFormat, LoadingJob
 
@@ -325,3 +326,16 @@ SELECT person_id, full_name, age, joined_at, tags, address.street AS street,
     (SELECT count(*) FROM friend_edges WHERE p.person_id IN (a, b)) AS friendships
 FROM persons p
 """
+
+
+@tidy
+def infer_source_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Work out every source file's layout, column types and bad lines from its content.
+
+    The table `formats` in `output_dir` is what `sources.inference.line_format` reads to set up a loading job.
+    """
+    folder = output_folder(spark, output_dir, "formats")
+    profile = write_table(profile_lines(use_all_cores(read_table(spark, data_dir, "load_lines"))), f"{folder}/profile")
+    columns = infer_columns(profile)
+    write_table(file_formats(columns), f"{folder}/formats")
+    return columns
