@@ -29,3 +29,8 @@ def period_start(time: str, seconds: int) -> str:
     """The start of the period that holds `time`, among periods of equal length counted from 1970."""
     elapsed = epoch_seconds(time)
     return seconds_after(EPOCH, f"{elapsed} - pmod({elapsed}, {seconds})")
+
+
+def as_instant(time: str) -> str:
+    """The time as a timestamp with a zone, which watermarks need."""
+    return f"timestamp_seconds({seconds_since(EPOCH, time)})"

@@ -3,7 +3,7 @@
 A resumed job also takes up the source files that have arrived since. `increment_bytes` bounds an increment.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +16,21 @@ from knotwork.jobs.tables import COLUMNS, SCHEMA, as_feed, open_graph, table_pat
 from knotwork.jobs.temporal import with_snapshots_sql
 from knotwork.jobs.upserts import POINTS_OPERATORS, WEIGHT_OPERATORS
 from knotwork.learning.temporal import Ticks
-from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter
+from knotwork.operators.monitoring import ALL_DATAPOINTS, MAX_PERIOD_SECONDS, DatapointFilter
 from knotwork.plans.workspace import output_folder, tidy
 from knotwork.streaming.batches import BatchPairing
-from knotwork.streaming.counters import DatapointWindows, DegreeCounts, RunningAccuracy, RunningEvaluation
+from knotwork.streaming.counters import DegreeCounts, RunningAccuracy, RunningEvaluation
 from knotwork.streaming.edges import EdgeStream
 from knotwork.streaming.job import INCREMENT_BYTES, StreamJob, replay
 from knotwork.streaming.loading import LoadingStream
-from knotwork.streaming.snapshots import SnapshotStream
+from knotwork.streaming.snapshots import LiveSnapshots, SnapshotStream
 from knotwork.streaming.vertices import VertexStream
+from knotwork.streaming.windows import ClosingWindows, Windowing
 
 JANUARY_TO_APRIL = Ticks(datetime(2024, 1, 1), datetime(2024, 5, 1))
+FROM_JANUARY_ON = Ticks(datetime(2024, 1, 1))
+HOURS = Windowing(period=3600, step=3600, delay=3600)
+LAST_TEN_SECONDS = Windowing(period=10, step=5, delay=60)
 
 
 def _stream_of(job: StreamJob, data_dir: str, name: str, increment_bytes: int) -> DataFrame:
@@ -189,17 +193,43 @@ def stream_temporal_snapshots(
     """Keep daily totals of the friendship graph current, correcting past days when late writes arrive."""
     persons = ticks.spans(open_graph(spark, data_dir, graph_dir, "Person").table("Person"), "joined_at", "left_at")
     job = SnapshotStream(output_folder(spark, output_dir, "stream"), persons, ticks)
+    return _daily_totals(job, data_dir, increment_bytes)
+
+
+@tidy
+def stream_live_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ticks: Ticks = FROM_JANUARY_ON,
+    delay_days: float = 2,
+    graph_dir: str | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
+) -> DataFrame:
+    """Publish each day's totals of the friendship graph as new friendships show that time has passed it."""
+    persons = ticks.spans(open_graph(spark, data_dir, graph_dir, "Person").table("Person"), "joined_at", "left_at")
+    job = LiveSnapshots(output_folder(spark, output_dir, "stream"), persons, ticks, timedelta(days=delay_days))
+    return _daily_totals(job, data_dir, increment_bytes)
+
+
+def _daily_totals(job: SnapshotStream, data_dir: str, increment_bytes: int) -> DataFrame:
     feed = _stream_of(job, data_dir, "friendships", increment_bytes)
     writes = feed.toDF("write_id", "from_id", "to_id", "valid_from", "valid_to")
     return job.catch_up(writes).toDF("tick", "present_persons", "live_edges", "connected_persons")
 
 
-DAILY_TOTALS_SQL = f"""{with_snapshots_sql("2024-01-01", "2024-04-30")}
+_TOTALS_PER_DAY_SQL = """
 SELECT tick, (SELECT count(*) FROM presence p WHERE p.tick = d.tick AND present) AS present_persons,
     count(ends) // 2 AS live_edges, count(DISTINCT person_id) AS connected_persons
 FROM (SELECT unnest((FROM days)) AS tick) d LEFT JOIN live USING (tick) GROUP BY tick
 """
 
+DAILY_TOTALS_SQL = with_snapshots_sql("2024-01-01", "2024-04-30") + _TOTALS_PER_DAY_SQL
+
+TOTALS_OF_PASSED_DAYS_SQL = f"""{with_snapshots_sql("2024-01-01", "2024-12-31")} {_TOTALS_PER_DAY_SQL}
+HAVING tick < (SELECT max(connect_day) FROM friendships WHERE from_id <> to_id) - INTERVAL 2 DAY
+"""
+
 
 @tidy
 def stream_system_metrics(
@@ -207,11 +237,22 @@ def stream_system_metrics(
     data_dir: str,
     output_dir: str | None = None,
     only: DatapointFilter = ALL_DATAPOINTS,
+    windowing: Windowing = HOURS,
     increment_bytes: int = INCREMENT_BYTES,
 ) -> DataFrame:
     """Summarise monitoring datapoints per hour, category and host as they arrive."""
-    job = DatapointWindows(spark, output_folder(spark, output_dir, "stream"), only=only)
-    return job.catch_up(as_datapoints(_stream_of(job, data_dir, "events", increment_bytes)))
+    folder = output_folder(spark, output_dir, "stream")
+    job = ClosingWindows(spark, folder, "category string, host bigint", windowing, unique=False)
+    datapoints = only.apply(as_datapoints(_stream_of(job, data_dir, "events", increment_bytes)))
+    return job.catch_up(datapoints.withColumnsRenamed({"event_id": "id", "ts": "at"})).selectExpr(
+        f"window_end - INTERVAL {windowing.period} SECONDS AS window_start",
+        "category",
+        "host",
+        "readings AS datapoints",
+        "min_value",
+        "max_value",
+        "avg_value",
+    )
 
 
 HOURLY_DATAPOINTS_SQL = """
@@ -220,3 +261,40 @@ SELECT date_trunc('hour', ts) AS window_start, event_type AS category, user_id A
     avg(value) FILTER (isfinite(value)) AS avg_value
 FROM events WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+
+@tidy
+def stream_query_performance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    windowing: Windowing = LAST_TEN_SECONDS,
+    idle_seconds: float = 1,
+    increment_bytes: int = INCREMENT_BYTES,
+) -> DataFrame:
+    """Publish sliding call statistics per endpoint, and stop once no call has arrived for `idle_seconds`.
+
+    Windows go to the table `closed` as time passes them, and calls that come later to the table `corrections`.
+    """
+    if windowing.period > MAX_PERIOD_SECONDS:
+        raise ValueError(f"Take a period of 1 to {MAX_PERIOD_SECONDS} seconds.")
+    job = ClosingWindows(spark, output_folder(spark, output_dir, "stream"), "endpoint string", windowing, unique=True)
+    calls = _stream_of(job, data_dir, "query_calls", increment_bytes)
+    readings = calls.selectExpr("call_id AS id", "called_at AS at", "latency_ms AS value", "endpoint")
+    return job.follow(readings, idle_seconds).selectExpr(
+        "endpoint",
+        "window_end",
+        "readings AS calls",
+        "valued AS timed",
+        *(f"{statistic}_value AS {statistic}_ms" for statistic in ("min", "max", "avg")),
+    )
+
+
+SLIDING_CALL_STATISTICS_SQL = """
+SELECT endpoint, time_bucket(INTERVAL 5 SECOND, called_at) + to_seconds(ahead) AS window_end, count(*) AS calls,
+    count(ms) AS timed, min(ms) AS min_ms, max(ms) AS max_ms, avg(ms) AS avg_ms
+FROM (
+    SELECT DISTINCT call_id, endpoint, called_at, if(isfinite(latency_ms), latency_ms, NULL) AS ms, ahead
+    FROM query_calls, (SELECT unnest([5, 10]) AS ahead))
+GROUP BY ALL
+"""

@@ -17,10 +17,10 @@ SECOND = timedelta(seconds=1)
 
 @dataclass(frozen=True)
 class Ticks:
-    """Times from `start` up to, but not including, `end`."""
+    """Times from `start` up to, but not including, `end`. Only a stream can do without an end."""
 
     start: datetime
-    end: datetime
+    end: datetime = datetime.max
     step: timedelta = timedelta(days=1)
 
     def __post_init__(self):

@@ -1,9 +1,10 @@
 """Pairing the vertex and edge messages of training batches as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.learning.batches import worker_share
+from knotwork.plans.frames import union_all
 from knotwork.plans.workspace import materialize
 from knotwork.sources.messages import BATCH, with_batch_keys
 from knotwork.streaming.job import StreamJob
@@ -20,8 +21,8 @@ class BatchPairing(StreamJob):
     a batch written again; a message that is delivered twice writes nothing. Messages with other keys go to the
     table `rejected`.
 
-    Payloads wait in a table of their own. An increment looks up only ids, and then reads the payloads of just those
-    earlier increments that hold a companion.
+    Only a message that lacks its companion is put in the table `waiting`, and it is blanked there once that comes. An
+    increment looks up ids first, and then reads the payloads of just those earlier increments that hold a companion.
 
     A group of `workers`, each with its own folder, divides a topic's batches among itself.
     """
@@ -33,7 +34,7 @@ class BatchPairing(StreamJob):
         arrival = f"{batch}, half string, arrived_in bigint"
         self._paired = self.table("paired", f"{batch}, vertex {MESSAGE}, edge {MESSAGE}", latest_by(*BATCH))
         self._arrivals = self.table("arrivals", f"{arrival}, message_id bigint", latest_by(*BATCH, "half"), BATCH)
-        self._payloads = self.table("payloads", f"{arrival}, message {MESSAGE}")
+        self.waiting = self.table("waiting", f"{arrival}, message {MESSAGE}", latest_by(*BATCH, "half", "arrived_in"))
         self.rejected = self.table(
             "rejected", "message_id bigint, topic string, msg_key string", latest_by("message_id")
         )
@@ -43,7 +44,8 @@ class BatchPairing(StreamJob):
 
     def update(self, rows: DataFrame, increment: int) -> None:
         keyed, key = rows.where("half IS NOT NULL"), [*BATCH, "half"]
-        known = materialize(self._arrivals.read(before=increment, among=keyed.select(*BATCH)))
+        known = self._arrivals.read(before=increment, among=keyed.select(*BATCH))
+        known = materialize(known.withColumn("is_paired", F.count("*").over(Window.partitionBy(*BATCH)) > 1))
         winners = materialize(
             keyed.groupBy(*key)
             .agg(F.expr("min(struct(message_id, sent_at, payload)) AS message"))
@@ -51,20 +53,31 @@ class BatchPairing(StreamJob):
             .where("message_id IS NULL OR message.message_id < message_id")
             .selectExpr(*key, f"{increment}L AS arrived_in", "message")
         )
-        waiting = known.join(winners, BATCH, "left_semi").join(winners, key, "left_anti").drop("message_id")
-        companions = self._payloads.read(before=increment, among=waiting)
-        companions = companions.where(F.col("arrived_in").isin(waiting.agg(F.collect_set("arrived_in")).first()[0]))
+        affected = known.join(winners, BATCH, "left_semi")
+        companions = self._earlier_messages(affected.join(winners, key, "left_anti"), increment)
         halves = (F.expr(f"min(if(half = '{half}', message, NULL)) AS {half}") for half in HALVES)
+        lone = union_all([winners, affected]).groupBy(*BATCH).agg(F.expr("min(half) = max(half) AS is_lone"))
+        freed = affected.where("NOT is_paired").select(*key, "arrived_in")
         self.add_all(
             increment,
             {
-                self._paired: winners.unionByName(companions).groupBy(*BATCH).agg(*halves).dropna(),
+                self._paired: union_all([winners, companions]).groupBy(*BATCH).agg(*halves).dropna(),
                 self._arrivals: winners.select(*key, "arrived_in", "message.message_id"),
-                self._payloads: winners,
+                self.waiting: union_all([winners.join(lone.where("is_lone"), BATCH, "left_semi"), freed]),
                 self.rejected: rows.where("half IS NULL").select("message_id", "topic", "msg_key"),
             },
         )
 
+    def _earlier_messages(self, wanted: DataFrame, increment: int) -> DataFrame:
+        """Messages that wait, or, where a batch is corrected, that were delivered with it."""
+        increments, corrects = wanted.selectExpr("collect_set(arrived_in)", "bool_or(is_paired)").first()
+        waiting = self.waiting.read(increment, wanted.where("NOT is_paired").select(*BATCH, "half", "arrived_in"))
+        found = [waiting.where(F.col("arrived_in").isin(increments))]
+        if corrects:
+            delivered = self._paired.read(increment, wanted.where("is_paired").select(*BATCH)).join(wanted, BATCH)
+            found.append(delivered.selectExpr(*BATCH, "half", "if(half = 'vertex', vertex, edge) AS message"))
+        return union_all(found)
+
     def unpaired(self) -> DataFrame:
         """The batches that still wait for one of their messages."""
         ids = (F.expr(f"min(if(half = '{half}', message_id, NULL)) AS {half}_message") for half in HALVES)

@@ -1,35 +1,29 @@
-"""Streaming aggregates: degrees, running metrics and windows of datapoints.
+"""Streaming aggregates: degrees and running metrics.
 
 Their state lives in Spark's state store, and each increment writes only the rows that changed.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.learning.metrics import BATCH, classified, regressed
-from knotwork.operators.monitoring import ALL_DATAPOINTS, DatapointFilter, window_summaries
 from knotwork.plans.frames import union_all
 from knotwork.plans.ordinals import with_running_totals
 from knotwork.plans.skew import fan_out_join
 from knotwork.plans.workspace import materialize
 from knotwork.streaming.job import StreamJob
-from knotwork.streaming.tables import aggregated_by, latest_by
+from knotwork.streaming.tables import aggregated_by
 
 
-def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
-    """The first row of each key, where rows of equal key are copies.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the increment that first brings it.
 
-    Spark sends all of a key's rows to the task that has its state, so each task first thins out its own copies.
+    Unlike `dropDuplicates`, an aggregate combines before its shuffle, so the copies of one row never meet in a task.
+    Spark gives all rows of an increment the same current time, also when it delivers that increment again.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(key))
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg(F.expr("min(_seen) = max(_seen) AS _is_first"))
+    return sightings.where("_is_first").select(*stream.columns)
 
 
 class DegreeCounts(StreamJob):
@@ -45,7 +39,7 @@ class DegreeCounts(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         writes = stream.where("from_id IS NOT NULL AND to_id IS NOT NULL")
-        new_pairs = first_sightings(writes.select("from_id", "to_id"), "from_id", "to_id")
+        new_pairs = first_sightings(writes.select("from_id", "to_id"))
         activity = writes.selectExpr("from_id", "to_id", "0L AS degree", "at AS last_at")
         return union_all([new_pairs.selectExpr("*", "1L AS degree"), activity])
 
@@ -70,7 +64,7 @@ class RunningAccuracy(StreamJob):
         outcomes = classified(stream).selectExpr(
             "prediction_id", *BATCH, "1 AS examples", "int(actual = predicted) AS correct"
         )
-        return first_sightings(outcomes, "prediction_id")
+        return first_sightings(outcomes)
 
     def update(self, rows: DataFrame, increment: int) -> None:
         self._steps.add(increment, self._merge(rows))
@@ -114,7 +108,7 @@ class RunningEvaluation(StreamJob):
             classified(stream.where("task = 'classification'")).select(*kept, *self.CELL),
             regressed(stream.where("task = 'regression'")).selectExpr(*kept, "abs(error) AS absolute"),
         ]
-        return first_sightings(union_all(outcomes), "prediction_id")
+        return first_sightings(union_all(outcomes))
 
     def update(self, rows: DataFrame, increment: int) -> None:
         cells = materialize(self._merge_cells(rows.withColumn("examples", F.lit(1))))
@@ -153,23 +147,3 @@ class RunningEvaluation(StreamJob):
         totals = with_running_totals(counts, [*self.RUN, *self.CELL], "batch_no", {"total": "examples"})
         matrix = F.expr("sort_array(collect_list(struct(actual, predicted, total AS examples))) AS confusion")
         return totals.where("total > 0").groupBy(*step).agg(matrix)
-
-
-class DatapointWindows(StreamJob):
-    """`window_summaries` over a stream of datapoints. A late datapoint corrects its window."""
-
-    def __init__(self, spark: SparkSession, folder: str, seconds: int = 3600, only: DatapointFilter = ALL_DATAPOINTS):
-        super().__init__(spark, folder)
-        self._seconds, self._only = seconds, only
-        columns = """window_start timestamp_ntz, category string, host bigint, datapoints bigint,
-            min_value double, max_value double, avg_value double"""
-        self._windows = self.table("windows", columns, latest_by("window_start", "category", "host"))
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return window_summaries(stream, self._seconds, self._only)
-
-    def update(self, rows: DataFrame, increment: int) -> None:
-        self._windows.add(increment, rows)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()

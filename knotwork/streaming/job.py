@@ -1,11 +1,12 @@
 """What all streaming jobs share: a source of increments, a checkpoint, and tables to keep current."""
 
-import re
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork import files
@@ -15,7 +16,9 @@ from knotwork.streaming.tables import IncrementalTable, Merge, appended
 INCREMENT_BYTES = 2**30
 # A replayed backlog that would fit one increment is still delivered in this many.
 REPLAY_STEPS = 3
-MAX_PIECE_ROWS = 1_000_000
+RANGE = "_range"
+# How often a job that waits for input looks for it.
+POLL_SECONDS = 0.25
 # Spark skips files that are much older than the newest that it has seen, but a late file must count.
 ANY_FILE_AGE = "36500d"
 
@@ -24,7 +27,7 @@ class StreamJob(ABC):
     """Keeps tables in `folder` current from a stream.
 
     Stopping the query pauses the job, and starting it again on the same folder resumes it. An increment
-    that Spark delivers a second time changes nothing. There are no watermarks, since late rows must count.
+    that Spark delivers a second time changes nothing. Late rows always count.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,6 +56,31 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def follow(self, stream: DataFrame, idle_seconds: float) -> DataFrame:
+        """Process what has arrived and what goes on arriving, stop after a time without any, and return the result."""
+        query = self.start(stream, processingTime=f"{POLL_SECONDS} seconds")
+        try:
+            reached, deadline = None, time.monotonic() + idle_seconds
+            while True:
+                looked_at = time.monotonic()
+                query.processAllAvailable()
+                offsets = query.lastProgress and [source.endOffset for source in query.lastProgress.sources]
+                if offsets != reached:
+                    reached, deadline = offsets, time.monotonic() + idle_seconds
+                elif looked_at >= deadline or query.awaitTermination(POLL_SECONDS):
+                    break
+        finally:
+            query.stop()
+        return self.result()
+
+    def keep_settings(self, **settings) -> None:
+        """Note the settings that the stored state depends on, and refuse to resume with others."""
+        path = f"{self.folder}/settings.json"
+        if not files.exists(self.spark, path):
+            files.publish_json(self.spark, path, settings)
+        elif (kept := files.read_json(self.spark, path)) != settings:
+            raise ValueError(f"{self.folder} was started with {kept}; name another folder for {settings}.")
+
     def table(self, name: str, columns: str, merge: Merge = appended, lookup: Sequence[str] = ()) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.folder}/{name}", columns, merge, lookup=lookup)
 
@@ -74,21 +102,17 @@ def file_stream(spark: SparkSession, path: str, columns: str, increment_bytes: i
 def replay(
     spark: SparkSession, path: str, columns: str, folder: str, increment_bytes: int = INCREMENT_BYTES
 ) -> DataFrame:
-    """A Parquet table, be it one file or a growing folder, as a stream whose increments may be smaller than its files.
+    """A Parquet table as a stream of several increments, read in place.
 
-    Every call copies the files that earlier calls have not seen into `folder`, cut into pieces, and the stream
-    reads those pieces. A source that arrives in small files needs no such copy; read it with `file_stream`.
+    A folder is delivered file by file, and may go on growing. Spark cannot stream part of a file, so for a table that
+    is one file, the stream carries the numbers of ranges of its rows, kept in `folder`, and joins the rows to them.
     """
-    rows = spark.read.schema(columns).parquet(path).count()
-    # A stream reads a plain path only if it is a folder, but a pattern whatever it matches.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/")) + "{,}"
-    (
-        file_stream(spark, pattern, columns, increment_bytes)
-        .writeStream.option("checkpointLocation", f"{folder}/inbox-checkpoint")
-        .option("maxRecordsPerFile", min(rows // REPLAY_STEPS + 1, MAX_PIECE_ROWS))
-        .trigger(availableNow=True)
-        .start(f"{folder}/inbox", "parquet")
-        .awaitTermination()
-    )
-    step_bytes = files.total_size(spark, f"{folder}/inbox") // REPLAY_STEPS + 1
-    return file_stream(spark, f"{folder}/inbox", columns, min(increment_bytes, step_bytes))
+    if not files.is_file(spark, path):
+        step_bytes = files.total_size(spark, path) // REPLAY_STEPS + 1
+        return file_stream(spark, path, columns, min(increment_bytes, step_bytes))
+    for number in range(len(files.list_names(spark, f"{folder}/ranges")), REPLAY_STEPS):
+        files.publish_json(spark, f"{folder}/ranges/{number}.json", {RANGE: number})
+    numbers = spark.readStream.schema(f"{RANGE} bigint").options(multiLine=True, maxFilesPerTrigger=1)
+    rows = spark.read.schema(columns).parquet(path)
+    ranges = rows.withColumn(RANGE, F.expr(f"_metadata.row_index div {rows.count() // REPLAY_STEPS + 1}"))
+    return ranges.join(F.broadcast(numbers.json(f"{folder}/ranges")), RANGE).select(*rows.columns)

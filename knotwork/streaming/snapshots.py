@@ -1,16 +1,23 @@
 """Snapshot totals kept current from a stream of dated edge writes."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.functions.times import as_instant
 from knotwork.learning.temporal import Ticks, live_spans
 from knotwork.plans.frames import union_all
-from knotwork.plans.workspace import materialize
+from knotwork.plans.workspace import materialize, materialize_measured
+from knotwork.streaming.event_time import Watermark, held_until_due
 from knotwork.streaming.job import StreamJob
 from knotwork.streaming.tables import aggregated_by, latest_by
 
 PAIR = ["from_id", "to_id"]
+# What is known of an edge's span. A later write overrules an earlier one, and a later stage of it an earlier stage.
+DATING = ("write_id", "stage", "first_tick", "last_tick")
 TOTALS = ("present_vertices", "live_edges", "connected_vertices")
+MILLISECOND = timedelta(milliseconds=1)
 
 
 def _steps(spans: DataFrame, amount: str, name: str, *kept: str) -> DataFrame:
@@ -34,7 +41,7 @@ class SnapshotStream(StreamJob):
             vertex_spans.where("first_tick <= last_tick").select("v_id", "first_tick", "last_tick")
         )
         id_type = dict(vertex_spans.dtypes)["v_id"]
-        edge_columns = f"from_id {id_type}, to_id {id_type}, write_id bigint, first_tick bigint, last_tick bigint"
+        edge_columns = ", ".join([f"from_id {id_type}, to_id {id_type}", *(f"{name} bigint" for name in DATING)])
         self._merge_degrees = aggregated_by(["v_id", "number"], change="sum(change)")
         self._merge_totals = aggregated_by(["number"], **{name: f"sum({name})" for name in TOTALS})
         self._edges = self.table("edges", edge_columns, latest_by(*PAIR), lookup=PAIR)
@@ -47,14 +54,14 @@ class SnapshotStream(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         spans = self._ticks.spans(stream.where("from_id <> to_id"), "valid_from", "valid_to", end_inclusive=True)
         ends = ("least(from_id, to_id) AS from_id", "greatest(from_id, to_id) AS to_id")
-        return spans.selectExpr(*ends, "write_id", "first_tick", "last_tick")
+        return spans.selectExpr(*ends, "write_id", "0L AS stage", "first_tick", "last_tick", "valid_from")
 
     def update(self, rows: DataFrame, increment: int) -> None:
-        dating = ("write_id", "first_tick", "last_tick")
-        latest = materialize(rows.groupBy(*PAIR).agg(*(F.max_by(name, "write_id").alias(name) for name in dating)))
+        latest = materialize(rows.groupBy(*PAIR).agg(F.max(F.struct(*DATING)).alias("new")))
         stored = self._edges.read(before=increment, among=latest.select(*PAIR))
-        stored = stored.select(*PAIR, F.struct(*dating).alias("old"))
-        redated = materialize(latest.join(stored, PAIR, "left").where("old IS NULL OR write_id > old.write_id"))
+        stored = stored.select(*PAIR, F.struct(*DATING).alias("old"))
+        redated = latest.join(stored, PAIR, "left").where("old IS NULL OR new > old")
+        redated = materialize(redated.select(*PAIR, "new.*", "old"))
         signed = redated.selectExpr(
             *PAIR,
             "stack(2, first_tick, last_tick, 1, old.first_tick, old.last_tick, -1) AS (first_tick, last_tick, sign)",
@@ -85,9 +92,62 @@ class SnapshotStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
+        return self._first_ticks(self._ticks.count)
+
+    def _first_ticks(self, count: int, before: int | None = None) -> DataFrame:
         """One row per tick, so this last window is as small as the calendar."""
-        numbers = self.spark.range(self._ticks.count).toDF("number")
         running = (f"coalesce(sum({name}) OVER (ORDER BY number), 0) AS {name}" for name in TOTALS)
-        return numbers.join(self._totals.read(), "number", "left").selectExpr(
-            f"{self._ticks.time_of('number')} AS tick", *running
-        )
+        numbered = self.spark.range(count).toDF("number").join(self._totals.read(before), "number", "left")
+        return numbered.selectExpr(f"{self._ticks.time_of('number')} AS tick", *running)
+
+
+class LiveSnapshots(SnapshotStream):
+    """The same counts on a calendar that needs no end. A tick is published once the writes are `delay` past it.
+
+    A write takes effect in stages. At once, it takes back what earlier writes said about its edge. Then it waits in
+    keyed state: one timer makes the edge begin, and another makes it expire. So the stored edges are the graph as of
+    the watermark, and the state holds only what is still to happen. A late write passes all its stages at once, and
+    the ticks that it changes are published again.
+    """
+
+    def __init__(self, folder: str, vertex_spans: DataFrame, ticks: Ticks, delay: timedelta):
+        super().__init__(folder, vertex_spans, ticks)
+        self._start_ms, self._step_ms = (ticks.start - datetime(1970, 1, 1)) // MILLISECOND, ticks.step // MILLISECOND
+        self.keep_settings(start_ms=self._start_ms, step_ms=self._step_ms, ticks=ticks.count)
+        self._watermark = Watermark(self.spark, f"{folder}/watermark", delay // MILLISECOND)
+        columns = ", ".join(["tick timestamp_ntz", *(f"{name} bigint" for name in TOTALS)])
+        self.published = self.table("published", columns, latest_by("tick"))
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        def stage(number: int, first_tick: str | int, last_tick: str | int) -> str:
+            span = f"bigint({first_tick}) AS first_tick, bigint({last_tick}) AS last_tick"
+            return f"struct(from_id, to_id, write_id, {number}L AS stage, {span})"
+
+        def due(tick: str) -> str:
+            comes = f"first_tick <= last_tick AND {tick} < {self._ticks.count}"
+            return f"if({comes}, {self._start_ms}L + ({tick}) * {self._step_ms}L, NULL)"
+
+        writes = super().plan(stream).withColumn("at", F.expr(as_instant("valid_from")))
+        begun, expired = stage(1, "first_tick", self._ticks.count - 1), stage(2, "first_tick", "last_tick")
+        stages = f"array(struct({begun}, {due('first_tick')}), struct({expired}, {due('last_tick + 1')}))"
+        timed = writes.selectExpr(f"inline({stages}) AS (`row`, due_ms)", "at")
+        announced = writes.selectExpr(f"inline(array({stage(0, 0, -1)}))", "at")
+        return union_all([announced, held_until_due(timed, self._watermark)])
+
+    def update(self, rows: DataFrame, increment: int) -> None:
+        rows, measured = materialize_measured(rows, latest_ms="max(unix_millis(at))")
+        self._watermark.advance(increment, measured["latest_ms"])
+        super().update(rows, increment)
+        totals = self._first_ticks(self._ticks_passed(increment), before=increment + 1)
+        self.published.add(increment, totals.join(self.published.read(before=increment), totals.columns, "left_anti"))
+
+    def result(self) -> DataFrame:
+        return self.published.read()
+
+    def current_edges(self) -> DataFrame:
+        """`(from_id, to_id)` of the edges that have begun and not yet expired."""
+        return self._edges.read().where("stage = 1").select(*PAIR)
+
+    def _ticks_passed(self, increment: int) -> int:
+        passed = -((self._start_ms - self._watermark.during(increment)) // self._step_ms)
+        return min(max(passed, 0), self._ticks.count)

@@ -77,11 +77,11 @@ class IncrementalTable:
             # A stateful stream saves its state only if all of its output is read.
             rows.write.format("noop").mode("append").save()
             return
-        parts = self._compacted(self._parts(before=increment))
+        parts = self._carried_over(self._parts(before=increment))
         buckets = parts[0].buckets if parts else shuffle_width(self._spark)
         files.publish_json(self._spark, self._commit_file(increment), [*parts, self._write(rows, buckets)])
 
-    def _compacted(self, parts: list[Part]) -> list[Part]:
+    def _carried_over(self, parts: list[Part]) -> list[Part]:
         """Merge the newest parts up to one that outweighs them, so that a row is rewritten only a few times."""
         small = list(takewhile(lambda part: part.size < FULL_PART_BYTES, reversed(parts)))
         if len(small) < MAX_PARTS:
@@ -125,3 +125,10 @@ class IncrementalTable:
             folders.append(BUCKET)
         rows.write.partitionBy(*folders).parquet(f"{self._path}/{path}")
         return Part(path, files.total_size(self._spark, f"{self._path}/{path}"), buckets)
+
+
+class ReplacedTable(IncrementalTable):
+    """A small table that every increment writes anew."""
+
+    def _carried_over(self, parts: list[Part]) -> list[Part]:
+        return []

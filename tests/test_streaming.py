@@ -26,6 +26,8 @@ STREAMS = [
     (streams.stream_degree_counts, "likes", streams.PARTNER_COUNTS_SQL),
     (streams.stream_temporal_snapshots, "friendships", streams.DAILY_TOTALS_SQL),
     (streams.stream_system_metrics, "events", streams.HOURLY_DATAPOINTS_SQL),
+    (streams.stream_query_performance, "query_calls", streams.SLIDING_CALL_STATISTICS_SQL),
+    (streams.stream_live_snapshots, "friendships", streams.TOTALS_OF_PASSED_DAYS_SQL),
 ]
 
 
