@@ -16,13 +16,13 @@ from knotwork.session import build_session
 
 
 def jobs_in(module: ModuleType) -> dict[str, Callable]:
-    """A module's own public functions that take a session and a folder of tables."""
+    """A module's own public functions that take a session and a folder of tables or a stored graph."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "graph_dir"])
     }
 
 
@@ -59,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, o
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=available, metavar="job")
-    parser.add_argument("data_dir", help="the folder that holds the source tables")
+    parser.add_argument("data_dir", help="the folder of the source tables, or the graph for a job that reads no other")
     parser.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="parameters of the job, such as output_dir")
     parser.add_argument("--result", help="write the result to this new Parquet folder instead of showing a few rows")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")

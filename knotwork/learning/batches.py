@@ -87,6 +87,18 @@ def edge_batches(
     return batching.cut(rows, [*(order if column_types["from_id"] == column_types["to_id"] else ()), *edge.key])
 
 
+def link_batches(graph: PropertyGraph, e_type: str, batching: Batching, end_attributes: Sequence[str]) -> DataFrame:
+    """`edge_batches` with attributes of both ends, as `from_<name>` and `to_<name>`."""
+    edge = graph.schema.edge_type(e_type)
+    if edge.has_mixed_ends:
+        raise ValueError(f"{e_type} joins several pairs of types; take a subgraph with just one.")
+    ends = {}
+    for end, v_type in zip(("from", "to"), edge.ends[0], strict=True):
+        names = [graph.schema.vertex_type(v_type).attribute(name).name for name in end_attributes]
+        ends[end] = graph.table(v_type).selectExpr(f"v_id AS {end}_id", *(f"`{n}` AS `{end}_{n}`" for n in names))
+    return edge_batches(graph, e_type, batching).join(ends["from"], "from_id").join(ends["to"], "to_id")
+
+
 def subgraph_batches(
     graph: PropertyGraph,
     e_type: str,
@@ -128,10 +140,12 @@ def cantor_remainder(modulus: int, first: str, second: str) -> str:
     return f"(bigint({total} * ({total} + 1) % {period}) div 2 + pmod({second}, {modulus})) % {modulus}"
 
 
-def map_batches(batches: DataFrame, function: Callable[[pa.Table], pa.Table], added_columns: str) -> DataFrame:
+def map_batches(
+    batches: DataFrame, function: Callable[[pa.Table], pa.Table], added_columns: str, max_rows: int = MAX_BATCH_ROWS
+) -> DataFrame:
     """Call a user's function on each batch. It returns its input with `added_columns` appended."""
     schema = f"{batches.schema.toNullable().toDDL()}, {added_columns}"
-    fits = F.assert_true(F.col("position") < MAX_BATCH_ROWS, f"A batch of over {MAX_BATCH_ROWS} rows fits no task.")
+    fits = F.assert_true(F.col("position") < max_rows, f"A batch of over {max_rows} rows fits no task.")
     batches = batches.where(fits.isNull()) if "position" in batches.columns else batches
     return partition_by(batches, "batch_id").groupBy("batch_id").applyInArrow(function, schema)
 
@@ -154,6 +168,11 @@ def write_batches(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All of a table that `write_batches` wrote."""
+    return spark.read.schema(files.read_json(spark, f"{path}/{LAYOUT_FILE}")["columns"]).parquet(path).drop("shelf")
+
+
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """One batch of a table that `write_batches` wrote."""
     layout = files.read_json(spark, f"{path}/{LAYOUT_FILE}")
