@@ -15,13 +15,18 @@ from knotwork.llm.jobs import quality_model
 from knotwork.llm.packing import cut_pieces, pack_pieces
 from knotwork.llm.secret_scan import redact_secrets
 from knotwork.llm.simhash import drop_near_duplicates
-from knotwork.llm.tables import read_table
+from knotwork.llm.tables import read_table, table_path
 from knotwork.llm.tokens import Encoder
 from knotwork.plans.workspace import output_folder, scratch_scope
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents of the corpus, rejects. Without labels, all stay."""
+    """Drop what a classifier, trained on the labelled documents of the corpus, rejects.
+
+    A score exactly on the threshold passes, and repeated rows all share one fate. Without labels, all stay.
+    """
     model = quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return filter_by_score(docs, model)
 
@@ -32,18 +37,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Repeated rows are each judged alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and bring `n_chars` up to date. No document is dropped."""
+    """Replace secrets by a marker and bring `n_chars` up to date. No row is dropped or merged, repeated or not."""
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place; `packing.assemble_sequences` joins them."""
+    """One row per piece of a document, with its token `ids` and its place; `packing.assemble_sequences` joins them.
+
+    Repeated rows are each packed, and an empty text is a piece of just its closing token.
+    """
     return pack_pieces(cut_pieces(docs, Encoder()).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -59,9 +67,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` table, writing each result to a Parquet table of the stage's name.
 
-    Given the `output_dir` of an interrupted run, the stages that were finished there are not run again.
+    Given the `output_dir` of an interrupted run, the stages that were finished there are not run again. A folder
+    that was begun with other input is refused.
     """
     folder = output_folder(spark, output_dir, "corpus")
+    if output_dir:
+        inputs = {name: files.fingerprint(spark, table_path(sf_dir, name)) for name in INPUT_TABLES}
+        files.keep_unchanged(spark, f"{folder}/inputs.json", inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not files.exists(spark, f"{folder}/{name}"):

@@ -79,6 +79,14 @@ def publish_json(spark: SparkSession, path: str, content) -> None:
         raise FileExistsError(path)
 
 
+def keep_unchanged(spark: SparkSession, path: str, content) -> None:
+    """Note what a folder's results depend on, and refuse to go on there with anything else."""
+    if not exists(spark, path):
+        publish_json(spark, path, content)
+    elif (kept := read_json(spark, path)) != content:
+        raise ValueError(f"{path.rpartition('/')[0]} was started with {kept}; name another folder for {content}.")
+
+
 def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have `write` fill a hidden folder, which then appears at `path`. An existing folder is never replaced."""
     system, location = _locate(spark, path)

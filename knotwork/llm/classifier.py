@@ -45,19 +45,23 @@ class Training:
 
 
 def hashed_features(text: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
-    """The buckets of a whole text's features, repeats included, for one stretch of words after another."""
-    all_words = text.split()
+    """The buckets of a whole text's features, repeats included, for one stretch of words after another.
+
+    A stretch has the features that end in it, so it looks back at the last word and characters before it.
+    """
+    all_words, behind = text.split(), " "
     for start in range(0, len(all_words), WORDS_AT_ONCE):
         words = all_words[start : start + WORDS_AT_ONCE]
-        singles = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+        singles = np.fromiter(map(zlib.crc32, all_words[max(start - 1, 0) : start] + words), np.uint32)
         # All pairs of a word with itself are one feature, so that what is learnt about them holds for new words.
-        hashes = [singles, np.where(singles[:-1] == singles[1:], DOUBLED_WORD, singles[:-1] * MIXER + singles[1:])]
-        spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
-        grams = characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+        pairs = np.where(singles[:-1] == singles[1:], DOUBLED_WORD, singles[:-1] * MIXER + singles[1:])
+        hashes, spaced = [singles[-len(words) :], pairs], b" ".join([*words, b""]).decode(errors="replace")
+        grams = characters = np.frombuffer((behind + spaced).encode("utf-32-le"), "<u4")
         for size in range(2, CHARACTER_GRAMS.stop):
             grams = grams[:-1] * MIXER + characters[size - 1 :]
             if size in CHARACTER_GRAMS:
-                hashes.append(grams)
+                hashes.append(grams[-len(spaced) :])
+        behind = (behind + spaced)[-CHARACTER_GRAMS.stop :]
         yield np.concatenate(hashes) * MIXER >> (32 - bucket_bits)
 
 
@@ -162,10 +166,14 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
 
 
 def score_documents(documents: DataFrame, model: SubwordModel) -> DataFrame:
-    """`(doc_id, score)` for every row, from its whole text. Repeated rows and null ids pass through."""
+    """`(doc_id, score)` for every row, from its whole text.
+
+    A null text scores like an empty one. Repeated rows and null ids pass through, other columns are ignored, and an
+    empty table gives an empty result.
+    """
     return documents.select("doc_id", model.score("text").alias("score"))
 
 
 def filter_by_score(documents: DataFrame, model: SubwordModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that score `min_score` or more, with all their columns and without a shuffle."""
+    """The rows that score `min_score` or more, with all their columns and without a shuffle; of no rows, none."""
     return documents.where(model.score("text") >= min_score)

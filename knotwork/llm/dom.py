@@ -20,6 +20,19 @@ HINT_WORDS = {
     "comment": "comment comments commentlist reply replies respond responses discussion",
     "hidden": "hidden",
 }
+# The hint words that are also everyday ones, and so may name a topic or a style instead.
+EVERYDAY_WORDS = frozenset(
+    """navigation menu skip logo foot copyright side related recommended trending share sharing social notice notices
+    cookie cookies consent alert dialog overlay advertising promotion form search reply responses discussion hidden
+    """.split()
+)
+# Words that say where a part of a page is or what shape it has, but not what it is for.
+LAYOUT_WORDS = frozenset(
+    """site page top bottom left right primary secondary global mobile inner outer area bar block box buttons
+    container icons item items links list panel posts articles section slot unit wrap wrapper""".split()
+)
+# First words of names that tell an element's topic or state.
+QUALIFIERS = frozenset("tag category topic has no with without".split())
 # Elements that give the same hints by their name.
 HINT_TAGS = {
     "content": "article main",
@@ -61,13 +74,17 @@ ENDED_BY = {
 
 HINT_BIT = {hint: 1 << position for position, hint in enumerate(HINT_WORDS)}
 FURNITURE_BITS = sum(HINT_BIT.values()) - HINT_BIT["content"]
+# A doubtful hint has its own bit, this much further left.
+DOUBT_SHIFT = len(HINT_WORDS)
 WORD_HINT = {word: HINT_BIT[hint] for hint, words in HINT_WORDS.items() for word in words.split()}
 TAG_HINT = {tag: HINT_BIT[hint] for hint, tags in HINT_TAGS.items() for tag in tags.split()}
 TAG_KIND = {tag: KINDS.index(kind) for kind, tags in BLOCK_TAGS.items() for tag in tags.split()}
 TEXT, INLINE, BOX = map(KINDS.index, ("text", "inline", "box"))
 
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""", re.S
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?"
+    r"""|(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""",
+    re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -82,13 +99,24 @@ def attribute_hints(attributes: str) -> int:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            for word in NAME_WORD.findall(value):
-                hints |= WORD_HINT.get(word.lower(), 0)
+            for listed in value.split():
+                hints |= _name_hints(listed, is_id=name == "id")
         elif name == "hidden" or (name == "style" and INVISIBLE.search(value)):
             hints |= HINT_BIT["hidden"]
     return hints
 
 
+def _name_hints(name: str, is_id: bool) -> int:
+    """An everyday word is a firm hint only in a class that says nothing else. Ids are often made from headings."""
+    words = [word.lower() for word in NAME_WORD.findall(name)]
+    is_plain = all(word in WORD_HINT or word in LAYOUT_WORDS for word in words) and (len(words) > 1 or not is_id)
+    hints = 0
+    for word in filter(WORD_HINT.__contains__, words):
+        is_doubtful = words[0] in QUALIFIERS or (word in EVERYDAY_WORDS and not is_plain)
+        hints |= WORD_HINT[word] << DOUBT_SHIFT * is_doubtful
+    return hints
+
+
 class Forest:
     """The trees of several pages, as arrays over their nodes in document order.
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from knotwork.llm.dom import FURNITURE_BITS, HINT_BIT, KINDS, Forest
+from knotwork.llm.dom import DOUBT_SHIFT, FURNITURE_BITS, HINT_BIT, KINDS, Forest
 
 SENTENCE_ENDS = tuple(".!?。")
 
@@ -53,6 +53,13 @@ def node_features(forest: Forest) -> np.ndarray:
         hinted["header"][marked],
         *(values[marked] * is_marked[marked] for values in (page_share, titles, forest.below(is_marked))),
     ]
+    is_doubted = forest.hints >> DOUBT_SHIFT & FURNITURE_BITS > 0
+    doubted, controls = forest.nearest(is_doubted), forest.below(hinted["form"])
+    doubtful_names = [
+        is_doubted,
+        forest.above(is_doubted),
+        *(values[doubted] * is_doubted[doubted] for values in (link_density, prose_share, paragraphs, controls)),
+    ]
     subtree = [
         chars,
         paragraphs,
@@ -83,4 +90,4 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(chars, largest_sibling[parent]),
         *(values[elder] for elder in (parent, parent[parent]) for values in (link_density, prose_share, paragraphs)),
     ]
-    return np.array([*markup, *attribute_tokens, *subtree, *place, *relatives], np.float32)
+    return np.array([*markup, *attribute_tokens, *doubtful_names, *subtree, *place, *relatives], np.float32)

@@ -5,10 +5,10 @@ Costs are in bits, the binary logarithm of a number of guesses, so the costs of
 
 import re
 import string
-from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property
+from itertools import chain
 from math import inf, log2
 from typing import NamedTuple
 
@@ -37,13 +37,13 @@ DATES = {
     f"(?:{DAY}[-/._]?{MONTH}|{MONTH}[-/._]?{DAY})[-/._]?{YEAR}": 200 * 366 * 10,
     f"(?:{DAY}[-/._]?{MONTH}|{MONTH}[-/._]?{DAY})[-/._]?[0-9]{{2}}": 100 * 366 * 10,
 }
+DATE_CHARACTERS = re.compile("[0-9]{2}[-/._0-9]{2,8}")
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " ")
 CHARACTER_BITS = {character: log2(len(alphabet)) for alphabet in ALPHABETS for character in alphabet}
 OTHER_CHARACTER_BITS = log2(100)
 # Each segment also costs the guess of which of the five kinds it is.
 SEGMENT_BITS = log2(5)
 MIN_WALK_KEYS = 3
-MAX_REPEATED_UNIT = 32
 
 
 class Segment(NamedTuple):
@@ -53,73 +53,131 @@ class Segment(NamedTuple):
     bits: float
 
 
-def total_bits(segments: Sequence[Segment]) -> float:
-    return sum(SEGMENT_BITS + segment.bits for segment in segments)
+def total_bits(segments: Sequence[Segment] | None) -> float:
+    return inf if segments is None else sum(SEGMENT_BITS + segment.bits for segment in segments)
 
 
 class Guesser:
     """An attacker who knows `words`, likeliest first, as well as dates, repeats and keyboard walks."""
 
     def __init__(self, words: Sequence[str] = COMMON_WORDS):
-        self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), 1)}
-        self._prefixes = {word[:end] for word in self._ranks for end in range(1, len(word) + 1)}
+        self._word_list = "\n".join(words).lower()
         self._layouts = [_steps_between_keys(rows) for rows in LAYOUTS]
 
-    def cheapest(self, value: str) -> list[Segment]:
-        """The segmentation of the whole value with the least `total_bits`, in time linear in its length."""
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-        # Per prefix, its least cost and where its last segment starts. That segment is brute force unless it is
-        # in `matched`. The best brute-force span that ends at a place is carried along.
-        least, starts, matched = array("d", [0]), array("q", [0]), {}
-        forced_start, forced_cost = 0, inf
-        for end, character in enumerate(value, 1):
-            if least[end - 1] < forced_cost:
-                forced_start, forced_cost = end - 1, least[end - 1]
-            forced_cost += CHARACTER_BITS.get(character, OTHER_CHARACTER_BITS)
-            start, cost = forced_start, forced_cost
-            for segment in ending_at.pop(end, ()):
-                if least[segment.start] + segment.bits < cost:
-                    start, cost, matched[end] = segment.start, least[segment.start] + segment.bits, segment
-            least.append(cost + SEGMENT_BITS)
-            starts.append(start)
-        segments, end = [], len(value)
-        while end:
-            forced = Segment("brute_force", starts[end], end, least[end] - least[starts[end]] - SEGMENT_BITS)
-            segments.append(matched.get(end, forced))
-            end = starts[end]
-        return segments[::-1]
-
-    def patterns(self, value: str) -> Iterator[Segment]:
-        """All words, dates, longest repeats and longest keyboard walks in a value. They may overlap."""
-        lowered = value.translate(LOWER_CASE)
-        for spelling in dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]):
-            yield from self._words(value, lowered, spelling)
-        for pattern, strings in DATES.items():
-            for match in re.finditer(f"(?=({pattern}))", value):
-                yield Segment("date", *match.span(1), log2(strings))
-        yield from self._repeats(value)
-        for steps in self._layouts:
-            yield from _walks(value, lowered.translate(UNSHIFTED), steps)
-
-    def _words(self, value: str, lowered: str, spelling: str) -> Iterator[Segment]:
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        return {word: rank for rank, word in enumerate(dict.fromkeys(self._word_list.split("\n")), 1)}
+
+    @cached_property
+    def _prefixes(self) -> set[str]:
+        return {word[:end] for word in self._ranks for end in range(1, len(word) + 1)}
+
+    def cheapest(self, value: str, below: float = inf) -> list[Segment] | None:
+        """The segmentation of the whole value with the least `total_bits`, or None unless these are `below` a bound.
+
+        Every substring that is a word, a date, a walk or several copies of its shortest unit is a candidate. Those of
+        unbounded length are not listed: the best ones under way are carried from place to place.
+        """
+        least, last = [0.0], [None]
+        unit_bits = cache(lambda unit: total_bits(self.cheapest(unit, below)) - SEGMENT_BITS)
+        keys = value.translate(LOWER_CASE).translate(UNSHIFTED)
+        offers = [_forced(value, least), self._listed(value), _repeats(value, least, unit_bits)]
+        offers += [_walks(value, keys, steps, least) for steps in self._layouts]
+        for ending_here in zip(*offers, strict=True):
+            last.append(min(chain(*ending_here), key=lambda segment: least[segment.start] + segment.bits))
+            cost = least[last[-1].start] + last[-1].bits + SEGMENT_BITS
+            least.append(cost if cost < below else inf)
+            last[-1] = last[-1] if cost < below else None
+        segments = last[-1:] if last[-1] else []
+        while segments and segments[-1].start:
+            segments.append(last[segments[-1].start])
+        return segments[::-1] if least[-1] < inf else None
+
+    def _listed(self, value: str) -> Iterator[list[Segment]]:
+        """For each end, the words and dates that end there. The functions for the other kinds yield the same way."""
+        lowered, ending_at = value.translate(LOWER_CASE), defaultdict(list)
+        spellings = dict.fromkeys([lowered, lowered.translate(LOOKALIKES)])
         for start in range(len(value)):
-            end = start + 1
-            while end <= len(value) and (word := spelling[start:end]) in self._prefixes:
-                if word in self._ranks:
-                    disguised = sum(a != b for a, b in zip(word, lowered[start:end], strict=True))
-                    bits = log2(self._ranks[word]) + _case_bits(value[start:end]) + disguised
-                    yield Segment("word", start, end, bits)
-                end += 1
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        unit_bits = {}
-        for width in range(1, min(len(value) // 2, MAX_REPEATED_UNIT) + 1):
-            for match in re.finditer(rf"(?s)(.{{{width}}})\1++", value):
-                if match[1] not in unit_bits:
-                    unit_bits[match[1]] = total_bits(self.cheapest(match[1])) - SEGMENT_BITS
-                yield Segment("repeat", *match.span(), unit_bits[match[1]] + log2(len(match[0]) // width))
+            words = (word for spelling in spellings for word in self._words(value, lowered, spelling, start))
+            for segment in chain(words, _dates(value, start)):
+                ending_at[segment.end].append(segment)
+            yield ending_at.pop(start + 1, [])
+
+    def _words(self, value: str, lowered: str, spelling: str, start: int) -> Iterator[Segment]:
+        end = start + 1
+        while end <= len(value) and (word := spelling[start:end]) in self._prefixes:
+            if word in self._ranks:
+                disguised = sum(a != b for a, b in zip(word, lowered[start:end], strict=True))
+                yield Segment("word", start, end, log2(self._ranks[word]) + _case_bits(value[start:end]) + disguised)
+            end += 1
+
+
+def _dates(value: str, start: int) -> Iterator[Segment]:
+    digits = DATE_CHARACTERS.match(value, start)
+    for end in range(start + 4, digits.end() + 1) if digits else ():
+        for pattern, strings in DATES.items():
+            if re.fullmatch(pattern, value[start:end]):
+                yield Segment("date", start, end, log2(strings))
+
+
+def _forced(value: str, least: list[float]) -> Iterator[list[Segment]]:
+    start, bits = 0, 0.0
+    for end, character in enumerate(value, 1):
+        if least[end - 1] < least[start] + bits:
+            start, bits = end - 1, 0.0
+        bits += CHARACTER_BITS.get(character, OTHER_CHARACTER_BITS)
+        yield [Segment("brute_force", start, end, bits)]
+
+
+def _repeats(value: str, least: list[float], unit_bits: Callable[[str], float]) -> Iterator[list[Segment]]:
+    """A repeat costs its unit and the logarithm of its count.
+
+    That grows ever more slowly, so a start that has once beaten a later one beats it for good, and a start that is
+    no cheaper than a later one never does. Few starts per phase of a run stay in the race.
+    """
+    coming, under_way = sorted(_periodic_runs(value), reverse=True), []
+    for end in range(1, len(value) + 1):
+        while coming and coming[-1][0] < end:
+            under_way.append((*coming.pop(), defaultdict(list)))
+        under_way, offers = [run for run in under_way if end <= run[1]], []
+        for first, _, period, by_phase in under_way:
+            newest, starts = end - 2 * period, by_phase[end % period]
+            if newest >= first and least[newest] < inf:
+                starts[:] = [*(start for start in starts if least[start] < least[newest]), newest]
+            if starts:
+                _, best = min((least[start] + log2(end - start), start) for start in starts)
+                del starts[starts.index(best) + 1 :]
+                bits = unit_bits(value[best : best + period]) + log2((end - best) // period)
+                offers.append(Segment("repeat", best, end, bits))
+        yield offers
+
+
+def _periodic_runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """`(start, end, period)` of the longest stretches that hold their shortest period at least twice.
+
+    Such a stretch covers two multiples of its period, so only these places are tried.
+    """
+    backward, explained = value[::-1], defaultdict(list)
+    for period in range(1, len(value) // 2 + 1):
+        known, end = {place for places in explained.pop(period, ()) for place in places}, 0
+        for place in range(0, len(value) - period, period):
+            if value[place] == value[place + period] and place + period >= end and place not in known:
+                start = place - _agreement(backward, len(value) - place - period, period)
+                end = place + period + _agreement(value, place, period)
+                if end - start >= 2 * period:
+                    yield start, end, period
+                for multiple in range(2 * period, (end - start) // 2 + 1, period):
+                    explained[multiple].append(range(start + -start % multiple, end - multiple, multiple))
+
+
+def _agreement(text: str, start: int, shift: int) -> int:
+    """For how many characters the text from `start` on equals the text `shift` further on."""
+    reached, step = start, 1
+    while step:
+        further = reached + step
+        agrees = further + shift <= len(text) and text.startswith(text[reached:further], reached + shift)
+        reached, step = (further, 2 * step) if agrees else (reached, step // 2)
+    return reached - start
 
 
 def _case_bits(word: str) -> int:
@@ -137,14 +195,22 @@ def _steps_between_keys(rows: Sequence[str]) -> dict[tuple[str, str], tuple[int,
     }
 
 
-def _walks(value: str, keys: str, steps: dict) -> Iterator[Segment]:
-    """A walk costs its first key, the direction and length of each straight stretch, and the use of shift."""
-    start = 0
-    for is_walk, run in groupby(map(steps.get, pairwise(keys)), key=bool):
-        run = list(run)
-        end = start + len(run) + 1
-        if is_walk and end - start >= MIN_WALK_KEYS:
-            stretches = sum(log2(len(STEPS) * len(list(stretch))) for _, stretch in groupby(run))
-            first_key = log2(len(steps) / len(STEPS))
-            yield Segment("keyboard", start, end, first_key + stretches + (value[start:end] != keys[start:end]))
-        start = end - 1
+def _walks(value: str, keys: str, steps: dict, least: list[float]) -> Iterator[list[Segment]]:
+    """A walk costs its first key, the direction and length of each straight stretch, and the use of shift.
+
+    It starts within its last stretch, or goes on from one of the two best walks, with and without shift, that end
+    where this stretch begins.
+    """
+    first_key, direction, turn, to_turn, best = log2(len(steps) / len(STEPS)), None, 0, {}, {}
+    for end in range(1, len(value) + 1):
+        if (step := steps.get(tuple(keys[max(end - 2, 0) : end]))) != direction:
+            direction, turn, to_turn = step, end - 2, best
+        openings = [(start, start, first_key, False) for start in range(turn, end - 1)] if step else []
+        openings += [(start, turn, bits, shifted) for shifted, (_, start, bits) in to_turn.items() if step]
+        best, offers = {}, []
+        for start, straight_from, bits, shifted in openings:
+            bits += log2(len(STEPS) * (end - 1 - straight_from))
+            shifted = shifted or value[straight_from:end] != keys[straight_from:end]
+            best[shifted] = min(best.get(shifted, (inf, inf)), (least[start] + bits, start, bits))
+            offers += [Segment("keyboard", start, end, bits + shifted)] * (end - start >= MIN_WALK_KEYS)
+        yield offers

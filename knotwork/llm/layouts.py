@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.llm.dom import HINT_WORDS
+from knotwork.llm.dom import EVERYDAY_WORDS, HINT_WORDS, QUALIFIERS
 
 FURNITURE_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 # Names of wrappers, some of which say nothing and some of which mislead.
@@ -85,6 +85,12 @@ class Composer:
     def _name(self, hint: str) -> str:
         return self._draw.choice(HINT_WORDS[hint].split())
 
+    def _misleading(self, share: float = 0.3) -> str:
+        """Now and then, an attribute for content that names it after a topic or a style which sounds like furniture."""
+        word, qualifier = (self._draw.choice(sorted(words)) for words in (EVERYDAY_WORDS, QUALIFIERS))
+        names = [f'id="{word}"', f'id="{word}-other"', f'class="other-{word}"', f'class="{qualifier}-{word}"']
+        return f" {self._draw.choice(names)}" if self._chance(share) else ""
+
     def _some(self, *hints: str) -> str:
         return "".join(self._furniture(hint) for hint in hints if self._chance(self._clutter))
 
@@ -96,7 +102,10 @@ class Composer:
             return f"<div>{inner}</div>"
         tag = self._draw.choice(["div", "div", "section", *(() if "<" in inner else ("p", "span"))])
         prefix = f"{self._name('content')}-" if self._chance(0.15) else ""
-        return f'<{tag} class="{prefix}{self._name(hint)}">{inner}</{tag}>'
+        shows_itself = not is_in_article or ("<li><a" in inner and "<p>" not in inner)
+        is_vague = shows_itself and self._chance(0.4)
+        naming = self._draw.choice(['id="{}"', 'class="other-{}"']) if is_vague else 'class="{}"'
+        return f"<{tag} {naming.format(prefix + self._name(hint))}>{inner}</{tag}>"
 
     def _filling(self, hint: str) -> str:
         heading = f"<h3>{self._words(3)}</h3>" if self._chance(0.4) else ""
@@ -138,18 +147,18 @@ class Composer:
         if self._chance(self._uses_tags):
             title = f"<header>{title}</header>" if self._chance(0.2) else title
             tag = self._draw.choice(["article", "article", "article", "main"])
-            return f"<{tag}>{title}{body}</{tag}>"
+            return f"<{tag}{self._misleading()}>{title}{body}</{tag}>"
         if self._uses_names == 1 and self._chance(0.3):
             return title + body
         if not self._chance(self._uses_names):
             return self._draw.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]).format(title + body)
         title = f'<div class="entry-header">{title}</div>' if self._chance(0.1) else title
-        return f'<div class="{self._name("content")}">{title}{body}</div>'
+        return f'<div class="{self._name("content")}"{self._misleading()}>{title}{body}</div>'
 
     def _block(self) -> str:
         def text(tag: str, most_words: int) -> str:
             words = self._link(8) if self._chance(0.03) else self._sentence(most_words)
-            return f"<{tag}>{OPEN}{words}{CLOSE}</{tag}>"
+            return f"<{tag}{self._misleading(0.05)}>{OPEN}{words}{CLOSE}</{tag}>"
 
         if self._chance(0.2 * self._clutter):
             hints = ["advert", "sidebar", "notice", "form", "comment", "menu", "footer", "hidden"]
@@ -165,6 +174,7 @@ class Composer:
             lambda: f"<figure><img>{text('figcaption', 12)}</figure>",
             lambda: f"<ul>{self._several(lambda: text('li', 10), 5)}</ul>",
             lambda: f"<table>{self._several(lambda: '<tr>' + text('td', 2) + text('td', 4) + '</tr>', 3)}</table>",
-            lambda: f"<section>{text('h2', 8)}{self._several(self._block, 4)}</section>",
+            lambda: f"<section{self._misleading(0.6)}>{text('h2', 8)}{self._several(self._block, 4)}</section>",
+            lambda: f"<div{self._misleading(0.6)}>{self._several(self._block, 3)}</div>",
         ]
         return self._draw.choice(others)()

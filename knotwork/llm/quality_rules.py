@@ -1,16 +1,17 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Texts are measured once. Quantile sketches of the measures give every (language, source) its own fences, which
-are joined back to judge each document. Fences stand well outside the quartiles rather than at a fixed
-percentile, so a clean source loses nothing.
+are joined back to judge each document. Fences stand well outside the quartiles rather than at a fixed percentile, so
+a clean source loses nothing, and a measure is outside only by more than chance explains.
 """
 
 import string
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm import sketches
@@ -21,65 +22,84 @@ from knotwork.plans.workspace import materialize
 WINDOW_WORDS = 3
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = string.ascii_uppercase.encode()
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+# White space, and the bytes that continue a character in UTF-8.
+NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_repeats", "n_lines", "n_capitals")
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Its spread counts as at least `least_spread`, since in many groups it is constant."""
+    """A ratio of two counts. Where the things counted come in clumps, `events` names the count of these."""
 
     name: str
     count: str
     per: str
-    least_spread: float
+    events: str | None = None
     may_be_too_low: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.4, may_be_too_low=True),
-    Signal("symbols", "n_symbols", "n_words", 0.03),
-    Signal("capitals", "n_capitals", "word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.2),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.15),
+    Signal("word_length", "word_chars", "n_words", may_be_too_low=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words", events="n_repeats"),
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Two base rules that hold everywhere, and fences `reach` interquartile ranges beyond a group's quartiles.
+    """Two base rules that hold everywhere, and fences `reach` spreads beyond a group's quartiles.
 
-    A group of fewer than `min_group_size` documents takes the fences of its language, or else of the corpus.
+    A group's sketch is blended with that of its language, and that with the corpus's, as if it had `borrowed` more
+    documents from there. A measure must lie `standard_errors` beyond a fence, so that a few events decide nothing.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     reach: float = 3.0
-    min_group_size: int = 100
+    borrowed: float = 100
+    standard_errors: float = 2.0
     signals: tuple[Signal, ...] = SIGNALS
 
 
 def measure_text(text: bytes) -> tuple[int, ...]:
     """The `COUNTS` of a text whose words are separated by ASCII white space."""
-    words = text.split()
+    words = _numbered_words(text.strip())
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words),
-        len(b"".join(words).decode(errors="replace")),
+        len(text.translate(None, NO_WORD_CHARACTER)),
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
-        _words_in_repeated_windows(words),
+        *_repeated_windows(words),
         len(lines),
         len(text) - len(text.translate(None, CAPITALS)),
     )
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(WINDOW_WORDS)), strict=False))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), np.int64, len(windows)) > 1)
-    return WINDOW_WORDS + int(np.minimum(np.diff(starts), WINDOW_WORDS).sum())
+def _numbered_words(text: bytes) -> np.ndarray:
+    """Equal words get equal numbers. They never become Python objects, which would take thirty times the memory."""
+    words = pc.ascii_split_whitespace(pa.array([text] if text else [], pa.binary()).view(pa.string())).flatten()
+    return words.dictionary_encode().indices.to_numpy()
+
+
+def _repeated_windows(words: np.ndarray) -> tuple[int, int]:
+    """How many words lie in windows that occur twice, and how many separate stretches they make.
+
+    Windows grow word by word, and only those that still have a twin go on.
+    """
+    starts = np.arange(len(words) - WINDOW_WORDS + 1, dtype=np.int32)
+    kinds = words[: len(starts)]
+    for shift in range(1, WINDOW_WORDS):
+        keys = kinds * np.int64(len(words)) + words[starts + shift]
+        starts = starts[np.argsort(keys)]
+        keys.sort()
+        is_new = np.diff(keys, prepend=-1, append=-1) != 0
+        has_twin = ~(is_new[:-1] & is_new[1:])
+        starts, kinds = starts[has_twin], np.cumsum(is_new[:-1], dtype=np.int32)[has_twin]
+    gaps = np.diff(np.sort(starts), prepend=-2 * WINDOW_WORDS)
+    return int(np.minimum(gaps, WINDOW_WORDS).sum()), int((gaps > WINDOW_WORDS).sum())
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -92,32 +112,33 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One sketch per `(lang, source, signal)`. Those of several crawls may be stacked and given to `learn_fences`."""
-    values = ", ".join(f"'{signal.name}', try_divide({signal.count}, {signal.per})" for signal in rules.signals)
-    signals = measured.selectExpr("lang", "source", f"stack({len(rules.signals)}, {values}) AS (signal, value)")
-    return sketches.sketch(signals, ["lang", "source", "signal"], "value")
+    """One sketch per `(lang, source, signal)`. Those of several crawls may be stacked and given to `learn_fences`.
+
+    A ratio is as precise as the root of its denominator, and weighs that much. Else the many short texts, in which
+    rare things never happen, would set the fences for the long ones.
+    """
+    values = ", ".join(f"'{signal.name}', {signal.count}, {signal.per}" for signal in rules.signals)
+    signals = measured.selectExpr("lang", "source", f"stack({len(rules.signals)}, {values}) AS (signal, part, whole)")
+    ratios = signals.withColumn("value", F.try_divide("part", "whole"))
+    return sketches.sketch(ratios, ["lang", "source", "signal"], "value", weight="ceil(sqrt(whole))")
 
 
 def learn_fences(sketched: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `group` of language and source, a map `fences` from each signal to its `low` and `high` fence."""
+    """Per `group` of language and source, a map `fences` from each signal to its `low` and `high` fence.
+
+    The quartiles of a signal that is mostly zero say nothing about its tail. So its spread also counts the step from
+    zero to the lower quartile of the other values, by the chance that one document is above it and a second below.
+    """
     # Inside a struct, a null is a join key like any other.
     sketched = materialize(sketched).withColumns({"group": F.struct("lang", "source"), "language": F.struct("lang")})
-
-    def quartiles(scope: str, *keys: str) -> DataFrame:
-        found = sketches.quantiles(sketched, [*keys, "signal"], {"lower": 0.25, "upper": 0.75})
-        return found.select(*keys, "signal", F.struct("count", "lower", "upper").alias(scope))
-
-    large_enough = (F.when(F.col(f"{scope}.count") >= rules.min_group_size, F.col(scope)) for scope in ("own", "wider"))
-    chosen = (
-        quartiles("own", "language", "group")
-        .join(quartiles("wider", "language"), ["language", "signal"])
-        .join(quartiles("overall"), "signal")
-        .select("group", "signal", F.inline(F.array(F.coalesce(*large_enough, "overall"))))
-    )
-    least = F.create_map(*(F.lit(value) for signal in rules.signals for value in (signal.name, signal.least_spread)))
-    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
-    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
-    return chosen.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
+    blend = sketches.merge(sketched, ["signal"])
+    for keys in (["language", "signal"], ["language", "group", "signal"]):
+        blend = sketches.blended(sketched, keys, materialize(blend), rules.borrowed)
+    lower, upper, step = map(sketches.quantile, ("0.25", "0.75", "zeros + 0.25 * (1 - zeros)"))
+    margin = f"{rules.reach}D * ({upper} - {lower} + max(zeros) * (1 - max(zeros)) * {step})"
+    fence = F.expr(f"struct({lower} - {margin} AS low, {upper} + {margin} AS high) AS fence")
+    fenced = sketches.cumulated(blend, ["group", "signal"]).groupBy("group", "signal").agg(fence)
+    return fenced.groupBy("group").agg(F.expr("map_from_entries(collect_list(struct(signal, fence))) AS fences"))
 
 
 def judge(measured: DataFrame, fences: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -126,9 +147,11 @@ def judge(measured: DataFrame, fences: DataFrame, rules: QualityRules = QualityR
     Documents of a group without fences answer to the base rules alone.
     """
 
-    def name_if_outside(signal: Signal):
+    def name_if_outside(signal: Signal) -> Column:
         value, fence = F.try_divide(signal.count, signal.per), F.col("fences")[signal.name]
-        return F.when((value > fence["high"]) | ((value < fence["low"]) & signal.may_be_too_low), signal.name)
+        chance = rules.standard_errors * F.zeroifnull(F.try_divide(value, F.sqrt(signal.events or signal.count)))
+        is_low = (value + chance < fence["low"]) & signal.may_be_too_low
+        return F.when((value - chance > fence["high"]) | is_low, signal.name)
 
     base = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words"
     return (

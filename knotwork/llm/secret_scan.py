@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.guesses import COMMON_WORDS, Guesser, total_bits
 from knotwork.llm.texts import text_function
+from knotwork.llm.tokens import ranked_words
 
 # Per kind, a pattern whose group is the secret, and the least length of that group.
 FIXED_PATTERNS = {
@@ -32,27 +33,41 @@ CONTEXTS = (
     r"""(?i:authorization["']?: *["']?(?:bearer|basic)) +([^\s"',;]+)""",
     r"://[^\s/:@]+:([^\s/@]+)@",
 )
-TEMPLATE_OPENINGS = ("${", "{{", "<", "[")
+# Values that only stand for a secret: slots of templates, variables, calls, lookups and dotted names.
+STAND_IN = re.compile(
+    r"""(?:\$[{(]|\{\{|[<\[]).* | \$[A-Z_]+ | [a-z_]+(?:\.[A-Za-z_]+)+\)?
+    | (?:[A-Za-z_]+\.)*[a-z_]{2}[A-Za-z_]*[(\[][\w.()\[\]]*""",
+    re.ASCII | re.VERBOSE,
+)
+# No attacker gets this far, so the exact cost of a dearer value is not worked out.
+UNGUESSABLE_BITS = 256
 KINDS = (*FIXED_PATTERNS, "password")
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, guess_bits: double, patterns: array<string>>>"
 REDACTED = "[REDACTED]"
 
 
 class Span(NamedTuple):
-    """A secret from `start` to before `end`, in code points, with its guess cost and the kinds of its segments."""
+    """A secret from `start` to before `end`, in code points, with its guess cost and the kinds of its segments.
+
+    Only values in a credential's context are costed. Those that take `UNGUESSABLE_BITS` or more cost infinity.
+    """
 
     kind: str
     start: int
     end: int
-    guess_bits: float
-    patterns: list[str]
+    guess_bits: float | None = None
+    patterns: list[str] | None = None
 
 
 class SecretScanner:
-    """Reports a value in context if it takes `2 ** min_guess_bits` guesses or more from one who knows `words`."""
+    """Reports a value in context if it takes `2 ** min_guess_bits` guesses or more from one who knows `words`.
+
+    By default these are frequent passwords and placeholders, followed by the `ranked_words` of a tokenizer.
+    """
 
-    def __init__(self, min_guess_bits: float = 36.0, words: Sequence[str] = COMMON_WORDS):
-        self._min_guess_bits, self._guesser = min_guess_bits, Guesser(words)
+    def __init__(self, min_guess_bits: float = 36.0, words: Sequence[str] | None = None):
+        self._min_guess_bits = min_guess_bits
+        self._guesser = Guesser([*COMMON_WORDS, *ranked_words()] if words is None else words)
 
     def spans(self, text: str) -> list[Span]:
         """All secrets by start, then in the order of `KINDS`. Spans of different kinds may overlap."""
@@ -61,12 +76,12 @@ class SecretScanner:
         def span(kind: str, match: re.Match) -> Span:
             value = match[match.lastindex]
             if value not in costs:
-                segments = self._guesser.cheapest(value)
-                costs[value] = total_bits(segments), sorted({segment.kind for segment in segments})
+                segments = self._guesser.cheapest(value, below=max(UNGUESSABLE_BITS, self._min_guess_bits))
+                costs[value] = total_bits(segments), sorted({segment.kind for segment in segments or ()})
             return Span(kind, *match.span(match.lastindex), *costs[value])
 
         found = [
-            span(kind, match)
+            span(kind, match) if kind == "assign" else Span(kind, *match.span(1))
             for kind, (pattern, least_length) in FIXED_PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least_length
@@ -74,7 +89,7 @@ class SecretScanner:
         taken = {(fixed.start, fixed.end) for fixed in found}
         for match in (match for pattern in CONTEXTS for match in re.finditer(pattern, text, re.ASCII)):
             place = match.span(match.lastindex)
-            if place not in taken and not text.startswith(TEMPLATE_OPENINGS, place[0]):
+            if place not in taken and not STAND_IN.fullmatch(text, *place):
                 taken.add(place)
                 if (candidate := span("password", match)).guess_bits >= self._min_guess_bits:
                     found.append(candidate)

@@ -1,4 +1,4 @@
-"""Mergeable quantile sketches of non-negative numbers, as rows `(keys..., bucket, count)`.
+"""Mergeable quantile sketches of non-negative numbers, as rows `(keys..., bucket, count, weight)`.
 
 Buckets grow geometrically (Masson, Rim and Lee, "DDSketch", 2019), so a quantile is off by at most
 `RELATIVE_ERROR` and twelve orders of magnitude take 1,400 rows. Sketches merge by adding counts. No step is
@@ -7,7 +7,7 @@ random, so the answer depends neither on partitioning nor on retried tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -16,25 +16,51 @@ GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 ZERO_BUCKET = -(2**20)
 
 
-def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One sketch of `value` per group, leaving out nulls. Each task sketches its own rows before the shuffle."""
-    bucket = F.coalesce(F.ceil(F.log(GROWTH, value)), F.lit(ZERO_BUCKET))
-    return rows.where(F.isnotnull(value)).groupBy(*keys, bucket.alias("bucket")).count()
+def sketch(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
+    """One sketch of `value` per group, leaving out nulls. Each task sketches its own rows before the shuffle.
+
+    `weight` is SQL for how much a row counts towards the quantiles.
+    """
+    bucket = F.coalesce(F.ceil(F.log(GROWTH, value)), F.lit(ZERO_BUCKET)).alias("bucket")
+    counted = rows.where(F.isnotnull(value)).select(*keys, bucket, F.expr("1L AS count"), F.expr(f"{weight} AS weight"))
+    return merge(counted, keys)
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine the sketches that agree on `keys`, be they of finer groups or of separate runs."""
-    return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
+    return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"), F.sum("weight").alias("weight"))
+
+
+def blended(sketches: DataFrame, keys: Sequence[str], wider: DataFrame, rows: float) -> DataFrame:
+    """Each group's sketch as if it had so many more `rows`, drawn from the `wider` sketch that it belongs to."""
+    shared = [key for key in keys if key in wider.columns]
+
+    def share(*group: str) -> Column:
+        return F.col("weight") / F.sum("weight").over(Window.partitionBy(*group))
+
+    own = merge(sketches, keys).withColumn("weight", share(*keys) * F.sum("count").over(Window.partitionBy(*keys)))
+    lent = wider.select(*shared, "bucket", F.lit(0).alias("count"), (rows * share(*shared)).alias("weight"))
+    return merge(own.unionByName(sketches.select(*keys).distinct().join(lent, shared)), keys)
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group, its `count` and for each `{column: share}` the least value that this share of rows stays within."""
-    group = Window.partitionBy(*keys)
-    ranked = merge(sketches, keys).withColumns(
+    """Per group, its `count` and for each `{column: share}` the least value that this share of weight stays within."""
+    found = (F.expr(quantile(f"{share}D")).alias(name) for name, share in shares.items())
+    return cumulated(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+
+
+def quantile(share: str) -> str:
+    """A SQL aggregate for a quantile of `cumulated` buckets."""
+    return f"min(if(share >= {share}, value, NULL))"
+
+
+def cumulated(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bucket with its `value`, the `share` of its group's weight up to there, and the share of `zeros`."""
+    group, at_zero = Window.partitionBy(*keys), F.expr(f"if(bucket = {ZERO_BUCKET}, weight, 0)")
+    return merge(sketches, keys).withColumns(
         {
-            "share": F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group),
+            "share": F.sum("weight").over(group.orderBy("bucket")) / F.sum("weight").over(group),
+            "zeros": F.sum(at_zero).over(group) / F.sum("weight").over(group),
             "value": 2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1),
         }
     )
-    found = (F.min(F.when(F.col("share") >= share, F.col("value"))).alias(name) for name, share in shares.items())
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *found)

@@ -15,11 +15,21 @@ class SuffixArray:
     def ranges(self, query: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each suffix of `query`, the range of `order` whose suffixes share its first `lengths` tokens.
 
-        The query must end in a token that the shard lacks. Two binary searches narrow each range token by token.
+        The query must end in a token that the shard lacks, which is any negative one. A suffix that has one among those
+        tokens is not searched. One binary search places the others by their first few tokens, packed into one number,
+        and two more for each further token narrow the ranges that are not empty yet.
         """
-        low, high = np.zeros(len(query), np.int64), np.full(len(query), len(self.order))
-        for depth in range(lengths.max(initial=0)):
-            starts = np.flatnonzero((depth < lengths) & (low < high))
+        lacking = np.flatnonzero(query < 0)
+        starts = np.flatnonzero(np.repeat(lacking, np.diff(lacking, prepend=-1)) - np.arange(len(query)) >= lengths)
+        bits = int(self.tokens.max() + 1).bit_length()
+        packed, low, high = 62 // bits, np.zeros(len(query), np.int64), np.zeros(len(query), np.int64)
+        spare = bits * np.maximum(packed - lengths[starts], 0)
+        heads, wanted = _packed(self.tokens, packed, bits)[self.order], _packed(query, packed, bits)[starts] >> spare
+        ascending = np.argsort(wanted << spare)
+        starts, wanted, spare = starts[ascending], wanted[ascending], spare[ascending]
+        low[starts], high[starts] = np.searchsorted(heads, wanted << spare), np.searchsorted(heads, wanted + 1 << spare)
+        for depth in range(packed, lengths.max(initial=0)):
+            starts = starts[(depth < lengths[starts]) & (low[starts] < high[starts])]
             wanted = query[starts + depth]
             low[starts] = self._first_reaching(wanted, depth, low[starts], high[starts])
             high[starts] = self._first_reaching(wanted + 1, depth, low[starts], high[starts])
@@ -48,6 +58,14 @@ class SuffixArray:
         return low
 
 
+def _packed(tokens: np.ndarray, count: int, bits: int) -> np.ndarray:
+    """For each place, the `count` tokens from there on as one number that orders like them."""
+    padded, numbers = np.pad(np.maximum(tokens, 0), (0, count)), np.zeros(len(tokens), np.int64)
+    for depth in range(count):
+        numbers = numbers << bits | padded[depth : depth + len(tokens)]
+    return numbers
+
+
 def _sorted_suffixes(tokens: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes that are still tied (Larsson and Sadakane, 2007)."""
     count = len(tokens)

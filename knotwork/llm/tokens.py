@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -32,6 +33,21 @@ def id_bytes(ids) -> bytes:
     return np.asarray(ids, ID_TYPE).tobytes()
 
 
+def ranked_words(path: str | None = None) -> list[str]:
+    """The whole words of a byte-level tokenizer, which it learnt in the order of their frequency.
+
+    `path` defaults to a file in the folder that TOKENIZER_DIR names; if there is neither, there are no words.
+    """
+    if not (path or "TOKENIZER_DIR" in os.environ):
+        return []
+    vocabulary = json.loads(_read_definition(path))["model"]["vocab"]
+    return [token[1:] for token in sorted(vocabulary, key=vocabulary.get) if re.fullmatch("Ġ[A-Za-z]{3,}", token)]
+
+
+def _read_definition(path: str | None) -> str:
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+
+
 class Encoder:
     """A tokenizer that travels with the tasks, so executors need no copy of its file.
 
@@ -40,7 +56,7 @@ class Encoder:
     """
 
     def __init__(self, path: str | None = None, specials_as_text: bool = False):
-        self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+        self._definition = _read_definition(path)
         self._specials_as_text = specials_as_text
         definition = json.loads(self._definition)
         self.is_byte_level = _is_plain_byte_level(definition)

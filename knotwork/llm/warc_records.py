@@ -14,8 +14,6 @@ PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 BLANK_LINE = b"\r\n\r\n"
 FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*)\r\n")
-# More lines than this after the magic are taken for payload, which keeps the cost of a false start bounded.
-MAX_HEADER_LINES = 1024
 INFLATE_BYTES = 2**13
 COMPRESSION_LEVEL = 4
 
@@ -60,7 +58,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str] | None:
     if stream.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         return None
     fields, name = {}, None
-    for _ in range(MAX_HEADER_LINES):
+    while True:
         line = stream.readline()
         if field := FIELD.fullmatch(line):
             name = field[1].decode().lower()
@@ -70,7 +68,6 @@ def _read_fields(stream: BinaryIO) -> dict[str, str] | None:
         else:
             is_whole = line == b"\r\n" and re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
             return fields if is_whole else None
-    return None
 
 
 def _member_end(stream: BinaryIO) -> int | None:

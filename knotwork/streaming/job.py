@@ -75,11 +75,7 @@ class StreamJob(ABC):
 
     def keep_settings(self, **settings) -> None:
         """Note the settings that the stored state depends on, and refuse to resume with others."""
-        path = f"{self.folder}/settings.json"
-        if not files.exists(self.spark, path):
-            files.publish_json(self.spark, path, settings)
-        elif (kept := files.read_json(self.spark, path)) != settings:
-            raise ValueError(f"{self.folder} was started with {kept}; name another folder for {settings}.")
+        files.keep_unchanged(self.spark, f"{self.folder}/settings.json", settings)
 
     def table(self, name: str, columns: str, merge: Merge = appended, lookup: Sequence[str] = ()) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.folder}/{name}", columns, merge, lookup=lookup)

@@ -35,6 +35,19 @@ PAGES = {
     "odd wrappers": f'<form><div class="has-sidebar"><article>{STORY}</article><aside>{LINKS}</aside></div></form>',
     "no wrapper": f"<nav>{LINKS}</nav>{STORY}<footer>All rights reserved.</footer>",
     "no furniture": STORY,
+    "an empty comment": f"<!--><article>{STORY}<!---></article><!-- x --!>",
+    "a topic as class": f'<nav>{LINKS}</nav><article class="post tag-cookies">{STORY.replace("h1", "h2")}</article>',
+    "a category below the title": STORY.replace("</h1>", '</h1><article class="post category-social">') + "</article>",
+    "vaguely named links": f'<article>{STORY}<div class="acme-related"><h3>More</h3>{LINKS}</div></article>',
+}
+PAGES |= {
+    opening: f"<nav>{LINKS}</nav><article><h1>Fog at sea</h1><p>{FIRST}</p><{opening}><p>{SECOND}</p></article>"
+    for opening in (
+        'section id="discussion"',
+        'section id="related-work"',
+        'section id="binary-search"',
+        'div class="overflow-hidden"',
+    )
 }
 
 

@@ -1,6 +1,8 @@
+from collections import Counter
 from importlib import resources
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from knotwork.llm.tokens import ID_TYPE, Encoder
@@ -42,6 +44,23 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, tmp_path, f
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), folder).count() == packed.count()
+    documents.limit(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="was started with"):
+        corpus_pipeline.run(spark, str(tmp_path), folder)
+
+
+def test_every_stage_takes_odd_rows(spark, small):
+    odd, stages = documents_of(spark, odd_rows()), dict(corpus_pipeline.STAGES)
+
+    def kept_by(name: str) -> Counter:
+        return Counter(rows_of(stages[name](spark, odd, small.folder).select("doc_id", "text")))
+
+    given = Counter(odd_rows())
+    assert kept_by("quality_classifier").items() <= given.items()
+    assert kept_by("simhash_near_dedup") == Counter(odd_rows()[n] for n in (0, 3, 4, 5, 7, 8, 10, 11))
+    assert kept_by("benchmark_decontamination") == kept_by("secret_scan") == given
+    first_pieces = stages["best_fit_packing"](spark, odd, small.folder).where("piece = 0").select("doc_id")
+    assert Counter(rows_of(first_pieces)) == Counter((doc_id,) for doc_id, _ in odd_rows())
 
 
 def test_every_stage_takes_an_empty_table(spark, medium):

@@ -1,11 +1,22 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from knotwork.llm import jobs, sketches
-from knotwork.llm.quality_rules import QualityRules, apply_quality_rules, filter_by_rules, measure_text
+from knotwork.llm.quality_rules import (
+    COUNTS,
+    SIGNALS,
+    QualityRules,
+    apply_quality_rules,
+    filter_by_rules,
+    learn_fences,
+    measure_text,
+    sketch_signals,
+)
 from knotwork.plans.frames import literal_rows
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -45,7 +56,7 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
     rows = [(n, prose(n, 80), "en", "news") for n in range(100)]
     rows += [(n, marked_up(n), "en", None) for n in range(100, 120)]
     rows += [(200, marked_up(200), "en", "news"), (201, marked_up(201), "en", "tiny"), (202, prose(0, 80), None, None)]
-    verdicts = apply_quality_rules(documents_of(spark, rows), QualityRules(min_group_size=20))
+    verdicts = apply_quality_rules(documents_of(spark, rows), QualityRules(borrowed=20))
     assert_same_rows(verdicts.where("NOT kept").select("doc_id", "outliers"), [(200, ["symbols"]), (201, ["symbols"])])
 
 
@@ -69,3 +80,45 @@ def test_the_job_keeps_clean_documents_and_drops_junk(spark, medium):
     judged = [(labels[doc_id]["quality"], kept) for doc_id, kept in passed_base.items() if doc_id in labels]
     assert np.mean([kept for quality, kept in judged if quality]) >= 0.98
     assert np.mean([kept for quality, kept in judged if not quality]) <= 0.05
+
+
+def test_fences_follow_each_source_s_tail_and_take_no_step_at_any_size(spark):
+    def source(name: str, size: int, symbols: int) -> list[tuple]:
+        return [("en", name, 100, 500, symbols * (n < 20), 0, 0, 0, 1, 0) for n in range(size)]
+
+    rows = [*source("plain", 300, 0), *source("wiki", 100, 10), *source("code", 99, 80), *source("more code", 100, 80)]
+    measured = literal_rows(spark, rows, ", ".join(["lang string, source string", *(f"{n} bigint" for n in COUNTS)]))
+    fences = learn_fences(sketch_signals(measured))
+    high = dict(rows_of(fences.selectExpr("group.source", "fences['symbols'].high")))
+    assert high["plain"] < high["wiki"] / 2 < high["code"] / 4
+    assert high["code"] == pytest.approx(high["more code"], rel=0.02)
+
+
+def test_verdicts_equal_those_of_exact_quantiles_within_the_sketch_s_error(spark, medium):
+    judged = apply_quality_rules(spark.read.parquet(f"{medium.folder}/documents.parquet")).toPandas()
+    must_go, may_go = judged.base_failed.copy(), judged.base_failed.copy()
+    for signal in SIGNALS:
+        values, weights = (judged[signal.count] / judged[signal.per]).fillna(0), np.ceil(judged[signal.per] ** 0.5)
+        chance = (2 * values / judged[signal.events or signal.count] ** 0.5).fillna(0)
+        for lang, source in set(zip(judged.lang, judged.source, strict=True)):
+            shares, in_group = weights / weights.sum(), (judged.lang == lang) & (judged.source == source)
+            for own in (weights * (judged.lang == lang), weights * in_group):
+                shares = (own / own.sum() * (own > 0).sum() + 100 * shares) / ((own > 0).sum() + 100)
+            zeros = shares[values == 0].sum()
+            wanted = [0.25, 0.75, 0.25 + 0.75 * zeros]
+            lower, upper, step = np.quantile(values, wanted, weights=shares, method="inverted_cdf")
+            margin, error = 3 * (upper - lower + zeros * (1 - zeros) * step), 0.0101 * (7 * upper + step)
+            below = (lower - margin - values - chance) if signal.may_be_too_low else pd.Series(-1, values.index)
+            beyond = np.maximum(values - chance - upper - margin, below)
+            must_go |= in_group & (beyond > error)
+            may_go |= in_group & (beyond > -error) & (values > 0)
+    assert not (judged.kept & must_go).any() and (judged.kept | may_go).all() and (must_go == may_go).mean() > 0.9
+
+
+def test_a_long_text_takes_a_few_times_its_size():
+    text = prose(1, 100_000).encode() * 4
+    tracemalloc.start()
+    assert measure_text(text)[4] > 399_000
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(text)

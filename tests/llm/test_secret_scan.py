@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 from functools import cache
+from itertools import groupby, pairwise
+from math import log2
 
 import pyarrow as pa
 import pytest
 
 from knotwork.cli import main
-from knotwork.llm import jobs
+from knotwork.llm import guesses, jobs
 from knotwork.llm.guesses import CHARACTER_BITS, SEGMENT_BITS, Guesser, total_bits
 from knotwork.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
 from tests.llm.corpus import documents_of, odd_rows
@@ -17,6 +19,7 @@ from tests.support import assert_same_rows
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX = "0123456789abcdef" * 2
+KEYBOARDS = [guesses._steps_between_keys(rows) for rows in guesses.LAYOUTS]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -41,20 +44,44 @@ def test_each_kind_of_segment_is_recognised(value, kinds):
     assert [segment.kind for segment in Guesser().cheapest(value)] == kinds
 
 
-def test_no_segmentation_is_cheaper():
-    guesser, draw = Guesser(), random.Random(1)
+def prices(piece: str):
+    """The cost of a piece as every kind of segment that it is, each worked out from its definition."""
+    yield sum(map(CHARACTER_BITS.get, piece))
+    capitals = sum(map(str.isupper, piece))
+    for word in {piece.lower(), piece.lower().translate(guesses.LOOKALIKES)}.intersection(guesses.COMMON_WORDS):
+        case_bits = min(capitals, 1) if piece.isupper() or piece.istitle() else capitals
+        yield log2(guesses.COMMON_WORDS.index(word) + 1) + case_bits + sum(map(str.__ne__, word, piece.lower()))
+    yield from (log2(strings) for pattern, strings in guesses.DATES.items() if re.fullmatch(pattern, piece))
+    if (period := (2 * piece).index(piece, 1)) < len(piece):
+        yield least_bits(piece[:period]) - SEGMENT_BITS + log2(len(piece) / period)
+    keys = piece.lower().translate(guesses.UNSHIFTED)
+    for steps in KEYBOARDS:
+        if len(keys) >= 3 and all(moves := [steps.get(pair) for pair in pairwise(keys)]):
+            yield log2(len(steps) / 6) + sum(log2(6 * len(list(run))) for _, run in groupby(moves)) + (keys != piece)
+
+
+@cache
+def least_bits(value: str) -> float:
+    cuts = range(1, len(value) + 1)
+    return min((SEGMENT_BITS + min(prices(value[:cut])) + least_bits(value[cut:]) for cut in cuts), default=0)
 
-    @cache
-    def least_bits(value: str, start: int) -> float:
-        steps = [(segment.end, segment.bits) for segment in guesser.patterns(value) if segment.start == start]
-        steps += [(end, sum(map(CHARACTER_BITS.get, value[start:end]))) for end in range(start + 1, len(value) + 1)]
-        return min((SEGMENT_BITS + bits + least_bits(value, end) for end, bits in steps), default=0)
 
-    for _ in range(60):
-        value = "".join(draw.choices(["pass", "word", "me", "1999", "0101", "asdf", "zz", "Q", "7", "#"], k=5))
+def test_no_segmentation_is_cheaper():
+    guesser, draw = Guesser(), random.Random(1)
+    pieces = ["pass", "word", "me", "1999", "0101", "asdf", "zz", "Q", "7", "#", "efgh", "rty", "GHJ", "meme", "aaa"]
+    values = ["passwordefghijklmnop", "secretyuiop", "abababpassab"]
+    values += ["".join(draw.choices(pieces, k=5)) for _ in range(200)]
+    for value in values + ["".join(draw.choices("asw1", [6, 3, 1, 1], k=18)) for _ in range(200)]:
         segments = guesser.cheapest(value)
         assert "".join(value[segment.start : segment.end] for segment in segments) == value
-        assert total_bits(segments) == pytest.approx(least_bits(value, 0))
+        assert total_bits(segments) == pytest.approx(least_bits(value))
+        assert guesser.cheapest(value, below=40) == (segments if total_bits(segments) < 40 else None)
+
+
+@pytest.mark.parametrize("width", [32, 33, 700])
+def test_a_second_copy_of_a_unit_of_any_length_costs_one_bit(width):
+    unit = random.Random(width).randbytes(width).hex()[:width]
+    assert total_bits(Guesser().cheapest(2 * unit)) == pytest.approx(total_bits(Guesser().cheapest(unit)) + 1)
 
 
 def test_fixed_patterns_agree_with_plain_regular_expressions():
@@ -75,6 +102,9 @@ def test_fixed_patterns_agree_with_plain_regular_expressions():
         ("Authorization: Bearer mF9zB5fz41JqM", ["mF9zB5fz41JqM"]),
         ("pwd=changeme, pwd: xxxxxxxxxxxxxxxx, pwd=qwerty123456, pwd=${DB_PASSWORD_X7}", []),
         ("the password is unforgettable, and x7#Qm9!vLp stands alone", []),
+        ("pwd: elephant, credentials: available on request, pwd: passwordefghijklmnop", []),
+        ("pwd = os.getcwd(), pwd = self.options.vaultKey, pwd = lookup_xq['db'], pwd=$PGXQZ_PW", []),
+        pytest.param(f"pwd={'ab' * 20_000}", [], id="a long repeat"),
     ],
 )
 def test_values_in_context_count_if_they_are_hard_to_guess(text, secrets):
