@@ -1,22 +1,17 @@
 """A property graph: a schema and one DataFrame per vertex and edge type."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
+from knotwork.plans.patches import StoredTable, combined, patched
 from knotwork.schema import Attribute, EdgeType, ElementType, GraphSchema
 
 SWAPPED_ENDS = {"from_type": "to_type", "from_id": "to_id", "to_type": "from_type", "to_id": "from_id"}
-# What a merge records on each row, for `PropertyGraph.audited_table`.
-EXISTED = "_existed"
-WRITES = "_writes"
-# Marks the rows of a patch that take their key out of the table.
-REMOVED = "_removed"
 
 
 class Vertex(NamedTuple):
@@ -31,8 +26,8 @@ class PropertyGraph:
     `ledgers` are bookkeeping tables that are versioned with the data, such as the requests applied so
     far, and `notes` are small JSON values of the same sort. `dropped_types` remembers what was removed.
 
-    `origin` is the store and version that the graph was loaded from. `locations` tells where its unchanged
-    tables are stored and `patches` holds the changed rows of others, so that a commit writes little else.
+    `origin` is the store and version that the graph was loaded from. `stored` has its unchanged tables and
+    ledgers, and `patches` holds the changed rows of others, so that a commit writes little else.
     """
 
     spark: SparkSession
@@ -42,9 +37,24 @@ class PropertyGraph:
     notes: Mapping[str, Any] = field(default_factory=dict)
     dropped_types: frozenset[str] = frozenset()
     origin: tuple[str, int] | None = None
-    locations: Mapping[str, str] = field(default_factory=dict)
+    stored: Mapping[str, StoredTable] = field(default_factory=dict)
     patches: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def locations(self) -> dict[str, str]:
+        """Where each unchanged table was last written."""
+        return {name: table.location for name, table in self.stored.items()}
+
+    def key_of(self, name: str) -> list[str]:
+        """The key of a type. That of a ledger is its first column, and need not be unique."""
+        return self.ledgers[name].columns[:1] if name in self.ledgers else list(self.schema.type(name).key)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a type or ledger with one of the saved `keys`. Of a stored table, little else is read."""
+        rows, key = self.ledgers[name] if name in self.ledgers else self.table(name), self.key_of(name)
+        found = self.stored[name].lookup(keys) if name in self.stored else rows.join(keys.select(*key), key, "semi")
+        return found.select(*rows.columns)
+
     def audited_table(self, name: str) -> DataFrame:
         """A type's table, along with any columns in which the last merge recorded what it did."""
         if name in self.tables:
@@ -98,10 +108,18 @@ class PropertyGraph:
         self, tables: Mapping[str, DataFrame], patches: Mapping[str, DataFrame] | None = None
     ) -> "PropertyGraph":
         """Replace tables. `patches` may give, for the same names, just the rows in which they differ."""
-        unchanged = {name: path for name, path in self.locations.items() if name not in tables}
-        pending = {name: rows for name, rows in self.patches.items() if name not in tables}
-        pending |= {name: rows for name, rows in (patches or {}).items() if name in self.locations}
-        return replace(self, tables={**self.tables, **tables}, locations=unchanged, patches=pending)
+        pending = {
+            name: combined([self.patches[name], rows], self.key_of(name)) if name in self.patches else rows
+            for name, rows in (patches or {}).items()
+        }
+        return replace(self._changed(tables, pending), tables={**self.tables, **tables})
+
+    def _changed(self, names: Collection[str], pending: Mapping[str, DataFrame]) -> "PropertyGraph":
+        """Note that tables differ from their stored form, by just the `pending` rows unless they were replaced."""
+        patches = {name: rows for name, rows in self.patches.items() if name not in names}
+        patches |= {name: rows for name, rows in pending.items() if name in self.stored or name in self.patches}
+        stored = {name: table for name, table in self.stored.items() if name not in names}
+        return replace(self, stored=stored, patches=patches)
 
     def with_patches(self, patches: Mapping[str, DataFrame]) -> "PropertyGraph":
         """Put rows in the place of those with their keys, or take these out where `_removed` is true."""
@@ -130,11 +148,14 @@ class PropertyGraph:
         return self.with_type(element, table)
 
     def with_ledger_entries(self, name: str, entries: DataFrame) -> "PropertyGraph":
-        return self.with_ledger(name, self.ledgers[name].unionByName(entries) if name in self.ledgers else entries)
+        ledger, pending = (
+            earlier[name].unionByName(entries) if name in earlier else entries
+            for earlier in (self.ledgers, self.patches)
+        )
+        return replace(self._changed([name], {name: pending}), ledgers={**self.ledgers, name: ledger})
 
     def with_ledger(self, name: str, ledger: DataFrame) -> "PropertyGraph":
-        unchanged = {known: path for known, path in self.locations.items() if known != name}
-        return replace(self, ledgers={**self.ledgers, name: ledger}, locations=unchanged)
+        return replace(self._changed([name], {}), ledgers={**self.ledgers, name: ledger})
 
     def subgraph(self, type_names: Iterable[str]) -> "PropertyGraph":
         """Keep the named types. Edges go with the vertex type at either of their ends."""
@@ -152,7 +173,7 @@ class PropertyGraph:
             self,
             schema=schema,
             tables={name: table for name, table in self.tables.items() if name not in gone},
-            locations={name: path for name, path in self.locations.items() if name not in gone},
+            stored={name: table for name, table in self.stored.items() if name not in gone},
         ).with_tables({edge.name: self._edges_within(edge, schema) for edge in narrowed})
 
     def _edges_within(self, edge: EdgeType, schema: GraphSchema) -> DataFrame:
@@ -160,17 +181,6 @@ class PropertyGraph:
         return conform(kept, schema, edge.name).select(*edge.columns)
 
 
-def patched(table: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """A table under patches, oldest first. Only the rows of the last one count as just written."""
-
-    def overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(newer.select(*key), list(key), "left_anti")
-        return union_all([untouched.withColumns({EXISTED: F.lit(True), WRITES: F.expr("0L")}), newer])
-
-    rows = overlaid(table, reduce(overlaid, patches))
-    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
-
-
 def swap_ends(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(*(f"`{SWAPPED_ENDS.get(name, name)}` AS `{name}`" for name in edges.columns))
 

@@ -97,7 +97,7 @@ def featurize_split_and_batch(
     Started again on the same folder, it goes on after the last job that was finished.
     """
     store = graph_store(spark, output_dir)
-    if "Cite" not in (graph := current_graph(store, data_dir, "Cite")).locations:
+    if "Cite" not in (graph := current_graph(store, data_dir, "Cite")).stored:
         store.commit(without_self_citations(graph))
     add_vertex_features(spark, store.path)
     split_stored_edges(spark, store.path, seed=batching.seed)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph import EXISTED, WRITES, PropertyGraph
+from knotwork.graph import PropertyGraph
 from knotwork.jobs.tables import (
     LIKES,
     MOVIE,
@@ -19,6 +19,7 @@ from knotwork.jobs.tables import (
 from knotwork.operators.statistics import edge_counts_by_vertex, type_counts
 from knotwork.operators.upserts import ColumnMapping, upsert_frames
 from knotwork.plans.frames import union_all, use_all_cores
+from knotwork.plans.patches import EXISTED, WRITES
 from knotwork.plans.workspace import output_folder, scratch_folder, tidy, write_table, write_tables
 from knotwork.schema import Attribute, EdgeType, GraphSchema, VertexType
 from knotwork.sources.datasets import ingest, write_dataset

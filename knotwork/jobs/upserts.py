@@ -5,12 +5,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph import WRITES, PropertyGraph
-from knotwork.jobs.tables import LIKES, REFERS, SCHEMA, current_graph, graph_store, read_feed, read_table
+from knotwork import files
+from knotwork.graph import PropertyGraph
+from knotwork.jobs.tables import (
+    LIKES,
+    REFERS,
+    SCHEMA,
+    SOURCE_TABLES,
+    current_graph,
+    graph_store,
+    read_feed,
+    read_table,
+    table_path,
+)
 from knotwork.operators.effects import KEEP, NAMED_OPERATORS, OVERWRITE
 from knotwork.operators.requests import VERTEX_MUST_EXIST, UpsertPolicy, apply_upserts
 from knotwork.operators.schema_changes import AddType, apply_edits
 from knotwork.operators.upserts import upsert_frame, upsert_with_operators
+from knotwork.plans.patches import WRITES
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, output_folder, tidy, write_tables
 from knotwork.schema import EdgeType, GraphSchema, VertexType
@@ -45,6 +57,12 @@ def _apply(store: GraphStore, data_dir: str, policy: UpsertPolicy, *seeded: str)
     return store.commit(*apply_upserts(graph, read_table(store.spark, data_dir, "write_requests"), policy))
 
 
+def _kept_types(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[str]:
+    """The types that must start from their source tables, if these exist, because later jobs may build on them."""
+    paths = {name: table_path(data_dir, SOURCE_TABLES[name]) for name in CLIENT_ATTRIBUTES}
+    return [name for name, path in paths.items() if output_dir and files.exists(spark, path)]
+
+
 @tidy
 def upsert_documents_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read nested upsert payloads as one row per written attribute, and set the unparsable ones aside."""
@@ -79,8 +97,8 @@ def upsert_edges_guarded(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply upserts under their insert-only, update-only and ends-must-exist modes, and report on each."""
     scope = "v_type IN ('Person', 'Movie') AND (e_type IS NULL OR to_type IN ('Person', 'Movie'))"
-    store = graph_store(spark, output_dir)
-    _apply(store, data_dir, UpsertPolicy(CLIENT_ATTRIBUTES, scope, validate=False), "Person", "Movie")
+    store, policy = graph_store(spark, output_dir), UpsertPolicy(CLIENT_ATTRIBUTES, scope, validate=False)
+    _apply(store, data_dir, policy, "Person", "Movie", *_kept_types(spark, data_dir, output_dir))
     parsable = store.report("requests").where("outcome <> 'unparsable'")
     return parsable.select(
         "request_id", "accepted_vertices", "skipped_vertices", "accepted_edges", "skipped_edges", "offenders"
@@ -91,7 +109,7 @@ def upsert_modes_report(spark: SparkSession, data_dir: str, output_dir: str | No
 def upsert_atomic_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate upserts against the schema and commit the sound ones; an atomic request is all or nothing."""
     store = graph_store(spark, output_dir)
-    _apply(store, data_dir, UpsertPolicy(CLIENT_ATTRIBUTES, modes=()))
+    _apply(store, data_dir, UpsertPolicy(CLIENT_ATTRIBUTES, modes=()), *_kept_types(spark, data_dir, output_dir))
     return store.report("requests").select("request_id", "entries", "invalid", "applied", "outcome")
 
 

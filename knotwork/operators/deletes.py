@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.conditions import Condition, as_order
 from knotwork.graph import PropertyGraph, conform, swap_ends
-from knotwork.operators.integrity import barred_ledger, without_vertices
+from knotwork.operators.integrity import keys_at_vertices, with_barred, without_vertices
 from knotwork.operators.merging import Outcome
 from knotwork.operators.reads import EDGE_COLUMNS, EdgeLookup, select_vertices, stack_edges
 from knotwork.plans.frames import union_all
+from knotwork.plans.patches import removals
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.workspace import materialize
 
@@ -37,16 +38,13 @@ def delete_vertices(graph: PropertyGraph, ids: Mapping[str, DataFrame], permanen
     """
     touched = [*ids]
     touched += [e.name for e in graph.schema.edge_types if any(end in ids for pair in e.ends for end in pair)]
-    remaining = graph.with_tables({name: without_vertices(graph, name, graph.table(name), ids) for name in touched})
-    counts = []
+    patches = {name: removals(keys_at_vertices(graph, name, ids)) for name in touched}
+    tables = {name: without_vertices(graph, name, graph.table(name), ids) for name in touched}
+    remaining, counts = graph.with_tables(tables, patches), []
     for v_type, doomed in ids.items():
-        found = graph.table(v_type).join(doomed, "v_id", "left_semi")
-        counts.append(found.selectExpr(f"'{v_type}' AS type_name", "count(*) AS deleted"))
+        counts.append(patches[v_type].selectExpr(f"'{v_type}' AS type_name", "count(*) AS deleted"))
         if permanent or "is_permanent" in doomed.columns:
-            barred = (doomed if permanent else doomed.where("is_permanent")).select("v_id").distinct()
-            if barred_ledger(v_type) in graph.ledgers:
-                barred = barred.join(graph.ledgers[barred_ledger(v_type)], "v_id", "left_anti")
-            remaining = remaining.with_ledger_entries(barred_ledger(v_type), barred)
+            remaining = with_barred(remaining, v_type, doomed if permanent else doomed.where("is_permanent"))
     return Outcome(remaining, {"deleted": union_all(counts)})
 
 
@@ -67,14 +65,15 @@ def delete_edges(
     discriminators = {name for e_type in e_types for name in graph.schema.edge_type(e_type).discriminators}
     doomed = materialize(doomed.select(*EDGE_COLUMNS, *discriminators))
 
-    tables, counts = {}, []
+    tables, patches, counts = {}, {}, []
     for edge in graph.schema.edge_types:
         keys = doomed.limit(0)
         if not {edge.name, edge.reverse_name}.isdisjoint(e_types):
             keys = _stored_keys(graph, edge.name, doomed)
             tables[edge.name] = graph.table(edge.name).join(keys, edge.key, "left_anti")
+            patches[edge.name] = removals(keys)
         counts.append(keys.selectExpr(f"'{edge.name}' AS type_name", "count(*) AS deleted"))
-    return Outcome(graph.with_tables(tables), {"deleted": union_all(counts)})
+    return Outcome(graph.with_tables(tables, patches), {"deleted": union_all(counts)})
 
 
 def _stored_keys(graph: PropertyGraph, e_type: str, seen: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import WRITES
 from knotwork.operators.merging import Changes
+from knotwork.plans.patches import WRITES
 from knotwork.schema import Attribute
 
 OVERWRITE = "overwrite"

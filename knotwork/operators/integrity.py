@@ -1,6 +1,6 @@
 """Keeping edges consistent with the vertices at their ends."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +12,15 @@ BARRED_IDS = "barred_ids"
 
 
 def _filter_by_ends(
-    graph: PropertyGraph, e_type: str, edges: DataFrame, vertices: Mapping[str, DataFrame], how: str
+    graph: PropertyGraph,
+    e_type: str,
+    edges: DataFrame,
+    vertices: Mapping[str, DataFrame],
+    how: str,
+    ends: Sequence[str] = ENDS,
 ) -> DataFrame:
     edge, columns = graph.schema.edge_type(e_type), edges.columns
-    for end in ENDS:
+    for end in ends:
         id_type = graph.schema.id_type(edge.end_types(end))
         listed = [
             vertices[name].selectExpr(f"'{name}' AS {end}_type", f"CAST(v_id AS {id_type}) AS {end}_id")
@@ -44,6 +49,16 @@ def without_vertices(
     return rows.join(vertices[type_name].select("v_id"), "v_id", "left_anti") if type_name in vertices else rows
 
 
+def keys_at_vertices(graph: PropertyGraph, type_name: str, vertices: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys of the rows that `without_vertices` takes out of a type that they concern."""
+    element = graph.schema.type(type_name)
+    if element not in graph.schema.edge_types:
+        return graph.lookup(type_name, vertices[type_name]).select("v_id")
+    keys = graph.table(type_name).select(*element.key)
+    ends = (end for end in ENDS if not vertices.keys().isdisjoint(element.end_types(end)))
+    return union_all(_filter_by_ends(graph, type_name, keys, vertices, "left_semi", [end]) for end in ends).distinct()
+
+
 def ids_by_type(graph: PropertyGraph, vertices: DataFrame) -> dict[str, DataFrame]:
     """Divide `(v_type, v_id, ...)` rows by vertex type, with ids converted to that type's id type."""
     return {
@@ -63,3 +78,10 @@ def barred_ledger(v_type: str) -> str:
 def barred_vertices(graph: PropertyGraph) -> dict[str, DataFrame]:
     ledgers = {vertex.name: barred_ledger(vertex.name) for vertex in graph.schema.vertex_types}
     return {v_type: graph.ledgers[name] for v_type, name in ledgers.items() if name in graph.ledgers}
+
+
+def with_barred(graph: PropertyGraph, v_type: str, ids: DataFrame) -> PropertyGraph:
+    """Bar saved `v_id` rows from later upserts. The ledger gains those that it lacks."""
+    ledger, ids = barred_ledger(v_type), ids.select("v_id")
+    fresh = ids.join(graph.lookup(ledger, ids), "v_id", "left_anti") if ledger in graph.ledgers else ids
+    return graph.with_ledger_entries(ledger, fresh.distinct())

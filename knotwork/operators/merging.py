@@ -7,9 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import EXISTED, WRITES, PropertyGraph
+from knotwork.graph import PropertyGraph
 from knotwork.operators.integrity import ENDS, barred_vertices, without_vertices
 from knotwork.plans.frames import union_all
+from knotwork.plans.patches import EXISTED, WRITES
+from knotwork.plans.workspace import materialize
 
 
 class Outcome(NamedTuple):
@@ -34,10 +36,15 @@ def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> Prope
     """Apply changes by type name with one join per type.
 
     Edges create the ends that they lack. Permanently deleted vertices stay away, as do edges to them.
+    Of a stored type, just the rows that change are looked up, and just those are committed.
     """
+
+    def saved_for_lookup(name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if name in graph.stored else rows
+
     barred = barred_vertices(graph)
     changes = {
-        name: replace(change, rows=without_vertices(graph, name, change.rows, barred))
+        name: replace(change, rows=saved_for_lookup(name, without_vertices(graph, name, change.rows, barred)))
         for name, change in changes.items()
     }
     for v_type, ends in _edge_ends(graph, changes).items():
@@ -46,8 +53,8 @@ def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> Prope
         else:
             changes[v_type] = Changes(ends.selectExpr("v_id", f"0L AS {WRITES}"))
     return graph.with_tables(
-        {name: _merged(graph, name, change, "full") for name, change in changes.items()},
-        patches={name: _merged(graph, name, change, "right") for name, change in changes.items()},
+        {name: _merged(graph, name, graph.table(name), change) for name, change in changes.items()},
+        {name: _merged(graph, name, graph.lookup(name, change.rows), change) for name, change in changes.items()},
     )
 
 
@@ -62,10 +69,10 @@ def _edge_ends(graph: PropertyGraph, changes: Mapping[str, Changes]) -> dict[str
     return {v_type: union_all(frames).distinct() for v_type, frames in ends.items()}
 
 
-def _merged(graph: PropertyGraph, type_name: str, changes: Changes, how: str) -> DataFrame:
+def _merged(graph: PropertyGraph, type_name: str, present: DataFrame, changes: Changes) -> DataFrame:
     element = graph.schema.type(type_name)
-    stored = graph.table(type_name).withColumn(EXISTED, F.lit(True))
-    return stored.join(changes.rows, element.key, how).selectExpr(
+    joined = present.withColumn(EXISTED, F.lit(True)).join(changes.rows, element.key, "full")
+    return joined.selectExpr(
         *(f"{changes.values.get(name, f'`{name}`')} AS `{name}`" for name in element.columns),
         f"coalesce({EXISTED}, false) AS {EXISTED}",
         f"coalesce({WRITES}, 0) AS {WRITES}",

@@ -78,10 +78,10 @@ def apply_upserts(graph: PropertyGraph, requests: DataFrame, policy: UpsertPolic
     policy = policy or UpsertPolicy.for_schema(graph.schema)
     requests = requests.where("verb = 'upsert'")
     if policy.ledger in graph.ledgers:
-        requests = requests.join(graph.ledgers[policy.ledger], "request_id", "left_anti")
+        requests = requests.join(graph.lookup(policy.ledger, requests), "request_id", "left_anti")
     backlog = WriteRequests(requests)
     entries = _with_faults(graph.schema, backlog.entries().where(policy.scope), policy)
-    entries = _with_offenders(graph, materialize(_less_applied_writes(graph, entries, policy)), policy.modes)
+    entries = _with_offenders(graph, materialize(_less_applied_writes(graph, backlog, entries, policy)), policy.modes)
     accepted = entries.where("fault IS NULL AND size(offenders) = 0")
     pending = accepted.where("is_pending")
 
@@ -108,7 +108,9 @@ def apply_upserts(graph: PropertyGraph, requests: DataFrame, policy: UpsertPolic
     return Outcome(merged, reports)
 
 
-def _less_applied_writes(graph: PropertyGraph, entries: DataFrame, policy: UpsertPolicy) -> DataFrame:
+def _less_applied_writes(
+    graph: PropertyGraph, backlog: WriteRequests, entries: DataFrame, policy: UpsertPolicy
+) -> DataFrame:
     """Take the writes that were applied before out of the entries.
 
     Adds `written`, the attributes that the policy would write, or null if it does not write the entry's type, and
@@ -122,7 +124,7 @@ def _less_applied_writes(graph: PropertyGraph, entries: DataFrame, policy: Upser
     written = F.expr(f"CASE {' '.join(by_type)} END")
     if APPLIED_WRITES not in graph.ledgers:
         return entries.withColumns({"written": written, "is_pending": F.lit(True)})
-    applied = graph.ledgers[APPLIED_WRITES].groupBy("request_id", "entry")
+    applied = graph.lookup(APPLIED_WRITES, backlog.parsed).groupBy("request_id", "entry")
     undone = {
         "writes": F.expr("filter(writes, write -> array_contains(done, write.attribute) IS NOT TRUE)"),
         "upsert_mode": F.expr("if(done IS NULL, upsert_mode, NULL)"),

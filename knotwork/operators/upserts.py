@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import WRITES, PropertyGraph, conform
+from knotwork.graph import PropertyGraph, conform
 from knotwork.operators.effects import NAMED_OPERATORS, OVERWRITE, effect_of, reduce_effects
 from knotwork.operators.integrity import ENDS
 from knotwork.operators.merging import Changes, Outcome, merge_changes
 from knotwork.plans.frames import union_all
+from knotwork.plans.patches import WRITES
 from knotwork.plans.workspace import materialize_measured
 from knotwork.schema import EdgeType, ElementType
 
@@ -83,7 +84,7 @@ def upsert_with_operators(
     element, ledger = graph.schema.type(type_name), f"applied-{type_name}-{order}"
     writes = writes.select(order, *element.key, *operator_columns, *operator_columns.values())
     if ledger in graph.ledgers:
-        writes = writes.join(graph.ledgers[ledger], order, "left_anti")
+        writes = writes.join(graph.lookup(ledger, writes), order, "left_anti")
     writes, measured = materialize_measured(
         _with_rejection_reason(graph, element, conform(writes.distinct(), graph.schema, type_name), vertex_must_exist),
         first=f"coalesce(min(`{order}`), 0)",

@@ -48,11 +48,11 @@ class Lanes:
     """Salting for just the hot keys of a table: those with more than `lane_rows` rows and a `share` of all.
 
     The table's rows are dealt over a hot key's lanes, and the other side of a join is copied to each
-    lane. Without hot keys, neither side changes.
+    lane. Without hot keys, neither side changes. `weight` is SQL for how many rows each row stands for.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], lane_rows: int, share: float = 0.0):
-        counts = rows.groupBy(*keys).count()
+    def __init__(self, rows: DataFrame, keys: Sequence[str], lane_rows: int, share: float = 0.0, weight: str = "1"):
+        counts = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
         largest, self.total_rows = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
         lane_rows = max(lane_rows, int(share * self.total_rows))
         lanes = f"{lanes_for(rows.sparkSession, 'count', lane_rows)} AS _lanes"
@@ -60,6 +60,11 @@ class Lanes:
         if largest > lane_rows:
             self._hot = materialize(counts.where(f"count > {lane_rows}").selectExpr(*keys, lanes))
 
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, key: str, weight: str = "1") -> "Lanes":
+        """Lanes for joining one row per key to the given rows: for keys that would overfill a partition."""
+        return cls(rows, [key], MIN_LANE_ROWS, 1 / lane_count(rows.sparkSession), weight)
+
     @property
     def in_use(self) -> bool:
         return self._hot is not None
@@ -74,6 +79,9 @@ class Lanes:
     def copy(self, rows: DataFrame) -> DataFrame:
         return self._with_lane(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
 
+    def join(self, rows: DataFrame, other: DataFrame, deal_by: str, how: str = "inner") -> DataFrame:
+        return self.deal(rows, deal_by).join(self.copy(other), self.join_keys, how).drop(LANE)
+
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         if not self.in_use:
             return rows
@@ -82,8 +90,7 @@ class Lanes:
 
 def attach_salted(rows: DataFrame, summary: DataFrame, key: str, deal_by: str) -> DataFrame:
     """Left-join one summary row per key to saved rows, dealing a hot key's rows over lanes by another column."""
-    lanes = Lanes(rows, [key], MIN_LANE_ROWS, share=1 / lane_count(rows.sparkSession))
-    return lanes.deal(rows, deal_by).join(lanes.copy(materialize(summary)), lanes.join_keys, "left").drop(LANE)
+    return Lanes.for_lookups(rows, key).join(rows, materialize(summary), deal_by, "left")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, deal_by: str) -> DataFrame:

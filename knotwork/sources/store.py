@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from knotwork import files
-from knotwork.graph import PropertyGraph, patched
+from knotwork.graph import PropertyGraph
+from knotwork.plans.patches import Part, StoredTable
 from knotwork.plans.workspace import run_together
 from knotwork.schema import GraphSchema
 
-# A table with this many patches is written whole by the next commit that changes it.
-MAX_PATCHES = 4
-
 
 class VersionConflict(FileExistsError):
     """A commit would replace data that the committed graph does not build on."""
@@ -23,9 +21,9 @@ class VersionConflict(FileExistsError):
 class GraphStore:
     """Versions of one graph, for one writer at a time and any number of readers.
 
-    A commit writes its changed tables, or just their changed rows, to new folders and then publishes a manifest
-    that names them. Until then readers see the previous version, and a commit that stops half-way leaves no
-    trace in it.
+    A commit writes to new folders and then publishes a manifest that names them. Until then readers see the previous
+    version, and a commit that stops half-way leaves no trace in it. Upserts, deletes and ledger entries write just
+    their own rows. Only a table that was replaced, as by a schema edit, is written whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,45 +38,60 @@ class GraphStore:
 
     def load(self, version: int | None = None) -> PropertyGraph:
         """The latest version of the graph, or an earlier one."""
-        return self._graph(self._manifest(version))
+        manifest = self._manifest(version)
+        stored = self._tables(manifest)
+        return PropertyGraph(
+            self.spark,
+            GraphSchema.from_json(manifest["schema"]),
+            tables={name: table.read() for name, table in stored.items() if not table.is_log},
+            ledgers={name: table.read() for name, table in stored.items() if table.is_log},
+            notes=manifest["notes"],
+            dropped_types=frozenset(manifest["dropped_types"]),
+            origin=(self.path, manifest["version"]),
+            stored=stored,
+        )
 
     def report(self, name: str, version: int | None = None) -> DataFrame:
         """A side table that was committed with a version, such as its rejected rows."""
-        return self._read(self._manifest(version)["reports"][name])
+        entry = self._manifest(version)["reports"][name]
+        return self.spark.read.schema(StructType.fromJson(entry["columns"])).parquet(f"{self.path}/{entry['path']}")
 
     def commit(self, graph: PropertyGraph, reports: Mapping[str, DataFrame] | None = None) -> PropertyGraph:
         """Store `graph` and the reports on how it came about as one new version, and return it as stored.
 
         Unless the store is empty, the graph must stem from its latest version.
         """
-        latest = max(self.versions(), default=0)
+        latest, reports = max(self.versions(), default=0), reports or {}
         if latest and graph.origin != (self.path, latest):
             raise VersionConflict(f"{self.path} holds a graph at version {latest}, which this one does not stem from.")
-        parent = self._manifest(latest) if latest else None
+        before = self._tables(self._manifest(latest)) if latest else {}
         folder = f"data/{latest + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writes = []
-
-        def written(section: str, name: str, rows: DataFrame) -> dict:
-            writes.append(partial(rows.write.parquet, f"{self.path}/{folder}/{section}/{name}"))
-            return {"path": f"{folder}/{section}/{name}", "columns": rows.schema.jsonValue()}
-
-        def entry(section: str, name: str, rows: DataFrame) -> dict:
-            stored = parent and parent[section].get(name)
-            if stored and name in graph.locations:
-                return stored
-            if stored and name in graph.patches and len(stored.get("patches", ())) < MAX_PATCHES:
-                return stored | {"patches": [*stored.get("patches", ()), written(section, name, graph.patches[name])]}
-            return written(section, name, rows)
 
+        def write_table(name: str) -> dict:
+            path, is_log = f"{folder}/tables/{name}", name in graph.ledgers
+            if name in before and name in graph.stored:
+                table = before[name]
+            elif name in before and name in graph.patches:
+                table = before[name].extended(path, graph.patches[name])
+            else:
+                rows = graph.ledgers[name] if is_log else graph.audited_table(name)
+                table = StoredTable(self.spark, self.path, graph.key_of(name), is_log).replaced(path, rows)
+            return {"key": table.key, "is_log": is_log, "parts": [part._asdict() for part in table.parts]}
+
+        def write_report(name: str) -> dict:
+            reports[name].write.parquet(f"{self.path}/{folder}/reports/{name}")
+            return {"path": f"{folder}/reports/{name}", "columns": reports[name].schema.jsonValue()}
+
+        names = [*graph.schema.type_names, *graph.ledgers]
+        writes = [*(partial(write_table, name) for name in names), *(partial(write_report, name) for name in reports)]
+        entries = run_together(self.spark, writes)
         manifest = {
             "schema": graph.schema.to_json(),
             "dropped_types": sorted(graph.dropped_types.difference(graph.schema.type_names)),
             "notes": dict(graph.notes),
-            "tables": {name: entry("tables", name, graph.audited_table(name)) for name in graph.schema.type_names},
-            "ledgers": {name: entry("ledgers", name, rows) for name, rows in graph.ledgers.items()},
-            "reports": {name: written("reports", name, rows) for name, rows in (reports or {}).items()},
+            "tables": dict(zip(names, entries[: len(names)], strict=True)),
+            "reports": dict(zip(reports, entries[len(names) :], strict=True)),
         }
-        run_together(self.spark, writes)
         files.publish_json(self.spark, self._manifest_path(latest + 1), manifest)
         return self.load(latest + 1)
 
@@ -96,24 +109,8 @@ class GraphStore:
         version = version or versions[-1]
         return files.read_json(self.spark, self._manifest_path(version)) | {"version": version}
 
-    def _read(self, entry: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(entry["columns"])).parquet(f"{self.path}/{entry['path']}")
-
-    def _graph(self, manifest: dict) -> PropertyGraph:
-        schema, tables, ledgers = GraphSchema.from_json(manifest["schema"]), manifest["tables"], manifest["ledgers"]
+    def _tables(self, manifest: dict) -> dict[str, StoredTable]:
+        def table(key: list[str], is_log: bool, parts: list[dict]) -> StoredTable:
+            return StoredTable(self.spark, self.path, key, is_log, [Part(**part) for part in parts])
 
-        def table(name: str, entry: dict) -> DataFrame:
-            patches = [self._read(patch) for patch in entry.get("patches", ())]
-            return patched(self._read(entry), patches, schema.type(name).key) if patches else self._read(entry)
-
-        newest = {name: entry.get("patches", [entry])[-1] for name, entry in (tables | ledgers).items()}
-        return PropertyGraph(
-            self.spark,
-            schema,
-            tables={name: table(name, entry) for name, entry in tables.items()},
-            ledgers={name: self._read(entry) for name, entry in ledgers.items()},
-            notes=manifest.get("notes", {}),
-            dropped_types=frozenset(manifest.get("dropped_types", ())),
-            origin=(self.path, manifest["version"]),
-            locations={name: f"{self.path}/{entry['path']}" for name, entry in newest.items()},
-        )
+        return {name: table(**entry) for name, entry in manifest["tables"].items()}

@@ -5,12 +5,14 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import REMOVED, WRITES, PropertyGraph
+from knotwork.graph import PropertyGraph
 from knotwork.operators.effects import reduce_effects
-from knotwork.operators.integrity import ENDS, barred_ledger, barred_vertices, ids_by_type, without_vertices
+from knotwork.operators.integrity import ENDS, barred_vertices, ids_by_type, with_barred, without_vertices
 from knotwork.operators.requests import typed_writes
 from knotwork.operators.schema_changes import AddAttribute
 from knotwork.plans.frames import literal_rows, partition_by, union_all
+from knotwork.plans.patches import REMOVED, WRITES, removals
+from knotwork.plans.skew import Lanes
 from knotwork.plans.workspace import materialize, materialize_measured
 from knotwork.schema import Attribute
 from knotwork.sources.requests import ENTRY_COLUMNS, UNPARSABLE_COLUMNS, WriteRequests
@@ -20,6 +22,7 @@ from knotwork.streaming.tables import aggregated_by, latest_by
 
 PROGRESS = "edge_stream"
 WRITE_COUNT = Attribute("writes", "bigint")
+FATE_COLUMNS = "v_type string, v_id string, deleted_by bigint, barred_by bigint"
 
 
 class EdgeStream(StreamJob):
@@ -29,8 +32,9 @@ class EdgeStream(StreamJob):
     create missing ends, and a deleted vertex takes its edges with it. Edges get an attribute `writes`, which counts
     the upserts since they were last removed. `operators` gives the writable attributes with their operators.
 
-    Writes are logged per edge, and each vertex's last deletion and first permanent one are kept. An increment works
-    out anew just the edges that it names or whose ends it deletes, and commits these rows as a patch.
+    Writes are logged per edge and listed under either end, and each vertex's last deletion and first permanent one
+    are kept. An increment works out anew just the edges that it names or whose ends it deletes. It looks up their
+    past by key, and commits their rows as a patch.
     """
 
     def __init__(self, folder: str, graph: PropertyGraph, e_type: str, operators: Mapping[str, Collection[str]]):
@@ -45,9 +49,11 @@ class EdgeStream(StreamJob):
             self.store.commit(start.with_note(PROGRESS, {"increments": 0}))
         self._start = self.store.load(version=1)
         no_writes = typed_writes(graph.schema, e_type, literal_rows(self.spark, [], ENTRY_COLUMNS), operators)
-        self._log = self.table("log", no_writes.schema.toNullable().toDDL(), lookup=["from_id"])
+        self._log = self.table("log", no_writes.schema.toNullable().toDDL(), lookup=self._edge.key)
+        listing = no_writes.select("request_id", *self._edge.key).schema.toNullable().toDDL()
+        self._by_end = {end: self.table(f"by_{end}", listing, lookup=[f"{end}_id"]) for end in ENDS}
         fate = aggregated_by(["v_type", "v_id"], deleted_by="max(deleted_by)", barred_by="min(barred_by)")
-        self._fates = self.table("fates", "v_type string, v_id string, deleted_by bigint, barred_by bigint", fate)
+        self._fates = self.table("fates", FATE_COLUMNS, fate, lookup=["v_id"])
         self.unparsable = self.table("unparsable", UNPARSABLE_COLUMNS, latest_by("request_id"))
 
     def update(self, rows: DataFrame, increment: int) -> None:
@@ -64,43 +70,69 @@ class EdgeStream(StreamJob):
                 "v_type", "v_id", "request_id AS deleted_by", "if(is_permanent, request_id, NULL) AS barred_by"
             )
         )
-        self.add_all(increment, {self._log: writes, self._fates: deletions, self.unparsable: requests.unparsable()})
-
-        log, deleted = self._log.read(before=increment + 1), ids_by_type(graph, deletions)
-        fates = ids_by_type(graph, materialize(self._fates.read(before=increment + 1)))
-        ever = union_all(edges.select(*key) for edges in (log, self._start.table(e_type)))
-        orphaned = (self._at(ever, end, deleted[v_type]) for end, v_type in self._end_types.items())
-        touched = materialize(union_all([writes.select(*key), *orphaned]).distinct())
-        patches = {e_type: self._edge_patch(touched, self._log.read(increment + 1, touched), fates)}
-        for v_type in set(self._end_types.values()):
-            patches[v_type] = self._vertex_patch(v_type, touched, deleted[v_type], log, fates)
-            barred = [fates[v_type].where("barred_by IS NOT NULL"), self._start.ledgers.get(barred_ledger(v_type))]
-            barred = union_all(ids.select("v_id") for ids in barred if ids is not None)
-            graph = graph.with_ledger(barred_ledger(v_type), barred.distinct())
-        self.store.commit(graph.with_patches(patches).with_note(PROGRESS, {"increments": increment + 1}))
-
-    @staticmethod
-    def _at(edges: DataFrame, end: str, vertices: DataFrame) -> DataFrame:
-        return edges.join(vertices.selectExpr(f"v_id AS {end}_id"), f"{end}_id", "left_semi")
-
-    def _with_fates(self, edges: DataFrame, fates: Mapping[str, DataFrame]) -> DataFrame:
+        # The first increment also lists the edges that the graph began with, which no request wrote.
+        originals = [] if increment else [self._start.table(e_type).select(*key)]
+        listed = dict.fromkeys(self._by_end.values(), union_all([writes.select("request_id", *key), *originals]))
+        logged = {self._log: writes, self._fates: deletions, self.unparsable: requests.unparsable()}
+        self.add_all(increment, logged | listed)
+
+        graph = graph.with_patches(self._patches(writes, deletions, before=increment + 1))
+        for v_type, deleted in ids_by_type(graph, deletions).items():
+            graph = with_barred(graph, v_type, deleted.where("barred_by IS NOT NULL"))
+        self.store.commit(graph.with_note(PROGRESS, {"increments": increment + 1}))
+
+    def _patches(self, writes: DataFrame, deletions: DataFrame, before: int) -> dict[str, DataFrame]:
+        """New writes only ever create vertices. One is in doubt if it is deleted, or a ban voids a write to it."""
+        key = self._edge.key
+        orphaned = materialize(self._listed_at(deletions, before))
+        touched = union_all(edges.select(*key) for edges in (writes, orphaned)).distinct()
+        voided = union_all(
+            orphaned.join(self._as_end(deletions, end, "barred_by"), f"{end}_id").where("request_id > barred_by")
+            for end in ENDS
+        )
+        doubtful = materialize(union_all([deletions.select("v_type", "v_id"), self._ends(voided)]).distinct())
+        history = self._log.read(before, touched).distinct().withColumn("_is_touched", F.lit(True))
+        events = materialize(union_all([history, self._listed_at(doubtful, before).dropna(subset=["request_id"])]))
+        fates = materialize(self._fates.read(before, union_all([doubtful, self._ends(touched), self._ends(events)])))
+        judged, measured = materialize_measured(
+            self._with_fates(events, fates), first="coalesce(min(request_id), 0)", last="coalesce(max(request_id), 0)"
+        )
+        ever_deleted = ids_by_type(self._start, fates)
+        edges = self._edge_patch(touched, judged, measured["last"] - measured["first"], ever_deleted)
+        return {self._edge.name: edges, **self._vertex_patches(self._ends(writes), doubtful, judged, ever_deleted)}
+
+    def _ends(self, edges: DataFrame, *ends: str) -> DataFrame:
+        """`(v_type, v_id)` of the named ends of the edges, by default of both."""
+        return union_all(
+            edges.selectExpr(f"'{self._end_types[end]}' AS v_type", f"string({end}_id) AS v_id") for end in ends or ENDS
+        )
+
+    def _as_end(self, vertices: DataFrame, end: str, *columns: str) -> DataFrame:
+        return ids_by_type(self._start, vertices)[self._end_types[end]].selectExpr(f"v_id AS {end}_id", *columns)
+
+    def _listed_at(self, vertices: DataFrame, before: int) -> DataFrame:
+        """The `request_id` and key of all writes and original edges with one of the vertices at an end."""
+        return union_all(table.read(before, self._as_end(vertices, end)) for end, table in self._by_end.items())
+
+    def _with_fates(self, events: DataFrame, fates: DataFrame) -> DataFrame:
         """Add `from_fate` and `to_fate`, which are null for an end that was never deleted."""
-        for end, v_type in self._end_types.items():
-            fate = fates[v_type].selectExpr(f"v_id AS {end}_id", f"struct(deleted_by, barred_by) AS {end}_fate")
-            edges = edges.join(fate, f"{end}_id", "left")
-        return edges
+        fated = events
+        for end in ENDS:
+            fate = self._as_end(fates, end, f"struct(deleted_by, barred_by) AS {end}_fate")
+            fated = Lanes.for_lookups(events, f"{end}_id").join(fated, fate, "request_id", "left")
+        return fated
 
-    def _edge_patch(self, touched: DataFrame, history: DataFrame, fates: Mapping[str, DataFrame]) -> DataFrame:
+    def _lasting_originals(self, name: str, keys: DataFrame, ever_deleted: Mapping[str, DataFrame]) -> DataFrame:
+        return without_vertices(self._start, name, self._start.lookup(name, keys), ever_deleted)
+
+    def _edge_patch(
+        self, touched: DataFrame, judged: DataFrame, span: int, ever_deleted: Mapping[str, DataFrame]
+    ) -> DataFrame:
         key, columns = self._edge.key, self._start.schema.type(self._edge.name).columns
-        lasting, measured = materialize_measured(
-            self._with_fates(history.distinct(), fates).where(" AND ".join(map(_outlives_deletions, ENDS))),
-            first="coalesce(min(request_id), 0)",
-            last="coalesce(max(request_id), 0)",
-        )
+        lasting = judged.where(" AND ".join(["_is_touched", *map(_outlives_deletions, ENDS)]))
         attributes = [self._edge.attribute(name) for name in self._operators if name not in key]
-        changes = reduce_effects(lasting, key, attributes, "request_id", measured["last"] - measured["first"])
-        originals = self._start.table(self._edge.name).join(touched, key, "left_semi")
-        originals = without_vertices(self._start, self._edge.name, originals, fates)
+        changes = reduce_effects(lasting, key, attributes, "request_id", span)
+        originals = self._lasting_originals(self._edge.name, touched, ever_deleted)
         values = {**changes.values, WRITE_COUNT.name: f"zeroifnull({WRITE_COUNT.name}) + zeroifnull({WRITES})"}
         return (
             touched.join(originals.withColumn("_is_original", F.lit(True)), key, "left")
@@ -111,26 +143,22 @@ class EdgeStream(StreamJob):
             )
         )
 
-    def _vertex_patch(
-        self, v_type: str, touched: DataFrame, deleted: DataFrame, log: DataFrame, fates: Mapping[str, DataFrame]
-    ) -> DataFrame:
-        """A vertex that is no untouched original exists if an upsert that was not skipped has created it since."""
-        ends = [end for end in ENDS if self._end_types[end] == v_type]
-        named = union_all([deleted.select("v_id"), *(touched.selectExpr(f"{end}_id AS v_id") for end in ends)])
-        named = named.dropna().distinct()
+    def _vertex_patches(
+        self, written: DataFrame, doubtful: DataFrame, judged: DataFrame, ever_deleted: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
+        """A vertex that is no lasting original exists if an upsert that was not skipped has created it since."""
         was_applied = "coalesce(request_id < least(from_fate.barred_by, to_fate.barred_by), true)"
         created = union_all(
-            self._with_fates(self._at(log, end, named), fates)
-            .where(f"{was_applied} AND {_outlives_deletions(end)}")
-            .selectExpr(f"{end}_id AS v_id", "true AS _is_created")
-            for end in ends
-        )
-        originals = without_vertices(self._start, v_type, self._start.table(v_type).join(named, "v_id", "semi"), fates)
-        return (
-            named.join(originals.withColumn("_is_original", F.lit(True)), "v_id", "left")
-            .join(created.distinct(), "v_id", "left")
-            .select(*originals.columns, F.expr(f"_is_original IS NULL AND _is_created IS NULL AS {REMOVED}"))
+            self._ends(judged.where(f"{was_applied} AND {_outlives_deletions(end)}"), end) for end in ENDS
         )
+        created = created.distinct().join(written.union(doubtful), created.columns, "left_semi")
+        verdicts = union_all([created.withColumn(REMOVED, F.lit(False)), removals(doubtful)])
+        verdicts = materialize(verdicts.groupBy("v_type", "v_id").agg(F.min(REMOVED).alias(REMOVED)))
+        patches = {}
+        for v_type, rows in ids_by_type(self._start, verdicts).items():
+            rows = rows.select("v_id", REMOVED).dropna()
+            patches[v_type] = rows.join(self._lasting_originals(v_type, rows, ever_deleted), "v_id", "left_anti")
+        return patches
 
     def result(self) -> DataFrame:
         return self.store.load().table(self._edge.name)

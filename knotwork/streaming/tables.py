@@ -105,7 +105,7 @@ class IncrementalTable:
         return self._merge(rows.drop(BUCKET))
 
     def _bucket(self, buckets: int) -> Column:
-        """The same function that Spark partitions by, so each task writes exactly one bucket."""
+        """The same function that Spark partitions by, so a bucket is one task's file unless a hot key swells it."""
         return F.pmod(F.hash(*self._lookup), F.lit(buckets))
 
     def _commit_file(self, increment: int) -> str:
@@ -121,7 +121,7 @@ class IncrementalTable:
     def _write(self, rows: DataFrame, buckets: int) -> Part:
         path, folders = f"parts/{uuid.uuid4().hex}", list(self._folder_by)
         if self._lookup:
-            rows = rows.repartition(buckets, *self._lookup).withColumn(BUCKET, self._bucket(buckets))
+            rows = rows.hint("rebalance", *self._lookup).withColumn(BUCKET, self._bucket(buckets))
             folders.append(BUCKET)
         rows.write.partitionBy(*folders).parquet(f"{self._path}/{path}")
         return Part(path, files.total_size(self._spark, f"{self._path}/{path}"), buckets)

@@ -5,11 +5,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.graph import WRITES, PropertyGraph
+from knotwork.graph import PropertyGraph
 from knotwork.operators.effects import reduce_effects
 from knotwork.operators.integrity import barred_vertices, ids_by_type, without_vertices
 from knotwork.operators.requests import typed_writes
 from knotwork.plans.frames import literal_rows, partition_by, union_all
+from knotwork.plans.patches import WRITES
+from knotwork.plans.skew import Lanes
 from knotwork.plans.workspace import materialize, materialize_measured
 from knotwork.sources.requests import ENTRY_COLUMNS, UNPARSABLE_COLUMNS, WriteRequests
 from knotwork.streaming.job import StreamJob
@@ -59,9 +61,10 @@ class VertexStream(StreamJob):
                 F.expr("coalesce(bool_or(is_permanent), false) AS is_barred"),
             )
         )
-        lasting = history.join(fates, "v_id").where("NOT is_barred AND (deleted_by IS NULL OR request_id > deleted_by)")
+        fated = Lanes.for_lookups(history, "v_id").join(history, fates, "request_id")
+        lasting = fated.where("NOT is_barred AND (deleted_by IS NULL OR request_id > deleted_by)")
         changes = reduce_effects(lasting, ["v_id"], self._attributes, "request_id", span)
-        stored = self._originals().withColumn("never_deleted", F.lit(True))
+        stored = self._originals(self._graph.lookup(self._vertex.name, fates)).withColumn("never_deleted", F.lit(True))
         return (
             fates.withColumn("never_deleted", F.isnull("deleted_by"))
             .join(stored, ["v_id", "never_deleted"], "left")
@@ -75,8 +78,8 @@ class VertexStream(StreamJob):
             )
         )
 
-    def _originals(self) -> DataFrame:
-        return self._graph.table(self._vertex.name).select("v_id", *self._operators, F.lit(True).alias("is_original"))
+    def _originals(self, vertices: DataFrame) -> DataFrame:
+        return vertices.select("v_id", *self._operators, F.lit(True).alias("is_original"))
 
     def barred_ids(self) -> DataFrame:
         return self._changed.read().where("is_barred").select("v_id")
@@ -84,5 +87,5 @@ class VertexStream(StreamJob):
     def result(self) -> DataFrame:
         """`v_id`, the writable attributes, and `is_original`: whether the graph had it and it was never deleted."""
         changed = self._changed.read()
-        untouched = self._originals().join(changed, "v_id", "left_anti")
+        untouched = self._originals(self._graph.table(self._vertex.name)).join(changed, "v_id", "left_anti")
         return untouched.unionByName(changed.where("is_present").select(*untouched.columns))
