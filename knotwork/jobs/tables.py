@@ -195,13 +195,18 @@ def source_graph(spark: SparkSession, data_dir: str, *type_names: str) -> Proper
 
 
 def open_graph(spark: SparkSession, data_dir: str, graph_dir: str | None, *type_names: str) -> PropertyGraph:
-    """What a reading job works on: the latest version stored in `graph_dir` if that is given, else `source_graph`."""
-    return GraphStore(spark, graph_dir).load() if graph_dir else source_graph(spark, data_dir, *type_names)
+    """What a reading job works on: the latest version stored in `graph_dir` if that is given, else `source_graph`.
+
+    Those of the named types that the store never had come from the source tables.
+    """
+    if not graph_dir:
+        return source_graph(spark, data_dir, *type_names)
+    return _with_source_types(GraphStore(spark, graph_dir).load(), data_dir, type_names)
 
 
 def with_saved_edges(graph: PropertyGraph, *e_types: str) -> PropertyGraph:
     """Resolve feeds once, for a job that reads their edges several times. Stored tables stay as they are."""
-    unsaved = [name for name in e_types if name not in graph.locations]
+    unsaved = [name for name in e_types if name not in graph.stored]
     saved = run_together(graph.spark, [partial(materialize, graph.table(name)) for name in unsaved])
     return graph.with_tables(dict(zip(unsaved, saved, strict=True)))
 

@@ -26,27 +26,31 @@ class Features(NamedTuple):
     length: int
 
 
-def feature_vector(element: ElementType, names: Sequence[str]) -> tuple[str, int]:
+def feature_vector(element: ElementType, names: Sequence[str], finite: bool = False) -> tuple[str, int]:
     """SQL for the named attributes as one array of doubles, and its length.
 
     Numbers, booleans and numeric lists of declared length qualify. A null or incomplete value counts as zeros.
+    A number that is infinite or NaN stays so, unless `finite` asks for a vector that a model can learn from.
     """
     parts, length = [zeros(0)], 0
     for attribute in map(element.attribute, names):
         if attribute.is_numeric or attribute.kind == "BOOL":
-            values, size = f"array(double(`{attribute.name}`))", 1
+            values, size = f"array(coalesce(double(`{attribute.name}`), 0D))", 1
+            parts.append(complete_or_zeros(values, size) if finite else values)
         elif attribute.data_type in NUMERIC_LISTS and attribute.length and not attribute.is_set:
-            values, size = f"`{attribute.name}`", attribute.length
+            size = attribute.length
+            parts.append(complete_or_zeros(f"`{attribute.name}`", size))
         else:
             raise ValueError(f"{attribute.name} is no number, boolean or numeric list of declared length.")
-        parts.append(complete_or_zeros(values, size))
         length += size
     return f"concat({', '.join(parts)})", length
 
 
 def vertex_features(graph: PropertyGraph, attributes: Mapping[str, Sequence[str]]) -> Features:
     """Vectors for the vertices of one or more types. Each type has its own stretch; the rest is zeros."""
-    vectors = {name: feature_vector(graph.schema.vertex_type(name), names) for name, names in attributes.items()}
+    vectors = {
+        name: feature_vector(graph.schema.vertex_type(name), names, finite=True) for name, names in attributes.items()
+    }
     total, offset, frames = sum(length for _, length in vectors.values()), 0, []
     for v_type, (vector, length) in vectors.items():
         padded = f"concat({zeros(offset)}, {vector}, {zeros(total - offset - length)}) AS vector"

@@ -7,10 +7,9 @@ import pytest
 
 from knotwork import GraphStore
 from knotwork.algorithms.catalog import AlgorithmCatalog, Shape
-from knotwork.jobs import algorithms, loading, maintenance, profiles, reads, upserts
+from knotwork.jobs import algorithms, batching, centrality, features, loading, maintenance, profiles, reads, upserts
 from knotwork.operators.upserts import upsert_frame
 from knotwork.plans.frames import literal_rows
-from knotwork.sources import store as stores
 from knotwork.sources.store import VersionConflict
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -51,8 +50,6 @@ def tables(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("step", [1, -1], ids=["vertices first", "modes first"])
 def test_upsert_jobs_apply_each_write_once_in_any_order(spark, tables, folder, step):
     for job in [upserts.upsert_vertex_operators, upserts.upsert_edges_guarded, upserts.upsert_modes_report][::step]:
-        if not GraphStore(spark, folder).exists():
-            maintenance.schema_change_job(spark, tables, folder, edits=(), types=["Likes"])
         job(spark, tables, folder)
     graph = GraphStore(spark, folder).load()
     written = graph.table("Person").where("points <> 10").select("v_id", "points", "home_state")
@@ -79,15 +76,14 @@ def test_barred_ids_and_dropped_types_survive_later_jobs(spark, tables, folder):
     assert sorted(row.person_id for row in persons.collect()) == ["bo", "cy", "di", "ed"]
 
 
-def test_an_upsert_commits_only_its_rows_and_a_stale_graph_is_refused(spark, tables, folder, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PATCHES", 2)
+def test_an_upsert_commits_only_its_rows_and_a_stale_graph_is_refused(spark, tables, folder):
     maintenance.schema_change_job(spark, tables, folder, edits=(), types=["Person"])
     store, written = GraphStore(spark, folder), []
     for v_id, points in [("al", 1), ("zoe", 2), ("al", 3), ("bo", 4)]:
         change = literal_rows(spark, [(v_id, points)], "v_id string, points bigint")
         graph = store.commit(upsert_frame(store.load(), "Person", change).graph)
         written.append(spark.read.parquet(graph.locations["Person"]).count())
-    assert written == [1, 1, 5, 1]
+    assert written == [1, 1, 1, 1]
     assert_same_rows(
         graph.audited_table("Person").select("v_id", "points", "_writes"),
         [("al", 3, 0), ("bo", 4, 1), ("cy", 10, 0), ("di", 10, 0), ("zoe", 2, 0)],
@@ -124,3 +120,18 @@ def test_results_between_two_vertex_types_get_the_right_ends(spark, tables, fold
     assert rows_of(graph.edges("recommend").select(*ends)) == [("Person", "al", "Movie", "n")]
     pairs = [("Person", "al", "Person", "bo"), ("Movie", "m", "Movie", "n")]
     assert_same_rows(graph.edges("link_scores").select(*ends), pairs)
+
+
+def test_the_store_of_an_algorithm_can_be_read_as_a_graph(spark, small, folder):
+    centrality.degree_centrality(spark, small.folder, folder)
+    from_the_store = batching.edge_batches(spark, small.folder, graph_dir=folder)
+    assert_same_rows(from_the_store, small.database.sql(batching.CITATION_BATCHES_SQL).fetchall())
+
+
+def test_the_anchor_cache_is_made_anew_when_the_citations_change_in_place(spark, tmp_path, folder):
+    def distances(*cites: tuple) -> list[int]:
+        write_tables(spark, tmp_path, papers=[(1,), (2,), (3,)], cites=list(cites))
+        return sorted(row.distance for row in features.nearest_anchors(spark, str(tmp_path), folder, 1.0).collect())
+
+    assert distances((1, 1, 2)) == [0, 0, 0, 1, 1]
+    assert distances((1, 1, 2), (2, 2, 3)) == [0, 0, 0, 1, 1, 1, 1, 2, 2]

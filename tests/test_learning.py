@@ -197,8 +197,8 @@ def test_tokens_are_fetched_from_a_cache_made_with_the_same_parameters(spark, od
     assert spark.read.parquet(f"{folder}/unanswered_calls").count() == len(calls) - len(rows)
     check_tokens(odd, {row.source_id: row[2:5] for row in rows})
     for row, paper in ((row, papers[row.source_id]) for row in rows):
-        known = np.nan_to_num([paper["pub_year"] or 0, paper["impact"] or 0], posinf=0)
-        assert (row.features, row.y) == (known.tolist(), paper["y"])
+        assert np.array_equal(row.features, [paper["pub_year"] or 0, paper["impact"] or 0], equal_nan=True)
+        assert row.y == paper["y"]
 
     features.nearest_anchors(spark, odd.folder, folder)
     assert store.versions() == [1, 2]
@@ -213,6 +213,8 @@ def test_several_types_are_shuffled_into_the_same_batches(spark, odd, folder):
         v_id: [person["age"] or 0, person["points"] or 0] for v_id, person in odd.by_id("persons").items()
     }
     assert sorted(row[1:3] for row in by_type["Likes"]) == sorted(odd.likes)
+    weights = np.array([(row.features[0], odd.likes[row[1:3]]["weight"] or 0) for row in by_type["Likes"]])
+    assert np.isinf(weights).any() and np.array_equal(*weights.T, equal_nan=True)
     assert 2 * len(by_type["Friendship"]) == sum(map(len, odd.friends.values()))
     for types, size in ((("Person", "Movie"), 20), (("Likes", "Friendship"), 1024)):
         places = [[row.batch_id * size + row.position for row in by_type[name]] for name in types]
