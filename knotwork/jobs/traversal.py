@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +19,7 @@ from knotwork.jobs.tables import (
     read_table,
     with_saved_edges,
 )
-from knotwork.operators import paths
+from knotwork.operators import paths, set_paths
 from knotwork.operators.reads import EdgeLookup, keep_ids
 from knotwork.operators.traversal import Largest, Scalar, SetOf, SumByKey, accumulate, neighborhoods
 from knotwork.operators.user_queries import run_query
@@ -98,8 +97,8 @@ def shortest_paths_between_sets(
     request = f"(CAST(call_id AS decimal(20)) - pmod(call_id, {CALLS_PER_REQUEST})) DIV {CALLS_PER_REQUEST}"
     calls = _path_calls(spark, data_dir, "shortestpath")
     topology = citations(spark, data_dir, graph_dir, conditions=conditions)
-    find = partial(paths.shortest_paths, topology, max_length=max_length, all_shortest=all_shortest)
-    found = paths.between_sets(find, calls.selectExpr(request, "source"), calls.selectExpr(request, "target"))
+    sources, targets = (calls.selectExpr(request, end) for end in ("source", "target"))
+    found = set_paths.shortest_paths_between(topology, sources, targets, max_length, all_shortest)
     return _write_subgraph(spark, output_dir, found)
 
 

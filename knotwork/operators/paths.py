@@ -4,7 +4,6 @@ Every call searches from both of its ends and, at each step, grows the side whos
 to follow. That keeps searches near the square root of a one-sided one, and away from hubs.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import Adjacency
-from knotwork.plans.skew import fan_out_join
 from knotwork.plans.workspace import materialize, materialize_counted, materialize_measured
 from knotwork.topology import Topology, with_and_against
 
@@ -30,29 +28,23 @@ class PathSubgraph(NamedTuple):
     edges: DataFrame
 
 
-class _TwoWaySearch:
+class TwoWaySearch:
     """Frontier rows are `(call_id, forward, id, fan_out, ...)`, where `forward` tells the source's side.
 
-    Calls with the same two ends share one search, which goes by the smallest of their ids. `arcs` are partitioned
-    once for all steps, with a hub's dealt over several partitions; take the steps in a `with` block on them.
+    `arcs` are partitioned once for all steps, with a hub's dealt over several partitions; take the steps in a `with`
+    block on them.
     """
 
-    def __init__(self, topology: Topology, calls: DataFrame):
+    def __init__(self, topology: Topology):
         self._vertices = topology.vertices
-        self._calls = calls.select("call_id", "source", "target").distinct()
-        self._searches = materialize(calls.groupBy("source", "target").agg(F.min("call_id").alias("call_id")))
         arcs = with_and_against(topology.unweighted().saved().edges)
         self._fan_outs = materialize(arcs.groupBy("forward", "src").count().toDF("forward", "id", "fan_out"))
         arcs = arcs.join(self._fan_outs.withColumnRenamed("id", "dst"), ["forward", "dst"], "left")
         self.arcs = Adjacency(arcs, by=["forward"])
 
-    def ends(self) -> DataFrame:
-        """The two ends of each search whose source and target are both in the graph."""
-        calls = self._searches
-        for end in ("source", "target"):
-            calls = calls.join(self._vertices.toDF(end), end, "left_semi")
-        both = "array(struct(true AS forward, source AS id), struct(false AS forward, target AS id))"
-        return calls.selectExpr("call_id", f"inline({both})").join(self._fan_outs, ["forward", "id"], "left")
+    def frontier_of(self, ends: DataFrame) -> DataFrame:
+        """Those of the `(call_id, forward, id)` ends that are in the graph, as the first frontier."""
+        return ends.join(self._vertices, "id", "left_semi").join(self._fan_outs, ["forward", "id"], "left")
 
     def advance(self, frontier: DataFrame, costs: DataFrame, is_last: bool) -> tuple[DataFrame, DataFrame]:
         """The rows of each call's dearer side, and those of its cheaper side with each `next` vertex.
@@ -70,6 +62,19 @@ class _TwoWaySearch:
             moving = moving.join(opposite, opposite.columns, "left_semi")
         return waiting, moving
 
+
+class _CallSearch(TwoWaySearch):
+    """Calls with the same two ends share one search, which goes by the smallest of their ids."""
+
+    def __init__(self, topology: Topology, calls: DataFrame):
+        super().__init__(topology)
+        self._calls = calls.select("call_id", "source", "target").distinct()
+        self._searches = materialize(calls.groupBy("source", "target").agg(F.min("call_id").alias("call_id")))
+
+    def ends(self) -> DataFrame:
+        both = "array(struct(true AS forward, source AS id), struct(false AS forward, target AS id))"
+        return self.frontier_of(self._searches.selectExpr("call_id", f"inline({both})"))
+
     def for_all_calls(self, found: PathSubgraph) -> PathSubgraph:
         sharing = self._calls.join(self._searches.withColumnRenamed("call_id", "search"), ["source", "target"])
 
@@ -87,7 +92,7 @@ def shortest_paths(
     Vertices are `(call_id, id, step, path_length)` and edges `(call_id, src, dst, step, path_length)`,
     where `step` is the distance of `id` or `dst` from the source.
     """
-    search = _TwoWaySearch(topology, calls)
+    search = _CallSearch(topology, calls)
     with search.arcs:
         found = (_all_shortest if all_shortest else _one_shortest)(search, max_length)
     return search.for_all_calls(found)
@@ -111,7 +116,7 @@ def _pruned(found: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return found if len(levels) % STEPS_PER_PRUNING else found.join(union_all(levels), PLACE, "left_anti")
 
 
-def _one_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
+def _one_shortest(search: _CallSearch, max_length: int) -> PathSubgraph:
     """Each place keeps a single trail from its end, so a call's path is complete as soon as its sides meet."""
     frontier, size = materialize_counted(search.ends().selectExpr("*", "array(id) AS trail"))
     levels = [frontier]
@@ -128,7 +133,7 @@ def _one_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
     return PathSubgraph(steps.select("call_id", "id", "step", "path_length"), edges)
 
 
-def _all_shortest(search: _TwoWaySearch, max_length: int) -> PathSubgraph:
+def _all_shortest(search: _CallSearch, max_length: int) -> PathSubgraph:
     """Each place keeps all its parents. Where a search starts, a vertex is its own parent."""
     frontier, size = materialize_counted(search.ends().selectExpr("*", "0 AS depth", "id AS parent"))
     levels = [frontier]
@@ -175,27 +180,36 @@ def all_paths(topology: Topology, calls: DataFrame, max_length: int) -> PathSubg
     """The subgraph of each call's paths of 1 to `max_length` edges that visit no vertex twice.
 
     Vertices are `(call_id, id, min_length)` and edges `(call_id, src, dst, min_length)`, with the length
-    of the shortest such path through them. A path of n edges is found once, by joining the half-paths
-    that the two sides hold after n steps.
+    of the shortest such path through them.
+    """
+    search = _CallSearch(topology, calls.where("source <> target"))
+    return search.for_all_calls(_subgraph_of(simple_paths(search, search.ends(), max_length)))
+
+
+def simple_paths(search: TwoWaySearch, ends: DataFrame, max_length: int) -> DataFrame:
+    """`(call_id, length, path)` for the paths between the two sides of a first frontier that visit no vertex twice.
+
+    A path of n edges is found once, by joining the half-paths that the two sides hold after n steps.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1.")
-    search = _TwoWaySearch(topology, calls.where("source <> target"))
-    frontier = materialize(search.ends().selectExpr("*", "array(id) AS trail"))
+    frontier, size = materialize_counted(ends.selectExpr("*", "array(id) AS trail"))
     levels = [frontier]
     with search.arcs:
-        for length in range(1, max_length + 1):
-            costs = frontier.groupBy("call_id").agg(
-                F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
-            )
-            waiting, moving = search.advance(frontier, costs, is_last=length == max_length)
+        while size and len(levels) <= max_length:
+            waiting, moving = search.advance(frontier, side_costs(frontier), is_last=len(levels) == max_length)
             simple = moving.where("NOT array_contains(trail, next)")
             longer = simple.selectExpr("call_id", "forward", "next AS id", "fan_out", f"{EXTENDED_TRAIL} AS trail")
             frontier, size = materialize_counted(waiting.unionByName(longer))
             levels.append(frontier)
-            if not size:
-                break
-    return search.for_all_calls(_subgraph_of(_joined_halves(levels)))
+    return _joined_halves(levels)
+
+
+def side_costs(frontier: DataFrame) -> DataFrame:
+    """Per call, the edges `ahead` of and `behind` all the rows of its two sides."""
+    return frontier.groupBy("call_id").agg(
+        F.expr("sum(if(forward, fan_out, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan_out)) AS behind")
+    )
 
 
 def _joined_halves(levels: list[DataFrame]) -> DataFrame:
@@ -216,23 +230,3 @@ def _subgraph_of(paths: DataFrame) -> PathSubgraph:
     )
     ends = edges.selectExpr("call_id", "explode(array(src, dst)) AS id", "min_length")
     return PathSubgraph(ends.groupBy("call_id", "id").agg(F.min("min_length").alias("min_length")), edges)
-
-
-def between_sets(find: Callable[[DataFrame], PathSubgraph], sources: DataFrame, targets: DataFrame) -> PathSubgraph:
-    """Per request, the union of the paths from each of its `(request, id)` sources to each of its other targets.
-
-    `find` answers calls, as `shortest_paths` and `all_paths` do once they are given their other arguments.
-    Vertices are `(request, id, pairs, min_length)` and edges `(request, src, dst, pairs, min_length)`, with the
-    number of pairs of ends whose paths run through them, and the length of the shortest of those paths.
-    """
-    sources = materialize(sources.toDF("request", "source").dropna().distinct())
-    targets = materialize(targets.toDF("request", "target").dropna().distinct())
-    pairs = fan_out_join(sources, targets, "request", deal_by="target").where("source <> target")
-    calls = materialize(pairs.withColumn("call_id", F.monotonically_increasing_id()))
-
-    def united(rows: DataFrame, *element: str) -> DataFrame:
-        rows = rows.withColumnRenamed("path_length", "min_length").join(calls.select("call_id", "request"), "call_id")
-        return rows.groupBy("request", *element).agg(F.count("*").alias("pairs"), F.expr("min(min_length) min_length"))
-
-    found = find(calls)
-    return PathSubgraph(united(found.vertices, "id"), united(found.edges, "src", "dst"))

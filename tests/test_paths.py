@@ -1,15 +1,17 @@
-from functools import partial
+import random
 from itertools import pairwise, product
 
 import pytest
 
 from knotwork.jobs import traversal
 from knotwork.operators import paths as path_search
-from knotwork.operators.paths import all_paths, between_sets, shortest_paths
+from knotwork.operators import set_paths
+from knotwork.operators.paths import all_paths, shortest_paths
+from knotwork.operators.set_paths import all_paths_between, shortest_paths_between
 from knotwork.plans import iteration
 from knotwork.plans.frames import literal_rows
 from tests import brute_force
-from tests.support import adjacency, assert_same_rows, grouped, settings, topology_of
+from tests.support import adjacency, assert_same_rows, grouped, rows_of, settings, topology_of
 
 # Two equally short routes from 1 to 5, detours, a cycle that walks could repeat, and a lone vertex.
 ROADS = adjacency(
@@ -86,11 +88,56 @@ def test_all_paths_between_sets_count_their_pairs(spark):
     columns = "request int, id bigint"
     sources = literal_rows(spark, [(1, 6), (1, 6), (1, 8), (1, None), (2, 9)], columns)
     targets = literal_rows(spark, [(1, 4), (1, 8), (1, 99), (2, 1)], columns)
-    found = between_sets(partial(all_paths, topology_of(spark, ROADS), max_length=2), sources, targets)
+    found = all_paths_between(topology_of(spark, ROADS), sources, targets, max_length=2)
     assert_same_rows(found.edges, [(1, 6, 7, 2, 2), (1, 7, 4, 1, 2), (1, 7, 8, 1, 2), (1, 8, 4, 1, 1)])
     assert_same_rows(found.vertices, [(1, 6, 2, 2), (1, 7, 2, 2), (1, 4, 2, 1), (1, 8, 2, 1)])
 
 
+@pytest.mark.parametrize("max_length", [4, 11])
+def test_shortest_paths_between_sets_of_more_than_one_word(spark, max_length):
+    draw = random.Random(5)
+    roads = adjacency(range(150), [(draw.randrange(150), draw.randrange(150)) for _ in range(260)], directed=True)
+    ends = [[(1, v) for v in draw.sample(range(150), 70)] + [(2, v) for v in (3, 4, 4, 999, None)] for _ in range(2)]
+    far = {vertex: brute_force.distances(roads, vertex) for vertex in roads}
+    pairs = {(r, s, t) for (r, s), (other, t) in product(*ends) if r == other and 0 < far.get(s, {}).get(t, 0)}
+    pairs = [(r, s, t, far[s][t]) for r, s, t in pairs if far[s][t] <= max_length]
+
+    def through(parts, size: int) -> list[tuple]:
+        lengths = grouped(
+            ((r, *part), length)
+            for r, s, t, length in pairs
+            for part in parts
+            if far[s].get(part[0], 999) + size + far[part[-1]].get(t, 999) == length
+        )
+        return [(*key, len(values), min(values)) for key, values in lengths.items()]
+
+    arguments = [topology_of(spark, roads), *(literal_rows(spark, side, "request int, id bigint") for side in ends)]
+    found, edges = shortest_paths_between(*arguments, max_length), through(rows_of(arguments[0].edges), 1)
+    assert_same_rows(found.edges, edges)
+    assert_same_rows(found.vertices, through([(vertex,) for vertex in roads], 0))
+    if max_length == 4:
+        single = rows_of(shortest_paths_between(*arguments, max_length, all_shortest=False).edges)
+        assert {row[:3] for row in single} < {row[:3] for row in edges}
+        assert sum(row[3] for row in single) == sum(length for *_, length in pairs)
+
+
+def test_a_search_between_sets_grows_with_their_sizes_and_not_their_product(spark, monkeypatch):
+    save, sizes = set_paths.materialize_counted, []
+
+    def counting(rows):
+        saved, size = save(rows)
+        sizes.append(size)
+        return saved, size
+
+    monkeypatch.setattr(set_paths, "materialize_counted", counting)
+    sources, targets = range(1, 301), range(301, 601)
+    hourglass = adjacency(range(601), [*product(sources, [0]), *product([0], targets)], directed=True)
+    sides = (literal_rows(spark, [(1, v) for v in side], "request int, id bigint") for side in (sources, targets))
+    found = shortest_paths_between(topology_of(spark, hourglass), *sides)
+    assert rows_of(found.edges.groupBy("pairs", "min_length").count()) == [(300, 2, 600)]
+    assert max(sizes) < 2000
+
+
 def test_one_shortest_path_per_call(spark, odd):
     found = grouped(
         (row.call_id, (row.step, row.paper_id, row.path_length))
