@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from knotwork.algorithms import communities, components, distances, greedy, motifs, ranking, similarity
 from knotwork.algorithms.betweenness import betweenness
+from knotwork.algorithms.cores import core_numbers
 from knotwork.algorithms.embeddings import neighbor_means, random_projection
 from knotwork.algorithms.link_prediction import link_scores
 from knotwork.algorithms.minhash import most_similar_estimate
@@ -40,7 +41,7 @@ ON_TOPOLOGY = {
     "community": (
         components.connected_components,
         components.strongly_connected_components,
-        communities.core_numbers,
+        core_numbers,
         communities.label_propagation,
         communities.louvain,
         motifs.triangles,

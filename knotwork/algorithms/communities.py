@@ -1,4 +1,4 @@
-"""Communities and cores. All of these ignore edge directions."""
+"""Communities, ignoring edge directions."""
 
 import itertools
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import named_by_smallest_member, regrouped
 from knotwork.functions.draws import random_fraction
-from knotwork.plans.iteration import Adjacency, gather, repeat, until_stable
+from knotwork.plans.iteration import Adjacency, gather, repeat
 from knotwork.plans.skew import attach, with_group_total
 from knotwork.plans.workspace import SavedState, materialize, materialize_measured
 from knotwork.topology import Numbering, Topology, between_groups
@@ -33,42 +33,6 @@ def label_propagation(topology: Topology, iterations: int = 10) -> DataFrame:
     return topology.for_every_vertex(attach(labels, sizes, ["community"]), community="id", community_size="1L")
 
 
-def core_numbers(topology: Topology) -> DataFrame:
-    """The largest k for which a vertex lies in a subgraph of minimum degree k.
-
-    Starting from degrees, each vertex takes the h-index of its neighbours' values until nothing changes
-    (Montresor, De Pellegrini and Miorandi).
-    """
-    numbering = Numbering(topology.unweighted().undirected())
-    numbered = numbering.topology
-    with Adjacency(numbered.edges, loops_on=numbered.vertices) as adjacency:
-        h_indexes = _h_index_of_histogram if adjacency.has_hubs else _h_index_of_list
-
-        def lower(state: DataFrame) -> DataFrame:
-            heard = adjacency.deliver(adjacency.send(state).selectExpr("dst", "core", "id = dst AS own"))
-            return h_indexes(heard).selectExpr("id", "core", "core < before AS changed")
-
-        cores = until_stable(numbered.out_degrees().toDF("id", "core"), lower)
-    return topology.for_every_vertex(numbering.restore(cores.selectExpr("id", "int(core) AS core")), core="0")
-
-
-def _h_index_of_list(heard: DataFrame) -> DataFrame:
-    descending = "sort_array(collect_list(if(own, NULL, core)), false)"
-    h_index = f"bigint(size(filter({descending}, (value, place) -> value > place)))"
-    return gather(heard, f"{h_index} AS core", "max(if(own, core, NULL)) AS before")
-
-
-def _h_index_of_histogram(heard: DataFrame) -> DataFrame:
-    """For graphs with hubs, whose neighbours are too many to list but hold few distinct values."""
-    histogram = heard.groupBy("dst", "core").agg(F.expr("count_if(NOT own) AS holders"), F.expr("bool_or(own) AS own"))
-    h_index = """aggregate(
-        sort_array(collect_list(struct(core, holders)), false), struct(0L AS seen, 0L AS best),
-        (sofar, bar) -> struct(
-            sofar.seen + bar.holders AS seen, greatest(sofar.best, least(bar.core, sofar.seen + bar.holders)) AS best)
-    ).best"""
-    return gather(histogram, f"{h_index} AS core", "max(if(own, core, NULL)) AS before")
-
-
 def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> DataFrame:
     """Communities of high modularity: vertices move in parallel sweeps, and communities then become vertices.
 

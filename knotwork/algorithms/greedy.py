@@ -4,35 +4,81 @@ A greedy pass decides each vertex from its neighbours that come earlier. Letting
 once, over and over, settles on the same answer; under a random order that takes few steps.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from knotwork.functions.draws import random_bits
-from knotwork.plans.iteration import Adjacency, gather, until_stable
+from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, until_stable
 from knotwork.plans.workspace import materialize
 from knotwork.topology import Topology
 
+# Following chains costs about as much as this many saves, which most graphs never need.
+SAVES_PER_CONTRACTION = 6
+
 
 def coloring(topology: Topology, seed: int = 42) -> DataFrame:
     """Give each vertex the smallest `color`, from 1, that no earlier neighbour in a random order holds."""
     taken = "collect_set(if(id = dst, NULL, color))"
-    return _settle(topology, seed, "color", "1", f"array_min(array_except(sequence(1, size({taken}) + 1), {taken}))")
+    free = f"array_min(array_except(sequence(1, size({taken}) + 1), {taken})) AS color"
+    with Adjacency(_onward_edges(topology, seed), loops_on=topology.vertices) as adjacency:
+
+        def decide(state: DataFrame) -> DataFrame:
+            decided = gather(adjacency.send(state), free, "max(if(id = dst, color, NULL)) AS before")
+            return decided.selectExpr("id", "color", "color <> before AS changed")
+
+        return until_stable(topology.vertices.selectExpr("id", "1 AS color"), decide)
 
 
 def independent_set(topology: Topology, seed: int | None = None) -> DataFrame:
-    """A vertex is `in_set` unless an earlier neighbour is: earlier by id or, given a seed, at random."""
-    return _settle(topology, seed, "in_set", "true", "NOT bool_or(in_set AND id <> dst)")
+    """A vertex is `in_set` unless an earlier neighbour is: earlier by id or, given a seed, at random.
+
+    A vertex counts the earlier neighbours that it is `waiting` for, and sends its own decision once.
+    """
+    onward = _onward_edges(topology, seed)
+    counted = topology.for_every_vertex(onward.groupBy("dst").count().toDF("id", "waiting"), waiting="0L")
+    start = counted.selectExpr("*", "if(waiting = 0, true, NULL) AS in_set", "waiting = 0 AS changed")
+    with Adjacency(onward) as adjacency:
+        step, shortcut = partial(_hear_decisions, adjacency), partial(_follow_chains, adjacency)
+        return until_stable(start, step, shortcut, FRONTIER_STEPS_PER_SAVE, SAVES_PER_CONTRACTION).drop("waiting")
 
 
-def _settle(topology: Topology, seed: int | None, column: str, start: str, decision: str) -> DataFrame:
+def _onward_edges(topology: Topology, seed: int | None) -> DataFrame:
     def place(end: str) -> str:
         return end if seed is None else f"struct({random_bits(seed, end)} AS draw, {end} AS id)"
 
-    onward = topology.unweighted().undirected().edges.where(f"{place('src')} < {place('dst')}")
-    with Adjacency(materialize(onward), loops_on=topology.vertices) as adjacency:
+    return materialize(topology.unweighted().undirected().edges.where(f"{place('src')} < {place('dst')}"))
+
+
+def _hear_decisions(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    heard = gather(
+        adjacency.send_changes(state),
+        "max(if(id = dst, in_set, NULL)) AS before",
+        "max(if(id = dst, waiting, NULL)) - count_if(id <> dst) AS waiting",
+        "bool_or(id <> dst AND in_set) AS is_covered",
+    )
+    decision = "coalesce(before, CASE WHEN is_covered THEN false WHEN waiting = 0 THEN true END)"
+    return heard.selectExpr("id", "waiting", f"{decision} AS in_set", f"{decision} IS DISTINCT FROM before AS changed")
+
+
+def _follow_chains(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """Decide at once the vertices that would decide one after the other.
+
+    A vertex that waits for a single neighbour will do the opposite of this `leader`. Doubling these links finds the
+    head of each chain, and whether an even or an odd number of them lead there.
+    """
+    unheard = state.where("in_set IS NULL OR changed").select("id")
+    followers = state.where("in_set IS NULL AND waiting = 1").selectExpr("id AS dst")
+    links = adjacency.send(unheard).join(followers, "dst").selectExpr("dst AS id", "id AS leader", "true AS is_odd")
+    heads = until_stable(materialize(links), _doubled, steps_per_save=FRONTIER_STEPS_PER_SAVE)
+    decided = heads.join(state.where("changed").selectExpr("id AS leader", "in_set"), "leader")
+    return state.join(decided.selectExpr("id", "in_set <> is_odd AS follows"), "id", "left").selectExpr(
+        "id", "waiting", "coalesce(in_set, follows) AS in_set", "changed OR follows IS NOT NULL AS changed"
+    )
 
-        def decide(state: DataFrame) -> DataFrame:
-            before = f"max(if(id = dst, {column}, NULL)) AS before"
-            decided = gather(adjacency.send(state), f"{decision} AS {column}", before)
-            return decided.selectExpr("id", column, f"{column} <> before AS changed")
 
-        return until_stable(topology.vertices.selectExpr("id", f"{start} AS {column}"), decide)
+def _doubled(links: DataFrame) -> DataFrame:
+    onward = links.selectExpr("id AS leader", "leader AS further", "is_odd AS flips")
+    return links.join(onward, "leader", "left").selectExpr(
+        "id", "coalesce(further, leader) AS leader", "is_odd <> (flips IS TRUE) AS is_odd", "flips IS NOT NULL changed"
+    )

@@ -1,5 +1,6 @@
 """What iterative graph algorithms share: edges that are partitioned once, and a loop that saves its state."""
 
+import itertools
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,11 +19,36 @@ MIN_LANE_EDGES = 4096
 MIN_PARTITION_EDGES = 5000
 
 
+class Pinned:
+    """A saved table of `size` rows that a loop joins again and again. It is shuffled and sorted by its keys just once.
+
+    Lost partitions are rebuilt from the saved table. Use it in a `with` block, which releases the cache.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int):
+        self.is_cached, self._keys = size >= MIN_PARTITION_EDGES * shuffle_width(rows.sparkSession), list(keys)
+        self._rows = partition_by(rows, *keys).sortWithinPartitions(*keys).persist() if self.is_cached else rows
+
+    def __enter__(self) -> "Pinned":
+        # The planner learns how a cache is partitioned only once it is filled.
+        if self.is_cached:
+            self._rows.count()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release()
+
+    def release(self) -> None:
+        self._rows.unpersist()
+
+    def join(self, other: DataFrame) -> DataFrame:
+        return (other.hint("merge") if self.is_cached else other).join(self._rows, self._keys)
+
+
 class Adjacency:
     """Saved edges `(src, dst, ...)`, cached by source, so that each step shuffles only the vertex state.
 
-    A hub's edges are dealt over several partitions. Lost partitions are rebuilt from the saved table.
-    Use it in a `with` block, which releases the cache.
+    A hub's edges are dealt over several partitions. Use it in a `with` block, which releases the cache.
 
     Given `loops_on`, each of these vertices also gets an edge to itself, recognised by `id = dst`.
     A vertex then receives its own state along with its neighbours', so a step reads the state once
@@ -35,16 +61,13 @@ class Adjacency:
         if loops_on is not None:
             edges = union_all([edges, loops_on.withColumn("dst", F.col("id"))])
         self._lanes = Lanes(edges, ["id", *by], MIN_LANE_EDGES, share=1 / lane_count(edges.sparkSession))
-        self._edges, keys = self._lanes.deal(edges, "dst"), self._lanes.join_keys
-        self._is_pinned = self._lanes.total_rows >= MIN_PARTITION_EDGES * shuffle_width(edges.sparkSession)
-        if self._is_pinned:
-            self._edges = partition_by(self._edges, *keys).sortWithinPartitions(*keys).persist()
+        self._edges = Pinned(self._lanes.deal(edges, "dst"), self._lanes.join_keys, self._lanes.total_rows)
 
     def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *failure) -> None:
-        self._edges.unpersist()
+        self._edges.release()
 
     @property
     def has_hubs(self) -> bool:
@@ -52,14 +75,11 @@ class Adjacency:
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per row of `state` and edge that leaves its `id`, with the columns of both."""
-        senders = self._lanes.copy(state)
-        senders = senders.hint("merge") if self._is_pinned else senders
-        return senders.join(self._edges, self._lanes.join_keys).drop(LANE)
+        return self._edges.join(self._lanes.copy(state)).drop(LANE)
 
     def send_changes(self, state: DataFrame) -> DataFrame:
         """Like `send` for the rows that have `changed`. Every row also reaches its own vertex, without any loops."""
-        # Filters do not sink below an observation, so both readers see the same plan and share its shuffles.
-        state = state.observe(f"frontier-{uuid.uuid4().hex}", F.count_if("changed"))
+        state = read_twice(state)
         return union_all([self.send(state.where("changed")), state.withColumn("dst", F.col("id"))])
 
     def deliver(self, messages: DataFrame) -> DataFrame:
@@ -69,7 +89,12 @@ class Adjacency:
         """
         if self.has_hubs:
             return messages
-        return partition_by(messages, "dst") if self._is_pinned else messages.repartition("dst")
+        return partition_by(messages, "dst") if self._edges.is_cached else messages.repartition("dst")
+
+
+def read_twice(state: DataFrame) -> DataFrame:
+    """Filters do not sink below an observation, so two readers of this see the same plan and share its shuffles."""
+    return state.observe(f"frontier-{uuid.uuid4().hex}", F.count_if("changed"))
 
 
 def gather(messages: DataFrame, *aggregates: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -94,17 +119,18 @@ def until_stable(
     step: Callable[[DataFrame], DataFrame],
     shortcut: Callable[[DataFrame], DataFrame] | None = None,
     steps_per_save: int = STEPS_PER_SAVE,
+    saves_per_shortcut: int = 1,
 ) -> DataFrame:
     """Apply `step` until it flags no row as `changed`. Steps past that point must change nothing.
 
     `shortcut` may advance a state that has just been saved, and so may read it more than once.
     """
     saved = SavedState()
-    while True:
+    for saves in itertools.count(1):
         for _ in range(steps_per_save):
             state = step(state)
         state, measured = saved.save(state, changed="count_if(changed)")
         if not measured["changed"]:
             return state.drop("changed")
-        if shortcut:
+        if shortcut and saves % saves_per_shortcut == 0:
             state = shortcut(state)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from knotwork import GraphStore
-from knotwork.algorithms import betweenness, communities, components, distances, motifs, ranking
+from knotwork.algorithms import betweenness, communities, components, cores, distances, motifs, ranking
 from knotwork.algorithms.catalog import MANDATORY, AlgorithmCatalog
 from knotwork.algorithms.embeddings import neighbor_means
 from knotwork.algorithms.link_prediction import link_scores
@@ -184,7 +184,7 @@ def test_splitting_a_hub_changes_no_result(spark, awkward):
     topology = topology_of(spark, awkward)
     assert_same_rows(ranking.pagerank(topology), brute_force.pagerank(awkward).items())
     assert_same_rows(components.strongly_connected_components(topology), brute_force.strong_components(awkward))
-    assert_same_rows(communities.core_numbers(topology), brute_force.core_numbers(both_ways(awkward)).items())
+    assert_same_rows(cores.core_numbers(topology), brute_force.core_numbers(both_ways(awkward)).items())
 
 
 def test_triangles_at_hubs_are_counted_once_over_all_lanes(spark, awkward, monkeypatch):
