@@ -1,16 +1,47 @@
-"""Exact betweenness centrality by Brandes' method, ignoring edge directions."""
+"""Exact betweenness centrality by Brandes' method, ignoring edge directions.
 
+A level of the search has one row per vertex, which lists the sources at that distance: their `keys`, and `values` such
+as the numbers of shortest paths. So an edge carries one message per level, however many sources use it. A source's key
+is twice its slot. A vertex's own values meet its messages under the odd key after that.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from knotwork.algorithms.all_sources import all_slots, summed_over_waves
-from knotwork.plans.frames import union_all
-from knotwork.plans.iteration import Adjacency, gather
+from knotwork.plans.frames import partition_by, union_all
+from knotwork.plans.iteration import Adjacency
 from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology
 
+LEVEL_COLUMNS = "id bigint, keys array<int>, values array<double>, dependency double"
+
+
+class Cells(NamedTuple):
+    """The entries of some rows as parallel arrays, in order of id and key."""
+
+    ids: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
+
+    def at(self, places: np.ndarray | slice) -> "Cells":
+        return Cells(*(column[places] for column in self))
+
+    def meets_own(self) -> np.ndarray:
+        """Whether an entry was heard for a source that the vertex has a value of its own for, which comes next."""
+        return np.append((self.ids[1:] == self.ids[:-1]) & (self.keys[1:] == self.keys[:-1] | 1), False)
+
+    def rows(self, dependencies: np.ndarray | None = None) -> pa.RecordBatch:
+        ids, starts = np.unique(self.ids, return_index=True)
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(column)), column) for column in self[1:])
+        totals = np.zeros(len(ids)) if dependencies is None else np.add.reduceat(dependencies, starts)
+        return pa.record_batch([ids, *lists, totals], names=["id", "keys", "values", "dependency"])
+
 
 def betweenness(topology: Topology, state_rows: int | None = None) -> DataFrame:
     """For each vertex, the sum over unordered pairs of others of the share of their shortest paths through it.
@@ -26,21 +57,56 @@ def betweenness(topology: Topology, state_rows: int | None = None) -> DataFrame:
 
 
 def _dependencies(adjacency: Adjacency, sources: DataFrame) -> DataFrame:
-    """Count shortest paths outwards level by level, and pass each level's dependencies back to the one before.
-
-    A level meets its messages in their own grouping, so each step is a single shuffle of them.
-    """
-    levels, size = [sources.selectExpr("id", "slot", "1D AS paths")], 1
+    """Count shortest paths outwards level by level, and pass each level's dependencies back to the one before."""
+    levels, size = [sources.selectExpr("id", "array(int(2 * slot)) AS keys", "array(1D) AS values")], 1
     while size:
-        known = (level.selectExpr("id AS dst", "slot") for level in levels[-2:])
-        heard = union_all([adjacency.send(levels[-1]).drop("id"), *known])
-        reached = gather(heard, "if(count(paths) = count(*), sum(paths), NULL) AS paths", by=("slot",))
-        level, size = materialize_counted(reached.dropna())
+        level, size = materialize_counted(_exchange(adjacency, levels[-1], levels[-2:], _newly_reached))
         levels += [level] if size else []
-    done = [levels[-1].withColumn("dependency", F.lit(0.0))]
+    done = [levels[-1].selectExpr("id", "keys", "transform(values, paths -> 1 / paths) AS values", "0D AS dependency")]
     for level in reversed(levels[1:-1]):
-        pulls = adjacency.send(done[-1].selectExpr("id", "slot", "(1 + dependency) / paths AS pull")).drop("id")
-        heard = union_all([pulls, level.withColumnRenamed("id", "dst")])
-        pulled = gather(heard, "max(paths) AS paths", "max(paths) * coalesce(sum(pull), 0) AS dependency", by=("slot",))
-        done.append(materialize(pulled.dropna()))
+        done.append(materialize(_exchange(adjacency, done[-1], [level], _pulled)))
     return union_all(done).select("id", "dependency")
+
+
+def _newly_reached(cells: Cells) -> pa.RecordBatch:
+    return cells.at((cells.keys % 2 == 0) & ~cells.meets_own()).rows()
+
+
+def _pulled(cells: Cells) -> pa.RecordBatch:
+    """A vertex's dependency is its paths times what it hears, and it passes on one more than that per path."""
+    is_own = cells.keys % 2 == 1
+    heard, (ids, keys, paths) = np.roll(cells.values * cells.meets_own(), 1)[is_own], cells.at(is_own)
+    return Cells(ids, keys - 1, 1 / paths + heard).rows(paths * heard)
+
+
+def _exchange(
+    adjacency: Adjacency, senders: DataFrame, own: list[DataFrame], finish: Callable[[Cells], pa.RecordBatch]
+) -> DataFrame:
+    """Sum the messages of `senders` per receiver and key. With hubs, each task first sums what it holds."""
+
+    def summed(rows: DataFrame, then: Callable[[Cells], pa.RecordBatch]) -> DataFrame:
+        return rows.sortWithinPartitions("id").mapInArrow(lambda batches: map(then, _sums(batches)), LEVEL_COLUMNS)
+
+    messages = adjacency.send(senders.select("id", "keys", "values")).selectExpr("dst AS id", "keys", "values")
+    messages = summed(messages, Cells.rows).drop("dependency") if adjacency.has_hubs else messages
+    held = (level.selectExpr("id", "transform(keys, key -> key + 1) AS keys", "values") for level in own)
+    return summed(partition_by(union_all([messages, *held]), "id"), finish)
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Cells]:
+    """The last vertex of a batch may go on in the next, so it is held back."""
+    held = Cells(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0))
+    for batch in batches:
+        ids, sizes = batch["id"].to_numpy(), batch["keys"].value_lengths().to_numpy()
+        arrived = (np.repeat(ids, sizes), *(batch[name].flatten().to_numpy() for name in ("keys", "values")))
+        cells = Cells(*map(np.concatenate, zip(held, arrived, strict=True)))
+        places = np.cumsum(np.append(False, cells.ids[1:] != cells.ids[:-1])) << 32 | cells.keys
+        order = np.argsort(places, stable=True)
+        firsts = np.flatnonzero(np.diff(places[order], prepend=-1))
+        cells = cells.at(order[firsts])._replace(values=np.add.reduceat(cells.values[order], firsts))
+        last = np.searchsorted(cells.ids, cells.ids[-1])
+        if last:
+            yield cells.at(slice(last))
+        held = cells.at(slice(last, None))
+    if len(held.ids):
+        yield held
