@@ -73,7 +73,7 @@ def test_link_predictor(spark, odd, folder):
 def test_a_callback_can_stop_the_training(spark, folder):
     features = Features(spark.range(400).selectExpr("id", "array(float(id % 2), 5F) AS vector"), 2)
     labels = spark.range(400).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS label", "id < 300 AS is_train")
-    plan = TrainingPlan(epochs=50, batch_size=8, shards=1, callbacks=[lambda _, metrics: metrics["accuracy"] == 1])
+    plan = TrainingPlan(epochs=50, local_steps=38, callbacks=[lambda _, metrics: metrics["accuracy"] == 1])
     models.train_classifier(features, labels, models.observed_classes(labels), plan, folder)
     assert spark.read.parquet(f"{folder}/validation").count() == 1
     assert models.classify(features, folder).join(labels, "id").where("predicted <> label").isEmpty()
@@ -88,6 +88,24 @@ def test_a_model_does_not_depend_on_partitions_or_arrow_batches(spark, folder):
             models.train_classifier(features, labels, range(3), TrainingPlan(epochs=2), f"{folder}/{width}")
         weights.append(Model.load(spark, f"{folder}/{width}").weights)
     assert weights[0] == pytest.approx(weights[1], abs=1e-5)
+    steps = [spark.read.parquet(f"{folder}/{width}/steps/epoch=1") for width in ("1", "8")]
+    assert_same_rows(steps[0].drop("loss"), rows_of(steps[1].drop("loss")))
+    assert steps[0].select("shard").distinct().count() == 12
+
+
+@pytest.mark.parametrize("loss", [cross_entropy, squared_error, link_loss, triple_loss])
+def test_a_stack_of_networks_steps_as_each_would_alone(loss):
+    network, random = Network(4, 5, 1 if loss is squared_error else 3), np.random.default_rng(0)
+    weights, features = np.stack([network.initial_weights(seed) for seed in range(3)]), random.normal(size=(3, 6, 4))
+    labels = random.integers(3, size=(3, 6))
+
+    def step(at):
+        hidden, outputs = network.forward(weights[at], features[at])
+        value, by_output = loss(outputs, labels[at], np.random.default_rng(1))
+        return value, network.gradient(weights[at], features[at], hidden, by_output)
+
+    for together, alone in zip(step(slice(None)), zip(*map(step, range(3)), strict=True), strict=True):
+        assert together == pytest.approx(np.array(alone))
 
 
 def test_new_papers_are_classified_by_a_model_that_never_saw_them(spark, odd, folder):
