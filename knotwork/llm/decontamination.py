@@ -2,15 +2,16 @@
 
 Each task cuts the documents that it reads into shards, builds a suffix array of a shard's words, and searches it
 for every suffix of the benchmark. That gives verbatim matches at their full length with their locations, without
-hashes that could collide and without shuffling any text.
+hashes that could collide and without shuffling any text. Suffixes that begin with the same window of words are
+searched once, in sorted order, and a passage that many items share is measured once.
 """
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
-from typing import Any, NamedTuple
+from functools import cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,13 @@ class Contamination:
     block_bytes: int = 16 * 2**20
 
 
-class Match(NamedTuple):
-    item_id: Any
-    length: int
-    doc_start: int
-    item_start: int
+class Hits(NamedTuple):
+    """The benchmark's windows that a shard holds, by where they start, each with its range of the suffix array."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -62,55 +65,111 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), text_bounds)
 
 
+def _separated(words: np.ndarray, bounds: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts end to end, and where each starts and the last ends. A token of its own after each keeps matches inside."""
+    numbers = np.arange(len(bounds))
+    return np.insert(words, bounds[1:], vocabulary_size + numbers[:-1]), bounds + numbers
+
+
 class BenchmarkBlock:
-    """Benchmark items `(item_id, text)` as one sequence of words, with a gap after each item."""
+    """Benchmark items `(item_id, text)` as one sequence of words, and its distinct windows in sorted order."""
 
     def __init__(self, items: Sequence[tuple], window_words: int):
-        self._item_ids = [item_id for item_id, _ in items]
-        self._words, self._bounds = split_words(pa.array([text for _, text in items], pa.large_string()))
-        self._window_words = window_words
-
-    def search(self, texts: pa.Array) -> list[tuple]:
-        """`(n_words, spans, matches)` for each text of one shard."""
+        numbers = {}
+        self._item_numbers = np.array([numbers.setdefault(item_id, len(numbers)) for item_id, _ in items], np.int64)
+        self._item_ids = list(numbers)
+        words, bounds = split_words(pa.array([text for _, text in items], pa.large_string()))
+        self._vocabulary, sizes = words.dictionary, np.diff(bounds)
+        self._tokens, self._item_starts = _separated(words.indices.to_numpy(), bounds, len(words.dictionary))
+
+        words_left = np.repeat(self._item_starts[1:] - 1, sizes + 1) - np.arange(len(self._tokens))
+        lengths = np.repeat(np.clip(sizes, 1, window_words), sizes + 1)
+        order = SuffixArray(self._tokens).order
+        starts = order[(lengths <= words_left)[order]]
+        is_new = np.zeros(len(starts), bool)
+        for depth in range(window_words):
+            is_new |= np.diff(self._tokens.take(starts + depth, mode="clip"), prepend=ABSENT) != 0
+        self._starts = starts[is_new].astype(np.int32)
+        self._lengths = lengths[self._starts].astype(np.min_scalar_type(window_words))
+        self._window_at = np.full(len(self._tokens), ABSENT, np.int32)
+        self._window_at[starts] = np.cumsum(is_new) - 1
+
+    def search(self, texts: pa.Array, locate: bool = True) -> list[tuple]:
+        """`(n_words, spans, matches)` for each text of one shard. Matches are listed only if asked to `locate` them."""
         words, bounds = split_words(texts)
-        # A token of its own after each text keeps matches from running into the next.
-        endings = len(words.dictionary) + np.arange(len(texts))
-        index = SuffixArray(np.insert(words.indices.to_numpy(), bounds[1:], endings))
-        text_starts, item_starts = (ends[:-1] + np.arange(len(ends) - 1) for ends in (bounds, self._bounds))
-
-        known = pc.index_in(self._words.dictionary, words.dictionary).fill_null(ABSENT)
-        query = np.insert(known.take(self._words.indices).to_numpy(), self._bounds[1:], ABSENT)
-        shortest = np.full(len(query), self._window_words)
-        shortest[item_starts] = np.clip(np.diff(self._bounds), 1, self._window_words)
-
-        matched_words = np.zeros(len(index.tokens), np.int64)
-
-        @cache
-        def beginnings(low: int, high: int, length: int, word_before: int) -> list[tuple[int, int]]:
-            """Mark a window's occurrences, and list `(row, position)` of those that continue no earlier match."""
-            positions = np.sort(index.order[low:high])
-            matched_words[positions] = np.maximum(matched_words[positions], length)
-            positions = positions[index.tokens[positions - 1] != word_before]
-            rows = np.searchsorted(text_starts, positions, side="right") - 1
-            return list(zip(rows.tolist(), positions.tolist(), strict=True))
-
-        lows, highs = index.ranges(query, shortest)
-        longest = defaultdict(dict)
-        for start in np.flatnonzero(lows < highs).tolist():
-            item = np.searchsorted(item_starts, start, side="right") - 1
-            item_id, suffix = self._item_ids[item], query[start:]
-            for row, position in beginnings(lows[start], highs[start], shortest[start], query[start - 1]):
-                best = longest[row].get(item_id)
-                if length := index.longer_match(position, suffix, best.length if best else 0):
-                    places = position - text_starts[row], start - item_starts[item]
-                    longest[row][item_id] = Match(item_id, length, *places)
-
-        def findings(row: int, n_words: int) -> tuple:
-            if row not in longest:
-                return n_words, [], []
-            return n_words, _covered(matched_words[text_starts[row] :][:n_words]), list(longest[row].values())
-
-        return [findings(row, n_words) for row, n_words in enumerate(np.diff(bounds).tolist())]
+        numbers, query = self._numbered_alike(words.dictionary)
+        tokens, text_starts = _separated(numbers.take(words.indices), bounds, len(numbers))
+        index = SuffixArray(tokens)
+        lows, highs = index.ranges(query, self._starts, self._lengths)
+        is_found = lows < highs
+
+        matched_words = np.zeros(len(tokens), np.int64)
+        for length in np.unique(self._lengths[is_found]):
+            of_length = is_found & (self._lengths == length)
+            opened, closed = (np.bincount(ends[of_length], minlength=len(tokens) + 1) for ends in (lows, highs))
+            matched_words[index.order[np.cumsum(opened - closed)[:-1] > 0]] = length
+        spans, matches = [[]] * len(texts), [[]] * len(texts)
+        for row in np.flatnonzero(np.maximum.reduceat(matched_words, text_starts[:-1])):
+            spans[row] = _covered(matched_words[text_starts[row] : text_starts[row + 1]])
+        if locate and is_found.any():
+            starts = np.flatnonzero(np.append(is_found, False).take(self._window_at))
+            hits = Hits(starts, *(column[self._window_at[starts]] for column in (self._lengths, lows, highs)))
+            matches = self._longest_per_item(_longest_per_passage(index, query, hits, text_starts), text_starts)
+        return list(zip(np.diff(bounds).tolist(), spans, matches, strict=True))
+
+    def _numbered_alike(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers for a shard's words that keep the benchmark's windows sorted, and the benchmark in these numbers."""
+        places = pc.index_in(self._vocabulary, vocabulary).fill_null(ABSENT).to_numpy()
+        ranks = np.full(len(vocabulary), len(places))
+        ranks[places[places != ABSENT]] = np.flatnonzero(places != ABSENT)
+        numbers = np.argsort(np.argsort(ranks)).astype(np.int32)
+        translated = np.append(numbers, np.int32(ABSENT)).take(np.append(places, ABSENT))
+        return numbers, translated.take(self._tokens, mode="clip")
+
+    def _longest_per_item(self, found: np.ndarray, text_starts: np.ndarray) -> list[list[tuple]]:
+        """For each text, `(item_id, length, doc_start, item_start)` of its longest match with each item."""
+        rows, lengths, positions, starts = found.T
+        items = np.searchsorted(self._item_starts, starts, side="right") - 1
+        pairs = rows * len(self._item_ids) + self._item_numbers[items]
+        order = np.lexsort((-lengths, pairs))
+        best = order[np.diff(pairs[order], prepend=-1) != 0]
+        columns = (lengths, positions - text_starts[rows], starts - self._item_starts[items])
+        item_ids = map(self._item_ids.__getitem__, self._item_numbers[items[best]].tolist())
+        matches = list(zip(item_ids, *(column[best].tolist() for column in columns), strict=True))
+        return [matches[first:end] for first, end in pairwise(np.searchsorted(rows[best], np.arange(len(text_starts))))]
+
+
+def _longest_per_passage(index: SuffixArray, query: np.ndarray, hits: Hits, text_starts: np.ndarray) -> np.ndarray:
+    """Rows `(text, length, position, start)`: each text's longest match with each *passage*, a run of hits in a row.
+
+    No match reaches beyond its passage, so equal passages have equal matches.
+    """
+
+    @cache
+    def beginnings(low: int, high: int, word_before: int) -> list[tuple[int, int]]:
+        """`(text, position)` of those occurrences of a window that continue no earlier match."""
+        positions = np.sort(index.order[low:high])
+        positions = positions[index.tokens[positions - 1] != word_before]
+        rows = np.searchsorted(text_starts, positions, side="right") - 1
+        return list(zip(rows.tolist(), positions.tolist(), strict=True))
+
+    def measure(first: int, end: int) -> np.ndarray:
+        longest = {}
+        for hit in first + np.flatnonzero(begins_matches[first:end]):
+            start = hits.starts[hit]
+            for row, position in beginnings(hits.lows[hit], hits.highs[hit], query[start - 1]):
+                if length := index.longer_match(position, query[start:], longest[row][1] if row in longest else 0):
+                    longest[row] = row, length, position, start - hits.starts[first]
+        return np.array(list(longest.values()))
+
+    begins_matches = ~index.always_follow(query[hits.starts - 1], hits.lows, hits.highs)
+    measured, found = {}, []
+    for first, end in pairwise([*np.flatnonzero(np.diff(hits.starts, prepend=-2) != 1), len(hits.starts)]):
+        passage = query[hits.starts[first] : hits.starts[end - 1] + hits.lengths[end - 1]].tobytes()
+        if passage not in measured:
+            measured[passage] = measure(first, end)
+        found.append(measured[passage] + [0, 0, 0, hits.starts[first]])
+    return np.concatenate(found)
 
 
 def _covered(matched_words: np.ndarray) -> list[tuple[int, int]]:
@@ -129,13 +188,15 @@ def _blocks(benchmark: DataFrame, rule: Contamination) -> Iterator[BenchmarkBloc
     yield from (BenchmarkBlock(group, rule.window_words) for group in groups)
 
 
-def _searched(documents: DataFrame, carried: Column, benchmark: DataFrame, rule: Contamination) -> DataFrame:
+def _searched(
+    documents: DataFrame, carried: Column, benchmark: DataFrame, rule: Contamination, locate: bool = True
+) -> DataFrame:
     """`(carried, n_words, n_hit, contaminated, spans, matches)` for every document."""
     match = f"item_id: {dict(benchmark.dtypes)['item_id']}, length: bigint, doc_start: bigint, item_start: bigint"
     columns = f"n_words bigint, spans array<struct<start: bigint, end: bigint>>, matches array<struct<{match}>>"
     so_far = None
     for block in _blocks(benchmark, rule):
-        search = text_function(block.search, columns, rule.shard_bytes)
+        search = text_function(partial(block.search, locate=locate), columns, rule.shard_bytes)
         found = documents.select(carried.alias("carried"), document_key().alias("key"), search("text").alias("found"))
         found = found.select("carried", "key", "found.*")
         so_far = found if so_far is None else _with_earlier_findings(found, so_far)
@@ -173,8 +234,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """The rows that `find_contamination` finds clean, with all their columns."""
-    return _searched(documents, F.struct("*"), benchmark, rule).where("NOT contaminated").select("carried.*")
+    """The rows that `find_contamination` finds clean, with all their columns. No match is traced to its items."""
+    searched = _searched(documents, F.struct("*"), benchmark, rule, locate=False)
+    return searched.where("NOT contaminated").select("carried.*")
 
 
 def leaked_items(findings: DataFrame) -> DataFrame:

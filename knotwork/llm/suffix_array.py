@@ -12,29 +12,34 @@ class SuffixArray:
         self.tokens = tokens.astype(np.int64)
         self.order = _sorted_suffixes(self.tokens)
 
-    def ranges(self, query: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each suffix of `query`, the range of `order` whose suffixes share its first `lengths` tokens.
+    def ranges(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix of `query` at `starts`, the range of `order` whose suffixes share its first `lengths` tokens.
 
-        The query must end in a token that the shard lacks, which is any negative one. A suffix that has one among those
-        tokens is not searched. One binary search places the others by their first few tokens, packed into one number,
-        and two more for each further token narrow the ranges that are not empty yet.
+        A suffix with a negative token among those, which stands for one that the shard lacks, is not searched. One
+        binary search places the others by their first few tokens, packed into one number, and two more for each further
+        token narrow the ranges that are not empty yet. That is fastest if the suffixes are given in sorted order.
         """
-        lacking = np.flatnonzero(query < 0)
-        starts = np.flatnonzero(np.repeat(lacking, np.diff(lacking, prepend=-1)) - np.arange(len(query)) >= lengths)
+        lacking = np.append(0, np.cumsum(query < 0, dtype=np.int32))
+        alive = np.flatnonzero(lacking.take(starts) == lacking.take(starts + lengths))
         bits = int(self.tokens.max() + 1).bit_length()
-        packed, low, high = 62 // bits, np.zeros(len(query), np.int64), np.zeros(len(query), np.int64)
-        spare = bits * np.maximum(packed - lengths[starts], 0)
-        heads, wanted = _packed(self.tokens, packed, bits)[self.order], _packed(query, packed, bits)[starts] >> spare
-        ascending = np.argsort(wanted << spare)
-        starts, wanted, spare = starts[ascending], wanted[ascending], spare[ascending]
-        low[starts], high[starts] = np.searchsorted(heads, wanted << spare), np.searchsorted(heads, wanted + 1 << spare)
+        packed, low, high = 62 // bits, np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
+        spare = bits * np.maximum(packed - lengths[alive].astype(np.int64), 0)
+        heads = _packed(self.tokens, packed, bits).take(self.order)
+        wanted = _packed(query, packed, bits).take(starts[alive]) >> spare
+        low[alive], high[alive] = np.searchsorted(heads, wanted << spare), np.searchsorted(heads, wanted + 1 << spare)
         for depth in range(packed, lengths.max(initial=0)):
-            starts = starts[(depth < lengths[starts]) & (low[starts] < high[starts])]
-            wanted = query[starts + depth]
-            low[starts] = self._first_reaching(wanted, depth, low[starts], high[starts])
-            high[starts] = self._first_reaching(wanted + 1, depth, low[starts], high[starts])
+            alive = alive[(depth < lengths[alive]) & (low[alive] < high[alive])]
+            wanted = query[starts[alive] + depth]
+            low[alive] = self._first_reaching(wanted, depth, low[alive], high[alive])
+            high[alive] = self._first_reaching(wanted + 1, depth, low[alive], high[alive])
         return low, high
 
+    def always_follow(self, tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each range that is not empty, whether all of its suffixes come right after the given token."""
+        before = self.tokens.take(self.order - 1)
+        runs = np.cumsum(np.diff(before, prepend=0) != 0)
+        return (runs[low] == runs[high - 1]) & (before[low] == tokens)
+
     def longer_match(self, position: int, suffix: np.ndarray, to_beat: int) -> int | None:
         """How many tokens from `position` on agree with a suffix of the query, if that is more than `to_beat`."""
         most = min(len(self.tokens) - position, len(suffix))
@@ -50,7 +55,7 @@ class SuffixArray:
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
         while len(searching):
-            middle = (low[searching] + high[searching]) // 2
+            middle = low[searching] + (high[searching] - low[searching]) // 2
             is_below = self.tokens[self.order[middle] + depth] < wanted[searching]
             low[searching[is_below]] = middle[is_below] + 1
             high[searching[~is_below]] = middle[~is_below]

@@ -68,6 +68,16 @@ def test_very_long_and_repetitive_items_match_at_their_full_length():
     ]
 
 
+def test_a_preamble_that_all_items_share_is_measured_once(monkeypatch):
+    measure, calls = SuffixArray.longer_match, []
+    monkeypatch.setattr(SuffixArray, "longer_match", lambda *given: calls.append(1) or measure(*given))
+    preamble = prose("preamble", 30)
+    block = BenchmarkBlock([(n, f"item{n} {preamble} question{n}") for n in range(200)], 13)
+    found = block.search(pa.array([f"{preamble} answer{n}" for n in range(100)]))
+    assert found == [(31, [(0, 30)], [(n, 30, 0, 1) for n in range(200)])] * 100
+    assert len(calls) == 100
+
+
 def test_results_do_not_depend_on_shards_or_blocks(spark):
     draw = random.Random(2)
 
