@@ -1,9 +1,24 @@
 import zlib
+from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from knotwork.llm import jobs
-from knotwork.llm.classifier import Training, filter_by_score, score_documents, train_classifier, training_sample
+from knotwork.llm.classifier import (
+    DOUBLED_WORD,
+    MIXER,
+    WORDS_AT_ONCE,
+    SubwordModel,
+    Training,
+    filter_by_score,
+    hashed_features,
+    score_documents,
+    train_classifier,
+    training_sample,
+)
 from knotwork.plans.frames import literal_rows
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.support import rows_of
@@ -22,6 +37,52 @@ def labelled(spark, count: int):
     return rows, literal_rows(spark, labels, LABEL_COLUMNS)
 
 
+def plain_features(text: str | None, bits: int) -> Counter:
+    def mixed(values) -> int:
+        return reduce(lambda total, value: (total * int(MIXER) + value) % 2**32, values)
+
+    words = (text or "").encode().split()
+    singles = [zlib.crc32(word) for word in words]
+    pairs = [DOUBLED_WORD if first == second else mixed([first, second]) for first, second in pairwise(singles)]
+    spaced = [ord(character) for character in b" ".join([b"", *words, b""]).decode()]
+    grams = [mixed(spaced[at : at + size]) for size in (3, 4) for at in range(len(spaced) - size + 1)]
+    return Counter(mixed([feature, 0]) >> 32 - bits for feature in singles + pairs + grams)
+
+
+def plain_shares(model: SubwordModel, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The share of a text's features in each bucket, and the probability of each class."""
+    counts = plain_features(text, len(model.embeddings).bit_length() - 1)
+    shares = np.array([counts[bucket] for bucket in range(len(model.embeddings))]) / max(counts.total(), 1)
+    odds = np.exp(model.output @ (shares @ model.embeddings) + model.bias)
+    return shares, odds / odds.sum()
+
+
+@pytest.mark.parametrize("n_words", [0, 1, 2, WORDS_AT_ONCE, WORDS_AT_ONCE + 1])
+def test_no_feature_is_lost_at_any_length(n_words):
+    text = "é " * (n_words > 0) + prose(n_words, max(n_words - 1, 0))
+    found = Counter(bucket for stretch in hashed_features(text.encode(), 24) for bucket in stretch.tolist())
+    assert found == plain_features(text, 24)
+
+
+def test_training_and_scores_equal_a_plain_version(spark):
+    training, texts = Training(bucket_bits=7, dimensions=3, epochs=2), [prose(1, 9), junk(2, 30), "", prose(3, 20)]
+    labels, draw = [1, 0, 0, 1], np.random.default_rng(training.seed)
+    plain = SubwordModel(np.zeros((2**7, 3)), draw.normal(0, 3**-0.5, (2, 3)), np.zeros(2))
+    for step, example in enumerate([*draw.permutation(4), *draw.permutation(4)]):
+        shares, probabilities = plain_shares(plain, texts[example])
+        error = training.learning_rate * (1 - step / 8) * (probabilities - np.eye(2)[labels[example]])
+        mean = shares @ plain.embeddings
+        plain = SubwordModel(
+            plain.embeddings - np.outer(shares, error @ plain.output) / (shares @ shares or 1),
+            plain.output - np.outer(error, mean) / (1 + mean @ mean),
+            plain.bias - error / 3,
+        )
+    model = SubwordModel.fit([text.encode() for text in texts], labels, training)
+    assert all(getattr(model, name) == pytest.approx(weights, abs=1e-5) for name, weights in vars(plain).items())
+    scores = rows_of(score_documents(documents_of(spark, odd_rows()), model))
+    assert [score for _, score in scores] == pytest.approx([plain_shares(plain, text)[1][1] for _, text in odd_rows()])
+
+
 def test_unseen_and_odd_texts_are_scored_from_all_their_words(spark):
     rows, labels = labelled(spark, 80)
     unseen = [(-1, prose(-1, 60)), (-2, junk(-2, 60)), (-3, f"{prose(-3, 70_000)} {junk(-3, 300_000)}")]

@@ -43,6 +43,14 @@ def test_records_inside_payloads_are_not_taken_for_real(spark, tmp_path):
     assert_same_rows(records.select("offset", "payload"), expected)
 
 
+def test_a_header_may_have_any_number_of_fields(spark, tmp_path):
+    fields = {"WARC-Type": "resource"} | {f"Note-{n}": "x" for n in range(5000)}
+    for name, compress in [("a.warc", False), ("b.warc.gz", True)]:
+        (tmp_path / name).write_bytes(format_record(fields, b"wordy", compress) + resource(b"next", compress))
+    records = read_archives(list_archives(spark, str(tmp_path)))
+    assert_same_rows(records.select("payload"), [(b"wordy",), (b"next",)] * 2)
+
+
 def test_a_broken_chain_is_an_error_unless_damage_is_allowed(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(resource(b"whole") + resource(resource(b"forged") * 2)[:-30])
     archives = list_archives(spark, str(tmp_path))
