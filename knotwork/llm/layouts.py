@@ -107,6 +107,11 @@ class Composer:
         naming = self._draw.choice(['id="{}"', 'class="other-{}"']) if is_vague else 'class="{}"'
         return f"<{tag} {naming.format(prefix + self._name(hint))}>{inner}</{tag}>"
 
+    def _link_box(self) -> str:
+        """Furniture whose name could as well be that of content, and that only its links give away."""
+        heading = f"<h3>{self._words(3)}</h3>" if self._chance(0.7) else ""
+        return f"<div{self._misleading(1)}>{heading}{self._links(self._draw.choice([1, 4, 8]))}</div>"
+
     def _filling(self, hint: str) -> str:
         heading = f"<h3>{self._words(3)}</h3>" if self._chance(0.4) else ""
         blurb = self._sentence(self._draw.choice([8, 20, 60]), link_share=0.3)
@@ -145,6 +150,8 @@ class Composer:
         if self._chance(0.25):
             body = f'<div class="{self._name("content") if self._chance(self._uses_names) else "x"}">{body}</div>'
         if self._chance(self._uses_tags):
+            if tag == "h1" and self._chance(0.2):
+                return f"{title}<article{self._misleading()}>{body}</article>"
             title = f"<header>{title}</header>" if self._chance(0.2) else title
             tag = self._draw.choice(["article", "article", "article", "main"])
             return f"<{tag}{self._misleading()}>{title}{body}</{tag}>"
@@ -163,6 +170,8 @@ class Composer:
         if self._chance(0.2 * self._clutter):
             hints = ["advert", "sidebar", "notice", "form", "comment", "menu", "footer", "hidden"]
             return self._furniture(self._draw.choice(hints), is_in_article=True)
+        if self._chance(0.03):
+            return self._link_box()
         if self._chance(0.7):
             return text("p", self._wordiness * self._draw.choice([1, 2, 6]))
         others = [
