@@ -104,7 +104,8 @@ def test_fixed_patterns_agree_with_plain_regular_expressions():
         ("the password is unforgettable, and x7#Qm9!vLp stands alone", []),
         ("pwd: elephant, credentials: available on request, pwd: passwordefghijklmnop", []),
         ("pwd = os.getcwd(), pwd = self.options.vaultKey, pwd = lookup_xq['db'], pwd=$PGXQZ_PW", []),
-        pytest.param(f"pwd={'ab' * 20_000}", [], id="a long repeat"),
+        pytest.param(f"pwd={'xy' * 20_000}", [], id="a long repeat"),
+        pytest.param(f"pwd={'ab' * 20_000}", ["ab" * 20_000], id="a long repeat that a fixed pattern matches"),
     ],
 )
 def test_values_in_context_count_if_they_are_hard_to_guess(text, secrets):
