@@ -49,8 +49,8 @@ def louvain(topology: Topology, tolerance: float = 0.02, seed: int = 42) -> Data
         modularity, communities = _move_vertices(edges, measured["total"], tolerance, seed + level)
         if communities is None:
             break
-        edges, members = materialize(between_groups(edges, communities)), regrouped(members, communities)
-    return named_by_smallest_member(materialize(members), "community").withColumn("modularity", F.lit(modularity))
+        edges, members = map(materialize, (between_groups(edges, communities), regrouped(members, communities)))
+    return named_by_smallest_member(members, "community").withColumn("modularity", F.lit(modularity))
 
 
 def _move_vertices(edges: DataFrame, total: float, tolerance: float, seed: int) -> tuple[float, DataFrame | None]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat, until_stable
-from knotwork.plans.skew import LANE, attach, lane_count
+from knotwork.plans.skew import LANE, Lanes, attach, lane_count
 from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
@@ -48,8 +48,8 @@ def component_labels(topology: Topology) -> DataFrame:
 
 
 def regrouped(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """`(id, label)` members after some of their groups got the new labels in `(group, label)` rows."""
-    moved = members.join(merged.toDF("label", "new_label"), "label", "left")
+    """Saved `(id, label)` members after some of their groups got the new labels in `(group, label)` rows."""
+    moved = Lanes.for_lookups(members, "label").join(members, merged.toDF("label", "new_label"), "id", "left")
     return moved.selectExpr("id", "coalesce(new_label, label) AS label")
 
 

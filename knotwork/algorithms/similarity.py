@@ -31,6 +31,7 @@ class Measure:
     `size` aggregates a vertex's weights and `value` is what an entry adds to a product. `score` follows
     from `overlap`, the sum of those products. `strength` orders a feature's holders from the most promising,
     and `ceiling` bounds the score of a partner that is no stronger than a given column on any feature.
+    In a `monotonic` measure, one more shared feature never lowers a score.
     """
 
     size: str
@@ -39,6 +40,7 @@ class Measure:
     strength: str
     ceiling: Callable[[str], str]
     compared: Callable[[str], str]
+    monotonic: bool = False
 
 
 MEASURES = {
@@ -57,6 +59,7 @@ MEASURES = {
         strength="-other_size",
         ceiling=lambda strength: f"count({strength}) / (max(size) + greatest(-max({strength}) - count({strength}), 0))",
         compared=lambda score: score,
+        monotonic=True,
     ),
 }
 
@@ -130,7 +133,8 @@ def most_similar(
 
     Ordinary features are joined in full. Of a hub, only the strongest holders are tried, and a bound on
     the others tells whether any of them could still enter a vertex's list. The few vertices for which one
-    could are tried again with more holders, until none is left (Fagin's threshold algorithm).
+    could are tried again with more holders, until none is left (Fagin's threshold algorithm). Where hubs
+    overlap, many holders are alike in all of them, and Jaccard's measure then tries only the first few of each kind.
     Ids are replaced by integers in the same order meanwhile.
     """
     chosen = _measure(measure)
@@ -152,9 +156,11 @@ def _best_partners(valued: DataFrame, offered: DataFrame, chosen: Measure, top_k
         if not hub_count:
             pairs, order = _scored(_overlaps(_matches(asking, offered)), chosen)
             return union_all([*lists, top_per_group(pairs, ["id"], order, top_k)])
-        tried, untried = _split_holders(offered, hubs, depth)
+        needed, spare = _split_twins(offered, hubs, top_k) if lists and chosen.monotonic else (offered, None)
+        tried, untried = _split_holders(needed, hubs, depth)
+        left_out = untried if spare is None else untried.unionByName(spare)
         at_hubs = materialize(asking.join(hubs, "feature"))
-        pairs, order = _scored(_completed(materialize(_overlaps(_matches(asking, tried))), at_hubs, untried), chosen)
+        pairs, order = _scored(_completed(materialize(_overlaps(_matches(asking, tried))), at_hubs, left_out), chosen)
         best = materialize(top_per_group(pairs, ["id"], order, top_k))
         unsure, unsure_count = materialize_counted(_unsure(best.where(f"rank = {top_k}"), at_hubs, untried, chosen))
         lists.append(best.join(unsure, "id", "left_anti"))
@@ -170,6 +176,20 @@ def _matches(asking: DataFrame, offered: DataFrame) -> DataFrame:
     return joined.selectExpr("id", "value", "size", "inline(holders)")
 
 
+def _split_twins(offered: DataFrame, hubs: DataFrame, top_k: int) -> tuple[DataFrame, DataFrame]:
+    """The entries that may be needed to find a partner, and the spare ones.
+
+    Holders of one size and the same hubs are twins. Through hubs alone, none can beat those with smaller ids, of which
+    one may be the asking vertex itself.
+    """
+    of_hubs = offered.join(hubs, "feature")
+    hub_set = F.expr("struct(bit_xor(xxhash64(1, feature)), bit_xor(xxhash64(2, feature))) AS hub_set")
+    holders = of_hubs.groupBy("other", "other_size").agg(hub_set)
+    firsts = materialize(top_per_group(holders, ["hub_set", "other_size"], ["other"], top_k + 1).select("other"))
+    needed = offered.join(hubs, "feature", "left_anti").unionByName(of_hubs.join(firsts, "other"))
+    return needed, materialize(of_hubs.join(firsts, "other", "left_anti"))
+
+
 def _split_holders(offered: DataFrame, hubs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """The entries to try, which are all but a hub's weaker ones, and those weaker ones."""
     of_hubs = offered.join(hubs, "feature")

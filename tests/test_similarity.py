@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from knotwork.algorithms import recommendation
+from knotwork.algorithms import recommendation, similarity
 from knotwork.algorithms.similarity import knn_labels, most_similar
 from knotwork.plans.frames import literal_rows
 from tests.support import assert_same_rows, grouped, rows_of
@@ -79,3 +79,25 @@ def test_one_source_gets_the_same_label_as_in_bulk(spark):
     )
     in_bulk = max(rows_of(knn_labels(entries, labels)), key=lambda row: row[-1])
     assert rows_of(knn_labels(entries, labels, source=in_bulk[0])) == [in_bulk]
+
+
+def test_overlapping_hubs_do_not_lead_to_all_pairs(spark, monkeypatch):
+    count, join, matched = 2100, similarity._matches, []
+    features = {v: {hub for hub in (1, 2, 4) if (v % 7 + 1) & hub} | {-v, 10 + v // 2} for v in range(count)}
+
+    def counting(asking, offered):
+        matched.append(join(asking, offered).count())
+        return join(asking, offered)
+
+    monkeypatch.setattr(similarity, "_matches", counting)
+    rows = [(vertex, feature, 1.0) for vertex, own in features.items() for feature in own]
+    entries = literal_rows(spark, rows, "id bigint, feature bigint, weight double")
+    found = most_similar(entries, "jaccard", top_k=3, hub_holders=50)
+
+    def best_of(vertex: int) -> list[tuple]:
+        own = features[vertex]
+        scores = ((-len(own & theirs) / len(own | theirs), v) for v, theirs in features.items() if v != vertex)
+        return [(vertex, other, rank) for rank, (_, other) in enumerate(sorted(scores)[:3], 1)]
+
+    assert_same_rows(found.select("id", "other", "rank"), [row for vertex in features for row in best_of(vertex)])
+    assert len(matched) > 1 and sum(matched) < 60 * count
