@@ -138,6 +138,7 @@ COLUMNS = {
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderpriority string",
     "part": "p_partkey bigint, p_name string",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
+    "questions": "question_id bigint, question_text string, question_vector array<float>",
 }
 
 

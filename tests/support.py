@@ -34,6 +34,7 @@ MAY_REPEAT = {
     "query_calls",
     "predictions",
     "events",
+    "questions",
 }
 PAPER_IDS = {"papers": ["paper_id"], "cites": ["from_id", "to_id"], "query_calls": ["source_id", "target_id"]}
 
