@@ -41,17 +41,16 @@ def test_a_growing_source_and_a_crash_after_writing(spark, odd, tmp_path, folder
         for n in numbers:
             pq.write_table(shuffled[n::4], tmp_path / f"{source}.parquet/{n}.parquet")
 
-    def crash_in_second_increment(self, rows, increment):
+    def crash_after_writing(self, rows, increment):
         process(self, rows, increment)
-        if increment == 1:
-            raise OSError("This failure is made up for the test.")
+        raise OSError("This failure is made up for the test.")
 
     monkeypatch.setattr("knotwork.streaming.job.REPLAY_STEPS", 1)
     arrive(0)
     job(spark, str(tmp_path), folder)
     arrive(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StreamJob, "process", crash_in_second_increment)
+        patch.setattr(StreamJob, "process", crash_after_writing)
         job(spark, str(tmp_path), folder)
     arrive(2, 3)
     assert_same_rows(job(spark, str(tmp_path), folder), odd.database.sql(statement).fetchall())
