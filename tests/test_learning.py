@@ -240,12 +240,11 @@ def test_typed_subgraphs_describe_their_vertices_and_refuse_unknown_names(spark,
         mixed_batches(graph, {"Alien": Selection()}, one)
 
 
-def test_batches_may_be_of_any_size_until_a_task_must_hold_one(spark, monkeypatch):
-    monkeypatch.setattr("knotwork.learning.batches.MAX_BATCH_ROWS", 10)
+def test_batches_may_be_of_any_size_until_a_task_must_hold_one(spark):
     halves = Batching(count=2).cut(spark.range(100), ["id"])
     assert_same_rows(halves.groupBy("batch_id").count(), [(0, 50), (1, 50)])
     with pytest.raises(PySparkException, match="fits no task"):
-        map_batches(halves, lambda batch: batch.append_column("same", batch["id"]), "same bigint").collect()
+        map_batches(halves, lambda rows: rows.append_column("same", rows["id"]), "same bigint", max_rows=10).collect()
 
 
 def test_spans_at_the_very_edges_of_ticks(spark):
