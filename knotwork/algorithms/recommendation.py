@@ -8,6 +8,7 @@ For all users at once, the audience of a popular item must not be paired off. No
 users who share a single item reach 1. So a user is only compared with those up to some id, the *horizon*:
 once there is a full list of perfect peers within it, nobody beyond it can enter. The horizon is where the
 first of the user's items has supplied `depth` raters, and it widens only for the few users left unsure.
+Many are left where most users rate the same popular items, each in their own way. They are served by `best_by_tree`.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.hub_tree import SHARED_COSINE, best_by_tree, tree_pays_off
 from knotwork.operators.reads import keep_ids
 from knotwork.plans.arrays import top_keys
 from knotwork.plans.frames import partition_by, union_all
@@ -41,13 +43,13 @@ def recommend(entries: DataFrame, source, peers: int = 50, top_k: int = 10) -> D
 def recommend_all(entries: DataFrame, peers: int = 50, top_k: int = 10) -> DataFrame:
     """Exactly what `recommend` gives for each user. Ids are replaced by integers in the same order meanwhile."""
     sizes = entries.groupBy("id").agg(F.count("*").alias("rated"))
-    sizes, measured = materialize_measured(sizes, most="coalesce(max(rated), 0)")
+    sizes, measured = materialize_measured(sizes, most="coalesce(max(rated), 0)", users="count(*)")
     users = with_ordinal(sizes, ["id"], "user_no")
     items = with_ordinal(entries.select("feature").distinct(), ["feature"], "item_no")
     numbered = entries.join(users, "id").join(items, "feature")
     ratings = materialize(numbered.selectExpr("user_no AS id", "item_no AS feature", "weight", "rated"))
 
-    chosen, parts = _peers_of_all(ratings, peers), []
+    chosen, parts = _peers_of_all(ratings, peers, measured["users"]), []
     if measured["most"] > PROLIFIC_RATINGS:
         sized = _with_sizes(chosen, users.select("user_no", "rated"))
         chosen, by_joins = sized.where("NOT meets_prolific"), sized.where("meets_prolific")
@@ -72,7 +74,7 @@ def _closest_peers(shared: DataFrame, peers: int) -> DataFrame:
     return top_per_group(likeness, ["id"], _best_first("score", "peer"), peers)
 
 
-def _peers_of_all(ratings: DataFrame, peers: int) -> DataFrame:
+def _peers_of_all(ratings: DataFrame, peers: int, users: int) -> DataFrame:
     depth = FIRST_DEPTH_PER_PEER * peers
     first_raters, horizons = _horizons(ratings, ratings, depth)
     closest, found = _peers_from_lists(ratings, first_raters, horizons, peers), []
@@ -85,11 +87,20 @@ def _peers_of_all(ratings: DataFrame, peers: int) -> DataFrame:
         if not unsure_count:
             return union_all(found)
         asking, depth = materialize(ratings.join(unsure, "id")), depth * DEPTH_GROWTH
+        if tree_pays_off(unsure_count, depth, users):
+            return union_all([*found, _peers_by_tree(asking, ratings, peers)])
         telling = asking.where("weight <> 0")
         first_raters, horizons = _horizons(telling, keep_ids(ratings, "feature", telling.select("feature")), depth)
         closest = materialize(_closest_peers(_shared_within(horizons, asking, first_raters, ratings), peers))
 
 
+def _peers_by_tree(asking: DataFrame, ratings: DataFrame, peers: int) -> DataFrame:
+    popular = ratings.groupBy("feature").count().where(f"count > {FIRST_DEPTH_PER_PEER * peers}").select("feature")
+    own = asking.selectExpr("id", "feature", "weight AS value")
+    offered = ratings.selectExpr("id AS other", "feature", "weight AS other_value")
+    return best_by_tree(own, offered, materialize(popular), SHARED_COSINE, peers).selectExpr("id", "other AS peer")
+
+
 def _horizons(asking: DataFrame, ratings: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """Each item's first `depth` ratings, and each asking user's horizon, which is null if they cover all."""
     first_raters = materialize(top_per_group(ratings.drop("rated"), ["feature"], ["id"], depth))

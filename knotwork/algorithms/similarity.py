@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.hub_tree import POSITIVE_PRODUCT, Likeness, best_by_tree, tree_pays_off
 from knotwork.functions.vectors import is_finite
 from knotwork.graph import PropertyGraph
 from knotwork.operators.reads import keep_ids
 from knotwork.plans.frames import partition_by, union_all
-from knotwork.plans.ordinals import with_ordinal
+from knotwork.plans.ordinals import number_rows
 from knotwork.plans.ranking import comparable, top_per_group, top_ranked
 from knotwork.plans.skew import attach
 from knotwork.plans.workspace import materialize, materialize_counted
@@ -31,7 +32,8 @@ class Measure:
     `size` aggregates a vertex's weights and `value` is what an entry adds to a product. `score` follows
     from `overlap`, the sum of those products. `strength` orders a feature's holders from the most promising,
     and `ceiling` bounds the score of a partner that is no stronger than a given column on any feature.
-    In a `monotonic` measure, one more shared feature never lowers a score.
+    In a `monotonic` measure, one more shared feature never lowers a score. One whose score is the overlap itself
+    has a `likeness`, by which a tree of boxes can be searched.
     """
 
     size: str
@@ -41,6 +43,7 @@ class Measure:
     ceiling: Callable[[str], str]
     compared: Callable[[str], str]
     monotonic: bool = False
+    likeness: Likeness | None = None
 
 
 MEASURES = {
@@ -51,6 +54,7 @@ MEASURES = {
         strength="abs(other_value)",
         ceiling=lambda strength: f"sum(abs(value) * {strength})",
         compared=comparable,
+        likeness=POSITIVE_PRODUCT,
     ),
     "jaccard": Measure(
         size="count(*)",
@@ -135,20 +139,22 @@ def most_similar(
     the others tells whether any of them could still enter a vertex's list. The few vertices for which one
     could are tried again with more holders, until none is left (Fagin's threshold algorithm). Where hubs
     overlap, many holders are alike in all of them, and Jaccard's measure then tries only the first few of each kind.
-    Ids are replaced by integers in the same order meanwhile.
+    Cosines turn to `best_by_tree` instead. Ids are replaced by integers in the same order meanwhile.
     """
     chosen = _measure(measure)
-    sizes = with_ordinal(_sizes(entries, chosen), ["id"], "number")
+    sizes, count = number_rows(_sizes(entries, chosen), ["id"], "number")
     asking, offered = (_valued(entries, _among(sizes, ids), chosen, "number") for ids in (queries, partners))
     offered = _as_partners(offered).withColumn("strength", F.expr(chosen.strength))
-    lists = _best_partners(asking, offered, chosen, top_k, hub_holders)
+    lists = _best_partners(asking, offered, chosen, top_k, hub_holders, count)
     for end in ("id", "other"):
         named = lists.withColumnRenamed(end, "number").join(sizes.selectExpr("number", f"id AS {end}"), "number")
         lists = named.select(*lists.columns)
     return lists
 
 
-def _best_partners(valued: DataFrame, offered: DataFrame, chosen: Measure, top_k: int, hub_holders: int) -> DataFrame:
+def _best_partners(
+    valued: DataFrame, offered: DataFrame, chosen: Measure, top_k: int, hub_holders: int, vertices: int
+) -> DataFrame:
     lists, asking, depth = [], valued, FIRST_DEPTH_PER_RESULT * top_k
     while True:
         crowded = offered.groupBy("feature").count().where(f"count > {max(hub_holders, depth)}")
@@ -167,6 +173,9 @@ def _best_partners(valued: DataFrame, offered: DataFrame, chosen: Measure, top_k
         if not unsure_count:
             return union_all(lists)
         asking, depth = _among(valued, unsure), depth * DEPTH_GROWTH
+        if chosen.likeness and tree_pays_off(unsure_count, depth, vertices):
+            rest = best_by_tree(asking, offered, hubs, chosen.likeness, top_k)
+            return union_all([*lists, rest.withColumn("overlap", F.col("score"))])
 
 
 def _matches(asking: DataFrame, offered: DataFrame) -> DataFrame:
