@@ -22,17 +22,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from knotwork.llm.texts import SLICE_BYTES, bounded_groups, bounded_ranges
 from knotwork.llm.tokens import ID_TYPE, Encoder, id_bytes
-from knotwork.plans.workspace import materialize
+from knotwork.plans.ordinals import with_group_ordinal
+from knotwork.plans.workspace import materialize, materialize_counted
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The segments of a turn, in order.
 START, HEADER, CONTENT, END, LINE_BREAK = SEGMENTS = range(5)
 TURNS_PER_BLOCK = 1024
+# A block is crowded if it has more rows than this for each of its turn numbers.
+CROWDING = 2
 MAX_PART_CHARS = 2**20
 ROWS_PER_BATCH = 1024
 IDS_AT_ONCE = 2**19
 # The role and text of a row that tells the first block of a conversation that there are others.
 CONTINUED = (None, None)
+# The rows that agree on these columns are formatted by one task.
+RUN = ("conv_id", "block", "first_part")
+TURN_ORDER = ("turn", "role", "text")
 FORMATTED_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -121,7 +127,8 @@ def format_conversations(
 
     An ordinary conversation is one row in block 0, marked `is_whole`. A huge one is spread over tasks in blocks of
     `turns_per_block` turn numbers, and a block is cut between turns into parts of about `max_part_chars`. In the
-    order of `(block, part)`, the rows make up the whole conversation.
+    order of `(block, part)`, the rows make up the whole conversation. A block that is crowded with equal or missing
+    turn numbers is spread over tasks too, and the numbers of its parts then have gaps.
 
     A null role or text is empty. Turns without a number come last. Ties go by role and text, and repeated rows
     are repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored, and an empty
@@ -133,13 +140,27 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    continued = rows.where("block <> 0").selectExpr("conv_id", "0L AS block").distinct()
-    rows = rows.unionByName(continued, allowMissingColumns=True)
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+    rows = _with_first_parts(rows, turns_per_block).select(*RUN, *TURN_ORDER)
+    continued = rows.where("block <> 0 OR first_part <> 0").selectExpr("conv_id", "0L AS block", "0L AS first_part")
+    rows = rows.unionByName(continued.distinct(), allowMissingColumns=True)
+    ordered = rows.repartition(*RUN).sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
     format_parts = partial(_format_parts, template, max_part_chars)
     return ordered.drop("turn").mapInArrow(format_parts, from_arrow_schema(FORMATTED_SCHEMA))
 
 
+def _with_first_parts(rows: DataFrame, run_length: int) -> DataFrame:
+    """Cut crowded blocks into runs of consecutive rows. `first_part` is a run's place in its block, and else 0."""
+    keyed = rows.withColumns({"key": F.struct("conv_id", "block"), "first_part": F.expr("0L")})
+    crowded, count = materialize_counted(keyed.groupBy("key").count().where(f"count > {CROWDING * run_length}"))
+    if not count:
+        return keyed
+    # Copies of one row need a saved number to tell them apart, or they would all be sorted by one task.
+    crowd = materialize(keyed.join(crowded, "key", "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_group_ordinal(crowd, ["key"], [*map(F.asc_nulls_last, TURN_ORDER), "copy"], "place")
+    runs = placed.withColumn("first_part", F.expr(f"place - place % {run_length}"))
+    return keyed.join(crowded, "key", "left_anti").unionByName(runs.select(*keyed.columns))
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
@@ -152,9 +173,9 @@ def _turn_chars(turn: tuple) -> float:
 
 def _parts(rows: Iterator[tuple], max_part_chars: int) -> Iterator[tuple[tuple, list[tuple[str, str]]]]:
     """`(conv_id, block, part, is_whole)` and the turns of each part."""
-    for (conv_id, block), found in groupby(rows, key=itemgetter(0, 1)):
-        groups = bounded_groups(map(itemgetter(2, 3), found), _turn_chars, max_part_chars)
-        for part, (turns, following) in enumerate(pairwise(chain(groups, [None]))):
+    for (conv_id, block, first_part), found in groupby(rows, key=itemgetter(0, 1, 2)):
+        groups = bounded_groups(map(itemgetter(3, 4), found), _turn_chars, max_part_chars)
+        for part, (turns, following) in enumerate(pairwise(chain(groups, [None])), first_part):
             if turns != [CONTINUED]:
                 yield (conv_id, block, part, block == part == 0 and not following), turns
 
