@@ -1,6 +1,6 @@
 """Weakly and strongly connected components, by spreading the smallest of random vertex numbers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat, until_stable
-from knotwork.plans.skew import LANE, Lanes, attach, lane_count
+from knotwork.plans.skew import Lanes, attach
 from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
 STEPS_PER_LEVEL = 4
-# Copying the smallest labels to all lanes adds this share to the rows that a jump looks up.
-COPIED_SHARE = 1 / 8
 
 
 def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: DataFrame) -> DataFrame:
@@ -98,22 +96,18 @@ def _smallest_either_way(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         return until_stable(start, step, partial(jump_labels, labels), FRONTIER_STEPS_PER_SAVE)
 
 
-def jump_labels(labels: Iterable[str], state: DataFrame) -> DataFrame:
+def jump_labels(labels: Collection[str], state: DataFrame) -> DataFrame:
     """Adopt the label of the vertex that the own label names, which cuts long chains short.
 
-    All of a giant component asks for one label. As the least of many random numbers, that lies at the very bottom
-    of their range, so those who ask for such labels are dealt over lanes without having to be counted.
+    All of a giant component asks for one label, and so do a hub's neighbours. Such labels get lanes.
     """
-    width = lane_count(state.sparkSession)
-    bottom = -(2**63) + int(2**64 * COPIED_SHARE / width)
+    lanes = Lanes.for_lookups(state.select(F.explode(F.array(*labels)).alias("asked")), "asked")
     jumped = state
     for name in labels:
-        lanes = f"if({name} < {bottom}L, {width}, 1)"
-        further = state.where(f"{name} < id").selectExpr(f"id AS {name}", f"{name} AS further")
-        copies = further.withColumn(LANE, F.expr(f"explode(sequence(0, {lanes} - 1))"))
-        dealt = jumped.withColumn(LANE, F.expr(f"int(pmod(id, {lanes}))"))
+        further = state.where(f"{name} < id").selectExpr("id AS asked", f"{name} AS further")
+        answered = lanes.join(jumped.withColumn("asked", F.col(name)), further, "id", "left")
         adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
-        jumped = dealt.join(copies, [name, LANE], "left").withColumns(adopted).drop("further", LANE)
+        jumped = answered.withColumns(adopted).drop("asked", "further")
     return jumped
 
 

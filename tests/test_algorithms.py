@@ -204,6 +204,14 @@ def test_the_label_of_a_giant_component_is_looked_up_by_all_tasks(spark):
     assert sum(tasks.values(), []) == [least] * 6000 and max(map(len, tasks.values())) < 4500
 
 
+def test_the_label_of_a_hub_is_looked_up_by_all_tasks_wherever_it_lies(spark):
+    state = spark.range(6000).selectExpr("id", "if(id <= 1, 0L, 1L) AS label", "false AS changed")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        jumped = components.jump_labels(["label"], state).selectExpr("spark_partition_id()", "label")
+        tasks = grouped(map(tuple, jumped.collect()))
+    assert sum(tasks.values(), []) == [0] * 6000 and max(map(len, tasks.values())) < 4500
+
+
 def test_neighbor_means_around_a_hub_and_across_arrow_batches(spark, awkward):
     topology = topology_of(spark, awkward)
     with settings(spark, execution_arrow_maxRecordsPerBatch="7"):
