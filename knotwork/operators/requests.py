@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from knotwork.functions import json_values as js
 from knotwork.graph import PropertyGraph, conform
 from knotwork.operators.effects import NAMED_OPERATORS, OVERWRITE, effect_of, operators_for, reduce_effects
-from knotwork.operators.integrity import barred_vertices
+from knotwork.operators.integrity import barred_ledger, barred_vertices, ids_by_type
 from knotwork.operators.merging import Outcome, merge_changes
 from knotwork.plans.frames import union_all
 from knotwork.plans.workspace import materialize
@@ -220,7 +220,8 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
     """Add `offenders`: the vertices, as Type:id, for whose presence or absence the entry is skipped.
 
     Upserts never remove a vertex, and the entries that can create one do so whatever else exists. So a
-    vertex exists for a request exactly if it was stored, or the first entry to create it came earlier.
+    vertex exists for a request exactly if it was stored, or the first entry to create it came earlier. Only the
+    vertices that the entries name are looked up.
     """
     barred = barred_vertices(graph)
     entries = entries.withColumn("upsert_mode", F.when(F.col("upsert_mode").isin(*modes), F.col("upsert_mode")))
@@ -228,14 +229,15 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
         return entries.selectExpr("*", "CAST(array() AS array<string>) AS offenders")
     needs_existing = f"""coalesce(upsert_mode = '{UPDATE_VERTEX_ONLY}'
         OR (upsert_mode = '{VERTEX_MUST_EXIST}' AND e_type IS NOT NULL), false)"""
-    mentions = entries.where(f"fault IS NULL AND is_pending AND NOT {needs_existing}").selectExpr(
-        "inline(array(struct(v_type, v_id), struct(to_type AS v_type, to_id AS v_id)))", "request_id"
-    )
+    both_ends = "inline(array(struct(v_type, v_id), struct(to_type AS v_type, to_id AS v_id)))"
+    creating = entries.where(f"fault IS NULL AND is_pending AND NOT {needs_existing}")
+    mentions = creating.selectExpr(both_ends, "request_id")
     facts = [mentions.where("v_id IS NOT NULL").selectExpr("*", "false AS stored", "false AS barred")]
-    for name in (vertex.name for vertex in graph.schema.vertex_types):
+    for name, named in ids_by_type(graph, entries.selectExpr(both_ends).distinct()).items():
         ids = (f"'{name}' AS v_type", "string(v_id) AS v_id")
-        facts.append(graph.table(name).selectExpr(*ids, "true AS stored"))
-        facts += [barred[name].selectExpr(*ids, "true AS barred")] if name in barred else []
+        facts.append(graph.lookup(name, named).selectExpr(*ids, "true AS stored"))
+        if name in barred:
+            facts.append(graph.lookup(barred_ledger(name), named).selectExpr(*ids, "true AS barred"))
     history = "struct(min(request_id) AS created_by, bool_or(stored) AS stored, bool_or(barred) AS barred)"
     histories = materialize(union_all(facts).groupBy("v_type", "v_id").agg(F.expr(history).alias("history")))
 

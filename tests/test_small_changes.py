@@ -11,9 +11,11 @@ import pytest
 from knotwork import Attribute, EdgeType, GraphSchema, GraphStore, PropertyGraph, VertexType
 from knotwork.operators.deletes import delete_edges, delete_vertices
 from knotwork.operators.reads import EdgeLookup
+from knotwork.operators.requests import apply_upserts
 from knotwork.operators.upserts import upsert_frame
 from knotwork.plans.frames import literal_rows
 from knotwork.plans.patches import BUCKET, REMOVED, StoredTable
+from knotwork.plans.workspace import scratch_scope
 from knotwork.sources.requests import REQUEST_COLUMNS
 from knotwork.streaming.edges import EdgeStream
 from tests.support import assert_same_rows, rows_of, settings
@@ -82,6 +84,24 @@ def test_upserts_deletes_and_ledgers_write_only_their_own_rows(spark, graph, fol
     assert rows_written_after_the_first_version(store) < 120
 
 
+def test_upsert_modes_look_up_only_the_vertices_that_requests_name(spark, graph, folder):
+    store = GraphStore(spark, folder)
+    graph = store.commit(graph.with_ledger("barred_ids-Person", spark.range(900).selectExpr("'x' || id AS v_id")))
+    payloads = {
+        "new_vertex_only": {"vertices": {"Person": {"p1": {}, "x1": {}, "new": {}}}},
+        "vertex_must_exist": {"edges": {"Person": {"new": {"Likes": {"Movie": {"m1": {}, "unknown": {}}}}}}},
+    }
+    requests = [
+        (number, datetime(2024, 5, 1), "upsert", mode, False, False, json.dumps(payload))
+        for number, (mode, payload) in enumerate(payloads.items())
+    ]
+    with scratch_scope() as scratch:
+        _, reports = apply_upserts(graph, literal_rows(spark, requests, REQUEST_COLUMNS))
+        outcomes = reports["requests"].select("request_id", "applied", "offenders")
+        assert_same_rows(outcomes, [(0, 1, ["Person:p1", "Person:x1"]), (1, 1, ["Movie:unknown"])])
+        assert sum(spark.read.parquet(table.path).count() for table in scratch) < 50
+
+
 def test_a_late_ban_undoes_streamed_writes_and_commits_little(spark, graph, folder):
     def request(request_id: int, verb: str, payload: dict) -> tuple:
         return request_id, datetime(2024, 5, 1), verb, None, False, True, json.dumps(payload)
