@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from knotwork.plans.workspace import materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
 STEPS_PER_LEVEL = 4
+# A directed search turns to a coarser graph after this many saves, and again whenever their number has doubled.
+SAVES_BEFORE_COARSENING = 8
 
 
 def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     edges, edges_left = materialize_counted(_without_dead_ends(numbering.topology.edges))
     found = [edges.toDF("id", "label").limit(0)]
     while edges_left:
-        labels = _smallest_either_way(edges.selectExpr("explode(array(src, dst)) AS id").distinct(), edges)
+        labels = _smallest_either_way(edges, edges_left)
         found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = labels.where("upstream <> downstream")
         edges = materialize(
@@ -87,24 +90,43 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     return topology.for_every_vertex(components, component="id", component_size="1L")
 
 
-def _smallest_either_way(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """`(id, upstream, downstream)`: the smallest id that reaches a vertex, and the smallest that it reaches."""
-    labels = {"upstream": "forward", "downstream": "NOT forward"}
+def _smallest_either_way(edges: DataFrame, size: int) -> DataFrame:
+    """`(id, upstream, downstream)`: the smallest id that reaches a vertex, and the smallest that it reaches.
+
+    An edge shows that the upstream label of its source reaches the downstream label of its target. Where paths are
+    long, these pairs form a much smaller graph with much shorter ones, whose search carries the labels most of the way.
+    """
+    labels, saves = {"upstream": "forward", "downstream": "NOT forward"}, count(1)
+
+    def shortcut(state: DataFrame) -> DataFrame:
+        periods, rest = divmod(next(saves), SAVES_BEFORE_COARSENING)
+        if not rest and periods.bit_count() == 1:
+            coarse, coarse_size = materialize_counted(_between_labels(edges, state))
+            if 0 < coarse_size < size:
+                state = materialize(jump_labels(labels, state, _smallest_either_way(coarse, coarse_size)))
+        return jump_labels(labels, state)
+
+    vertices = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
     start = vertices.selectExpr("id", "id AS upstream", "id AS downstream", "true AS changed")
     with Adjacency(with_and_against(edges)) as adjacency:
-        step = partial(_spread_smallest, adjacency, labels)
-        return until_stable(start, step, partial(jump_labels, labels), FRONTIER_STEPS_PER_SAVE)
+        return until_stable(start, partial(_spread_smallest, adjacency, labels), shortcut, FRONTIER_STEPS_PER_SAVE)
+
+
+def _between_labels(edges: DataFrame, state: DataFrame) -> DataFrame:
+    sources, targets = state.selectExpr("id AS src", "upstream"), state.selectExpr("id AS dst", "downstream")
+    pairs = edges.join(sources, "src").join(targets, "dst").where("upstream <> downstream")
+    return pairs.selectExpr("upstream AS src", "downstream AS dst").distinct()
 
 
-def jump_labels(labels: Collection[str], state: DataFrame) -> DataFrame:
-    """Adopt the label of the vertex that the own label names, which cuts long chains short.
+def jump_labels(labels: Collection[str], state: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Adopt the label of the vertex that the own label names, as `known` has it, or else `state` itself.
 
     All of a giant component asks for one label, and so do a hub's neighbours. Such labels get lanes.
     """
     lanes = Lanes.for_lookups(state.select(F.explode(F.array(*labels)).alias("asked")), "asked")
-    jumped = state
+    jumped, known = state, state if known is None else known
     for name in labels:
-        further = state.where(f"{name} < id").selectExpr("id AS asked", f"{name} AS further")
+        further = known.where(f"{name} < id").selectExpr("id AS asked", f"{name} AS further")
         answered = lanes.join(jumped.withColumn("asked", F.col(name)), further, "id", "left")
         adopted = {name: F.coalesce("further", name), "changed": F.expr("changed OR further IS NOT NULL")}
         jumped = answered.withColumns(adopted).drop("asked", "further")

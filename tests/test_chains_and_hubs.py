@@ -1,8 +1,11 @@
 """Long chains must not take a step per vertex, and hubs must not end up in one task."""
 
+import random
+
 import pytest
 
 from knotwork import EdgeType, GraphSchema, PropertyGraph, Topology, VertexType
+from knotwork.algorithms import components
 from knotwork.algorithms.betweenness import betweenness
 from knotwork.algorithms.cores import core_numbers
 from knotwork.algorithms.greedy import independent_set
@@ -38,6 +41,23 @@ def test_a_chain_in_id_order_is_decided_in_few_steps(spark, saves):
     assert len(saves) <= 20
 
 
+def test_a_long_cycle_is_found_in_few_steps(spark, saves):
+    edges = spark.range(CHAIN).selectExpr("id AS src", f"(id + 1) % {CHAIN} AS dst")
+    found = components.strongly_connected_components(Topology(spark.range(CHAIN), edges))
+    assert_same_rows(found, [(vertex, 0, CHAIN) for vertex in range(CHAIN)])
+    assert len(saves) <= 60
+
+
+def test_a_coarser_search_does_not_merge_cycles_that_are_joined_one_way(spark, monkeypatch):
+    monkeypatch.setattr(components, "SAVES_BEFORE_COARSENING", 1)
+    draw, length = random.Random(1), 14
+    cycles = [(start + n, start + (n + 1) % length) for start in (0, length, 2 * length) for n in range(length)]
+    onward = [(vertex, vertex + length) for vertex in draw.sample(range(2 * length), 4)]
+    graph = adjacency(range(3 * length), cycles + onward, directed=True)
+    found = components.strongly_connected_components(topology_of(spark, graph))
+    assert_same_rows(found, [(vertex, vertex - vertex % length, length) for vertex in graph])
+
+
 def test_path_counts_are_summed_before_they_reach_a_hub(spark, monkeypatch):
     monkeypatch.setattr(iteration, "MIN_LANE_EDGES", 1)
     hubs = adjacency(range(42), [(hub, spoke) for hub in (0, 1) for spoke in range(2, 41)] + [(40, 41)])
