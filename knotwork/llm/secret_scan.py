@@ -42,7 +42,8 @@ STAND_IN = re.compile(
 # No attacker gets this far, so the exact cost of a dearer value is not worked out.
 UNGUESSABLE_BITS = 256
 KINDS = (*FIXED_PATTERNS, "password")
-SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, guess_bits: double, patterns: array<string>>>"
+SPANS_TYPE = """array<struct<
+    kind: string, start: bigint, end: bigint, guess_bits: double, patterns: array<string>, match_start: bigint>>"""
 REDACTED = "[REDACTED]"
 
 
@@ -50,6 +51,7 @@ class Span(NamedTuple):
     """A secret from `start` to before `end`, in code points, with its guess cost and the kinds of its segments.
 
     Only values in a credential's context are costed. Those that take `UNGUESSABLE_BITS` or more cost infinity.
+    `match_start` is where the match of a fixed pattern begins, which for an assignment is at the name.
     """
 
     kind: str
@@ -57,6 +59,7 @@ class Span(NamedTuple):
     end: int
     guess_bits: float | None = None
     patterns: list[str] | None = None
+    match_start: int | None = None
 
 
 class SecretScanner:
@@ -81,7 +84,7 @@ class SecretScanner:
             return Span(kind, *match.span(match.lastindex), *costs[value])
 
         found = [
-            span(kind, match) if kind == "assign" else Span(kind, *match.span(1))
+            (span(kind, match) if kind == "assign" else Span(kind, *match.span(1)))._replace(match_start=match.start())
             for kind, (pattern, least_length) in FIXED_PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least_length

@@ -22,10 +22,14 @@ HEX = "0123456789abcdef" * 2
 KEYBOARDS = [guesses._steps_between_keys(rows) for rows in guesses.LAYOUTS]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole: bool = False) -> list[tuple]:
     kinds = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     matches = ((kind, match, group, least) for kind, regex, group, least in kinds for match in re.finditer(regex, text))
-    spans = [(kind, *match.span(group)) for kind, match, group, least in matches if len(match[group]) >= least]
+    spans = [
+        (kind, *match.span(0 if whole else group))
+        for kind, match, group, least in matches
+        if len(match[group]) >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -127,10 +131,20 @@ def test_odd_rows_are_scanned_to_their_end_and_redacted(spark):
 
 def test_the_job_runs_from_the_command_line_and_digests_the_fixed_patterns(spark, medium, folder):
     def expected(row: dict) -> tuple:
-        spans = plain_spans(row["text"])
+        spans = plain_spans(row["text"], whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     main(["secret_findings", medium.folder, "--result", folder], spark, of=jobs)
     assert_same_rows(spark.read.parquet(folder).drop("max_guess_bits"), map(expected, medium.rows("documents")))
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, folder):
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}api_key:AKIA0123456789AB", "token=short", None]
+    documents_of(spark, list(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    listed = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:56,access:40:56", "", ""]
+    assert_same_rows(
+        jobs.secret_findings(spark, folder).select("doc_id", "spans", "base_sha256"),
+        [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listed)],
+    )
