@@ -7,7 +7,8 @@ from knotwork.jobs import training
 from knotwork.learning import models
 from knotwork.learning.features import Features, labels_two_hops_away
 from knotwork.learning.network import Network, cross_entropy, link_loss, squared_error, triple_loss
-from knotwork.learning.training import Model, TrainingPlan
+from knotwork.learning.training import Model, TrainingPlan, fit, fit_on_edges, untrained_model
+from knotwork.plans import parcels
 from knotwork.plans.frames import literal_rows
 from tests.support import adjacency, assert_same_rows, rows_of, settings, topology_of
 
@@ -146,3 +147,17 @@ def test_link_predictor_between_two_types(spark, odd, folder):
     assert np.mean([np.mean(persons[a] @ movies[b] > everything @ persons[a]) for a, b in held_out]) >= 0.75
     assert spark.read.parquet(f"{folder}/validation").selectExpr("min(hits_at_k)").first()[0] > 0.5
     assert spark.read.parquet(f"{folder}/vectors/Movie").count() == len(movies)
+
+
+def test_edges_dealt_as_ids_train_the_model_that_joined_vectors_would(spark, monkeypatch, folder):
+    monkeypatch.setattr(parcels, "TASK_BYTES", 2**15)
+    monkeypatch.setattr(parcels, "LANE_ORDERS", 100)
+    vectors = spark.range(40).selectExpr("id", "array(float(id % 7), float(id % 5)) AS vector")
+    edges = spark.range(600).selectExpr("id % 40 AS src", "id div 40 AS dst", "if(id % 2 = 0, 0, id % 37) AS other")
+    joined = " || ".join(f"array(float({end} % 7), float({end} % 5))" for end in edges.columns)
+    examples = edges.selectExpr("struct(src, dst) AS id", f"{joined} AS vector", "1 AS label")
+    model, plan = untrained_model(vectors, Network(2, 4, 3), {}, 0), TrainingPlan(epochs=1, local_steps=8)
+    fit(model, examples, triple_loss, lambda _: spark.range(1), plan, f"{folder}/joined")
+    fit_on_edges(model, edges, vectors, triple_loss, lambda _: spark.range(1), plan, f"{folder}/dealt")
+    expected, found = (Model.load(spark, f"{folder}/{name}").weights for name in ("joined", "dealt"))
+    assert found == pytest.approx(expected, abs=1e-6) and found != pytest.approx(model.weights, abs=1e-3)
