@@ -161,3 +161,17 @@ def test_edges_dealt_as_ids_train_the_model_that_joined_vectors_would(spark, mon
     fit_on_edges(model, edges, vectors, triple_loss, lambda _: spark.range(1), plan, f"{folder}/dealt")
     expected, found = (Model.load(spark, f"{folder}/{name}").weights for name in ("joined", "dealt"))
     assert found == pytest.approx(expected, abs=1e-6) and found != pytest.approx(model.weights, abs=1e-3)
+
+
+def test_validating_links_embeds_only_their_ends(spark, monkeypatch, folder):
+    features = Features(spark.range(50).selectExpr("id", "array(float(id % 7), float(id % 5)) AS vector"), 2)
+    # Vertex 50 has no features, so its edges count neither in training nor in validation.
+    edges = spark.range(50).selectExpr("id AS src", "id + 1 AS dst")
+    held_back = spark.range(4).selectExpr("id AS from_id", "id + 47 AS to_id", "0L AS batch_id", "int(id) AS position")
+    with monkeypatch.context() as patch:
+        patch.setattr(Model, "apply", lambda *_: pytest.fail("All vertices were embedded."))
+        models.train_embedder(features, edges, held_back, 3, TrainingPlan(epochs=1), folder, spark.range(9, 10))
+    vectors = {v_id: np.array(values) for v_id, values in rows_of(models.embed(features, folder))}
+    margins = [*(vectors[n] @ vectors[n + 47] for n in range(3)), *(-vectors[n] @ vectors[9] for n in range(4))]
+    logged = spark.read.parquet(f"{folder}/validation").select("hits", "loss")
+    assert_same_rows(logged, [(3, float(np.logaddexp(0, np.negative(margins)).mean()))])
