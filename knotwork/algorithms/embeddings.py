@@ -10,6 +10,7 @@ from knotwork.functions.vectors import zeros
 from knotwork.plans.arrays import sum_vectors
 from knotwork.plans.frames import partition_by
 from knotwork.plans.iteration import Adjacency
+from knotwork.plans.parcels import Orders
 from knotwork.plans.workspace import materialize
 from knotwork.topology import Topology
 
@@ -20,18 +21,22 @@ FIXED_POINT = 2**24
 def neighbor_means(topology: Topology, features: DataFrame, length: int, hops: int = 2) -> DataFrame:
     """From `(id, vector)` rows: `degree`, the neighbours' mean vector `hop1`, their mean `hop1` as `hop2`, ..."""
     layer, result = features.toDF("id", "vector"), topology.vertices
-    with Adjacency(topology.unweighted().undirected().saved().edges) as adjacency:
-        for hop in range(1, hops + 1):
-            counted = adjacency.send(layer.selectExpr("id", "vector || array(1D) AS vector")).select("dst", "vector")
-            means = sum_vectors(counted, _divided_by_count, adjacency.has_hubs)
-            layer = materialize(
-                means.selectExpr("id", f"slice(vector, 1, {length}) AS vector", f"bigint(vector[{length}]) AS degree")
-            )
-            result = result.drop("degree").join(layer.withColumnRenamed("vector", f"hop{hop}"), "id", "left")
+    orders = _neighbor_orders(topology.unweighted().undirected().saved(), 8 * (length + 1))
+    for hop in range(1, hops + 1):
+        means = orders.sums(layer.selectExpr("id", "vector || array(1D) AS vector"), _divided_by_count)
+        layer = materialize(
+            means.selectExpr("id", f"slice(vector, 1, {length}) AS vector", f"bigint(vector[{length}]) AS degree")
+        )
+        result = result.drop("degree").join(layer.withColumnRenamed("vector", f"hop{hop}"), "id", "left")
     layers = (f"coalesce(hop{hop}, {zeros(length)}) AS hop{hop}" for hop in range(1, hops + 1))
     return result.selectExpr("id", "coalesce(degree, 0) AS degree", *layers)
 
 
+def _neighbor_orders(topology: Topology, vector_bytes: int) -> Orders:
+    """Each vertex asks for the vectors of the vertices that have an edge to it."""
+    return Orders(topology.edges.selectExpr("src", "xxhash64(dst)", "dst"), topology.vertices.count(), vector_bytes)
+
+
 def _divided_by_count(sums: np.ndarray) -> np.ndarray:
     counts = sums[:, -1:]
     return np.hstack([sums[:, :-1] / counts, counts])

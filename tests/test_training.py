@@ -1,8 +1,11 @@
 """Models are judged on labels that they never saw."""
 
+import time
+
 import numpy as np
 import pytest
 
+from knotwork.functions.vectors import softmax
 from knotwork.jobs import training
 from knotwork.learning import models
 from knotwork.learning.features import Features, labels_two_hops_away
@@ -175,3 +178,12 @@ def test_validating_links_embeds_only_their_ends(spark, monkeypatch, folder):
     margins = [*(vectors[n] @ vectors[n + 47] for n in range(3)), *(-vectors[n] @ vectors[9] for n in range(4))]
     logged = spark.read.parquet(f"{folder}/validation").select("hits", "loss")
     assert_same_rows(logged, [(3, float(np.logaddexp(0, np.negative(margins)).mean()))])
+
+
+def test_the_cost_of_class_probabilities_is_linear_in_the_classes(spark):
+    logits = np.arange(5000) / 100
+    rows = literal_rows(spark, [(logits.tolist(),)], "logits array<double>").repartition(1)
+    started = time.monotonic()
+    shares = rows.selectExpr(softmax("logits")).first()[0]
+    assert time.monotonic() - started < 30
+    assert shares == pytest.approx(np.exp(logits - np.logaddexp.reduce(logits)))
