@@ -2,6 +2,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from knotwork import GraphSchema, GraphStore, PropertyGraph
 from knotwork.jobs import documents
@@ -107,3 +108,13 @@ def test_answers_quote_relevant_chunks(spark, medium):
     assert len(answered) > 0.7 * len(rows) and np.median([row.relevance for row in answered]) > 0.5
     for row in answered:
         assert all(f"{nodes[source]['content'].strip()} [{source}]" in row.answer for source in row.source_ids)
+
+
+def test_a_query_travels_once_per_region_however_many_cells_it_visits(spark):
+    random, cores = np.random.default_rng(3), spark.sparkContext.defaultParallelism
+    items, queries = random.normal(size=(100 * cores**2, 6)), random.normal(size=(20, 6))
+    index = cells.CellIndex(vector_rows(spark, items).where("id >= 0"), 6)
+    visits = index.nearest_cells(vector_rows(spark, queries).where("id >= 0"), len(index.centers))
+    assert visits.count() <= len(queries) * len(index.centers) / 4
+    best = index.search(visits, 1).groupBy("query").agg(F.max_by("item", "score"))
+    assert_same_rows(best, enumerate((queries @ items.T).argmax(axis=1).tolist()))
