@@ -97,12 +97,13 @@ def labels_two_hops_away(topology: Topology, known: Features) -> Features:
     """
     topology, length = topology.unweighted().undirected().saved(), known.length
     counted = known.rows.toDF("id", "label").selectExpr("id", "CAST(label AS array<double>) || array(1D) AS own")
-    own = materialize(topology.for_every_vertex(counted, own=zeros(length + 1)))
-    returns = topology.edges.join(topology.out_degrees().toDF("dst", "degree"), "dst").groupBy(F.col("src").alias("id"))
+    own = topology.for_every_vertex(counted, own=zeros(length + 1)).join(topology.out_degrees(), "id")
+    # The neighbours' mean of the last value is the chance that a walk returns to its start.
+    own = materialize(own.selectExpr("id", "own || array(1 / degree) AS own"))
     others = (
-        neighbor_means(topology, own, length + 1)
+        neighbor_means(topology, own, length + 2)
         .join(own, "id")
-        .join(returns.agg(F.expr("avg(1 / degree) AS chance_to_return")), "id")
+        .withColumn("chance_to_return", F.col("hop1")[length + 1])
         .selectExpr("id", "explode(array(zip_with(hop2, own, (met, mine) -> met - mine * chance_to_return))) AS sums")
         .where(f"sums[{length}] > {NEGLIGIBLE_SHARE}")
     )

@@ -187,3 +187,11 @@ def test_the_cost_of_class_probabilities_is_linear_in_the_classes(spark):
     shares = rows.selectExpr(softmax("logits")).first()[0]
     assert time.monotonic() - started < 30
     assert shares == pytest.approx(np.exp(logits - np.logaddexp.reduce(logits)))
+
+
+def test_labels_cross_a_hub_without_a_join_on_the_edges(spark):
+    topology = topology_of(spark, adjacency(range(41), [(0, n) for n in range(1, 40)])).undirected().saved()
+    known = spark.range(1, 41).selectExpr("id", "array(double(id)) AS label")
+    met = labels_two_hops_away(topology, Features(known, 1)).rows
+    assert set(met.inputFiles()).isdisjoint(topology.edges.inputFiles())
+    assert_same_rows(met, [(n, [(sum(range(40)) - n) / 38]) for n in range(1, 40)])
