@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from knotwork.algorithms.embeddings import random_projection
 from knotwork.plans import parcels
 from knotwork.plans.frames import literal_rows
-from tests.support import assert_same_rows, settings
+from tests.support import adjacency, assert_same_rows, rows_of, settings, topology_of
 
 
 @pytest.mark.parametrize("key", ["{}", "struct(string({0} % 2) AS kind, string({0} div 2) AS name)"])
@@ -37,3 +38,13 @@ def test_a_hub_costs_one_vector_whether_it_sends_or_receives():
     leaves, hub = np.arange(1, 500), np.zeros(499, np.int64)
     star = parcels.Parcel(np.ones((500, 3)), np.append(hub, leaves), pa.array(np.append(leaves, hub)))
     assert [parcel.vectors.tolist() for parcel in parcels._with_partial_sums(star)] == [[[1] * 3], [[499] * 3]]
+
+
+def test_random_projection_takes_tasks_by_bytes_and_gives_the_same_rows(spark, monkeypatch):
+    wheel = topology_of(spark, adjacency(range(61), [pair for n in range(1, 60) for pair in ((0, n), (n - 1, n))]))
+    few = random_projection(wheel, 16, (1, 2))
+    monkeypatch.setattr(parcels, "TASK_BYTES", 2**13)
+    monkeypatch.setattr(parcels, "LANE_ORDERS", 10)
+    many = random_projection(wheel, 16, (1, 2))
+    assert len(many.inputFiles()) > len(few.inputFiles())
+    assert sorted(rows_of(many)) == sorted(rows_of(few))
