@@ -118,3 +118,17 @@ def test_a_query_travels_once_per_region_however_many_cells_it_visits(spark):
     assert visits.count() <= len(queries) * len(index.centers) / 4
     best = index.search(visits, 1).groupBy("query").agg(F.max_by("item", "score"))
     assert_same_rows(best, enumerate((queries @ items.T).argmax(axis=1).tolist()))
+
+
+def test_a_region_returns_one_list_from_just_the_visited_cells(spark):
+    vectors = np.random.default_rng(4).normal(size=(900, 6))
+    rows = vector_rows(spark, vectors).where("id >= 0")
+    index = cells.CellIndex(rows, 6)
+    visits = index.nearest_cells(rows.where("id < 30"), 9)
+    found = grouped((query, (-score, item)) for query, item, score in rows_of(index.search(visits, 3)))
+    members, regions = grouped(rows_of(index.items.select("cell", "id"))), grouped(rows_of(visits["id", "region"]))
+    for query in range(30):
+        visited = np.linalg.norm(index.centers - vectors[query], axis=1).argsort()[:9]
+        met = sorted((-vectors[query] @ vectors[item], item) for cell in visited for item in members[cell])
+        assert [item for _, item in sorted(found[query])[:3]] == [item for _, item in met[:3]]
+        assert len(found[query]) <= 3 * len(set(regions[query]))
