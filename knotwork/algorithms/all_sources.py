@@ -20,7 +20,12 @@ STATE_ROWS_PER_PARTITION = 4_000_000
 
 def all_slots(topology: Topology) -> DataFrame:
     """Saved `(id, label, slot)` rows for all vertices of a numbered topology."""
-    return materialize(with_group_ordinal(component_labels(topology), ["label"], ["id"], "slot"))
+    return with_slots(component_labels(topology))
+
+
+def with_slots(labels: DataFrame) -> DataFrame:
+    """Saved `(id, label, slot)` rows from the `(id, label)` rows of whole components."""
+    return materialize(with_group_ordinal(labels, ["label"], ["id"], "slot"))
 
 
 def summed_over_waves(

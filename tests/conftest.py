@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from knotwork.plans.workspace import SavedState
 from knotwork.session import build_session
 from tests.support import Tables, write_roughened
 
@@ -48,3 +49,17 @@ def odd(medium, tmp_path_factory) -> Tables:
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def saved_rows(monkeypatch) -> list[int]:
+    """Gains the number of rows of every intermediate table."""
+    save, sizes = SavedState.save, []
+
+    def counting(state, rows, **measures):
+        saved, measured = save(state, rows, **measures, all_saved="count(*)")
+        sizes.append(measured["all_saved"])
+        return saved, measured
+
+    monkeypatch.setattr(SavedState, "save", counting)
+    return sizes
