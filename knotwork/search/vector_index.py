@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from knotwork import files
 from knotwork.functions.vectors import dot, is_usable
 from knotwork.plans.arrays import as_matrix
+from knotwork.plans.crates import Meet, meet_groups
 from knotwork.plans.frames import union_all
 from knotwork.plans.ranking import comparable, top_per_group
-from knotwork.plans.skew import fan_out_join
+from knotwork.plans.skew import Lanes
 from knotwork.plans.tiers import newest_to_merge
 from knotwork.plans.workspace import materialize, materialize_measured, scratch_scope
 from knotwork.search.blocks import in_slices
@@ -36,6 +37,8 @@ BUCKET_VECTORS = 8
 SHELF_BITS = 8
 # A query that its probes cannot satisfy goes on to buckets that are this many bits shorter.
 WIDENING_BITS = 3
+# A bucket with more entries than this is dealt over lanes.
+LANE_ENTRIES = 8192
 _CHANGE_COUNTS = {
     "added": "count_if(former IS NULL)",
     "replaced": "count_if(former IS NOT NULL AND vector IS NOT NULL)",
@@ -141,11 +144,11 @@ class VectorIndex:
         entries = top_per_group(entries, ["bucket", "vector"], ["id"], top_k).selectExpr(
             "bucket", "id AS item", "vector", f"sqrt({dot('vector', 'vector', length)}) AS norm"
         )
-        return (
-            fan_out_join(probes, materialize(entries), "bucket", deal_by="item")
-            .withColumn("score", F.expr(f"{dot('asked', 'vector', length)} / norm"))
-            .where(f"score >= to_beat - {BOUND_SLACK}")
-        )
+        entries = materialize(entries)
+        lanes = Lanes(entries, ["bucket"], LANE_ENTRIES)
+        columns = f"query {dict(probes.dtypes)['query']}, item {dict(entries.dtypes)['item']}, score double"
+        sides = lanes.deal(entries, "item"), lanes.copy(probes)
+        return meet_groups(*sides, lanes.join_keys, partial(_scorer, top_k), columns)
 
     def _differences(self, manifest: dict, vectors: DataFrame, is_whole_set: bool) -> DataFrame:
         """`(id, vector, former, version)` wherever the stored vector of that version is not the given one."""
@@ -218,6 +221,29 @@ def _best(matches: DataFrame, top_k: int) -> DataFrame:
     return ranked.toDF("query", "item", "score", "rank").where(f"rank <= {top_k}").distinct()
 
 
+def _scorer(top_k: int, entries: pa.RecordBatch) -> Meet:
+    """A matrix product finds the few entries of a bucket that may enter a query's list.
+
+    Their scores are summed again in a fixed order, so that an item has the very same score in every table.
+    """
+    vectors, norms = as_matrix(entries["vector"]), entries["norm"].to_numpy()
+    units = (vectors / norms[:, None]).T
+
+    def score(probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(probes, len(entries)):
+            asked, bars = as_matrix(part["asked"]), part["to_beat"].to_numpy()[:, None] - BOUND_SLACK
+            scores = asked @ units
+            if len(crowded := np.flatnonzero((scores >= bars).sum(axis=1) > top_k)):
+                bars[crowded] = np.partition(scores[crowded], -top_k, axis=1)[:, [-top_k]] - BOUND_SLACK
+            rows, columns = np.nonzero(scores >= bars)
+            if len(rows):
+                products = sum(own[rows] * theirs[columns] for own, theirs in zip(asked.T, vectors.T, strict=True))
+                pairs = {"query": part["query"].take(rows), "item": entries["item"].take(columns)}
+                yield pa.record_batch(pairs | {"score": products / norms[columns]})
+
+    return score
+
+
 def _codes_of(hashes: SignHashes):
     def codes(vectors: pa.Array) -> pa.Array:
         pieces = in_slices(vectors, hashes.tables * CODE_BITS)
