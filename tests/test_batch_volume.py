@@ -3,9 +3,10 @@
 import pytest
 
 from knotwork import EdgeType, GraphSchema, PropertyGraph, VertexType
+from knotwork.learning.batches import with_batch_lists
 from knotwork.learning.sampling import Sampler
 from knotwork.plans.frames import literal_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -28,3 +29,12 @@ def test_draws_are_not_gathered_by_batch_to_drop_repeats(spark, pages, capsys):
     for rows in tables.values():
         rows.explain()
     assert "hashpartitioning(batch_id" not in capsys.readouterr().out
+
+
+def test_a_batch_gets_all_its_items_or_an_empty_list(spark):
+    batches = literal_rows(spark, [(0, "a"), (0, "b"), (1, None), (9, "c")], "batch_id bigint, note string")
+    items = spark.range(30).selectExpr("id % 3 AS batch_id", "struct(id) AS item")
+    with settings(spark, execution_arrow_maxRecordsPerBatch="4"):
+        rows = with_batch_lists(batches, items, "items").selectExpr("note", "sort_array(items.id)").collect()
+    assert len(rows) == 4
+    assert dict(rows) == {"a": [*range(0, 30, 3)], "b": [*range(0, 30, 3)], None: [*range(1, 30, 3)], "c": []}
