@@ -1,12 +1,19 @@
 """Communities, ignoring edge directions."""
 
 import itertools
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import named_by_smallest_member, regrouped
 from knotwork.functions.draws import random_fraction
+from knotwork.plans.arrays import whole_runs
+from knotwork.plans.crates import repartition_in_crates
+from knotwork.plans.frames import shuffle_width, union_all
 from knotwork.plans.iteration import Adjacency, gather, repeat
 from knotwork.plans.skew import attach, with_group_total
 from knotwork.plans.workspace import SavedState, materialize, materialize_measured
@@ -16,6 +23,8 @@ from knotwork.topology import Topology, between_groups
 MOVING_SHARE = 0.6
 # A gain in modularity below this may be no more than rounding.
 ROUNDING = 1e-9
+CHOICE_COLUMNS = """id bigint, strength double, inside double, community bigint, staying double,
+    best struct<value: double, community: bigint>"""
 
 
 def label_propagation(topology: Topology, iterations: int = 10) -> DataFrame:
@@ -101,15 +110,37 @@ def _best_moves(adjacency: Adjacency, state: DataFrame, total: float) -> DataFra
         "coalesce(dst_strength, strength) AS strength",
         "if(id = dst, inside, NULL) AS inside",
     )
+    if not adjacency.is_large or dict(offers.dtypes)["dst"] != "bigint":
+        return _weighed(adjacency.deliver(offers), total)
+    (ordinary, *at_hubs), width = adjacency.split_at_hubs(offers), shuffle_width(state.sparkSession)
+    arrived = repartition_in_crates(ordinary, width, f"pmod(hash(dst), {width})").sortWithinPartitions("dst")
+    choices = arrived.mapInArrow(partial(_weighed_runs, total), CHOICE_COLUMNS)
+    return union_all([choices, *(_weighed(part, total) for part in at_hubs)])
+
+
+def _weighed_runs(total: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `_weighed` for offers in order of receiver. A vertex's own community is sorted last, after the best."""
+    totals = [("weight", "sum"), ("volume", "max"), ("strength", "max"), ("inside", "max")]
+    for offers in whole_runs(batches, "dst"):
+        summed = pa.table(offers).group_by(["dst", "community"], use_threads=False).aggregate(totals)
+        weight, volume, strength, inside = (summed["_".join(column)].to_numpy() for column in totals)
+        ids, community, is_own = summed["dst"].to_numpy(), summed["community"].to_numpy(), ~np.isnan(inside)
+        value = np.nan_to_num(weight) - strength * (volume - is_own * strength) / total
+        order = np.lexsort((community, value, is_own, ids))
+        lasts = np.flatnonzero(is_own[order])
+        own, best = order[lasts], order[lasts - 1]
+        has_no_other = pa.array(is_own[best])
+        move = pa.StructArray.from_arrays([value[best], community[best]], ["value", "community"], mask=has_no_other)
+        columns = {"id": ids, "strength": strength, "inside": inside, "community": community, "staying": value}
+        yield pa.record_batch({name: column[own] for name, column in columns.items()} | {"best": move})
+
+
+def _weighed(offers: DataFrame, total: float) -> DataFrame:
     others = "max(volume) - if(count(inside) > 0, max(strength), 0)"
-    values = (
-        adjacency.deliver(offers)
-        .groupBy("dst", "community")
-        .agg(
-            F.expr(f"coalesce(sum(weight), 0) - max(strength) * ({others}) / {total}D AS value"),
-            F.expr("max(strength) AS strength"),
-            F.expr("max(inside) AS inside"),
-        )
+    values = offers.groupBy("dst", "community").agg(
+        F.expr(f"coalesce(sum(weight), 0) - max(strength) * ({others}) / {total}D AS value"),
+        F.expr("max(strength) AS strength"),
+        F.expr("max(inside) AS inside"),
     )
     return gather(
         values,

@@ -73,6 +73,10 @@ class Adjacency:
     def has_hubs(self) -> bool:
         return self._lanes.in_use
 
+    @property
+    def is_large(self) -> bool:
+        return self._edges.is_cached
+
     def send(self, state: DataFrame) -> DataFrame:
         """One row per row of `state` and edge that leaves its `id`, with the columns of both."""
         return self._edges.join(self._lanes.copy(state)).drop(LANE)
@@ -91,6 +95,13 @@ class Adjacency:
             return messages
         return partition_by(messages, "dst") if self._edges.is_cached else messages.repartition("dst")
 
+    def split_at_hubs(self, messages: DataFrame) -> list[DataFrame]:
+        """The messages of a symmetric graph to ordinary vertices and, if there are hubs, those to the hubs."""
+        if not self.has_hubs:
+            return [messages]
+        hubs = F.broadcast(self._lanes.hot_keys.selectExpr("id AS dst"))
+        return [messages.join(hubs, "dst", how) for how in ("left_anti", "left_semi")]
+
 
 def read_twice(state: DataFrame) -> DataFrame:
     """Filters do not sink below an observation, so two readers of this see the same plan and share its shuffles."""
