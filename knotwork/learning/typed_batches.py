@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.draws import random_below
 from knotwork.graph import PropertyGraph
-from knotwork.learning.batches import Batching, batch_columns, cantor_remainder
+from knotwork.learning.batches import MAX_BATCH_ROWS, Batching, batch_columns, cantor_remainder
 from knotwork.operators.integrity import ENDS
-from knotwork.plans.frames import union_all
+from knotwork.plans.frames import partition_by, union_all
 from knotwork.plans.ordinals import with_group_ordinal, with_ordinal
 from knotwork.plans.workspace import materialize, materialize_counted, run_together
 from knotwork.topology import end_types
@@ -67,7 +67,7 @@ def typed_subgraph_batches(
 
     def numbered(name: str) -> tuple[DataFrame, int]:
         edge, rows = graph.schema.edge_type(name), selected[name]
-        for end in ENDS:
+        for end in reversed(ENDS):
             is_end = f"v_type = {edge.end_type_sql(end)} AND v_id = CAST({end}_id AS {graph.schema.id_type(v_types)})"
             rows = rows.join(numbers.withColumnRenamed("number", f"_{end}"), F.expr(is_end)).drop("v_type", "v_id")
         return materialize_counted(rows)
@@ -75,18 +75,73 @@ def typed_subgraph_batches(
     frames, sizes = zip(*run_together(graph.spark, [partial(numbered, name) for name in selected]), strict=True)
     count = batching.count_for(sum(sizes))
     scatter = partial(random_below, count, batching.seed) if batching.shuffle else partial(cantor_remainder, count)
-    edges = [rows.selectExpr("*", f"{scatter('_from', '_to')} AS batch_id") for rows in frames]
-    ends = union_all(rows.selectExpr("batch_id", "explode(array(_from, _to)) AS number") for rows in edges).distinct()
-    members = materialize(with_group_ordinal(ends.join(numbers, "number"), ["batch_id", "v_type"], ["number"], "index"))
+    batch_id = F.expr(scatter("_from", "_to"))
+    edges = {name: rows.withColumn("batch_id", batch_id) for name, rows in zip(selected, frames, strict=True)}
+    batch_sizes = union_all(rows.select("batch_id") for rows in edges.values()).groupBy("batch_id").count()
+    if sum(sizes) <= MAX_BATCH_ROWS or batch_sizes.where(f"count > {MAX_BATCH_ROWS}").isEmpty():
+        members, edges = _indexed_in_place(graph, edges, graph.schema.id_type(v_types))
+    else:
+        members, edges = _indexed_by_joins(edges, numbers)
 
     tables = {}
     for name, columns in described.items():
         v_id = f"try_cast(v_id AS {graph.schema.id_type([name])}) AS v_id"
         of_type = members.where(F.col("v_type") == name).selectExpr("batch_id", "index", v_id)
         tables[name] = of_type.join(graph.table(name).selectExpr(*columns), "v_id")
-    for name, rows in zip(selected, edges, strict=True):
+    return tables | edges
+
+
+def _indexed_in_place(
+    graph: PropertyGraph, edges: Mapping[str, DataFrame], id_type: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The `(batch_id, v_type, v_id, index)` members and the indexed edges, from one shuffle of the edges by batch."""
+    types = {name: graph.schema.edge_type(name).end_type_sql for name in edges}
+    stacked = union_all(
+        rows.select(
+            "batch_id",
+            *(F.expr(f"struct({types[name](end)} AS v_type, _{end} AS number) AS _{end}") for end in ENDS),
+            F.struct(*(f"`{column}`" for column in rows.drop("batch_id", "_from", "_to").columns)).alias(name),
+        )
+        for name, rows in edges.items()
+    )
+    by_vertex = "(PARTITION BY batch_id, _type ORDER BY _number)"
+    by_edge = "(PARTITION BY batch_id ORDER BY _edge, _side)"
+    indexed = materialize(
+        partition_by(stacked, "batch_id")
+        .withColumn("_edge", F.monotonically_increasing_id())
+        .selectExpr("* EXCEPT (_from, _to)", "posexplode(array(_from, _to)) AS (_side, _end)")
+        .selectExpr("* EXCEPT (_end)", "_end.v_type AS _type", "_end.number AS _number")
+        .selectExpr(
+            "* EXCEPT (_type, _number)",
+            f"dense_rank() OVER {by_vertex} - 1L AS from_index",
+            f"rank() OVER {by_vertex} = row_number() OVER {by_vertex} AS _from_is_new",
+        )
+        .selectExpr(
+            "*", f"lead(from_index) OVER {by_edge} AS to_index", f"lead(_from_is_new) OVER {by_edge} AS _to_is_new"
+        )
+        .where("_side = 0")
+        .drop("_edge", "_side")
+    )
+    members, tables = [], {}
+    for name in edges:
+        rows = indexed.where(F.col(name).isNotNull())
+        columns = ["batch_id", f"{name}.*", "from_index", "to_index"]
+        tables[name] = rows.select(*columns)
+        for end in ENDS:
+            vertex = f"{types[name](end)} AS v_type", f"CAST({end}_id AS {id_type}) AS v_id"
+            firsts = rows.where(f"_{end}_is_new").select(*columns)
+            members.append(firsts.selectExpr("batch_id", *vertex, f"{end}_index AS index"))
+    return union_all(members), tables
+
+
+def _indexed_by_joins(edges: Mapping[str, DataFrame], numbers: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Like `_indexed_in_place`, for batches that must span tasks."""
+    ends = union_all(rows.selectExpr("batch_id", "explode(array(_from, _to)) AS number") for rows in edges.values())
+    vertices = ends.distinct().join(numbers, "number")
+    members, tables = materialize(with_group_ordinal(vertices, ["batch_id", "v_type"], ["number"], "index")), {}
+    for name, rows in edges.items():
         for end in ENDS:
             indexes = members.selectExpr("batch_id", f"number AS _{end}", f"index AS {end}_index")
             rows = rows.join(indexes, ["batch_id", f"_{end}"])
         tables[name] = rows.drop("_from", "_to")
-    return tables
+    return members, tables

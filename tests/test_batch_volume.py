@@ -3,7 +3,8 @@
 import pytest
 
 from knotwork import EdgeType, GraphSchema, PropertyGraph, VertexType
-from knotwork.learning.batches import with_batch_lists
+from knotwork.learning import typed_batches
+from knotwork.learning.batches import Batching, with_batch_lists
 from knotwork.learning.sampling import Sampler
 from knotwork.plans.frames import literal_rows
 from tests.support import assert_same_rows, settings
@@ -38,3 +39,13 @@ def test_a_batch_gets_all_its_items_or_an_empty_list(spark):
         rows = with_batch_lists(batches, items, "items").selectExpr("note", "sort_array(items.id)").collect()
     assert len(rows) == 4
     assert dict(rows) == {"a": [*range(0, 30, 3)], "b": [*range(0, 30, 3)], None: [*range(1, 30, 3)], "c": []}
+
+
+@pytest.mark.parametrize("most", [3, 2], ids=["fits a task", "spans tasks"])
+def test_indexes_take_joins_only_in_a_batch_that_spans_tasks(pages, monkeypatch, capsys, most):
+    monkeypatch.setattr(typed_batches, "MAX_BATCH_ROWS", most)
+    tables = typed_batches.typed_subgraph_batches(pages, {"Link": typed_batches.Selection()}, {}, Batching(count=1))
+    assert_same_rows(tables["Page"], [(1, 0, 0), (2, 0, 1), (4, 0, 2)])
+    assert_same_rows(tables["Link"], [(0, 1, 2, 0, 1), (0, 2, 1, 1, 0), (0, 2, 4, 1, 2)])
+    tables["Link"].explain()
+    assert ("Join" in capsys.readouterr().out) == (most == 2)
