@@ -4,18 +4,23 @@ from collections.abc import Collection, Mapping
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, repeat, until_stable
 from knotwork.plans.skew import Lanes, attach
-from knotwork.plans.workspace import materialize, materialize_counted
+from knotwork.plans.workspace import SavedState, materialize, materialize_counted
 from knotwork.topology import Numbering, Topology, between_groups, with_and_against
 
 STEPS_PER_LEVEL = 4
 # A directed search turns to a coarser graph after this many saves, and again whenever their number has doubled.
 SAVES_BEFORE_COARSENING = 8
+# A search around a pivot pays off from this many edges on. It ends after this many saves, or once the share of the
+# vertices that it has just reached is this small.
+MIN_PIVOT_EDGES = 2**15
+MAX_PIVOT_SAVES = 8
+FADED_FRONTIER = 0.01
 
 
 def _spread_smallest(adjacency: Adjacency, labels: Mapping[str, str], state: DataFrame) -> DataFrame:
@@ -72,9 +77,47 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
     Each vertex learns the smallest number upstream and downstream of it. Where the two agree, it shares a
     component with that number's vertex. Edges between different pairs of labels lie on no cycle and are
     dropped, and the search repeats on what remains. Dead ends are trimmed before every search.
+
+    In a giant component, labels would cross every edge many times. So what lies on short cycles through a
+    well-connected *pivot* is first merged into one vertex, by a search that crosses each edge once either way.
     """
     numbering = Numbering(topology.unweighted())
     edges, edges_left = materialize_counted(_without_dead_ends(numbering.topology.edges))
+    labels = _cycle_labels_after_pivot(edges) if edges_left >= MIN_PIVOT_EDGES else _cycle_labels(edges, edges_left)
+    components = named_by_smallest_member(numbering.restore(labels), "component")
+    return topology.for_every_vertex(components, component="id", component_size="1L")
+
+
+def _cycle_labels_after_pivot(edges: DataFrame) -> DataFrame:
+    arcs = with_and_against(edges)
+    passages = arcs.groupBy("src").agg(F.expr("double(count_if(forward)) * count_if(NOT forward) AS passages"))
+    pivot = F.lit(passages.orderBy(F.desc("passages"), "src").first()["src"]).cast("bigint")
+    merged = _around_pivot(arcs, pivot)
+    for end in ("src", "dst"):
+        edges = edges.join(merged.select(F.col("id").alias(end), pivot.alias(f"new_{end}")), end, "left")
+    edges = edges.selectExpr("coalesce(new_src, src) AS src", "coalesce(new_dst, dst) AS dst")
+    labels = _cycle_labels(*materialize_counted(edges.where("src <> dst").distinct()))
+    of_pivot = labels.where(F.col("id") == pivot).first()
+    label = F.lit(of_pivot["label"]) if of_pivot else pivot
+    return labels.where(F.col("id") != pivot).unionByName(merged.withColumn("label", label))
+
+
+def _around_pivot(arcs: DataFrame, pivot: Column) -> DataFrame:
+    """The saved ids of the pivot and of the vertices that are found both ahead of and behind it."""
+    sides = arcs.sparkSession.sql("SELECT explode(array(true, false)) AS forward, true AS changed")
+    state, saved = sides.withColumn("id", pivot), SavedState()
+    with Adjacency(arcs, by=["forward"]) as adjacency:
+        for _ in range(MAX_PIVOT_SAVES):
+            for _ in range(FRONTIER_STEPS_PER_SAVE):
+                state = gather(adjacency.send_changes(state), "NOT bool_or(id = dst) AS changed", by=("forward",))
+            state, measured = saved.save(state, frontier="count_if(changed) / count(*)")
+            if measured["frontier"] < FADED_FRONTIER:
+                break
+    return materialize(state.groupBy("id").count().where("count = 2").select("id"))
+
+
+def _cycle_labels(edges: DataFrame, edges_left: int) -> DataFrame:
+    """`(id, label)` for at least the vertices on cycles. A label is the id of one member of the component."""
     found = [edges.toDF("id", "label").limit(0)]
     while edges_left:
         labels = _smallest_either_way(edges, edges_left)
@@ -86,8 +129,7 @@ def strongly_connected_components(topology: Topology) -> DataFrame:
             .select("src", "dst")
         )
         edges, edges_left = materialize_counted(_without_dead_ends(edges))
-    components = named_by_smallest_member(numbering.restore(union_all(found)), "component")
-    return topology.for_every_vertex(components, component="id", component_size="1L")
+    return union_all(found)
 
 
 def _smallest_either_way(edges: DataFrame, size: int) -> DataFrame:
