@@ -2,13 +2,16 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.all_sources import all_slots, summed_over_waves
+from knotwork.algorithms.all_sources import summed_over_waves, with_slots
 from knotwork.algorithms.components import component_labels
+from knotwork.algorithms.islands import Archipelago, Islands
 from knotwork.functions.draws import random_bits
 from knotwork.operators.reads import keep_ids
+from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, until_stable
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.workspace import materialize
@@ -41,13 +44,26 @@ def shortest_distances(topology: Topology, source) -> DataFrame:
 def closeness(topology: Topology, state_rows: int | None = None) -> DataFrame:
     """Exact `closeness` and `harmonic` centrality over the `reached` vertices that each vertex has a path to.
 
-    `state_rows` bounds how many rows of searches are in the works at once.
+    Small components are searched inside tasks. For the others, `state_rows` bounds how many rows of searches are in
+    the works at once.
     """
     numbering = Numbering(topology.unweighted())
-    members = all_slots(numbering.topology)
-    with Adjacency(numbering.topology.reversed().edges) as adjacency:
-        sums = summed_over_waves(members, partial(_distance_sums, adjacency), SEARCHES_PER_ROW, state_rows)
-    return _centralities(topology, numbering.restore(sums))
+    split = Archipelago(numbering.topology)
+    sums = [split.on_islands(_island_sums, "id bigint, reached bigint, distances bigint, harmonic double")]
+    if split.mainland:
+        members = with_slots(split.mainland_labels)
+        with Adjacency(split.mainland.reversed().edges) as adjacency:
+            sums.append(summed_over_waves(members, partial(_distance_sums, adjacency), SEARCHES_PER_ROW, state_rows))
+    return _centralities(topology, numbering.restore(materialize(union_all(sums))))
+
+
+def _island_sums(islands: Islands) -> dict[str, np.ndarray]:
+    reached = distances = harmonic = 0
+    for wave in islands.waves():
+        for distance, (cells, _, _) in enumerate(wave.levels(), 1):
+            found = np.bincount(wave.source[cells], minlength=len(islands.ids))
+            reached, distances, harmonic = reached + found, distances + found * distance, harmonic + found / distance
+    return {"id": islands.ids, "reached": reached, "distances": distances, "harmonic": harmonic}
 
 
 def closeness_estimate(topology: Topology, landmarks: int = SEARCHES_PER_ROW, seed: int = 42) -> DataFrame:

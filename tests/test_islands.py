@@ -4,6 +4,7 @@ import pytest
 
 from knotwork.algorithms import islands
 from knotwork.algorithms.betweenness import betweenness
+from knotwork.algorithms.distances import closeness
 from knotwork.plans import iteration
 from tests import brute_force
 from tests.support import adjacency, assert_same_rows, settings, topology_of
@@ -31,3 +32,15 @@ def test_betweenness_takes_waves_and_lanes_on_the_mainland_beside_an_island(spar
     with settings(spark, execution_arrow_maxRecordsPerBatch="7"):
         scores = betweenness(topology_of(spark, graph), state_rows=250)
         assert_same_rows(scores, brute_force.betweenness(graph).items())
+
+
+def test_closeness_saves_no_table_per_level_of_a_small_component(spark, saved_rows):
+    graph = adjacency(range(47), RING + KITE, directed=True)
+    assert_same_rows(closeness(topology_of(spark, graph)), brute_force.closeness(graph))
+    assert len(saved_rows) < 20
+
+
+def test_closeness_takes_two_waves_on_the_mainland_beside_an_island(spark, hubs_on_mainland):
+    star = [(50, spoke) if spoke % 2 else (spoke, 50) for spoke in range(51, 350)]
+    graph = adjacency(range(39, 350), KITE + star, directed=True)
+    assert_same_rows(closeness(topology_of(spark, graph), state_rows=1), brute_force.closeness(graph))
