@@ -6,7 +6,7 @@ A vertex is described by *entries* `(id, feature, weight)`, one for each of its
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.hub_tree import POSITIVE_PRODUCT, Likeness, best_by_tree, tree_pays_off
@@ -16,13 +16,15 @@ from knotwork.operators.reads import keep_ids
 from knotwork.plans.frames import partition_by, union_all
 from knotwork.plans.ordinals import number_rows
 from knotwork.plans.ranking import comparable, top_per_group, top_ranked
-from knotwork.plans.skew import attach
+from knotwork.plans.skew import attach, lanes_for
 from knotwork.plans.workspace import materialize, materialize_counted
 
 # A feature with more holders than this is a hub, and its holders are never paired off wholesale.
 HUB_HOLDERS = 1024
 FIRST_DEPTH_PER_RESULT = 4
 DEPTH_GROWTH = 8
+# One task sums all matches of a vertex with up to this many features. Those of a larger one are dealt over lanes.
+LANE_FEATURES = 4096
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,8 @@ def most_similar(
     """
     chosen = _measure(measure)
     sizes, count = number_rows(_sizes(entries, chosen), ["id"], "number")
-    asking, offered = (_valued(entries, _among(sizes, ids), chosen, "number") for ids in (queries, partners))
+    offered = materialize(_valued(entries, _among(sizes, partners), chosen, "number"))
+    asking = offered if queries is partners else materialize(_valued(entries, _among(sizes, queries), chosen, "number"))
     offered = _as_partners(offered).withColumn("strength", F.expr(chosen.strength))
     lists = _best_partners(asking, offered, chosen, top_k, hub_holders, count)
     for end in ("id", "other"):
@@ -160,13 +163,14 @@ def _best_partners(
         crowded = offered.groupBy("feature").count().where(f"count > {max(hub_holders, depth)}")
         hubs, hub_count = materialize_counted(crowded.select("feature"))
         if not hub_count:
-            pairs, order = _scored(_overlaps(_matches(asking, offered)), chosen)
+            pairs, order = _scored(_contenders(asking, offered, chosen, top_k), chosen)
             return union_all([*lists, top_per_group(pairs, ["id"], order, top_k)])
         needed, spare = _split_twins(offered, hubs, top_k) if lists and chosen.monotonic else (offered, None)
         tried, untried = _split_holders(needed, hubs, depth)
         left_out = untried if spare is None else untried.unionByName(spare)
         at_hubs = materialize(asking.join(hubs, "feature"))
-        pairs, order = _scored(_completed(materialize(_overlaps(_matches(asking, tried))), at_hubs, left_out), chosen)
+        overlaps = materialize(_contenders(asking, tried, chosen, top_k, at_hubs))
+        pairs, order = _scored(_completed(overlaps, at_hubs, left_out), chosen)
         best = materialize(top_per_group(pairs, ["id"], order, top_k))
         unsure, unsure_count = materialize_counted(_unsure(best.where(f"rank = {top_k}"), at_hubs, untried, chosen))
         lists.append(best.join(unsure, "id", "left_anti"))
@@ -178,11 +182,33 @@ def _best_partners(
             return union_all([*lists, rest.withColumn("overlap", F.col("score"))])
 
 
+def _contenders(
+    asking: DataFrame, offered: DataFrame, measure: Measure, top_k: int, at_hubs: DataFrame | None = None
+) -> DataFrame:
+    """The overlaps of the pairs that may enter a list.
+
+    In lane 0, a task holds all that a vertex shares with anyone, so only its `top_k` pairs are ever shuffled. Vertices
+    that are large or hold hubs take other lanes, whose sums are partial and are all handed on.
+    """
+    counts = asking.groupBy("id").count().where(f"count > {LANE_FEATURES}")
+    counts = counts if at_hubs is None else counts.union(at_hubs.selectExpr("id", "1L"))
+    lanes = counts.groupBy("id").agg(F.expr(f"{lanes_for(asking.sparkSession, 'max(count)', LANE_FEATURES)} AS lanes"))
+    lane = F.expr("coalesce(1 + pmod(xxhash64(feature), lanes), 0)")
+    matches = _matches(attach(asking, lanes, ["id"], "left").withColumn("lane", lane), offered)
+    pair = ["id", "other", "size", "other_size"]
+    sums = matches.where("id <> other").groupBy("lane", *pair).agg(F.expr("sum(value * other_value) AS overlap"))
+    best_first = Window.partitionBy("id", "lane").orderBy(F.expr(measure.compared(measure.score)).desc(), "other")
+    kept = sums.withColumn("place", F.row_number().over(best_first)).where(f"lane > 0 OR place <= {top_k}")
+    return kept.groupBy(*pair).agg(F.sum("overlap").alias("overlap"))
+
+
 def _matches(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """Join on the feature. No feature offers more than a bounded list, which travels to the asking rows."""
-    holders = offered.groupBy("feature").agg(F.expr("collect_list(struct(other, other_value, other_size)) AS holders"))
-    joined = attach(partition_by(asking, "id", "feature"), holders, ["feature"])
-    return joined.selectExpr("id", "value", "size", "inline(holders)")
+    """Join on the feature. No feature offers more than a bounded list, which travels whole to the asking lane."""
+    columns = ("other", "other_value", "other_size")
+    holders = offered.groupBy("feature").agg(F.collect_list(F.struct(*columns)).alias("holders"))
+    joined = attach(asking, holders.select("feature", *(f"holders.{name}" for name in columns)), ["feature"])
+    lists = partition_by(joined.select("id", "lane", "value", "size", *columns), "id", "lane")
+    return lists.select("id", "lane", "value", "size", F.inline(F.arrays_zip(*columns)).alias(*columns))
 
 
 def _split_twins(offered: DataFrame, hubs: DataFrame, top_k: int) -> tuple[DataFrame, DataFrame]:
