@@ -1,5 +1,7 @@
 """Core numbers, ignoring edge directions.
 
+Small components are peeled inside tasks, as `Islands`. The others exchange messages.
+
 Starting from degrees, each vertex lowers its estimate to the h-index of its neighbours' until nothing changes
 (Montresor, De Pellegrini and Miorandi). A vertex keeps a histogram of what it has `heard`, so only a change is sent.
 Even a hub's neighbours hold few distinct values. `told` is the estimate that its neighbours have heard from it.
@@ -7,10 +9,13 @@ Even a hub's neighbours hold few distinct values. `told` is the estimate that it
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import component_labels
+from knotwork.algorithms.islands import Archipelago, Islands
+from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import FRONTIER_STEPS_PER_SAVE, Adjacency, gather, read_twice, until_stable
 from knotwork.plans.workspace import materialize
 from knotwork.topology import Numbering, Topology
@@ -30,13 +35,32 @@ H_INDEX = """aggregate(
 def core_numbers(topology: Topology) -> DataFrame:
     """The largest k for which a vertex lies in a subgraph of minimum degree k."""
     numbering = Numbering(topology.unweighted().undirected())
-    numbered = numbering.topology
+    split = Archipelago(numbering.topology)
+    cores = [split.on_islands(_peeled, "id bigint, core int")]
+    if split.mainland:
+        cores.append(_cores_by_messages(split.mainland))
+    return topology.for_every_vertex(numbering.restore(union_all(cores)), core="0")
+
+
+def _peeled(islands: Islands) -> dict[str, np.ndarray]:
+    """Remove the vertices of least degree, along with all that fall to it thereby, until none is left."""
+    degrees, cores = islands.degrees.copy(), np.zeros(len(islands.ids), np.int32)
+    while len(left := np.flatnonzero(cores == 0)):
+        core = degrees[left].min()
+        while len(falling := np.unique(left[(degrees[left] <= core) & (cores[left] == 0)])):
+            cores[falling] = core
+            left = islands.dst[islands.edges_from(falling)]
+            np.subtract.at(degrees, left, 1)
+    return {"id": islands.ids, "core": cores}
+
+
+def _cores_by_messages(numbered: Topology) -> DataFrame:
     nothing = ("bigint(NULL) AS told", "CAST(map() AS map<bigint, bigint>) AS heard")
     start = numbered.out_degrees().selectExpr("id", "degree AS core", *nothing, "true AS changed")
     with Adjacency(numbered.edges) as adjacency:
         step, shortcut = partial(_lower, adjacency), partial(_lower_chains, numbered.edges)
         cores = until_stable(start, step, shortcut, FRONTIER_STEPS_PER_SAVE, SAVES_PER_CONTRACTION)
-    return topology.for_every_vertex(numbering.restore(cores.selectExpr("id", "int(core) AS core")), core="0")
+    return cores.selectExpr("id", "int(core) AS core")
 
 
 def _lower(adjacency: Adjacency, state: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from knotwork.algorithms import islands
+from knotwork.algorithms import cores, islands
 from knotwork.algorithms.betweenness import betweenness
 from knotwork.algorithms.distances import closeness
 from knotwork.plans import iteration
@@ -44,3 +44,15 @@ def test_closeness_takes_two_waves_on_the_mainland_beside_an_island(spark, hubs_
     star = [(50, spoke) if spoke % 2 else (spoke, 50) for spoke in range(51, 350)]
     graph = adjacency(range(39, 350), KITE + star, directed=True)
     assert_same_rows(closeness(topology_of(spark, graph), state_rows=1), brute_force.closeness(graph))
+
+
+def test_small_components_are_peeled_without_messages(spark, monkeypatch):
+    monkeypatch.delattr(cores, "until_stable")
+    graph = adjacency(range(72), RING + KITE + HUBS)
+    assert_same_rows(cores.core_numbers(topology_of(spark, graph)), brute_force.core_numbers(graph).items())
+
+
+def test_a_chain_on_the_mainland_is_peeled_in_few_steps_beside_an_island(spark, hubs_on_mainland, saved_rows):
+    graph = adjacency(range(400), RING + KITE + HUBS + [(n, n + 1) for n in range(70, 399)])
+    assert_same_rows(cores.core_numbers(topology_of(spark, graph)), brute_force.core_numbers(graph).items())
+    assert len(saved_rows) <= 40
