@@ -1,12 +1,19 @@
 """Centralities that follow from degrees and from scores flowing along edges."""
 
+from collections.abc import Container, Iterator
+from decimal import Decimal
+from itertools import islice, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.islands import Archipelago, Islands
 from knotwork.functions.vectors import is_finite
+from knotwork.plans.frames import union_all
 from knotwork.plans.iteration import STEPS_PER_SAVE, Adjacency, gather
 from knotwork.plans.workspace import SavedState, materialize, materialize_counted
-from knotwork.topology import Topology
+from knotwork.topology import Numbering, Topology
 
 
 def degree(topology: Topology) -> DataFrame:
@@ -30,10 +37,48 @@ def pagerank(
     topology: Topology, damping: float = 0.85, max_change: float = 0.001, maximum_iteration: int = 25
 ) -> DataFrame:
     """Unnormalised PageRank. On a weighted topology, scores flow in proportion to the positive weights."""
+    if topology.symmetric and "weight" not in topology.edges.columns and maximum_iteration > 2 * STEPS_PER_SAVE:
+        return _pagerank_by_component(topology, damping, max_change, maximum_iteration)
     weight = "double(weight)" if "weight" in topology.edges.columns else "1D"
     edges = topology.edges.selectExpr("src", "dst", f"{weight} AS weight")
     edges = materialize(edges.where(f"weight > 0 AND {is_finite('weight')}"))
-    return _damped_scores(topology.vertices, edges, 0, damping, max_change, maximum_iteration)
+    return _damped_scores(topology.vertices, edges, 0, damping, max_change, maximum_iteration)[0]
+
+
+def _pagerank_by_component(topology: Topology, damping: float, max_change: float, iterations: int) -> DataFrame:
+    """Small components iterate inside tasks: once to tell when they let the whole graph stop, and once up to then.
+
+    Finding them costs about as much as two saves of iterations.
+    """
+    numbering, base = Numbering(topology), float(1 - Decimal(str(damping)))
+    split = Archipelago(numbering.topology)
+
+    def history(islands: Islands) -> Iterator[np.ndarray]:
+        scores = np.ones(len(islands.ids))
+        while True:
+            yield scores
+            scores = base + damping * np.bincount(islands.dst, (1 / islands.degrees * scores)[islands.src])
+
+    def changes(islands: Islands) -> dict[str, np.ndarray]:
+        largest = [np.abs(new - old).max() for old, new in islice(pairwise(history(islands)), iterations)]
+        return {"iteration": np.arange(1, iterations + 1), "change": np.array(largest)}
+
+    moving = split.on_islands(changes, "iteration bigint, change double").where(f"change >= {max_change}D")
+    unsettled = set(moving.agg(F.collect_set("iteration")).first()[0])
+    lonely = numbering.topology.vertices.join(numbering.topology.edges.selectExpr("src AS id"), "id", "left_anti")
+    if 1 not in unsettled and abs(base - 1) >= max_change and not lonely.isEmpty():
+        unsettled.add(1)
+    parts, last = [], min(set(range(1, iterations)) - unsettled, default=iterations)
+    if split.mainland:
+        vertices, edges = materialize(split.mainland.vertices), split.mainland.edges.withColumn("weight", F.lit(1.0))
+        inland, last = _damped_scores(vertices, edges, 0, damping, max_change, iterations, unsettled)
+        parts.append(inland)
+
+    def final(islands: Islands) -> dict[str, np.ndarray]:
+        return {"id": islands.ids, "score": next(islice(history(islands), last, None))}
+
+    scores = union_all([*parts, split.on_islands(final, "id bigint, score double")])
+    return topology.for_every_vertex(numbering.restore(materialize(scores)), score=f"{base}D")
 
 
 def article_rank(
@@ -42,16 +87,22 @@ def article_rank(
     """PageRank in which the mean out-degree is added to every out-degree, so short lists weigh less."""
     edges, size = materialize_counted(topology.edges.selectExpr("src", "dst", "1D AS weight"))
     mean_degree = size / max(topology.vertices.count(), 1)
-    return _damped_scores(topology.vertices, edges, mean_degree, damping, max_change, maximum_iteration)
+    return _damped_scores(topology.vertices, edges, mean_degree, damping, max_change, maximum_iteration)[0]
 
 
 def _damped_scores(
-    vertices: DataFrame, edges: DataFrame, padding: float, damping: float, max_change: float, iterations: int
-) -> DataFrame:
+    vertices: DataFrame,
+    edges: DataFrame,
+    padding: float,
+    damping: float,
+    max_change: float,
+    iterations: int,
+    unsettled: Container[int] = (),
+) -> tuple[DataFrame, int]:
     """Iterate until no score moves by `max_change`. A score is divided by its vertex's out-weight plus `padding`.
 
     Several iterations run as one plan. Each keeps its scores as a column, so the result is that of the
-    very iteration which first met the limit.
+    very iteration which first met the limit and is not among the `unsettled`. Its number is returned as well.
     """
     divisors = edges.groupBy(F.col("src").alias("id")).agg((F.sum("weight") + padding).alias("divisor"))
     scores, saved = vertices.join(divisors, "id", "left").withColumn("score", F.lit(1.0)), SavedState()
@@ -66,11 +117,11 @@ def _damped_scores(
                 history = gather(adjacency.send(history), *kept, new)
             changes = {f"score_{step}": f"coalesce(max(abs(score_{step} - score_{step - 1})), 0)" for step in steps}
             history, measured = saved.save(history, **changes)
-            for column in changes:
+            for iteration, column in enumerate(changes, done + 1):
                 scores = history.selectExpr("id", "divisor", f"{column} AS score")
-                if measured[column] < max_change:
-                    return scores.drop("divisor")
-    return scores.drop("divisor")
+                if measured[column] < max_change and iteration not in unsettled:
+                    return scores.drop("divisor"), iteration
+    return scores.drop("divisor"), iterations
 
 
 def eigenvector(topology: Topology, iterations: int = 20) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small components are solved inside tasks, large ones by messages, and both give the same."""
 
+from dataclasses import replace
+
 import pytest
 
-from knotwork.algorithms import cores, islands
+from knotwork.algorithms import cores, islands, ranking
 from knotwork.algorithms.betweenness import betweenness
 from knotwork.algorithms.distances import closeness
 from knotwork.plans import iteration
@@ -56,3 +58,12 @@ def test_a_chain_on_the_mainland_is_peeled_in_few_steps_beside_an_island(spark,
     graph = adjacency(range(400), RING + KITE + HUBS + [(n, n + 1) for n in range(70, 399)])
     assert_same_rows(cores.core_numbers(topology_of(spark, graph)), brute_force.core_numbers(graph).items())
     assert len(saved_rows) <= 40
+
+
+@pytest.mark.parametrize("large", [[], RING, HUBS], ids=["islands alone", "island is slower", "mainland is slower"])
+def test_pagerank_stops_all_components_at_the_same_iteration(spark, hubs_on_mainland, monkeypatch, large):
+    if not large:
+        monkeypatch.delattr(ranking, "_damped_scores")
+    graph = adjacency(range(72), KITE + large)
+    scores = ranking.pagerank(replace(topology_of(spark, graph), symmetric=True))
+    assert_same_rows(scores, brute_force.pagerank(graph).items())
