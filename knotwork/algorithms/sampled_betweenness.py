@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.all_sources import all_slots
 from knotwork.algorithms.betweenness import betweenness
+from knotwork.algorithms.pair_search import PairSearch
 from knotwork.functions.draws import random_below, random_fraction
 from knotwork.operators.paths import shortest_paths
 from knotwork.plans.frames import union_all
@@ -76,18 +77,20 @@ def betweenness_estimate(
     vertices, pairs = measured["vertices"], measured["pairs"]
     connected_share = pairs / math.comb(vertices, 2) if pairs else 1
     tolerance = _Tolerance(relative_error, absolute_error / connected_share, total_error, risk)
-    hits, saved, drawn, inner, inner_squared = None, SavedState(), 0, 0, 0
+    search, hits, saved, drawn, inner, inner_squared = None, None, SavedState(), 0, 0, 0
     wanted = math.log(1 / risk) * max(2 / tolerance.absolute, 2 / total_error**2)
     while wanted > drawn:
         stage = max(math.ceil(math.log(wanted / FIRST_SAMPLE, SAMPLE_GROWTH)) + 1, 0)
         if _sample_size(stage) >= pairs:
             return betweenness(topology)
+        search = search or PairSearch(numbering.topology)
         with scratch_scope():
             calls = _draw_pairs(members, (_sample_size(stage) - drawn) / (2 * pairs), seed, stage)
-            edges = materialize(shortest_paths(numbering.topology, calls, vertices, all_shortest=True).edges)
-            summed = union_all([_shares(edges), *([hits] if hits else [])]).groupBy("id").agg(F.sum("units"))
+            shares, lengths = _searched(search, numbering.topology, calls, vertices)
+            units = shares.selectExpr("id", f"ceil(share / {SHARE_UNIT}D) AS units")
+            summed = union_all([units, *([hits] if hits else [])]).groupBy("id").agg(F.sum("units"))
             hits, _ = saved.save(summed.toDF("id", "units"))
-            lengths = edges.selectExpr("call_id", "path_length - 1L AS inner").distinct()
+            lengths = lengths.selectExpr("path_length - 1L AS inner")
             sums = lengths.selectExpr("zeroifnull(sum(`inner`))", "zeroifnull(sum(`inner` * `inner`))").first()
         drawn, inner, inner_squared = _sample_size(stage), inner + sums[0], inner_squared + sums[1]
         wanted = drawn * tolerance.shortfall(hits, stage, inner, inner_squared)
@@ -109,8 +112,22 @@ def _draw_pairs(members: DataFrame, rate: float, seed: int, stage: int) -> DataF
     return materialize(calls.select(F.monotonically_increasing_id().alias("call_id"), "source", "target"))
 
 
+def _searched(search: PairSearch, topology: Topology, calls: DataFrame, vertices: int) -> tuple[DataFrame, DataFrame]:
+    """`(id, share)` for the inner vertices of each call's shortest paths, and each call's `path_length`.
+
+    A search that is too large for one task is done with a row per edge, spread over all of them.
+    """
+    solved, too_large = search.shares(calls)
+    shares, lengths = solved.selectExpr("inline(arrays_zip(ids, shares)) AS (id, share)"), solved.select("path_length")
+    if too_large is None:
+        return shares, lengths
+    edges = materialize(shortest_paths(topology, materialize(too_large), vertices, all_shortest=True).edges)
+    long_ways = edges.select("call_id", "path_length").distinct().drop("call_id")
+    return shares.union(_shares(edges)), lengths.union(long_ways)
+
+
 def _shares(edges: DataFrame) -> DataFrame:
-    """`(id, units)`: the share of a call's shortest paths that pass through each of their inner vertices.
+    """`(id, share)`: the share of a call's shortest paths that pass through each of their inner vertices.
 
     Paths are counted from both ends at once. Every path has one vertex at each step, so a step's products add up to
     the number of all paths.
@@ -132,4 +149,4 @@ def _shares(edges: DataFrame) -> DataFrame:
         levels.append(level)
     through = union_all(levels).groupBy("call_id", "id", "step").agg(F.expr("min(paths) * max(paths) AS through"))
     totals = through.where("step = 1").groupBy("call_id").agg(F.sum("through").alias("paths"))
-    return through.join(totals, "call_id").selectExpr("id", f"ceil(through / paths / {SHARE_UNIT}D) AS units")
+    return through.join(totals, "call_id").selectExpr("id", "through / paths AS share")
