@@ -26,8 +26,8 @@ from knotwork.plans.ranking import comparable, top_per_group
 from knotwork.plans.skew import Lanes
 from knotwork.plans.tiers import newest_to_merge
 from knotwork.plans.workspace import materialize, materialize_measured, scratch_scope
-from knotwork.search.blocks import in_slices
-from knotwork.search.nearest import BOUND_SLACK, ExactSearch, distinct_vectors, for_all_members, unit_vectors
+from knotwork.search.blocks import BOUND_SLACK, in_slices
+from knotwork.search.nearest import ExactSearch, distinct_vectors, for_all_members, unit_vectors
 from knotwork.search.sign_hashes import CODE_BITS, FLIPPED_BITS, ProbeSequence, SignHashes
 
 # A row without a vector cancels the entry that it agrees with on these columns.
