@@ -60,7 +60,7 @@ def reduce_effects(
     while span := span >> BLOCK_BITS:
         block = F.shiftright("_at", BLOCK_BITS).alias("_block")
         rows = rows.groupBy(*key, block).agg(*composed).withColumnRenamed("_block", "_at")
-    return Changes(rows.groupBy(*key).agg(*composed), {a.name: _new_value(a) for a in attributes})
+    return Changes(rows.groupBy(*key).agg(*composed), {a.name: _new_value(a) for a in attributes}, writes.select(*key))
 
 
 def _effect(on_null: str, shift: str, low: str, high: str) -> str:

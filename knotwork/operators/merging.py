@@ -25,11 +25,13 @@ class Outcome(NamedTuple):
 class Changes:
     """Writes to one type, reduced to one row per key with their number in `_writes`.
 
-    `values` gives each written attribute's new value as SQL over that row and the stored one.
+    `values` gives each written attribute's new value as SQL over that row and the stored one. `keys` may give the
+    same keys before they were reduced, repeats and all, which is all that it takes to find the ends of edges.
     """
 
     rows: DataFrame
     values: Mapping[str, str] = field(default_factory=dict)
+    keys: DataFrame | None = None
 
 
 def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> PropertyGraph:
@@ -39,14 +41,14 @@ def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> Prope
     Of a stored type, just the rows that change are looked up, and just those are committed.
     """
 
-    def saved_for_lookup(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if name in graph.stored else rows
+    def allowed(name: str, change: Changes) -> Changes:
+        rows = without_vertices(graph, name, change.rows, barred)
+        if name in graph.stored:
+            return Changes(materialize(rows), change.values)
+        return Changes(rows, change.values, change.keys and without_vertices(graph, name, change.keys, barred))
 
     barred = barred_vertices(graph)
-    changes = {
-        name: replace(change, rows=saved_for_lookup(name, without_vertices(graph, name, change.rows, barred)))
-        for name, change in changes.items()
-    }
+    changes = {name: allowed(name, change) for name, change in changes.items()}
     for v_type, ends in _edge_ends(graph, changes).items():
         if v_type in changes:
             changes[v_type] = replace(changes[v_type], rows=changes[v_type].rows.join(ends, "v_id", "full"))
@@ -59,11 +61,13 @@ def merge_changes(graph: PropertyGraph, changes: Mapping[str, Changes]) -> Prope
 
 
 def _edge_ends(graph: PropertyGraph, changes: Mapping[str, Changes]) -> dict[str, DataFrame]:
+    """The distinct ends per vertex type. Unsaved edges are not reduced anew for this, which would hash every one."""
     ends: dict[str, list[DataFrame]] = {}
     for edge in graph.schema.edge_types:
         for end in ENDS if edge.name in changes else ():
             for v_type in edge.end_types(end):
-                rows = changes[edge.name].rows.where(f"{edge.end_type_sql(end)} = '{v_type}'")
+                keys = changes[edge.name].keys or changes[edge.name].rows
+                rows = keys.where(f"{edge.end_type_sql(end)} = '{v_type}'")
                 v_id = f"CAST({end}_id AS {graph.schema.id_type([v_type])}) AS v_id"
                 ends.setdefault(v_type, []).append(rows.selectExpr(v_id))
     return {v_type: union_all(frames).distinct() for v_type, frames in ends.items()}

@@ -148,4 +148,5 @@ def _last_writes(element: ElementType, writes: DataFrame) -> Changes:
         *(F.expr(f"max_by(`{name}`, _at_{name}) AS _new_{name}") for name in written),
         *(F.expr(f"count(_at_{name}) > 0 AS _sets_{name}") for name in written),
     )
-    return Changes(rows, {name: f"if(_sets_{name}, _new_{name}, `{name}`)" for name in written})
+    values = {name: f"if(_sets_{name}, _new_{name}, `{name}`)" for name in written}
+    return Changes(rows, values, writes.select(*element.key))
