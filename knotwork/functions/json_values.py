@@ -40,18 +40,28 @@ def is_array(value: str) -> str:
 def members(value: str) -> str:
     """The `(key, value)` members of an object in document order; none for any other value.
 
-    A repeated name stands at its first place with its last value. Sorting the names brings repeats together.
+    A repeated name stands at its first place with its last value.
     """
+    parsed = f"map_entries(from_json({value}, 'map<string,string>'))"
+    return f"if({is_object(value)}, {_without_repeats(parsed)}, array())"
+
+
+def parsed_members(column: str) -> str:
+    """Like `members`, for a column that `from_json` has already made a map of; NULL for a null map."""
+    entries = f"map_entries({column})"
+    return f"if(size({column}) > 1, {_without_repeats(entries)}, {entries})"
+
+
+def _without_repeats(entries: str) -> str:
+    """Sorting the names brings repeats together."""
 
     def places_unlike(neighbor: str) -> str:
         return f"filter(named, (m, at) -> get(named, at {neighbor}).key IS DISTINCT FROM m.key).place"
 
-    parsed = f"map_entries(from_json({value}, 'map<string,string>'))"
     named = "sort_array(transform(found, (m, place) -> struct(m.key AS key, place AS place)))"
     runs = f"zip_with({places_unlike('- 1')}, {places_unlike('+ 1')}, (a, b) -> struct(a AS first, b AS last))"
     last_of_each = _let(named, "named", f"transform(sort_array({runs}), run -> found[run.last])")
-    distinct = f"if(size(array_distinct(found.key)) = size(found), found, {last_of_each})"
-    return f"if({is_object(value)}, {_let(parsed, 'found', distinct)}, array())"
+    return _let(entries, "found", f"if(size(array_distinct(found.key)) = size(found), found, {last_of_each})")
 
 
 def members_as_written(text: str) -> str:

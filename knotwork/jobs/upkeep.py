@@ -1,9 +1,11 @@
 """A whole day in the life of a stored graph: load, delete and upsert in separate commits, then read it."""
 
 from collections.abc import Callable
-from functools import partial
+from contextvars import copy_context
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knotwork.graph import PropertyGraph
 from knotwork.jobs.loading import RATINGS_JOB, with_edge_counts
@@ -14,8 +16,11 @@ from knotwork.operators.integrity import ids_by_type
 from knotwork.operators.merging import Outcome
 from knotwork.operators.requests import UpsertPolicy, apply_upserts
 from knotwork.operators.statistics import type_counts
+from knotwork.plans.frames import union_all
+from knotwork.plans.patches import EXISTED, REMOVED
 from knotwork.plans.workspace import materialize, scratch_scope, tidy
 from knotwork.sources.requests import WriteRequests
+from knotwork.sources.store import GraphStore
 from knotwork.streaming.tables import IncrementalTable
 
 # The note in which a graph keeps the version that each finished step made.
@@ -29,12 +34,25 @@ NEW_LIKES = UpsertPolicy(
 )
 
 
-def _store_as_is(graph: PropertyGraph, _data_dir: str) -> Outcome:
+class _Inputs:
+    """What the steps of one run read."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self.data_dir, self._whole_run = spark, data_dir, copy_context()
+
+    @cached_property
+    def upserts(self) -> WriteRequests:
+        """Parsed for the first step that asks, in the run's scratch scope, which outlasts that of the step."""
+        requests = read_table(self._spark, self.data_dir, "write_requests").where("verb = 'upsert'")
+        return self._whole_run.run(WriteRequests, requests)
+
+
+def _store_as_is(graph: PropertyGraph, _inputs: _Inputs) -> Outcome:
     return Outcome(graph, {})
 
 
-def _load_persons(graph: PropertyGraph, data_dir: str) -> Outcome:
-    lines = read_table(graph.spark, data_dir, "load_lines").where("file_tag = 'person'")
+def _load_persons(graph: PropertyGraph, inputs: _Inputs) -> Outcome:
+    lines = read_table(graph.spark, inputs.data_dir, "load_lines").where("file_tag = 'person'")
     return RATINGS_JOB.only("person").run(graph, lines)
 
 
@@ -45,19 +63,45 @@ def carry_out_deletes(graph: PropertyGraph, data_dir: str) -> Outcome:
     return Outcome(remaining, {**reports, "unparsable": requests.unparsable()})
 
 
-def _upsert(policy: UpsertPolicy, graph: PropertyGraph, data_dir: str) -> Outcome:
-    return apply_upserts(graph, read_table(graph.spark, data_dir, "write_requests"), policy)
+def _delete(graph: PropertyGraph, inputs: _Inputs) -> Outcome:
+    return carry_out_deletes(graph, inputs.data_dir)
+
 
+def _upsert(policy: UpsertPolicy, graph: PropertyGraph, inputs: _Inputs) -> Outcome:
+    return apply_upserts(graph, inputs.upserts, policy)
 
-STEPS: dict[str, Callable[[PropertyGraph, str], Outcome]] = {
+
+STEPS: dict[str, Callable[[PropertyGraph, _Inputs], Outcome]] = {
     "store": _store_as_is,
     "load": _load_persons,
-    "delete": carry_out_deletes,
+    "delete": _delete,
     "upsert_vertices": partial(_upsert, HOME_STATES),
     "upsert_edges": partial(_upsert, NEW_LIKES),
 }
 
 
+def _totals(store: GraphStore, version: int, counts: IncrementalTable) -> DataFrame:
+    """`(type_name, total)` for the version that one of the steps made.
+
+    Counting a patched table joins all its rows to the patches. But a step removes only edges that exist and marks those
+    that it creates, so their number follows from its stored patch and the count of the step before.
+    """
+    graph, carried = store.load(version), {}
+    if version - 1 in counts.increments():
+        before, earlier = store.load(version - 1).locations, counts.read().where(f"version = {version - 1}")
+        for name in (edge.name for edge in graph.schema.edge_types if len(edge.ends) == 1 and edge.name in before):
+            table, total = graph.stored[name], earlier.where(F.col("type_name") == name).select("total")
+            if table.location == before[name]:
+                carried[name] = total
+            elif len(table.parts) > 1:
+                patch = table.last_write()
+                change = "-count(*)" if REMOVED in patch.columns else f"count_if(NOT {EXISTED})"
+                carried[name] = total.union(patch.selectExpr(change)).selectExpr("sum(total) AS total")
+    counted = type_counts(graph, [name for name in graph.schema.type_names if name not in carried])
+    totals = [counted, *(total.withColumn("type_name", F.lit(name)) for name, total in carried.items())]
+    return union_all(totals).select("type_name", "total")
+
+
 @tidy
 def maintain_stored_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, delete and upsert on the graph in `output_dir`, one version each, and list the persons that it then has.
@@ -65,7 +109,7 @@ def maintain_stored_graph(spark: SparkSession, data_dir: str, output_dir: str |
     Each step commits its reports with its version, and adds the totals per type to the table `counts`.
     A run that was stopped goes on with the first step that it did not finish.
     """
-    store = graph_store(spark, output_dir)
+    store, inputs = graph_store(spark, output_dir), _Inputs(spark, data_dir)
     counts = IncrementalTable(spark, f"{store.path}/counts", COUNT_COLUMNS)
     for name, step in STEPS.items():
         graph = current_graph(store, data_dir, "Likes")
@@ -73,10 +117,10 @@ def maintain_stored_graph(spark: SparkSession, data_dir: str, output_dir: str |
         version = finished.get(name, len(store.versions()) + 1)
         if name not in finished:
             with scratch_scope():
-                changed, reports = step(graph, data_dir)
+                changed, reports = step(graph, inputs)
                 store.commit(changed.with_note(FINISHED_STEPS, finished | {name: version}), reports)
         if version not in counts.increments():
-            totals = type_counts(store.load(version))
+            totals = _totals(store, version, counts)
             counts.add(version, totals.selectExpr(f"'{name}' AS step", f"{version}L AS version", "type_name", "total"))
     graph = store.load()
     return with_edge_counts(graph.table("Person").select("v_id", "age", "home_state"), graph, edge_count="Likes")

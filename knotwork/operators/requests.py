@@ -69,17 +69,23 @@ class UpsertPolicy:
         return f"{SEEN_REQUESTS}-{hashlib.sha256(terms.encode()).hexdigest()[:16]}"
 
 
-def apply_upserts(graph: PropertyGraph, requests: DataFrame, policy: UpsertPolicy | None = None) -> Outcome:
+def apply_upserts(
+    graph: PropertyGraph, requests: DataFrame | WriteRequests, policy: UpsertPolicy | None = None
+) -> Outcome:
     """Apply the upsert requests that the graph has not yet seen under this policy, in `request_id` order.
 
     What another policy has written of a request is not written again, and what it left out still is.
     Reports `requests` (what became of each), `unparsable`, `skipped_entries` and `skipped_attributes`.
     """
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        rows = rows.where("verb = 'upsert'")
+        if policy.ledger not in graph.ledgers:
+            return rows
+        return rows.join(graph.lookup(policy.ledger, rows), "request_id", "left_anti")
+
     policy = policy or UpsertPolicy.for_schema(graph.schema)
-    requests = requests.where("verb = 'upsert'")
-    if policy.ledger in graph.ledgers:
-        requests = requests.join(graph.lookup(policy.ledger, requests), "request_id", "left_anti")
-    backlog = WriteRequests(requests)
+    backlog = requests.narrowed(unseen) if isinstance(requests, WriteRequests) else WriteRequests(unseen(requests))
     entries = _with_faults(graph.schema, backlog.entries().where(policy.scope), policy)
     entries = _with_offenders(graph, materialize(_less_applied_writes(graph, backlog, entries, policy)), policy.modes)
     accepted = entries.where("fault IS NULL AND size(offenders) = 0")
@@ -221,7 +227,7 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
 
     Upserts never remove a vertex, and the entries that can create one do so whatever else exists. So a
     vertex exists for a request exactly if it was stored, or the first entry to create it came earlier. Only the
-    vertices that the entries name are looked up.
+    vertices that the entries name are looked up, and without modes only among the barred ones.
     """
     barred = barred_vertices(graph)
     entries = entries.withColumn("upsert_mode", F.when(F.col("upsert_mode").isin(*modes), F.col("upsert_mode")))
@@ -232,10 +238,12 @@ def _with_offenders(graph: PropertyGraph, entries: DataFrame, modes: Collection[
     both_ends = "inline(array(struct(v_type, v_id), struct(to_type AS v_type, to_id AS v_id)))"
     creating = entries.where(f"fault IS NULL AND is_pending AND NOT {needs_existing}")
     mentions = creating.selectExpr(both_ends, "request_id")
-    facts = [mentions.where("v_id IS NOT NULL").selectExpr("*", "false AS stored", "false AS barred")]
+    mentions = mentions.where("v_id IS NOT NULL") if modes else mentions.limit(0)
+    facts = [mentions.selectExpr("*", "false AS stored", "false AS barred")]
     for name, named in ids_by_type(graph, entries.selectExpr(both_ends).distinct()).items():
         ids = (f"'{name}' AS v_type", "string(v_id) AS v_id")
-        facts.append(graph.lookup(name, named).selectExpr(*ids, "true AS stored"))
+        if modes:
+            facts.append(graph.lookup(name, named).selectExpr(*ids, "true AS stored"))
         if name in barred:
             facts.append(graph.lookup(barred_ledger(name), named).selectExpr(*ids, "true AS barred"))
     history = "struct(min(request_id) AS created_by, bool_or(stored) AS stored, bool_or(barred) AS barred)"
